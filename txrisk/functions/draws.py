@@ -23,7 +23,7 @@ class RandomDraws:
 
     def uniform(self, name: str, low: float = 0.0, high: float = 1.0) -> Column:
         """A number between ``low`` and ``high``; the default range excludes both ends."""
-        bits = F.xxhash64(F.lit(name), F.lit(self.seed).cast("bigint"), self.row_no)
+        bits = F.xxhash64(F.xxhash64(F.lit(f"{name}/{self.seed}")), self.row_no)
         fraction = (F.shiftrightunsigned(bits, 64 - _FRACTION_BITS) + 0.5) / float(2**_FRACTION_BITS)
         return fraction * (high - low) + low
 

@@ -7,9 +7,12 @@ from txrisk.functions.numbers import as_column
 
 
 def format_id(prefix: str, number: Column | str, width: int = 1) -> Column:
-    """``prefix`` and the number padded with zeros. Unlike ``lpad`` it never cuts a longer number."""
+    """``prefix`` and the number padded with zeros. A longer number is never cut."""
     number = as_column(number)
-    return F.when(number.isNotNull(), F.format_string(f"{prefix}%0{width}d", number))
+    digits = number.cast("string")
+    plain = F.concat(F.lit(prefix), F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), "0"))
+    # Only a sign needs the much slower formatter.
+    return F.when(number < 0, F.format_string(f"{prefix}%0{width}d", number)).otherwise(plain)
 
 
 def format_ids(tx_no: Column | str, user_no: Column | str, tx_width: int = 1) -> list[Column]:

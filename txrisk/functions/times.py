@@ -34,12 +34,13 @@ def processing_time(text: Column | str = "processed_at") -> Column:
 
 def iso_text(time: Column | str) -> Column:
     """The inverse of :func:`event_time`. Fractions of a second are dropped."""
-    return F.translate(F.substring_index(as_column(time).cast("string"), ".", 1), " ", "T")
+    return F.replace(F.substring_index(as_column(time).cast("string"), ".", 1), F.lit(" "), F.lit("T"))
 
 
 def compose_timestamp(day: Column, hour: Column, minute: Column, second: Column) -> Column:
     """A time of day put on a date, as ISO-8601 text."""
-    return iso_text(day.cast("timestamp_ntz") + F.make_dt_interval(None, hour, minute, second))
+    time_of_day = F.concat_ws(":", *(F.lpad(part.cast("string"), 2, "0") for part in (hour, minute, second)))
+    return F.concat(day.cast("string"), F.lit("T"), time_of_day)
 
 
 def wall_time(moment: date) -> Column:

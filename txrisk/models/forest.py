@@ -13,7 +13,7 @@ from datetime import date
 from itertools import product
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -40,8 +40,7 @@ INPUTS = (*_NUMERIC_INPUTS, *LABEL_INPUTS)
 _ENCODED_VALUES = 200
 _PRIOR_ROWS = 200
 _ODDS_STEP = 0.25
-_BAGS = 4
-_CELLS_PER_TASK = 50_000
+_EXAMPLES_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -53,20 +52,15 @@ class ForestSettings:
 
 
 def training_cells(transactions: DataFrame, chargebacks: DataFrame, period: Column | None = None) -> DataFrame:
-    """``n`` and ``n_fraud`` per combination of inputs and ``period``, as rows that the model can score.
-
-    Each cell is split into a few bags by ``record_id``, so that bootstrapping the weighted rows
-    thins a cell out rather than removing it whole.
-    """
+    """``n`` and ``n_fraud`` per combination of inputs and ``period``, as rows that the model can score."""
     rows = transactions.select("record_id", "amount", "hour", *LABEL_INPUTS, F.lit(period).alias("period"))
     bands = [F.expr(sql) for sql in _NUMERIC_INPUTS.values()]
-    bag = F.pmod(F.xxhash64("record_id"), F.lit(_BAGS)).alias("bag")
     cells = (
         with_fraud_label(rows, chargebacks)
-        .groupBy("period", bag, *LABEL_INPUTS, *bands)
+        .groupBy("period", *LABEL_INPUTS, *bands)
         .agg(F.max("amount").alias("amount"), F.max("hour").alias("hour"), F.count("*").alias("n"), F.count_if("is_fraud").alias("n_fraud"))
     )
-    return checkpoint(cells.select("period", "bag", "amount", "hour", *LABEL_INPUTS, "n", "n_fraud"))
+    return checkpoint(cells.select("period", "amount", "hour", *LABEL_INPUTS, "n", "n_fraud"))
 
 
 def _label_encoders(cells: DataFrame) -> dict[str, str]:
@@ -93,30 +87,33 @@ def _label_encoders(cells: DataFrame) -> dict[str, str]:
     return {name: f"coalesce(try_element_at(map({', '.join(pairs)}), {name}), 0)" if pairs else "0" for name, pairs in entries.items()}
 
 
-@dataclass(frozen=True)
+def _fraud_probability() -> Column:
+    return vector_to_array(F.col("probability")).getItem(1).alias("fraud_probability")
+
+
 class _TrainingSet:
     """Cells made ready for MLlib, with the stages that prepare any transaction in the same way."""
 
-    preparation: list
-    examples: DataFrame
-
-    @classmethod
-    def of(cls, cells: DataFrame) -> "_TrainingSet":
+    def __init__(self, cells: DataFrame):
         inputs = {f"input_{name}": sql for name, sql in {**_NUMERIC_INPUTS, **_label_encoders(cells)}.items()}
-        encoder = SQLTransformer(statement=f"SELECT *, {', '.join(f'{sql} AS {name}' for name, sql in inputs.items())} FROM __THIS__")
-        assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+        self.inputs = list(inputs)
+        self.encoder = SQLTransformer(statement=f"SELECT *, {', '.join(f'{sql} AS {name}' for name, sql in inputs.items())} FROM __THIS__")
+        self.assembler = VectorAssembler(inputCols=self.inputs, outputCol="features")
         outcomes = as_rows([{"label": 1.0, "weight": F.col("n_fraud")}, {"label": 0.0, "weight": F.expr("n - n_fraud")}])
-        keys = [*inputs, "bag", "label"]
-        examples = encoder.transform(cells).select(*inputs, "bag", outcomes).where("weight > 0")
-        examples = checkpoint(examples.groupBy(*keys).agg(F.sum("weight").alias("weight")))
+        examples = checkpoint(self.encode(cells).select(*self.inputs, outcomes).where("weight > 0"))
         n_examples = examples.count()
+        keys = [*self.inputs, "label"]
         if not n_examples:
             # With nothing to learn from, one honest example gives a model that always answers 0.
             examples = cells.sparkSession.range(1).selectExpr(*(f"0D AS {key}" for key in keys), "1L AS weight")
         # A fixed layout makes the bootstrap, and so the model, the same on every run.
-        examples = examples.repartition(1 + n_examples // _CELLS_PER_TASK, *keys).sortWithinPartitions(*keys)
+        examples = examples.repartition(1 + n_examples // _EXAMPLES_PER_TASK, *keys).sortWithinPartitions(*keys)
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        return cls([encoder, assembler], checkpoint(assembler.transform(examples).withMetadata("label", two_classes)))
+        self.examples = checkpoint(self.assembler.transform(examples).withMetadata("label", two_classes))
+
+    def encode(self, cells: DataFrame) -> DataFrame:
+        """The cells as the trees see them. Those that they cannot tell apart are merged."""
+        return self.encoder.transform(cells).groupBy(*self.inputs).agg(F.sum("n").alias("n"), F.sum("n_fraud").alias("n_fraud"))
 
     def fit(self, settings: ForestSettings) -> "FraudForest":
         forest = RandomForestClassifier(
@@ -132,7 +129,7 @@ class _TrainingSet:
             seed=settings.seed,
         )
         # A copy leaves out the training summary, which holds the session and cannot always be sent to tasks.
-        return FraudForest(PipelineModel([*self.preparation, forest.fit(self.examples).copy()]))
+        return FraudForest(PipelineModel([self.encoder, self.assembler, forest.fit(self.examples).copy()]))
 
 
 @dataclass(frozen=True)
@@ -143,24 +140,27 @@ class FraudForest:
 
     @classmethod
     def train(cls, cells: DataFrame, settings: ForestSettings = ForestSettings()) -> "FraudForest":
-        return _TrainingSet.of(cells).fit(settings)
+        return _TrainingSet(cells).fit(settings)
 
     @classmethod
     def load(cls, path: str) -> "FraudForest":
         return cls(PipelineModel.load(path))
 
+    @property
+    def trees(self) -> RandomForestClassificationModel:
+        return self.pipeline.stages[-1]
+
     def save(self, path: str) -> None:
         """Save to a new folder. A saved model is never replaced, because streams may be using it."""
         self.pipeline.save(path)
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add ``fraud_probability`` to a table or stream. Nulls and unseen values are welcome."""
-        probability = vector_to_array("probability").getItem(1).alias("fraud_probability")
-        return self.pipeline.transform(transactions).select(*transactions.columns, probability)
+        return self.pipeline.transform(transactions).select(*transactions.columns, _fraud_probability())
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the impurity that the trees remove."""
-        return dict(zip(INPUTS, self.pipeline.stages[-1].featureImportances.toArray().tolist()))
+        return dict(zip(INPUTS, self.trees.featureImportances.toArray().tolist()))
 
 
 def compare_with_rules(forest: FraudForest, cells: DataFrame) -> dict[str, float | None]:
@@ -191,7 +191,7 @@ def select_forest(
     transactions: DataFrame,
     chargebacks: DataFrame,
     sizes: Sequence[int] = (8, 24),
-    depths: Sequence[int] = (3, 6, 9),
+    depths: Sequence[int] = (4, 8),
     n_folds: int = 2,
 ) -> DataFrame:
     """Validate every size and depth on each of the last months, after training on the months before it.
@@ -205,15 +205,20 @@ def select_forest(
     months = [row.period for row in latest[:-1]]
     if not months:
         raise ValueError("Validation on later months needs transactions from at least two months.")
-    training = dict(zip(months, in_parallel(spark, lambda month: _TrainingSet.of(cells.where(F.col("period") < month)), months)))
+
+    def fold(month: date) -> tuple[_TrainingSet, DataFrame]:
+        training = _TrainingSet(cells.where(F.col("period") < month))
+        return training, checkpoint(training.assembler.transform(training.encode(cells.where(F.col("period") == month))))
+
+    training, held_out = (dict(zip(months, side)) for side in zip(*in_parallel(spark, fold, months)))
     trials = list(product(sizes, depths, months))
     forests = in_parallel(spark, lambda trial: training[trial[2]].fit(ForestSettings(*trial[:2])), trials)
 
     candidate = ["num_trees", "max_depth"]
     scored = union_all(
-        forest.score(cells.where(F.col("period") == month)).selectExpr(
-            f"{size} AS num_trees", f"{depth} AS max_depth", "period", "fraud_probability AS score", "n", "n_fraud"
-        )
+        forest.trees.transform(held_out[month])
+        .withColumn("score", _fraud_probability())
+        .selectExpr(f"{size} AS num_trees", f"{depth} AS max_depth", f"DATE'{month}' AS period", "score", "n", "n_fraud")
         for (size, depth, month), forest in zip(trials, forests)
     )
     # From here on there is one row per candidate, or per candidate and input.

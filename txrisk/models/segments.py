@@ -32,7 +32,7 @@ def _standardised(habits: DataFrame) -> Column:
     return F.array(*((F.col(name) - mean) / deviation if deviation else F.lit(0.0) for name, (mean, deviation) in zip(HABITS, moments)))
 
 
-def user_segments(transactions: DataFrame, n_segments: int = 5, n_starts: int = 4, seed: int = 0) -> DataFrame:
+def user_segments(transactions: DataFrame, n_segments: int = 5, n_starts: int = 3, seed: int = 0) -> DataFrame:
     """Each user's habits and ``segment``.
 
     K-means finds a local optimum, so several starts run side by side and the tightest that uses
@@ -46,7 +46,7 @@ def user_segments(transactions: DataFrame, n_segments: int = 5, n_starts: int =
         return habits.withColumn("segment", F.lit(0))
 
     def fit(start: int):
-        model = KMeans(k=n_segments, weightCol="weight", predictionCol="segment", maxIter=100, tol=5e-3, seed=seed + start).fit(points)
+        model = KMeans(k=n_segments, weightCol="weight", predictionCol="segment", maxIter=100, tol=0.01, seed=seed + start).fit(points)
         return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost, model
 
     *_, best = min(in_parallel(habits.sparkSession, fit, range(n_starts)), key=lambda result: result[:2])

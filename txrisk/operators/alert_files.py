@@ -79,11 +79,8 @@ def alert_file_count(files: DataFrame) -> DataFrame:
     return files.agg(F.count_if("is_data_file").alias("n_files"))
 
 
-def load_alerts(files: DataFrame) -> DataFrame:
-    """One row per data row of the usable files: ``file_path`` and the twelve typed alert columns.
-
-    Absent columns, empty cells and unreadable values are null and never remove their row.
-    """
+def load_stored_alerts(files: DataFrame) -> DataFrame:
+    """:func:`load_alerts` with ``timestamp`` left as text, which is how the alert log keeps it."""
     usable = _split_files(files.where("is_data_file")).where("status = 'ok'")
     places = [f"int(array_position(header, '{name}')) - 1 AS {name}" for name in ALERT_FIELDS]
     cells = (
@@ -93,4 +90,12 @@ def load_alerts(files: DataFrame) -> DataFrame:
     )
     text = cells.withColumns({name: unquote(F.col(name)) for name in ALERT_FIELDS})
     text = text.withColumns({name: empty_to_null(name) for name in ALERT_FIELDS})
-    return coerce_timestamps(coerce_numbers(text))
+    return coerce_numbers(text).withColumn("processed_at", processing_time())
+
+
+def load_alerts(files: DataFrame) -> DataFrame:
+    """One row per data row of the usable files: ``file_path`` and the twelve typed alert columns.
+
+    Absent columns, empty cells and unreadable values are null and never remove their row.
+    """
+    return coerce_timestamps(load_stored_alerts(files))

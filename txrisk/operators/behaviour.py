@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import finite, is_finite
-from txrisk.functions.times import DAY, HOUR, MICROS, MINUTE, day_of, epoch_micros, epoch_seconds, event_time
+from txrisk.functions.times import DAY, HOUR, MICROS, MINUTE, day_of, epoch_micros, epoch_seconds, event_time, from_epoch_micros
 from txrisk.operators.frames import union_all
 from txrisk.operators.labels import known_frauds
 from txrisk.operators.ordered import with_earlier, with_earlier_moments
 from txrisk.operators.reports import median_amount
 from txrisk.operators.scoring import DEFAULT_POLICY, HIGH_AMOUNT, RAISED_AMOUNT, Policy, alerting
-from txrisk.operators.skew import lookup
+from txrisk.operators.skew import Spread, lookup
 from txrisk.schema import TRANSACTION_FIELDS
 from txrisk.session import checkpoint
 
@@ -22,32 +22,42 @@ def _with_user(transactions: DataFrame) -> DataFrame:
     return transactions.where(F.col("user_id").isNotNull())
 
 
+def _bursts(rows: DataFrame, min_count: int, span: int) -> DataFrame:
+    """Slide a window over rows of ``user_id``, ``second``, ``n`` and ``largest``, and keep the full ones.
+
+    The window runs within blocks of a few hours, each of which borrows the end of the one before.
+    """
+    length = max(6 * HOUR, span)
+    own_block, next_block = f"floor(second / {length})", f"floor((second + {span}) / {length})"
+    recent = Window.partitionBy("user_id", "block").orderBy("second").rangeBetween(-span, 0)
+    return (
+        rows.withColumn("block", F.explode(F.expr(f"sequence({own_block}, {next_block})")))
+        .withColumns({"n_recent": F.sum("n").over(recent), "max_recent_amount": F.max("largest").over(recent)})
+        .where(f"block = {own_block} AND n_recent >= {min_count}")
+        .drop("block", "n", "largest")
+    )
+
+
 def velocity_rule(transactions: DataFrame, min_count: int = 5, span: int = 10 * MINUTE) -> DataFrame:
     """Transactions that are at least the ``min_count``-th of their user within ``span`` seconds.
 
-    Rows are counted per user and second, and the window slides over those counts within blocks
-    of a few hours. Each block borrows the end of the one before, so a task never holds more of
-    one user than a block has seconds.
+    Most users need one shuffle. The rows of a very busy one are first counted per second, so a
+    task never holds more of them than a block has seconds.
     """
-    block_length = max(6 * HOUR, span)
-    timed = (
-        _with_user(transactions)
-        .select("record_id", "user_id", "amount", event_time().alias("event_time"))
-        .withColumn("second", epoch_seconds("event_time"))
+    owned = _with_user(transactions)
+    quiet, busy = (
+        rows.select("record_id", "user_id", finite("amount").alias("largest"), epoch_seconds(event_time()).alias("second"))
+        .withColumn("n", F.lit(1))
         .where(F.col("second").isNotNull())
+        for rows in Spread.of(owned, ["user_id"]).split(owned)
     )
-    own_block, next_block = f"floor(second / {block_length})", f"floor((second + {span}) / {block_length})"
-    recent = Window.partitionBy("user_id", "block").orderBy("second").rangeBetween(-span, 0)
-    bursts = (
-        timed.groupBy("user_id", "second")
-        .agg(F.count("*").alias("n"), F.max(finite("amount")).alias("largest"))
-        .withColumn("block", F.explode(F.expr(f"sequence({own_block}, {next_block})")))
-        .withColumns({"n_recent": F.sum("n").over(recent), "max_recent_amount": F.max("largest").over(recent)})
-        .where(f"block = {own_block} AND n_recent >= {min_count}")
-        .select("user_id", "second", "n_recent", "max_recent_amount")
+    per_second = busy.groupBy("user_id", "second").agg(F.sum("n").alias("n"), F.max("largest").alias("largest"))
+    busy = lookup(busy.drop("n", "largest"), _bursts(per_second, min_count, span), ["user_id", "second"], ["record_id"], "inner")
+    return (
+        _bursts(quiet, min_count, span)
+        .unionByName(busy)
+        .select("record_id", "user_id", from_epoch_micros(F.col("second") * MICROS).alias("event_time"), "n_recent", "max_recent_amount")
     )
-    flagged = lookup(timed, bursts, ["user_id", "second"], ["record_id"], "inner")
-    return flagged.select("record_id", "user_id", "event_time", "n_recent", "max_recent_amount")
 
 
 def unusual_amount_rule(transactions: DataFrame, min_history: int = 5, max_z: float = 3.0) -> DataFrame:

@@ -41,7 +41,7 @@ def _checked_field(field: StructField) -> str:
     if field.name == "amount":
         mistyped = f"""abs({value}) = double('Infinity') AND {raw_starts_with}"'"""
     elif isinstance(field.dataType, StringType):
-        mistyped = rf"({value} IN ('true', 'false') OR ascii({value}) IN (ascii('['), ascii('{{')))"
+        mistyped = f"({value} IN ('true', 'false') OR startswith({value}, '[') OR startswith({value}, '{{'))"
         mistyped += rf" AND {raw_starts_with}[tf\[{{]'"
     else:
         mistyped = "false"

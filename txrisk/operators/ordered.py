@@ -3,8 +3,7 @@
 A window partitioned by user or category puts the whole group into one task, and one guest
 account can hold a third of the table. So the axis of ordering is cut into *slices* that each
 hold a small share of all rows. The window runs inside each group and slice; a second window
-runs over one summary row per slice and supplies what the earlier slices carry in. The cuts
-come from a sketch, but they only balance the work and never change a result.
+runs over one summary row per slice and supplies what the earlier slices carry in.
 """
 
 import math
@@ -15,22 +14,19 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from txrisk.operators.skew import SALT, salt_of
-from txrisk.session import checkpoint, shuffle_partitions
+from txrisk.operators.skew import SALT, Spread, salt_of
+from txrisk.session import checkpoint
 
 SLICE = "_slice"
 
-_SLICES_PER_PARTITION = 4
 _LARGEST_EXACT_DOUBLE = 2**53
 # monotonically_increasing_id keeps the partition above these bits and the row's index below.
 _INDEX_BITS = 33
 
 
-def cut_points(rows: DataFrame, position: str, n_parts: int | None = None) -> list[float]:
-    """Ascending values that cut a numeric column into even parts. A frequent value repeats."""
-    n_parts = n_parts or _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    shares = [part / n_parts for part in range(1, n_parts)]
-    return [cut + 0.0 for cut in rows.approxQuantile(position, shares, 0.25 / n_parts)]
+def cut_points(rows: DataFrame, position: str, n_parts: int | None = None) -> Sequence[float]:
+    """Ascending values that cut a numeric column into parts of about equal size."""
+    return Spread.of(rows, position=position, n_parts=n_parts).cuts
 
 
 def with_slice(rows: DataFrame, position: str, cuts: Sequence[float]) -> DataFrame:
@@ -77,13 +73,26 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Ma
     """One row per group and one column per share, interpolated linearly between neighbours.
 
     Null values are skipped, and the others must be finite. Spark's ``percentile`` holds every
-    distinct value of a group in one buffer; here only the slices with a wanted rank are sorted.
+    distinct value of a group in one buffer, so it gets only the groups that are known to be small.
     """
     values = rows.select(*keys, value).where(F.col(value).isNotNull())
+    spread = Spread.of(values, keys, value)
+    small, large = spread.split(values)
+    if not keys:
+        return _sliced_quantiles(large, keys, value, shares, spread.cuts)
+    found = small.groupBy(*keys).agg(F.percentile(value, list(shares.values())).alias("found"))
+    found = found.select(*keys, *(F.col("found")[place].alias(name) for place, name in enumerate(shares)))
+    return found.unionByName(_sliced_quantiles(large, keys, value, shares, spread.cuts)) if spread.large_groups else found
+
+
+def _sliced_quantiles(
+    values: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], cuts: Sequence[float]
+) -> DataFrame:
+    """Count each value, and sort only the slices that hold a wanted rank."""
     counts = values.groupBy(*keys, value).agg(F.count("*").alias("n"))
     ranks = {name: f"{share!r}D * (n_total - 1)" for name, share in shares.items()}
     wanted = " OR ".join(f"(ceil({r}) >= n_below AND floor({r}) < n_below + n_inside)" for r in ranks.values())
-    ranked = running_totals(counts, keys, value, ["n"], cut_points(values, value), F.expr(wanted))
+    ranked = running_totals(counts, keys, value, ["n"], cuts, F.expr(wanted))
 
     def interpolate(rank: str) -> Column:
         lower = f"min(`{value}`) FILTER (WHERE n_upto > floor({rank}))"
@@ -97,15 +106,18 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Ma
 class _Timeline:
     """Rows sliced along a whole-number position, with the two windows that look strictly back.
 
-    A position shared by very many rows gets a slice of its own. Those rows do not see each
-    other, so that slice can be salted freely.
+    Only large groups are sliced, so only they have anything to carry. A position shared by very
+    many rows gets a slice of its own; those rows do not see each other and can be salted freely.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], position: str, row_id: str):
-        cuts = cut_points(rows, position)
-        crowded = [int(cut) for cut, n in Counter(cuts).items() if n > 1 and abs(cut) < _LARGEST_EXACT_DOUBLE]
-        salt = F.when(F.col(position).isin(crowded), salt_of(rows, [row_id])).otherwise(0)
-        self.rows = with_slice(rows, position, [*cuts, *(cut + 1.0 for cut in crowded)]).withColumn(SALT, salt)
+        spread = Spread.of(rows, keys, position)
+        crowded = [int(cut) for cut, n in Counter(spread.cuts).items() if n > 1 and abs(cut) < _LARGEST_EXACT_DOUBLE]
+        sliced = with_slice(rows, position, [*spread.cuts, *(cut + 1.0 for cut in crowded)])
+        sliced = sliced.withColumn(SALT, F.when(F.col(position).isin(crowded), salt_of(rows, [row_id])).otherwise(0))
+        is_large = spread.is_large()
+        self.large_rows = sliced.where(is_large)
+        self.rows = sliced.withColumns({name: F.when(is_large, F.col(name)).otherwise(0) for name in (SLICE, SALT)})
         self.group = [*keys, SLICE, SALT]
         self.earlier_rows = self._looking_back(self.group, position)
         self.earlier_slices = self._looking_back(keys, SLICE)
@@ -131,12 +143,12 @@ def with_earlier(
     timeline = _Timeline(rows, keys, position, row_id)
     folds = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
     carried = (
-        timeline.rows.groupBy(*timeline.group)
+        timeline.large_rows.groupBy(*timeline.group)
         .agg(*(fold(name).alias(name) for name, fold in folds.items()))
         .select(*timeline.group, *(f(c).over(timeline.earlier_slices).alias(f"_far_{c}") for c, f in folds.items()))
     )
     near = timeline.rows.select("*", *(f(c).over(timeline.earlier_rows).alias(f"_near_{c}") for c, f in folds.items()))
-    return near.join(carried, timeline.group).selectExpr(
+    return near.join(carried, timeline.group, "left").selectExpr(
         *rows.columns,
         *(f"coalesce(_far_{name}, 0) + coalesce(_near_{name}, 0) AS {name}_before" for name in sums),
         *(f"greatest(_far_{name}, _near_{name}) AS {name}_before" for name in maxima),
@@ -153,7 +165,7 @@ def with_earlier_moments(rows: DataFrame, keys: Sequence[str], position: str, ro
     timeline = _Timeline(rows, keys, position, row_id)
     moments = {"n": F.count, "mean": F.avg, "var": F.var_pop, "min": F.min, "max": F.max}
     back = timeline.earlier_slices
-    summaries = timeline.rows.groupBy(*timeline.group).agg(*(f(value).alias(m) for m, f in moments.items()))
+    summaries = timeline.large_rows.groupBy(*timeline.group).agg(*(f(value).alias(m) for m, f in moments.items()))
     # Deviations are taken from the mean of the group's first slice, which is close to the others.
     origin = F.first("mean").over(Window.partitionBy(*keys).orderBy(SLICE, SALT))
     carried = (
@@ -169,22 +181,22 @@ def with_earlier_moments(rows: DataFrame, keys: Sequence[str], position: str, ro
         )
         .selectExpr(
             *timeline.group,
-            "coalesce(n, 0) AS _far_n",
+            "n AS _far_n",
             "origin + shift / n AS _far_mean",
-            "coalesce(squares - shift * shift / n, 0) AS _far_squares",
+            "squares - shift * shift / n AS _far_squares",
             "_far_min",
             "_far_max",
         )
     )
     near = timeline.rows.select("*", *(f(value).over(timeline.earlier_rows).alias(f"_near_{m}") for m, f in moments.items()))
-    n = "(_far_n + _near_n)"
+    n = "(coalesce(_far_n, 0) + _near_n)"
     near_share = f"try_divide(_near_n, {n})"
     squares = (
-        "_far_squares + coalesce(_near_n * _near_var, 0)"
+        "coalesce(_far_squares, 0) + coalesce(_near_n * _near_var, 0)"
         f" + coalesce(pow(_near_mean - _far_mean, 2) * _far_n * {near_share}, 0)"
     )
     varied = "least(_far_min, _near_min) < greatest(_far_max, _near_max)"
-    return near.join(carried, timeline.group).selectExpr(
+    return near.join(carried, timeline.group, "left").selectExpr(
         *rows.columns,
         f"{n} AS n_before",
         f"coalesce(_far_mean + (_near_mean - _far_mean) * {near_share}, _far_mean, _near_mean) AS mean_before",

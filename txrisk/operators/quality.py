@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from txrisk.functions.numbers import clamp, is_finite, round_money
 from txrisk.functions.text import clean_label
 from txrisk.functions.times import event_time
+from txrisk.operators.frames import union_all
 from txrisk.operators.ordered import SLICE, cut_points, with_slice
 from txrisk.operators.scoring import DEFAULT_POLICY, Policy
-from txrisk.operators.skew import SALT, salt_of
+from txrisk.operators.skew import Spread
 from txrisk.schema import TRANSACTION_FIELDS
 from txrisk.session import checkpoint
 
@@ -60,19 +61,9 @@ def transaction_quality_profile(transactions: DataFrame) -> DataFrame:
     )
 
 
-def deduplicate_transactions(transactions: DataFrame) -> DataFrame:
-    """One row per transaction, under the ``record_id`` of the copy that was received first.
-
-    Copies agree in all eight fields and have a ``tx_id``. Sharing only the id, as unrelated
-    transactions do, sets ``id_reused``. Ids are counted per salt and then summed, so that one
-    that a sender uses for everything is not gathered in a single task.
-    """
-    nameless = transactions.where(F.col("tx_id").isNull()).selectExpr(
-        "record_id", "tx_id", "1L AS n_copies", "received_at AS last_received_at", "false AS id_reused"
-    )
-    originals = (
-        transactions.where(F.col("tx_id").isNotNull())
-        .groupBy(*TRANSACTION_FIELDS)
+def _originals(copies: DataFrame) -> DataFrame:
+    return (
+        copies.groupBy(*TRANSACTION_FIELDS)
         .agg(
             F.expr("min_by(record_id, struct(received_at, record_id)) AS record_id"),
             F.count("*").alias("n_copies"),
@@ -80,15 +71,29 @@ def deduplicate_transactions(transactions: DataFrame) -> DataFrame:
         )
         .select("record_id", "tx_id", "n_copies", "last_received_at")
     )
-    originals = checkpoint(originals).withColumn(SALT, salt_of(transactions, ["record_id"]))
-    reused = (
-        originals.groupBy("tx_id", SALT)
-        .agg(F.count("*").alias("n"))
-        .select("tx_id", SALT, (F.sum("n").over(Window.partitionBy("tx_id")) > 1).alias("id_reused"))
-        .where("id_reused")
+
+
+def deduplicate_transactions(transactions: DataFrame) -> DataFrame:
+    """One row per transaction, under the ``record_id`` of the copy that was received first.
+
+    Copies agree in all eight fields and have a ``tx_id``. Sharing only the id, as unrelated
+    transactions do, sets ``id_reused``. One shuffle by id answers both questions, except for ids
+    on very many rows: those are combined before a shuffle by all fields.
+    """
+    nameless = transactions.where(F.col("tx_id").isNull()).selectExpr(
+        "record_id", "tx_id", "1L AS n_copies", "received_at AS last_received_at", "false AS id_reused"
     )
-    named = originals.join(reused, ["tx_id", SALT], "left").fillna({"id_reused": False})
-    return nameless.unionByName(named.drop(SALT))
+    named = transactions.where(F.col("tx_id").isNotNull())
+    spread = Spread.of(named, ["tx_id"])
+    rare, common = spread.split(named)
+    is_reused = F.count("*").over(Window.partitionBy("tx_id")) > 1
+    parts = [nameless, _originals(rare.repartition("tx_id")).withColumn("id_reused", is_reused)]
+    if spread.large_groups:
+        originals = checkpoint(_originals(common))
+        # One row per large group, of which there are no more than the spread has parts.
+        reuse = originals.groupBy("tx_id").agg((F.count("*") > 1).alias("id_reused"))
+        parts.append(originals.join(F.broadcast(reuse), "tx_id"))
+    return union_all(parts)
 
 
 def topic_offset_gaps(messages: DataFrame) -> DataFrame:

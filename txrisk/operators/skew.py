@@ -1,7 +1,11 @@
-"""Joins that stay balanced when a single key holds a large share of the rows."""
+"""Keeping tasks balanced when a single key holds a large share of the rows."""
 
+import math
+from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +14,53 @@ from txrisk.session import shuffle_partitions
 SALT = "_salt"
 BROADCAST_ROWS = 100_000
 
+_PARTS_PER_PARTITION = 4
+_MAX_PARTS = 16_384
+_PROBES_PER_PART = 64
+_MIN_PROBES = 1024
+
+
+def _group_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
+
+
+@dataclass(frozen=True)
+class Spread:
+    """How a table's rows are spread over groups and along an axis, in *parts* of about equal size.
+
+    ``large_groups`` are the hashes of the groups that fill more than one part, and ``cuts`` are the
+    ascending positions between parts; a frequent position repeats. Like the bounds of Spark's own
+    range partitioning they are estimated from a bounded probe of the rows. They only decide which
+    task does what, and every row is still processed, so results never depend on them.
+    """
+
+    keys: tuple[str, ...]
+    large_groups: tuple[int, ...]
+    cuts: tuple[float, ...]
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str] = (), position: str | None = None, n_parts: int | None = None
+    ) -> "Spread":
+        n_parts = n_parts or min(_PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_PARTS)
+        share = min(1.0, max(_PROBES_PER_PART * n_parts, _MIN_PROBES) / max(rows.count(), 1))
+        axis = F.col(position).cast("double") if position else F.lit(math.nan)
+        probe = rows.sample(fraction=share, seed=0).select(_group_hash(keys).alias("group"), axis.alias("at")).toArrow()
+        sizes = Counter(probe["group"].to_pylist())
+        positions = probe["at"].to_numpy()
+        positions = np.sort(positions[np.isfinite(positions)]) + 0.0
+        cuts = positions[np.arange(1, n_parts) * len(positions) // n_parts] if len(positions) else positions
+        large = sorted(group for group, size in sizes.items() if size * n_parts > len(probe))
+        return cls(tuple(keys), tuple(large), tuple(cuts.tolist()))
+
+    def is_large(self) -> Column:
+        """Whether a row belongs to a large group. Without keys, all rows form one."""
+        return _group_hash(self.keys).isin(*self.large_groups) if self.keys else F.lit(True)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the groups that one task can take, and the rows of the large groups."""
+        return rows.where(~self.is_large()), rows.where(self.is_large())
+
 
 def salt_of(rows: DataFrame, spread_by: Sequence[Column | str]) -> Column:
     """A repeatable number that spreads the rows of one key over all shuffle partitions."""

@@ -4,7 +4,7 @@ The functions here give one row per file, with ``file_path``, ``file_text`` and
 :mod:`txrisk.operators.alert_files` turns those rows into alerts.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BooleanType, StringType, StructType
@@ -25,7 +25,7 @@ def archived_files(archive: DataFrame) -> DataFrame:
     return archive.select("file_path", "file_text", F.col("file_path").rlike(_DATA_FILE_PATH).alias("is_data_file"))
 
 
-def _whole_files(reader, path: str, only_data_files: bool = True) -> DataFrame:
+def _whole_files(reader: DataFrameReader | DataStreamReader, path: str, only_data_files: bool = True) -> DataFrame:
     """Files at any depth, one per row. A file that vanishes after the listing is passed over."""
     reader = reader.format("binaryFile").schema(_BINARY_FILE).options(recursiveFileLookup=True, ignoreMissingFiles=True)
     return (reader.option("pathGlobFilter", DATA_FILE_GLOB) if only_data_files else reader).load(path)
@@ -59,7 +59,7 @@ def read_alert_files(spark: SparkSession, path: str, with_unread: bool = False)
 
 def stream_alert_files(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The data files below a folder as they land, each exactly once."""
-    reader: DataStreamReader = spark.readStream
+    reader = spark.readStream
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return _decoded(_whole_files(reader, folder))

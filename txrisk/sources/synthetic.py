@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.draws import RandomDraws
-from txrisk.functions.numbers import round_and_clamp, round_money
+from txrisk.functions.numbers import clamp, round_money
 from txrisk.functions.text import format_ids
 from txrisk.functions.times import compose_timestamp, day_of, utc_wall_time
-from txrisk.schema import TRANSACTION_FIELDS
 
 
 @dataclass(frozen=True)
@@ -42,29 +41,33 @@ DEFAULT_SHOP = Shop()
 def draw_transactions(slots: DataFrame, row_no: Column, day: Column, seed: int = 0, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """One generated transaction for each row of ``slots``, which may be a table or a stream."""
     draw = RandomDraws(F.col("row_no"), seed)
-    drawn = slots.select(row_no.cast("bigint").alias("row_no"), day.alias("day")).withColumns(
-        {
-            "is_fraud": draw.chance("fraud", shop.fraud_ratio),
-            "usual_amount": draw.log_normal("amount", *shop.usual_log_amount),
-            "fraud_amount": draw.uniform("amount", *shop.fraud_amounts),
-        }
-    )
 
     def either(fraud: Column, usual: Column) -> Column:
         return F.when(F.col("is_fraud"), fraud).otherwise(usual)
 
-    fields = drawn.select(
-        "row_no",
-        "day",
-        *format_ids(draw.integer("tx", *shop.tx_numbers), draw.integer("user", *shop.user_numbers)),
-        either(round_money("fraud_amount"), round_and_clamp("usual_amount", *shop.usual_amounts)).alias("amount"),
+    # Each step names what the next one uses several times, so that nothing is drawn twice.
+    drawn = (
+        slots.select(row_no.cast("bigint").alias("row_no"), day.alias("day"))
+        .withColumn("is_fraud", draw.chance("fraud", shop.fraud_ratio))
+        .withColumns(
+            {
+                "tx_no": draw.integer("tx", *shop.tx_numbers),
+                "user_no": draw.integer("user", *shop.user_numbers),
+                "amount": either(draw.uniform("amount", *shop.fraud_amounts), draw.log_normal("amount", *shop.usual_log_amount)),
+                "hour": either(draw.integer("hour", *shop.fraud_hours), draw.integer("hour", *shop.usual_hours)),
+            }
+        )
+        .withColumn("amount", round_money("amount"))
+    )
+    return drawn.select(
+        *format_ids("tx_no", "user_no"),
+        either(F.col("amount"), clamp("amount", *shop.usual_amounts)).alias("amount"),
         either(draw.choice("category", shop.fraud_categories), draw.choice("category", shop.categories)).alias("category"),
         draw.choice("store", shop.stores).alias("store"),
         draw.choice("payment", shop.payment_methods).alias("payment_method"),
-        either(draw.integer("hour", *shop.fraud_hours), draw.integer("hour", *shop.usual_hours)).alias("hour"),
+        "hour",
+        compose_timestamp(F.col("day"), F.col("hour"), draw.integer("minute", 0, 59), draw.integer("second", 0, 59)).alias("timestamp"),
     )
-    timestamp = compose_timestamp(F.col("day"), F.col("hour"), draw.integer("minute", 0, 59), draw.integer("second", 0, 59))
-    return fields.withColumn("timestamp", timestamp).select(*TRANSACTION_FIELDS)
 
 
 def synthetic_transactions(

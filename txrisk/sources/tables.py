@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, read against their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk import schema
 from txrisk.sources.folders import Folders
@@ -36,12 +37,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """:func:`read_table` for rows that are costly to parse.
 
-    A table too small to give every core a split of its own is dealt out over the cores first.
-    A larger one is read as it lies, without a shuffle.
+    A Parquet row group cannot be split, so a small table may keep only a core or two busy. Such
+    a table is dealt out over all cores first. Any other is read as it lies, without a shuffle.
     """
-    cores = spark.sparkContext.defaultParallelism
-    table = read_table(spark, data_dir, name)
-    return table.repartition(cores) if Folders(spark).size(table_path(data_dir, name)) < cores * _SPLIT_BYTES else table
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if Folders(spark).size(table_path(data_dir, name)) >= cores * _SPLIT_BYTES:
+        return table
+    busy_cores = len(table.select(F.spark_partition_id()).distinct().take(cores))
+    return table.repartition(cores) if 2 * busy_cores < cores else table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -5,6 +5,7 @@ take a DataFrame with a binary ``value``.
 """
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +24,20 @@ class KafkaTopic:
 
     servers: str
     name: str = DEFAULT_TOPIC
-    starting_offsets: str = "latest"
+    start_at: datetime | None = None
     max_messages_per_batch: int | None = None
     min_partitions: int | None = None
 
     def read_options(self) -> dict[str, str]:
-        """A first start skips the backlog, and offsets that have expired do not stop the job."""
+        """A first start skips the backlog, up to ``start_at`` (UTC) if given. Lost offsets do not stop the job."""
+        start = {"startingOffsets": "latest"}
+        if self.start_at:
+            millis = round(self.start_at.replace(tzinfo=timezone.utc).timestamp() * 1000)
+            start = {"startingTimestamp": millis, "startingOffsetsByTimestampStrategy": "latest"}
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": self.starting_offsets,
+            **start,
             "failOnDataLoss": "false",
             "maxOffsetsPerTrigger": self.max_messages_per_batch,
             "minPartitions": self.min_partitions,

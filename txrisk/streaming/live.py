@@ -16,7 +16,8 @@ from txrisk.operators.scoring import DEFAULT_POLICY, Policy
 from txrisk.sources.versioned import Load, VersionedTable
 from txrisk.streaming.runner import Trigger, every, start_batches
 
-REFRESH = every(5)
+REFRESH_SECONDS = 5
+REFRESH = every(REFRESH_SECONDS)
 
 
 def live_report(aggregate: DataFrame, name: str, table: str, progress: str, trigger: Trigger = REFRESH) -> StreamingQuery:

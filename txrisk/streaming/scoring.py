@@ -87,7 +87,7 @@ def start_positions(topic: DataFrame, start_at: datetime, progress: str) -> Data
     """Where each partition of a folder topic starts, worked out on the first start and then saved.
 
     ``start_offset`` is the lowest offset appended at or after ``start_at``. Where there is none
-    yet, ``read_from`` lies just past the backlog. Kafka does the same with ``startingOffsets``.
+    yet, ``read_from`` lies just past the backlog. On Kafka, use ``KafkaTopic.start_at``.
     """
     saved = VersionedTable(topic.sparkSession, f"{progress}/start-positions")
     if not saved.exists():
