@@ -32,6 +32,12 @@ def split_cells(record: Column) -> Column:
 
 
 def unquote(cell: Column) -> Column:
-    """The text that a cell stands for."""
-    inner = F.regexp_replace(cell, rf'\A"({_INSIDE_QUOTES})"', "$1")
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    """The text that a cell stands for. Anything after the closing quote is kept as it is."""
+    quoted = rf'\A"({_INSIDE_QUOTES})"'
+    inside = F.replace(F.regexp_extract(cell, quoted, 1), F.lit('""'), F.lit('"'))
+    # Few cells are quoted and fewer still hold a quote, so the patterns are rarely run.
+    return (
+        F.when(~cell.startswith('"'), cell)
+        .when(F.locate('"', cell, 2) == F.length(cell), F.btrim(cell, F.lit('"')))
+        .otherwise(F.concat(inside, F.regexp_replace(cell, quoted, "")))
+    )

@@ -18,10 +18,11 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txrisk.functions.times import month_of, wall_time
 from txrisk.models.evaluation import area_under_roc
-from txrisk.operators.frames import as_rows, union_all
+from txrisk.operators.frames import as_rows, empty_frame, union_all
 from txrisk.operators.labels import with_fraud_label
 from txrisk.operators.scoring import DEFAULT_POLICY, HIGH_AMOUNT, sql_text
 from txrisk.session import checkpoint, in_parallel
@@ -41,6 +42,8 @@ _ENCODED_VALUES = 200
 _PRIOR_ROWS = 200
 _ODDS_STEP = 0.25
 _EXAMPLES_PER_TASK = 10_000
+_SELECTION_SCHEMA = """num_trees int, max_depth int, n_folds bigint, validation_auc double, is_best boolean,
+                       input string, importance double, input_rank int"""
 
 
 @dataclass(frozen=True)
@@ -198,13 +201,14 @@ def select_forest(
 
     One row per candidate and input: the candidate's mean ``validation_auc``, whether it ``is_best``
     (ties go to the smaller forest), and the input's mean ``importance`` with its rank.
+    With less than two months of data nothing can be validated, and there are no rows.
     """
     spark = transactions.sparkSession
     cells = training_cells(transactions, chargebacks, month_of("received_at"))
     latest = cells.select("period").distinct().orderBy(F.desc("period")).take(n_folds + 1)
     months = [row.period for row in latest[:-1]]
     if not months:
-        raise ValueError("Validation on later months needs transactions from at least two months.")
+        return empty_frame(spark, StructType.fromDDL(_SELECTION_SCHEMA))
 
     def fold(month: date) -> tuple[_TrainingSet, DataFrame]:
         training = _TrainingSet(cells.where(F.col("period") < month))

@@ -4,6 +4,7 @@ The functions here give one row per file, with ``file_path``, ``file_text`` and
 :mod:`txrisk.operators.alert_files` turns those rows into alerts.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -52,8 +53,11 @@ def read_alert_files(spark: SparkSession, path: str, with_unread: bool = False)
     if not with_unread:
         return files
     listed = _whole_files(spark.read, path, only_data_files=False).inputFiles()
-    unread = spark.createDataFrame([(name, "") for name in listed], "file_path string, file_text string")
-    unread = archived_files(unread).withColumn("is_data_file", F.col("is_data_file") | F.lit(single))
+    # The listing writes file:///a where a scan writes file:/a.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(listed, pa.string())})).select(
+        F.regexp_replace("uri", r"\A(\w+):///", "$1:/").alias("file_path"), F.lit("").alias("file_text")
+    )
+    unread = archived_files(listed).withColumn("is_data_file", F.col("is_data_file") | F.lit(single))
     return files.unionByName(unread.join(files.select("file_path"), "file_path", "anti"))
 
 

@@ -87,7 +87,8 @@ def start_positions(topic: DataFrame, start_at: datetime, progress: str) -> Data
     """Where each partition of a folder topic starts, worked out on the first start and then saved.
 
     ``start_offset`` is the lowest offset appended at or after ``start_at``. Where there is none
-    yet, ``read_from`` lies just past the backlog. On Kafka, use ``KafkaTopic.start_at``.
+    yet, ``read_from`` lies just past the backlog. Messages without a position go by their time.
+    On Kafka, use ``KafkaTopic.start_at``.
     """
     saved = VersionedTable(topic.sparkSession, f"{progress}/start-positions")
     if not saved.exists():
@@ -96,14 +97,15 @@ def start_positions(topic: DataFrame, start_at: datetime, progress: str) -> Data
         positions = topic.groupBy("partition_no").agg(
             start_offset.alias("start_offset"), F.coalesce(start_offset, F.max("offset_no") + 1).alias("read_from")
         )
-        saved.replace(positions)
+        saved.replace(positions.withColumn("start_at", wall_time(start_at)))
     return saved.read()
 
 
 def _with_start(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    positions = positions.withColumnRenamed("partition_no", "known_partition")
     positions = F.broadcast(positions) if positions.count() <= BROADCAST_ROWS else positions
-    is_read = F.expr("coalesce(offset_no >= read_from, true)")
-    return messages.join(positions, "partition_no", "left").withColumn("is_read", is_read)
+    is_read = F.expr("coalesce(offset_no >= read_from, appended_at >= start_at, true)")
+    return messages.join(positions, F.expr("partition_no <=> known_partition"), "left").withColumn("is_read", is_read)
 
 
 def skip_backlog(messages: DataFrame, positions: DataFrame) -> DataFrame:
