@@ -2,6 +2,7 @@
 
 import threading
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -127,15 +128,26 @@ def test_saved_start_positions_override_a_later_start_time(spark, topic, drain,
     assert run(NOON + timedelta(days=9)) == [(0, 4), (0, 9), (1, 8), (2, 0)]
 
 
-def test_landing_survives_a_crash_between_its_two_tables(spark, topic, drain, output, tmp_path, crash_after_write):
+def test_landing_survives_a_crash_between_its_two_tables(spark, topic, drain, output, progress, tmp_path):
     accepted = str(tmp_path / "accepted")
-    topic.add(message(0, transaction()), message(1, b"\xffjunk"), message(2, transaction(hour=24)))
-    with crash_after_write():
-        drain(landing.start_landing, topic.stream(), accepted)
+    topic.add(message(0, transaction()), message(1, b"\xffjunk"))
+    # Only one of the two outputs gets to commit these messages before the job is restarted.
+    await_outputs(landing.start_accepted(topic.stream(), accepted, progress, UNTIL_DRAINED))
+    topic.add(message(2, transaction(hour=24)))
+    drain(landing.start_landing, topic.stream(), accepted)
     drain(landing.start_landing, topic.stream(), accepted)
     landed = landing.read_landed(spark, accepted, output).select("offset_no", "problem", "destination")
-    assert_same_rows(landed.collect(), [(0, None, "accepted"), (1, "unreadable", "quarantine"), (2, "bad_hour", "quarantine")])
-    assert VersionedTable(spark, output).read().where("offset_no = 1").first().value == b"\xffjunk"
+    expected = [(0, None, "accepted"), (1, "unreadable", "quarantine"), (2, "bad_hour", "quarantine")]
+    assert_same_rows(landed.collect(), expected)
+    assert spark.read.parquet(output).where("offset_no = 1").first().value == b"\xffjunk"
+
+
+def test_panels_keep_few_state_partitions_and_leave_the_session_alone(spark, topic, drain, progress, configure):
+    configure({"spark.sql.shuffle.partitions": "500"})
+    topic.add(message(0, transaction()))
+    drain(live.start_hourly_alert_rate, topic.stream())
+    assert len(list(Path(progress).glob("*/state/0/[0-9]*"))) == live.PANEL_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
 
 
 def test_live_figures_are_published_after_each_batch_and_count_once(spark, alerts, drain, output, crash_after_write):
@@ -173,7 +185,7 @@ def test_a_late_message_corrects_its_hour(spark, topic, drain, output):
     drain(live.start_hourly_alert_rate, topic.stream())
     topic.add(message(2, critical(timestamp=at(59)), appended_at=NOON + timedelta(days=400)))
     drain(live.start_hourly_alert_rate, topic.stream())
-    assert_same_rows(live.read_hourly_alert_rate(spark, output).collect(), [(NOON, 2, 1, 0.5, 1), (None, 1, 0, 0.0, 0)])
+    assert_same_rows(VersionedTable(spark, output).read().collect(), [(NOON, 2, 1, 0.5, 1), (None, 1, 0, 0.0, 0)])
 
 
 def test_an_alert_is_raised_once_across_a_crash_with_state_on_disk(spark, topic, drain, output, crash_after_write, configure):

@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -40,7 +41,20 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(table, rows):
     assert dict(before.collect()) == {MONDAY: 1, TUESDAY: 2, None: 3}
     kept = set(before.inputFiles()) & set(table.read().inputFiles())
     assert [Path(path).parent.name for path in kept] == [f"day={MONDAY}"]
-    assert len(table.unused_folders()) == 2
+    unused = sorted(Path(path).name for path in table.unused_paths())
+    assert unused == ["0000000001.json", f"day={TUESDAY}", "day=__HIVE_DEFAULT_PARTITION__"]
+
+
+def test_a_table_needs_none_of_its_unused_paths(spark, table, rows):
+    table.replace(rows((MONDAY, 1)))
+    table.replace(rows((MONDAY, 2), (TUESDAY, 3)))
+    table.merge(rows((TUESDAY, 10)), add_up)
+    unused = [Path(path) for path in VersionedTable(spark, table.path).unused_paths()]
+    assert len(unused) == 4
+    for path in unused:
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+    table.merge(rows((MONDAY, 20)), add_up)
+    assert dict(table.read().collect()) == {MONDAY: 22, TUESDAY: 13}
 
 
 def test_a_load_is_applied_once(table, rows):
@@ -51,12 +65,15 @@ def test_a_load_is_applied_once(table, rows):
 
 
 def test_a_write_that_fails_or_is_vetoed_leaves_the_table_as_it_was(table, rows):
+    def fail(both):
+        return both.withColumn("n", F.raise_error("executor lost").cast("bigint"))
+
     def veto(written):
         raise RuntimeError(f"{written.count()} rows are too few")
 
     table.replace(rows((MONDAY, 1)))
     with pytest.raises(Exception, match="executor lost"):
-        table.merge(rows((MONDAY, 1)), lambda both: both.withColumn("n", F.raise_error("executor lost").cast("bigint")), Load("x"))
+        table.merge(rows((MONDAY, 1)), fail, Load("x"))
     with pytest.raises(RuntimeError, match="1 rows"):
         table.replace(rows((TUESDAY, 2)), check=veto)
     assert dict(table.read().collect()) == {MONDAY: 1}
@@ -83,7 +100,8 @@ def stand_in_session(master: str, setting: str | None):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    assert session.scratch_folder(stand_in_session("yarn", "hdfs:///shared/"), "x").startswith("hdfs:///shared/txrisk/x-")
+    cluster = stand_in_session("yarn", "hdfs:///shared/")
+    assert session.scratch_folder(cluster, "x").startswith("hdfs:///shared/txrisk/x-")
     assert Path(session.shared_folder(stand_in_session("local[2]", None))).is_dir()
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -43,3 +43,12 @@ class RandomDraws:
     def choice(self, name: str, options: Sequence[str]) -> Column:
         """One of ``options``; repeat an option to make it more likely."""
         return F.get(F.lit(list(options)), self.integer(name, 0, len(options) - 1))
+
+
+def may_win(ticket: Column, n_winners: int, n_rows: Column | int) -> Column:
+    """Whether a uniform ``ticket`` is low enough to be among the ``n_winners`` lowest of ``n_rows``.
+
+    Filtering by it leaves a bounded number of rows to sort. The chance that it lets fewer than
+    ``n_winners`` through is below 1e-40.
+    """
+    return ticket * n_rows < 4 * n_winners + 200

@@ -9,16 +9,17 @@ from txrisk.operators.frames import as_rows, union_all
 from txrisk.session import in_parallel, snapshot
 from txrisk.sources.alert_folder import read_alert_files
 
+SUMMARY_ITEMS = ("files", "alerts", "mean_amount", "median_amount", "max_amount")
+
 
 def analysis_figures(files: DataFrame, alerts: DataFrame) -> DataFrame:
     """One ``figure`` per ``section`` and ``item``: summary, scores, hours and correlations."""
-    items = {"files": "n_files", "alerts": "n_alerts", **{name: name for name in ("mean_amount", "median_amount", "max_amount")}}
-    summary = (
-        reports.headline_figures(alerts)
-        .withColumn("n_files", alert_file_count(files).scalar())
-        .select(as_rows({"section": "summary", "item": item, "figure": F.col(name).cast("double")} for item, name in items.items()))
+    headline = reports.headline_figures(alerts).withColumnRenamed("n_alerts", "alerts")
+    summary = headline.withColumn("files", alert_file_count(files).scalar()).select(
+        as_rows({"section": "summary", "item": item, "figure": F.col(item).cast("double")} for item in SUMMARY_ITEMS)
     )
-    counts = reports.panel_counts(alerts, ["risk_score", "hour"]).selectExpr("panel AS section", "item", "double(n_alerts) AS figure")
+    counts = reports.panel_counts(alerts, ["risk_score", "hour"])
+    counts = counts.selectExpr("panel AS section", "item", "double(n_alerts) AS figure")
     correlations = (
         reports.feature_correlation(alerts)
         .where("x < y")

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.times import day_of, wall_time
 from txrisk.operators.scoring import DEFAULT_POLICY, Policy, raise_alerts
+from txrisk.schema import TRANSACTION_FIELDS, VERDICT_FIELDS
 from txrisk.sources.versioned import VersionedTable
 
+_COLUMNS = ("record_id", *TRANSACTION_FIELDS, *VERDICT_FIELDS, "received_day", "processed_at")
+
 
 def backfill_alerts(
     transactions: DataFrame,
@@ -27,8 +30,8 @@ def backfill_alerts(
         transactions = transactions.where(F.col("received_at") >= wall_time(first_day))
     if last_day:
         transactions = transactions.where(F.col("received_at") < wall_time(last_day + timedelta(days=1)))
-    alerts = raise_alerts(transactions.withColumn("received_day", day_of("received_at")), policy, ["record_id", "received_day"])
-    columns = ["record_id", *(name for name in alerts.columns if name not in ("record_id", "processed_at")), "processed_at"]
+    dated = transactions.withColumn("received_day", day_of("received_at"))
+    alerts = raise_alerts(dated, policy, keep=["record_id", "received_day"])
     stored = VersionedTable(transactions.sparkSession, table, partition_by="received_day")
-    stored.replace(alerts.select(*columns), lambda day: (first_day or date.min) <= day <= (last_day or date.max))
+    stored.replace(alerts.select(*_COLUMNS), lambda day: (first_day or date.min) <= day <= (last_day or date.max))
     return stored.read()

@@ -25,12 +25,10 @@ class Dashboard(NamedTuple):
 def panel_figures(alerts: DataFrame) -> DataFrame:
     """One ``figure`` per ``panel`` and ``item``: the headline figures and the three breakdowns."""
     items = {"alerts": "n_alerts", "mean_amount": "mean_amount", "CRITICAL": "n_critical", "HIGH": "n_high"}
-    headline = (
-        alerts.agg(reports.alert_count(), reports.mean_amount(), *reports.severity_counts())
-        .where("n_alerts > 0")
-        .select(as_rows({"panel": "kpi", "item": item, "figure": F.col(name).cast("double")} for item, name in items.items()))
-    )
-    return headline.unionByName(reports.panel_counts(alerts).selectExpr("panel", "item", "double(n_alerts) AS figure"))
+    figures = ({"panel": "kpi", "item": item, "figure": F.col(name).cast("double")} for item, name in items.items())
+    totals = alerts.agg(reports.alert_count(), reports.mean_amount(), *reports.severity_counts())
+    breakdowns = reports.panel_counts(alerts).selectExpr("panel", "item", "double(n_alerts) AS figure")
+    return totals.where("n_alerts > 0").select(as_rows(figures)).unionByName(breakdowns)
 
 
 def build_dashboard(files: DataFrame) -> Dashboard:

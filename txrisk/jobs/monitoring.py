@@ -21,5 +21,5 @@ def run_monitoring(transactions: DataFrame, folder: str, policy: Policy = DEFAUL
     publish_transactions(transactions, topic)
     alerts = stream_alerts(topic.read_stream(spark), policy)
     await_outputs(start_csv_output(alerts, alert_folder, f"{folder}/progress", UNTIL_DRAINED))
-    written = read_alerts(spark, alert_folder)
-    return written.groupBy("store", "risk_level").agg(reports.alert_count(), reports.mean_amount(), reports.max_amount())
+    figures = reports.alert_count(), reports.mean_amount(), reports.max_amount()
+    return read_alerts(spark, alert_folder).groupBy("store", "risk_level").agg(*figures)

@@ -27,7 +27,9 @@ def publish_transactions(transactions: DataFrame, topic: Topic) -> Sent:
     return Sent(**tally.get)
 
 
-def start_publishing(transactions: DataFrame, topic: Topic, progress: str, trigger: Trigger = AT_ONCE) -> StreamingQuery:
+def start_publishing(
+    transactions: DataFrame, topic: Topic, progress: str, trigger: Trigger = AT_ONCE
+) -> StreamingQuery:
     """Send a stream of transactions as they come."""
     return start(topic.stream_writer(encode_transactions(transactions)), "publishing", progress, trigger)
 

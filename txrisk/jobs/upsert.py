@@ -33,7 +33,9 @@ def upsert_alerts(alerts: DataFrame, table: str) -> None:
 
     The event day follows from the identity, so only the days in the load are read and rewritten.
     """
-    load = alerts.select(*ALERT_FIELDS, F.col("processed_at").alias("first_processed_at"), day_of(event_time()).alias("event_day"))
+    load = alerts.select(
+        *ALERT_FIELDS, F.col("processed_at").alias("first_processed_at"), day_of(event_time()).alias("event_day")
+    )
     _alert_table(alerts.sparkSession, table).merge(load, winning_rows)
 
 

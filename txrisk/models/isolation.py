@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.draws import RandomDraws
+from txrisk.functions.draws import RandomDraws, may_win
 from txrisk.functions.numbers import clamp, is_finite
 from txrisk.operators.ordered import number_rows
 from txrisk.operators.scoring import rule_electronics
@@ -37,7 +37,9 @@ def expected_depth(n: int) -> float:
     return 2 * (math.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n
 
 
-def _grow(rows: np.ndarray, low: np.ndarray, high: np.ndarray, depth: int, limit: int, rng: np.random.Generator) -> Iterator[_Leaf]:
+def _grow(
+    rows: np.ndarray, low: np.ndarray, high: np.ndarray, depth: int, limit: int, rng: np.random.Generator
+) -> Iterator[_Leaf]:
     """The leaves of one tree: the box ``low < x <= high`` of each and its path length."""
     smallest, largest = rows.min(axis=0), rows.max(axis=0)
     varying = np.flatnonzero(smallest < largest)
@@ -62,17 +64,18 @@ class IsolationForest:
     @classmethod
     def fit(cls, transactions: DataFrame, n_trees: int = 100, tree_rows: int = 256, seed: int = 0) -> "IsolationForest":
         """Fit on rows drawn by a hash of ``record_id``, so the forest is the same on every run."""
-        ticket = RandomDraws(F.col("record_id"), seed).uniform("isolation")
-        drawn = transactions.orderBy(ticket, "record_id").limit(n_trees * tree_rows).select(*_inputs())
+        ticket, wanted = RandomDraws(F.col("record_id"), seed).uniform("isolation"), n_trees * tree_rows
+        contenders = transactions.where(may_win(ticket, wanted, transactions.count()))
+        drawn = contenders.orderBy(ticket, "record_id").limit(wanted).select(*_inputs())
         pool = drawn.toArrow().to_pandas().to_numpy(float)
         if len(pool) < 2:
             return cls([np.empty(0)] * len(_IS_WHOLE), np.full((1,) * len(_IS_WHOLE), 0.5))
         rng, size = np.random.default_rng(seed), min(tree_rows, len(pool))
-        everywhere = np.full(len(_IS_WHOLE), np.inf)
+        everywhere, max_depth = np.full(len(_IS_WHOLE), np.inf), math.ceil(math.log2(size))
         leaves = [
             leaf
             for _ in range(n_trees)
-            for leaf in _grow(rng.choice(pool, size, replace=False), -everywhere, everywhere, 0, math.ceil(math.log2(size)), rng)
+            for leaf in _grow(rng.choice(pool, size, replace=False), -everywhere, everywhere, 0, max_depth, rng)
         ]
         lows, highs, lengths = map(np.array, zip(*leaves))
         cuts = [np.unique(column[np.isfinite(column)]) for column in highs.T]

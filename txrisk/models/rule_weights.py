@@ -42,7 +42,7 @@ def learn_rule_weights(transactions: DataFrame, chargebacks: DataFrame, policy:
     """
     if len(policy.rules) > MAX_RULES:
         raise ValueError(f"Weights can be learned for at most {MAX_RULES} rules at once.")
-    patterns = rule_patterns(transactions, chargebacks, policy).select(*(rule.name for rule in policy.rules), "n", "n_fraud")
+    patterns = rule_patterns(transactions, chargebacks, policy).drop("risk_score")
     table = np.array(patterns.collect(), dtype=float).reshape(-1, len(policy.rules) + 2)
     inputs, n, n_fraud = table[:, :-2], table[:, -2], table[:, -1]
     terms = [(rule.label, rule.points) for rule in policy.rules] + [(INTERCEPT, None)]

@@ -28,8 +28,9 @@ def user_habits(transactions: DataFrame) -> DataFrame:
 
 def _standardised(habits: DataFrame) -> Column:
     """The features as one array, each with mean 0 and variance 1, or 0 if it is constant."""
-    moments = habits.agg(*(F.expr(f"struct(avg({h}), if(min({h}) < max({h}), stddev_pop({h}), 0))") for h in HABITS)).first()
-    return F.array(*((F.col(name) - mean) / deviation if deviation else F.lit(0.0) for name, (mean, deviation) in zip(HABITS, moments)))
+    measures = (f"struct(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0))" for name in HABITS)
+    moments = zip(HABITS, habits.agg(*map(F.expr, measures)).first())
+    return F.array(*((F.col(name) - mean) / scale if scale else F.lit(0.0) for name, (mean, scale) in moments))
 
 
 def user_segments(transactions: DataFrame, n_segments: int = 5, n_starts: int = 3, seed: int = 0) -> DataFrame:
@@ -46,7 +47,8 @@ def user_segments(transactions: DataFrame, n_segments: int = 5, n_starts: int =
         return habits.withColumn("segment", F.lit(0))
 
     def fit(start: int):
-        model = KMeans(k=n_segments, weightCol="weight", predictionCol="segment", maxIter=100, tol=0.01, seed=seed + start).fit(points)
+        k_means = KMeans(k=n_segments, weightCol="weight", predictionCol="segment", maxIter=100, tol=0.01)
+        model = k_means.setSeed(seed + start).fit(points)
         return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost, model
 
     *_, best = min(in_parallel(habits.sparkSession, fit, range(n_starts)), key=lambda result: result[:2])

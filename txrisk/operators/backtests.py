@@ -73,12 +73,13 @@ def rule_effectiveness(transactions: DataFrame, chargebacks: DataFrame, policy:
                 _total("n_fraud", decisive).alias("n_decisive_fraud"),
             )
         )
-    return rule_patterns(transactions, chargebacks, policy).agg(F.array(*verdicts).alias("rules")).select(F.inline("rules"))
+    patterns = rule_patterns(transactions, chargebacks, policy)
+    return patterns.agg(F.array(*verdicts).alias("rules")).select(F.inline("rules"))
 
 
 def screen_versus_score(transactions: DataFrame, chargebacks: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Where the publisher's quick screen and the full score agree, and where the fraud lies."""
-    judged = flag_suspicious(transactions).select("record_id", "amount", "is_suspicious", policy.is_alert().alias("is_alert"))
+    judged = flag_suspicious(transactions).withColumn("is_alert", policy.is_alert())
     return (
         with_fraud_label(judged, chargebacks)
         .groupBy("is_suspicious", "is_alert")
@@ -108,7 +109,8 @@ def amount_limit_tuning(transactions: DataFrame, chargebacks: DataFrame) -> Data
     )
     columns = ["amount_limit", "n_flagged", "n_caught", "n_fraud"]
     best = F.max(F.struct(F.expr("2 * n_caught / (n_flagged + n_fraud) AS f1"), *columns))
-    return candidates.groupBy("category").agg(best.alias("best")).select("category", *(f"best.{c}" for c in (*columns, "f1")))
+    winners = candidates.groupBy("category").agg(best.alias("best")).select("category", "best.*")
+    return winners.select("category", *columns, "f1")
 
 
 def candidate_rule_search(

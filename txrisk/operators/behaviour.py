@@ -7,7 +7,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import finite, is_finite
-from txrisk.functions.times import DAY, HOUR, MICROS, MINUTE, day_of, epoch_micros, epoch_seconds, event_time, from_epoch_micros
+from txrisk.functions.times import (
+    DAY,
+    HOUR,
+    MICROS,
+    MINUTE,
+    day_of,
+    epoch_micros,
+    epoch_seconds,
+    event_time,
+    from_epoch_micros,
+)
 from txrisk.operators.frames import union_all
 from txrisk.operators.labels import known_frauds
 from txrisk.operators.ordered import with_earlier, with_earlier_moments
@@ -44,19 +54,21 @@ def velocity_rule(transactions: DataFrame, min_count: int = 5, span: int = 10 *
     Most users need one shuffle. The rows of a very busy one are first counted per second, so a
     task never holds more of them than a block has seconds.
     """
-    owned = _with_user(transactions)
-    quiet, busy = (
-        rows.select("record_id", "user_id", finite("amount").alias("largest"), epoch_seconds(event_time()).alias("second"))
-        .withColumn("n", F.lit(1))
-        .where(F.col("second").isNotNull())
-        for rows in Spread.of(owned, ["user_id"]).split(owned)
-    )
-    per_second = busy.groupBy("user_id", "second").agg(F.sum("n").alias("n"), F.max("largest").alias("largest"))
-    busy = lookup(busy.drop("n", "largest"), _bursts(per_second, min_count, span), ["user_id", "second"], ["record_id"], "inner")
+
+    def timed(rows: DataFrame) -> DataFrame:
+        rows = rows.select("record_id", "user_id", finite("amount").alias("largest"), F.lit(1).alias("n"), second)
+        return rows.where(F.col("second").isNotNull())
+
+    owned, second = _with_user(transactions), epoch_seconds(event_time()).alias("second")
+    quiet, busy = map(timed, Spread.of(owned, ["user_id"]).split(owned))
+    moment = ["user_id", "second"]
+    per_second = busy.groupBy(*moment).agg(F.sum("n").alias("n"), F.max("largest").alias("largest"))
+    busy = lookup(busy.drop("n", "largest"), _bursts(per_second, min_count, span), moment, ["record_id"], "inner")
     return (
         _bursts(quiet, min_count, span)
         .unionByName(busy)
-        .select("record_id", "user_id", from_epoch_micros(F.col("second") * MICROS).alias("event_time"), "n_recent", "max_recent_amount")
+        .withColumn("event_time", from_epoch_micros(F.col("second") * MICROS))
+        .select("record_id", "user_id", "event_time", "n_recent", "max_recent_amount")
     )
 
 
@@ -117,12 +129,15 @@ def repeat_offender_rule(transactions: DataFrame, chargebacks: DataFrame, policy
     frauds = owned.join(known_frauds(chargebacks), "record_id").select(
         "record_id", "user_id", epoch_micros("known_at").alias("at"), F.lit(1).alias("frauds"), "known_at"
     )
-    alerts = alerting(owned, policy).select("record_id", "user_id", epoch_micros("received_at").alias("at"), "risk_score")
+    alerts = alerting(owned, policy).select(
+        "record_id", "user_id", epoch_micros("received_at").alias("at"), "risk_score"
+    )
     timeline = checkpoint(union_all([frauds, alerts]))
     return (
         with_earlier(timeline, ["user_id"], "at", "record_id", sums=["frauds"], maxima=["known_at"])
         .where(F.col("risk_score").isNotNull())
-        .selectExpr("record_id", "user_id", "risk_score", "frauds_before AS n_known_frauds", "known_at_before AS last_known_at")
+        .withColumnsRenamed({"frauds_before": "n_known_frauds", "known_at_before": "last_known_at"})
+        .select("record_id", "user_id", "risk_score", "n_known_frauds", "last_known_at")
     )
 
 
@@ -136,7 +151,7 @@ def alert_context(transactions: DataFrame, span: int = DAY, policy: Policy = DEF
     points = f"if(is_alert, array({-reach}L, 0L, 1L, {reach + 1}L), array(0L))"
     timeline = (
         _with_user(transactions)
-        .select("record_id", "user_id", "store", epoch_micros("received_at").alias("own"), policy.is_alert().alias("is_alert"))
+        .withColumns({"own": epoch_micros("received_at"), "is_alert": policy.is_alert()})
         .withColumn("shift", F.explode(F.expr(points)))
         .selectExpr(
             "record_id",
@@ -186,6 +201,5 @@ def user_risk_profile(transactions: DataFrame, policy: Policy = DEFAULT_POLICY)
         F.expr("min_by(store, struct(-n, store)) FILTER (WHERE store IS NOT NULL) AS usual_store"),
         F.max("last_alert_at").alias("last_alert_at"),
     )
-    return profiles.join(median_amount(owned, ["user_id"]), "user_id", "left").select(
-        "user_id", "n_transactions", "n_alerts", "max_score", "median_amount", "n_stores", "usual_store", "last_alert_at"
-    )
+    columns = ["n_transactions", "n_alerts", "max_score", "median_amount", "n_stores", "usual_store", "last_alert_at"]
+    return profiles.join(median_amount(owned, ["user_id"]), "user_id", "left").select("user_id", *columns)

@@ -92,7 +92,8 @@ def _search_in_waves(members: DataFrame) -> DataFrame:
     found = [frontier]
     waiting = members.select("group", "node")
     while not frontier.isEmpty():
-        offers = lookup(waiting, frontier, ["node"], ["group"], "inner").groupBy("group").agg(F.min("nearest").alias("nearest"))
+        touched = lookup(waiting, frontier, ["node"], ["group"], "inner")
+        offers = touched.groupBy("group").agg(F.min("nearest").alias("nearest"))
         offered = checkpoint(lookup(waiting, offers, ["group"], ["node"]))
         # A group is used up by its first offer, so the only known nodes in it are those of the frontier.
         frontier = checkpoint(

@@ -10,7 +10,8 @@ from txrisk.operators.scoring import DEFAULT_POLICY, Policy
 
 def known_frauds(chargebacks: DataFrame) -> DataFrame:
     """One row per disputed ``record_id``, with ``known_at``, the time of its first dispute."""
-    return chargebacks.where(F.col("record_id").isNotNull()).groupBy("record_id").agg(F.min("reported_at").alias("known_at"))
+    named = chargebacks.where(F.col("record_id").isNotNull())
+    return named.groupBy("record_id").agg(F.min("reported_at").alias("known_at"))
 
 
 def with_fraud_label(transactions: DataFrame, chargebacks: DataFrame) -> DataFrame:
@@ -30,7 +31,8 @@ def chargeback_losses(transactions: DataFrame, chargebacks: DataFrame, policy: P
     month before the join, so a much-disputed transaction, or the null id, is only a few rows.
     """
     claims = (
-        chargebacks.select("chargeback_id", "record_id", month_of("reported_at").alias("reported_month"), "claimed_amount")
+        chargebacks.withColumn("reported_month", month_of("reported_at"))
+        .select("chargeback_id", "record_id", "reported_month", "claimed_amount")
         .distinct()
         .groupBy("record_id", "reported_month")
         .agg(F.count("*").alias("n_chargebacks"), F.sum(finite("claimed_amount")).alias("claimed"))

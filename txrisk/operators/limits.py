@@ -23,15 +23,13 @@ def _clip_once(values: DataFrame, ranges: DataFrame, n_ranges: int, deviations:
         F.min("x").alias("smallest"),
         F.max("x").alias("largest"),
     )
+    reach = f"{deviations!r}D * sqrt(greatest(spread - shift * shift, 0))"
     margin = f"reach * {_TOLERANCE!r}D"
     return (
-        measured.withColumns(
-            {
-                "mean": F.expr("if(smallest = largest, smallest, mean + shift)"),
-                "reach": F.expr(f"if(smallest = largest, 0, {deviations!r}D * sqrt(greatest(spread - shift * shift, 0)))"),
-            }
-        )
-        .withColumns({"low": F.expr(f"greatest(smallest, mean - {margin})"), "high": F.expr(f"least(largest, mean + {margin})")})
+        measured.withColumn("mean", F.expr("if(smallest = largest, smallest, mean + shift)"))
+        .withColumn("reach", F.expr(f"if(smallest = largest, 0, {reach})"))
+        .withColumn("low", F.expr(f"greatest(smallest, mean - {margin})"))
+        .withColumn("high", F.expr(f"least(largest, mean + {margin})"))
         .withColumn("settled", F.expr("low = smallest AND high = largest"))
     )
 
@@ -64,6 +62,5 @@ def robust_amount_limits(transactions: DataFrame, deviations: float = 3.0) -> Da
         settled.append(measured.where("settled"))
         ranges = measured.where("NOT settled").withColumn("n_rounds", F.col("n_rounds") + 1).select(*ranges.columns)
         n_open = ranges.count()
-    return union_all(settled).selectExpr(
-        "category", "n_amounts", "n_kept", "n_rounds", "exp(mean - reach) AS lower_limit", "exp(mean + reach) AS upper_limit"
-    )
+    limits = "exp(mean - reach) AS lower_limit", "exp(mean + reach) AS upper_limit"
+    return union_all(settled).selectExpr("category", "n_amounts", "n_kept", "n_rounds", *limits)

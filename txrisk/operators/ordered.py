@@ -82,7 +82,9 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Ma
         return _sliced_quantiles(large, keys, value, shares, spread.cuts)
     found = small.groupBy(*keys).agg(F.percentile(value, list(shares.values())).alias("found"))
     found = found.select(*keys, *(F.col("found")[place].alias(name) for place, name in enumerate(shares)))
-    return found.unionByName(_sliced_quantiles(large, keys, value, shares, spread.cuts)) if spread.large_groups else found
+    if not spread.large_groups:
+        return found
+    return found.unionByName(_sliced_quantiles(large, keys, value, shares, spread.cuts))
 
 
 def _sliced_quantiles(
@@ -188,7 +190,7 @@ def with_earlier_moments(rows: DataFrame, keys: Sequence[str], position: str, ro
             "_far_max",
         )
     )
-    near = timeline.rows.select("*", *(f(value).over(timeline.earlier_rows).alias(f"_near_{m}") for m, f in moments.items()))
+    near = timeline.rows.withColumns({f"_near_{m}": f(value).over(timeline.earlier_rows) for m, f in moments.items()})
     n = "(coalesce(_far_n, 0) + _near_n)"
     near_share = f"try_divide(_near_n, {n})"
     squares = (

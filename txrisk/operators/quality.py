@@ -44,7 +44,7 @@ def transaction_quality_profile(transactions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
     )
     present = text.isNotNull() | number.isNotNull()
-    valid = F.coalesce(*(F.when(F.col("place") == place, is_valid[name]) for place, name in enumerate(TRANSACTION_FIELDS)))
+    valid = F.coalesce(*(F.when(F.col("place") == n, is_valid[name]) for n, name in enumerate(TRANSACTION_FIELDS)))
     tested = values.select("place", "n", present.alias("present"), valid.alias("valid"))
     # A weightless row for each field keeps all eight in the result of an empty table.
     blanks = transactions.sparkSession.range(len(TRANSACTION_FIELDS), numPartitions=1)
@@ -110,15 +110,14 @@ def topic_offset_gaps(messages: DataFrame) -> DataFrame:
         F.lag(position).over(Window.partitionBy("partition_no", SLICE).orderBy("offset_no")).alias("lower"),
         position.alias("higher"),
     )
-    across = (
-        sliced.groupBy("partition_no", SLICE)
-        .agg(
-            *(
-                F.struct(extreme("offset_no").alias("offset_no"), at("appended_at", "offset_no").alias("appended_at")).alias(name)
-                for name, extreme, at in (("higher", F.min, F.min_by), ("last", F.max, F.max_by))
-            )
-        )
-        .select("partition_no", F.lag("last").over(Window.partitionBy("partition_no").orderBy(SLICE)).alias("lower"), "higher")
+    ends = sliced.groupBy("partition_no", SLICE).agg(
+        F.expr("struct(min(offset_no) AS offset_no, min_by(appended_at, offset_no) AS appended_at) AS first"),
+        F.expr("struct(max(offset_no) AS offset_no, max_by(appended_at, offset_no) AS appended_at) AS last"),
+    )
+    across = ends.select(
+        "partition_no",
+        F.lag("last").over(Window.partitionBy("partition_no").orderBy(SLICE)).alias("lower"),
+        F.col("first").alias("higher"),
     )
     return (
         inside.unionByName(across)
@@ -178,4 +177,5 @@ def stored_alert_audit(alerts: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
         policy.triggered_rules().alias("new_rules"),
         (F.col("new_score") >= policy.threshold).alias("still_alert"),
     )
-    return rescored.where("NOT (risk_score <=> new_score AND risk_level <=> new_level AND triggered_rules <=> new_rules)")
+    agrees = "risk_score <=> new_score AND risk_level <=> new_level AND triggered_rules <=> new_rules"
+    return rescored.where(f"NOT ({agrees})")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions.draws import RandomDraws
+from txrisk.functions.draws import RandomDraws, may_win
 from txrisk.operators.scoring import DEFAULT_POLICY, Policy, alerting, with_score
 
 
@@ -21,7 +21,9 @@ def top_alerts_per_store(transactions: DataFrame, limit: int = 10, policy: Polic
     )
 
 
-def review_sample(transactions: DataFrame, size: int = 100, seed: int = 0, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def review_sample(
+    transactions: DataFrame, size: int = 100, seed: int = 0, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """A uniform sample of ``size`` rows from each risk level, weighted for estimating totals.
 
     Every row draws a ticket from a hash of its ``record_id`` and the lowest tickets win, so the
@@ -31,8 +33,7 @@ def review_sample(transactions: DataFrame, size: int = 100, seed: int = 0, polic
     tickets = with_score(transactions, policy).select("risk_level", "record_id", ticket.alias("ticket"))
     # One row per level of the policy, which bounds the broadcast.
     levels = tickets.groupBy("risk_level").agg(F.count("*").alias("n_level"))
-    # Only low tickets can win, so only they are sorted. The chance that fewer than `size` pass is below 1e-40.
-    contenders = tickets.join(F.broadcast(levels), "risk_level").where(f"ticket * n_level < {4 * size + 200}")
+    contenders = tickets.join(F.broadcast(levels), "risk_level").where(may_win(F.col("ticket"), size, F.col("n_level")))
     draw_no = F.row_number().over(Window.partitionBy("risk_level").orderBy("ticket", "record_id"))
     return (
         contenders.withColumn("draw_no", draw_no)

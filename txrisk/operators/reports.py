@@ -145,8 +145,8 @@ def feature_correlation(alerts: DataFrame, columns: Sequence[str] = NUMERIC_COLU
 
     wide = values.agg(*(F.expr(f"{statistics(x, y)} AS pair_{i}") for i, (x, y) in enumerate(pairs)))
     place = {pair: i for i, (x, y) in enumerate(pairs) for pair in ((x, y), (y, x))}
-    matrix = wide.select(as_rows({"x": x, "y": y, "pair": F.col(f"pair_{place[x, y]}")} for x, y in product(columns, columns)))
-    return matrix.select("x", "y", "pair.n_pairs", clamp("pair.r", -1, 1).alias("r"))
+    cells = ({"x": x, "y": y, "pair": F.col(f"pair_{place[x, y]}")} for x, y in product(columns, columns))
+    return wide.select(as_rows(cells)).select("x", "y", "pair.n_pairs", clamp("pair.r", -1, 1).alias("r"))
 
 
 def format_report(alerts: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def shared_purchases(transactions: DataFrame, min_amount: float = RAISED_AMOUNT)
     )
     shared = buyers.groupBy(*_PURCHASE).agg(F.min("user_id").alias("first_buyer"), F.count("*").alias("n_buyers"))
     shared = checkpoint(shared.where("n_buyers > 1").withColumn("purchase_no", F.monotonically_increasing_id()))
-    return checkpoint(lookup(buyers, shared, _PURCHASE, ["user_id"], "inner").select("purchase_no", "user_id", "first_buyer"))
+    linked = lookup(buyers, shared, _PURCHASE, ["user_id"], "inner")
+    return checkpoint(linked.select("purchase_no", "user_id", "first_buyer"))
 
 
 def _components(purchases: DataFrame) -> DataFrame:

@@ -86,7 +86,9 @@ def policy_scores(
     return _scores_by_expression(transactions, policies, keep)
 
 
-def score_with_rule_table(transactions: DataFrame, rules: DataFrame, max_compiled: int = MAX_COMPILED_RULES) -> DataFrame:
+def score_with_rule_table(
+    transactions: DataFrame, rules: DataFrame, max_compiled: int = MAX_COMPILED_RULES
+) -> DataFrame:
     """One row per policy and transaction that is an alert under it."""
     scores = policy_scores(transactions, rules, max_compiled=max_compiled).select("record_id", F.inline_outer("scores"))
     return scores.where(F.col("risk_score") >= DEFAULT_POLICY.threshold).select(

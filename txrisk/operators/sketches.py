@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import is_finite
 from txrisk.functions.times import day_of
-from txrisk.session import shuffle_partitions
+from txrisk.session import parallelism
 
 
 def _few_tasks(rows: DataFrame) -> DataFrame:
     """Let each task sketch many splits, so the sketches to merge grow with the cluster and not with the data."""
-    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows.sparkSession) // 4))
+    return rows.coalesce(parallelism(rows.sparkSession))
 
 
 def approx_amount_quantiles(

@@ -15,6 +15,7 @@ SALT = "_salt"
 BROADCAST_ROWS = 100_000
 
 _PARTS_PER_PARTITION = 4
+_ROWS_PER_PART = 2_000_000
 _MAX_PARTS = 16_384
 _PROBES_PER_PART = 64
 _MIN_PROBES = 1024
@@ -42,8 +43,10 @@ class Spread:
     def of(
         cls, rows: DataFrame, keys: Sequence[str] = (), position: str | None = None, n_parts: int | None = None
     ) -> "Spread":
-        n_parts = n_parts or min(_PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_PARTS)
-        share = min(1.0, max(_PROBES_PER_PART * n_parts, _MIN_PROBES) / max(rows.count(), 1))
+        n_rows = rows.count()
+        wanted = max(_PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), n_rows // _ROWS_PER_PART)
+        n_parts = n_parts or min(wanted, _MAX_PARTS)
+        share = min(1.0, max(_PROBES_PER_PART * n_parts, _MIN_PROBES) / max(n_rows, 1))
         axis = F.col(position).cast("double") if position else F.lit(math.nan)
         probe = rows.sample(fraction=share, seed=0).select(_group_hash(keys).alias("group"), axis.alias("at")).toArrow()
         sizes = Counter(probe["group"].to_pylist())

@@ -20,7 +20,8 @@ MAX_WALK = 100_000
 
 
 def _sum_alerts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("user_id", "at").agg(F.sum("n_alerts").alias("n_alerts"), F.max("max_amount").alias("max_amount"))
+    totals = F.sum("n_alerts").alias("n_alerts"), F.max("max_amount").alias("max_amount")
+    return rows.groupBy("user_id", "at").agg(*totals)
 
 
 def _walk(instants: DataFrame, period: int) -> DataFrame:
@@ -36,7 +37,8 @@ def _walk(instants: DataFrame, period: int) -> DataFrame:
                                named_struct('closed', array_append(walk.closed, walk.open), 'open', next)),
             walk -> array_append(walk.closed, walk.open))"""
     in_order = F.sort_array(F.collect_list(F.struct("at", "n_alerts", "max_amount")))
-    return instants.groupBy("user_id").agg(in_order.alias("instants")).select("user_id", F.inline(F.expr(notifications)))
+    walks = instants.groupBy("user_id").agg(in_order.alias("instants"))
+    return walks.select("user_id", F.inline(F.expr(notifications)))
 
 
 def _jump(instants: DataFrame, period: int) -> DataFrame:
@@ -54,7 +56,10 @@ def _jump(instants: DataFrame, period: int) -> DataFrame:
         .selectExpr("user_id", "at", "-target_before AS to")
     )
     openings = instants.groupBy("user_id").agg(F.min("at").alias("at"))
-    while not (reached := checkpoint(openings.join(jumps, ["user_id", "at"]).selectExpr("user_id", "to AS at"))).isEmpty():
+    while True:
+        reached = checkpoint(openings.join(jumps, ["user_id", "at"]).selectExpr("user_id", "to AS at"))
+        if reached.isEmpty():
+            break
         openings = checkpoint(openings.unionByName(reached))
         doubled = lookup(jumps, jumps.toDF("user_id", "to", "beyond"), ["user_id", "to"], ["at"], "inner")
         jumps = checkpoint(doubled.selectExpr("user_id", "at", "beyond AS to"))

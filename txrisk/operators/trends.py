@@ -40,9 +40,8 @@ def alert_rate_cube(
     """
     finest = alert_totals(transactions, dimensions, policy)
     cube = finest.cube(*dimensions).agg(F.grouping_id().cast("int").alias("rolled_up"), *summed_totals())
-    return cube.selectExpr(
-        "rolled_up", *dimensions, "n_transactions", "n_alerts", "n_alerts / n_transactions AS alert_rate", "alert_amount"
-    )
+    alert_rate = (F.col("n_alerts") / F.col("n_transactions")).alias("alert_rate")
+    return cube.select("rolled_up", *dimensions, "n_transactions", "n_alerts", alert_rate, "alert_amount")
 
 
 def daily_store_alert_trend(alerts: DataFrame, days: int = 7, min_alerts: int = 5, factor: int = 3) -> DataFrame:
@@ -65,9 +64,8 @@ def daily_store_alert_trend(alerts: DataFrame, days: int = 7, min_alerts: int =
 
 def alert_latency(alerts: DataFrame, late_after: int = HOUR) -> DataFrame:
     """Per processing day, the delay in seconds from event time to processing, with exact percentiles."""
-    delays = alerts.select(
-        day_of("processed_at").alias("processed_day"), seconds_between(event_time(), "processed_at").cast("double").alias("delay")
-    ).where(F.col("delay").isNotNull())
+    delay = seconds_between(event_time(), "processed_at").cast("double")
+    delays = alerts.select(day_of("processed_at").alias("processed_day"), delay.alias("delay")).dropna()
     counts = delays.groupBy("processed_day").agg(
         F.count("*").alias("n_alerts"),
         F.expr("count_if(delay < 0) AS n_early"),
@@ -115,7 +113,8 @@ def rule_cooccurrence(alerts: DataFrame) -> DataFrame:
     Alerts are counted per explanation first, so pairs are formed only among the few labels of
     each distinct text.
     """
-    labels = "array_sort(array_distinct(array_remove(transform(split(triggered_rules, ','), piece -> trim(piece)), '')))"
+    pieces = "transform(split(triggered_rules, ','), piece -> trim(piece))"
+    labels = f"array_sort(array_distinct(array_remove({pieces}, '')))"
     explanations = (
         alerts.groupBy("triggered_rules")
         .agg(F.count("*").alias("n"))

@@ -7,7 +7,7 @@ from txrisk.functions.times import day_of
 from txrisk.operators import messages, rule_tables, scoring
 from txrisk.schema import POSITION_FIELDS
 from txrisk.sources import shop_events, synthetic
-from txrisk.sources.tables import read_table
+from txrisk.sources.tables import read_table, read_tables
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +35,10 @@ def score_shop_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts under every policy of the rule table, in one pass."""
-    return rule_tables.score_with_rule_table(read_table(spark, data_dir, "tx_history"), read_table(spark, data_dir, "risk_rules"))
+    return rule_tables.score_with_rule_table(*read_tables(spark, data_dir, "tx_history", "risk_rules"))
 
 
 def synthetic_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A made-up stand-in for the history, with its volume on every day, for load tests without real data."""
-    return synthetic.draw_transactions(read_table(spark, data_dir, "tx_history"), F.col("record_id"), day_of("received_at"))
+    history = read_table(spark, data_dir, "tx_history")
+    return synthetic.draw_transactions(history, F.col("record_id"), day_of("received_at"))

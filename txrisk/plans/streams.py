@@ -21,7 +21,18 @@ from txrisk.sources.synthetic import draw_transactions
 from txrisk.sources.tables import read_table, read_table_spread, read_tables, stream_table
 from txrisk.sources.topics import FolderTopic
 from txrisk.sources.versioned import VersionedTable
-from txrisk.streaming import bursts, cases, confirmation, deduplication, enrichment, landing, live, model_scores, notifications, scoring
+from txrisk.streaming import (
+    bursts,
+    cases,
+    confirmation,
+    deduplication,
+    enrichment,
+    landing,
+    live,
+    model_scores,
+    notifications,
+    scoring,
+)
 from txrisk.streaming.replay import Replay, play
 from txrisk.streaming.runner import UNTIL_DRAINED, await_outputs
 
@@ -48,8 +59,10 @@ class _Folders(NamedTuple):
         return cls(f"{run}/output", f"{run}/progress")
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, deliveries: int = 2) -> Replay:
-    return Replay(read_table(spark, data_dir, table), _ARRIVAL[table], deliveries)
+def _replay(spark: SparkSession, data_dir: str, table: str, *columns: str, deliveries: int = 2) -> Replay:
+    """Deliveries of a table's time of arrival and the given columns, by default of all."""
+    rows = read_table(spark, data_dir, table)
+    return Replay(rows.select(_ARRIVAL[table], *columns) if columns else rows, _ARRIVAL[table], deliveries)
 
 
 def _run(start_job, *replays: Replay) -> str:
@@ -88,7 +101,8 @@ def stream_alerts_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alerts_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the console and the CSV folder as independent outputs, and count what each received."""
     run, receipts = _Folders.fresh(spark), scratch_folder(spark, "receipts")
-    await_outputs(scoring.start_scoring(stream_table(spark, data_dir, "tx_messages"), *run, UNTIL_DRAINED, receipts=receipts))
+    messages = stream_table(spark, data_dir, "tx_messages")
+    await_outputs(scoring.start_scoring(messages, *run, UNTIL_DRAINED, receipts=receipts))
     return scoring.delivered_alerts(spark, run.output, receipts)
 
 
@@ -103,15 +117,16 @@ def stream_synthetic_transactions(spark: SparkSession, data_dir: str) -> DataFra
 
 def land_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land valid transactions in one table and quarantine the rest, and return both as written."""
-    run = _Folders.fresh(spark)
+    run, messages = _Folders.fresh(spark), stream_table(spark, data_dir, "tx_messages")
     tables = f"{run.output}/accepted", f"{run.output}/quarantine"
-    await_outputs(landing.start_landing(stream_table(spark, data_dir, "tx_messages"), *tables, run.progress, UNTIL_DRAINED))
+    await_outputs(landing.start_landing(messages, *tables, run.progress, UNTIL_DRAINED))
     return landing.read_landed(spark, *tables)
 
 
 def live_alert_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures, kept current as alerts arrive."""
-    return VersionedTable(spark, _run(live.start_live_figures, _replay(spark, data_dir, "alerts", 3))).read()
+    alerts = _replay(spark, data_dir, "alerts", "amount", "risk_level", deliveries=3)
+    return VersionedTable(spark, _run(live.start_live_figures, alerts)).read()
 
 
 def live_alert_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,32 +138,38 @@ def live_alert_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of the 100 most recently processed alerts, kept current as alerts arrive."""
-    return VersionedTable(spark, _run(live.start_live_feed, _replay(spark, data_dir, "alerts", 3))).read()
+    alerts = _replay(spark, data_dir, "alerts", deliveries=3)
+    return VersionedTable(spark, _run(live.start_live_feed, alerts)).read()
 
 
 def stream_hourly_alert_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and alerts per event hour, corrected as late messages come."""
-    return live.read_hourly_alert_rate(spark, _run(live.start_hourly_alert_rate, _replay(spark, data_dir, "tx_messages")))
+    messages = _replay(spark, data_dir, "tx_messages", "value")
+    return VersionedTable(spark, _run(live.start_hourly_alert_rate, messages)).read()
 
 
 def stream_store_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping one-hour spans in which three or more users raise alerts in one store."""
-    return bursts.read_store_bursts(spark, _run(bursts.start_store_bursts, _replay(spark, data_dir, "alerts")))
+    alerts = _replay(spark, data_dir, "alerts", "store", "user_id", "timestamp")
+    return bursts.read_store_bursts(spark, _run(bursts.start_store_bursts, alerts))
 
 
 def stream_deduplicated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert once, even if its message is sent again days later or after a restart."""
-    return VersionedTable(spark, _run(deduplication.start_deduplicated_alerts, _replay(spark, data_dir, "tx_messages"))).read()
+    messages = _replay(spark, data_dir, "tx_messages", "value")
+    return VersionedTable(spark, _run(deduplication.start_deduplicated_alerts, messages)).read()
 
 
 def stream_alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's alerts grouped into cases, which late alerts can join together."""
-    return cases.read_alert_cases(spark, _run(cases.start_alert_cases, _replay(spark, data_dir, "alerts")))
+    alerts = _replay(spark, data_dir, "alerts", "user_id", "timestamp", "risk_score", "amount")
+    return cases.read_alert_cases(spark, _run(cases.start_alert_cases, alerts))
 
 
 def stream_alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox of notifications about critical alerts, at most one per user and hour."""
-    return notifications.read_notifications(spark, _run(notifications.start_notifications, _replay(spark, data_dir, "alerts")))
+    alerts = _replay(spark, data_dir, "alerts", "user_id", "risk_level", "amount")
+    return notifications.read_notifications(spark, _run(notifications.start_notifications, alerts))
 
 
 def stream_history_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,13 +182,15 @@ def stream_history_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_chargeback_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts matched with the chargebacks that confirm them within 30 days."""
-    replays = _replay(spark, data_dir, "tx_history"), _replay(spark, data_dir, "chargebacks")
-    return confirmation.read_chargeback_matches(spark, _run(confirmation.start_chargeback_match, *replays))
+    landed = _replay(spark, data_dir, "tx_history", "record_id", "amount", "category", "hour")
+    disputes = _replay(spark, data_dir, "chargebacks", "chargeback_id", "record_id")
+    return confirmation.read_chargeback_matches(spark, _run(confirmation.start_chargeback_match, landed, disputes))
 
 
 def stream_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a forest on the history, then load it and score every message of the topic."""
     run, model = _Folders.fresh(spark), scratch_folder(spark, "forest")
     FraudForest.train(training_cells(*read_tables(spark, data_dir, "tx_history", "chargebacks"))).save(model)
-    await_outputs(model_scores.start_model_scores(stream_table(spark, data_dir, "tx_messages"), model, *run, UNTIL_DRAINED))
+    messages = stream_table(spark, data_dir, "tx_messages")
+    await_outputs(model_scores.start_model_scores(messages, model, *run, UNTIL_DRAINED))
     return model_scores.read_model_scores(spark, run.output)

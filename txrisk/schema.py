@@ -41,6 +41,8 @@ STORED_ALERT = _record(TRANSACTION, _VERDICT, processed_at=TimestampNTZType())
 POSITION = _record(partition_no=LongType(), offset_no=LongType())
 POSITIONED_ALERT = _record(ALERT, POSITION)
 MESSAGE = _record(POSITION, appended_at=TimestampNTZType(), value=BinaryType())
+ACCEPTED_MESSAGE = _record(POSITION, TRANSACTION, appended_at=TimestampNTZType())
+QUARANTINED_MESSAGE = _record(ACCEPTED_MESSAGE, value=BinaryType(), problem=StringType())
 
 LANDED_TRANSACTION = _record(_record(record_id=LongType()), TRANSACTION, received_at=TimestampNTZType())
 ARCHIVED_FILE = _record(file_path=StringType(), modified_at=TimestampNTZType(), file_text=StringType())
@@ -71,5 +73,6 @@ SHOP_EVENT = _record(
 )
 
 TRANSACTION_FIELDS = tuple(TRANSACTION.fieldNames())
+VERDICT_FIELDS = tuple(_VERDICT.fieldNames())
 ALERT_FIELDS = tuple(ALERT.fieldNames())
 POSITION_FIELDS = tuple(POSITION.fieldNames())

@@ -10,6 +10,7 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -38,7 +39,12 @@ def open_session(name: str = "txrisk", settings: Mapping[str, str] | None = None
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle; hot groups are split to match."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks fill the cluster. With dynamic allocation, the cores present now say too little."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -35,7 +35,10 @@ class Folders:
         system, location = self._locate(folder)
         if not system.exists(location):
             return []
-        names = (status.getPath().getName() for status in system.listStatus(location))
+        # The paths are joined in the JVM, because each entry fetched on its own costs a round trip.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, path: str) -> str:

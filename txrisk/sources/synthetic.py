@@ -38,35 +38,36 @@ class Shop:
 DEFAULT_SHOP = Shop()
 
 
-def draw_transactions(slots: DataFrame, row_no: Column, day: Column, seed: int = 0, shop: Shop = DEFAULT_SHOP) -> DataFrame:
+def draw_transactions(
+    slots: DataFrame, row_no: Column, day: Column, seed: int = 0, shop: Shop = DEFAULT_SHOP
+) -> DataFrame:
     """One generated transaction for each row of ``slots``, which may be a table or a stream."""
     draw = RandomDraws(F.col("row_no"), seed)
 
     def either(fraud: Column, usual: Column) -> Column:
         return F.when(F.col("is_fraud"), fraud).otherwise(usual)
 
+    amount = either(draw.uniform("amount", *shop.fraud_amounts), draw.log_normal("amount", *shop.usual_log_amount))
+    hour = either(draw.integer("hour", *shop.fraud_hours), draw.integer("hour", *shop.usual_hours))
+    category = either(draw.choice("category", shop.fraud_categories), draw.choice("category", shop.categories))
+    minute, second = draw.integer("minute", 0, 59), draw.integer("second", 0, 59)
     # Each step names what the next one uses several times, so that nothing is drawn twice.
     drawn = (
         slots.select(row_no.cast("bigint").alias("row_no"), day.alias("day"))
         .withColumn("is_fraud", draw.chance("fraud", shop.fraud_ratio))
-        .withColumns(
-            {
-                "tx_no": draw.integer("tx", *shop.tx_numbers),
-                "user_no": draw.integer("user", *shop.user_numbers),
-                "amount": either(draw.uniform("amount", *shop.fraud_amounts), draw.log_normal("amount", *shop.usual_log_amount)),
-                "hour": either(draw.integer("hour", *shop.fraud_hours), draw.integer("hour", *shop.usual_hours)),
-            }
-        )
+        .withColumn("tx_no", draw.integer("tx", *shop.tx_numbers))
+        .withColumn("user_no", draw.integer("user", *shop.user_numbers))
+        .withColumns({"amount": amount, "hour": hour})
         .withColumn("amount", round_money("amount"))
     )
     return drawn.select(
         *format_ids("tx_no", "user_no"),
         either(F.col("amount"), clamp("amount", *shop.usual_amounts)).alias("amount"),
-        either(draw.choice("category", shop.fraud_categories), draw.choice("category", shop.categories)).alias("category"),
+        category.alias("category"),
         draw.choice("store", shop.stores).alias("store"),
         draw.choice("payment", shop.payment_methods).alias("payment_method"),
         "hour",
-        compose_timestamp(F.col("day"), F.col("hour"), draw.integer("minute", 0, 59), draw.integer("second", 0, 59)).alias("timestamp"),
+        compose_timestamp(F.col("day"), F.col("hour"), minute, second).alias("timestamp"),
     )
 
 

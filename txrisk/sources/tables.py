@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk import schema
+from txrisk.session import parallelism
 from txrisk.sources.folders import Folders
 
 TABLES = {
@@ -17,6 +18,7 @@ TABLES = {
 }
 
 _SPLIT_BYTES = 128 * 1024 * 1024
+_WAVES_PER_BATCH = 8
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -48,7 +50,8 @@ def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream, read in place."""
+    """A table as a stream, read in place, in batches that each keep the cluster busy for a few waves of tasks."""
+    reader = spark.readStream.schema(TABLES[name])
+    reader = reader.option("maxBytesPerTrigger", _WAVES_PER_BATCH * parallelism(spark) * _SPLIT_BYTES)
     # The file source accepts a single file only when its path is written as a pattern.
-    pattern = table_path(data_dir, "{" + name + "}")
-    return spark.readStream.schema(TABLES[name]).parquet(pattern)
+    return reader.parquet(table_path(data_dir, "{" + name + "}"))

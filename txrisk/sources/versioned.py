@@ -111,15 +111,20 @@ class VersionedTable:
         stored = self._scan(rows.schema, version.folders, touched)
         self._commit(version, combine(rows.unionByName(stored)), touched, load)
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the current version does not name, left by older or failed writes.
+    def unused_paths(self) -> list[str]:
+        """Older version files, and the folders that only older or failed writes name.
 
         They can be removed once no reader uses an older version and no write is under way.
         """
         live = set(self._current().folders)
-        writes = self._folders.names(f"{self.path}/data")
-        found = (folder for write in writes for folder in self._leaves(write) or [write])
-        return [f"{self.path}/data/{folder}" for folder in found if folder not in live]
+        live_writes = {folder.partition("/")[0] for folder in live}
+        unused = [f"versions/{name}" for name in self._folders.names(f"{self.path}/versions")[:-1]]
+        for write in self._folders.names(f"{self.path}/data"):
+            if write not in live_writes:
+                unused.append(f"data/{write}")
+            elif write not in live:
+                unused += [f"data/{folder}" for folder in self._partitions(write) if folder not in live]
+        return [f"{self.path}/{path}" for path in unused]
 
     def _current(self) -> _Version:
         names = self._folders.names(f"{self.path}/versions")
@@ -127,9 +132,7 @@ class VersionedTable:
             return _Version()
         return _Version(**json.loads(self._folders.read_text(f"{self.path}/versions/{names[-1]}")))
 
-    def _leaves(self, write: str) -> list[str]:
-        if not self.partition_by:
-            return [write]
+    def _partitions(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._folders.names(f"{self.path}/data/{write}")]
 
     def _scan(self, schema: StructType, folders: list[str], partitions: PartitionTest = _everything) -> DataFrame:
@@ -154,7 +157,7 @@ class VersionedTable:
         else:
             writer = rows.write
         writer.parquet(f"{self.path}/data/{write}")
-        added = self._leaves(write)
+        added = self._partitions(write) if self.partition_by else [write]
         if check:
             check(self._scan(rows.schema, added))
         following = _Version(

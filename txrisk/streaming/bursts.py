@@ -21,7 +21,12 @@ def _add_up(spans: DataFrame) -> DataFrame:
 
 
 def start_store_bursts(
-    alerts: DataFrame, table: str, progress: str, trigger: Trigger = AT_ONCE, length: int = HOUR, step: int = 15 * MINUTE
+    alerts: DataFrame,
+    table: str,
+    progress: str,
+    trigger: Trigger = AT_ONCE,
+    length: int = HOUR,
+    step: int = 15 * MINUTE,
 ) -> StreamingQuery:
     """Keep the exact distinct users and alerts of every store and span. No alert is too late.
 

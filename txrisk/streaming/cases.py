@@ -62,7 +62,9 @@ def join_pieces(pieces: DataFrame, keys: Sequence[str], gap: int = CASE_GAP) ->
     )
 
 
-def start_alert_cases(alerts: DataFrame, table: str, progress: str, trigger: Trigger = AT_ONCE, gap: int = CASE_GAP) -> StreamingQuery:
+def start_alert_cases(
+    alerts: DataFrame, table: str, progress: str, trigger: Trigger = AT_ONCE, gap: int = CASE_GAP
+) -> StreamingQuery:
     """Merge each batch of alerts into the table of cases."""
 
     def merge(batch: DataFrame, load: Load) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txrisk.functions.times import DAY, seconds
 from txrisk.operators.frames import union_all
 from txrisk.operators.scoring import DEFAULT_POLICY, Policy, alerting
-from txrisk.streaming.runner import AT_ONCE, Trigger, start
+from txrisk.streaming.runner import AT_ONCE, Trigger, start_parquet
 
 _MATCH_SCHEMA = "record_id bigint, chargeback_id bigint, risk_score int, reported_at timestamp_ntz"
 
@@ -41,12 +41,12 @@ def start_chargeback_match(
         .where(F.col("reported_at").between(F.col("received_at"), F.col("received_at") + seconds(window)))
     )
     log = union_all([confirmed, alerts]).select("record_id", "chargeback_id", "risk_score", "reported_at")
-    return start(log.writeStream.format("parquet").option("path", folder), "chargeback-match", progress, trigger)
+    return start_parquet(log, "chargeback-match", folder, progress, trigger)
 
 
 def read_chargeback_matches(spark: SparkSession, folder: str) -> DataFrame:
     """One row per alert and confirming chargeback, or one with nulls while nothing confirms it."""
     log = spark.read.schema(_MATCH_SCHEMA).parquet(folder)
     confirmed = log.where(F.col("chargeback_id").isNotNull())
-    waiting = log.where(F.col("chargeback_id").isNull()).join(confirmed.select("record_id").distinct(), "record_id", "anti")
-    return confirmed.unionByName(waiting)
+    raised = log.where(F.col("chargeback_id").isNull())
+    return confirmed.unionByName(raised.join(confirmed.select("record_id").distinct(), "record_id", "anti"))

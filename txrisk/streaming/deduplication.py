@@ -24,4 +24,5 @@ def start_deduplicated_alerts(
     def append(changed: DataFrame, load: Load) -> None:
         VersionedTable(changed.sparkSession, table).append(changed, load)
 
-    return start_batches(sightings.where("is_new").select(*columns), append, "deduplicated-alerts", progress, trigger, mode="update")
+    first_seen = sightings.where("is_new").select(*columns)
+    return start_batches(first_seen, append, "deduplicated-alerts", progress, trigger, mode="update")

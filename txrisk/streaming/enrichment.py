@@ -14,33 +14,42 @@ from txrisk.streaming.runner import AT_ONCE, Trigger, start_batches
 from txrisk.streaming.scoring import stream_alerts
 
 
-def start_history_enrichment(
-    messages: DataFrame, history: DataFrame, table: str, progress: str, trigger: Trigger = AT_ONCE, policy: Policy = DEFAULT_POLICY
-) -> StreamingQuery:
-    """Append each alert with ``n_history``, ``mean_history_amount`` and ``known_store``.
-
-    The history is summed up once at the start, so a batch joins small stored summaries and
-    never the transactions themselves.
-    """
+def _summarise(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored summaries from one pass: a row per user, and a row per user and store."""
+    amount = finite("amount")
     visits = snapshot(
         history.where(F.col("user_id").isNotNull())
         .groupBy("user_id", "store")
-        .agg(F.count("*").alias("n"), F.count(finite("amount")).alias("n_amounts"), F.sum(finite("amount")).alias("total")),
+        .agg(F.count("*").alias("n"), F.count(amount).alias("n_amounts"), F.sum(amount).alias("total")),
         "user-visits",
     )
-    users = snapshot(
-        visits.groupBy("user_id").agg(
-            F.sum("n").alias("n_history"), F.try_divide(F.sum("total"), F.sum("n_amounts")).alias("mean_history_amount")
-        ),
-        "user-history",
+    users = visits.groupBy("user_id").agg(
+        F.sum("n").alias("n_history"), F.try_divide(F.sum("total"), F.sum("n_amounts")).alias("mean_history_amount")
     )
-    stores = visits.select("user_id", "store", F.lit(True).alias("known_store"))
+    return snapshot(users, "user-history"), visits.select("user_id", "store", F.lit(True).alias("known_store"))
+
+
+def start_history_enrichment(
+    messages: DataFrame,
+    history: DataFrame,
+    table: str,
+    progress: str,
+    trigger: Trigger = AT_ONCE,
+    policy: Policy = DEFAULT_POLICY,
+) -> StreamingQuery:
+    """Append each alert with ``n_history``, ``mean_history_amount`` and ``known_store``.
+
+    The history is summed up once at the start, so a batch joins stored summaries and never the
+    transactions themselves.
+    """
+    users, stores = _summarise(history)
     columns = [*POSITION_FIELDS, "user_id", "risk_score"]
 
     def append(batch: DataFrame, load: Load) -> None:
         enriched = lookup(batch, users, ["user_id"], POSITION_FIELDS)
-        enriched = lookup(enriched, stores, ["user_id", "store"], POSITION_FIELDS).fillna({"n_history": 0, "known_store": False})
-        VersionedTable(batch.sparkSession, table).append(enriched.select(*columns, "n_history", "mean_history_amount", "known_store"), load)
+        enriched = lookup(enriched, stores, ["user_id", "store"], POSITION_FIELDS)
+        enriched = enriched.select(*columns, "n_history", "mean_history_amount", "known_store")
+        VersionedTable(batch.sparkSession, table).append(enriched.fillna({"n_history": 0, "known_store": False}), load)
 
     alerts = stream_alerts(messages, policy, POSITION_FIELDS).select(*columns, "store")
     return start_batches(alerts, append, "history-enrichment", progress, trigger)

@@ -1,4 +1,9 @@
-"""Landing messages: valid transactions go to one table, and the rest to quarantine with a reason."""
+"""Landing messages: valid transactions go to one Parquet table, and the rest to quarantine with a reason.
+
+The tables are fed by two independent queries that make the same decision about each message.
+Each has its own progress and commit log, so every message lands in exactly one table, once,
+whichever query is ahead when the job dies.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,35 +11,43 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.operators.frames import union_all
 from txrisk.operators.messages import first_problem, parse_transactions
-from txrisk.schema import POSITION_FIELDS, TRANSACTION_FIELDS
-from txrisk.sources.versioned import Load, VersionedTable
-from txrisk.streaming.runner import AT_ONCE, Trigger, start_batches
+from txrisk.schema import ACCEPTED_MESSAGE, MESSAGE, POSITION_FIELDS, QUARANTINED_MESSAGE, TRANSACTION_FIELDS
+from txrisk.streaming.runner import AT_ONCE, Trigger, fan_out, start_parquet
+
+
+def _judged(messages: DataFrame) -> DataFrame:
+    return parse_transactions(messages, MESSAGE.fieldNames()).withColumn("problem", first_problem())
+
+
+def start_accepted(messages: DataFrame, folder: str, progress: str, trigger: Trigger = AT_ONCE) -> StreamingQuery:
+    """Append the valid transactions, each with its position and time of arrival."""
+    valid = _judged(messages).where(F.col("problem").isNull()).select(*ACCEPTED_MESSAGE.fieldNames())
+    return start_parquet(valid, "accepted", folder, progress, trigger)
+
+
+def start_quarantine(messages: DataFrame, folder: str, progress: str, trigger: Trigger = AT_ONCE) -> StreamingQuery:
+    """Append all other messages, with their raw ``value`` and their ``problem``."""
+    invalid = _judged(messages).where(F.col("problem").isNotNull()).select(*QUARANTINED_MESSAGE.fieldNames())
+    return start_parquet(invalid, "quarantine", folder, progress, trigger)
 
 
 def start_landing(
     messages: DataFrame, accepted: str, quarantine: str, progress: str, trigger: Trigger = AT_ONCE
-) -> StreamingQuery:
-    """Append each message to one of two tables. Quarantined rows keep their raw ``value``.
-
-    A batch is parsed once for both. Each table takes a batch only once, so a job that dies
-    between the two writes completes the second on restart and does not repeat the first.
-    """
-    judged = (
-        parse_transactions(messages, [*POSITION_FIELDS, "appended_at", "value"])
-        .withColumn("problem", first_problem())
-        .withColumn("value", F.when(F.col("problem").isNotNull(), F.col("value")))
+) -> list[StreamingQuery]:
+    """Start both outputs."""
+    return fan_out(
+        [
+            lambda: start_accepted(messages, accepted, progress, trigger),
+            lambda: start_quarantine(messages, quarantine, progress, trigger),
+        ]
     )
 
-    def land(batch: DataFrame, load: Load) -> None:
-        spark = batch.sparkSession
-        VersionedTable(spark, accepted).append(batch.where("problem IS NULL").drop("problem", "value"), load)
-        VersionedTable(spark, quarantine).append(batch.where("problem IS NOT NULL"), load)
-
-    return start_batches(judged, land, "landing", progress, trigger)
-
 
 def read_landed(spark: SparkSession, accepted: str, quarantine: str) -> DataFrame:
     """Every landed message with its ``problem`` and its ``destination``."""
-    tables = {"accepted": accepted, "quarantine": quarantine}
-    landed = union_all(VersionedTable(spark, path).read().withColumn("destination", F.lit(name)) for name, path in tables.items())
+    tables = {
+        "accepted": spark.read.schema(ACCEPTED_MESSAGE).parquet(accepted),
+        "quarantine": spark.read.schema(QUARANTINED_MESSAGE).parquet(quarantine),
+    }
+    landed = union_all(rows.withColumn("destination", F.lit(name)) for name, rows in tables.items())
     return landed.select(*POSITION_FIELDS, *TRANSACTION_FIELDS, "problem", "destination")

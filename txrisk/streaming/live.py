@@ -4,29 +4,42 @@ Each job publishes to a versioned table after every batch, so a reader always se
 state. None uses a watermark: their state is one row per panel item, and no row is too late.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions.times import HOUR, event_time, floor_time, month_of, seconds
+from txrisk.functions.times import HOUR, event_time, floor_time, seconds
 from txrisk.operators import reports
 from txrisk.operators.alert_files import load_alerts
 from txrisk.operators.messages import parse_transactions
 from txrisk.operators.scoring import DEFAULT_POLICY, Policy
 from txrisk.sources.versioned import Load, VersionedTable
-from txrisk.streaming.runner import Trigger, every, start_batches
+from txrisk.streaming.runner import Trigger, every, start_batches, state_partitions
 
 REFRESH_SECONDS = 5
 REFRESH = every(REFRESH_SECONDS)
+PANEL_PARTITIONS = 4
 
 
-def live_report(aggregate: DataFrame, name: str, table: str, progress: str, trigger: Trigger = REFRESH) -> StreamingQuery:
-    """Publish the whole current result of a streaming aggregate after each batch."""
+def live_report(
+    aggregate: DataFrame,
+    name: str,
+    table: str,
+    progress: str,
+    trigger: Trigger = REFRESH,
+    partitions: int = PANEL_PARTITIONS,
+) -> StreamingQuery:
+    """Publish the whole current result of a streaming aggregate after each batch.
 
-    def publish(state: DataFrame, load: Load) -> None:
-        VersionedTable(state.sparkSession, table).replace(state.repartition(1), load=load)
+    Every task counts its own rows first, so a few state ``partitions`` serve any volume of input.
+    A batch that is replayed after a crash publishes the same result again.
+    """
 
-    return start_batches(aggregate, publish, name, progress, trigger, mode="complete")
+    def publish(state: DataFrame, _: Load) -> None:
+        VersionedTable(state.sparkSession, table).replace(state)
+
+    with state_partitions(aggregate.sparkSession, partitions):
+        return start_batches(aggregate, publish, name, progress, trigger, mode="complete", cache=False)
 
 
 def start_live_figures(alerts: DataFrame, table: str, progress: str, trigger: Trigger = REFRESH) -> StreamingQuery:
@@ -46,7 +59,9 @@ def start_live_breakdowns(files: DataFrame, table: str, progress: str, trigger:
     return live_report(reports.panel_counts(load_alerts(files)), "live-breakdowns", table, progress, trigger)
 
 
-def start_live_feed(alerts: DataFrame, table: str, progress: str, trigger: Trigger = REFRESH, limit: int = 100) -> StreamingQuery:
+def start_live_feed(
+    alerts: DataFrame, table: str, progress: str, trigger: Trigger = REFRESH, limit: int = 100
+) -> StreamingQuery:
     """The ``limit`` most recently processed alerts. The published feed is the only state."""
 
     def publish(batch: DataFrame, load: Load) -> None:
@@ -56,10 +71,6 @@ def start_live_feed(alerts: DataFrame, table: str, progress: str, trigger: Trigg
     return start_batches(alerts, publish, "live-feed", progress, trigger, cache=False)
 
 
-def _hourly_table(spark: SparkSession, table: str) -> VersionedTable:
-    return VersionedTable(spark, table, partition_by="month")
-
-
 def start_hourly_alert_rate(
     messages: DataFrame,
     table: str,
@@ -68,31 +79,19 @@ def start_hourly_alert_rate(
     late_after: int = HOUR,
     policy: Policy = DEFAULT_POLICY,
 ) -> StreamingQuery:
-    """Messages, alerts and latecomers per event hour. A late message updates its hour's row."""
-    counts = {
-        "n_messages": F.count("*"),
-        "n_alerts": F.count_if(policy.is_alert()),
-        "n_late": F.count_if(F.col("appended_at") > F.col("event_time") + seconds(late_after)),
-    }
+    """Messages, alerts and latecomers per event hour. A late message updates its hour's row.
+
+    Messages without an event time share the null hour.
+    """
     hours = (
         parse_transactions(messages, ["appended_at"])
         .withColumn("event_time", event_time())
         .groupBy(floor_time("event_time", HOUR).alias("hour_start"))
-        .agg(*(count.alias(name) for name, count in counts.items()))
-        .withColumn("month", month_of("hour_start"))
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.count_if(policy.is_alert()).alias("n_alerts"),
+            F.count_if(F.col("appended_at") > F.col("event_time") + seconds(late_after)).alias("n_late"),
+        )
+        .selectExpr("hour_start", "n_messages", "n_alerts", "n_alerts / n_messages AS alert_rate", "n_late")
     )
-
-    def newer_counts(both: DataFrame) -> DataFrame:
-        # Running counts only grow, so the larger is the newer.
-        return both.groupBy("month", "hour_start").agg(*(F.max(name).alias(name) for name in counts))
-
-    def publish(changed: DataFrame, load: Load) -> None:
-        _hourly_table(changed.sparkSession, table).merge(changed, newer_counts, load)
-
-    return start_batches(hours, publish, "hourly-alert-rate", progress, trigger, mode="update")
-
-
-def read_hourly_alert_rate(spark: SparkSession, table: str) -> DataFrame:
-    """The current row of every event hour. Messages without an event time share the null hour."""
-    hours = _hourly_table(spark, table).read()
-    return hours.selectExpr("hour_start", "n_messages", "n_alerts", "n_alerts / n_messages AS alert_rate", "n_late")
+    return live_report(hours, "hourly-alert-rate", table, progress, trigger)

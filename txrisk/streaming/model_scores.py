@@ -7,12 +7,14 @@ from txrisk.models.forest import FraudForest
 from txrisk.operators.messages import parse_transactions
 from txrisk.schema import POSITION_FIELDS
 from txrisk.sources.folders import Folders
-from txrisk.streaming.runner import AT_ONCE, Trigger, start
+from txrisk.streaming.runner import AT_ONCE, Trigger, start_parquet
 
 _SCORE_SCHEMA = "partition_no bigint, offset_no bigint, fraud_probability double"
 
 
-def start_model_scores(messages: DataFrame, model: str, folder: str, progress: str, trigger: Trigger = AT_ONCE) -> StreamingQuery:
+def start_model_scores(
+    messages: DataFrame, model: str, folder: str, progress: str, trigger: Trigger = AT_ONCE
+) -> StreamingQuery:
     """Append every message's ``fraud_probability`` to a Parquet folder, exactly once.
 
     The first start records which model it uses, and restarts keep to that one, so a folder never
@@ -24,7 +26,7 @@ def start_model_scores(messages: DataFrame, model: str, folder: str, progress: s
         folders.create_text(pin, model)
     forest = FraudForest.load(folders.read_text(pin))
     scores = forest.score(parse_transactions(messages, POSITION_FIELDS)).select(*POSITION_FIELDS, "fraud_probability")
-    return start(scores.writeStream.format("parquet").option("path", folder), "model-scores", progress, trigger)
+    return start_parquet(scores, "model-scores", folder, progress, trigger)
 
 
 def read_model_scores(spark: SparkSession, folder: str) -> DataFrame:

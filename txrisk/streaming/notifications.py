@@ -20,7 +20,12 @@ def _outbox(spark: SparkSession, table: str) -> VersionedTable:
 
 
 def start_notifications(
-    alerts: DataFrame, table: str, progress: str, trigger: Trigger = AT_ONCE, period: int = HOUR, max_walk: int = MAX_WALK
+    alerts: DataFrame,
+    table: str,
+    progress: str,
+    trigger: Trigger = AT_ONCE,
+    period: int = HOUR,
+    max_walk: int = MAX_WALK,
 ) -> StreamingQuery:
     """Keep the outbox current. Batches must arrive in order of ``processed_at``, as the scoring job's do.
 
@@ -30,7 +35,8 @@ def start_notifications(
     critical = (
         alerts.where(F.col("risk_level") == "CRITICAL")
         .dropna(subset=["user_id", "processed_at"])
-        .select("user_id", F.col("processed_at").alias("notified_at"), F.lit(1).alias("n_alerts"), finite("amount").alias("max_amount"))
+        .select("user_id", "processed_at", F.lit(1), finite("amount"))
+        .toDF(*_COLUMNS)
     )
 
     def notify(batch: DataFrame, load: Load) -> None:

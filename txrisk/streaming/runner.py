@@ -2,13 +2,15 @@
 
 import time
 import zlib
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from txrisk.session import PARTITIONS_SETTING, shuffle_partitions
 from txrisk.sources.versioned import Load
 
 Trigger = Mapping[str, Any]
@@ -35,6 +37,25 @@ def start(writer: DataStreamWriter, name: str, progress: str, trigger: Trigger)
     return writer.option("checkpointLocation", folder).trigger(**trigger).start()
 
 
+def start_parquet(stream: DataFrame, name: str, folder: str, progress: str, trigger: Trigger) -> StreamingQuery:
+    """Append a stream to a Parquet folder. The sink's commit log makes each row appear exactly once."""
+    return start(stream.writeStream.format("parquet").option("path", folder), name, progress, trigger)
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Queries that first start inside this block keep their state in at most ``limit`` partitions.
+
+    Otherwise they take the session's shuffle partitions for life, and commit each of them in every batch.
+    """
+    usual = shuffle_partitions(spark)
+    spark.conf.set(PARTITIONS_SETTING, min(usual, limit))
+    try:
+        yield
+    finally:
+        spark.conf.set(PARTITIONS_SETTING, usual)
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, Load], None],
@@ -47,7 +68,7 @@ def start_batches(
     """Hand each micro-batch to ``handle``, with a load that a versioned table accepts only once.
 
     With ``cache`` the batch is computed whole and once, however often or little ``handle`` reads
-    it. A stateful query needs that to commit its state.
+    it. A stateful query commits its state only if its batch is read to the end.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
