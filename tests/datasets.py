@@ -20,7 +20,9 @@ from txrisk.sources.tables import TABLES
 NOON = datetime(2025, 1, 15, 12)
 HEADER = ",".join(ALERT_FIELDS)
 
-ODD_TEXTS = [None, "", " ", " padded ", 'say "hi", then', "two\nlines", "cr\r\nlf", "back\\", "#hash", "NA", "ż", "😀", "～"]
+ODD_TEXTS = [None, "", " ", " padded ", 'say "hi", then', "two\nlines", "cr\r\nlf", "back\\", "#hash", "NA"]
+ODD_TEXTS += ["ż", "😀", "～"]
+ODD_CATEGORIES = [*ODD_TEXTS, " ELEKTRONIKA", "odziez\u0307"]
 ODD_AMOUNTS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -5.0, 1000.0, 3000.0, 2.675, 0.125, 1000.005, 1e7]
 ODD_TIMES = [
     None,
@@ -59,8 +61,8 @@ def critical(**fields) -> dict:
 
 
 def alert(**fields) -> dict:
-    verdict = {"risk_score": 6, "risk_level": "CRITICAL", "triggered_rules": "HIGH_AMOUNT, NIGHT_TX", "processed_at": NOON}
-    return {**critical(), **verdict, **fields}
+    verdict = {"risk_score": 6, "risk_level": "CRITICAL", "triggered_rules": "HIGH_AMOUNT, NIGHT_TX"}
+    return {**critical(), **verdict, "processed_at": NOON, **fields}
 
 
 def message(offset: int, payload: dict | bytes | None, **fields) -> dict:
@@ -70,7 +72,8 @@ def message(offset: int, payload: dict | bytes | None, **fields) -> dict:
 
 def history(spark: SparkSession, rows: list[dict]) -> DataFrame:
     """Transactions numbered from 0 and received at noon, unless a row says otherwise."""
-    return frame(spark, [{"record_id": i, "received_at": NOON, **row} for i, row in enumerate(rows)], LANDED_TRANSACTION)
+    numbered = [{"record_id": i, "received_at": NOON, **row} for i, row in enumerate(rows)]
+    return frame(spark, numbered, LANDED_TRANSACTION)
 
 
 def alert_log(spark: SparkSession, rows: list[dict]) -> DataFrame:
@@ -119,14 +122,18 @@ def _odd_transactions(rng: random.Random, start: datetime, count: int) -> list[t
     def often(usual, odd):
         return rng.choice(odd) if rng.random() < 0.15 else usual
 
+    def usual_amount():
+        return rng.choice([round(rng.lognormvariate(5, 1), 2), 1500.0, 1500.01, round(rng.uniform(900, 9000), 2)])
+
     rows = []
     for _ in range(count):
-        moment = start + timedelta(days=rng.choice([0, 1, 2, 9, 30, 31, 32, 65]), minutes=rng.choice([0, 1410]) + 5 * rng.randrange(24))
+        day = start + timedelta(days=rng.choice([0, 1, 2, 9, 30, 31, 32, 65]))
+        moment = day + timedelta(minutes=rng.choice([0, 1410]) + 5 * rng.randrange(24))
         fields = (
             often(f"TX{rng.randrange(count)}", [None, "", "tx1", "TX1\n"]),
             often(rng.choice(["u000"] * 20 + [f"u{n:03d}" for n in range(1, 40)]), ODD_TEXTS),
-            often(rng.choice([round(rng.lognormvariate(5, 1), 2), 1500.0, 1500.01, round(rng.uniform(900, 9000), 2)]), ODD_AMOUNTS),
-            often(rng.choice(["elektronika", "elektronika", "sport", "odzież"]), [*ODD_TEXTS, " ELEKTRONIKA", "odzież"]),
+            often(usual_amount(), ODD_AMOUNTS),
+            often(rng.choice(["elektronika", "elektronika", "sport", "odzież"]), ODD_CATEGORIES),
             often(rng.choice(["Gdańsk", "Kraków", "Poznań"]), ODD_TEXTS),
             often(rng.choice(["karta", "blik"]), ODD_TEXTS),
             often(moment.hour, [None, -1, 5, 6, 24, 99]),
@@ -160,7 +167,8 @@ def _odd_messages(rng: random.Random) -> list[dict]:
         ]
         text = rng.choice(variants) if rng.random() < 0.2 else text
         partition = rng.choice([0, 0, 0, 1, 2]) if arrival > datetime(2025, 3, 30) else 3
-        rows.append(message(place - 5, text if text is None else text.encode(), partition_no=partition, appended_at=arrival))
+        value = text if text is None else text.encode()
+        rows.append(message(place - 5, value, partition_no=partition, appended_at=arrival))
     return rows
 
 
@@ -181,13 +189,14 @@ def _odd_files(rng: random.Random, alerts: list[dict]) -> list[dict]:
     def some():
         return rng.sample(alerts, 12)
 
+    odd_numbers = [("1,50", "4.0"), ("1d", "4.5"), ("1e3", "1e10")]
     texts = {
         "part-plain.csv": csv_text(some()),
         "a/b/part-windows.csv": csv_text(some(), line_end="\r\n"),
         "part-reordered.csv": csv_text(some(), sorted(ALERT_FIELDS)),
         "part-narrow.csv": csv_text(some(), ALERT_FIELDS[2:7]),
         "part-wide.csv": csv_text(some(), ["note", *ALERT_FIELDS]),
-        "part-cells.csv": csv_text([alert(amount=a, hour=h) for a, h in [("1,50", "4.0"), ("1d", "4.5"), ("1e3", "1e10")]]),
+        "part-cells.csv": csv_text([alert(amount=amount, hour=hour) for amount, hour in odd_numbers]),
         "part-blank-lines.csv": "\n" + csv_text(some()) + "\r\n\n",
         "part-short-row.csv": csv_text(some()) + "TX9,u009",
         "part-long-row.csv": csv_text(some()) + "," * 12,

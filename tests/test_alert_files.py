@@ -57,24 +57,29 @@ def test_splitting_agrees_with_pythons_csv_reader_on_random_text(spark):
         *rows, last = [row for row in csv.reader(io.StringIO(text + "\nend", newline="")) if row][1:]
         if last == ["end"] and all(len(row) <= 3 for row in rows):
             expected += [(str(place), *(cell or None for cell in (*row, "", "")[:3])) for row in rows]
-    files = spark.createDataFrame([(str(n), t, True) for n, t in enumerate(texts)], "file_path string, file_text string, is_data_file boolean")
-    assert_same_rows(alert_files.load_alerts(files).select("file_path", "tx_id", "user_id", "store").collect(), expected)
+    rows = [(str(place), text, True) for place, text in enumerate(texts)]
+    files = spark.createDataFrame(rows, "file_path string, file_text string, is_data_file boolean")
+    loaded = alert_files.load_alerts(files).select("file_path", "tx_id", "user_id", "store")
+    assert_same_rows(loaded.collect(), expected)
 
 
 def test_a_very_long_cell_and_a_very_wide_row_do_not_overflow_the_stack(spark, tmp_path):
     store = 'a "quoted", line\n' * 100_000
-    write_files(tmp_path, {"part-long.csv": csv_text([alert(store=store)]), "part-wide.csv": HEADER + "\n" + "x," * 100_000})
+    texts = {"part-long.csv": csv_text([alert(store=store)]), "part-wide.csv": HEADER + "\n" + "x," * 100_000}
+    write_files(tmp_path, texts)
     assert [row.store for row in read_alerts_tolerant(spark, str(tmp_path)).collect()] == [store]
 
 
 def test_written_files_are_read_correctly_by_other_tools(spark, tmp_path):
     stores = [*ODD_TEXTS, "lone\rreturn", '"', '\\"']
-    alert_csv.write_alerts_csv(alert_log(spark, [alert(hour=n, store=store) for n, store in enumerate(stores)]), str(tmp_path))
-    parts = pd.concat(pd.read_csv(path, keep_default_na=False, dtype={"store": str}) for path in tmp_path.glob("part-*.csv"))
+    folder = str(tmp_path)
+    alert_csv.write_alerts_csv(alert_log(spark, [alert(hour=n, store=store) for n, store in enumerate(stores)]), folder)
+    paths = tmp_path.glob("part-*.csv")
+    parts = pd.concat(pd.read_csv(path, keep_default_na=False, dtype={"store": str}) for path in paths)
     assert tuple(parts.columns) == ALERT_FIELDS
     assert parts.sort_values("hour").store.tolist() == [store or "" for store in stores]
     assert set(parts.processed_at) == {"2025-01-15T12:00:00.000Z"}
-    for read_back in (alert_csv.read_alerts(spark, str(tmp_path), STORED_ALERT), read_alerts_tolerant(spark, str(tmp_path))):
+    for read_back in (alert_csv.read_alerts(spark, folder, STORED_ALERT), read_alerts_tolerant(spark, folder)):
         assert [row.store for row in read_back.orderBy("hour").collect()] == [store or None for store in stores]
 
 

@@ -31,7 +31,8 @@ def test_context_includes_the_far_ends_but_not_the_alerts_own_instant(spark):
     day, tick = timedelta(days=1), timedelta(microseconds=1)
     shifts = [-day - tick, -day, -tick, -tick, 0 * tick, tick, day, day + tick]
     rows = [transaction(received_at=NOON + shift, store=None if n == 3 else "Gdańsk") for n, shift in enumerate(shifts)]
-    assert_same_rows(behaviour.alert_context(history(spark, [*rows, critical()])).collect(), [(8, "u001", 3, 2, 3, None)])
+    context = behaviour.alert_context(history(spark, [*rows, critical()]))
+    assert_same_rows(context.collect(), [(8, "u001", 3, 2, 3, None)])
 
 
 def test_split_payments_are_summed_in_whole_hundredths_and_without_resends(spark):
@@ -63,7 +64,8 @@ def test_clipping_matches_a_plain_loop(spark):
 @pytest.mark.parametrize("max_walk", [MAX_WALK, 20])
 def test_throttling_by_fold_and_by_jumps_matches_a_plain_walk(spark, max_walk):
     rng, period = random.Random(9), 100
-    alerts = [(rng.choice(["busy"] * 20 + list("abcd")), 10 * rng.randrange(-90, 90), 1, rng.choice([None, 1.0, 2.0])) for _ in range(300)]
+    users = ["busy"] * 20 + list("abcd")
+    alerts = [(rng.choice(users), 10 * rng.randrange(-90, 90), 1, rng.choice([None, 1.0, 2.0])) for _ in range(300)]
     expected = []
     for user, at, _, amount in sorted(alerts, key=lambda row: row[:2]):
         if not expected or expected[-1][0] != user or at >= expected[-1][1] + period:

@@ -1,7 +1,10 @@
 """The jobs chained through the command line, as an operator would run them."""
 
+from pathlib import Path
+
 import pytest
 
+from tests.datasets import Inbox, critical, message
 from txrisk import cli
 from txrisk.sources.alert_csv import read_alerts
 from txrisk.sources.tables import table_path
@@ -45,7 +48,13 @@ def test_a_start_time_skips_the_backlog(spark, run, folder, n_alerts, tmp_path):
 
 @pytest.mark.parametrize(
     ("name", "source"),
-    [("alert-cases", "alerts"), ("notify", "alerts"), ("store-bursts", "alerts"), ("hourly-rate", "topic"), ("deduplicate", "topic")],
+    [
+        ("alert-cases", "alerts"),
+        ("notify", "alerts"),
+        ("store-bursts", "alerts"),
+        ("hourly-rate", "topic"),
+        ("deduplicate", "topic"),
+    ],
 )
 def test_streams_fill_their_table(spark, run, folder, n_alerts, tmp_path, name, source):
     run(name, "--drain", output=tmp_path / "table", progress=tmp_path / "progress", **{source: folder / source})
@@ -60,9 +69,22 @@ def test_folder_jobs_keep_every_alert(spark, run, folder, n_alerts, tmp_path, ca
     assert [VersionedTable(spark, tmp_path / name).read().count() for name in ("alerts", "keyed")] == [n_alerts] * 2
 
 
+def test_a_batch_limit_splits_the_backlog_and_leaves_old_versions_behind(spark, run, tmp_path, capsys):
+    topic, table = Inbox(spark, tmp_path / "topic"), tmp_path / "table"
+    for offset in range(3):
+        topic.add(message(offset, critical()))
+    run("hourly-rate", "--drain", topic=topic.folder, output=table, progress=tmp_path / "progress", batch_limit=1)
+    run("read", table=table, save_to=tmp_path / "export")
+    assert spark.read.parquet(str(tmp_path / "export")).first().n_alerts == 3
+    run("unused", table=table)
+    unused = [Path(line).parent.name for line in capsys.readouterr().out.splitlines()]
+    assert unused == ["versions", "versions", "data", "data"]
+
+
 def test_table_jobs_take_their_ranges(spark, run, shop_data, tmp_path):
     history = table_path(shop_data, "tx_history")
-    run("backfill-days", transactions=history, output=tmp_path / "alerts", first_day="2025-02-01", last_day="2025-02-02")
+    days = {"first_day": "2025-02-01", "last_day": "2025-02-02"}
+    run("backfill-days", transactions=history, output=tmp_path / "alerts", **days)
     run("merge-totals", transactions=history, output=tmp_path / "totals", start="2025-02-01", end="2025-02-03")
     totals = VersionedTable(spark, tmp_path / "totals").read().collect()
     assert sum(row.n_alerts for row in totals) == VersionedTable(spark, tmp_path / "alerts").read().count() > 0

@@ -35,7 +35,8 @@ def test_event_time_accepts_only_real_times_in_the_exact_format(evaluate):
         "now",
         None,
     ]
-    assert evaluate(times.event_time("x"), "string", good + bad) == [*map(datetime.fromisoformat, good), *[None] * len(bad)]
+    expected = [*map(datetime.fromisoformat, good), *[None] * len(bad)]
+    assert evaluate(times.event_time("x"), "string", good + bad) == expected
     assert evaluate(times.iso_text(times.event_time("x")), "string", good) == good
 
 

@@ -23,7 +23,9 @@ def search(groups, sources):
             neighbours[user] |= set(group)
     found = frontier = {source: (0, source) for source in sources}
     while frontier:
-        offers = sorted(((hops + 1, near), other) for user, (hops, near) in frontier.items() for other in neighbours[user])
+        offers = sorted(
+            ((hops + 1, near), other) for user, (hops, near) in frontier.items() for other in neighbours[user]
+        )
         frontier = {other: offer for offer, other in reversed(offers) if other not in found}
         found = {**found, **frontier}
     return found

@@ -54,7 +54,8 @@ def test_the_dashboard_keeps_the_state_that_it_read(spark, alert_folder, tmp_pat
 
 
 def test_a_missing_folder_gives_empty_panels(spark, tmp_path):
-    assert all(rows.isEmpty() for rows in dashboard.refresh_dashboard(spark, str(tmp_path / "none"), str(tmp_path / "out")))
+    panels = dashboard.refresh_dashboard(spark, str(tmp_path / "none"), str(tmp_path / "out"))
+    assert all(rows.isEmpty() for rows in panels)
 
 
 def test_the_analysis_counts_unusable_files_and_writes_every_table(spark, alert_folder, tmp_path):
@@ -89,7 +90,7 @@ def test_compaction_publishes_nothing_if_a_row_goes_missing(spark, alert_folder,
 
 
 def test_a_backfill_replaces_its_own_days_even_with_nothing(spark, tmp_path):
-    days = [datetime(2025, 1, 1, 23, 59, 59, 999999), datetime(2025, 1, 2), datetime(2025, 1, 3, 23, 59), datetime(2025, 1, 4)]
+    days = [datetime(2025, 1, *moment) for moment in [(1, 23, 59, 59, 999999), (2,), (3, 23, 59), (4,)]]
     backfill.backfill_alerts(history(spark, [critical(tx_id="old", received_at=day) for day in days]), str(tmp_path))
     corrected = [critical(tx_id="new", received_at=day) for day in days]
     corrected[1] = transaction(received_at=days[1])
@@ -105,7 +106,8 @@ def test_the_alert_table_ignores_the_order_and_repeats_of_loads(spark, awkward_d
 
 
 def test_totals_count_each_increment_once(spark, awkward_data, tmp_path):
-    transactions, table, cut = read_table(spark, awkward_data, "tx_history"), str(tmp_path), datetime(2025, 1, 28, 0, 30)
+    transactions = read_table(spark, awkward_data, "tx_history")
+    table, cut = str(tmp_path), datetime(2025, 1, 28, 0, 30)
     assert totals.load_increment(transactions, table, start=cut)
     assert not totals.load_increment(transactions, table, start=cut)
     with pytest.raises(ValueError, match="overlaps"):

@@ -57,7 +57,8 @@ def test_encoding_gives_strict_json_that_parses_back(spark):
 def test_drift_takes_the_last_value_of_a_repeated_key(spark):
     payloads = [b'{"a": 1, "s": "7", "a": "x\\"y", "n": {"k": 1, "k": 2}}', b'{"amount": NaN, "s": null}', b"{}", b"7"]
     drift = messages.schema_drift(frame(spark, [message(place, p) for place, p in enumerate(payloads)], MESSAGE))
-    expected = [("a", "string"), ("s", "string"), ("s", "null"), ("n", "object"), ("amount", "number"), (None, "unreadable")]
+    expected = [("a", "string"), ("s", "string"), ("s", "null"), ("n", "object"), ("amount", "number")]
+    expected.append((None, "unreadable"))
     assert_same_rows(drift.collect(), [(field, kind, field == "amount", 1, NOON, NOON) for field, kind in expected])
 
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tests.datasets import Inbox, critical, disputes, history, message, transaction
-from txrisk.models import forest, isolation, rule_weights, segments
+from txrisk.models import features, forest, isolation, rule_weights, segments
 from txrisk.models.evaluation import area_under_roc
 from txrisk.operators.labels import with_fraud_label
 from txrisk.operators.scoring import DEFAULT_POLICY, score_transactions
@@ -60,7 +60,8 @@ def test_rule_weights_on_separable_and_on_one_sided_labels(spark):
 
 def test_the_forest_beats_the_rules_on_the_held_out_month_and_says_so(backtest):
     folder, scores = backtest
-    measured = {"model": auc(scores.fraud_probability, scores.is_fraud), "rules": auc(scores.risk_score, scores.is_fraud)}
+    columns = {"model": "fraud_probability", "rules": "risk_score"}
+    measured = {scorer: auc(scores[column], scores.is_fraud) for scorer, column in columns.items()}
     assert scores.fraud_probability.between(0, 1).all()
     assert measured["model"] > measured["rules"] > 0.5
     assert json.loads((folder / "auc.json").read_text()) == pytest.approx(measured)
@@ -75,11 +76,13 @@ def test_held_out_labels_and_partitioning_do_not_reach_the_model(labelled, backt
 
 
 def test_a_restarted_stream_keeps_its_first_model(spark, backtest, tmp_path):
-    topic, settings = Inbox(spark, tmp_path / "topic"), (str(tmp_path / "scores"), str(tmp_path / "progress"), UNTIL_DRAINED)
+    topic = Inbox(spark, tmp_path / "topic")
+    settings = str(tmp_path / "scores"), str(tmp_path / "progress"), UNTIL_DRAINED
     for offset, model in ((0, backtest[0] / "model"), (2, tmp_path / "another model")):
         topic.add(message(offset, critical(store="unseen")), message(offset + 1, None))
         await_outputs(model_scores.start_model_scores(topic.stream(), str(model), *settings))
-    scores = [row.fraud_probability for row in model_scores.read_model_scores(spark, settings[0]).orderBy("offset_no").collect()]
+    stored = model_scores.read_model_scores(spark, settings[0]).orderBy("offset_no")
+    scores = [row.fraud_probability for row in stored.collect()]
     assert scores[:2] == scores[2:]
     assert 1 >= scores[0] > scores[1] >= 0
 
@@ -96,7 +99,7 @@ def test_stream_scores_single_out_large_night_purchases(spark, shop_data):
 def test_model_selection_picks_the_best_validated_forest(spark, shop_data):
     report = learning.forest_model_selection(spark, shop_data).toPandas()
     best = report[report.is_best]
-    assert sorted(best.input) == sorted(forest.INPUTS)
+    assert sorted(best.input) == sorted(features.INPUTS)
     assert best.validation_auc.min() == report.validation_auc.max() > 0.9
     assert best.importance.sum() == pytest.approx(1)
     assert best.sort_values("input_rank").importance.is_monotonic_decreasing

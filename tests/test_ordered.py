@@ -80,7 +80,8 @@ def test_exact_quantiles_of_large_and_small_groups_match_numpy(rows, points):
 
     expected = [(key, *quantiles(earlier_values(points, key, 999))) for key in {point[1] for point in points}]
     assert_same_rows(ordered.exact_quantiles(rows, ["key"], "x", shares).collect(), expected)
-    assert_same_rows(ordered.exact_quantiles(rows, [], "x", shares).collect(), [quantiles([point[3] for point in points])])
+    overall = quantiles([point[3] for point in points])
+    assert_same_rows(ordered.exact_quantiles(rows, [], "x", shares).collect(), [overall])
 
 
 def test_row_numbers_run_across_partitions_and_through_copies(rows, points):

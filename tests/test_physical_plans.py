@@ -104,13 +104,15 @@ def test_a_backfill_pushes_its_days_into_the_scan(spark, shop_data, explain, mon
     plans = []
     monkeypatch.setattr(VersionedTable, "replace", lambda self, rows, *_: plans.append(explain(rows)))
     monkeypatch.setattr(VersionedTable, "read", lambda self: None)
-    backfill.backfill_alerts(read_table(spark, shop_data, "tx_history"), str(tmp_path), date(2025, 2, 1), date(2025, 2, 1))
+    day = date(2025, 2, 1)
+    backfill.backfill_alerts(read_table(spark, shop_data, "tx_history"), str(tmp_path), day, day)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(received_at.*LessThan\(received_at", plans[0])
 
 
 def test_results_do_not_depend_on_ansi_mode(spark, awkward_data, configure):
     def run():
-        tables = [PLANS[name](spark, awkward_data) for name in ("load_alert_folder", "parse_messages", "feature_correlation")]
+        names = "load_alert_folder", "parse_messages", "feature_correlation"
+        tables = [PLANS[name](spark, awkward_data) for name in names]
         return [sorted(map(repr, rows.collect())) for rows in (*tables, raise_alerts(tables[1]).drop("processed_at"))]
 
     strict = run()

@@ -1,28 +1,34 @@
-"""Every named query against its SQL: on realistic data, on awkward data and on no data."""
+"""Every named query against its SQL: on realistic data, on awkward data and on no data.
+
+The three runs of a query go side by side, because each alone leaves most cores idle.
+"""
 
 import pytest
 
 from tests.compare import assert_matches_sql, statements
 from txrisk.plans import catalog
+from txrisk.session import in_parallel
 
 PLANS = catalog()
 STATEMENTS = statements()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("data", ["shop_data", "awkward_data", "empty_data"])
-def test_plan_matches_its_sql(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
+def test_plan_matches_its_sql(spark, shop_data, awkward_data, empty_data, name):
     sql, unstated = STATEMENTS[name]
-    result = PLANS[name](spark, data_dir)
-    for column in unstated:
-        assert result.where(result[column].isNull()).isEmpty()
-    assert_matches_sql(result.drop(*unstated), data_dir, sql)
+
+    def check(data_dir: str) -> None:
+        result = PLANS[name](spark, data_dir)
+        for column in unstated:
+            assert result.where(result[column].isNull()).isEmpty()
+        assert_matches_sql(result.drop(*unstated), data_dir, sql)
+
+    in_parallel(spark, check, [shop_data, awkward_data, empty_data])
 
 
 @pytest.mark.parametrize("name", sorted(set(PLANS) - set(STATEMENTS)))
 def test_plan_without_sql_runs_on_awkward_and_on_no_data(spark, awkward_data, empty_data, name):
-    full, empty = PLANS[name](spark, awkward_data), PLANS[name](spark, empty_data)
+    full, empty = in_parallel(spark, lambda data_dir: PLANS[name](spark, data_dir), [awkward_data, empty_data])
     assert full.dtypes == empty.dtypes
     assert len(full.collect()) >= max(len(empty.collect()), 1)
 

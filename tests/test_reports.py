@@ -49,7 +49,11 @@ def test_ranks_break_ties_by_code_point_and_shares_leave_out_nulls(spark):
 
 
 def test_the_feed_orders_first_and_tidies_afterwards(spark):
-    rows = [alert(tx_id="unprocessed", processed_at=None), alert(tx_id="valid"), alert(timestamp="soon", amount=math.nan)]
+    rows = [
+        alert(tx_id="unprocessed", processed_at=None),
+        alert(tx_id="valid"),
+        alert(timestamp="soon", amount=math.nan),
+    ]
     feed = reports.latest_alerts(alert_log(spark, rows)).collect()
     assert [(row.row_no, row.tx_id, row.timestamp, row.amount) for row in feed] == [
         (1, "TX1", None, None),

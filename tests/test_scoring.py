@@ -46,7 +46,8 @@ def test_every_combination_of_rules_on_the_boundaries(cases):
     assert [(row.risk_score, row.risk_level, row.triggered_rules) for row in scored] == [row[3:] for row in TRUTH_TABLE]
     for row in scored:
         assert row.is_alert == (row.risk_score >= 3)
-        assert row.risk_score == row.rule_high_amount + row.rule_electronics + row.rule_night + row.rule_electronics_high
+        points = row.rule_high_amount, row.rule_electronics, row.rule_night, row.rule_electronics_high
+        assert row.risk_score == sum(points)
 
 
 def test_alerts_have_the_twelve_columns_and_the_time_of_processing(cases):
@@ -81,7 +82,8 @@ def test_the_live_rule_table_is_the_default_policy(spark, shop_data):
 def test_a_rule_table_too_large_to_compile_gives_the_same_results(spark, awkward_data):
     tables = read_tables(spark, awkward_data, "tx_history", "risk_rules", "chargebacks")
     assert rule_tables.compile_policies(tables[1], max_rules=2) is None
-    for operator, inputs in ((rule_tables.score_with_rule_table, tables[:2]), (rule_tables.policy_change_impact, tables)):
+    operators = {rule_tables.score_with_rule_table: tables[:2], rule_tables.policy_change_impact: tables}
+    for operator, inputs in operators.items():
         assert_same_rows(operator(*inputs, max_compiled=2).collect(), operator(*inputs).collect())
 
 

@@ -22,7 +22,8 @@ def test_quantiles_are_real_amounts_close_to_their_rank(table):
     found = sketches.approx_amount_quantiles(table("tx_history").repartition(6)).collect()
     assert len(found) == 3 * len(amounts)
     for category, percentile, n, amount in found:
-        first, last = np.searchsorted(amounts[category], amount) + 1, np.searchsorted(amounts[category], amount, "right")
+        first = np.searchsorted(amounts[category], amount) + 1
+        last = np.searchsorted(amounts[category], amount, "right")
         assert n == len(amounts[category]) and first <= last
         assert first - (0.001 * n + 1) <= percentile / 100 * n <= last + (0.001 * n + 1)
 
@@ -40,7 +41,8 @@ def test_distinct_users_per_day_and_week(table):
 
 def assert_frequent_users(found, counts: pd.Series):
     total = counts.sum()
-    assert set(counts.index[counts >= 0.005 * total]) <= {row.user_id for row in found} <= set(counts.index[counts >= 0.004 * total])
+    required, allowed = (set(counts.index[counts >= share * total]) for share in (0.005, 0.004))
+    assert required <= {row.user_id for row in found} <= allowed
     assert all(row.n_total == total and abs(row.est_alerts - counts[row.user_id]) <= 0.001 * total for row in found)
 
 

@@ -17,7 +17,17 @@ from txrisk.sources.alert_csv import read_alerts
 from txrisk.sources.alert_folder import read_alerts_tolerant, stream_alert_files
 from txrisk.sources.topics import FolderTopic
 from txrisk.sources.versioned import VersionedTable
-from txrisk.streaming import bursts, cases, confirmation, deduplication, enrichment, landing, live, notifications, scoring
+from txrisk.streaming import (
+    bursts,
+    cases,
+    confirmation,
+    deduplication,
+    enrichment,
+    landing,
+    live,
+    notifications,
+    scoring,
+)
 from txrisk.streaming.runner import AT_ONCE, UNTIL_DRAINED, await_outputs, fan_out, start_batches
 
 
@@ -99,7 +109,10 @@ def test_when_one_output_fails_the_other_stops_and_the_error_is_raised(topic, ou
     topic.add(message(0, critical()))
     stream = scoring.stream_alerts(topic.stream())
     queries = fan_out(
-        [lambda: scoring.start_csv_output(stream, output, progress), lambda: start_batches(stream, fail, "x", progress, AT_ONCE)]
+        [
+            lambda: scoring.start_csv_output(stream, output, progress),
+            lambda: start_batches(stream, fail, "x", progress, AT_ONCE),
+        ]
     )
     with pytest.raises(StreamingQueryException, match="disk full"):
         await_outputs(queries, AT_ONCE)
@@ -118,7 +131,7 @@ def test_saved_start_positions_override_a_later_start_time(spark, topic, drain,
         positions = scoring.start_positions(FolderTopic(str(topic.folder)).read(spark), start_at, progress)
         fresh = scoring.skip_backlog(topic.stream(), positions)
         drain(scoring.start_csv_output, scoring.stream_alerts(fresh, keep=POSITION_FIELDS))
-        return sorted((row.partition_no, row.offset_no) for row in read_alerts(spark, output, POSITIONED_ALERT).collect())
+        return sorted(map(tuple, read_alerts(spark, output, POSITIONED_ALERT).select(*POSITION_FIELDS).collect()))
 
     old = {"appended_at": NOON - timedelta(days=1)}
     topic.add(message(1, critical(), **old), message(4, critical()), message(9, critical(), **old))
@@ -164,7 +177,8 @@ def test_live_figures_are_published_after_each_batch_and_count_once(spark, alert
 def test_live_breakdowns_read_each_real_file_once(spark, drain, output, tmp_path):
     folder = write_files(tmp_path / "files", {"part-0.csv": csv_text([alert()]), "other.csv": csv_text([alert()])})
     drain(live.start_live_breakdowns, stream_alert_files(spark, folder))
-    write_files(tmp_path / "files", {"a/part-1.csv": csv_text([alert(store="Łódź")]), "part-2.csv": csv_text([alert()]) + '"'})
+    later = {"a/part-1.csv": csv_text([alert(store="Łódź")]), "part-2.csv": csv_text([alert()]) + '"'}
+    write_files(tmp_path / "files", later)
     drain(live.start_live_breakdowns, stream_alert_files(spark, folder))
     counts = {row.item: row.n_alerts for row in VersionedTable(spark, output).read().collect()}
     assert counts == {"Gdańsk": 1, "Łódź": 1, "elektronika": 2, "CRITICAL": 2}
@@ -188,7 +202,9 @@ def test_a_late_message_corrects_its_hour(spark, topic, drain, output):
     assert_same_rows(VersionedTable(spark, output).read().collect(), [(NOON, 2, 1, 0.5, 1), (None, 1, 0, 0.0, 0)])
 
 
-def test_an_alert_is_raised_once_across_a_crash_with_state_on_disk(spark, topic, drain, output, crash_after_write, configure):
+def test_an_alert_is_raised_once_across_a_crash_with_state_on_disk(
+    spark, topic, drain, output, crash_after_write, configure
+):
     configure(STREAMING_SETTINGS)
     zero, unknown = critical(amount=0.0), critical(amount=float("nan"), store=None)
     topic.add(message(0, zero), message(1, zero), message(2, unknown))
@@ -196,14 +212,15 @@ def test_an_alert_is_raised_once_across_a_crash_with_state_on_disk(spark, topic,
         drain(deduplication.start_deduplicated_alerts, topic.stream())
     topic.add(message(3, {**zero, "amount": -0.0}), message(4, {"extra": 1, **unknown}), message(5, critical()))
     drain(deduplication.start_deduplicated_alerts, topic.stream())
-    assert_same_rows(VersionedTable(spark, output).read().select("amount").collect(), [(0.0,), (float("nan"),), (4000.0,)])
+    amounts = VersionedTable(spark, output).read().select("amount")
+    assert_same_rows(amounts.collect(), [(0.0,), (float("nan"),), (4000.0,)])
 
 
 def test_bursts_count_a_returning_user_once(spark, alerts, drain, output, crash_after_write):
     alerts.add(alert(user_id="a"), alert(user_id="b", timestamp=at(59.5)), alert(user_id=None))
     with crash_after_write():
         drain(bursts.start_store_bursts, alerts.stream())
-    alerts.add(alert(user_id="a", timestamp=at(1)), alert(user_id="c", timestamp=at(2)), alert(user_id="d", timestamp=at(60)))
+    alerts.add(*(alert(user_id=user, timestamp=at(minutes)) for user, minutes in [("a", 1), ("c", 2), ("d", 60)]))
     drain(bursts.start_store_bursts, alerts.stream())
     assert_same_rows(bursts.read_store_bursts(spark, output).collect(), [("Gdańsk", NOON, 3, 5)])
 
@@ -223,12 +240,13 @@ def test_a_late_alert_bridges_two_cases_across_midnight(spark, alerts, drain, ou
     assert found() == [(at(660), at(750), 4), (at(780.5), at(780.5), 1)]
 
 
-def test_a_notification_stays_open_across_batches_restarts_and_midnight(spark, alerts, drain, output, crash_after_write):
+def test_a_notification_stays_open_across_restarts_and_midnight(spark, alerts, drain, output, crash_after_write):
     opening, hour = NOON + timedelta(hours=11, minutes=30), timedelta(hours=1)
     alerts.add(alert(processed_at=opening, amount=1.0), alert(processed_at=NOON - timedelta(days=5), amount=None))
     with crash_after_write():
         drain(notifications.start_notifications, alerts.stream())
-    alerts.add(alert(processed_at=opening + hour - timedelta(microseconds=1), amount=2.0), alert(processed_at=opening + hour))
+    last_covered = opening + hour - timedelta(microseconds=1)
+    alerts.add(alert(processed_at=last_covered, amount=2.0), alert(processed_at=opening + hour))
     drain(notifications.start_notifications, alerts.stream())
     alerts.add(alert(risk_level="HIGH", processed_at=opening + 9 * hour))
     drain(notifications.start_notifications, alerts.stream())
@@ -241,7 +259,8 @@ def test_enrichment_appends_batch_after_batch(spark, topic, drain, output):
     for offset, fields in enumerate([critical(), critical(store=None), critical(user_id=None)]):
         topic.add(message(offset, fields))
         drain(enrichment.start_history_enrichment, topic.stream(), past)
-    enriched = VersionedTable(spark, output).read().select("offset_no", "n_history", "mean_history_amount", "known_store")
+    columns = "offset_no", "n_history", "mean_history_amount", "known_store"
+    enriched = VersionedTable(spark, output).read().select(*columns)
     assert_same_rows(enriched.collect(), [(0, 2, 10.0, True), (1, 2, 10.0, False), (2, 0, None, False)])
 
 
@@ -254,10 +273,12 @@ def test_either_side_of_a_match_may_arrive_first(spark, drain, output, tmp_path)
         matches = confirmation.read_chargeback_matches(spark, output)
         return sorted(map(tuple, matches.select("record_id", F.coalesce("chargeback_id", F.lit(-1))).collect()))
 
-    landed, disputes = Inbox(spark, tmp_path / "landed", LANDED_TRANSACTION), Inbox(spark, tmp_path / "disputes", CHARGEBACK)
+    landed = Inbox(spark, tmp_path / "landed", LANDED_TRANSACTION)
+    disputes = Inbox(spark, tmp_path / "disputes", CHARGEBACK)
     landed.add(critical(record_id=1, received_at=NOON), critical(record_id=3, received_at=NOON))
     disputes.add(dispute(20, 2, 0))
     assert run() == [(1, -1), (3, -1)]
     landed.add(critical(record_id=2, received_at=NOON))
-    disputes.add(dispute(20, 2, 0), dispute(10, 1, 30), dispute(11, 1, 1), dispute(30, 3, 30.001), dispute(31, 3, -0.001))
+    disputes.add(dispute(20, 2, 0), dispute(10, 1, 30), dispute(11, 1, 1))
+    disputes.add(dispute(30, 3, 30.001), dispute(31, 3, -0.001))
     assert run() == [(1, 10), (1, 11), (2, 20), (3, -1)]

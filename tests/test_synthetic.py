@@ -23,7 +23,8 @@ def rows(spark):
 
 
 def test_the_fields_are_well_formed(spark, rows):
-    assert synthetic.synthetic_transactions(spark, 1).dtypes == [(f.name, f.dataType.simpleString()) for f in TRANSACTION]
+    declared = [(field.name, field.dataType.simpleString()) for field in TRANSACTION]
+    assert synthetic.synthetic_transactions(spark, 1).dtypes == declared
     assert rows.tx_id.str.fullmatch(r"TX[1-9]\d{4}").all()
     assert set(rows.user_id) == {f"u{n:03d}" for n in range(1, 51)}
     assert rows.timestamp.str.fullmatch(r"2025-03-30T\d\d:[0-5]\d:[0-5]\d").all()
@@ -37,7 +38,8 @@ def test_a_tenth_imitates_fraud(rows):
     frauds = rows[rows.hour < 6]
     assert len(frauds) / len(rows) == pytest.approx(0.1, abs=0.003)
     assert frauds.amount.between(3000, 9000).all() and frauds.amount.mean() == pytest.approx(6000, abs=50)
-    assert frauds.category.value_counts(normalize=True).to_dict() == pytest.approx({"elektronika": 0.75, "sport": 0.25}, abs=0.012)
+    shares = frauds.category.value_counts(normalize=True).to_dict()
+    assert shares == pytest.approx({"elektronika": 0.75, "sport": 0.25}, abs=0.012)
     assert set(frauds.hour) == set(range(6))
 
 
@@ -52,7 +54,8 @@ def test_the_rest_is_log_normal_and_never_alerts(rows):
 
 def test_rows_depend_on_the_seed_but_not_on_the_partitioning(spark):
     def draw(partitions, seed):
-        return synthetic.draw_transactions(spark.range(500, numPartitions=partitions), F.col("id"), F.lit(DAY), seed).collect()
+        slots = spark.range(500, numPartitions=partitions)
+        return synthetic.draw_transactions(slots, F.col("id"), F.lit(DAY), seed).collect()
 
     assert draw(1, 3) == draw(7, 3) != draw(7, 4)
 

@@ -18,7 +18,9 @@ from txrisk.plans import catalog
 from txrisk.session import STREAMING_SETTINGS, open_session
 from txrisk.sources import synthetic
 from txrisk.sources.alert_folder import read_alert_files, stream_alert_files
+from txrisk.sources.tables import stream_parquet
 from txrisk.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, open_topic
+from txrisk.sources.versioned import VersionedTable
 from txrisk.streaming import (
     bursts,
     cases,
@@ -50,10 +52,12 @@ def _options() -> dict[str, dict]:
         "data": {"help": "folder of the Parquet tables"},
         "model": {"help": "folder of a saved model"},
         "output": {"help": "folder to write to"},
+        "table": {"help": "folder of a table that a job updates in place"},
         "progress": {"help": "folder in which a stream saves its progress"},
         "interval": {"type": float, "default": None, "help": "seconds between batches"},
         "drain": {"action": "store_true", "default": False, "help": "process what has arrived, then stop"},
-        "start-at": {"type": datetime.fromisoformat, "default": None, "help": "skip a folder's earlier messages"},
+        "batch-limit": {"type": int, "default": None, "help": "most Kafka messages, or files, in one batch"},
+        "start-at": {"type": datetime.fromisoformat, "default": None, "help": "skip earlier messages (UTC)"},
         "first-day": {"type": date.fromisoformat, "default": None, "help": "first day of arrival to run"},
         "last-day": {"type": date.fromisoformat, "default": None, "help": "last day of arrival to run"},
         "start": {"type": datetime.fromisoformat, "help": "first arrival time of the increment"},
@@ -77,7 +81,7 @@ def _command(*options: str) -> Callable[[Command], Command]:
 
 
 def _stream_command(*options: str) -> Callable[[Command], Command]:
-    return _command(*options, "progress", "interval", "drain")
+    return _command(*options, "progress", "interval", "drain", "batch-limit")
 
 
 def _trigger(args: Namespace, default_seconds: float = 0) -> Trigger:
@@ -92,8 +96,16 @@ def _transactions(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(schema.LANDED_TRANSACTION).parquet(args.transactions)
 
 
+def _arriving_messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    return replace(args.topic, batch_limit=args.batch_limit).read_stream(spark)
+
+
+def _arriving_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    return stream_alert_files(spark, args.alerts, args.batch_limit)
+
+
 def _arriving_alerts(spark: SparkSession, args: Namespace) -> DataFrame:
-    return load_stored_alerts(stream_alert_files(spark, args.alerts)).drop("file_path")
+    return load_stored_alerts(_arriving_files(spark, args)).drop("file_path")
 
 
 def _shop(args: Namespace) -> synthetic.Shop:
@@ -111,7 +123,7 @@ def generate(spark: SparkSession, args: Namespace) -> None:
     _report_sent(publishing.publish_transactions(made_up, args.topic))
 
 
-@_stream_command("topic", "rate", "seed", "fraud-ratio")
+@_command("topic", "rate", "seed", "fraud-ratio", "progress", "interval", "drain")
 def generate_stream(spark: SparkSession, args: Namespace) -> None:
     """Publish made-up transactions at a steady rate."""
     made_up = synthetic.synthetic_transaction_stream(spark, args.rate, args.seed, _shop(args))
@@ -127,7 +139,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 @_stream_command("topic", "alerts", "start-at")
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score the topic, append the alerts to a CSV folder and show them on the console."""
-    topic = args.topic
+    topic = replace(args.topic, batch_limit=args.batch_limit)
     if args.start_at and isinstance(topic, KafkaTopic):
         topic = replace(topic, start_at=args.start_at)
     messages = topic.read_stream(spark)
@@ -153,7 +165,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 def live_panels(spark: SparkSession, args: Namespace) -> None:
     """Keep the headline figures, the breakdowns and the feed current, by default every five seconds."""
     trigger = _trigger(args, live.REFRESH_SECONDS)
-    files, alerts = stream_alert_files(spark, args.alerts), _arriving_alerts(spark, args)
+    files, alerts = _arriving_files(spark, args), _arriving_alerts(spark, args)
     starters = [
         lambda: live.start_live_figures(alerts, f"{args.output}/figures", args.progress, trigger),
         lambda: live.start_live_breakdowns(files, f"{args.output}/breakdowns", args.progress, trigger),
@@ -211,32 +223,32 @@ def train(spark: SparkSession, args: Namespace) -> None:
 @_stream_command("topic", "model", "output")
 def apply_model(spark: SparkSession, args: Namespace) -> None:
     """Score the topic with a saved model."""
-    _run_stream(model_scores.start_model_scores, args, args.topic.read_stream(spark), args.model, args.output)
+    _run_stream(model_scores.start_model_scores, args, _arriving_messages(spark, args), args.model, args.output)
 
 
 @_stream_command("topic", "output")
 def land(spark: SparkSession, args: Namespace) -> None:
     """Append valid messages to OUTPUT/accepted and the others to OUTPUT/quarantine."""
     tables = f"{args.output}/accepted", f"{args.output}/quarantine"
-    _run_stream(landing.start_landing, args, args.topic.read_stream(spark), *tables)
+    _run_stream(landing.start_landing, args, _arriving_messages(spark, args), *tables)
 
 
 @_stream_command("topic", "output")
 def hourly_rate(spark: SparkSession, args: Namespace) -> None:
     """Keep the messages and alerts per event hour current."""
-    _run_stream(live.start_hourly_alert_rate, args, args.topic.read_stream(spark), args.output)
+    _run_stream(live.start_hourly_alert_rate, args, _arriving_messages(spark, args), args.output)
 
 
 @_stream_command("topic", "output")
 def deduplicate(spark: SparkSession, args: Namespace) -> None:
     """Raise each distinct alert of the topic once."""
-    _run_stream(deduplication.start_deduplicated_alerts, args, args.topic.read_stream(spark), args.output)
+    _run_stream(deduplication.start_deduplicated_alerts, args, _arriving_messages(spark, args), args.output)
 
 
 @_stream_command("topic", "transactions", "output")
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Attach each user's spending history to their alerts."""
-    messages, history = args.topic.read_stream(spark), _transactions(spark, args)
+    messages, history = _arriving_messages(spark, args), _transactions(spark, args)
     _run_stream(enrichment.start_history_enrichment, args, messages, history, args.output)
 
 
@@ -261,21 +273,37 @@ def notify(spark: SparkSession, args: Namespace) -> None:
 @_stream_command("transactions", "chargebacks", "output")
 def confirm(spark: SparkSession, args: Namespace) -> None:
     """Match alerts with chargebacks as files land in both folders."""
-    transactions = spark.readStream.schema(schema.LANDED_TRANSACTION).parquet(args.transactions)
-    chargebacks = spark.readStream.schema(schema.CHARGEBACK).parquet(args.chargebacks)
+    transactions = stream_parquet(spark, args.transactions, schema.LANDED_TRANSACTION, args.batch_limit)
+    chargebacks = stream_parquet(spark, args.chargebacks, schema.CHARGEBACK, args.batch_limit)
     _run_stream(confirmation.start_chargeback_match, args, transactions, chargebacks, args.output)
 
 
-@_command("name", "data", "save-to")
-def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query on a folder of tables."""
-    result = catalog()[args.name](spark, args.data)
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.save_to:
         result.write.parquet(args.save_to)
     else:
         result.show(truncate=False)
 
 
+@_command("table", "save-to")
+def read(spark: SparkSession, args: Namespace) -> None:
+    """Show or export the current rows of a table that a job updates in place."""
+    _deliver(VersionedTable(spark, args.table).read(), args)
+
+
+@_command("table")
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the files and folders that such a table no longer needs. Nothing is removed."""
+    for path in VersionedTable(spark, args.table).unused_paths():
+        print(path)
+
+
+@_command("name", "data", "save-to")
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query on a folder of tables."""
+    _deliver(catalog()[args.name](spark, args.data), args)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="txrisk", description="Fraud screening for shop transactions.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -1,50 +1,24 @@
-"""A random forest that estimates the probability of fraud from a transaction's own fields.
-
-Every input of the model takes few values, so the training data is first reduced to *cells*: the
-transactions and frauds per combination of inputs. That is the only pass over the table. MLlib
-then grows the trees on the weighted cells, whose number hardly grows with the data.
-"""
+"""A random forest that estimates the probability of fraud from a transaction's own fields."""
 
 import json
-import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import product
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from txrisk.functions.times import month_of, wall_time
+from txrisk.functions.times import wall_time
 from txrisk.models.evaluation import area_under_roc
-from txrisk.operators.frames import as_rows, empty_frame, union_all
+from txrisk.models.features import INPUTS, TrainingSet, training_cells
+from txrisk.operators.frames import as_rows
 from txrisk.operators.labels import with_fraud_label
-from txrisk.operators.scoring import DEFAULT_POLICY, HIGH_AMOUNT, sql_text
-from txrisk.session import checkpoint, in_parallel
+from txrisk.operators.scoring import DEFAULT_POLICY
+from txrisk.session import in_parallel
 from txrisk.sources.folders import Folders
 
-LABEL_INPUTS = ("category", "store", "payment_method")
-
-# Amounts fall into bands 20% wide, with an edge at the high-amount limit. NaN joins the top band.
-_NUMERIC_INPUTS = {
-    "amount": f"if(amount > 0, greatest(ceil(6 * log(3, least(amount, 1e5D) / {HIGH_AMOUNT})), -40), -41)",
-    "hour": "if(hour IS NULL, 25, greatest(least(hour, 24), -1))",
-    "rule_score": " + ".join(rule.points_sql for rule in DEFAULT_POLICY.rules),
-}
-INPUTS = (*_NUMERIC_INPUTS, *LABEL_INPUTS)
-
-_ENCODED_VALUES = 200
-_PRIOR_ROWS = 200
-_ODDS_STEP = 0.25
-_EXAMPLES_PER_TASK = 10_000
-_SELECTION_SCHEMA = """num_trees int, max_depth int, n_folds bigint, validation_auc double, is_best boolean,
-                       input string, importance double, input_rank int"""
-
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -54,71 +28,22 @@ class ForestSettings:
     seed: int = 0
 
 
-def training_cells(transactions: DataFrame, chargebacks: DataFrame, period: Column | None = None) -> DataFrame:
-    """``n`` and ``n_fraud`` per combination of inputs and ``period``, as rows that the model can score."""
-    rows = transactions.select("record_id", "amount", "hour", *LABEL_INPUTS, F.lit(period).alias("period"))
-    bands = [F.expr(sql) for sql in _NUMERIC_INPUTS.values()]
-    cells = (
-        with_fraud_label(rows, chargebacks)
-        .groupBy("period", *LABEL_INPUTS, *bands)
-        .agg(F.max("amount").alias("amount"), F.max("hour").alias("hour"), F.count("*").alias("n"), F.count_if("is_fraud").alias("n_fraud"))
-    )
-    return checkpoint(cells.select("period", "amount", "hour", *LABEL_INPUTS, "n", "n_fraud"))
+DEFAULT_FOREST = ForestSettings()
 
 
-def _label_encoders(cells: DataFrame) -> dict[str, str]:
-    """SQL that maps each text input to how much it shifts the log odds of fraud, in coarse steps.
-
-    Rates are pulled towards the overall rate, so rare values say little. Values that are null,
-    unseen or not among the most frequent say nothing and map to 0.
-    """
-    n, n_fraud = (total or 0 for total in cells.agg(F.sum("n"), F.sum("n_fraud")).first())
-    prior = (n_fraud + 1) / (n + 2)
-    frequent = (
-        cells.select(as_rows({"input": name, "value": F.col(name)} for name in LABEL_INPUTS), "n", "n_fraud")
-        .where(F.col("value").isNotNull())
-        .groupBy("input", "value")
-        .agg(F.sum("n").alias("n"), F.sum("n_fraud").alias("n_fraud"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("input").orderBy(F.desc("n"), "value")))
-        .where(F.col("place") <= _ENCODED_VALUES)
-    )
-    entries = {name: [] for name in LABEL_INPUTS}
-    for row in sorted(frequent.collect(), key=lambda row: row.place):
-        rate = (row.n_fraud + _PRIOR_ROWS * prior) / (row.n + _PRIOR_ROWS)
-        if steps := round(math.log(rate / (1 - rate) * (1 - prior) / prior) / _ODDS_STEP):
-            entries[row.input].append(f"{sql_text(row.value)}, {steps}")
-    return {name: f"coalesce(try_element_at(map({', '.join(pairs)}), {name}), 0)" if pairs else "0" for name, pairs in entries.items()}
-
-
-def _fraud_probability() -> Column:
+def fraud_probability() -> Column:
+    """The share of the trees' vote that goes to fraud."""
     return vector_to_array(F.col("probability")).getItem(1).alias("fraud_probability")
 
 
-class _TrainingSet:
-    """Cells made ready for MLlib, with the stages that prepare any transaction in the same way."""
-
-    def __init__(self, cells: DataFrame):
-        inputs = {f"input_{name}": sql for name, sql in {**_NUMERIC_INPUTS, **_label_encoders(cells)}.items()}
-        self.inputs = list(inputs)
-        self.encoder = SQLTransformer(statement=f"SELECT *, {', '.join(f'{sql} AS {name}' for name, sql in inputs.items())} FROM __THIS__")
-        self.assembler = VectorAssembler(inputCols=self.inputs, outputCol="features")
-        outcomes = as_rows([{"label": 1.0, "weight": F.col("n_fraud")}, {"label": 0.0, "weight": F.expr("n - n_fraud")}])
-        examples = checkpoint(self.encode(cells).select(*self.inputs, outcomes).where("weight > 0"))
-        n_examples = examples.count()
-        keys = [*self.inputs, "label"]
-        if not n_examples:
-            # With nothing to learn from, one honest example gives a model that always answers 0.
-            examples = cells.sparkSession.range(1).selectExpr(*(f"0D AS {key}" for key in keys), "1L AS weight")
-        # A fixed layout makes the bootstrap, and so the model, the same on every run.
-        examples = examples.repartition(1 + n_examples // _EXAMPLES_PER_TASK, *keys).sortWithinPartitions(*keys)
-        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        self.examples = checkpoint(self.assembler.transform(examples).withMetadata("label", two_classes))
-
-    def encode(self, cells: DataFrame) -> DataFrame:
-        """The cells as the trees see them. Those that they cannot tell apart are merged."""
-        return self.encoder.transform(cells).groupBy(*self.inputs).agg(F.sum("n").alias("n"), F.sum("n_fraud").alias("n_fraud"))
-
-    def fit(self, settings: ForestSettings) -> "FraudForest":
+@dataclass(frozen=True)
+class FraudForest:
+    """A trained forest together with its input preparation."""
+
+    pipeline: PipelineModel
+
+    @classmethod
+    def train(cls, training: TrainingSet, settings: ForestSettings = DEFAULT_FOREST) -> "FraudForest":
         forest = RandomForestClassifier(
             weightCol="weight",
             numTrees=settings.num_trees,
@@ -132,18 +57,7 @@ class _TrainingSet:
             seed=settings.seed,
         )
         # A copy leaves out the training summary, which holds the session and cannot always be sent to tasks.
-        return FraudForest(PipelineModel([self.encoder, self.assembler, forest.fit(self.examples).copy()]))
-
-
-@dataclass(frozen=True)
-class FraudForest:
-    """A trained forest together with its input preparation."""
-
-    pipeline: PipelineModel
-
-    @classmethod
-    def train(cls, cells: DataFrame, settings: ForestSettings = ForestSettings()) -> "FraudForest":
-        return _TrainingSet(cells).fit(settings)
+        return cls(PipelineModel([*training.stages, forest.fit(training.examples).copy()]))
 
     @classmethod
     def load(cls, path: str) -> "FraudForest":
@@ -159,85 +73,45 @@ class FraudForest:
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add ``fraud_probability`` to a table or stream. Nulls and unseen values are welcome."""
-        return self.pipeline.transform(transactions).select(*transactions.columns, _fraud_probability())
+        return self.pipeline.transform(transactions).select(*transactions.columns, fraud_probability())
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the impurity that the trees remove."""
         return dict(zip(INPUTS, self.trees.featureImportances.toArray().tolist()))
 
 
+def train_forest(
+    transactions: DataFrame, chargebacks: DataFrame, settings: ForestSettings = DEFAULT_FOREST
+) -> FraudForest:
+    """Train on all transactions. Those that a chargeback names are the frauds."""
+    return FraudForest.train(TrainingSet(training_cells(transactions, chargebacks)), settings)
+
+
 def compare_with_rules(forest: FraudForest, cells: DataFrame) -> dict[str, float | None]:
     """The area under the ROC curve of the ``model`` and of the ``rules`` on the same cells."""
     scores = {"model": F.col("fraud_probability"), "rules": DEFAULT_POLICY.risk_score().cast("double")}
-    scored = forest.score(cells).select(as_rows({"scorer": name, "score": score} for name, score in scores.items()), "n", "n_fraud")
-    return {**dict.fromkeys(scores), **dict(area_under_roc(scored, ["scorer"]).collect())}
+    both = as_rows({"scorer": name, "score": score} for name, score in scores.items())
+    areas = area_under_roc(forest.score(cells).select(both, "n", "n_fraud"), ["scorer"])
+    return {**dict.fromkeys(scores), **dict(areas.collect())}
 
 
 def train_and_backtest(
-    transactions: DataFrame, chargebacks: DataFrame, cutoff: date, folder: str, settings: ForestSettings = ForestSettings()
+    transactions: DataFrame,
+    chargebacks: DataFrame,
+    cutoff: date,
+    folder: str,
+    settings: ForestSettings = DEFAULT_FOREST,
 ) -> tuple[DataFrame, dict[str, float | None]]:
     """Train on what was received before ``cutoff`` and score the rest, next to the rules.
 
     The model is saved as ``folder/model`` and both areas under the ROC curve as ``folder/auc.json``.
     """
-    is_later = F.col("received_at") >= wall_time(cutoff)
+    spark, is_later = transactions.sparkSession, F.col("received_at") >= wall_time(cutoff)
     cells = training_cells(transactions, chargebacks, is_later)
-    forest = FraudForest.train(cells.where("NOT period"), settings)
+    forest = FraudForest.train(TrainingSet(cells.where("NOT period")), settings)
     steps = [lambda: forest.save(f"{folder}/model"), lambda: compare_with_rules(forest, cells.where("period"))]
-    _, areas = in_parallel(transactions.sparkSession, lambda step: step(), steps)
-    Folders(transactions.sparkSession).create_text(f"{folder}/auc.json", json.dumps(areas))
-    scored = forest.score(transactions.where(is_later)).select("record_id", DEFAULT_POLICY.risk_score().alias("risk_score"), "fraud_probability")
-    return with_fraud_label(scored, chargebacks).select("record_id", "is_fraud", "risk_score", "fraud_probability"), areas
-
-
-def select_forest(
-    transactions: DataFrame,
-    chargebacks: DataFrame,
-    sizes: Sequence[int] = (8, 24),
-    depths: Sequence[int] = (4, 8),
-    n_folds: int = 2,
-) -> DataFrame:
-    """Validate every size and depth on each of the last months, after training on the months before it.
-
-    One row per candidate and input: the candidate's mean ``validation_auc``, whether it ``is_best``
-    (ties go to the smaller forest), and the input's mean ``importance`` with its rank.
-    With less than two months of data nothing can be validated, and there are no rows.
-    """
-    spark = transactions.sparkSession
-    cells = training_cells(transactions, chargebacks, month_of("received_at"))
-    latest = cells.select("period").distinct().orderBy(F.desc("period")).take(n_folds + 1)
-    months = [row.period for row in latest[:-1]]
-    if not months:
-        return empty_frame(spark, StructType.fromDDL(_SELECTION_SCHEMA))
-
-    def fold(month: date) -> tuple[_TrainingSet, DataFrame]:
-        training = _TrainingSet(cells.where(F.col("period") < month))
-        return training, checkpoint(training.assembler.transform(training.encode(cells.where(F.col("period") == month))))
-
-    training, held_out = (dict(zip(months, side)) for side in zip(*in_parallel(spark, fold, months)))
-    trials = list(product(sizes, depths, months))
-    forests = in_parallel(spark, lambda trial: training[trial[2]].fit(ForestSettings(*trial[:2])), trials)
-
-    candidate = ["num_trees", "max_depth"]
-    scored = union_all(
-        forest.trees.transform(held_out[month])
-        .withColumn("score", _fraud_probability())
-        .selectExpr(f"{size} AS num_trees", f"{depth} AS max_depth", f"DATE'{month}' AS period", "score", "n", "n_fraud")
-        for (size, depth, month), forest in zip(trials, forests)
-    )
-    # From here on there is one row per candidate, or per candidate and input.
-    best_first = Window.orderBy(F.desc_nulls_last("validation_auc"), *candidate)
-    results = (
-        area_under_roc(scored, [*candidate, "period"])
-        .groupBy(*candidate)
-        .agg(F.count("auc").alias("n_folds"), F.avg("auc").alias("validation_auc"))
-        .withColumn("is_best", F.row_number().over(best_first) == 1)
-    )
-    shares = [(size, depth, *share) for (size, depth, _), forest in zip(trials, forests) for share in forest.importances().items()]
-    importances = (
-        spark.createDataFrame(shares, "num_trees int, max_depth int, input string, importance double")
-        .groupBy(*candidate, "input")
-        .agg(F.avg("importance").alias("importance"))
-        .withColumn("input_rank", F.row_number().over(Window.partitionBy(*candidate).orderBy(F.desc("importance"), "input")))
-    )
-    return results.join(importances, candidate)
+    _, areas = in_parallel(spark, lambda step: step(), steps)
+    Folders(spark).create_text(f"{folder}/auc.json", json.dumps(areas))
+    scored = forest.score(transactions.where(is_later)).withColumn("risk_score", DEFAULT_POLICY.risk_score())
+    labelled = with_fraud_label(scored, chargebacks)
+    return labelled.select("record_id", "is_fraud", "risk_score", "fraud_probability"), areas

@@ -35,7 +35,8 @@ FROM {LABELLED_HISTORY} GROUP BY 1, 2"""
 AMOUNT_LIMIT_TUNING = f"""
 WITH candidates AS (
     SELECT DISTINCT category, amount AS amount_limit, count(*) OVER above AS n_flagged,
-           count(*) FILTER (is_fraud) OVER above AS n_caught, count(*) FILTER (is_fraud) OVER (PARTITION BY category) AS n_fraud
+           count(*) FILTER (is_fraud) OVER above AS n_caught,
+           count(*) FILTER (is_fraud) OVER (PARTITION BY category) AS n_fraud
     FROM {LABELLED_HISTORY} WHERE isfinite(amount) AND category IS NOT NULL
     WINDOW above AS (PARTITION BY category ORDER BY amount DESC RANGE UNBOUNDED PRECEDING EXCLUDE GROUP))
 SELECT *, 2 * n_caught / (n_flagged + n_fraud) AS f1 FROM candidates WHERE n_fraud > 0
@@ -48,7 +49,8 @@ candidates AS (
     FROM (SELECT *, unnest([NULL, 500, 1000, 1500, 2000, 2500, 3000]) AS amount_above FROM missed)
     WHERE amount_above IS NULL OR amount > amount_above
     GROUP BY amount_above, CUBE (category, payment_method)
-    HAVING (grouping(category) = 1 OR category IS NOT NULL) AND (grouping(payment_method) = 1 OR payment_method IS NOT NULL))
+    HAVING (grouping(category) = 1 OR category IS NOT NULL)
+       AND (grouping(payment_method) = 1 OR payment_method IS NOT NULL))
 SELECT *, rank() OVER (ORDER BY f1 DESC)::INTEGER AS rank_no
 FROM (SELECT *, 2 * n_caught / (n_flagged + (SELECT count(*) FROM missed WHERE is_fraud)) AS f1 FROM candidates)
 WHERE n_caught > 0 AND (amount_above IS NOT NULL OR category IS NOT NULL OR payment_method IS NOT NULL)"""

@@ -11,7 +11,8 @@ links AS (
     WHERE a.user_id != b.user_id)"""
 
 VELOCITY_RULE = f"""
-SELECT record_id, user_id, event_time, count(*) OVER recent AS n_recent, max({FINITE_AMOUNT}) OVER recent AS max_recent_amount
+SELECT record_id, user_id, event_time, count(*) OVER recent AS n_recent,
+       max({FINITE_AMOUNT}) OVER recent AS max_recent_amount
 FROM {HISTORY} WHERE user_id IS NOT NULL AND event_time IS NOT NULL
 WINDOW recent AS (PARTITION BY user_id ORDER BY event_time RANGE INTERVAL 10 MINUTES PRECEDING)
 QUALIFY n_recent >= 5"""
@@ -27,12 +28,14 @@ SPLIT_PAYMENT_RULE = f"""
 SELECT user_id, store, event_time::DATE AS event_day, count(*) AS n_payments, sum(amount) AS total_amount,
        min(event_time) AS first_at, max(event_time) AS last_at
 FROM (SELECT DISTINCT {FIELDS}, event_time FROM {HISTORY})
-WHERE amount > 1000 AND amount <= 3000 AND tx_id IS NOT NULL AND user_id IS NOT NULL AND store IS NOT NULL AND event_time IS NOT NULL
+WHERE amount > 1000 AND amount <= 3000 AND tx_id IS NOT NULL AND user_id IS NOT NULL
+  AND store IS NOT NULL AND event_time IS NOT NULL
 GROUP BY 1, 2, 3 HAVING count(*) >= 2 AND sum(round(amount * 100)) > 300000"""
 
 REPEAT_OFFENDER_RULE = f"""
 WITH known AS (
-    SELECT user_id, min(reported_at) AS known_at FROM tx_history JOIN chargebacks USING (record_id) GROUP BY record_id, user_id),
+    SELECT user_id, min(reported_at) AS known_at
+    FROM tx_history JOIN chargebacks USING (record_id) GROUP BY record_id, user_id),
 record AS (SELECT DISTINCT user_id, known_at, count(*) OVER (PARTITION BY user_id ORDER BY known_at) AS n FROM known)
 SELECT record_id, t.user_id, risk_score, coalesce(n, 0) AS n_known_frauds, known_at AS last_known_at
 FROM (SELECT * FROM {HISTORY} WHERE risk_score >= 3 AND user_id IS NOT NULL) t
@@ -44,7 +47,8 @@ FROM (
     SELECT record_id, user_id, risk_score,
            count(*) OVER (own RANGE INTERVAL 24 HOURS PRECEDING EXCLUDE GROUP) AS n_before,
            count(*) OVER (own RANGE BETWEEN CURRENT ROW AND INTERVAL 24 HOURS FOLLOWING EXCLUDE GROUP) AS n_after,
-           max(struct_pack(received_at, record_id, store)) OVER (own RANGE UNBOUNDED PRECEDING EXCLUDE GROUP) AS previous
+           max(struct_pack(received_at, record_id, store))
+               OVER (own RANGE UNBOUNDED PRECEDING EXCLUDE GROUP) AS previous
     FROM {HISTORY} WHERE user_id IS NOT NULL WINDOW own AS (PARTITION BY user_id ORDER BY received_at))
 WHERE risk_score >= 3"""
 
@@ -68,9 +72,12 @@ reached(user_id, hops, nearest_user_id) USING KEY (user_id) AS (
     UNION ALL
     SELECT b, min(hops) + 1, min(nearest_user_id) FROM reached JOIN links ON a = user_id
     WHERE b NOT IN (SELECT user_id FROM recurring.reached) GROUP BY b)
-SELECT user_id, hops, nearest_user_id FROM (SELECT DISTINCT a AS user_id FROM links) LEFT JOIN reached USING (user_id)"""
+SELECT user_id, hops, nearest_user_id FROM (SELECT DISTINCT a AS user_id FROM links)
+LEFT JOIN reached USING (user_id)"""
 
 TOP_ALERTS_PER_STORE = f"""
-SELECT store, row_number() OVER (PARTITION BY store ORDER BY risk_score DESC, amount DESC NULLS LAST, record_id)::INTEGER AS rank_no,
+SELECT store,
+       row_number() OVER (PARTITION BY store ORDER BY risk_score DESC, amount DESC NULLS LAST, record_id)::INTEGER
+           AS rank_no,
        record_id, tx_id, amount, risk_score
 FROM {HISTORY} WHERE risk_score >= 3 AND store IS NOT NULL QUALIFY rank_no <= 10"""

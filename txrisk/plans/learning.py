@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.models import forest, isolation, rule_weights, segments
+from txrisk.models import forest, isolation, rule_weights, segments, selection
 from txrisk.operators.labels import with_fraud_label
 from txrisk.session import scratch_folder
 from txrisk.sources.tables import read_table, read_tables
@@ -30,7 +30,7 @@ def random_forest_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's size and depth chosen by validation on later months, and the inputs that matter."""
-    return forest.select_forest(*read_tables(spark, data_dir, "tx_history", "chargebacks"))
+    return selection.select_forest(*read_tables(spark, data_dir, "tx_history", "chargebacks"))
 
 
 def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:

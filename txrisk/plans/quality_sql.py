@@ -30,10 +30,13 @@ FROM (
     FROM tx_history GROUP BY {FIELDS}, CASE WHEN tx_id IS NULL THEN tx_history.record_id END)"""
 
 NORMALISE_TRANSACTIONS = f"""
-WITH cents AS (SELECT *, CASE WHEN abs(amount) < 1e15 THEN try_cast(amount::VARCHAR AS DECIMAL(35, 18)) * 100 END AS exact FROM tx_history),
+WITH cents AS (
+    SELECT *, CASE WHEN abs(amount) < 1e15 THEN try_cast(amount::VARCHAR AS DECIMAL(35, 18)) * 100 END AS exact
+    FROM tx_history),
 clean AS (
     SELECT *, nullif(nfc_normalize(lower(trim(category, ' '))), '') AS clean_category,
-           CASE WHEN exact IS NOT NULL THEN if(exact - floor(exact) = 0.5, 2 * round(floor(exact) / 2 + 0.25), round(exact)::DOUBLE) / 100
+           CASE WHEN exact IS NOT NULL
+                THEN if(exact - floor(exact) = 0.5, 2 * round(floor(exact) / 2 + 0.25), round(exact)::DOUBLE) / 100
                 WHEN isfinite(amount) THEN amount END AS clean_amount
     FROM cents)
 SELECT record_id, clean_category, clean_amount,
@@ -59,7 +62,8 @@ WITH typed AS (
     FROM (SELECT *, unnest(list_distinct(json_keys(doc))) AS field FROM {JSON_OBJECTS})
     UNION ALL SELECT appended_at, NULL, 'unreadable' FROM {JSON_OBJECTS} WHERE doc IS NULL)
 SELECT field,
-       CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'number' ELSE lower(kind) END AS json_type,
+       CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'number'
+            ELSE lower(kind) END AS json_type,
        coalesce(field IN {tuple(_VALID)}, false) AS in_schema,
        count(*) AS n_messages, min(appended_at) AS first_seen, max(appended_at) AS last_seen
 FROM typed GROUP BY ALL"""
@@ -68,4 +72,5 @@ STORED_ALERT_AUDIT = f"""
 SELECT tx_id, processed_at, risk_score, risk_level, triggered_rules, {score()} AS new_score,
        {level("new_score")} AS new_level, {TRIGGERED_RULES} AS new_rules, new_score >= 3 AS still_alert
 FROM alerts
-WHERE risk_score IS DISTINCT FROM new_score OR risk_level IS DISTINCT FROM new_level OR triggered_rules IS DISTINCT FROM new_rules"""
+WHERE risk_score IS DISTINCT FROM new_score OR risk_level IS DISTINCT FROM new_level
+   OR triggered_rules IS DISTINCT FROM new_rules"""

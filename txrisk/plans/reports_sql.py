@@ -7,7 +7,8 @@ _NUMBERED = f"(SELECT row_number() OVER (ORDER BY {NEWEST_FIRST}) AS row_no, {AL
 
 def _ranking(column: str, extra: str = "") -> str:
     return f"""
-    SELECT {column}, count(*) AS n_alerts, {extra} row_number() OVER (ORDER BY count(*) DESC, {column})::INTEGER AS rank_no
+    SELECT {column}, count(*) AS n_alerts, {extra}
+           row_number() OVER (ORDER BY count(*) DESC, {column})::INTEGER AS rank_no
     FROM alerts WHERE {column} IS NOT NULL GROUP BY {column}"""
 
 
@@ -25,12 +26,14 @@ ALERTS_BY_CATEGORY = _ranking("category", "100 * count(*) / sum(count(*)) OVER (
 
 SCORE_DISTRIBUTION = "SELECT risk_score, count(*) AS n_alerts FROM alerts WHERE risk_score IS NOT NULL GROUP BY ALL"
 
-ALERTS_BY_HOUR = "SELECT hour, count(*) AS n_alerts, hour < 6 AS is_night FROM alerts WHERE hour IS NOT NULL GROUP BY hour"
+ALERTS_BY_HOUR = """
+SELECT hour, count(*) AS n_alerts, hour < 6 AS is_night FROM alerts WHERE hour IS NOT NULL GROUP BY hour"""
 
 AMOUNT_HISTOGRAM = """
 WITH amounts AS (SELECT amount FROM alerts WHERE isfinite(amount)),
 span AS (
-    SELECT min(amount) - if(min(amount) = max(amount), 0.5, 0) AS bottom, max(amount) + if(min(amount) = max(amount), 0.5, 0) AS top
+    SELECT min(amount) - if(min(amount) = max(amount), 0.5, 0) AS bottom,
+           max(amount) + if(min(amount) = max(amount), 0.5, 0) AS top
     FROM amounts HAVING count(*) > 0),
 bins AS (
     SELECT k::INTEGER AS bin, k * ((top - bottom) / 30) + bottom AS lo,
@@ -50,7 +53,8 @@ FEATURE_CORRELATION = " UNION ALL ".join(
 
 FORMAT_ALERT_REPORT = f"""
 WITH figures AS ({ALERT_HEADLINE_FIGURES})
-SELECT 'amount' AS section, 'kpi_mean' AS item, format('{{:,}} PLN', printf('%.0f', mean_amount)::HUGEINT) AS shown FROM figures
+SELECT 'amount' AS section, 'kpi_mean' AS item, format('{{:,}} PLN', printf('%.0f', mean_amount)::HUGEINT) AS shown
+FROM figures
 UNION ALL SELECT 'amount', 'mean', printf('%.2f PLN', mean_amount) FROM figures
 UNION ALL SELECT 'amount', 'median', printf('%.2f PLN', median_amount) FROM figures
 UNION ALL SELECT 'amount', 'max', printf('%.2f PLN', max_amount) FROM figures
@@ -64,5 +68,6 @@ SELECT row_no::INTEGER AS row_no, tx_id, user_id, {FINITE_AMOUNT} AS amount, cat
 FROM {_NUMBERED} WHERE row_no <= 100"""
 
 AMOUNT_TIMELINE = f"""
-SELECT row_no::INTEGER AS row_no, {strict_time()} AS "timestamp", {FINITE_AMOUNT} AS amount, risk_level, tx_id, category, store
+SELECT row_no::INTEGER AS row_no, {strict_time()} AS "timestamp", {FINITE_AMOUNT} AS amount,
+       risk_level, tx_id, category, store
 FROM {_NUMBERED} WHERE row_no <= 300"""

@@ -23,7 +23,8 @@ def score(amount: str = "amount", category: str = "category", hour: str = "hour"
 
 
 def level(points: str) -> str:
-    return f"CASE WHEN {points} >= 5 THEN 'CRITICAL' WHEN {points} >= 3 THEN 'HIGH' WHEN {points} >= 1 THEN 'MEDIUM' ELSE 'LOW' END"
+    return f"""CASE WHEN {points} >= 5 THEN 'CRITICAL' WHEN {points} >= 3 THEN 'HIGH'
+        WHEN {points} >= 1 THEN 'MEDIUM' ELSE 'LOW' END"""
 
 
 def strict_time(text: str = '"timestamp"', suffix: str = "") -> str:
@@ -59,7 +60,8 @@ PARSED_MESSAGES = f"""(
            CASE WHEN json_type(doc, '$.amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT') OR (doc ->> '$.amount') = 'NaN'
                 THEN try_cast(doc ->> '$.amount' AS DOUBLE) END AS amount,
            {_text_field("category")}, {_text_field("store")}, {_text_field("payment_method")},
-           CASE WHEN json_type(doc, '$.hour') IN ('BIGINT', 'UBIGINT') THEN try_cast(doc ->> '$.hour' AS INTEGER) END AS hour,
+           CASE WHEN json_type(doc, '$.hour') IN ('BIGINT', 'UBIGINT')
+                THEN try_cast(doc ->> '$.hour' AS INTEGER) END AS hour,
            {_text_field("timestamp")}
     FROM {JSON_OBJECTS})"""
 
@@ -98,13 +100,17 @@ FOLDER_ALERTS = f"""(
            {_cell("category")} AS category, {_cell("store")} AS store, {_cell("payment_method")} AS payment_method,
            {_whole("hour")} AS hour, {strict_time(_cell("timestamp"))} AS "timestamp",
            {_whole("risk_score")} AS risk_score, {_cell("risk_level")} AS risk_level,
-           {_cell("triggered_rules")} AS triggered_rules, {strict_time(_cell("processed_at"), _MILLISECONDS)} AS processed_at
+           {_cell("triggered_rules")} AS triggered_rules,
+           {strict_time(_cell("processed_at"), _MILLISECONDS)} AS processed_at
     FROM (SELECT file_path, header, unnest(data_rows) AS cells FROM {SPLIT_FILES} WHERE status = 'ok'))"""
 
 FOLDER_PANELS = f"""(
     SELECT panel, item, count(*) AS n_alerts
-    FROM (UNPIVOT (SELECT store, category, risk_level FROM {FOLDER_ALERTS}) ON store, category, risk_level INTO NAME panel VALUE item)
+    FROM (UNPIVOT (SELECT store, category, risk_level FROM {FOLDER_ALERTS})
+          ON store, category, risk_level INTO NAME panel VALUE item)
     GROUP BY ALL)"""
 
-RULE_FIRES = """(r.amount_above IS NULL OR t.amount > r.amount_above) AND (r.hour_below IS NULL OR t.hour < r.hour_below)
-    AND (r.category IS NULL OR t.category = r.category) AND (r.payment_method IS NULL OR t.payment_method = r.payment_method)"""
+RULE_FIRES = """(r.amount_above IS NULL OR t.amount > r.amount_above)
+    AND (r.hour_below IS NULL OR t.hour < r.hour_below)
+    AND (r.category IS NULL OR t.category = r.category)
+    AND (r.payment_method IS NULL OR t.payment_method = r.payment_method)"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.times import day_of
 from txrisk.jobs import publishing
-from txrisk.models.forest import FraudForest, training_cells
+from txrisk.models.forest import train_forest
 from txrisk.schema import POSITION_FIELDS, POSITIONED_ALERT
 from txrisk.session import scratch_folder
 from txrisk.sources.alert_csv import read_alerts
@@ -190,7 +190,7 @@ def stream_chargeback_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a forest on the history, then load it and score every message of the topic."""
     run, model = _Folders.fresh(spark), scratch_folder(spark, "forest")
-    FraudForest.train(training_cells(*read_tables(spark, data_dir, "tx_history", "chargebacks"))).save(model)
+    train_forest(*read_tables(spark, data_dir, "tx_history", "chargebacks")).save(model)
     messages = stream_table(spark, data_dir, "tx_messages")
     await_outputs(model_scores.start_model_scores(messages, model, *run, UNTIL_DRAINED))
     return model_scores.read_model_scores(spark, run.output)

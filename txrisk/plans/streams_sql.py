@@ -12,9 +12,12 @@ from txrisk.plans.shared_sql import (
 )
 
 _MESSAGE_ALERTS = f"(SELECT * FROM {SCORED_MESSAGES} WHERE risk_score >= 3)"
-_FIELDS_AS_IN_CSV = ", ".join(name if name in ("amount", "hour") else f"nullif({name}, '') AS {name}" for name in FIELDS.split(", "))
+_FIELDS_AS_IN_CSV = ", ".join(
+    name if name in ("amount", "hour") else f"nullif({name}, '') AS {name}" for name in FIELDS.split(", ")
+)
 
-STREAM_ALERTS_TO_CSV_WITHOUT_PROCESSED_AT = f"SELECT {_FIELDS_AS_IN_CSV}, risk_score, risk_level, triggered_rules FROM {_MESSAGE_ALERTS}"
+STREAM_ALERTS_TO_CSV_WITHOUT_PROCESSED_AT = f"""
+SELECT {_FIELDS_AS_IN_CSV}, risk_score, risk_level, triggered_rules FROM {_MESSAGE_ALERTS}"""
 
 STREAM_ALERTS_RESUME = f"SELECT partition_no, offset_no, nullif(tx_id, '') AS tx_id, risk_score FROM {_MESSAGE_ALERTS}"
 
@@ -23,7 +26,8 @@ SELECT partition_no, start_offset, count(*) FILTER (start_offset IS NULL OR offs
        count(*) FILTER (offset_no >= start_offset) AS n_read,
        count(*) FILTER (offset_no >= start_offset AND risk_score >= 3) AS n_alerts
 FROM (
-    SELECT *, min(offset_no) FILTER (appended_at >= TIMESTAMP '2025-04-08') OVER (PARTITION BY partition_no) AS start_offset
+    SELECT *, min(offset_no) FILTER (appended_at >= TIMESTAMP '2025-04-08')
+              OVER (PARTITION BY partition_no) AS start_offset
     FROM {SCORED_MESSAGES})
 GROUP BY 1, 2"""
 
@@ -42,17 +46,20 @@ SELECT partition_no, offset_no, {FIELDS},
 FROM {SCORED_MESSAGES}"""
 
 LIVE_ALERT_FIGURES = f"""
-SELECT count(*) AS n_alerts, count(*) FILTER (risk_level = 'CRITICAL') AS n_critical, count(*) FILTER (risk_level = 'HIGH') AS n_high,
+SELECT count(*) AS n_alerts, count(*) FILTER (risk_level = 'CRITICAL') AS n_critical,
+       count(*) FILTER (risk_level = 'HIGH') AS n_high,
        avg({FINITE_AMOUNT}) AS mean_amount, max({FINITE_AMOUNT}) AS max_amount, max(processed_at) AS last_processed_at
 FROM alerts"""
 
 LIVE_ALERT_BREAKDOWNS = f"SELECT * FROM {FOLDER_PANELS}"
 
 LIVE_LATEST_ALERTS = f"""
-SELECT row_number() OVER (ORDER BY {NEWEST_FIRST})::INTEGER AS row_no, {ALERT_COLUMNS} FROM alerts QUALIFY row_no <= 100"""
+SELECT row_number() OVER (ORDER BY {NEWEST_FIRST})::INTEGER AS row_no, {ALERT_COLUMNS}
+FROM alerts QUALIFY row_no <= 100"""
 
 STREAM_HOURLY_ALERT_RATE = f"""
-SELECT date_trunc('hour', event_time) AS hour_start, count(*) AS n_messages, count(*) FILTER (risk_score >= 3) AS n_alerts,
+SELECT date_trunc('hour', event_time) AS hour_start, count(*) AS n_messages,
+       count(*) FILTER (risk_score >= 3) AS n_alerts,
        n_alerts / n_messages AS alert_rate, count(*) FILTER (appended_at > event_time + INTERVAL 1 HOUR) AS n_late
 FROM {SCORED_MESSAGES} GROUP BY 1"""
 
@@ -66,7 +73,8 @@ STREAM_DEDUPLICATED_ALERTS = f"SELECT DISTINCT {FIELDS}, risk_score FROM {_MESSA
 
 STREAM_ALERT_CASES = f"""
 WITH paused AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 30 MINUTES AS opens
+    SELECT *, event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time)
+                           + INTERVAL 30 MINUTES AS opens
     FROM {TIMED_ALERTS} WHERE user_id IS NOT NULL AND event_time IS NOT NULL)
 SELECT user_id, min(event_time) AS case_start, max(event_time) AS case_end, count(*) AS n_alerts,
        max(risk_score) AS max_score, coalesce(sum({FINITE_AMOUNT}), 0) AS total_amount
@@ -74,7 +82,8 @@ FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY even
 GROUP BY user_id, case_no"""
 
 STREAM_ALERT_NOTIFICATIONS = f"""
-WITH RECURSIVE critical AS (SELECT * FROM alerts WHERE risk_level = 'CRITICAL' AND user_id IS NOT NULL AND processed_at IS NOT NULL),
+WITH RECURSIVE critical AS (
+    SELECT * FROM alerts WHERE risk_level = 'CRITICAL' AND user_id IS NOT NULL AND processed_at IS NOT NULL),
 opened AS (
     SELECT user_id, min(processed_at) AS notified_at FROM critical GROUP BY user_id
     UNION ALL
@@ -87,7 +96,8 @@ STREAM_HISTORY_ENRICHMENT = f"""
 SELECT partition_no, offset_no, a.user_id, risk_score, coalesce(n, 0) AS n_history, mean_history_amount,
        EXISTS (SELECT 1 FROM tx_history h WHERE h.user_id = a.user_id AND h.store = a.store) AS known_store
 FROM {_MESSAGE_ALERTS} a
-LEFT JOIN (SELECT user_id, count(*) AS n, avg({FINITE_AMOUNT}) AS mean_history_amount FROM tx_history GROUP BY 1) USING (user_id)"""
+LEFT JOIN (SELECT user_id, count(*) AS n, avg({FINITE_AMOUNT}) AS mean_history_amount FROM tx_history GROUP BY 1)
+    USING (user_id)"""
 
 STREAM_CHARGEBACK_MATCH = f"""
 SELECT t.record_id, chargeback_id, risk_score, reported_at

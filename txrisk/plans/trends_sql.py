@@ -4,7 +4,8 @@ from txrisk.plans.shared_sql import FINITE_AMOUNT, HISTORY, TIMED_ALERTS
 
 ALERT_RATE_CUBE = f"""
 SELECT grouping(store, category, payment_method)::INTEGER AS rolled_up, store, category, payment_method,
-       count(*) AS n_transactions, count(*) FILTER (risk_score >= 3) AS n_alerts, n_alerts / n_transactions AS alert_rate,
+       count(*) AS n_transactions, count(*) FILTER (risk_score >= 3) AS n_alerts,
+       n_alerts / n_transactions AS alert_rate,
        coalesce(sum({FINITE_AMOUNT}) FILTER (risk_score >= 3), 0) AS alert_amount
 FROM {HISTORY} GROUP BY CUBE (store, category, payment_method) HAVING count(*) > 0"""
 
@@ -35,7 +36,8 @@ curves AS (
     SELECT *, count(*) FILTER (is_current) OVER upto / count(*) FILTER (is_current) OVER whole
               - count(*) FILTER (NOT is_current) OVER upto / count(*) FILTER (NOT is_current) OVER whole AS difference
     FROM sides WINDOW whole AS (PARTITION BY category, month), upto AS (PARTITION BY category, month ORDER BY amount))
-SELECT category, month AS received_month, count(*) FILTER (is_current) AS n_current, count(*) FILTER (NOT is_current) AS n_previous,
+SELECT category, month AS received_month, count(*) FILTER (is_current) AS n_current,
+       count(*) FILTER (NOT is_current) AS n_previous,
        max(abs(difference)) AS distance, avg((amount > 3000)::INTEGER) FILTER (is_current) AS share_over_limit,
        avg((amount > 3000)::INTEGER) FILTER (NOT is_current) AS previous_share_over_limit
 FROM curves GROUP BY 1, 2 HAVING n_current > 0 AND n_previous > 0"""
@@ -44,16 +46,19 @@ RULE_COOCCURRENCE = """
 WITH numbered AS (SELECT row_number() OVER () AS alert_no, triggered_rules FROM alerts),
 labels AS (
     SELECT DISTINCT alert_no, trim(piece, ' ') AS label
-    FROM (SELECT alert_no, unnest(string_split(triggered_rules, ',')) AS piece FROM numbered) WHERE trim(piece, ' ') != ''),
+    FROM (SELECT alert_no, unnest(string_split(triggered_rules, ',')) AS piece FROM numbered)
+    WHERE trim(piece, ' ') != ''),
 counted AS (SELECT *, count(*) OVER (PARTITION BY label) AS n FROM labels)
 SELECT a.label AS label_a, b.label AS label_b, count(*) AS n_both, count(*) / (a.n + b.n - count(*)) AS jaccard,
        count(*) * (SELECT count(DISTINCT alert_no) FROM labels) / (a.n * b.n) AS lift
 FROM counted a JOIN counted b ON a.alert_no = b.alert_no AND a.label < b.label GROUP BY a.label, b.label, a.n, b.n"""
 
 ROBUST_AMOUNT_LIMITS = """
-WITH RECURSIVE logs AS (SELECT category, ln(amount) AS x FROM tx_history WHERE isfinite(amount) AND amount > 0 AND category IS NOT NULL),
+WITH RECURSIVE logs AS (
+    SELECT category, ln(amount) AS x FROM tx_history WHERE isfinite(amount) AND amount > 0 AND category IS NOT NULL),
 passes AS (
-    SELECT category, 0 AS n_rounds, count(*) AS n_amounts, count(*) AS n_kept, avg(x) AS mean, stddev_pop(x) AS deviation,
+    SELECT category, 0 AS n_rounds, count(*) AS n_amounts, count(*) AS n_kept,
+           avg(x) AS mean, stddev_pop(x) AS deviation,
            min(x) AS low, max(x) AS high
     FROM logs GROUP BY category
     UNION ALL
@@ -61,5 +66,6 @@ passes AS (
     FROM passes JOIN logs USING (category)
     WHERE low < high AND x BETWEEN low AND high AND abs(x - mean) <= 3 * deviation * (1 + 1e-12)
     GROUP BY category, n_rounds, n_amounts, n_kept HAVING count(*) < n_kept)
-SELECT category, n_amounts, n_kept, n_rounds, exp(mean - 3 * deviation) AS lower_limit, exp(mean + 3 * deviation) AS upper_limit
+SELECT category, n_amounts, n_kept, n_rounds,
+       exp(mean - 3 * deviation) AS lower_limit, exp(mean + 3 * deviation) AS upper_limit
 FROM passes QUALIFY n_rounds = max(n_rounds) OVER (PARTITION BY category)"""

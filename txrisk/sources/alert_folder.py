@@ -61,11 +61,11 @@ def read_alert_files(spark: SparkSession, path: str, with_unread: bool = False)
     return files.unionByName(unread.join(files.select("file_path"), "file_path", "anti"))
 
 
-def stream_alert_files(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The data files below a folder as they land, each exactly once."""
+def stream_alert_files(spark: SparkSession, folder: str, batch_limit: int | None = None) -> DataFrame:
+    """The data files below a folder as they land, each exactly once and at most ``batch_limit`` in a batch."""
     reader = spark.readStream
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    if batch_limit:
+        reader = reader.option("maxFilesPerTrigger", batch_limit)
     return _decoded(_whole_files(reader, folder))
 
 

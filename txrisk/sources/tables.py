@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txrisk import schema
 from txrisk.session import parallelism
@@ -49,9 +50,20 @@ def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return table.repartition(cores) if 2 * busy_cores < cores else table
 
 
+def stream_parquet(
+    spark: SparkSession, path: str, columns: StructType, batch_limit: int | None = None, **options
+) -> DataFrame:
+    """Parquet files as they land, each once.
+
+    A batch takes at most ``batch_limit`` files, by default as many as make a few waves of tasks.
+    """
+    reader = spark.readStream.schema(columns).options(**options)
+    if batch_limit:
+        return reader.option("maxFilesPerTrigger", batch_limit).parquet(path)
+    return reader.option("maxBytesPerTrigger", _WAVES_PER_BATCH * parallelism(spark) * _SPLIT_BYTES).parquet(path)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream, read in place, in batches that each keep the cluster busy for a few waves of tasks."""
-    reader = spark.readStream.schema(TABLES[name])
-    reader = reader.option("maxBytesPerTrigger", _WAVES_PER_BATCH * parallelism(spark) * _SPLIT_BYTES)
+    """A table as a stream, read in place."""
     # The file source accepts a single file only when its path is written as a pattern.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    return stream_parquet(spark, table_path(data_dir, "{" + name + "}"), TABLES[name])

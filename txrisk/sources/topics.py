@@ -1,7 +1,8 @@
 """The transaction topic: on Kafka, or as a folder of Parquet files that stands in for it.
 
 Both give a stream of ``partition_no``, ``offset_no``, ``appended_at`` and ``value``, and both
-take a DataFrame with a binary ``value``.
+take a DataFrame with a binary ``value``. ``batch_limit`` bounds a micro-batch, in messages on Kafka
+and in files in a folder.
 """
 
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from txrisk.functions.times import utc_wall_time
 from txrisk.schema import MESSAGE
+from txrisk.sources.tables import stream_parquet
 
 DEFAULT_TOPIC = "transactions"
 
@@ -25,7 +27,7 @@ class KafkaTopic:
     servers: str
     name: str = DEFAULT_TOPIC
     start_at: datetime | None = None
-    max_messages_per_batch: int | None = None
+    batch_limit: int | None = None
     min_partitions: int | None = None
 
     def read_options(self) -> dict[str, str]:
@@ -39,7 +41,7 @@ class KafkaTopic:
             "subscribe": self.name,
             **start,
             "failOnDataLoss": "false",
-            "maxOffsetsPerTrigger": self.max_messages_per_batch,
+            "maxOffsetsPerTrigger": self.batch_limit,
             "minPartitions": self.min_partitions,
         }
         return {key: str(value) for key, value in options.items() if value is not None}
@@ -72,16 +74,14 @@ class FolderTopic:
     """A folder of messages. Nothing assigns positions here, so those written through it have none."""
 
     path: str
-    max_files_per_batch: int | None = None
+    batch_limit: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE).parquet(self.path)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(MESSAGE).option("ignoreMissingFiles", True)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(self.path)
+        """As on Kafka, messages that expire before they are read do not stop the job."""
+        return stream_parquet(spark, self.path, MESSAGE, self.batch_limit, ignoreMissingFiles=True)
 
     def write(self, messages: DataFrame) -> None:
         self._stamped(messages).write.mode("append").parquet(self.path)

@@ -1,5 +1,6 @@
 """Starting and supervising streaming queries."""
 
+import threading
 import time
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -16,6 +17,7 @@ from txrisk.sources.versioned import Load
 Trigger = Mapping[str, Any]
 
 _POLL_SECONDS = 0.02
+_SETTINGS_LOCK = threading.Lock()
 
 
 def every(seconds: float) -> Trigger:
@@ -48,12 +50,13 @@ def state_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
 
     Otherwise they take the session's shuffle partitions for life, and commit each of them in every batch.
     """
-    usual = shuffle_partitions(spark)
-    spark.conf.set(PARTITIONS_SETTING, min(usual, limit))
-    try:
-        yield
-    finally:
-        spark.conf.set(PARTITIONS_SETTING, usual)
+    with _SETTINGS_LOCK:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(PARTITIONS_SETTING, min(usual, limit))
+        try:
+            yield
+        finally:
+            spark.conf.set(PARTITIONS_SETTING, usual)
 
 
 def start_batches(
