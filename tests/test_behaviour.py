@@ -27,6 +27,22 @@ def test_a_history_of_equal_amounts_makes_nothing_unusual(spark):
     assert [row.record_id for row in behaviour.unusual_amount_rule(history(spark, rows)).collect()] == [8]
 
 
+def test_hopping_looks_one_strictly_earlier_row_back_for_at_most_a_minute(spark):
+    visits = [(0, "A"), (0, "B"), (60, "A"), (121, "B"), (122, None), (123, "B"), (124, "C")]
+    rows = [transaction(timestamp=(NOON + timedelta(seconds=at)).isoformat(), store=store) for at, store in visits]
+    expected = [(2, "u001", "A", 1, "B", 60), (6, "u001", "C", 5, "B", 1)]
+    assert_same_rows(behaviour.store_hopping_rule(history(spark, rows)).collect(), expected)
+
+
+def test_a_store_is_new_only_on_an_established_users_first_visit(spark):
+    visits = [*[("A", 9.0)] * 4, ("early", 2000.0), ("B", 2000.0), ("B", 2000.0), ("C", 1000.0), (None, 2000.0)]
+    rows = [
+        transaction(store=store, amount=amount, received_at=NOON + timedelta(seconds=n))
+        for n, (store, amount) in enumerate(visits)
+    ]
+    assert_same_rows(behaviour.new_store_rule(history(spark, rows)).collect(), [(5, "u001", "B", 2000.0, 5)])
+
+
 def test_context_includes_the_far_ends_but_not_the_alerts_own_instant(spark):
     day, tick = timedelta(days=1), timedelta(microseconds=1)
     shifts = [-day - tick, -day, -tick, -tick, 0 * tick, tick, day, day + tick]

@@ -52,7 +52,7 @@ def test_a_ring_is_named_after_its_first_user_by_code_point(spark):
     assert_same_rows(rings.fraud_rings(history(spark, rows)).collect(), expected)
 
 
-@pytest.mark.parametrize(("chain_length", "block_rows"), [(500, graphs.BLOCK_ROWS), (5, 4)])
+@pytest.mark.parametrize(("chain_length", "block_rows"), [(5000, graphs.BLOCK_ROWS), (5, 4), (300, 596)])
 def test_link_distance_inside_tasks_and_by_joins(spark, chain_length, block_rows):
     groups = [(f"c{n}", f"c{n + 1}") for n in range(chain_length)]
     groups += [("m2", "tie"), ("m1", "tie", "near"), ("near", "far"), ("lost", "too"), ("m3", "pair")]

@@ -4,12 +4,13 @@ Each function takes the transactions and the chargebacks that label them. Only a
 columns cross the label join, and the rows are reduced to counts straight after it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import finite, is_finite, sum_or_zero
+from txrisk.operators.frames import union_all
 from txrisk.operators.labels import with_fraud_label
 from txrisk.operators.ordered import cut_points, running_totals
 from txrisk.operators.scoring import DEFAULT_POLICY, Policy, flag_suspicious
@@ -77,6 +78,29 @@ def rule_effectiveness(transactions: DataFrame, chargebacks: DataFrame, policy:
     return patterns.agg(F.array(*verdicts).alias("rules")).select(F.inline("rules"))
 
 
+def judge_flags(
+    flags: Mapping[str, DataFrame], transactions: DataFrame, chargebacks: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """What each named set of flagged ``record_id`` values catches, and what it would add to today's alerts.
+
+    ``n_added`` counts the flagged rows that raise no alert, and ``n_added_caught`` the frauds
+    among them. A rule that flags nothing has no row.
+    """
+    flagged = union_all(rows.select(F.lit(name).alias("rule"), "record_id") for name, rows in flags.items())
+    judged = flagged.join(transactions.select("record_id", policy.is_alert().alias("is_alert")), "record_id")
+    return (
+        fraud_counts(judged, chargebacks, ["rule", "is_alert"])
+        .groupBy("rule")
+        .agg(
+            F.sum("n").alias("n_flagged"),
+            F.sum("n_fraud").alias("n_caught"),
+            _total("n", "NOT is_alert").alias("n_added"),
+            _total("n_fraud", "NOT is_alert").alias("n_added_caught"),
+        )
+        .withColumn("added_precision", F.try_divide("n_added_caught", "n_added"))
+    )
+
+
 def screen_versus_score(transactions: DataFrame, chargebacks: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Where the publisher's quick screen and the full score agree, and where the fraud lies."""
     judged = flag_suspicious(transactions).withColumn("is_alert", policy.is_alert())

@@ -18,7 +18,7 @@ from txrisk.functions.times import (
     event_time,
     from_epoch_micros,
 )
-from txrisk.operators.frames import union_all
+from txrisk.operators.frames import once, union_all
 from txrisk.operators.labels import known_frauds
 from txrisk.operators.ordered import with_earlier, with_earlier_moments
 from txrisk.operators.reports import median_amount
@@ -32,6 +32,11 @@ def _with_user(transactions: DataFrame) -> DataFrame:
     return transactions.where(F.col("user_id").isNotNull())
 
 
+def _with_second(transactions: DataFrame) -> DataFrame:
+    """The rows that have an event time, with that time as ``second`` since 1970."""
+    return transactions.withColumn("second", once(epoch_seconds(event_time()))).where(F.col("second").isNotNull())
+
+
 def _bursts(rows: DataFrame, min_count: int, span: int) -> DataFrame:
     """Slide a window over rows of ``user_id``, ``second``, ``n`` and ``largest``, and keep the full ones.
 
@@ -54,13 +59,13 @@ def velocity_rule(transactions: DataFrame, min_count: int = 5, span: int = 10 *
     Most users need one shuffle. The rows of a very busy one are first counted per second, so a
     task never holds more of them than a block has seconds.
     """
-
-    def timed(rows: DataFrame) -> DataFrame:
-        rows = rows.select("record_id", "user_id", finite("amount").alias("largest"), F.lit(1).alias("n"), second)
-        return rows.where(F.col("second").isNotNull())
-
-    owned, second = _with_user(transactions), epoch_seconds(event_time()).alias("second")
-    quiet, busy = map(timed, Spread.of(owned, ["user_id"]).split(owned))
+    owned = _with_user(transactions)
+    quiet, busy = (
+        _with_second(rows)
+        .select("record_id", "user_id", "second", finite("amount").alias("largest"))
+        .withColumn("n", F.lit(1))
+        for rows in Spread.of(owned, ["user_id"]).split(owned)
+    )
     moment = ["user_id", "second"]
     per_second = busy.groupBy(*moment).agg(F.sum("n").alias("n"), F.max("largest").alias("largest"))
     busy = lookup(busy.drop("n", "largest"), _bursts(per_second, min_count, span), moment, ["record_id"], "inner")
@@ -103,7 +108,7 @@ def split_payment_rule(transactions: DataFrame, low: float = RAISED_AMOUNT, limi
         .dropna(subset=["tx_id", "user_id", "store"])
         .select(*TRANSACTION_FIELDS)
         .distinct()
-        .withColumn("event_time", event_time())
+        .withColumn("event_time", once(event_time()))
         .where(F.col("event_time").isNotNull())
     )
     return (
@@ -120,6 +125,43 @@ def split_payment_rule(transactions: DataFrame, low: float = RAISED_AMOUNT, limi
     )
 
 
+def store_hopping_rule(transactions: DataFrame, span: int = MINUTE) -> DataFrame:
+    """Transactions made at most ``span`` seconds after the user's previous one, but in another store.
+
+    Rows need a store and an event time. The previous row is the latest strictly earlier one,
+    ties going to the highest ``record_id``.
+    """
+    visits = _with_second(transactions.dropna(subset=["user_id", "store"]))
+    visits = visits.selectExpr("record_id", "user_id", "store", "second", "struct(second, record_id, store) AS visit")
+    return (
+        with_earlier(visits, ["user_id"], "second", "record_id", maxima=["visit"])
+        .selectExpr(
+            "record_id",
+            "user_id",
+            "store",
+            "visit_before.record_id AS previous_record_id",
+            "visit_before.store AS previous_store",
+            "second - visit_before.second AS seconds_apart",
+        )
+        .where((F.col("store") != F.col("previous_store")) & (F.col("seconds_apart") <= span))
+    )
+
+
+def new_store_rule(transactions: DataFrame, min_amount: float = RAISED_AMOUNT, min_history: int = 5) -> DataFrame:
+    """Large purchases in a store that an established user had never used, as after an account takeover.
+
+    ``n_prior`` counts the user's rows that were received strictly earlier, none of them in that store.
+    """
+    owned = _with_user(transactions).withColumn("at", epoch_micros("received_at"))
+    first_visits = owned.groupBy("user_id", "store").agg(F.min("at").alias("at"))
+    large = owned.where(F.col("amount") > min_amount).select("record_id", "user_id", "store", "amount", "at")
+    debuts = lookup(large, first_visits, ["user_id", "store", "at"], ["record_id"], "inner")
+    seen = owned.select("record_id", "user_id", "at", F.lit(1).alias("seen"))
+    counted = with_earlier(seen, ["user_id"], "at", "record_id", sums=["seen"])
+    established = counted.selectExpr("record_id", "seen_before AS n_prior").where(F.col("n_prior") >= min_history)
+    return debuts.join(established, "record_id").select("record_id", "user_id", "store", "amount", "n_prior")
+
+
 def repeat_offender_rule(transactions: DataFrame, chargebacks: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each alert with its user's fraud record as it was known when the transaction arrived.
 

@@ -23,6 +23,15 @@ def as_rows(rows: Iterable[Mapping[str, Any]]) -> Column:
     return F.inline(F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in row.items())) for row in rows)))
 
 
+def once(value: Column) -> Column:
+    """A costly ``value`` for ``withColumn`` that later filters use as it is.
+
+    Spark pushes a filter below a projection by copying the projection's expressions into it, so
+    they run twice or more. It cannot push one below a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by name. A column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -1,11 +1,12 @@
 """Connected components and shortest distances, for chains of any length and hubs of any size."""
 
 import math
+from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.operators.frames import union_all
@@ -63,35 +64,42 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
 
 
 def _search_block(members: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first search from all sources of a block of whole components at once."""
-    node, names = pd.factorize(members.node, sort=True)
-    group, groups = pd.factorize(members.group)
-    unreached = len(names)
-    hops, nearest = np.zeros(len(names), np.int32), np.full(len(names), unreached)
-    sources = node[members.is_source.to_numpy()]
-    nearest[sources] = sources
-    distance = 0
-    while len(node):
-        distance += 1
-        offers = np.full(len(groups), unreached)
-        np.minimum.at(offers, group, nearest[node])
-        offered = offers[group] < unreached
-        if not offered.any():
-            break
-        fresh = offered & (nearest[node] == unreached)
-        np.minimum.at(nearest, node[fresh], offers[group[fresh]])
-        hops[node[fresh]] = distance
-        node, group = node[~offered], group[~offered]
-    found = nearest < unreached
-    return pd.DataFrame({"node": names[found], "hops": hops[found], "nearest": names[nearest[found]]})
-
-
-def _search_in_waves(members: DataFrame) -> DataFrame:
-    """The same search with one Spark step per distance, for components too large for a task."""
-    frontier = checkpoint(members.where("is_source").selectExpr("node", "0 AS hops", "node AS nearest").distinct())
+    """Breadth-first search from all rows of a block that know their ``nearest`` source, in linear time."""
+    groups_of, nodes_of = defaultdict(list), defaultdict(list)
+    for group, node in zip(members.group, members.node):
+        groups_of[node].append(group)
+        nodes_of[group].append(node)
+    # The queue stays sorted by distance and then by source, so the first to reach a node wins the tie.
+    starts = members.dropna(subset="nearest").sort_values("nearest")
+    found = {node: (0, nearest) for node, nearest in zip(starts.node, starts.nearest)}
+    queue = deque(found)
+    while queue:
+        node = queue.popleft()
+        hops, nearest = found[node]
+        for group in groups_of[node]:
+            fresh = [neighbour for neighbour in nodes_of.pop(group, ()) if neighbour not in found]
+            found.update(dict.fromkeys(fresh, (hops + 1, nearest)))
+            queue.extend(fresh)
+    return pd.DataFrame([(node, *reach) for node, reach in found.items()], columns=["node", "hops", "nearest"])
+
+
+def _search_blocks(members: DataFrame, block: Column) -> DataFrame:
+    blocks = members.select("group", "node", "nearest", block.alias("block")).groupBy("block")
+    return blocks.applyInPandas(_search_block, "node string, hops int, nearest string")
+
+
+def _search_in_waves(members: DataFrame, block_rows: int) -> DataFrame:
+    """The same search with one Spark step per distance, until what is left fits in one block.
+
+    A huge component is mostly a few steps from its hubs, so the waves rarely follow a long tail.
+    """
+    frontier = checkpoint(members.dropna(subset="nearest").selectExpr("node", "0 AS hops", "nearest").distinct())
     found = [frontier]
     waiting = members.select("group", "node")
     while not frontier.isEmpty():
+        if waiting.count() <= block_rows:
+            tail = _search_blocks(waiting.join(frontier, "node", "left"), F.lit("tail")).where("hops > 0")
+            return union_all([*found, tail.withColumn("hops", F.col("hops") + len(found) - 1)])
         touched = lookup(waiting, frontier, ["node"], ["group"], "inner")
         offers = touched.groupBy("group").agg(F.min("nearest").alias("nearest"))
         offered = checkpoint(lookup(waiting, offers, ["group"], ["node"]))
@@ -114,13 +122,13 @@ def nearest_sources(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFra
     of a group are neighbours. Components of up to ``block_rows`` rows are packed into blocks and
     searched inside tasks, however long their chains. Larger ones are searched by joins.
     """
+    members = members.withColumn("nearest", F.when(F.col("is_source"), F.col("node")))
     sizes = checkpoint(members.groupBy("component").agg(F.count("*").alias("size")))
     n_rows, largest = sizes.agg(F.sum("size"), F.max("size")).first()
     waves = []
     if largest and largest > block_rows:
         members = checkpoint(lookup(members, sizes, ["component"], ["group", "node"]))
-        waves.append(_search_in_waves(members.where(F.col("size") > block_rows)))
+        waves.append(_search_in_waves(members.where(F.col("size") > block_rows), block_rows))
         members = members.where(F.col("size") <= block_rows)
     n_blocks = max(shuffle_partitions(members.sparkSession), math.ceil((n_rows or 0) / block_rows))
-    blocks = members.groupBy(F.pmod(F.xxhash64("component"), F.lit(n_blocks)))
-    return union_all([blocks.applyInPandas(_search_block, "node string, hops int, nearest string"), *waves])
+    return union_all([_search_blocks(members, F.pmod(F.xxhash64("component"), F.lit(n_blocks))), *waves])

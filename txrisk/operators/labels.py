@@ -1,12 +1,17 @@
 """Fraud labels: a transaction is fraud if any chargeback names its ``record_id``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import finite, sum_or_zero
-from txrisk.functions.times import month_of
+from txrisk.functions.times import DAY, month_of, seconds
+from txrisk.operators.frames import as_rows
 from txrisk.operators.scoring import DEFAULT_POLICY, Policy
 
+MATURITY_DAYS = (7, 14, 30, 60, 90)
+
 
 def known_frauds(chargebacks: DataFrame) -> DataFrame:
     """One row per disputed ``record_id``, with ``known_at``, the time of its first dispute."""
@@ -48,3 +53,21 @@ def chargeback_losses(transactions: DataFrame, chargebacks: DataFrame, policy: P
             sum_or_zero("claimed").alias("claimed_total"),
         )
     )
+
+
+def chargeback_maturity(
+    transactions: DataFrame, chargebacks: DataFrame, waits: Sequence[int] = MATURITY_DAYS
+) -> DataFrame:
+    """Per month of arrival and number of ``days``, how many of its frauds were disputed within that time.
+
+    It tells how long to wait before a month's labels can be trusted for training or backtests.
+    Frauds that are still to be reported are unknown, so recent months look more complete than they are.
+    """
+    frauds = transactions.select("record_id", "received_at").join(known_frauds(chargebacks), "record_id")
+    known = {days: F.count_if(F.col("known_at") <= F.col("received_at") + seconds(days * DAY)) for days in waits}
+    return (
+        frauds.groupBy(month_of("received_at").alias("received_month"))
+        .agg(F.count("*").alias("n_fraud"), *(count.alias(f"within_{days}") for days, count in known.items()))
+        .select("*", as_rows({"days": days, "n_known": F.col(f"within_{days}")} for days in waits))
+        .selectExpr("received_month", "days", "n_fraud", "n_known", "n_known / n_fraud AS known_share")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.numbers import clamp, is_finite, round_money
 from txrisk.functions.text import clean_label
 from txrisk.functions.times import event_time
-from txrisk.operators.frames import union_all
+from txrisk.operators.frames import once, union_all
 from txrisk.operators.ordered import SLICE, cut_points, with_slice
 from txrisk.operators.scoring import DEFAULT_POLICY, Policy
 from txrisk.operators.skew import Spread
@@ -152,7 +152,7 @@ def night_rule_clock_check(transactions: DataFrame, policy: Policy = DEFAULT_POL
     """Per store: how often ``hour`` disagrees with the event time, and the alerts this hides or causes."""
     judged = (
         transactions.withColumns({"sent_hour": F.col("hour"), "alert_as_sent": policy.is_alert()})
-        .withColumn("hour", F.hour(event_time()))
+        .withColumn("hour", once(F.hour(event_time())))
         .where(F.col("hour").isNotNull())
         .withColumn("alert_by_clock", policy.is_alert())
     )

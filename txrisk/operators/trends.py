@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import finite, is_finite, sum_or_zero
 from txrisk.functions.times import HOUR, day_of, event_time, month_of, seconds_between
+from txrisk.operators.frames import once
 from txrisk.operators.ordered import cut_points, exact_quantiles, running_totals
 from txrisk.operators.scoring import DEFAULT_POLICY, HIGH_AMOUNT, Policy
 
@@ -47,10 +48,10 @@ def alert_rate_cube(
 def daily_store_alert_trend(alerts: DataFrame, days: int = 7, min_alerts: int = 5, factor: int = 3) -> DataFrame:
     """Alerts per store and event day against the daily mean of the ``days`` before, with spikes marked."""
     daily = (
-        alerts.where(F.col("store").isNotNull())
-        .groupBy("store", day_of(event_time()).alias("event_day"))
+        alerts.select("store", once(day_of(event_time())).alias("event_day"))
+        .dropna()
+        .groupBy("store", "event_day")
         .agg(F.count("*").alias("n_alerts"))
-        .where(F.col("event_day").isNotNull())
     )
     before = Window.partitionBy("store").orderBy(F.unix_date("event_day")).rangeBetween(-days, -1)
     return daily.withColumn("earlier", F.coalesce(F.sum("n_alerts").over(before), F.lit(0))).selectExpr(
@@ -65,7 +66,7 @@ def daily_store_alert_trend(alerts: DataFrame, days: int = 7, min_alerts: int =
 def alert_latency(alerts: DataFrame, late_after: int = HOUR) -> DataFrame:
     """Per processing day, the delay in seconds from event time to processing, with exact percentiles."""
     delay = seconds_between(event_time(), "processed_at").cast("double")
-    delays = alerts.select(day_of("processed_at").alias("processed_day"), delay.alias("delay")).dropna()
+    delays = alerts.select(day_of("processed_at").alias("processed_day"), once(delay).alias("delay")).dropna()
     counts = delays.groupBy("processed_day").agg(
         F.count("*").alias("n_alerts"),
         F.expr("count_if(delay < 0) AS n_early"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.operators import backtests, labels, rule_tables
+from txrisk.operators import backtests, behaviour, labels, rule_tables
 from txrisk.sources.tables import read_tables
 
 
@@ -31,6 +31,18 @@ def candidate_rule_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.candidate_rule_search(*read_tables(spark, data_dir, "tx_history", "chargebacks"))
 
 
+def behaviour_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much fraud each behaviour rule would add to today's alerts, and at what cost in reviews."""
+    history, chargebacks = read_tables(spark, data_dir, "tx_history", "chargebacks")
+    rules = (
+        behaviour.velocity_rule,
+        behaviour.unusual_amount_rule,
+        behaviour.store_hopping_rule,
+        behaviour.new_store_rule,
+    )
+    return backtests.judge_flags({rule.__name__: rule(history) for rule in rules}, history, chargebacks)
+
+
 def policy_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many transactions and frauds each candidate policy would move between risk levels."""
     return rule_tables.policy_change_impact(*read_tables(spark, data_dir, "tx_history", "risk_rules", "chargebacks"))
@@ -39,3 +51,8 @@ def policy_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def chargeback_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money claimed back per month and category, split by whether the rules had raised an alert."""
     return labels.chargeback_losses(*read_tables(spark, data_dir, "tx_history", "chargebacks"))
+
+
+def chargeback_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each month's frauds were disputed, and so how long its labels take to become complete."""
+    return labels.chargeback_maturity(*read_tables(spark, data_dir, "tx_history", "chargebacks"))

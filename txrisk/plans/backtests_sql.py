@@ -1,5 +1,6 @@
 """DuckDB statements of the plans in :mod:`txrisk.plans.backtests`."""
 
+from txrisk.plans import behaviour_sql
 from txrisk.plans.shared_sql import FINITE_AMOUNT, HISTORY, LABELLED_HISTORY, RULE_FIRES, level
 
 _RULES = {
@@ -71,3 +72,21 @@ SELECT date_trunc('month', reported_at)::DATE AS reported_month, category,
        coalesce(sum(claimed_amount) FILTER (isfinite(claimed_amount)), 0) AS claimed_total
 FROM (SELECT DISTINCT * FROM chargebacks) c LEFT JOIN {HISTORY} t ON t.record_id = c.record_id
 GROUP BY 1, 2, 3"""
+
+BEHAVIOUR_RULE_BACKTEST = f"""
+SELECT rule, count(*) AS n_flagged, count(*) FILTER (is_fraud) AS n_caught, count(*) FILTER (risk_score < 3) AS n_added,
+       count(*) FILTER (is_fraud AND risk_score < 3) AS n_added_caught,
+       n_added_caught / nullif(n_added, 0) AS added_precision
+FROM (
+    SELECT 'velocity_rule' AS rule, record_id FROM ({behaviour_sql.VELOCITY_RULE})
+    UNION ALL SELECT 'unusual_amount_rule', record_id FROM ({behaviour_sql.UNUSUAL_AMOUNT_RULE})
+    UNION ALL SELECT 'store_hopping_rule', record_id FROM ({behaviour_sql.STORE_HOPPING_RULE})
+    UNION ALL SELECT 'new_store_rule', record_id FROM ({behaviour_sql.NEW_STORE_RULE}))
+JOIN {LABELLED_HISTORY} USING (record_id) GROUP BY rule"""
+
+CHARGEBACK_MATURITY = """
+SELECT date_trunc('month', received_at)::DATE AS received_month, days, count(DISTINCT record_id) AS n_fraud,
+       count(DISTINCT record_id) FILTER (reported_at <= received_at + to_days(days)) AS n_known,
+       n_known / n_fraud AS known_share
+FROM (SELECT *, unnest([7, 14, 30, 60, 90]) AS days FROM tx_history JOIN chargebacks USING (record_id))
+GROUP BY received_month, days"""

@@ -21,6 +21,16 @@ def split_payment_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.split_payment_rule(read_table(spark, data_dir, "tx_history"))
 
 
+def store_hopping_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions made within a minute of the same user's previous one, but in another store."""
+    return behaviour.store_hopping_rule(read_table(spark, data_dir, "tx_history"))
+
+
+def new_store_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases above 1000 in a store that a user with five or more earlier transactions had never used."""
+    return behaviour.new_store_rule(read_table(spark, data_dir, "tx_history"))
+
+
 def repeat_offender_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert with its user's fraud record as it was known at the time."""
     return behaviour.repeat_offender_rule(*read_tables(spark, data_dir, "tx_history", "chargebacks"))

@@ -32,6 +32,21 @@ WHERE amount > 1000 AND amount <= 3000 AND tx_id IS NOT NULL AND user_id IS NOT
   AND store IS NOT NULL AND event_time IS NOT NULL
 GROUP BY 1, 2, 3 HAVING count(*) >= 2 AND sum(round(amount * 100)) > 300000"""
 
+STORE_HOPPING_RULE = f"""
+SELECT record_id, user_id, store, previous.record_id AS previous_record_id, previous.store AS previous_store,
+       date_diff('second', previous.event_time, event_time) AS seconds_apart
+FROM (
+    SELECT *, max(struct_pack(event_time, record_id, store)) OVER earlier AS previous
+    FROM {HISTORY} WHERE user_id IS NOT NULL AND store IS NOT NULL AND event_time IS NOT NULL
+    WINDOW earlier AS (PARTITION BY user_id ORDER BY event_time RANGE UNBOUNDED PRECEDING EXCLUDE GROUP))
+WHERE previous.store != store AND seconds_apart <= 60"""
+
+NEW_STORE_RULE = """
+SELECT record_id, user_id, store, amount, rank() OVER (PARTITION BY user_id ORDER BY received_at) - 1 AS n_prior
+FROM tx_history WHERE user_id IS NOT NULL
+QUALIFY rank() OVER (PARTITION BY user_id, store ORDER BY received_at) = 1
+    AND store IS NOT NULL AND amount > 1000 AND n_prior >= 5"""
+
 REPEAT_OFFENDER_RULE = f"""
 WITH known AS (
     SELECT user_id, min(reported_at) AS known_at

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.operators.frames import union_all
+from txrisk.operators.frames import once, union_all
 from txrisk.operators.messages import first_problem, parse_transactions
 from txrisk.schema import ACCEPTED_MESSAGE, MESSAGE, POSITION_FIELDS, QUARANTINED_MESSAGE, TRANSACTION_FIELDS
 from txrisk.streaming.runner import AT_ONCE, Trigger, fan_out, start_parquet
 
 
 def _judged(messages: DataFrame) -> DataFrame:
-    return parse_transactions(messages, MESSAGE.fieldNames()).withColumn("problem", first_problem())
+    return parse_transactions(messages, MESSAGE.fieldNames()).withColumn("problem", once(first_problem()))
 
 
 def start_accepted(messages: DataFrame, folder: str, progress: str, trigger: Trigger = AT_ONCE) -> StreamingQuery:
