@@ -50,7 +50,7 @@ def test_a_single_file_may_have_any_name_and_a_byte_order_mark(spark, tmp_path):
 def test_splitting_agrees_with_pythons_csv_reader_on_random_text(spark):
     rng = random.Random(11)
     pieces = ["a", "ż", " ", ",", ",", '"', '""', '"x,\ny"', "\n", "\n", "\r\n", "\\"]
-    texts = ["tx_id,user_id,store\n" + "".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(1500)]
+    texts = ["tx_id,user_id,store\n" + "".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(5000)]
     expected = []
     for place, text in enumerate(texts):
         # A sentinel line is read as a row of its own unless a quote is still open.

@@ -8,6 +8,7 @@ import pytest
 from txrisk.jobs import backfill
 from txrisk.operators.scoring import raise_alerts
 from txrisk.plans import catalog
+from txrisk.sources.synthetic import synthetic_transactions
 from txrisk.sources.tables import read_table
 from txrisk.sources.versioned import VersionedTable
 from txrisk.streaming.scoring import stream_alerts
@@ -55,6 +56,13 @@ def test_a_message_is_parsed_once_however_it_is_filtered(spark, shop_data, expla
     assert columns_read(plan) == {"value"}
 
 
+def test_scoring_generated_rows_does_not_draw_them_again(spark, explain, configure):
+    configure({"spark.sql.codegen.fallback": "false"})
+    alerts = raise_alerts(synthetic_transactions(spark, 1000))
+    assert explain(alerts).count("COS(") == 1
+    assert alerts.collect()
+
+
 def test_a_file_is_split_once(spark, shop_data, explain):
     plan = explain(PLANS["load_alert_folder"](spark, shop_data).where("amount > 0"))
     assert plan.count("regexp_extract_all(file_text") == 1

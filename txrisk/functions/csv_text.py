@@ -9,15 +9,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_BARE_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
 # A quote opens only at the start of a cell. One that is never closed swallows the rest of the file.
-_CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_BARE_TEXT}'
-_CLOSED_CELL = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_BARE_TEXT}'
+_QUOTED = rf'"{_INSIDE_QUOTES}"?+'
+_RECORD = rf'(?:{_QUOTED})?+(?:[^"\r\n]++|(?<=,){_QUOTED}|"|\r(?!\n))*+'
+_CELL = rf"(?:{_QUOTED})?+[^,]*+"
+_CLOSED_CELL = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 
 
 def split_records(text: Column) -> Column:
     """The records of a file, header first. Blank lines are left out; quoted line breaks stay."""
-    return F.regexp_extract_all(text, F.lit(rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"), 0)
+    return F.regexp_extract_all(text, F.lit(rf"(?!\r?\n|\z){_RECORD}"), 0)
 
 
 def has_unclosed_quote(records: Column) -> Column:

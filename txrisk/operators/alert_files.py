@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.csv_text import has_unclosed_quote, split_cells, split_records, unquote
 from txrisk.functions.numbers import plain_number, whole_number
-from txrisk.functions.text import empty_to_null
 from txrisk.functions.times import event_time, processing_time
 from txrisk.operators.frames import union_all
 from txrisk.schema import ALERT_FIELDS
@@ -79,18 +78,22 @@ def alert_file_count(files: DataFrame) -> DataFrame:
     return files.agg(F.count_if("is_data_file").alias("n_files"))
 
 
+def _cell_text(cell: Column) -> Column:
+    return F.when((cell != "") & (cell != '""'), unquote(cell))
+
+
 def load_stored_alerts(files: DataFrame) -> DataFrame:
     """:func:`load_alerts` with ``timestamp`` left as text, which is how the alert log keeps it."""
     usable = _split_files(files.where("is_data_file")).where("status = 'ok'")
     places = [f"int(array_position(header, '{name}')) - 1 AS {name}" for name in ALERT_FIELDS]
-    cells = (
+    # One lambda reads all cells. A copy per column would make the generated method too long for the JIT compiler.
+    texts = F.transform("rows", lambda cells: F.transform(cells, _cell_text))
+    alerts = (
         usable.selectExpr("file_path", "rows", *places)
-        .select("file_path", *ALERT_FIELDS, F.explode("rows").alias("cells"))
+        .select("file_path", *ALERT_FIELDS, F.explode(texts).alias("cells"))
         .selectExpr("file_path", *(f"get(cells, {name}) AS {name}" for name in ALERT_FIELDS))
     )
-    text = cells.withColumns({name: unquote(F.col(name)) for name in ALERT_FIELDS})
-    text = text.withColumns({name: empty_to_null(name) for name in ALERT_FIELDS})
-    return coerce_numbers(text).withColumn("processed_at", processing_time())
+    return coerce_numbers(alerts).withColumn("processed_at", processing_time())
 
 
 def load_alerts(files: DataFrame) -> DataFrame:

@@ -44,7 +44,10 @@ def compile_policies(rules: DataFrame, max_rules: int = MAX_COMPILED_RULES) -> d
 
 
 def _scores_by_expression(transactions: DataFrame, policies: dict[str, Policy], keep: Sequence[str]) -> DataFrame:
-    scores = [F.struct(F.lit(name), policy.risk_score(), policy.triggered_rules()) for name, policy in policies.items()]
+    scores = [
+        F.struct(F.lit(name), policy.risk_score(), F.when(policy.is_alert(), policy.triggered_rules()))
+        for name, policy in policies.items()
+    ]
     return transactions.select("record_id", *keep, F.array(*scores).cast(_SCORES_TYPE).alias("scores"))
 
 
@@ -79,7 +82,10 @@ def _scores_by_join(transactions: DataFrame, rules: DataFrame, keep: Sequence[st
 def policy_scores(
     transactions: DataFrame, rules: DataFrame, keep: Sequence[str] = (), max_compiled: int = MAX_COMPILED_RULES
 ) -> DataFrame:
-    """``record_id``, ``keep`` and an array ``scores`` with the score and fired labels under every policy."""
+    """``record_id``, ``keep`` and an array ``scores`` with the score under every policy.
+
+    Only an alert is sure to have its ``triggered_rules``, since joining labels costs more than scoring.
+    """
     policies = compile_policies(rules, max_compiled)
     if policies is None:
         return _scores_by_join(transactions, rules, keep)

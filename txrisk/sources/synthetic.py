@@ -15,6 +15,7 @@ from txrisk.functions.draws import RandomDraws
 from txrisk.functions.numbers import clamp, round_money
 from txrisk.functions.text import format_ids
 from txrisk.functions.times import compose_timestamp, day_of, utc_wall_time
+from txrisk.operators.frames import once
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ def draw_transactions(
         .withColumn("tx_no", draw.integer("tx", *shop.tx_numbers))
         .withColumn("user_no", draw.integer("user", *shop.user_numbers))
         .withColumns({"amount": amount, "hour": hour})
-        .withColumn("amount", round_money("amount"))
+        .withColumn("amount", once(round_money("amount")))
     )
     return drawn.select(
         *format_ids("tx_no", "user_no"),
