@@ -83,6 +83,15 @@ def test_written_files_are_read_correctly_by_other_tools(spark, tmp_path):
         assert [row.store for row in read_back.orderBy("hour").collect()] == [store or None for store in stores]
 
 
+def test_any_text_survives_the_round_trip(spark, tmp_path):
+    rng = random.Random(3)
+    pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "\0", "#", "\ufeff", "\u2028", "😀", "null"]
+    rows = [alert(hour=n, tx_id="".join(rng.choices(pieces, k=1 + n % 4))) for n in range(2000)] + [{}]
+    alert_csv.write_alerts_csv(alert_log(spark, rows), str(tmp_path))
+    read_back = alert_csv.read_alerts(spark, str(tmp_path), STORED_ALERT)
+    assert dict(read_back.select("hour", "tx_id").collect()) == {row.get("hour"): row.get("tx_id") for row in rows}
+
+
 def test_the_strict_reader_refuses_another_layout(spark, tmp_path):
     write_files(tmp_path, {"part-0.csv": csv_text([alert()], sorted(ALERT_FIELDS))})
     with pytest.raises(Exception, match="header|FAILED_READ_FILE"):

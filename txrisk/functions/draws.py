@@ -51,4 +51,4 @@ def may_win(ticket: Column, n_winners: int, n_rows: Column | int) -> Column:
     Filtering by it leaves a bounded number of rows to sort. The chance that it lets fewer than
     ``n_winners`` through is below 1e-40.
     """
-    return ticket * n_rows < 4 * n_winners + 200
+    return ticket * n_rows < n_winners + 20 * math.sqrt(n_winners) + 200

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txrisk.operators import reports
 from txrisk.operators.alert_files import load_alerts
 from txrisk.operators.frames import as_rows
-from txrisk.session import checkpoint, snapshot
+from txrisk.session import checkpoint, in_parallel, snapshot
 from txrisk.sources.alert_folder import read_alert_files
 from txrisk.sources.versioned import VersionedTable
 
@@ -44,12 +44,14 @@ def build_dashboard(files: DataFrame) -> Dashboard:
 
 def publish_dashboard(dashboard: Dashboard, output: str) -> Dashboard:
     """Store each panel as a versioned table below ``output``, and return them as stored."""
-    stored = {}
-    for name, rows in dashboard._asdict().items():
-        table = VersionedTable(rows.sparkSession, f"{output}/{name}")
-        table.replace(rows)
-        stored[name] = table.read()
-    return Dashboard(**stored)
+    spark = dashboard.panels.sparkSession
+
+    def publish(name: str) -> DataFrame:
+        table = VersionedTable(spark, f"{output}/{name}")
+        table.replace(getattr(dashboard, name))
+        return table.read()
+
+    return Dashboard(*in_parallel(spark, publish, Dashboard._fields))
 
 
 def refresh_dashboard(spark: SparkSession, alert_folder: str, output: str) -> Dashboard:

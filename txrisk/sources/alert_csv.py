@@ -15,6 +15,8 @@ _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

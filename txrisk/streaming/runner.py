@@ -1,7 +1,6 @@
 """Starting and supervising streaming queries."""
 
 import threading
-import time
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -16,7 +15,7 @@ from txrisk.sources.versioned import Load
 
 Trigger = Mapping[str, Any]
 
-_POLL_SECONDS = 0.02
+_POLL_SECONDS = 0.25
 _SETTINGS_LOCK = threading.Lock()
 
 
@@ -111,12 +110,13 @@ def await_outputs(queries: StreamingQuery | Sequence[StreamingQuery], trigger: T
     needed = len(queries) if trigger.get("availableNow") else 1
     try:
         while True:
-            ended = [query for query in queries if not query.isActive]
-            for query in ended:
-                query.awaitTermination()
-            if len(ended) >= needed:
+            running = [query for query in queries if query.isActive]
+            for query in queries:
+                if query not in running:
+                    query.awaitTermination()
+            if len(queries) - len(running) >= needed:
                 return
-            time.sleep(_POLL_SECONDS)
+            running[0].awaitTermination(_POLL_SECONDS)
     finally:
         for query in queries:
             query.stop()
