@@ -3,6 +3,9 @@
 The three runs of a query go side by side, because each alone leaves most cores idle.
 """
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.compare import assert_matches_sql, statements
@@ -33,5 +36,7 @@ def test_plan_without_sql_runs_on_awkward_and_on_no_data(spark, awkward_data, em
     assert len(full.collect()) >= max(len(empty.collect()), 1)
 
 
-def test_every_plan_says_what_it_does():
-    assert all(plan.__doc__ for plan in PLANS.values())
+def test_every_plan_says_what_it_does_and_is_documented_in_the_same_words():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    lines = dict(re.findall(r"^\| `(\w+)` \| (.+) \|$", documented, re.MULTILINE))
+    assert lines == {name: plan.__doc__.replace("``", "`") for name, plan in PLANS.items()}

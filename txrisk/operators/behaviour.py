@@ -152,14 +152,17 @@ def new_store_rule(transactions: DataFrame, min_amount: float = RAISED_AMOUNT, m
 
     ``n_prior`` counts the user's rows that were received strictly earlier, none of them in that store.
     """
-    owned = _with_user(transactions).withColumn("at", epoch_micros("received_at"))
+    owned = _with_user(transactions).withColumns({"at": epoch_micros("received_at"), "seen": F.lit(1)})
+    large = F.when(F.col("amount") > min_amount, F.struct("store", "amount")).alias("large")
+    timeline = owned.select("record_id", "user_id", "at", "seen", large)
+    candidates = checkpoint(
+        with_earlier(timeline, ["user_id"], "at", "record_id", sums=["seen"])
+        .where(F.col("large").isNotNull() & (F.col("seen_before") >= min_history))
+        .selectExpr("record_id", "user_id", "at", "large.*", "seen_before AS n_prior")
+    )
     first_visits = owned.groupBy("user_id", "store").agg(F.min("at").alias("at"))
-    large = owned.where(F.col("amount") > min_amount).select("record_id", "user_id", "store", "amount", "at")
-    debuts = lookup(large, first_visits, ["user_id", "store", "at"], ["record_id"], "inner")
-    seen = owned.select("record_id", "user_id", "at", F.lit(1).alias("seen"))
-    counted = with_earlier(seen, ["user_id"], "at", "record_id", sums=["seen"])
-    established = counted.selectExpr("record_id", "seen_before AS n_prior").where(F.col("n_prior") >= min_history)
-    return debuts.join(established, "record_id").select("record_id", "user_id", "store", "amount", "n_prior")
+    debuts = lookup(candidates, first_visits, ["user_id", "store", "at"], ["record_id"], "inner")
+    return debuts.select("record_id", "user_id", "store", "amount", "n_prior")
 
 
 def repeat_offender_rule(transactions: DataFrame, chargebacks: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
