@@ -14,7 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from txrisk.operators.skew import SALT, Spread, salt_of
+from txrisk.operators.skew import SALT, Spread, few_tasks, salt_of
 from txrisk.session import checkpoint
 
 SLICE = "_slice"
@@ -230,4 +230,5 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, has_c
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, name: str) -> DataFrame:
     """The first ``limit`` rows, numbered from 1. Each task keeps a heap; nothing is fully sorted."""
-    return rows.orderBy(*order).limit(limit).select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
+    first = few_tasks(rows).orderBy(*order).limit(limit)
+    return first.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")

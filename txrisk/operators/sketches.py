@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import is_finite
 from txrisk.functions.times import day_of
-from txrisk.session import parallelism
-
-
-def _few_tasks(rows: DataFrame) -> DataFrame:
-    """Let each task sketch many splits, so the sketches to merge grow with the cluster and not with the data."""
-    return rows.coalesce(parallelism(rows.sparkSession))
+from txrisk.operators.skew import few_tasks
 
 
 def approx_amount_quantiles(
@@ -20,7 +15,7 @@ def approx_amount_quantiles(
 ) -> DataFrame:
     """Percentiles of each category's amounts. Each is a real amount, off by about n/``accuracy`` ranks at most."""
     return (
-        _few_tasks(transactions.where(is_finite("amount") & F.col("category").isNotNull()))
+        few_tasks(transactions.where(is_finite("amount") & F.col("category").isNotNull()))
         .groupBy("category")
         .agg(
             F.count("*").alias("n_amounts"),
@@ -37,7 +32,7 @@ def approx_alerted_users(alerts: DataFrame, days: int = 7, precision: int = 15)
     A week is the union of its daily sketches. The default precision has a standard error of 0.6%.
     """
     daily = (
-        _few_tasks(alerts.dropna(subset=["user_id", "processed_at"]))
+        few_tasks(alerts.dropna(subset=["user_id", "processed_at"]))
         .groupBy(day_of("processed_at").alias("processed_day"))
         # The sketch ignores empty text, which is a user id like any other, so it is given hashes.
         .agg(F.count("*").alias("n_alerts"), F.hll_sketch_agg(F.xxhash64("user_id"), precision).alias("users"))
@@ -65,7 +60,7 @@ def frequent_alert_users(alerts: DataFrame, share: float = 0.005, tracked: int =
         raise ValueError(f"A sketch of {tracked} users cannot resolve a share of {share}.")
     candidates = min(tracked, int(2 / cut))
     return (
-        _few_tasks(alerts.where(F.col("user_id").isNotNull()))
+        few_tasks(alerts.where(F.col("user_id").isNotNull()))
         .agg(F.expr(f"approx_top_k(user_id, {candidates}, {tracked}) AS leaders"), F.count("*").alias("n_total"))
         .select(F.inline("leaders").alias("user_id", "est_alerts"), "n_total")
         .where(F.col("est_alerts") >= F.col("n_total") * cut)

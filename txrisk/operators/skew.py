@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.session import shuffle_partitions
+from txrisk.session import parallelism, shuffle_partitions
 
 SALT = "_salt"
 BROADCAST_ROWS = 100_000
@@ -65,6 +65,14 @@ class Spread:
         return rows.where(~self.is_large()), rows.where(self.is_large())
 
 
+def few_tasks(rows: DataFrame) -> DataFrame:
+    """Let each task read many splits, for work in which every task hands one summary to a single merger.
+
+    The summaries to merge then grow with the cluster and not with the data.
+    """
+    return rows.coalesce(parallelism(rows.sparkSession))
+
+
 def salt_of(rows: DataFrame, spread_by: Sequence[Column | str]) -> Column:
     """A repeatable number that spreads the rows of one key over all shuffle partitions."""
     return F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
