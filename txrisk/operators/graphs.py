@@ -18,7 +18,7 @@ ship_by_value(__name__)
 BLOCK_ROWS = 500_000
 
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+def lowest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
     """For nodes numbered from 0 and edges between them, the lowest node that each can reach."""
     root = np.arange(n_nodes)
     while (root[left] != root[right]).any():
@@ -38,12 +38,12 @@ def _collapse_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
     ends = pd.DataFrame({"node": pd.concat([edges.a, edges.b]), "rank": pd.concat([edges.rank_a, edges.rank_b])})
     nodes = ends.drop_duplicates("node").sort_values("rank", ignore_index=True)
     numbers = pd.Index(nodes.node)
-    roots = nodes.iloc[_lowest_connected(numbers.get_indexer(edges.a), numbers.get_indexer(edges.b), len(nodes))]
+    roots = nodes.iloc[lowest_connected(numbers.get_indexer(edges.a), numbers.get_indexer(edges.b), len(nodes))]
     yield pd.DataFrame({"node": nodes.node, "root": roots.node.to_numpy(), "rank": roots["rank"].to_numpy()})
 
 
 def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
-    """For the text columns ``a`` and ``b``: each ``node`` with a ``root`` that its whole component shares.
+    """For the non-null columns ``a`` and ``b``: each ``node`` with a ``root`` that its whole component shares.
 
     Each task collapses the edges it holds into stars. A node that several tasks saw ties their
     roots together, and those ties form a smaller graph that is solved the same way. Roots are
@@ -52,7 +52,8 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     """
     ranked = edges.select("a", "b", *(F.xxhash64(F.lit(depth), end).alias(f"rank_{end}") for end in "ab"))
     ranked = ranked.withColumn("anchor", F.least("rank_a", "rank_b")).hint("rebalance", "anchor")
-    stars = checkpoint(ranked.mapInPandas(_collapse_partition, "node string, root string, rank long"))
+    kind = edges.schema["a"].dataType.simpleString()
+    stars = checkpoint(ranked.mapInPandas(_collapse_partition, f"node {kind}, root {kind}, rank long"))
     roots = stars.groupBy("node").agg(F.min_by("root", F.struct("rank", "root")).alias("root"))
     # A node appears at most once per task, so this join has no hot key.
     ties = stars.join(roots.toDF("node", "a"), "node").selectExpr("a", "root AS b").where("a != b").distinct()
