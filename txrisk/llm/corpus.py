@@ -38,6 +38,24 @@ def valid_text(text: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def window_starts(items: Column, width: Column | int) -> Column:
+    """The positions, from 1, at which ``width`` consecutive elements of an array begin."""
+    last = F.size(items) - width + 1
+    return F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+
+
+def covered_positions(ranges: Column) -> Column:
+    """Every position inside any of an array of ``first`` to ``last`` ranges, ascending and once each."""
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(ranges, lambda each: F.sequence(each.first, each.last)))))
+
+
+def merged_spans(positions: Column) -> Column:
+    """Ascending positions as the fewest ``first`` to ``last`` spans."""
+    firsts = F.array_except(positions, F.transform(positions, lambda position: position + 1))
+    lasts = F.array_except(positions, F.transform(positions, lambda position: position - 1))
+    return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("first"), last.alias("last")))
+
+
 def value_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array without nulls, and the bounds of its values in them."""
     values = values.cast(pa.large_binary())

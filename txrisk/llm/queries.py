@@ -8,8 +8,13 @@ do so in a new folder inside ``spark.checkpoint.dir``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.llm.decontamination import find_overlaps
+from txrisk.llm.embeddings import group_near_vectors
+from txrisk.llm.language import LanguageModel, identify_languages
+from txrisk.llm.line_dedup import remove_repeated_lines
 from txrisk.llm.packing import cut_into_pieces, pack_pieces
 from txrisk.llm.sharding import assign_shards, shard_of
+from txrisk.llm.simhash import group_near_copies
 from txrisk.llm.token_counts import count_tokens
 from txrisk.llm.tokenizer import Tokenizer
 from txrisk.llm.training_shards import write_training_shards
@@ -45,11 +50,35 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without later occurrences of any three lines, and the spans of lines that went."""
+    return remove_repeated_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language and the language spans of every document. A third are held out of training, to judge it by."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    docs = read_corpus_table(spark, data_dir).select("doc_id", held_out.alias("held_out"), "text", "lang")
+    model = LanguageModel.fit(docs.where(~F.col("held_out")))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "spans")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence and offset of every piece of every document, in as few 2048-token sequences as were found."""
     return packing_plan(read_corpus_table(spark, data_dir))
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint of 3-word shingles, and its group of fingerprints linked within 3 bits."""
+    grouped = group_near_copies(read_corpus_table(spark, data_dir), shingle_words=3, radius=3)
+    return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of others with its label and a cosine of 0.98 or more, and its group."""
+    return group_near_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of every document, and whether it exceeds 512 tokens. The cache starts empty."""
     cache = scratch_folder(spark, "token-counts")
@@ -80,3 +109,16 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     law, grown = F.lit("key").alias("law"), shard_of("doc_id", N_SHARDS + 1).alias("grown_shard")
     return assign_shards(sizes, "doc_id", N_SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in 13-word benchmark windows, from which items, and the verdict."""
+    overlaps = find_overlaps(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    return overlaps.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )

@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 from txrisk.llm.corpus import binary_values, slices, valid_text, value_bytes
 from txrisk.llm.tokenizer import SLICE_BYTES, Tokenizer, terminated_ids
+from txrisk.operators.frames import once
 from txrisk.session import scratch_folder, ship_by_value
 from txrisk.sources.folders import Folders
 
 ship_by_value(__name__)
 
+_DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FEISTEL_ROUNDS = 6
 # The finaliser of SplitMix64: the shift and the multiplier of each step.
 _MIXING = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
@@ -78,6 +80,10 @@ class Manifest:
         """The bytes of one sequence."""
         return self.sequence_length * np.dtype(self.dtype).itemsize
 
+    @property
+    def n_shards(self) -> int:
+        return -(-self.n_sequences // self.sequences_per_shard)
+
 
 def _shard_path(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:06d}.bin"
@@ -131,11 +137,11 @@ def _assign_slots(staged: DataFrame, manifest: Manifest) -> DataFrame:
     # One row per input partition, which Spark itself already keeps track of in one process.
     offsets = F.broadcast(staged.groupBy("stream").count().select("stream", before.alias("before")))
     numbered = staged.join(offsets, "stream").withColumn("sequence", F.col("before") + F.col("place"))
-    return numbered.select(slot_of("sequence").alias("slot"), "sequence", "n_tokens", "doc_ids", "ids")
+    return numbered.select(once(slot_of("sequence")).alias("slot"), "sequence", "n_tokens", "doc_ids", "ids")
 
 
-def _write_ranges(slotted: DataFrame, folder: str, manifest: Manifest) -> DataFrame:
-    """Give each range of slots to a task that streams it into its shard, and return the index."""
+def _write_ranges(slotted: DataFrame, folder: str, manifest: Manifest, shards: range) -> DataFrame:
+    """Give the slots of each of the ``shards`` to a task that streams them into its file, and return the index."""
     per_shard = manifest.sequences_per_shard
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,8 +160,8 @@ def _write_ranges(slotted: DataFrame, folder: str, manifest: Manifest) -> DataFr
                     yield pa.record_batch({**place, **origin, "ids_crc32": checksums})
             system.move(draft, _shard_path(base, shard))
 
-    n_shards = max(1, -(-manifest.n_sequences // per_shard))
-    ranges = slotted.repartitionById(n_shards, F.expr(f"CAST(slot div {per_shard} AS int)"))
+    shard = F.expr(f"CAST(slot div {per_shard} AS int)")
+    ranges = slotted.where(shard.between(shards.start, shards.stop - 1)).repartitionById(len(shards), shard)
     return ranges.sortWithinPartitions("slot").mapInArrow(write, _INDEX)
 
 
@@ -167,6 +173,7 @@ def write_training_shards(
     end_id: int,
     sequence_length: int = 2048,
     sequences_per_shard: int = 8192,
+    waves: int = 3,
 ) -> DataFrame:
     """Write all documents to the new ``folder`` in the order that ``key`` picks, and return the index.
 
@@ -175,10 +182,12 @@ def write_training_shards(
     Ids take two bytes if the vocabulary allows, else four. ``folder`` is an absolute path or a URI
     that both Spark and PyArrow can write to.
 
-    Texts are encoded once and kept in the shared folder, so a lost executor costs only a retry. The
-    same input partitions and key give the same bytes. Every row is written, repeated or not, as its
-    ids and ``end_id``; a null text is empty and a null id is listed as null. Other columns are
-    ignored. An empty table gives a manifest and no shard.
+    Texts are encoded once and kept in the shared folder, so a lost executor costs only a retry. Shards
+    are written in ``waves``, so the executors' disks hold only that fraction of the tokens at a time.
+    The same input partitions and key give the same bytes.
+
+    Every row is written, repeated or not, as its ids and ``end_id``; a null text is empty and a null
+    id is listed as null. Other columns are ignored. An empty table gives a manifest and no shard.
     """
     spark, folder = docs.sparkSession, folder.rstrip("/")
     if Folders(spark).exists(folder):
@@ -187,10 +196,16 @@ def write_training_shards(
     stage = scratch_folder(spark, "sequences")
     cut = _cut_sequences(docs, tokenizer, sequence_length, end_id, dtype)
     cut.write.options(compression="zstd", **{"parquet.block.size": 32 * 2**20}).parquet(stage)
-    staged = spark.read.schema(_STAGED).parquet(stage)
+    writer = spark.newSession()
+    writer.conf.set(_DROP_FINISHED_SHUFFLES, "true")
+    staged = writer.read.schema(_STAGED).parquet(stage)
 
     manifest = Manifest(staged.count(), sequence_length, sequences_per_shard, dtype, end_id, key, tokenizer.digest)
-    _write_ranges(_assign_slots(staged, manifest), folder, manifest).write.parquet(f"{folder}/index")
+    shards = range(max(1, manifest.n_shards))
+    per_wave = -(-len(shards) // waves)
+    for first in shards[::per_wave]:
+        index = _write_ranges(_assign_slots(staged, manifest), folder, manifest, shards[first : first + per_wave])
+        index.write.mode("append").parquet(f"{folder}/index")
     Folders(spark).create_text(f"{folder}/manifest.json", json.dumps(asdict(manifest)))
     return read_index(spark, folder)
 
@@ -206,7 +221,7 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     with system.open_input_stream(f"{base}/manifest.json") as file:
         manifest = Manifest(**json.loads(file.read()))
     per_shard = manifest.sequences_per_shard
-    for shard in range(first_slot // per_shard, -(-manifest.n_sequences // per_shard)):
+    for shard in range(first_slot // per_shard, manifest.n_shards):
         with system.open_input_file(_shard_path(base, shard)) as file:
             file.seek(min(file.size(), max(0, first_slot - shard * per_shard) * manifest.stride))
             while sequence := file.read(manifest.stride):
