@@ -1,5 +1,6 @@
 import json
 import math
+import random
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
@@ -35,6 +36,14 @@ PAYLOADS = [
     (b'{"tx_id": ["a"], "amount": "Infinity"}', NOTHING),
     (b'{"tx_id": "[a]", "amount": -1e999}', ("[a]", -math.inf, None)),
     (b'{"tx_id": "odzie\\u017c \\ud83d\\ude00"}', ("odzież 😀", None, None)),
+    (b'{"tx_id":"a","amount":5000,"hour":1},"x":1', NOTHING),
+    (b'{"tx_id":"a"},"_body":{"tx_id":"b"}', NOTHING),
+    (b'{"tx_id":"a","amount":5000,"hour":1},"_whole":true} junk', NOTHING),
+    (b'{"tx_id":"a"},{"seal":true}] junk', NOTHING),
+    (b'{"tx_id":"[outlet]","meta":{"tx_id":{"id":1}}}', ("[outlet]", None, None)),
+    (b'{"tx_\\u0069d":true}', NOTHING),
+    (b'{"amount":Infinity,"hour":1}', (None, None, 1)),
+    (b'{"tx_id":NaN}', ("NaN", None, None)),
 ]
 
 
@@ -44,6 +53,36 @@ def test_bad_input_nulls_a_field_or_a_row_and_never_fails(spark):
     assert_same_rows(parsed.collect(), [(place, *fields) for place, (_, fields) in enumerate(PAYLOADS)])
 
 
+def read_with_python(text: str) -> tuple:
+    """The tx_id, amount and hour of a message, by the documented rules."""
+    try:
+        fields = json.loads(text, parse_constant=lambda word: math.nan if word == "NaN" else None)
+    except ValueError:
+        return NOTHING
+    tx_id, amount, hour = map(fields.get, ("tx_id", "amount", "hour")) if isinstance(fields, dict) else NOTHING
+    return (
+        tx_id if type(tx_id) is str else json.dumps(tx_id) if type(tx_id) in (int, float) else None,
+        float(amount) if type(amount) in (int, float) or amount == "NaN" else None,
+        hour if type(hour) is int and abs(hour) < 2**31 else None,
+    )
+
+
+def test_random_payloads_agree_with_pythons_json(spark):
+    rng = random.Random(4)
+    values = [7, -3, 2.5, 2**40, math.nan, math.inf, True, None, [1], {"tx_id": [], "hour": 1}, "", "7", "NaN"]
+    values += ["Infinity", "true", "[a]", "{", '"NaN"', ":x:", "a\\", "ż"]
+    texts = []
+    for _ in range(5000):
+        keys = rng.sample(["tx_id", "amount", "hour", "Amount", "meta", ":tx_id"], rng.randrange(5))
+        text = json.dumps({key: rng.choice(values) for key in keys}, indent=rng.choice([None, 1]))
+        cut = rng.randrange(len(text) + 1)
+        damaged = [text[:cut], text[cut:], f"[{text}]", f"{text},{text}", text + rng.choice('],}" x')]
+        texts.append(rng.choice(damaged) if rng.random() < 0.4 else text)
+    rows = frame(spark, [message(place, text.encode()) for place, text in enumerate(texts)], MESSAGE)
+    parsed = messages.parse_transactions(rows, ["offset_no"]).select("offset_no", "tx_id", "amount", "hour")
+    assert_same_rows(parsed.collect(), [(place, *read_with_python(text)) for place, text in enumerate(texts)])
+
+
 def test_encoding_gives_strict_json_that_parses_back(spark):
     rows = [transaction(store=text) for text in [*ODD_TEXTS, '"amount":"Infinity"', "{", "true"]]
     rows += [transaction(amount=amount, store='"amount":"Infinity"') for amount in ODD_AMOUNTS]

@@ -1,16 +1,23 @@
 """Transactions to and from JSON messages. The only thing asked of a source is a binary ``value``."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, MapType, StringType, StructField, StructType
 
 from txrisk.functions.numbers import as_column, is_finite
 from txrisk.functions.times import event_time
+from txrisk.operators.frames import let, once
 from txrisk.schema import TRANSACTION, TRANSACTION_FIELDS
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_BARE_TOKEN = r"([-+.\w]++)"
+_TEXT_FIELDS = [field.name for field in TRANSACTION if isinstance(field.dataType, StringType)]
+_RAW_OBJECT = MapType(StringType(), StringType())
+# A key that no sender can know.
+_SEAL = f"seal_{secrets.token_hex(12)}"
 
 
 def decode_payload(value: Column | str = "value") -> Column:
@@ -18,34 +25,67 @@ def decode_payload(value: Column | str = "value") -> Column:
     return as_column(value).cast("string")
 
 
-def _parse_whole(text: Column, body: DataType) -> Column:
-    """A generator of one row: ``_body``, and ``_whole`` if the text is exactly one JSON value.
+def _parse_sealed(text: Column, element: StructType | MapType) -> Column:
+    """The text, parsed as the first element of an array whose second is an object with the seal as its key.
 
-    ``from_json`` ignores whatever follows the first value, so the text is put in an envelope
-    whose last field is only reached if nothing does. The generator keeps later filters from
-    being pushed below the parse, where each would parse the message again.
+    ``from_json`` ignores whatever follows the first value. Here the seal comes second only if nothing does.
     """
-    envelope = StructType([StructField("_body", body), StructField("_whole", BooleanType())])
-    wrapped = F.concat(F.lit('{"_body":'), text, F.lit(',"_whole":true}'))
-    return F.inline(F.array(F.from_json(wrapped, envelope, {"allowSingleQuotes": "false"})))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":true}}]'))
+    return F.from_json(wrapped, ArrayType(element), {"allowSingleQuotes": "false"})
 
 
-def _checked_field(field: StructField) -> str:
-    """SQL for one parsed field, null where Spark's parser is more lenient than the schema.
+def raw_values(text: Column) -> Column:
+    """The top-level values of a valid JSON object as they were written, for :func:`raw_value`."""
+    return F.from_json(F.regexp_replace(text, f"{_JSON_STRING}|{_BARE_TOKEN}", '"$2:$1"'), _RAW_OBJECT)
 
-    The parser turns booleans, objects and arrays into text, and the word "Infinity" into a
-    number. The raw message is consulted only when the parsed value looks like one of those.
+
+def raw_value(values: Column, key: str) -> Column:
+    """The last value of ``key``: ``:text`` for a string, ``token:`` for a number or word, null if it is absent."""
+    return F.try_element_at(F.filter(F.map_entries(values), lambda entry: entry.key == f":{key}"), F.lit(-1))["value"]
+
+
+def _is_doubtful(name: str) -> str:
+    """SQL for whether Spark's parser, which is more lenient than the schema, may have let a value through.
+
+    It turns booleans, objects, arrays and words such as NaN into text, and the word Infinity into a number.
     """
-    value = f"_body.{field.name}"
-    raw_starts_with = rf"""_text RLIKE r'"{field.name}"\s*:\s*"""
-    if field.name == "amount":
-        mistyped = f"""abs({value}) = double('Infinity') AND {raw_starts_with}"'"""
-    elif isinstance(field.dataType, StringType):
-        mistyped = f"({value} IN ('true', 'false') OR startswith({value}, '[') OR startswith({value}, '{{'))"
-        mistyped += rf" AND {raw_starts_with}[tf\[{{]'"
-    else:
-        mistyped = "false"
-    return f"CASE WHEN {mistyped} THEN NULL WHEN _whole THEN {value} END AS {field.name}"
+    value = f"_body.{name}"
+    if name == "amount":
+        return f"abs({value}) = double('Infinity')"
+    starts = " OR ".join(f"startswith({value}, '{start}')" for start in ("[", "{", '"'))
+    return f"({value} IN ('true', 'false') OR {starts})"
+
+
+def _corrected(name: str, raw: Column) -> Column:
+    """A doubtful field, judged by how it was written."""
+    parsed, is_number = F.col(f"_body.{name}"), raw.rlike(r"\A(?:-?\d|NaN:)")
+    if name == "amount":
+        return F.when(is_number, parsed)
+    return F.when(raw.startswith(":"), parsed).when(is_number, F.btrim(raw, F.lit(":")))
+
+
+def parse_objects(texts: DataFrame, text: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`parse_transactions` for any ``text``, with ``is_object`` to tell whether it is one whole object."""
+    checked = ["amount", *_TEXT_FIELDS]
+    element = StructType([*TRANSACTION, StructField(_SEAL, BooleanType())])
+    body = F.expr(f"if(size(_parsed) = 2 AND get(_parsed, 1).{_SEAL}, get(_parsed, 0), NULL)")
+    corrections = let(
+        raw_values(F.col("_text")),
+        lambda values: F.struct(*(_corrected(name, raw_value(values, name)).alias(name) for name in checked)),
+    )
+    fields = {name: f"if({_is_doubtful(name)}, _corrected.{name}, _body.{name})" for name in checked}
+    # The generators keep later filters from being pushed below the parse, where each would parse the message again.
+    return (
+        texts.select(*keep, text.alias("_text"))
+        .withColumn("_parsed", once(_parse_sealed(F.col("_text"), element)))
+        .withColumn("_body", body)
+        .withColumn("_corrected", once(F.when(F.expr(" OR ".join(map(_is_doubtful, checked))), corrections)))
+        .selectExpr(
+            *keep,
+            *(f"{fields.get(name, f'_body.{name}')} AS {name}" for name in TRANSACTION_FIELDS),
+            "_body IS NOT NULL AS is_object",
+        )
+    )
 
 
 def parse_transactions(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -53,13 +93,9 @@ def parse_transactions(messages: DataFrame, keep: Sequence[str] = ()) -> DataFra
 
     Bad input never fails the job. An absent or mistyped field is null and leaves the others
     intact, a number in a text field becomes text, and anything but one whole object gives
-    eight nulls.
+    eight nulls. Only a message with a doubtful value is parsed a second time.
     """
-    return (
-        messages.select(*keep, decode_payload().alias("_text"))
-        .select("*", _parse_whole(F.col("_text"), TRANSACTION))
-        .selectExpr(*keep, *map(_checked_field, TRANSACTION))
-    )
+    return parse_objects(messages, decode_payload(), keep).drop("is_object")
 
 
 def encode_transactions(transactions: DataFrame) -> DataFrame:
@@ -96,7 +132,12 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     # Messages come in few shapes, so they are counted per shape before the keys are spread out.
     shapes = (
-        messages.select("appended_at", _parse_whole(marked, MapType(StringType(), StringType())))
+        messages.select("appended_at", once(_parse_sealed(marked, _RAW_OBJECT)).alias("_parsed"))
+        .selectExpr(
+            "appended_at",
+            "get(_parsed, 0) AS _body",
+            f"size(_parsed) = 2 AND map_contains_key(get(_parsed, 1), '{_SEAL}') AS _whole",
+        )
         .selectExpr(
             "if(_whole, map_keys(_body), NULL) AS keys",
             f"if(_whole, transform(map_values(_body), v -> {type_name}), NULL) AS types",
