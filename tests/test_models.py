@@ -87,6 +87,23 @@ def test_a_restarted_stream_keeps_its_first_model(spark, backtest, tmp_path):
     assert 1 >= scores[0] > scores[1] >= 0
 
 
+@pytest.mark.parametrize("broadcast_rows", [100_000, 0])
+def test_a_fraud_heavy_store_far_down_the_ranking_raises_its_scores(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(features, "BROADCAST_ROWS", broadcast_rows)
+    rows = [transaction(store="small")] * 25 + [transaction(store=f"s{n % 1000}") for n in range(30_000)]
+    trained = forest.train_forest(
+        history(spark, rows), disputes(spark, [*range(25), *range(25, 30_000, 97)]), forest.ForestSettings(24, 6, 0.0)
+    )
+    trained.save(str(tmp_path / "model"))
+    asked, topic = [transaction(store="small"), transaction(store="s500")], Inbox(spark, tmp_path / "topic")
+    topic.add(*(message(offset, fields) for offset, fields in enumerate(asked)))
+    folders = (str(tmp_path / name) for name in ("model", "scores", "progress"))
+    await_outputs(model_scores.start_model_scores(topic.stream(), *folders, UNTIL_DRAINED))
+    streamed = model_scores.read_model_scores(spark, str(tmp_path / "scores")).orderBy("offset_no").collect()
+    small, usual = (row.fraud_probability for row in trained.score(history(spark, asked)).orderBy("record_id").collect())
+    assert [row.fraud_probability for row in streamed] == [small, usual] and small > 10 * usual
+
+
 def test_stream_scores_single_out_large_night_purchases(spark, shop_data):
     scores = streams.stream_model_scores(spark, shop_data)
     rows = scoring.parse_messages(spark, shop_data).join(scores, ["partition_no", "offset_no"], "left")

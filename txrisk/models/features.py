@@ -5,15 +5,16 @@ and frauds per combination of inputs. That is the only pass over the table, and
 cells hardly grows with it.
 """
 
-import math
+from dataclasses import dataclass
 
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators.frames import as_rows
 from txrisk.operators.labels import with_fraud_label
-from txrisk.operators.scoring import DEFAULT_POLICY, HIGH_AMOUNT, sql_text
+from txrisk.operators.scoring import DEFAULT_POLICY, HIGH_AMOUNT
+from txrisk.operators.skew import BROADCAST_ROWS
 from txrisk.session import checkpoint
 
 TEXT_INPUTS = ("category", "store", "payment_method")
@@ -26,7 +27,8 @@ _NUMERIC_INPUTS = {
 }
 INPUTS = (*_NUMERIC_INPUTS, *TEXT_INPUTS)
 
-_VOCABULARY = 200
+_INPUT_COLUMNS = [f"input_{name}" for name in INPUTS]
+_BOOTSTRAP_SHARES = 16
 _PRIOR_ROWS = 200
 _ODDS_STEP = 0.25
 _EXAMPLES_PER_TASK = 10_000
@@ -53,67 +55,91 @@ def training_cells(transactions: DataFrame, chargebacks: DataFrame, period: Colu
     return checkpoint(cells.select("period", "amount", "hour", *TEXT_INPUTS, "n", "n_fraud"))
 
 
-def _frequent_values(cells: DataFrame) -> list[Row]:
-    """The counts of each text input's most frequent values, in a fixed order."""
-    place = F.row_number().over(Window.partitionBy("input").orderBy(F.desc("n"), "value"))
-    frequent = (
-        cells.select(as_rows({"input": name, "value": F.col(name)} for name in TEXT_INPUTS), "n", "n_fraud")
-        .where(F.col("value").isNotNull())
-        .groupBy("input", "value")
-        .agg(*_summed_counts())
-        .withColumn("place", place)
-        .where(F.col("place") <= _VOCABULARY)
-    )
-    return sorted(frequent.collect(), key=lambda row: row.place)
+@dataclass(frozen=True)
+class Encoder:
+    """Turns a transaction into ``features``.
 
+    ``shifts`` tells how much a text value shifts the log odds of fraud, in coarse ``steps``. Every
+    value of the training data is judged, and the table holds all that shift them at all. Values that
+    are null or not in it say nothing, and map to 0.
+    """
 
-def _text_encoders(cells: DataFrame) -> dict[str, str]:
-    """SQL that maps each text input to how much it shifts the log odds of fraud, in coarse steps.
+    shifts: DataFrame
+    n_shifts: int
+
+    @classmethod
+    def fit(cls, cells: DataFrame) -> "Encoder":
+        """Rates are pulled towards the overall rate, so rare values say little."""
+        n, n_fraud = (total or 0 for total in cells.agg(*_summed_counts()).first())
+        prior = (n_fraud + 1) / (n + 2)
+        rate = (F.col("n_fraud") + _PRIOR_ROWS * prior) / (F.col("n") + _PRIOR_ROWS)
+        steps = F.rint(F.log(rate / (1 - rate) * ((1 - prior) / prior)) / _ODDS_STEP).cast("int")
+        shifts = checkpoint(
+            cells.select(as_rows({"input": name, "value": F.col(name)} for name in TEXT_INPUTS), "n", "n_fraud")
+            .where(F.col("value").isNotNull())
+            .groupBy("input", "value")
+            .agg(*_summed_counts())
+            .select(F.xxhash64("input", "value").alias("value_hash"), steps.alias("steps"))
+            .where("steps != 0")
+        )
+        return cls(shifts, shifts.count())
 
-    Rates are pulled towards the overall rate, so rare values say little. Values that are null,
-    unseen or outside the vocabulary say nothing and map to 0.
-    """
-    n, n_fraud = (total or 0 for total in cells.agg(*_summed_counts()).first())
-    prior = (n_fraud + 1) / (n + 2)
-    entries = {name: [] for name in TEXT_INPUTS}
-    for row in _frequent_values(cells):
-        rate = (row.n_fraud + _PRIOR_ROWS * prior) / (row.n + _PRIOR_ROWS)
-        if steps := round(math.log(rate / (1 - rate) * (1 - prior) / prior) / _ODDS_STEP):
-            entries[row.input].append(f"{sql_text(row.value)}, {steps}")
-    return {
-        name: f"coalesce(try_element_at(map({', '.join(pairs)}), {name}), 0)" if pairs else "0"
-        for name, pairs in entries.items()
-    }
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Encoder":
+        shifts = spark.read.parquet(path)
+        return cls(shifts, shifts.count())
+
+    def save(self, path: str) -> None:
+        self.shifts.write.parquet(path)
+
+    def inputs(self, rows: DataFrame) -> DataFrame:
+        """Add a number per input to a table or stream. A large table of shifts is left to Spark's skew join."""
+        shifts = F.broadcast(self.shifts) if self.n_shifts <= BROADCAST_ROWS else self.shifts
+        for name in TEXT_INPUTS:
+            is_value = F.xxhash64(F.lit(name), name) == F.col("_hash")
+            rows = rows.join(shifts.toDF("_hash", "_steps"), is_value, "left")
+            rows = rows.withColumn(f"input_{name}", F.coalesce("_steps", F.lit(0))).drop("_hash", "_steps")
+        return rows.withColumns({f"input_{name}": F.expr(sql) for name, sql in _NUMERIC_INPUTS.items()})
+
+    def features(self, rows: DataFrame) -> DataFrame:
+        return _assembled(self.inputs(rows))
+
+
+def _assembled(inputs: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=_INPUT_COLUMNS, outputCol="features").transform(inputs)
 
 
 class TrainingSet:
-    """Cells as weighted MLlib ``examples``, with the ``stages`` that prepare any transaction in the same way."""
+    """Cells as weighted MLlib ``examples``, with the ``encoder`` that prepares any transaction in the same way."""
 
     def __init__(self, cells: DataFrame):
-        inputs = {f"input_{name}": sql for name, sql in {**_NUMERIC_INPUTS, **_text_encoders(cells)}.items()}
-        selected = ", ".join(f"{sql} AS {name}" for name, sql in inputs.items())
-        self._inputs = list(inputs)
-        self._encoder = SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__")
-        self._assembler = VectorAssembler(inputCols=self._inputs, outputCol="features")
-        self.stages = [self._encoder, self._assembler]
+        self.encoder = Encoder.fit(cells)
         self.examples = self._examples(cells)
 
     def features(self, cells: DataFrame) -> DataFrame:
         """Other cells as the trees see them: ``features``, ``n`` and ``n_fraud``."""
-        return self._assembler.transform(self._encoded(cells))
+        return _assembled(self._encoded(cells))
 
     def _encoded(self, cells: DataFrame) -> DataFrame:
         """Cells that the trees cannot tell apart are merged."""
-        return self._encoder.transform(cells).groupBy(*self._inputs).agg(*_summed_counts())
+        return self.encoder.inputs(cells).groupBy(*_INPUT_COLUMNS).agg(*_summed_counts())
 
     def _examples(self, cells: DataFrame) -> DataFrame:
+        """The bootstrap draws examples, so a cell is split into shares: a tree cannot then miss a full one."""
         outcomes = [{"label": 1.0, "weight": F.col("n_fraud")}, {"label": 0.0, "weight": F.expr("n - n_fraud")}]
-        examples = checkpoint(self._encoded(cells).select(*self._inputs, as_rows(outcomes)).where("weight > 0"))
+        n_shares = F.least("weight", F.lit(_BOOTSTRAP_SHARES))
+        examples = checkpoint(
+            self._encoded(cells)
+            .select(*_INPUT_COLUMNS, as_rows(outcomes))
+            .where("weight > 0")
+            .withColumn("share", F.explode(F.sequence(F.lit(1), n_shares)))
+            .withColumn("weight", F.col("weight") / n_shares)
+        )
         n_examples = examples.count()
-        keys = [*self._inputs, "label"]
+        keys = [*_INPUT_COLUMNS, "label", "share"]
         if not n_examples:
             # With nothing to learn from, one honest example gives a model that always answers 0.
             examples = cells.sparkSession.range(1).selectExpr(*(f"0D AS {key}" for key in keys), "1L AS weight")
         # A fixed layout makes the bootstrap, and so the model, the same on every run.
         examples = examples.repartition(1 + n_examples // _EXAMPLES_PER_TASK, *keys).sortWithinPartitions(*keys)
-        return checkpoint(self._assembler.transform(examples).withMetadata("label", _TWO_CLASSES))
+        return checkpoint(_assembled(examples).withMetadata("label", _TWO_CLASSES))

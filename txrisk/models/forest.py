@@ -4,15 +4,14 @@ import json
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.times import wall_time
 from txrisk.models.evaluation import area_under_roc
-from txrisk.models.features import INPUTS, TrainingSet, training_cells
+from txrisk.models.features import INPUTS, Encoder, TrainingSet, training_cells
 from txrisk.operators.frames import as_rows
 from txrisk.operators.labels import with_fraud_label
 from txrisk.operators.scoring import DEFAULT_POLICY
@@ -40,7 +39,8 @@ def fraud_probability() -> Column:
 class FraudForest:
     """A trained forest together with its input preparation."""
 
-    pipeline: PipelineModel
+    encoder: Encoder
+    trees: RandomForestClassificationModel
 
     @classmethod
     def train(cls, training: TrainingSet, settings: ForestSettings = DEFAULT_FOREST) -> "FraudForest":
@@ -57,23 +57,21 @@ class FraudForest:
             seed=settings.seed,
         )
         # A copy leaves out the training summary, which holds the session and cannot always be sent to tasks.
-        return cls(PipelineModel([*training.stages, forest.fit(training.examples).copy()]))
+        return cls(training.encoder, forest.fit(training.examples).copy())
 
     @classmethod
-    def load(cls, path: str) -> "FraudForest":
-        return cls(PipelineModel.load(path))
-
-    @property
-    def trees(self) -> RandomForestClassificationModel:
-        return self.pipeline.stages[-1]
+    def load(cls, spark: SparkSession, path: str) -> "FraudForest":
+        return cls(Encoder.load(spark, f"{path}/shifts"), RandomForestClassificationModel.load(f"{path}/trees"))
 
     def save(self, path: str) -> None:
         """Save to a new folder. A saved model is never replaced, because streams may be using it."""
-        self.pipeline.save(path)
+        self.encoder.save(f"{path}/shifts")
+        self.trees.save(f"{path}/trees")
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add ``fraud_probability`` to a table or stream. Nulls and unseen values are welcome."""
-        return self.pipeline.transform(transactions).select(*transactions.columns, fraud_probability())
+        scored = self.trees.transform(self.encoder.features(transactions))
+        return scored.select(*transactions.columns, fraud_probability())
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the impurity that the trees remove."""

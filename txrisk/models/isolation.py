@@ -19,10 +19,14 @@ from txrisk.functions.draws import RandomDraws, may_win
 from txrisk.functions.numbers import clamp, is_finite
 from txrisk.operators.ordered import number_rows
 from txrisk.operators.scoring import rule_electronics
-from txrisk.session import checkpoint
+from txrisk.session import checkpoint, ship_by_value
+
+ship_by_value(__name__)
 
 _Leaf = tuple[np.ndarray, np.ndarray, float]
+_LEAF = "tree int, low array<double>, high array<double>, length double"
 _IS_WHOLE = (False, True, True)
+_ENTRANTS_PER_WINNER = 16
 
 
 def _inputs() -> list[Column]:
@@ -54,6 +58,23 @@ def _grow(
     yield from _grow(rows[~below], np.where(on_axis, cut, low), high, depth + 1, limit, rng)
 
 
+def _contenders(transactions: DataFrame, n_rows: int, n_trees: int, size: int, seed: int) -> DataFrame:
+    """For each ``tree``, the rows whose ``ticket`` may be among its ``size`` lowest.
+
+    A row of a large table enters the lottery of one random tree. In a small one it enters several,
+    so that every tree has plenty to draw from.
+    """
+    n_entries = min(n_trees, math.ceil(_ENTRANTS_PER_WINNER * n_trees * size / n_rows))
+    first_tree = RandomDraws(F.col("record_id"), seed).integer("tree", 0, n_trees - 1)
+    ticket = RandomDraws(F.struct("record_id", "tree"), seed).uniform("ticket")
+    return (
+        transactions.withColumn("entry", F.explode(F.sequence(F.lit(0), F.lit(n_entries - 1))))
+        .withColumn("tree", (first_tree + F.col("entry")) % n_trees)
+        .select("tree", ticket.alias("ticket"), F.array(*_inputs()).alias("inputs"))
+        .where(may_win(F.col("ticket"), size, n_rows * n_entries // n_trees))
+    )
+
+
 @dataclass(frozen=True)
 class IsolationForest:
     """The cuts of all trees along each input, and the score of every cell between them."""
@@ -63,21 +84,25 @@ class IsolationForest:
 
     @classmethod
     def fit(cls, transactions: DataFrame, n_trees: int = 100, tree_rows: int = 256, seed: int = 0) -> "IsolationForest":
-        """Fit on rows drawn by a hash of ``record_id``, so the forest is the same on every run."""
-        ticket, wanted = RandomDraws(F.col("record_id"), seed).uniform("isolation"), n_trees * tree_rows
-        contenders = transactions.where(may_win(ticket, wanted, transactions.count()))
-        drawn = contenders.orderBy(ticket, "record_id").limit(wanted).select(*_inputs())
-        pool = drawn.toArrow().to_pandas().to_numpy(float)
-        if len(pool) < 2:
+        """Grow each tree in a task, from its own draw of ``tree_rows`` rows of the whole table.
+
+        Draws follow a hash of ``record_id``, so the forest is the same on every run.
+        """
+        n_rows = transactions.count()
+        if n_rows < 2:
             return cls([np.empty(0)] * len(_IS_WHOLE), np.full((1,) * len(_IS_WHOLE), 0.5))
-        rng, size = np.random.default_rng(seed), min(tree_rows, len(pool))
-        everywhere, max_depth = np.full(len(_IS_WHOLE), np.inf), math.ceil(math.log2(size))
-        leaves = [
-            leaf
-            for _ in range(n_trees)
-            for leaf in _grow(rng.choice(pool, size, replace=False), -everywhere, everywhere, 0, max_depth, rng)
-        ]
-        lows, highs, lengths = map(np.array, zip(*leaves))
+        size = min(tree_rows, n_rows)
+
+        def grow(contenders: pd.DataFrame) -> pd.DataFrame:
+            tree, everywhere = int(contenders.tree.iloc[0]), np.full(len(_IS_WHOLE), np.inf)
+            rows = np.stack(contenders.sort_values("ticket").inputs[:size])
+            rng = np.random.default_rng([seed, tree])
+            leaves = _grow(rows, -everywhere, everywhere, 0, math.ceil(math.log2(size)), rng)
+            return pd.DataFrame((tree, *leaf) for leaf in leaves)
+
+        grown = _contenders(transactions, n_rows, n_trees, size, seed).groupBy("tree").applyInPandas(grow, _LEAF)
+        leaves = grown.toArrow().sort_by("tree").to_pydict()
+        lows, highs, lengths = (np.array(leaves[name]) for name in ("low", "high", "length"))
         cuts = [np.unique(column[np.isfinite(column)]) for column in highs.T]
         starts = np.column_stack([np.searchsorted(c, low, side="right") for c, low in zip(cuts, lows.T)])
         ends = np.column_stack([np.searchsorted(c, high) + 1 for c, high in zip(cuts, highs.T)])
@@ -116,9 +141,14 @@ def _in_top_share(scored: DataFrame, one_in: int) -> Column:
     return (F.col("anomaly_score") > cutoff) | ((F.col("anomaly_score") == cutoff) & (F.col("record_id") <= last_id))
 
 
-def isolation_forest_scores(transactions: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
-    """``anomaly_score`` and ``is_anomaly`` for each transaction with a finite amount and an hour."""
+def isolation_forest_scores(
+    transactions: DataFrame, one_in: int = 10, n_trees: int = 100, tree_rows: int = 256, seed: int = 0
+) -> DataFrame:
+    """``anomaly_score`` and ``is_anomaly`` for each transaction with a finite amount and an hour.
+
+    The forest has ``n_trees`` trees, each grown from ``tree_rows`` random rows, as the method prescribes.
+    """
     usable = transactions.where(is_finite("amount") & F.col("hour").isNotNull())
-    forest = IsolationForest.fit(usable, seed=seed)
+    forest = IsolationForest.fit(usable, n_trees, tree_rows, seed)
     scored = checkpoint(usable.select("record_id", forest.anomaly_score().alias("anomaly_score")))
     return scored.withColumn("is_anomaly", _in_top_share(scored, one_in))

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from txrisk.functions.times import month_of
 from txrisk.models.evaluation import area_under_roc
 from txrisk.models.features import TrainingSet, training_cells
-from txrisk.models.forest import ForestSettings, FraudForest, fraud_probability
+from txrisk.models.forest import DEFAULT_FOREST, ForestSettings, FraudForest, fraud_probability
 from txrisk.operators.frames import empty_frame, union_all
 from txrisk.session import checkpoint, in_parallel
 
@@ -77,8 +77,8 @@ def _importances(spark: SparkSession, forests: Mapping[_Trial, FraudForest]) ->
 def select_forest(
     transactions: DataFrame,
     chargebacks: DataFrame,
-    sizes: Sequence[int] = (8, 24),
-    depths: Sequence[int] = (4, 8),
+    sizes: Sequence[int] = (8, DEFAULT_FOREST.num_trees),
+    depths: Sequence[int] = (4, DEFAULT_FOREST.max_depth, 8),
     n_folds: int = 2,
 ) -> DataFrame:
     """Validate every size and depth on each of the last ``n_folds`` months.
@@ -101,3 +101,9 @@ def select_forest(
     trials = list(starmap(_Trial, product(sizes, depths, months)))
     forests = dict(zip(trials, in_parallel(spark, train, trials)))
     return _validation(forests, folds).join(_importances(spark, forests), list(_CANDIDATE))
+
+
+def best_settings(report: DataFrame) -> ForestSettings:
+    """The winner of :func:`select_forest`, or the default forest if nothing could be validated."""
+    best = report.where("is_best").first()
+    return ForestSettings(best.num_trees, best.max_depth) if best else DEFAULT_FOREST

@@ -24,7 +24,7 @@ def start_model_scores(
     pin = f"{progress}/model-path"
     if not folders.exists(pin):
         folders.create_text(pin, model)
-    forest = FraudForest.load(folders.read_text(pin))
+    forest = FraudForest.load(messages.sparkSession, folders.read_text(pin))
     scores = forest.score(parse_transactions(messages, POSITION_FIELDS)).select(*POSITION_FIELDS, "fraud_probability")
     return start_parquet(scores, "model-scores", folder, progress, trigger)
 
