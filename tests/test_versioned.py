@@ -57,6 +57,33 @@ def test_a_table_needs_none_of_its_unused_paths(spark, table, rows):
     assert dict(table.read().collect()) == {MONDAY: 22, TUESDAY: 13}
 
 
+def test_dates_beyond_pythons_range_are_partitions_like_any_other(spark, table):
+    days = spark.sql("SELECT day, 1L AS n FROM VALUES DATE'0000-12-31', DATE'+10000-01-01' AS days(day)")
+    for _ in range(2):
+        table.merge(days, add_up)
+    assert dict(table.read().selectExpr("string(day)", "n").collect()) == {"0000-12-31": 2, "+10000-01-01": 2}
+
+
+def test_many_small_appends_keep_few_folders_and_leave_a_large_one_alone(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.append(spark.range(100_000).coalesce(1))
+    large = table.read().inputFiles()
+    for _ in range(20):
+        table.append(spark.range(1).coalesce(1))
+    files = table.read().inputFiles()
+    assert table.read().count() == 100_020 and large[0] in files and len(files) <= 9
+
+
+def test_the_current_version_is_found_without_a_listing_and_despite_a_bad_hint(table, rows, monkeypatch):
+    for n in range(3):
+        table.replace(rows((MONDAY, n)))
+    for hint in ("", "99", "1"):
+        Folders(table.spark).write_text(f"{table.path}/_latest", hint)
+        assert dict(table.read().collect()) == {MONDAY: 2}
+    monkeypatch.delattr(Folders, "names")
+    assert dict(table.read().collect()) == {MONDAY: 2}
+
+
 def test_a_load_is_applied_once(table, rows):
     for load in (Load("a", 0), Load("a", 1), Load("a", 1), Load("a", 0), Load("b", 0)):
         table.append(rows((MONDAY, 1)), load)

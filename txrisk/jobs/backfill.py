@@ -33,5 +33,6 @@ def backfill_alerts(
     dated = transactions.withColumn("received_day", day_of("received_at"))
     alerts = raise_alerts(dated, policy, keep=["record_id", "received_day"])
     stored = VersionedTable(transactions.sparkSession, table, partition_by="received_day")
-    stored.replace(alerts.select(*_COLUMNS), lambda day: (first_day or date.min) <= day <= (last_day or date.max))
+    first, last = (first_day or date.min).isoformat(), (last_day or date.max).isoformat()
+    stored.replace(alerts.select(*_COLUMNS), lambda day: first <= day <= last)
     return stored.read()

@@ -1,7 +1,9 @@
 """File operations on any storage that Spark can reach, for markers and other small files."""
 
+import re
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +27,31 @@ class Folders:
         system, location = self._locate(path)
         return system.isFile(location)
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, as Spark's file sources report it."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
+    def for_executors(self, path: str) -> tuple[fs.FileSystem, str]:
+        """The same place as a PyArrow file system and a path in it, for tasks that open files themselves."""
+        system, location = self._locate(path)
+        uri = system.makeQualified(location).toUri().toASCIIString()
+        return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+
+    def has_commit_log(self, folder: str) -> bool:
+        """Whether a stream's file sink writes to the folder. Spark then reads only the files in its log."""
+        return self.exists(f"{folder}/_spark_metadata")
+
+    def make(self, folder: str) -> None:
+        system, location = self._locate(folder)
+        system.mkdirs(location)
+
+    def publish(self, draft: str, path: str) -> None:
+        """Give a finished draft its name in one step. It never replaces what is there."""
+        system, location = self._locate(path)
+        if system.exists(location) or not system.rename(self._path_class(draft), location):
+            raise FileExistsError(f"Another writer has created {path}.")
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         system, location = self._locate(path)
@@ -49,14 +76,17 @@ class Folders:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Make a new file that appears whole or not at all. It never replaces an existing one."""
+    def write_text(self, path: str, text: str) -> None:
+        """Write a file in place. A reader may find it incomplete."""
         system, location = self._locate(path)
-        draft = self._path_class(location.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
+        stream = system.create(location, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if system.exists(location) or not system.rename(draft, location):
-            raise FileExistsError(f"Another writer has created {path}.")
+
+    def create_text(self, path: str, text: str) -> None:
+        """Make a new file that appears whole or not at all. It never replaces an existing one."""
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        self.publish(draft, path)

@@ -1,30 +1,36 @@
 """A Parquet table that changes atomically, for jobs that update what they wrote before.
 
-    <path>/data/write=<id>/[<column>=<date>/]part-*.parquet
+    <path>/data/write=<id>/[<column>=<value>/]part-*.parquet
     <path>/versions/0000000007.json
+    <path>/_latest
 
 Data files are never changed or deleted. A write adds new folders and then publishes a version
 file that names all current ones, so a job that dies half-way leaves the previous table
 readable. A version also records the loads that it contains, which turns a repeated load or
-micro-batch into a no-op. A table has one writer at a time.
+micro-batch into a no-op. ``_latest`` is only a hint, which saves listing the versions. A table has
+one writer at a time.
 """
 
 import json
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
-from datetime import date
 from typing import NamedTuple
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txrisk.operators.frames import empty_frame
 from txrisk.sources.folders import Folders
 
-PartitionTest = Callable[[date | None], bool]
+# Partition values are text, such as 2025-01-31, because Python's dates do not reach as far as Spark's.
+PartitionTest = Callable[[str | None], bool]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FOLDERS_PER_MERGE = 8
 
 
 class Load(NamedTuple):
@@ -40,22 +46,43 @@ class _Version:
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
+    sizes: dict[str, int] = field(default_factory=dict)
 
     def contains(self, load: Load | None) -> bool:
         return load is not None and self.loads.get(load.name, -1) >= load.sequence
 
+    def small_tail(self) -> list[str]:
+        """The newest folders, if enough have piled up of which none is larger than all newer ones together."""
+        tail, n_bytes = [], 0
+        for folder in reversed(self.folders):
+            size = self.sizes.get(folder)
+            if size is None or (len(tail) > 1 and size > n_bytes):
+                break
+            tail.append(folder)
+            n_bytes += size
+        is_lopsided = tail and 2 * max(map(self.sizes.get, tail)) > n_bytes
+        return tail if len(tail) >= _FOLDERS_PER_MERGE and not is_lopsided else []
 
-def _partition_of(folder: str) -> date | None:
+
+def _partition_of(folder: str) -> str | None:
     value = folder.partition("/")[2].partition("=")[2]
-    return None if value in ("", _NULL_PARTITION) else date.fromisoformat(value)
+    return None if value in ("", _NULL_PARTITION) else unquote(value)
 
 
-def _everything(_: date | None) -> bool:
+def _everything(_: str | None) -> bool:
     return True
 
 
+def _chosen(folders: list[str], partitions: PartitionTest) -> list[str]:
+    return [folder for folder in folders if partitions(_partition_of(folder))]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class VersionedTable:
-    """A table at ``path``, optionally divided by the date column ``partition_by``."""
+    """A table at ``path``, optionally divided by the date or number column ``partition_by``."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
@@ -75,11 +102,28 @@ class VersionedTable:
         version = self._current()
         if version.schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}.")
-        return self._scan(StructType.fromJson(version.schema), version.folders, partitions)
+        return self._scan(StructType.fromJson(version.schema), _chosen(version.folders, partitions))
+
+    def partitions(self) -> set[str | None]:
+        """The values of the partition column that have rows."""
+        return set(map(_partition_of, self._current().folders))
+
+    def append(
+        self, rows: DataFrame, load: Load | None = None, combine: Callable[[DataFrame], DataFrame] = _unchanged
+    ) -> None:
+        """Add ``combine(rows)``.
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Add rows."""
-        self.replace(rows, lambda _: False, load)
+        In a table without partitions, small recent folders are now and then combined and rewritten
+        with them. A folder waits until as many bytes have followed it, so a small batch never rewrites
+        a large table, and the number of folders grows only with the logarithm of the number of batches.
+        """
+        version = self._current()
+        if version.contains(load):
+            return
+        tail = version.small_tail()
+        if tail:
+            rows = rows.unionByName(self._scan(rows.schema, tail)).hint("rebalance")
+        self._commit(version, combine(rows), tail, load)
 
     def replace(
         self,
@@ -95,7 +139,7 @@ class VersionedTable:
         """
         version = self._current()
         if not version.contains(load):
-            self._commit(version, rows, partitions, load, check)
+            self._commit(version, rows, _chosen(version.folders, partitions), load, check)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
         """Store ``combine(stored rows + rows)``, reading and writing only the partitions of ``rows``.
@@ -107,9 +151,10 @@ class VersionedTable:
             return
         touched = _everything
         if self.partition_by:
-            touched = {day for (day,) in rows.select(self.partition_by).distinct().collect()}.__contains__
-        stored = self._scan(rows.schema, version.folders, touched)
-        self._commit(version, combine(rows.unionByName(stored)), touched, load)
+            values = rows.select(F.col(self.partition_by).cast("string")).distinct()
+            touched = {value for (value,) in values.collect()}.__contains__
+        folders = _chosen(version.folders, touched)
+        self._commit(version, combine(rows.unionByName(self._scan(rows.schema, folders))), folders, load)
 
     def unused_paths(self) -> list[str]:
         """Older version files, and the folders that only older or failed writes name.
@@ -126,17 +171,32 @@ class VersionedTable:
                 unused += [f"data/{folder}" for folder in self._partitions(write) if folder not in live]
         return [f"{self.path}/{path}" for path in unused]
 
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
+
+    def _hinted_number(self) -> int | None:
+        try:
+            number = int(self._folders.read_text(f"{self.path}/_latest"))
+        except (Py4JJavaError, ValueError):
+            return None
+        return number if self._folders.exists(self._version_path(number)) else None
+
     def _current(self) -> _Version:
-        names = self._folders.names(f"{self.path}/versions")
-        if not names:
-            return _Version()
-        return _Version(**json.loads(self._folders.read_text(f"{self.path}/versions/{names[-1]}")))
+        number = self._hinted_number()
+        if number is None:
+            names = self._folders.names(f"{self.path}/versions")
+            if not names:
+                return _Version()
+            number = int(names[-1].removesuffix(".json"))
+        while self._folders.exists(self._version_path(number + 1)):
+            number += 1
+        return _Version(**json.loads(self._folders.read_text(self._version_path(number))))
 
     def _partitions(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._folders.names(f"{self.path}/data/{write}")]
 
-    def _scan(self, schema: StructType, folders: list[str], partitions: PartitionTest = _everything) -> DataFrame:
-        paths = [f"{self.path}/data/{folder}" for folder in folders if partitions(_partition_of(folder))]
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+        paths = [f"{self.path}/data/{folder}" for folder in folders]
         if not paths:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
@@ -146,7 +206,7 @@ class VersionedTable:
         self,
         version: _Version,
         rows: DataFrame,
-        replaced: PartitionTest,
+        replaced: list[str],
         load: Load | None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
@@ -160,10 +220,14 @@ class VersionedTable:
         added = self._partitions(write) if self.partition_by else [write]
         if check:
             check(self._scan(rows.schema, added))
+        gone = set(replaced)
+        sizes = {} if self.partition_by else {write: self._folders.size(f"{self.path}/data/{write}")}
         following = _Version(
             number=version.number + 1,
             schema=rows.schema.jsonValue(),
-            folders=[folder for folder in version.folders if not replaced(_partition_of(folder))] + added,
+            folders=[folder for folder in version.folders if folder not in gone] + added,
             loads={**version.loads, **dict([load] if load else [])},
+            sizes={folder: size for folder, size in version.sizes.items() if folder not in gone} | sizes,
         )
-        self._folders.create_text(f"{self.path}/versions/{following.number:010d}.json", json.dumps(asdict(following)))
+        self._folders.create_text(self._version_path(following.number), json.dumps(asdict(following)))
+        self._folders.write_text(f"{self.path}/_latest", str(following.number))

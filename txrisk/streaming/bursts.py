@@ -4,15 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions.times import HOUR, MINUTE, event_time, floor_time, month_of, seconds
+from txrisk.functions.times import HOUR, MINUTE, event_time, floor_time, seconds
 from txrisk.sources.versioned import Load, VersionedTable
 from txrisk.streaming.runner import AT_ONCE, Trigger, count_sightings, start_batches
 
-_SPAN = ["month", "store", "span_start"]
-
-
-def _span_table(spark: SparkSession, table: str) -> VersionedTable:
-    return VersionedTable(spark, table, partition_by="month")
+_SPAN = ["store", "span_start"]
 
 
 def _add_up(spans: DataFrame) -> DataFrame:
@@ -32,6 +28,7 @@ def start_store_bursts(
 
     A stream cannot count distinct values, and a set of users per span would grow with the
     attack. So the state has one small row per span and user, and one for the span as a whole.
+    A batch appends only its changes, which readers add up.
     """
     if length % step:
         raise ValueError("The length of a span must be a multiple of the step.")
@@ -46,7 +43,6 @@ def start_store_bursts(
         )
     )
     changes = count_sightings(members, ["store", "span_start", "member"]).select(
-        month_of("span_start").alias("month"),
         "store",
         "span_start",
         F.expr("if(member IS NOT NULL AND is_new, 1L, 0L) AS n_users"),
@@ -54,12 +50,12 @@ def start_store_bursts(
     )
 
     def publish(changed: DataFrame, load: Load) -> None:
-        _span_table(changed.sparkSession, table).merge(changed, _add_up, load)
+        VersionedTable(changed.sparkSession, table).append(changed, load, _add_up)
 
     return start_batches(changes, publish, "store-bursts", progress, trigger, mode="update")
 
 
 def read_store_bursts(spark: SparkSession, table: str, min_users: int = 3) -> DataFrame:
     """The spans with at least ``min_users`` different users."""
-    spans = _span_table(spark, table).read()
+    spans = _add_up(VersionedTable(spark, table).read())
     return spans.where(F.col("n_users") >= min_users).select("store", "span_start", "n_users", "n_alerts")

@@ -1,7 +1,5 @@
 """Critical alerts as notifications in an outbox table, at most one per user and hour. Nothing is sent."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,9 +39,9 @@ def start_notifications(
 
     def notify(batch: DataFrame, load: Load) -> None:
         outbox = _outbox(batch.sparkSession, table)
-        (since,) = batch.agg(day_of(F.min("notified_at") - seconds(period))).first()
+        (since,) = batch.agg(day_of(F.min("notified_at") - seconds(period)).cast("string")).first()
 
-        def may_be_open(day: date) -> bool:
+        def may_be_open(day: str) -> bool:
             return since is not None and day >= since
 
         known = batch.unionByName(outbox.read(may_be_open).select(*_COLUMNS)) if outbox.exists() else batch
