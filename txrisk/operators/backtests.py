@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import finite, is_finite, sum_or_zero
-from txrisk.operators.frames import union_all
+from txrisk.operators import behaviour
+from txrisk.operators.frames import as_rows, union_all
 from txrisk.operators.labels import with_fraud_label
 from txrisk.operators.ordered import cut_points, running_totals
 from txrisk.operators.scoring import DEFAULT_POLICY, Policy, flag_suspicious
+from txrisk.session import checkpoint, in_parallel
 from txrisk.operators.skew import lookup
 from txrisk.session import checkpoint
 
@@ -78,18 +80,17 @@ def rule_effectiveness(transactions: DataFrame, chargebacks: DataFrame, policy:
     return patterns.agg(F.array(*verdicts).alias("rules")).select(F.inline("rules"))
 
 
-def judge_flags(
-    flags: Mapping[str, DataFrame], transactions: DataFrame, chargebacks: DataFrame, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
+def judge_flags(flags: Mapping[str, DataFrame], verdicts: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """What each named set of flagged ``record_id`` values catches, and what it would add to today's alerts.
 
-    ``n_added`` counts the flagged rows that raise no alert, and ``n_added_caught`` the frauds
-    among them. A rule that flags nothing has no row.
+    ``verdicts`` tells whether each transaction ``is_alert``. ``n_added`` counts the flagged rows that
+    raise no alert, and ``n_added_caught`` the frauds among them. A rule that flags nothing has zeros.
     """
     flagged = union_all(rows.select(F.lit(name).alias("rule"), "record_id") for name, rows in flags.items())
-    judged = flagged.join(transactions.select("record_id", policy.is_alert().alias("is_alert")), "record_id")
+    judged = flagged.join(verdicts.select("record_id", "is_alert"), "record_id")
+    every_rule = verdicts.sparkSession.range(1).select(as_rows({"rule": name, "n": 0, "n_fraud": 0} for name in flags))
     return (
-        fraud_counts(judged, chargebacks, ["rule", "is_alert"])
+        union_all([fraud_counts(judged, chargebacks, ["rule", "is_alert"]), every_rule])
         .groupBy("rule")
         .agg(
             F.sum("n").alias("n_flagged"),
@@ -101,6 +102,26 @@ def judge_flags(
     )
 
 
+def behaviour_rule_backtest(
+    transactions: DataFrame, chargebacks: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """:func:`judge_flags` for every behaviour rule that flags transactions.
+
+    The rules share one stored timeline. Only split payments, which compare all fields, read the table again.
+    """
+    columns = "record_id", "user_id", "store", "amount", "timestamp", "received_at", policy.is_alert().alias("is_alert")
+    timeline = checkpoint(transactions.where(F.col("user_id").isNotNull()).select(*columns))
+    rules = {
+        "velocity_rule": lambda: behaviour.velocity_rule(timeline),
+        "unusual_amount_rule": lambda: behaviour.unusual_amount_rule(timeline),
+        "split_payment_rule": lambda: behaviour.split_payment_parts(transactions),
+        "store_hopping_rule": lambda: behaviour.store_hopping_rule(timeline),
+        "new_store_rule": lambda: behaviour.new_store_rule(timeline),
+    }
+    flags = in_parallel(transactions.sparkSession, lambda run: run(), rules.values())
+    return judge_flags(dict(zip(rules, flags)), timeline, chargebacks)
+
+
 def screen_versus_score(transactions: DataFrame, chargebacks: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Where the publisher's quick screen and the full score agree, and where the fraud lies."""
     judged = flag_suspicious(transactions).withColumn("is_alert", policy.is_alert())
@@ -121,9 +142,9 @@ def amount_limit_tuning(transactions: DataFrame, chargebacks: DataFrame) -> Data
     Every distinct amount is tried at once, from running totals over the counts per amount.
     """
     priced = transactions.where(is_finite("amount") & F.col("category").isNotNull())
-    counts = fraud_counts(priced, chargebacks, ["category", "amount"])
+    counts = checkpoint(fraud_counts(priced, chargebacks, ["category", "amount"]))
     candidates = running_totals(
-        counts, ["category"], "amount", ["n", "n_fraud"], cut_points(priced, "amount"), F.col("n_fraud_total") > 0
+        counts, ["category"], "amount", ["n", "n_fraud"], cut_points(counts, "amount"), F.col("n_fraud_total") > 0
     ).selectExpr(
         "category",
         "amount AS amount_limit",

@@ -59,13 +59,9 @@ def velocity_rule(transactions: DataFrame, min_count: int = 5, span: int = 10 *
     Most users need one shuffle. The rows of a very busy one are first counted per second, so a
     task never holds more of them than a block has seconds.
     """
-    owned = _with_user(transactions)
-    quiet, busy = (
-        _with_second(rows)
-        .select("record_id", "user_id", "second", finite("amount").alias("largest"))
-        .withColumn("n", F.lit(1))
-        for rows in Spread.of(owned, ["user_id"]).split(owned)
-    )
+    timed = _with_second(_with_user(transactions))
+    timeline = checkpoint(timed.select("record_id", "user_id", "second", finite("amount").alias("largest")))
+    quiet, busy = Spread.of(timeline, ["user_id"]).split(timeline.withColumn("n", F.lit(1)))
     moment = ["user_id", "second"]
     per_second = busy.groupBy(*moment).agg(F.sum("n").alias("n"), F.max("largest").alias("largest"))
     busy = lookup(busy.drop("n", "largest"), _bursts(per_second, min_count, span), moment, ["record_id"], "inner")
@@ -98,19 +94,22 @@ def unusual_amount_rule(transactions: DataFrame, min_history: int = 5, max_z: fl
     )
 
 
-def split_payment_rule(transactions: DataFrame, low: float = RAISED_AMOUNT, limit: float = HIGH_AMOUNT) -> DataFrame:
-    """Days on which a user paid one store more than ``limit`` in parts that each stay within it.
-
-    Resends are one payment. The sum is compared in whole hundredths, so it is exact.
-    """
-    payments = (
+def _part_payments(transactions: DataFrame, low: float, limit: float) -> DataFrame:
+    """The rows that could be one part of a split payment, with their ``event_time``."""
+    return (
         transactions.where((F.col("amount") > low) & (F.col("amount") <= limit))
         .dropna(subset=["tx_id", "user_id", "store"])
-        .select(*TRANSACTION_FIELDS)
-        .distinct()
         .withColumn("event_time", once(event_time()))
         .where(F.col("event_time").isNotNull())
     )
+
+
+def split_payment_rule(transactions: DataFrame, low: float = RAISED_AMOUNT, limit: float = HIGH_AMOUNT) -> DataFrame:
+    """Days on which a user paid one store more than ``limit`` in parts that each stay within it.
+
+    Resends are one payment. The sum is compared in whole hundredths, so it is exact.
+    """
+    payments = _part_payments(transactions, low, limit).select(*TRANSACTION_FIELDS, "event_time").distinct()
     return (
         payments.groupBy("user_id", "store", day_of("event_time").alias("event_day"))
         .agg(
@@ -125,6 +124,14 @@ def split_payment_rule(transactions: DataFrame, low: float = RAISED_AMOUNT, limi
     )
 
 
+def split_payment_parts(transactions: DataFrame, low: float = RAISED_AMOUNT, limit: float = HIGH_AMOUNT) -> DataFrame:
+    """The transactions, resends included, that make up the days of :func:`split_payment_rule`."""
+    parts = checkpoint(_part_payments(transactions.select("record_id", *TRANSACTION_FIELDS), low, limit))
+    day = ["user_id", "store", "event_day"]
+    dated = parts.select("record_id", "user_id", "store", day_of("event_time").alias("event_day"))
+    return lookup(dated, split_payment_rule(parts, low, limit).select(*day), day, ["record_id"], "inner")
+
+
 def store_hopping_rule(transactions: DataFrame, span: int = MINUTE) -> DataFrame:
     """Transactions made at most ``span`` seconds after the user's previous one, but in another store.
 
@@ -177,7 +184,7 @@ def repeat_offender_rule(transactions: DataFrame, chargebacks: DataFrame, policy
     alerts = alerting(owned, policy).select(
         "record_id", "user_id", epoch_micros("received_at").alias("at"), "risk_score"
     )
-    timeline = checkpoint(union_all([frauds, alerts]))
+    timeline = union_all([frauds, alerts])
     return (
         with_earlier(timeline, ["user_id"], "at", "record_id", sums=["frauds"], maxima=["known_at"])
         .where(F.col("risk_score").isNotNull())

@@ -72,15 +72,23 @@ def running_totals(
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
     """One row per group and one column per share, interpolated linearly between neighbours.
 
-    Null values are skipped, and the others must be finite. Spark's ``percentile`` holds every
-    distinct value of a group in one buffer, so it gets only the groups that are known to be small.
+    Null values are skipped, and the others must be finite. ``rows`` are read once, to count each value.
     """
-    values = rows.select(*keys, value).where(F.col(value).isNotNull())
-    spread = Spread.of(values, keys, value)
-    small, large = spread.split(values)
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("n"))
+    return quantiles_of_counts(checkpoint(counts), keys, value, shares)
+
+
+def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
+    """:func:`exact_quantiles` from the count ``n`` of each value, which should be stored.
+
+    Spark's ``percentile`` holds every distinct value of a group in one buffer, so it gets only the
+    groups that are known to be small.
+    """
+    spread = Spread.of(counts, keys, value)
+    small, large = spread.split(counts)
     if not keys:
         return _sliced_quantiles(large, keys, value, shares, spread.cuts)
-    found = small.groupBy(*keys).agg(F.percentile(value, list(shares.values())).alias("found"))
+    found = small.groupBy(*keys).agg(F.percentile(value, list(shares.values()), F.col("n")).alias("found"))
     found = found.select(*keys, *(F.col("found")[place].alias(name) for place, name in enumerate(shares)))
     if not spread.large_groups:
         return found
@@ -88,10 +96,9 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Ma
 
 
 def _sliced_quantiles(
-    values: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], cuts: Sequence[float]
+    counts: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], cuts: Sequence[float]
 ) -> DataFrame:
-    """Count each value, and sort only the slices that hold a wanted rank."""
-    counts = values.groupBy(*keys, value).agg(F.count("*").alias("n"))
+    """Sort only the slices that hold a wanted rank."""
     ranks = {name: f"{share!r}D * (n_total - 1)" for name, share in shares.items()}
     wanted = " OR ".join(f"(ceil({r}) >= n_below AND floor({r}) < n_below + n_inside)" for r in ranks.values())
     ranked = running_totals(counts, keys, value, ["n"], cuts, F.expr(wanted))
@@ -110,9 +117,11 @@ class _Timeline:
 
     Only large groups are sliced, so only they have anything to carry. A position shared by very
     many rows gets a slice of its own; those rows do not see each other and can be salted freely.
+    The rows are stored first, so that their source is read once.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], position: str, row_id: str):
+        rows = checkpoint(rows)
         spread = Spread.of(rows, keys, position)
         crowded = [int(cut) for cut, n in Counter(spread.cuts).items() if n > 1 and abs(cut) < _LARGEST_EXACT_DOUBLE]
         sliced = with_slice(rows, position, [*spread.cuts, *(cut + 1.0 for cut in crowded)])

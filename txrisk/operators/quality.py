@@ -80,11 +80,12 @@ def deduplicate_transactions(transactions: DataFrame) -> DataFrame:
     transactions do, sets ``id_reused``. One shuffle by id answers both questions, except for ids
     on very many rows: those are combined before a shuffle by all fields.
     """
-    nameless = transactions.where(F.col("tx_id").isNull()).selectExpr(
+    ids = checkpoint(transactions.select("record_id", "tx_id", "received_at"))
+    nameless = ids.where(F.col("tx_id").isNull()).selectExpr(
         "record_id", "tx_id", "1L AS n_copies", "received_at AS last_received_at", "false AS id_reused"
     )
     named = transactions.where(F.col("tx_id").isNotNull())
-    spread = Spread.of(named, ["tx_id"])
+    spread = Spread.of(ids.dropna(subset="tx_id"), ["tx_id"])
     rare, common = spread.split(named)
     is_reused = F.count("*").over(Window.partitionBy("tx_id")) > 1
     parts = [nameless, _originals(rare.repartition("tx_id")).withColumn("id_reused", is_reused)]
@@ -102,7 +103,7 @@ def topic_offset_gaps(messages: DataFrame) -> DataFrame:
     Neighbours are compared inside slices of the offset range, and then across the ends of the
     slices, so a busy partition is shared among many tasks.
     """
-    positions = messages.select("partition_no", "offset_no", "appended_at")
+    positions = checkpoint(messages.select("partition_no", "offset_no", "appended_at"))
     sliced = with_slice(positions, "offset_no", cut_points(positions, "offset_no"))
     position = F.struct("offset_no", "appended_at")
     inside = sliced.select(

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from txrisk.functions.numbers import clamp, display, finite, is_finite
 from txrisk.functions.times import event_time
 from txrisk.operators.frames import as_rows, union_all
-from txrisk.operators.ordered import exact_quantiles, first_rows, number_rows
+from txrisk.operators.ordered import exact_quantiles, first_rows, number_rows, quantiles_of_counts
 from txrisk.operators.scoring import rule_night
+from txrisk.session import checkpoint
 
 DISPLAY_COLUMNS = (
     "tx_id", "user_id", "amount", "category", "store",
@@ -48,13 +49,28 @@ def median_amount(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return exact_quantiles(amounts, keys, "amount", {"median_amount": 0.5})
 
 
+def amount_counts(alerts: DataFrame, *columns: str) -> DataFrame:
+    """The alerts ``n``, also by severity, per finite ``amount`` (else null) and ``columns``: one scan, stored."""
+    counted = alerts.groupBy(finite("amount").alias("amount"), *columns)
+    return checkpoint(counted.agg(F.count("*").alias("n"), *severity_counts()))
+
+
+def headline_of(amounts: DataFrame) -> DataFrame:
+    """:func:`headline_figures` from :func:`amount_counts`."""
+    priced = amounts.dropna(subset="amount").groupBy("amount").agg(F.sum("n").alias("n"))
+    median = quantiles_of_counts(priced, [], "amount", {"median_amount": 0.5})
+    totals = {"n_alerts": "n", "n_critical": "n_critical", "n_high": "n_high"}
+    figures = amounts.agg(
+        *(F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in totals.items()),
+        F.expr("sum(amount * n) / sum(n) FILTER (WHERE amount IS NOT NULL) AS mean_amount"),
+        max_amount(),
+    )
+    return figures.select(*totals, "mean_amount", median.scalar().alias("median_amount"), "max_amount")
+
+
 def headline_figures(alerts: DataFrame) -> DataFrame:
     """One row: the counts by severity, and the mean, exact median and largest amount."""
-    figures = alerts.agg(alert_count(), *severity_counts(), mean_amount(), max_amount())
-    return figures.select(
-        "n_alerts", "n_critical", "n_high", "mean_amount",
-        median_amount(alerts).scalar().alias("median_amount"), "max_amount",
-    )
+    return headline_of(amount_counts(alerts))
 
 
 def count_by(alerts: DataFrame, column: str) -> DataFrame:
@@ -105,11 +121,11 @@ def panel_counts(alerts: DataFrame, columns: Sequence[str] = PANEL_COLUMNS) -> D
     return items.where(F.col("item").isNotNull()).groupBy("panel", "item").agg(alert_count())
 
 
-def amount_histogram(alerts: DataFrame, bins: int = 30) -> DataFrame:
+def amount_histogram(alerts: DataFrame, bins: int = 30, weight: str = "1") -> DataFrame:
     """Equal-width bins over the finite amounts, with the edges that NumPy would choose.
 
     A bin includes its lower edge, and the last bin its upper edge too. Amounts are compared
-    with the edges themselves, so none changes bin through rounding.
+    with the edges themselves, so none changes bin through rounding. A row counts ``weight`` times.
     """
     amounts = alerts.where(is_finite("amount"))
     bottom, top = amounts.agg(F.min("amount"), F.max("amount")).first()
@@ -119,7 +135,7 @@ def amount_histogram(alerts: DataFrame, bins: int = 30) -> DataFrame:
         bottom, top = bottom - 0.5, top + 0.5
     lower_edges = [k * ((top - bottom) / bins) + bottom for k in range(bins)]
     edges = [f"double('{edge!r}')" for edge in (*lower_edges, top)]
-    reaching = [f"count_if(amount >= {edge})" for edge in edges[:-1]] + ["0"]
+    reaching = [f"sum(if(amount >= {edge}, {weight}, 0))" for edge in edges[:-1]] + ["0"]
     rows = ", ".join(
         f"named_struct('bin', {k}, 'lo', {edges[k]}, 'hi', {edges[k + 1]},"
         f" 'n_alerts', {reaching[k]} - {reaching[k + 1]})"
@@ -157,10 +173,12 @@ def format_report(alerts: DataFrame) -> DataFrame:
         "median": display("median_amount", 2, CURRENCY),
         "max": display("max_amount", 2, CURRENCY),
     }
-    amounts = headline_figures(alerts).select(
+    counts = amount_counts(alerts, "category")
+    amounts = headline_of(counts).select(
         as_rows({"section": "amount", "item": item, "shown": text} for item, text in shown.items())
     )
-    shares = with_share(count_by(alerts, "category")).select(
+    categories = counts.dropna(subset="category").groupBy("category").agg(F.sum("n").alias("n_alerts"))
+    shares = with_share(categories).select(
         F.lit("category").alias("section"), F.col("category").alias("item"), display("pct", 1, "%").alias("shown")
     )
     return union_all([amounts, shares])

@@ -16,7 +16,6 @@ BROADCAST_ROWS = 100_000
 
 _PARTS_PER_PARTITION = 4
 _ROWS_PER_PART = 2_000_000
-_MAX_PARTS = 16_384
 _PROBES_PER_PART = 64
 _MIN_PROBES = 1024
 
@@ -31,8 +30,9 @@ class Spread:
 
     ``large_groups`` are the hashes of the groups that fill more than one part, and ``cuts`` are the
     ascending positions between parts; a frequent position repeats. Like the bounds of Spark's own
-    range partitioning they are estimated from a bounded probe of the rows. They only decide which
-    task does what, and every row is still processed, so results never depend on them.
+    range partitioning they are estimated from a probe, of 64 rows per part. They only decide which
+    task does what, and every row is still processed, so results never depend on them. A part has
+    at most about two million rows. The rows are read twice, so pass something stored.
     """
 
     keys: tuple[str, ...]
@@ -45,7 +45,7 @@ class Spread:
     ) -> "Spread":
         n_rows = rows.count()
         wanted = max(_PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), n_rows // _ROWS_PER_PART)
-        n_parts = n_parts or min(wanted, _MAX_PARTS)
+        n_parts = n_parts or wanted
         share = min(1.0, max(_PROBES_PER_PART * n_parts, _MIN_PROBES) / max(n_rows, 1))
         axis = F.col(position).cast("double") if position else F.lit(math.nan)
         probe = rows.sample(fraction=share, seed=0).select(_group_hash(keys).alias("group"), axis.alias("at")).toArrow()

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from txrisk.functions.numbers import finite, is_finite, sum_or_zero
 from txrisk.functions.times import HOUR, day_of, event_time, month_of, seconds_between
 from txrisk.operators.frames import once
-from txrisk.operators.ordered import cut_points, exact_quantiles, running_totals
+from txrisk.operators.ordered import cut_points, quantiles_of_counts, running_totals
 from txrisk.operators.scoring import DEFAULT_POLICY, HIGH_AMOUNT, Policy
+from txrisk.session import checkpoint
 
 CUBE_DIMENSIONS = ("store", "category", "payment_method")
 
@@ -67,13 +68,14 @@ def alert_latency(alerts: DataFrame, late_after: int = HOUR) -> DataFrame:
     """Per processing day, the delay in seconds from event time to processing, with exact percentiles."""
     delay = seconds_between(event_time(), "processed_at").cast("double")
     delays = alerts.select(day_of("processed_at").alias("processed_day"), once(delay).alias("delay")).dropna()
+    delays = checkpoint(delays.groupBy("processed_day", "delay").agg(F.count("*").alias("n")))
     counts = delays.groupBy("processed_day").agg(
-        F.count("*").alias("n_alerts"),
-        F.expr("count_if(delay < 0) AS n_early"),
-        F.expr(f"count_if(delay > {late_after}) AS n_late"),
+        F.sum("n").alias("n_alerts"),
+        F.expr("sum(if(delay < 0, n, 0)) AS n_early"),
+        F.expr(f"sum(if(delay > {late_after}, n, 0)) AS n_late"),
         F.max("delay").alias("max_seconds"),
     )
-    percentiles = exact_quantiles(delays, ["processed_day"], "delay", {"median_seconds": 0.5, "p95_seconds": 0.95})
+    percentiles = quantiles_of_counts(delays, ["processed_day"], "delay", {"median_seconds": 0.5, "p95_seconds": 0.95})
     return counts.join(percentiles, "processed_day").select(
         "processed_day", "n_alerts", "n_early", "n_late", "median_seconds", "p95_seconds", "max_seconds"
     )
@@ -90,7 +92,7 @@ def amount_drift(transactions: DataFrame, limit: float = HIGH_AMOUNT) -> DataFra
     both_roles = """inline(array(
         named_struct('received_month', month, 'current', n, 'previous', 0L),
         named_struct('received_month', add_months(month, 1), 'current', 0L, 'previous', n)))"""
-    paired = (
+    paired = checkpoint(
         priced.groupBy("category", month_of("received_at").alias("month"), "amount")
         .agg(F.count("*").alias("n"))
         .selectExpr("category", "amount", both_roles)
@@ -98,7 +100,7 @@ def amount_drift(transactions: DataFrame, limit: float = HIGH_AMOUNT) -> DataFra
         .agg(F.sum("current").alias("current"), F.sum("previous").alias("previous"))
     )
     comparable = F.expr("current_total > 0 AND previous_total > 0")
-    curves = running_totals(paired, keys, "amount", ["current", "previous"], cut_points(priced, "amount"), comparable)
+    curves = running_totals(paired, keys, "amount", ["current", "previous"], cut_points(paired, "amount"), comparable)
     return curves.groupBy(*keys).agg(
         F.sum("current").alias("n_current"),
         F.sum("previous").alias("n_previous"),

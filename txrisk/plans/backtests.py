@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.operators import backtests, behaviour, labels, rule_tables
+from txrisk.operators import backtests, labels, rule_tables
 from txrisk.sources.tables import read_tables
 
 
@@ -33,14 +33,7 @@ def candidate_rule_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behaviour_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much fraud each behaviour rule would add to today's alerts, and at what cost in reviews."""
-    history, chargebacks = read_tables(spark, data_dir, "tx_history", "chargebacks")
-    rules = (
-        behaviour.velocity_rule,
-        behaviour.unusual_amount_rule,
-        behaviour.store_hopping_rule,
-        behaviour.new_store_rule,
-    )
-    return backtests.judge_flags({rule.__name__: rule(history) for rule in rules}, history, chargebacks)
+    return backtests.behaviour_rule_backtest(*read_tables(spark, data_dir, "tx_history", "chargebacks"))
 
 
 def policy_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:

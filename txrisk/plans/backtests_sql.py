@@ -74,15 +74,22 @@ FROM (SELECT DISTINCT * FROM chargebacks) c LEFT JOIN {HISTORY} t ON t.record_id
 GROUP BY 1, 2, 3"""
 
 BEHAVIOUR_RULE_BACKTEST = f"""
-SELECT rule, count(*) AS n_flagged, count(*) FILTER (is_fraud) AS n_caught, count(*) FILTER (risk_score < 3) AS n_added,
-       count(*) FILTER (is_fraud AND risk_score < 3) AS n_added_caught,
+SELECT rule, count(record_id) AS n_flagged, count(*) FILTER (is_fraud) AS n_caught,
+       count(*) FILTER (risk_score < 3) AS n_added, count(*) FILTER (is_fraud AND risk_score < 3) AS n_added_caught,
        n_added_caught / nullif(n_added, 0) AS added_precision
 FROM (
     SELECT 'velocity_rule' AS rule, record_id FROM ({behaviour_sql.VELOCITY_RULE})
     UNION ALL SELECT 'unusual_amount_rule', record_id FROM ({behaviour_sql.UNUSUAL_AMOUNT_RULE})
     UNION ALL SELECT 'store_hopping_rule', record_id FROM ({behaviour_sql.STORE_HOPPING_RULE})
-    UNION ALL SELECT 'new_store_rule', record_id FROM ({behaviour_sql.NEW_STORE_RULE}))
-JOIN {LABELLED_HISTORY} USING (record_id) GROUP BY rule"""
+    UNION ALL SELECT 'new_store_rule', record_id FROM ({behaviour_sql.NEW_STORE_RULE})
+    UNION ALL SELECT 'split_payment_rule', record_id
+              FROM (SELECT *, event_time::DATE AS event_day FROM {LABELLED_HISTORY})
+              JOIN ({behaviour_sql.SPLIT_PAYMENT_RULE}) USING (user_id, store, event_day)
+              WHERE amount > 1000 AND amount <= 3000 AND tx_id IS NOT NULL)
+JOIN {LABELLED_HISTORY} USING (record_id)
+RIGHT JOIN (VALUES ('velocity_rule'), ('unusual_amount_rule'), ('store_hopping_rule'), ('new_store_rule'),
+                   ('split_payment_rule')) AS rules(rule) USING (rule)
+GROUP BY rule"""
 
 CHARGEBACK_MATURITY = """
 SELECT date_trunc('month', received_at)::DATE AS received_month, days, count(DISTINCT record_id) AS n_fraud,
