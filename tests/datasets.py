@@ -37,6 +37,8 @@ ODD_TIMES = [
     "1970-01-01T00:00:00",
     "2025-03-30T02:30:00",
     "2024-10-27T02:30:00",
+    "0001-01-01T00:00:00",
+    "9999-12-31T23:59:59",
 ]
 
 
@@ -162,6 +164,8 @@ def _odd_messages(rng: random.Random) -> list[dict]:
             f"{text} and more",
             text.replace('"amount"', '"Amount"'),
             json.dumps({**fields, "amount": "4000", "tx_id": 7}),
+            json.dumps({**fields, "amount": "3000,50 zł", "hour": "-1"}),
+            f'{text},"x":1',
             json.dumps({**fields, "amount": "NaN", "hour": 2.0, "store": True, "user_id": {"id": 1}}),
             json.dumps({**fields, "amount": "Infinity", "hour": 2**40, "a.b/c": [1], "": None}, indent=2),
         ]
@@ -201,6 +205,7 @@ def _odd_files(rng: random.Random, alerts: list[dict]) -> list[dict]:
         "part-short-row.csv": csv_text(some()) + "TX9,u009",
         "part-long-row.csv": csv_text(some()) + "," * 12,
         "part-open-quote.csv": csv_text(some()) + 'TX9,"u0',
+        "_old/.hidden/part-1.csv": csv_text(some()),
         "part-header.csv": HEADER + "\n",
         "part-.csv": "",
         "PART-1.csv": csv_text(some()),

@@ -24,13 +24,29 @@ def write_files(folder: Path, texts: dict[str, str]) -> str:
     return str(folder)
 
 
-def test_a_real_folder_reads_like_its_archive(spark, awkward_data, tmp_path):
+@pytest.mark.parametrize("piece_bytes", [2**20, 100])
+def test_a_real_folder_reads_like_its_archive(spark, awkward_data, tmp_path, piece_bytes):
     archive = archived_files(read_table(spark, awkward_data, "alert_files"))
     folder = write_files(tmp_path / "with space", {row.file_path: row.file_text for row in archive.collect()})
-    expected = alert_files.load_alerts(archive).drop("file_path")
-    assert_same_rows(read_alerts_tolerant(spark, folder).drop("file_path").collect(), expected.collect())
-    audited = alert_files.audit_files(read_alert_files(spark, folder, with_unread=True))
-    assert_same_rows(audited.drop("file_path").collect(), alert_files.audit_files(archive).drop("file_path").collect())
+    files = read_alert_files(spark, folder, piece_bytes)
+    for report in (alert_files.load_alerts, alert_files.audit_files, alert_files.alert_file_count):
+        assert_same_rows(report(files).collect(), report(archive).collect())
+
+
+def test_a_large_file_comes_in_small_pieces_and_late_damage_skips_it_whole(spark, tmp_path):
+    text = "\ufeff" + csv_text([alert(store='two\n\n"lines"')] * 20_000)
+    write_files(tmp_path, {"part-ok.csv": text, "part-long.csv": text + "," * 12, "part-open.csv": text + '"'})
+    files = read_alert_files(spark, str(tmp_path), piece_bytes=50_000)
+    assert max(len(row.file_text) for row in files.collect()) < len(text) / 5
+    counts = alert_files.load_alerts(files).groupBy("file_path", "tx_id", "store").count()
+    assert_same_rows(counts.collect(), [("part-ok.csv", "TX1", 'two\n\n"lines"', 20_000)])
+
+
+def test_a_file_that_lands_after_the_listing_is_in_no_report(spark, tmp_path):
+    files = read_alert_files(spark, write_files(tmp_path, {"part-0.csv": csv_text([alert()])}))
+    write_files(tmp_path, {"part-1.csv": csv_text([alert()])})
+    state = alert_files.capture_folder(files)
+    assert (state.n_files, state.alerts.count(), alert_files.audit_files(files).count()) == (1, 1, 1)
 
 
 def test_a_missing_or_empty_folder_gives_an_empty_typed_table(spark, tmp_path):
@@ -39,6 +55,7 @@ def test_a_missing_or_empty_folder_gives_an_empty_typed_table(spark, tmp_path):
         assert alerts.columns == ["file_path", *ALERT_FIELDS]
         assert dict(alerts.dtypes)["timestamp"] == "timestamp_ntz"
         assert alerts.isEmpty()
+        assert alert_files.capture_folder(read_alert_files(spark, str(path))).n_files == 0
 
 
 def test_a_single_file_may_have_any_name_and_a_byte_order_mark(spark, tmp_path):
@@ -47,7 +64,7 @@ def test_a_single_file_may_have_any_name_and_a_byte_order_mark(spark, tmp_path):
     assert (row.tx_id, row.amount, row.timestamp, row.processed_at) == ("TX1", 4000.0, NOON, NOON)
 
 
-def test_splitting_agrees_with_pythons_csv_reader_on_random_text(spark):
+def test_splitting_agrees_with_pythons_csv_reader_on_random_text(spark, tmp_path):
     rng = random.Random(11)
     pieces = ["a", "ż", " ", ",", ",", '"', '""', '"x,\ny"', "\n", "\n", "\r\n", "\\"]
     texts = ["tx_id,user_id,store\n" + "".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(5000)]
@@ -56,11 +73,12 @@ def test_splitting_agrees_with_pythons_csv_reader_on_random_text(spark):
         # A sentinel line is read as a row of its own unless a quote is still open.
         *rows, last = [row for row in csv.reader(io.StringIO(text + "\nend", newline="")) if row][1:]
         if last == ["end"] and all(len(row) <= 3 for row in rows):
-            expected += [(str(place), *(cell or None for cell in (*row, "", "")[:3])) for row in rows]
-    rows = [(str(place), text, True) for place, text in enumerate(texts)]
-    files = spark.createDataFrame(rows, "file_path string, file_text string, is_data_file boolean")
-    loaded = alert_files.load_alerts(files).select("file_path", "tx_id", "user_id", "store")
-    assert_same_rows(loaded.collect(), expected)
+            expected += [(f"part-{place}.csv", *(cell or None for cell in (*row, "", "")[:3])) for row in rows]
+    named = {f"part-{place}.csv": text for place, text in enumerate(texts)}
+    whole = archived_files(spark.createDataFrame(list(named.items()), "file_path string, file_text string"))
+    for files in (whole, read_alert_files(spark, write_files(tmp_path, named), piece_bytes=1)):
+        loaded = alert_files.load_alerts(files).select("file_path", "tx_id", "user_id", "store")
+        assert_same_rows(loaded.collect(), expected)
 
 
 def test_a_very_long_cell_and_a_very_wide_row_do_not_overflow_the_stack(spark, tmp_path):
@@ -92,6 +110,11 @@ def test_any_text_survives_the_round_trip(spark, tmp_path):
     assert dict(read_back.select("hour", "tx_id").collect()) == {row.get("hour"): row.get("tx_id") for row in rows}
 
 
+def test_the_strict_reader_takes_data_files_at_any_depth(spark, tmp_path):
+    write_files(tmp_path, {"part-0.csv": csv_text([alert()]), "a/b/part-1.csv": csv_text([alert()]), "notes.csv": "x"})
+    assert alert_csv.read_alerts(spark, str(tmp_path), STORED_ALERT).count() == 2
+
+
 def test_the_strict_reader_refuses_another_layout(spark, tmp_path):
     write_files(tmp_path, {"part-0.csv": csv_text([alert()], sorted(ALERT_FIELDS))})
     with pytest.raises(Exception, match="header|FAILED_READ_FILE"):

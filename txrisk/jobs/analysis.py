@@ -3,50 +3,62 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.functions.numbers import display
 from txrisk.operators import reports
-from txrisk.operators.alert_files import alert_file_count, load_alerts
+from txrisk.operators.alert_files import FolderState, capture_folder
 from txrisk.operators.frames import as_rows, union_all
-from txrisk.session import in_parallel, snapshot
+from txrisk.operators.scoring import rule_night
+from txrisk.session import checkpoint, in_parallel
 from txrisk.sources.alert_folder import read_alert_files
 
 SUMMARY_ITEMS = ("files", "alerts", "mean_amount", "median_amount", "max_amount")
+ANALYSED_COLUMNS = (*reports.NUMERIC_COLUMNS, *reports.PANEL_COLUMNS)
 
+_DISTRIBUTIONS = ("risk_score", "hour")
 
-def analysis_figures(files: DataFrame, alerts: DataFrame) -> DataFrame:
+
+def _figures(headline: DataFrame, n_files: int, counts: DataFrame, correlations: DataFrame) -> DataFrame:
     """One ``figure`` per ``section`` and ``item``: summary, scores, hours and correlations."""
-    headline = reports.headline_figures(alerts).withColumnRenamed("n_alerts", "alerts")
-    summary = headline.withColumn("files", alert_file_count(files).scalar()).select(
+    summary = headline.withColumns({"alerts": F.col("n_alerts"), "files": F.lit(n_files)}).select(
         as_rows({"section": "summary", "item": item, "figure": F.col(item).cast("double")} for item in SUMMARY_ITEMS)
     )
-    counts = reports.panel_counts(alerts, ["risk_score", "hour"])
+    counts = counts.where(F.col("panel").isin(*_DISTRIBUTIONS))
     counts = counts.selectExpr("panel AS section", "item", "double(n_alerts) AS figure")
-    correlations = (
-        reports.feature_correlation(alerts)
-        .where("x < y")
-        .selectExpr("'correlation' AS section", "concat(x, '/', y) AS item", "r AS figure")
-    )
-    return union_all([summary, counts, correlations])
+    pairs = correlations.where("x < y").selectExpr("'correlation' AS section", "concat(x, '/', y) AS item", "r AS figure")
+    return union_all([summary, counts, pairs])
 
 
-def write_analysis(files: DataFrame, output: str) -> DataFrame:
+def write_analysis(state: FolderState, output: str) -> DataFrame:
     """Write the report's tables as Parquet into the new folder ``output``, and return ``figures``.
 
-    The files are parsed once, into a snapshot, so all tables describe the same state.
+    The alerts are read three times, each for a few columns: to count all breakdowns, to count the
+    amounts and to correlate. Every table is derived from those three small results.
     """
-    alerts = snapshot(load_alerts(files).select(*reports.NUMERIC_COLUMNS, *reports.PANEL_COLUMNS), "analysis")
+    alerts, spark = state.alerts, state.alerts.sparkSession
+    passes = [
+        lambda: checkpoint(reports.panel_counts(alerts, (*reports.PANEL_COLUMNS, *_DISTRIBUTIONS))),
+        lambda: reports.amount_counts(alerts),
+        lambda: checkpoint(reports.feature_correlation(alerts)),
+    ]
+    counts, amounts, correlations = in_parallel(spark, lambda run: run(), passes)
+
+    def counts_of(column: str) -> DataFrame:
+        value = F.col("item").cast(alerts.schema[column].dataType).alias(column)
+        return counts.where(F.col("panel") == column).select(value, "n_alerts")
+
     tables = {
-        "figures": lambda: analysis_figures(files, alerts),
-        "amount_histogram": lambda: reports.amount_histogram(alerts),
-        "by_store": lambda: reports.alerts_by_store(alerts),
-        "by_level": lambda: reports.alerts_by_level(alerts),
-        "by_category": lambda: reports.alerts_by_category(alerts),
-        "by_hour": lambda: reports.alerts_by_hour(alerts),
+        "figures": lambda: _figures(reports.headline_of(amounts), state.n_files, counts, correlations),
+        "amount_histogram": lambda: reports.amount_histogram(amounts, weight="n"),
+        "by_store": lambda: reports.rank_by_frequency(counts_of("store"), "store"),
+        "by_level": lambda: reports.rank_by_frequency(counts_of("risk_level"), "risk_level"),
+        "by_category": lambda: reports.with_share(reports.rank_by_frequency(counts_of("category"), "category")),
+        "by_hour": lambda: counts_of("hour").withColumn("is_night", rule_night.fires()),
+        "correlations": lambda: correlations.withColumn("shown", display("r", 2)),
     }
-    spark = files.sparkSession
     in_parallel(spark, lambda name: tables[name]().write.parquet(f"{output}/{name}"), tables)
     return spark.read.parquet(f"{output}/figures")
 
 
 def analyse_alert_folder(spark: SparkSession, alert_folder: str, output: str) -> DataFrame:
     """The job's entry point."""
-    return write_analysis(read_alert_files(spark, alert_folder, with_unread=True), output)
+    return write_analysis(capture_folder(read_alert_files(spark, alert_folder), ANALYSED_COLUMNS), output)

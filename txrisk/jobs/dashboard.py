@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators import reports
-from txrisk.operators.alert_files import load_alerts
+from txrisk.operators.alert_files import FolderState, capture_folder
 from txrisk.operators.frames import as_rows
-from txrisk.session import checkpoint, in_parallel, snapshot
+from txrisk.session import checkpoint, in_parallel
 from txrisk.sources.alert_folder import read_alert_files
 from txrisk.sources.versioned import VersionedTable
 
@@ -31,9 +31,9 @@ def panel_figures(alerts: DataFrame) -> DataFrame:
     return totals.where("n_alerts > 0").select(as_rows(figures)).unionByName(breakdowns)
 
 
-def build_dashboard(files: DataFrame) -> Dashboard:
-    """All panels from one state of the folder: its files are parsed once, into a snapshot."""
-    alerts = snapshot(load_alerts(files).drop("file_path"), "dashboard")
+def build_dashboard(state: FolderState) -> Dashboard:
+    """All panels from one state of the folder."""
+    alerts = state.alerts
     newest = checkpoint(reports.newest(alerts, max(TIMELINE_POINTS, LATEST_ROWS)))
     return Dashboard(
         panels=panel_figures(alerts),
@@ -56,4 +56,4 @@ def publish_dashboard(dashboard: Dashboard, output: str) -> Dashboard:
 
 def refresh_dashboard(spark: SparkSession, alert_folder: str, output: str) -> Dashboard:
     """The job's entry point. A missing folder, or one without usable files, gives empty panels."""
-    return publish_dashboard(build_dashboard(read_alert_files(spark, alert_folder)), output)
+    return publish_dashboard(build_dashboard(capture_folder(read_alert_files(spark, alert_folder))), output)

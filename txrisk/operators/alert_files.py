@@ -1,12 +1,16 @@
 """From the text of alert CSV files to typed alerts.
 
-The input has one row per file: ``file_path``, ``file_text`` and ``is_data_file``. Columns are
-matched by header name. A file with an unclosed quote or a row longer than its header is
-*damaged* and skipped whole, because its columns cannot be trusted. Each file is judged inside
-its own row, so nothing is shuffled and the same code serves a stream of files.
+The input has one row per piece of a file, as :mod:`txrisk.sources.alert_folder` gives them. Columns
+are matched by header name. A file with an unclosed quote or a row longer than its header is
+*damaged* and skipped whole, because its columns cannot be trusted. A file in one piece is judged
+inside its row, and a larger one was judged when it was cut, so loading shuffles nothing and the
+same code serves a stream of files.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from txrisk.functions.csv_text import has_unclosed_quote, split_cells, split_records, unquote
@@ -14,6 +18,7 @@ from txrisk.functions.numbers import plain_number, whole_number
 from txrisk.functions.times import event_time, processing_time
 from txrisk.operators.frames import union_all
 from txrisk.schema import ALERT_FIELDS
+from txrisk.session import snapshot
 
 _NUMBER_READERS = {"amount": plain_number, "hour": whole_number, "risk_score": whole_number}
 _TIME_READERS = {"timestamp": event_time, "processed_at": processing_time}
@@ -40,42 +45,47 @@ def union_alerts(*tables: DataFrame) -> DataFrame:
 
 
 def _split_files(files: DataFrame) -> DataFrame:
-    """Per file: its ``header``, its data ``rows`` as arrays of cells, and its ``status``."""
-    records = files.select(
-        "file_path", "is_data_file", F.when(F.col("is_data_file"), split_records(F.col("file_text"))).alias("records")
-    )
+    """Per piece: its ``header``, its data ``rows`` as arrays of cells, and its ``status``."""
+    records = files.withColumn("records", F.when(F.col("is_data_file"), split_records(F.col("file_text"))))
     # Passing the cells through a generator keeps a filter on the status from splitting the text again.
     cells = F.struct(
-        has_unclosed_quote(F.col("records")).alias("unclosed"),
+        (F.col("is_damaged") | has_unclosed_quote(F.col("records"))).alias("broken"),
         F.transform(split_cells(F.get("records", 0)), lambda cell: unquote(cell)).alias("header"),
         F.transform(F.expr("slice(records, 2, size(records))"), lambda record: split_cells(record)).alias("rows"),
     )
     status = """
         CASE WHEN NOT is_data_file THEN 'ignored'
-             WHEN unclosed OR exists(rows, cells -> size(cells) > size(header)) THEN 'damaged'
+             WHEN broken OR exists(rows, cells -> size(cells) > size(header)) THEN 'damaged'
              WHEN size(rows) = 0 THEN 'empty'
              ELSE 'ok' END"""
     return records.select("file_path", "is_data_file", F.inline(F.array(cells))).withColumn("status", F.expr(status))
 
 
-def _file_counts() -> list[Column]:
+def audit_files(files: DataFrame) -> DataFrame:
+    """Per file: ``ignored``, ``damaged``, ``empty`` or ``ok``, and what an ``ok`` file holds and lacks."""
     usable = F.col("status") == "ok"
     short_rows = F.expr("size(filter(rows, cells -> size(cells) < size(header)))")
-    return [
-        F.when(usable, F.size("rows")).cast("bigint").alias("n_rows"),
-        F.when(usable, short_rows).cast("bigint").alias("n_short_rows"),
-        F.when(usable, F.size(F.array_except(F.lit(list(ALERT_FIELDS)), "header"))).alias("n_missing_columns"),
-    ]
+    missing_columns = F.size(F.array_except(F.lit(list(ALERT_FIELDS)), "header"))
+    # The pieces of a file can differ only in being empty or ok, and ok is the greater.
+    return (
+        _split_files(files)
+        .groupBy("file_path")
+        .agg(
+            F.max("status").alias("status"),
+            F.sum(F.when(usable, F.size("rows"))).alias("n_rows"),
+            F.sum(F.when(usable, short_rows)).alias("n_short_rows"),
+            F.max(F.when(usable, missing_columns)).alias("n_missing_columns"),
+        )
+    )
 
 
-def audit_files(files: DataFrame) -> DataFrame:
-    """Per file: ``ignored``, ``damaged``, ``empty`` or ``ok``, and what an ``ok`` file holds and lacks."""
-    return _split_files(files).select("file_path", "status", *_file_counts())
+def _file_count() -> Column:
+    return F.count_if(F.col("is_data_file") & F.col("is_first")).alias("n_files")
 
 
 def alert_file_count(files: DataFrame) -> DataFrame:
-    """One row with ``n_files``: the data files, usable or not. No text is read."""
-    return files.agg(F.count_if("is_data_file").alias("n_files"))
+    """One row with ``n_files``: the data files, usable or not. No text is parsed."""
+    return files.agg(_file_count())
 
 
 def _cell_text(cell: Column) -> Column:
@@ -102,3 +112,17 @@ def load_alerts(files: DataFrame) -> DataFrame:
     Absent columns, empty cells and unreadable values are null and never remove their row.
     """
     return coerce_timestamps(load_stored_alerts(files))
+
+
+class FolderState(NamedTuple):
+    """The stored alerts of a folder at one moment, and the number of data files that it then had."""
+
+    alerts: DataFrame
+    n_files: int
+
+
+def capture_folder(files: DataFrame, columns: Sequence[str] = ALERT_FIELDS) -> FolderState:
+    """Read and parse the files once, for several reports that must agree with each other."""
+    tally = Observation()
+    alerts = snapshot(load_alerts(files.observe(tally, _file_count())).select(*columns), "folder-state")
+    return FolderState(alerts, tally.get.get("n_files", 0))

@@ -8,11 +8,11 @@ from txrisk.schema import STORED_ALERT
 from txrisk.session import scratch_folder
 from txrisk.sources import alert_csv
 from txrisk.sources.alert_folder import archived_files
-from txrisk.sources.tables import read_table, read_table_spread
+from txrisk.sources.tables import read_table
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archived_files(read_table_spread(spark, data_dir, "alert_files"))
+    return archived_files(read_table(spark, data_dir, "alert_files"))
 
 
 def load_alert_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def alert_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_file_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of data files in the folder, from their names alone."""
-    return alert_files.alert_file_count(archived_files(read_table(spark, data_dir, "alert_files")))
+    return alert_files.alert_file_count(_files(spark, data_dir))
 
 
 def union_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,13 +37,14 @@ def union_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all dashboard panels from one state of the folder, and return their figures."""
-    built = dashboard.build_dashboard(_files(spark, data_dir))
+    built = dashboard.build_dashboard(alert_files.capture_folder(_files(spark, data_dir)))
     return dashboard.publish_dashboard(built, scratch_folder(spark, "panels")).panels
 
 
 def alert_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the exploratory report on the folder, and return its table of figures."""
-    return analysis.write_analysis(_files(spark, data_dir), scratch_folder(spark, "report"))
+    state = alert_files.capture_folder(_files(spark, data_dir), analysis.ANALYSED_COLUMNS)
+    return analysis.write_analysis(state, scratch_folder(spark, "report"))
 
 
 def compact_alert_folder(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,16 @@ escape quotes with a backslash and trim spaces. CSV cannot tell empty text from
 times are kept to the millisecond; everything else survives a round trip.
 """
 
+from fnmatch import fnmatchcase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from txrisk.schema import ALERT
+from txrisk.sources.folders import Folders
+
+DATA_FILE_GLOB = "part-*.csv"
 
 _DIALECT = {
     "header": "true",
@@ -29,20 +34,28 @@ _WRITE_OPTIONS = {**_DIALECT, "maxRecordsPerFile": "500000"}
 
 
 def write_alerts_csv(alerts: DataFrame, folder: str) -> None:
-    """Add alerts to a folder as CSV files, each with a header."""
+    """Add alerts to a folder as CSV files, each with a header. A stream's folder would hide them, and is refused."""
+    if Folders(alerts.sparkSession).has_commit_log(folder):
+        raise ValueError(f"A stream writes to {folder}, so readers would not see these files.")
     alerts.write.mode("append").options(**_WRITE_OPTIONS).csv(folder)
 
 
 def csv_stream_writer(alerts: DataFrame, folder: str) -> DataStreamWriter:
     """The same files for a stream. The sink's commit log makes each row appear exactly once."""
+    folders = Folders(alerts.sparkSession)
+    if not folders.has_commit_log(folder) and any(fnmatchcase(name, DATA_FILE_GLOB) for name in folders.names(folder)):
+        raise ValueError(f"{folder} holds alert files that a stream's commit log would hide from readers.")
     return alerts.writeStream.format("csv").options(**_WRITE_OPTIONS, path=folder)
 
 
 def read_alerts(spark: SparkSession, folder: str, schema: StructType = ALERT) -> DataFrame:
-    """Read such a folder back. In a stream's folder, only committed files are seen.
+    """Read back every ``part-*.csv`` below a folder, or one file. In a stream's folder, only committed files count.
 
-    A header that differs from ``schema`` is an error. For folders that other tools have
-    touched, use :func:`txrisk.sources.alert_folder.read_alerts_tolerant`.
+    A header that differs from ``schema`` is an error, and Spark passes over subfolders whose names
+    start with ``_`` or a dot. For folders that other tools have touched, use
+    :func:`txrisk.sources.alert_folder.read_alerts_tolerant`.
     """
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    if not Folders(spark).is_file(folder):
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=DATA_FILE_GLOB)
     return reader.csv(folder)

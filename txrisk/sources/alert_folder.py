@@ -1,72 +1,166 @@
-"""Alert folders in any state: nested, with mixed layouts, damaged files and strangers.
+"""Alert folders in any state: nested, with mixed layouts, damaged files, huge files and strangers.
 
-The functions here give one row per file, with ``file_path``, ``file_text`` and ``is_data_file``.
-:mod:`txrisk.operators.alert_files` turns those rows into alerts.
+The functions here give *pieces*: runs of whole records below their file's header. A small file is
+one piece, so memory never depends on a file's size. :mod:`txrisk.operators.alert_files` turns
+pieces into alerts. Executors open the files through PyArrow, which must be able to reach them.
 """
 
+import io
+import re
+from collections.abc import Iterator
+from itertools import pairwise
+from typing import BinaryIO
+from urllib.parse import unquote
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import BooleanType, StringType, StructType
 
 from txrisk.operators.alert_files import load_alerts
-from txrisk.operators.frames import empty_frame
+from txrisk.session import ship_by_value
+from txrisk.sources.alert_csv import DATA_FILE_GLOB
 from txrisk.sources.folders import Folders
 
-DATA_FILE_GLOB = "part-*.csv"
+ship_by_value(__name__)
+
+PIECE_BYTES = 2**20
 
+_TASK_BYTES = 128 * 2**20
+# Opening a file costs about as much as reading this much of it.
+_OPEN_BYTES = 256 * 2**10
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _DATA_FILE_PATH = r"(?:\A|/)part-[^/]*\.csv\z"
-_FILES = StructType().add("file_path", StringType()).add("file_text", StringType()).add("is_data_file", BooleanType())
+_PIECE = "file_path string, is_data_file boolean, is_first boolean, is_damaged boolean, content binary"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
+# A quote opens only at the start of a cell.
+_OPENING = rb'"(?<![^,\n]")'
+_QUOTED = _OPENING + rb'(?:[^"]++|"")*+"'
+_HEADER = rb"(?:\r?\n)*+((?:" + _QUOTED + rb"|[^\n])*+\n?)"
 
-def archived_files(archive: DataFrame) -> DataFrame:
-    """The files of a folder that is kept as a table, or stream, of paths and texts."""
-    return archive.select("file_path", "file_text", F.col("file_path").rlike(_DATA_FILE_PATH).alias("is_data_file"))
 
+def _is_data_file() -> Column:
+    return F.col("file_path").rlike(_DATA_FILE_PATH)
 
-def _whole_files(reader: DataFrameReader | DataStreamReader, path: str, only_data_files: bool = True) -> DataFrame:
-    """Files at any depth, one per row. A file that vanishes after the listing is passed over."""
-    reader = reader.format("binaryFile").schema(_BINARY_FILE).options(recursiveFileLookup=True, ignoreMissingFiles=True)
-    return (reader.option("pathGlobFilter", DATA_FILE_GLOB) if only_data_files else reader).load(path)
 
-
-def _decoded(files: DataFrame) -> DataFrame:
-    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\A\uFEFF", "")
-    return files.select(
-        F.col("_metadata.file_path").alias("file_path"), text.alias("file_text"), F.lit(True).alias("is_data_file")
-    )
+def archived_files(archive: DataFrame) -> DataFrame:
+    """The files of a folder that is kept as a table, or stream, of paths and texts. Each is one piece."""
+    flags = {"is_data_file": _is_data_file(), "is_first": F.lit(True), "is_damaged": F.lit(False)}
+    return archive.select("file_path", "file_text").withColumns(flags)
 
 
-def read_alert_files(spark: SparkSession, path: str, with_unread: bool = False) -> DataFrame:
-    """The data files below a folder, or a single file of any name. A missing path has none.
+def _record_bounds(file: BinaryIO, piece_bytes: int) -> list[int] | None:
+    """Offsets between records, about ``piece_bytes`` apart, or None if the file is damaged.
 
-    In a folder that a stream writes, only committed files are seen. ``with_unread`` adds the
-    files that a scan never opens, namely zero-byte ones and those with other names, with empty text.
+    Each block is reduced to an outline without quoted text, in which commas and line ends mean what they say.
+    A block that ends inside quotes is followed line by line to the end of its record.
     """
+    bounds, open_record, header_commas = [file.tell()], b"", None
+    while block := file.read(0 if open_record else piece_bytes) + file.readline():
+        outline = re.sub(_QUOTED, b"q", open_record + block)
+        opening = re.search(_OPENING, outline)
+        lines = outline[: opening.end() if opening else None].split(b"\n")
+        open_record = lines.pop() if opening else b""
+        commas = [line.count(b",") for line in lines if line not in (b"", b"\r")]
+        if commas:
+            header_commas = commas[0] if header_commas is None else header_commas
+            if max(commas) > header_commas:
+                return None
+        if not opening:
+            bounds.append(file.tell())
+    return None if open_record else bounds
+
+
+def _pieces(file: BinaryIO, piece_bytes: int) -> Iterator[bytes | None]:
+    """The pieces of a file, or a single None if it is large and damaged. A large file is judged before it is cut."""
+    start = file.read(piece_bytes + 1)
+    if len(start) <= piece_bytes:
+        yield start.removeprefix(_BYTE_ORDER_MARK)
+        return
+    file.seek(len(_BYTE_ORDER_MARK) if start.startswith(_BYTE_ORDER_MARK) else 0)
+    bounds, header = _record_bounds(file, piece_bytes), b""
+    if bounds is None:
+        yield None
+        return
+    file.seek(bounds[0])
+    for first, end in pairwise(bounds):
+        piece = header + file.read(end - first)
+        header = header or re.match(_HEADER, piece)[1]
+        yield piece
+
+
+def _read_pieces(names: DataFrame, system: fs.FileSystem, folder: str, piece_bytes: int) -> DataFrame:
+    """Open each data file of ``names``. A file that has vanished since the listing counts as empty."""
+
+    def contents(name: str, is_data_file: bool) -> Iterator[bytes | None]:
+        try:
+            file = io.BufferedReader(system.open_input_file(f"{folder}/{name}")) if is_data_file else io.BytesIO()
+        except FileNotFoundError:
+            file = io.BytesIO()
+        with file:
+            yield from _pieces(file, piece_bytes)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, n_bytes = [], 0
+        for listed in (row for batch in batches for row in batch.to_pylist()):
+            for number, piece in enumerate(contents(*listed.values())):
+                rows.append({**listed, "is_first": number == 0, "is_damaged": piece is None, "content": piece or b""})
+                n_bytes += len(piece or b"") + len(listed["file_path"])
+                if n_bytes >= piece_bytes:
+                    yield pa.RecordBatch.from_pylist(rows)
+                    rows, n_bytes = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    pieces = names.select("file_path", "is_data_file").mapInArrow(read, _PIECE)
+    return pieces.withColumn("file_text", F.make_valid_utf8(F.col("content").cast("string"))).drop("content")
+
+
+def _list_once(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str, dict[str, int], bool]:
+    """The file system, the folder, the size of each file by its path below that, and whether ``path`` is a file."""
     folders = Folders(spark)
-    if not folders.exists(path):
-        return empty_frame(spark, _FILES)
-    single = folders.is_file(path)
-    files = _decoded(_whole_files(spark.read, path, only_data_files=not single))
-    if not with_unread:
-        return files
-    listed = _whole_files(spark.read, path, only_data_files=False).inputFiles()
-    # The listing writes file:///a where a scan writes file:/a.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(listed, pa.string())})).select(
-        F.regexp_replace("uri", r"\A(\w+):///", "$1:/").alias("file_path"), F.lit("").alias("file_text")
-    )
-    unread = archived_files(listed).withColumn("is_data_file", F.col("is_data_file") | F.lit(single))
-    return files.unionByName(unread.join(files.select("file_path"), "file_path", "anti"))
+    system, base = folders.for_executors(path)
+    if (single := system.get_file_info(base)).is_file:
+        return system, base.rpartition("/")[0], {single.base_name: single.size}, True
+    entries = system.get_file_info(fs.FileSelector(base, allow_not_found=True, recursive=True))
+    sizes = {entry.path[len(base) + 1 :]: entry.size for entry in entries if entry.is_file}
+    if folders.has_commit_log(path):
+        logged = spark.read.schema("line string").text(path).inputFiles()
+        committed = {unquote(uri).rpartition("/")[2] for uri in logged}
+        sizes = {name: size for name, size in sizes.items() if name in committed or "/" in name}
+    return system, base, sizes, False
+
+
+def read_alert_files(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The pieces of all files at any depth below a folder, or of a single file of any name.
+
+    The folder is listed once, now, so everything derived from the result sees the same files. Those
+    not named ``part-*.csv`` are reported but never opened. Of the files that a stream writes, only
+    committed ones are seen. A missing path has no files.
+    """
+    system, folder, sizes, is_single = _list_once(spark, path)
+    costs = np.array(list(sizes.values()), np.int64) + _OPEN_BYTES
+    task_bytes = min(_TASK_BYTES, costs.sum() // spark.sparkContext.defaultParallelism + 1)
+    _, tasks = np.unique((np.cumsum(costs) - costs) // task_bytes, return_inverse=True)
+    listing = pa.table({"file_path": pa.array(list(sizes), pa.string()), "task": tasks.astype(np.int32)})
+    names = spark.createDataFrame(listing).repartitionById(int(tasks.max(initial=0)) + 1, "task")
+    return _read_pieces(names.withColumn("is_data_file", _is_data_file() | F.lit(is_single)), system, folder, piece_bytes)
 
 
 def stream_alert_files(spark: SparkSession, folder: str, batch_limit: int | None = None) -> DataFrame:
-    """The data files below a folder as they land, each exactly once and at most ``batch_limit`` in a batch."""
-    reader = spark.readStream
-    if batch_limit:
-        reader = reader.option("maxFilesPerTrigger", batch_limit)
-    return _decoded(_whole_files(reader, folder))
+    """The pieces of the data files below a folder as they land, each file once and at most ``batch_limit`` a batch.
+
+    Spark does the watching, and does not look into subfolders whose names start with ``_`` or a dot.
+    """
+    folders = Folders(spark)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    reader = reader.options(recursiveFileLookup=True, ignoreMissingFiles=True, pathGlobFilter=DATA_FILE_GLOB)
+    landed = (reader.option("maxFilesPerTrigger", batch_limit) if batch_limit else reader).load(folder)
+    name = F.substr("path", F.lit(len(folders.qualified(folder)) + 2)).alias("file_path")
+    names = landed.select(name, F.lit(True).alias("is_data_file"))
+    return _read_pieces(names, *folders.for_executors(folder), PIECE_BYTES)
 
 
 def read_alerts_tolerant(spark: SparkSession, path: str) -> DataFrame:
