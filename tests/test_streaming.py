@@ -9,11 +9,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.datasets import NOON, Inbox, alert, critical, csv_text, history, message, transaction
+from tests.datasets import NOON, Inbox, alert, alert_log, critical, csv_text, history, message, transaction
 from tests.test_alert_files import write_files
+from txrisk.jobs import publishing
+from txrisk.operators import reports
 from txrisk.schema import CHARGEBACK, LANDED_TRANSACTION, POSITION_FIELDS, POSITIONED_ALERT, STORED_ALERT
 from txrisk.session import STREAMING_SETTINGS
-from txrisk.sources.alert_csv import read_alerts
+from txrisk.sources.alert_csv import read_alerts, write_alerts_csv
 from txrisk.sources.alert_folder import read_alerts_tolerant, stream_alert_files
 from txrisk.sources.topics import FolderTopic
 from txrisk.sources.versioned import VersionedTable
@@ -194,6 +196,39 @@ def test_the_feed_places_late_rows_and_adds_none_twice(spark, alerts, drain, out
     assert [row.tx_id for row in feed.collect()] == ["newest", "late", "oldest"]
 
 
+def test_the_live_timeline_equals_the_batch_one_after_a_crash(spark, alerts, drain, output, crash_after_write):
+    rows = [alert(amount=float(n % 7), processed_at=NOON + timedelta(minutes=n * 37 % 50)) for n in range(700)]
+    alerts.add(*rows[:400])
+    with crash_after_write():
+        drain(live.start_live_timeline, alerts.stream())
+    alerts.add(*rows[400:])
+    drain(live.start_live_timeline, alerts.stream())
+    expected = reports.amount_timeline(alert_log(spark, rows))
+    assert_same_rows(VersionedTable(spark, output).read().collect(), expected.collect())
+
+
+def test_streamed_and_batch_messages_are_all_seen_at_rising_positions(spark, progress, tmp_path):
+    topic, landed = FolderTopic(str(tmp_path / "shared")), Inbox(spark, tmp_path / "landed", LANDED_TRANSACTION)
+    landed.add(transaction(), transaction())
+    for _ in range(2):
+        await_outputs(publishing.start_publishing(landed.stream(), topic, progress, UNTIL_DRAINED))
+    streamed = topic.read(spark).collect()
+    publishing.publish_transactions(history(spark, [critical()] * 3), topic)
+    positions = [(row.offset_no, row.partition_no) for row in topic.read(spark).collect()]
+    assert len(set(positions)) == len(positions) == 5
+    assert sorted(positions)[:2] == sorted((row.offset_no, row.partition_no) for row in streamed)
+
+
+def test_batch_and_stream_never_hide_each_others_alert_files(spark, topic, drain, output, progress, tmp_path):
+    topic.add(message(0, critical()))
+    drain(scoring.start_csv_output, scoring.stream_alerts(topic.stream()))
+    with pytest.raises(ValueError, match="stream"):
+        write_alerts_csv(alert_log(spark, [alert()]), output)
+    write_alerts_csv(alert_log(spark, [alert()]), str(tmp_path / "batch"))
+    with pytest.raises(ValueError, match="hide"):
+        scoring.start_csv_output(scoring.stream_alerts(topic.stream()), str(tmp_path / "batch"), progress)
+
+
 def test_a_late_message_corrects_its_hour(spark, topic, drain, output):
     topic.add(message(0, transaction(), appended_at=NOON + timedelta(hours=1)), message(1, None))
     drain(live.start_hourly_alert_rate, topic.stream())
@@ -225,6 +260,16 @@ def test_bursts_count_a_returning_user_once(spark, alerts, drain, output, crash_
     assert_same_rows(bursts.read_store_bursts(spark, output).collect(), [("Gdańsk", NOON, 3, 5)])
 
 
+def test_a_batch_of_one_alert_writes_only_its_own_spans_even_in_year_one(spark, alerts, drain, output):
+    alerts.add(*(alert(timestamp=at(60 * n)) for n in range(200)))
+    drain(bursts.start_store_bursts, alerts.stream())
+    before = set(VersionedTable(spark, output).read().inputFiles())
+    alerts.add(alert(timestamp="0001-01-01T00:00:00"))
+    drain(bursts.start_store_bursts, alerts.stream())
+    after = set(VersionedTable(spark, output).read().inputFiles())
+    assert before < after and spark.read.parquet(*(after - before)).count() == 4
+
+
 def test_a_late_alert_bridges_two_cases_across_midnight(spark, alerts, drain, output, crash_after_write):
     def found():
         rows = cases.read_alert_cases(spark, output).collect()
@@ -258,7 +303,8 @@ def test_enrichment_appends_batch_after_batch(spark, topic, drain, output):
     past = history(spark, [transaction(amount=10.0), transaction(amount=None, store=None), transaction(user_id=None)])
     for offset, fields in enumerate([critical(), critical(store=None), critical(user_id=None)]):
         topic.add(message(offset, fields))
-        drain(enrichment.start_history_enrichment, topic.stream(), past)
+        # Restarts use the saved summaries, so an emptied history changes nothing.
+        drain(enrichment.start_history_enrichment, topic.stream(), past.limit(0) if offset else past)
     columns = "offset_no", "n_history", "mean_history_amount", "known_store"
     enriched = VersionedTable(spark, output).read().select(*columns)
     assert_same_rows(enriched.collect(), [(0, 2, 10.0, True), (1, 2, 10.0, False), (2, 0, None, False)])
@@ -282,3 +328,4 @@ def test_either_side_of_a_match_may_arrive_first(spark, drain, output, tmp_path)
     disputes.add(dispute(20, 2, 0), dispute(10, 1, 30), dispute(11, 1, 1))
     disputes.add(dispute(30, 3, 30.001), dispute(31, 3, -0.001))
     assert run() == [(1, 10), (1, 11), (2, 20), (3, -1)]
+    assert VersionedTable(spark, output).read().where("chargeback_id IS NULL").count() == 3

@@ -5,6 +5,7 @@ take a DataFrame with a binary ``value``. ``batch_limit`` bounds a micro-batch,
 and in files in a folder.
 """
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from urllib.parse import urlsplit
@@ -15,10 +16,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from txrisk.functions.times import utc_wall_time
 from txrisk.schema import MESSAGE
+from txrisk.sources.folders import Folders
 from txrisk.sources.tables import stream_parquet
 
 DEFAULT_TOPIC = "transactions"
 
+# monotonically_increasing_id keeps a row's index within its task in these low bits.
+_INDEX_BITS = 33
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -29,10 +34,11 @@ class KafkaTopic:
     start_at: datetime | None = None
     batch_limit: int | None = None
     min_partitions: int | None = None
+    from_start: bool = False
 
     def read_options(self) -> dict[str, str]:
         """A first start skips the backlog, up to ``start_at`` (UTC) if given. Lost offsets do not stop the job."""
-        start = {"startingOffsets": "latest"}
+        start = {"startingOffsets": "earliest" if self.from_start else "latest"}
         if self.start_at:
             millis = round(self.start_at.replace(tzinfo=timezone.utc).timestamp() * 1000)
             start = {"startingTimestamp": millis, "startingOffsetsByTimestampStrategy": "latest"}
@@ -49,6 +55,11 @@ class KafkaTopic:
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages that the topic still holds."""
+        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "failOnDataLoss": "false"}
+        return from_kafka_records(spark.read.format("kafka").options(**options).load())
+
     def read_stream(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.readStream.format("kafka").options(**self.read_options()).load())
 
@@ -71,27 +82,53 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of messages. Nothing assigns positions here, so those written through it have none."""
+    """A folder of messages, to which batch jobs and streams add in the same way.
+
+    Each write claims a number and then appears at once, as a subfolder. The number makes its offsets
+    higher than all before, so positions are unique, with a gap between writes.
+    """
 
     path: str
     batch_limit: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MESSAGE).parquet(self.path)
+        Folders(spark).make(self.path)
+        return spark.read.schema(MESSAGE).option("recursiveFileLookup", True).parquet(self.path)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """As on Kafka, messages that expire before they are read do not stop the job."""
-        return stream_parquet(spark, self.path, MESSAGE, self.batch_limit, ignoreMissingFiles=True)
-
-    def write(self, messages: DataFrame) -> None:
-        self._stamped(messages).write.mode("append").parquet(self.path)
+        Folders(spark).make(self.path)
+        options = {"ignoreMissingFiles": True, "recursiveFileLookup": True}
+        return stream_parquet(spark, self.path, MESSAGE, self.batch_limit, **options)
+
+    def write(self, messages: DataFrame, name: str | None = None) -> None:
+        """Add messages. A write whose ``name`` is already in the topic is a replay, and is skipped."""
+        folders, name = Folders(messages.sparkSession), name or uuid.uuid4().hex
+        if folders.has_commit_log(self.path):
+            raise ValueError(f"A file sink writes to {self.path}, so readers would not see these messages.")
+        if folders.exists(f"{self.path}/{name}"):
+            return
+        claims = folders.names(f"{self.path}/_claims")
+        number = int(claims[-1]) + 1 if claims else 0
+        folders.create_text(f"{self.path}/_claims/{number:010d}", name)
+        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
+        index = F.monotonically_increasing_id().bitwiseAND(2**_INDEX_BITS - 1)
+        messages.select(
+            F.spark_partition_id().cast("bigint").alias("partition_no"),
+            (index + (number << _INDEX_BITS)).alias("offset_no"),
+            utc_wall_time(F.current_timestamp()).alias("appended_at"),
+            "value",
+        ).write.parquet(draft)
+        folders.publish(draft, f"{self.path}/{name}")
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        return self._stamped(messages).writeStream.format("parquet").option("path", self.path)
+        """Each micro-batch is added exactly once."""
+
+        def add(batch: DataFrame, batch_id: int) -> None:
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            self.write(batch, f"{query_id}-{batch_id}")
 
-    @staticmethod
-    def _stamped(messages: DataFrame) -> DataFrame:
-        return messages.select(utc_wall_time(F.current_timestamp()).alias("appended_at"), "value")
+        return messages.writeStream.foreachBatch(add)
 
 
 Topic = KafkaTopic | FolderTopic

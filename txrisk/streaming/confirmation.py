@@ -1,4 +1,8 @@
-"""Confirming alerts with the chargebacks that follow them."""
+"""Confirming alerts with the chargebacks that follow them.
+
+The job's only state is its table, in which each alert, dispute and match is stored once. An entry
+is an alert if it has no ``chargeback_id``, a dispute if it has no ``risk_score``, and else a match.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,46 +11,66 @@ from pyspark.sql.streaming import StreamingQuery
 from txrisk.functions.times import DAY, seconds
 from txrisk.operators.frames import union_all
 from txrisk.operators.scoring import DEFAULT_POLICY, Policy, alerting
-from txrisk.streaming.runner import AT_ONCE, Trigger, start_parquet
+from txrisk.operators.skew import BROADCAST_ROWS, lookup
+from txrisk.session import checkpoint
+from txrisk.sources.versioned import Load, VersionedTable
+from txrisk.streaming.runner import AT_ONCE, Trigger, start_batches
+
+_ALERT = ("record_id", "risk_score", "received_at")
+_DISPUTE = ("record_id", "chargeback_id", "reported_at")
+_IS_ALERT, _IS_DISPUTE = "chargeback_id IS NULL", "risk_score IS NULL"
+
+
+def _entries_about(batch: DataFrame, log: VersionedTable) -> DataFrame:
+    """The stored entries about the batch's transactions. Files are sorted by id, so the scan skips other ranges."""
+    ids = batch.select("record_id").distinct()
+    lowest, highest, n_ids = ids.agg(F.min("record_id"), F.max("record_id"), F.count("*")).first()
+    if not n_ids or not log.exists():
+        return batch.limit(0)
+    stored = log.read().where(F.col("record_id").between(lowest, highest))
+    return stored.join(F.broadcast(ids) if n_ids <= BROADCAST_ROWS else ids, "record_id", "semi")
+
 
-_MATCH_SCHEMA = "record_id bigint, chargeback_id bigint, risk_score int, reported_at timestamp_ntz"
+def _new_entries(batch: DataFrame, log: VersionedTable, window: int) -> DataFrame:
+    """The batch's alerts, its disputes that were not delivered before, and the matches that either completes."""
+    earlier = _entries_about(batch, log).withColumn("is_new", F.lit(False))
+    entries = union_all([earlier, batch.withColumn("is_new", F.lit(True))])
+    # Copies of a dispute are combined inside each task, so a flood of them costs one row per task.
+    entries = checkpoint(entries.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new")))
+    alerts = entries.where(_IS_ALERT).select(*_ALERT, F.col("is_new").alias("is_new_alert"))
+    disputes = entries.where(_IS_DISPUTE).select(*_DISPUTE, "is_new")
+    is_in_time = F.col("reported_at").between(F.col("received_at"), F.col("received_at") + seconds(window))
+    matches = lookup(disputes, alerts, ["record_id"], ["chargeback_id"], "inner").where(is_in_time)
+    return union_all([entries.where("is_new"), matches.where("is_new OR is_new_alert")]).select(*batch.columns)
 
 
 def start_chargeback_match(
     transactions: DataFrame,
     chargebacks: DataFrame,
-    folder: str,
+    table: str,
     progress: str,
     trigger: Trigger = AT_ONCE,
     window: int = 30 * DAY,
-    salts: int = 4,
     policy: Policy = DEFAULT_POLICY,
 ) -> StreamingQuery:
-    """Log every alert, and again with each chargeback reported within ``window`` seconds of it.
+    """Log every alert, and a match for each chargeback reported within ``window`` seconds of it.
 
-    Either side may arrive first and at any time. An outer join would need a watermark and would
-    hold back unconfirmed alerts for a month, so this is an inner join plus an entry per alert.
-    The disputes of one transaction are spread over ``salts`` state keys.
+    Either side may arrive first and at any time, so nothing can be evicted. A streaming join would
+    keep all of it in its state for ever; here a batch looks up only its own transactions.
     """
-    alerts = alerting(transactions, policy).select("record_id", "risk_score", "received_at")
-    disputes = (
-        chargebacks.where(F.col("record_id").isNotNull())
-        .select("chargeback_id", "record_id", "reported_at")
-        .dropDuplicates(["chargeback_id"])
-        .withColumn("salt", F.pmod(F.xxhash64("chargeback_id"), F.lit(salts)).cast("int"))
-    )
-    confirmed = (
-        alerts.withColumn("salt", F.explode(F.lit(list(range(salts)))))
-        .join(disputes, ["record_id", "salt"])
-        .where(F.col("reported_at").between(F.col("received_at"), F.col("received_at") + seconds(window)))
-    )
-    log = union_all([confirmed, alerts]).select("record_id", "chargeback_id", "risk_score", "reported_at")
-    return start_parquet(log, "chargeback-match", folder, progress, trigger)
-
-
-def read_chargeback_matches(spark: SparkSession, folder: str) -> DataFrame:
+    alerts = alerting(transactions, policy).select(*_ALERT)
+    disputes = chargebacks.dropna(subset=["record_id", "chargeback_id"]).select(*_DISPUTE)
+
+    def match(batch: DataFrame, load: Load) -> None:
+        log = VersionedTable(batch.sparkSession, table)
+        log.append(_new_entries(batch, log, window), load, lambda rows: rows.sortWithinPartitions("record_id"))
+
+    return start_batches(union_all([alerts, disputes]), match, "chargeback-match", progress, trigger)
+
+
+def read_chargeback_matches(spark: SparkSession, table: str) -> DataFrame:
     """One row per alert and confirming chargeback, or one with nulls while nothing confirms it."""
-    log = spark.read.schema(_MATCH_SCHEMA).parquet(folder)
-    confirmed = log.where(F.col("chargeback_id").isNotNull())
-    raised = log.where(F.col("chargeback_id").isNull())
-    return confirmed.unionByName(raised.join(confirmed.select("record_id").distinct(), "record_id", "anti"))
+    log = VersionedTable(spark, table).read().select("record_id", "chargeback_id", "risk_score", "reported_at")
+    confirmed = log.where(f"NOT ({_IS_ALERT} OR {_IS_DISPUTE})")
+    unconfirmed = log.where(_IS_ALERT).join(confirmed.select("record_id").distinct(), "record_id", "anti")
+    return confirmed.unionByName(unconfirmed)

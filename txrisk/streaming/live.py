@@ -59,18 +59,36 @@ def start_live_breakdowns(files: DataFrame, table: str, progress: str, trigger:
     return live_report(reports.panel_counts(load_alerts(files)), "live-breakdowns", table, progress, trigger)
 
 
+def _keep_newest(batch: DataFrame, table: str, limit: int, load: Load) -> VersionedTable:
+    kept = VersionedTable(batch.sparkSession, table)
+    kept.merge(reports.newest(batch, limit), lambda both: reports.newest(both.drop("row_no"), limit), load)
+    return kept
+
+
 def start_live_feed(
     alerts: DataFrame, table: str, progress: str, trigger: Trigger = REFRESH, limit: int = 100
 ) -> StreamingQuery:
     """The ``limit`` most recently processed alerts. The published feed is the only state."""
 
     def publish(batch: DataFrame, load: Load) -> None:
-        feed = VersionedTable(batch.sparkSession, table)
-        feed.merge(reports.newest(batch, limit), lambda both: reports.newest(both.drop("row_no"), limit), load)
+        _keep_newest(batch, table, limit, load)
 
     return start_batches(alerts, publish, "live-feed", progress, trigger, cache=False)
 
 
+def start_live_timeline(
+    alerts: DataFrame, table: str, progress: str, trigger: Trigger = REFRESH, limit: int = 300
+) -> StreamingQuery:
+    """The chart of amount against event time. Its alerts are kept whole beside the progress, to break ties."""
+
+    def publish(batch: DataFrame, load: Load) -> None:
+        newest = _keep_newest(batch, f"{progress}/timeline-alerts", limit, load)
+        points = reports.display_columns(newest.read(), reports.TIMELINE_COLUMNS)
+        VersionedTable(batch.sparkSession, table).replace(points)
+
+    return start_batches(alerts, publish, "live-timeline", progress, trigger, cache=False)
+
+
 def start_hourly_alert_rate(
     messages: DataFrame,
     table: str,

@@ -5,7 +5,8 @@ The two outputs are separate queries. The folder gets every alert exactly once,
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,16 @@ from txrisk.operators.messages import parse_transactions
 from txrisk.operators.reports import count_by
 from txrisk.operators.scoring import DEFAULT_POLICY, Policy, raise_alerts
 from txrisk.operators.skew import BROADCAST_ROWS
+from txrisk.schema import POSITION_FIELDS
 from txrisk.sources.alert_csv import csv_stream_writer, read_alerts
+from txrisk.sources.topics import KafkaTopic, Topic
 from txrisk.sources.versioned import Load, VersionedTable
 from txrisk.streaming.runner import AT_ONCE, Trigger, fan_out, start, start_batches
 
 CONSOLE_ROWS = 50
 
+_PUSHED_BOUNDS = 64
+
 
 def stream_alerts(messages: DataFrame, policy: Policy = DEFAULT_POLICY, keep: Sequence[str] = ()) -> DataFrame:
     """Parse, score and filter. ``keep`` names message columns to carry along, such as the position."""
@@ -109,10 +114,29 @@ def _with_start(messages: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def skip_backlog(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """The messages from each partition's start position on. A partition added later is read whole."""
+    """The messages from each partition's start position on. A partition added later is read whole.
+
+    The join decides. The bounds before it are constants, which let the scan pass over the backlog unread.
+    """
+    partition, offset = map(F.col, POSITION_FIELDS)
+    known = positions.select("partition_no", "read_from").dropna().orderBy(F.desc("read_from"))
+    for number, first in known.take(_PUSHED_BOUNDS):
+        messages = messages.where((partition != number) | (offset >= first) | partition.isNull() | offset.isNull())
     return _with_start(messages, positions).where("is_read").select(*messages.columns)
 
 
+def subscribe(
+    spark: SparkSession, topic: Topic, progress: str, start_at: datetime | None = None, from_start: bool = False
+) -> DataFrame:
+    """The topic as a stream. A first start skips what came before ``start_at`` (UTC), by default before now."""
+    if isinstance(topic, KafkaTopic):
+        return replace(topic, start_at=start_at, from_start=from_start).read_stream(spark)
+    if from_start:
+        start_at = datetime(1970, 1, 1)
+    start_at = start_at or datetime.now(timezone.utc).replace(tzinfo=None)
+    return skip_backlog(topic.read_stream(spark), start_positions(topic.read(spark), start_at, progress))
+
+
 def partition_summary(topic: DataFrame, positions: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per partition: its start, the messages skipped and read, and the alerts that were written."""
     counts = (
