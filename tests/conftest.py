@@ -43,6 +43,8 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def shop_data() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the data folder sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -27,7 +27,7 @@ def run(spark):
 @pytest.fixture(scope="module")
 def n_alerts(spark, run, folder):
     run("generate", topic=folder / "topic", count=500)
-    run("score", "--drain", topic=folder / "topic", alerts=folder / "alerts", progress=folder / "progress")
+    run("score", "--drain", "--from-start", topic=folder / "topic", alerts=folder / "alerts", progress=folder / "saved")
     return read_alerts(spark, str(folder / "alerts")).count()
 
 
@@ -38,6 +38,39 @@ def test_generated_transactions_reach_the_stored_and_the_live_dashboard(spark, r
     assert VersionedTable(spark, tmp_path / "panels").read().where("item = 'alerts'").first().figure == n_alerts
     assert VersionedTable(spark, tmp_path / "figures").read().first().n_alerts == n_alerts
     assert VersionedTable(spark, tmp_path / "feed").read().count() == n_alerts
+    assert VersionedTable(spark, tmp_path / "live-timeline").read().count() == n_alerts
+
+
+def test_a_first_run_skips_the_backlog_and_the_next_reports_what_followed(spark, run, folder, n_alerts, tmp_path):
+    settings = {name: tmp_path / name for name in ("topic", "alerts", "progress", "output")}
+    for expected in ([], [n_alerts]):
+        run("generate", topic=settings["topic"], count=500)
+        run("score-and-report", **settings)
+        panels = VersionedTable(spark, tmp_path / "output" / "panels").read()
+        assert [row.figure for row in panels.where("item = 'alerts'").collect()] == expected
+    correlations = spark.read.parquet(str(max((tmp_path / "output" / "analysis").iterdir()) / "correlations")).collect()
+    assert len(correlations) == 9 and all(row.shown == f"{row.r:.2f}" for row in correlations)
+
+
+def test_published_messages_keep_their_positions_through_a_selected_model_and_enrichment(
+    spark, run, folder, n_alerts, shop_data, tmp_path
+):
+    history, chargebacks = (table_path(shop_data, name) for name in ("tx_history", "chargebacks"))
+    run("train", "--select", transactions=history, chargebacks=chargebacks, cutoff="2025-03-01", output=tmp_path)
+    stream = {"topic": folder / "topic", "progress": tmp_path / "progress"}
+    run("apply-model", "--drain", model=tmp_path / "model", output=tmp_path / "scores", **stream)
+    run("enrich", "--drain", transactions=history, output=tmp_path / "enriched", **stream)
+    results = spark.read.parquet(str(tmp_path / "scores")), VersionedTable(spark, tmp_path / "enriched").read()
+    assert [rows.select("partition_no", "offset_no").dropna().distinct().count() for rows in results] == [500, n_alerts]
+
+
+def test_stored_alerts_expire_and_the_other_table_jobs_run(spark, run, folder, n_alerts, shop_data, tmp_path):
+    run("store-alerts", alerts=folder / "alerts", output=tmp_path)
+    run("expire", output=tmp_path, before="2999-01-01")
+    run("recover", topic=folder / "topic", output=tmp_path / "recovered")
+    run("name-stores", transactions=table_path(shop_data, "tx_history"), output=tmp_path / "stores")
+    sizes = [VersionedTable(spark, tmp_path / name).read().count() for name in ("active", "archive", "recovered")]
+    assert sizes == [0, n_alerts, 0] and not VersionedTable(spark, tmp_path / "stores").read().isEmpty()
 
 
 def test_a_start_time_skips_the_backlog(spark, run, folder, n_alerts, tmp_path):

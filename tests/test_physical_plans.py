@@ -1,17 +1,20 @@
 """What the plans must look like to hold at scale."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from txrisk.jobs import backfill
+from txrisk.operators import quality
 from txrisk.operators.scoring import raise_alerts
-from txrisk.plans import catalog
+from txrisk.plans import MODULES, catalog
+from txrisk.sources import tables
 from txrisk.sources.synthetic import synthetic_transactions
 from txrisk.sources.tables import read_table
 from txrisk.sources.versioned import VersionedTable
-from txrisk.streaming.scoring import stream_alerts
+from txrisk.streaming.scoring import skip_backlog, start_positions, stream_alerts
 
 PLANS = catalog()
 
@@ -43,16 +46,16 @@ def columns_read(plan: str) -> set[str]:
         "score_with_rule_table",
         "normalise_transactions",
         "stored_alert_audit",
-        "synthetic_transactions",
     ],
 )
 def test_row_by_row_queries_neither_shuffle_nor_leave_the_jvm(spark, shop_data, explain, name):
     assert not [op for op in operators(explain(PLANS[name](spark, shop_data))) if re.search("Exchange|Python|Sort", op)]
 
 
-def test_a_message_is_parsed_once_however_it_is_filtered(spark, shop_data, explain):
+def test_a_good_message_is_parsed_once_however_it_is_filtered(spark, shop_data, explain):
     plan = explain(stream_alerts(read_table(spark, shop_data, "tx_messages")))
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json(ArrayType") == 1
+    assert plan.count("from_json") == 2 and re.search(r"CASE WHEN \(+abs\(.* THEN .*from_json\(MapType", plan)
     assert columns_read(plan) == {"value"}
 
 
@@ -78,7 +81,9 @@ def test_a_file_is_split_once(spark, shop_data, explain):
         ("topic_offset_gaps", {"partition_no", "offset_no", "appended_at"}),
     ],
 )
-def test_only_the_needed_columns_are_read(spark, shop_data, explain, name, columns):
+def test_only_the_needed_columns_are_read(spark, shop_data, explain, monkeypatch, name, columns):
+    # A checkpoint would hide the scan from the plan.
+    monkeypatch.setattr(quality, "checkpoint", lambda rows: rows)
     assert columns_read(explain(PLANS[name](spark, shop_data))) == columns
 
 
@@ -108,6 +113,45 @@ def test_nothing_that_grows_is_forced_into_a_broadcast_or_a_product(spark, shop_
     assert not [op for op in operators(explain(PLANS[name](spark, shop_data))) if re.search("Broadcast|Cartesian", op)]
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "n_scans"),
+    [
+        ("alert_headline_figures", "alerts", 1),
+        ("format_alert_report", "alerts", 1),
+        ("alert_latency", "alerts", 1),
+        ("topic_offset_gaps", "tx_messages", 1),
+        ("velocity_rule", "tx_history", 1),
+        ("unusual_amount_rule", "tx_history", 1),
+        ("store_hopping_rule", "tx_history", 1),
+        ("alert_context", "tx_history", 1),
+        ("amount_drift", "tx_history", 1),
+        ("amount_limit_tuning", "tx_history", 1),
+        ("new_store_rule", "tx_history", 2),
+        ("user_risk_profile", "tx_history", 2),
+        ("deduplicate_transactions", "tx_history", 2),
+        ("behaviour_rule_backtest", "tx_history", 2),
+    ],
+)
+def test_the_source_is_not_read_again_and_again(spark, shop_data, monkeypatch, name, table, n_scans):
+    n_read, n_rows = spark.sparkContext.accumulator(0), read_table(spark, shop_data, table).count()
+    tally = F.udf(lambda: n_read.add(1) or True, "boolean").asNondeterministic()
+
+    def counted(spark, data_dir, wanted):
+        rows = read_table(spark, data_dir, wanted)
+        return rows.where(tally()) if wanted == table else rows
+
+    for module in (tables, *MODULES):
+        monkeypatch.setattr(module, "read_table", counted, raising=False)
+    PLANS[name](spark, shop_data).write.format("noop").mode("append").save()
+    assert n_rows <= n_read.value <= n_scans * n_rows
+
+
+def test_the_backlog_is_skipped_in_the_scan(spark, shop_data, explain, tmp_path):
+    topic = read_table(spark, shop_data, "tx_messages")
+    fresh = skip_backlog(topic, start_positions(topic, datetime(2025, 4, 8), str(tmp_path)))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(offset_no", explain(fresh))
+
+
 def test_a_backfill_pushes_its_days_into_the_scan(spark, shop_data, explain, monkeypatch, tmp_path):
     plans = []
     monkeypatch.setattr(VersionedTable, "replace", lambda self, rows, *_: plans.append(explain(rows)))

@@ -11,15 +11,28 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk import schema
-from txrisk.jobs import analysis, backfill, compaction, dashboard, monitoring, publishing, totals, upsert
-from txrisk.models import forest
+from txrisk.functions.times import wall_time
+from txrisk.jobs import (
+    analysis,
+    backfill,
+    compaction,
+    dashboard,
+    monitoring,
+    publishing,
+    recovery,
+    retention,
+    store_directory,
+    totals,
+    upsert,
+)
+from txrisk.models import forest, selection
 from txrisk.operators.alert_files import audit_files, load_stored_alerts
 from txrisk.plans import catalog
 from txrisk.session import STREAMING_SETTINGS, open_session
 from txrisk.sources import synthetic
 from txrisk.sources.alert_folder import read_alert_files, stream_alert_files
 from txrisk.sources.tables import stream_parquet
-from txrisk.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, open_topic
+from txrisk.sources.topics import DEFAULT_TOPIC, open_topic
 from txrisk.sources.versioned import VersionedTable
 from txrisk.streaming import (
     bursts,
@@ -58,6 +71,9 @@ def _options() -> dict[str, dict]:
         "drain": {"action": "store_true", "default": False, "help": "process what has arrived, then stop"},
         "batch-limit": {"type": int, "default": None, "help": "most Kafka messages, or files, in one batch"},
         "start-at": {"type": datetime.fromisoformat, "default": None, "help": "skip earlier messages (UTC)"},
+        "from-start": {"action": "store_true", "default": False, "help": "on a first start, read the backlog too"},
+        "select": {"action": "store_true", "default": False, "help": "choose the forest's size and depth by validation"},
+        "before": {"type": date.fromisoformat, "help": "first day of processing that stays active"},
         "first-day": {"type": date.fromisoformat, "default": None, "help": "first day of arrival to run"},
         "last-day": {"type": date.fromisoformat, "default": None, "help": "last day of arrival to run"},
         "start": {"type": datetime.fromisoformat, "help": "first arrival time of the increment"},
@@ -136,19 +152,21 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     _report_sent(publishing.publish_transactions(_transactions(spark, args), args.topic))
 
 
-@_stream_command("topic", "alerts", "start-at")
+@_stream_command("topic", "alerts", "start-at", "from-start")
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score the topic, append the alerts to a CSV folder and show them on the console."""
     topic = replace(args.topic, batch_limit=args.batch_limit)
-    if args.start_at and isinstance(topic, KafkaTopic):
-        topic = replace(topic, start_at=args.start_at)
-    messages = topic.read_stream(spark)
-    if args.start_at and isinstance(topic, FolderTopic):
-        positions = scoring.start_positions(topic.read(spark), args.start_at, args.progress)
-        messages = scoring.skip_backlog(messages, positions)
+    messages = scoring.subscribe(spark, topic, args.progress, args.start_at, args.from_start)
     _run_stream(scoring.start_scoring, args, messages, args.alerts)
 
 
+@_command("topic", "alerts", "progress", "output", "from-start")
+def score_and_report(spark: SparkSession, args: Namespace) -> None:
+    """Score the new messages into the alert folder, then refresh the dashboard and the analysis from it."""
+    built = monitoring.score_and_report(spark, args.topic, args.alerts, args.progress, args.output, args.from_start)
+    built.panels.where("panel = 'kpi'").show()
+
+
 @_command("transactions", "output")
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Publish, score, write alert files and report from them, all in one run."""
@@ -163,13 +181,14 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 @_stream_command("alerts", "output")
 def live_panels(spark: SparkSession, args: Namespace) -> None:
-    """Keep the headline figures, the breakdowns and the feed current, by default every five seconds."""
+    """Keep the figures, the breakdowns, the feed and the timeline current, by default every five seconds."""
     trigger = _trigger(args, live.REFRESH_SECONDS)
     files, alerts = _arriving_files(spark, args), _arriving_alerts(spark, args)
     starters = [
         lambda: live.start_live_figures(alerts, f"{args.output}/figures", args.progress, trigger),
         lambda: live.start_live_breakdowns(files, f"{args.output}/breakdowns", args.progress, trigger),
         lambda: live.start_live_feed(alerts, f"{args.output}/feed", args.progress, trigger),
+        lambda: live.start_live_timeline(alerts, f"{args.output}/live-timeline", args.progress, trigger),
     ]
     await_outputs(fan_out(starters), trigger)
 
@@ -183,13 +202,13 @@ def analyse(spark: SparkSession, args: Namespace) -> None:
 @_command("alerts")
 def audit(spark: SparkSession, args: Namespace) -> None:
     """Count the usable, empty, damaged and ignored files of an alert folder."""
-    audit_files(read_alert_files(spark, args.alerts, with_unread=True)).groupBy("status").count().show()
+    audit_files(read_alert_files(spark, args.alerts)).groupBy("status").count().show()
 
 
 @_command("alerts", "output")
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite an alert folder as a few large files per day."""
-    compacted = compaction.compact_alert_files(read_alert_files(spark, args.alerts, with_unread=True), args.output)
+    compacted = compaction.compact_alert_files(read_alert_files(spark, args.alerts), args.output)
     compacted.skipped_files.show(truncate=False)
 
 
@@ -212,11 +231,39 @@ def merge_totals(spark: SparkSession, args: Namespace) -> None:
     print("Loaded." if is_new else "This increment was loaded before.")
 
 
-@_command("transactions", "chargebacks", "cutoff", "output")
+@_command("topic", "output")
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Add the alerts that mistyped amounts and hours had hidden to a table."""
+    recovery.recover_missed_alerts(args.topic.read(spark), args.output).groupBy("is_recovered").count().show()
+
+
+@_command("alerts", "output")
+def store_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Add an alert folder to the active table of a store whose old alerts can expire."""
+    retention.AlertStore(spark, args.output).load(load_stored_alerts(read_alert_files(spark, args.alerts)))
+
+
+@_command("output", "before")
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Move such a store's old alerts to its archive, and keep their daily totals."""
+    retention.AlertStore(spark, args.output).expire(args.before)
+
+
+@_command("transactions", "output")
+def name_stores(spark: SparkSession, args: Namespace) -> None:
+    """Write the directory from each spelling of a store to its usual name."""
+    store_directory.write_store_directory(_transactions(spark, args), args.output)
+
+
+@_command("transactions", "chargebacks", "cutoff", "output", "select")
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train a fraud forest, save it as OUTPUT/model and compare it with the rules."""
     chargebacks = spark.read.schema(schema.CHARGEBACK).parquet(args.chargebacks)
-    _, areas = forest.train_and_backtest(_transactions(spark, args), chargebacks, args.cutoff, args.output)
+    transactions, settings = _transactions(spark, args), forest.DEFAULT_FOREST
+    if args.select:
+        earlier = transactions.where(transactions.received_at < wall_time(args.cutoff))
+        settings = selection.best_settings(selection.select_forest(earlier, chargebacks))
+    _, areas = forest.train_and_backtest(transactions, chargebacks, args.cutoff, args.output, settings)
     print(f"Area under the ROC curve: model {areas['model']}, rules {areas['rules']}.")
 
 

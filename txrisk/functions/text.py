@@ -36,6 +36,13 @@ def compose_accents(text: Column | str) -> Column:
     return F.when(text.rlike(r"[^\x00-\u02ff]"), composed).otherwise(text)
 
 
+def without_accents(text: Column | str) -> Column:
+    """Text in Unicode form NFD, less the combining marks U+0300 to U+036F."""
+    text = as_column(text)
+    decomposed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False))
+    return F.when(text.rlike(r"[^\x00-\x7f]"), F.regexp_replace(decomposed, r"[\u0300-\u036f]", "")).otherwise(text)
+
+
 def clean_label(text: Column | str) -> Column:
     """A label without outer spaces, in lower case and NFC. Accents stay; empty becomes null."""
     return compose_accents(empty_to_null(F.lower(F.trim(text))))

@@ -1,14 +1,21 @@
-"""The whole system in one run: publish, score the stream, write alert files, report from them."""
+"""The whole system in one run: score the stream, write alert files, and report from them."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime, timezone
 
+from pyspark.sql import DataFrame, SparkSession
+
+from txrisk.jobs.analysis import write_analysis
+from txrisk.jobs.dashboard import Dashboard, build_dashboard, publish_dashboard
 from txrisk.jobs.publishing import publish_transactions
 from txrisk.operators import reports
+from txrisk.operators.alert_files import capture_folder
 from txrisk.operators.scoring import DEFAULT_POLICY, Policy
+from txrisk.session import in_parallel
 from txrisk.sources.alert_csv import read_alerts
-from txrisk.sources.topics import FolderTopic
+from txrisk.sources.alert_folder import read_alert_files
+from txrisk.sources.topics import FolderTopic, Topic
 from txrisk.streaming.runner import UNTIL_DRAINED, await_outputs
-from txrisk.streaming.scoring import start_csv_output, stream_alerts
+from txrisk.streaming.scoring import start_csv_output, stream_alerts, subscribe
 
 
 def run_monitoring(transactions: DataFrame, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -23,3 +30,29 @@ def run_monitoring(transactions: DataFrame, folder: str, policy: Policy = DEFAUL
     await_outputs(start_csv_output(alerts, alert_folder, f"{folder}/progress", UNTIL_DRAINED))
     figures = reports.alert_count(), reports.mean_amount(), reports.max_amount()
     return read_alerts(spark, alert_folder).groupBy("store", "risk_level").agg(*figures)
+
+
+def score_and_report(
+    spark: SparkSession,
+    topic: Topic,
+    alert_folder: str,
+    progress: str,
+    output: str,
+    from_start: bool = False,
+    policy: Policy = DEFAULT_POLICY,
+) -> Dashboard:
+    """Append the alerts of all new messages to ``alert_folder``, then report from one state of its files.
+
+    The dashboard's tables below ``output`` are replaced, and the analysis goes to a new folder in
+    ``output/analysis`` that is named after the time. A first run skips the topic's backlog, unless
+    it is to read ``from_start``.
+    """
+    alerts = stream_alerts(subscribe(spark, topic, progress, from_start=from_start), policy)
+    await_outputs(start_csv_output(alerts, alert_folder, progress, UNTIL_DRAINED))
+    state = capture_folder(read_alert_files(spark, alert_folder))
+    jobs = [
+        lambda: publish_dashboard(build_dashboard(state), output),
+        lambda: write_analysis(state, f"{output}/analysis/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"),
+    ]
+    dashboard, _ = in_parallel(spark, lambda run: run(), jobs)
+    return dashboard

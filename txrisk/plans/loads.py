@@ -1,19 +1,22 @@
 """Batch jobs that publish transactions or keep a stored table current."""
 
 import logging
-from datetime import datetime
+from datetime import date, datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.jobs import backfill, monitoring, publishing, totals, upsert
+from txrisk.jobs import backfill, monitoring, publishing, recovery, retention, store_directory, totals, upsert
 from txrisk.session import scratch_folder
 from txrisk.sources.tables import read_table
 from txrisk.sources.topics import FolderTopic
 from txrisk.streaming.replay import arrival_cuts, split_by_arrival
+from txrisk.streaming.scoring import subscribe
 
 log = logging.getLogger(__name__)
 
+EXPIRY_CUTOFFS = (date(2024, 11, 1), date(2024, 12, 1))
+
 
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the history as JSON messages, and return them as a consumer finds them."""
@@ -28,6 +31,16 @@ def end_to_end_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.run_monitoring(read_table(spark, data_dir, "tx_history"), scratch_folder(spark, "monitoring"))
 
 
+def scoring_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the messages into real CSV files, refresh the dashboard and the analysis, and return the panels."""
+    run = scratch_folder(spark, "main-path")
+    topic, progress = FolderTopic(f"{run}/topic"), f"{run}/progress"
+    # Subscribing before any message arrives leaves no backlog to skip.
+    subscribe(spark, topic, progress)
+    topic.write(read_table(spark, data_dir, "tx_messages"))
+    return monitoring.score_and_report(spark, topic, f"{run}/alerts", progress, f"{run}/reports").panels
+
+
 def backfill_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all days of the history into an alert table that is divided by day of arrival."""
     return backfill.backfill_alerts(read_table(spark, data_dir, "tx_history"), scratch_folder(spark, "backfill"))
@@ -47,3 +60,24 @@ def merge_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     for start, end in pairwise([datetime.min, *arrival_cuts(history, "received_at", 2), datetime.max]):
         totals.load_increment(history, table, start, end)
     return totals.read_daily_totals(spark, table)
+
+
+def recover_missed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair mistyped amounts and hours, store the alerts that they hid, and list every repaired message."""
+    messages = read_table(spark, data_dir, "tx_messages")
+    return recovery.recover_missed_alerts(messages, scratch_folder(spark, "recovered-alerts"))
+
+
+def expire_old_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the alerts from before November and then December 2024, and total each day, active or archived."""
+    store = retention.AlertStore(spark, scratch_folder(spark, "alert-store"))
+    store.load(read_table(spark, data_dir, "alerts"))
+    for cutoff in EXPIRY_CUTOFFS:
+        store.expire(cutoff)
+    return store.all_time_totals()
+
+
+def consolidate_store_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the directory from each spelling of a store to its usual name, with the counts of both."""
+    history = read_table(spark, data_dir, "tx_history")
+    return store_directory.write_store_directory(history, scratch_folder(spark, "store-directory"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.operators import messages, quality
-from txrisk.sources.tables import read_table, read_table_spread
+from txrisk.sources.tables import read_table
 
 
 def transaction_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that senders really use, and since when."""
-    return messages.schema_drift(read_table_spread(spark, data_dir, "tx_messages"))
+    return messages.schema_drift(read_table(spark, data_dir, "tx_messages"))
 
 
 def stored_alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:

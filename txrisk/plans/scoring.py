@@ -1,12 +1,11 @@
-"""Parsing, scoring and generating transactions."""
+"""Parsing and scoring transactions."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.functions.times import day_of
 from txrisk.operators import messages, rule_tables, scoring
 from txrisk.schema import POSITION_FIELDS
-from txrisk.sources import shop_events, synthetic
+from txrisk.sources import shop_events
 from txrisk.sources.tables import read_table, read_tables
 
 
@@ -36,9 +35,3 @@ def score_shop_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts under every policy of the rule table, in one pass."""
     return rule_tables.score_with_rule_table(*read_tables(spark, data_dir, "tx_history", "risk_rules"))
-
-
-def synthetic_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A made-up stand-in for the history, with its volume on every day, for load tests without real data."""
-    history = read_table(spark, data_dir, "tx_history")
-    return synthetic.draw_transactions(history, F.col("record_id"), day_of("received_at"))

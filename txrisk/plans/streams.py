@@ -8,18 +8,13 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from txrisk.functions.times import day_of
-from txrisk.jobs import publishing
 from txrisk.models.forest import train_forest
 from txrisk.schema import POSITION_FIELDS, POSITIONED_ALERT
 from txrisk.session import scratch_folder
 from txrisk.sources.alert_csv import read_alerts
 from txrisk.sources.alert_folder import archived_files
-from txrisk.sources.synthetic import draw_transactions
-from txrisk.sources.tables import read_table, read_table_spread, read_tables, stream_table
-from txrisk.sources.topics import FolderTopic
+from txrisk.sources.tables import read_table, read_tables, stream_table
 from txrisk.sources.versioned import VersionedTable
 from txrisk.streaming import (
     bursts,
@@ -106,15 +101,6 @@ def stream_alerts_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.delivered_alerts(spark, run.output, receipts)
 
 
-def stream_synthetic_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a made-up transaction for each real one that arrives, and return the messages sent."""
-    run = _Folders.fresh(spark)
-    made_up = draw_transactions(stream_table(spark, data_dir, "tx_history"), F.col("record_id"), day_of("received_at"))
-    topic = FolderTopic(run.output)
-    await_outputs(publishing.start_publishing(made_up, topic, run.progress, UNTIL_DRAINED))
-    return publishing.describe_messages(topic.read(spark))
-
-
 def land_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land valid transactions in one table and quarantine the rest, and return both as written."""
     run, messages = _Folders.fresh(spark), stream_table(spark, data_dir, "tx_messages")
@@ -131,7 +117,7 @@ def live_alert_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_alert_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store, category and level panels, kept current as alert files land."""
-    files = Replay(read_table_spread(spark, data_dir, "alert_files"), _ARRIVAL["alert_files"], 3)
+    files = _replay(spark, data_dir, "alert_files", deliveries=3)
     table = _run(lambda archive, *settings: live.start_live_breakdowns(archived_files(archive), *settings), files)
     return VersionedTable(spark, table).read()
 
@@ -142,6 +128,12 @@ def live_latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return VersionedTable(spark, _run(live.start_live_feed, alerts)).read()
 
 
+def live_amount_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount against event time for the 300 most recently processed alerts, kept current as alerts arrive."""
+    alerts = _replay(spark, data_dir, "alerts", deliveries=3)
+    return VersionedTable(spark, _run(live.start_live_timeline, alerts)).read()
+
+
 def stream_hourly_alert_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and alerts per event hour, corrected as late messages come."""
     messages = _replay(spark, data_dir, "tx_messages", "value")

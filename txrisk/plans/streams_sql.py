@@ -1,5 +1,6 @@
 """DuckDB statements of the final results of the plans in :mod:`txrisk.plans.streams`."""
 
+from txrisk.plans import reports_sql
 from txrisk.plans.shared_sql import (
     ALERT_COLUMNS,
     FIELDS,
@@ -104,3 +105,5 @@ SELECT t.record_id, chargeback_id, risk_score, reported_at
 FROM (SELECT * FROM {HISTORY} WHERE risk_score >= 3) t
 LEFT JOIN (SELECT DISTINCT * FROM chargebacks) c
   ON c.record_id = t.record_id AND reported_at BETWEEN received_at AND received_at + INTERVAL 720 HOURS"""
+
+LIVE_AMOUNT_TIMELINE = reports_sql.AMOUNT_TIMELINE

@@ -1,12 +1,10 @@
 """The Parquet tables of a data folder, read against their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txrisk import schema
 from txrisk.session import parallelism
-from txrisk.sources.folders import Folders
 
 TABLES = {
     "tx_history": schema.LANDED_TRANSACTION,
@@ -37,19 +35,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """:func:`read_table` for rows that are costly to parse.
-
-    A Parquet row group cannot be split, so a small table may keep only a core or two busy. Such
-    a table is dealt out over all cores first. Any other is read as it lies, without a shuffle.
-    """
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if Folders(spark).size(table_path(data_dir, name)) >= cores * _SPLIT_BYTES:
-        return table
-    busy_cores = len(table.select(F.spark_partition_id()).distinct().take(cores))
-    return table.repartition(cores) if 2 * busy_cores < cores else table
-
-
 def stream_parquet(
     spark: SparkSession, path: str, columns: StructType, batch_limit: int | None = None, **options
 ) -> DataFrame:
