@@ -1,14 +1,14 @@
 """What the corpus operators share: the identity of a document, and bounded slices of text."""
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.operators.frames import unused_name
+from txrisk.operators.frames import let, unused_name
 from txrisk.session import ship_by_value
 
 ship_by_value(__name__)
@@ -44,6 +44,22 @@ def window_starts(items: Column, width: Column | int) -> Column:
     return F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
 
 
+def sliding(items: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """One value for each run of ``width`` elements, made by combining two shorter runs that may overlap.
+
+    That takes log2(width) passes. A ``slice`` per run, inside a lambda, would copy the whole array each time.
+    """
+    if width == 1:
+        return items
+    shift = width // 2
+
+    def join_runs(runs: Column) -> Column:
+        length = F.greatest(F.size(runs) - shift, F.lit(0))
+        return F.zip_with(F.slice(runs, 1, length), F.slice(runs, 1 + shift, length), lambda a, b: combine(a, b))
+
+    return let(sliding(items, width - shift, combine), join_runs)
+
+
 def covered_positions(ranges: Column) -> Column:
     """Every position inside any of an array of ``first`` to ``last`` ranges, ascending and once each."""
     return F.array_sort(F.array_distinct(F.flatten(F.transform(ranges, lambda each: F.sequence(each.first, each.last)))))

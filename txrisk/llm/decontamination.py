@@ -5,11 +5,22 @@ the same one, so no shared run is missed, while neighbouring runs mostly share t
 several times fewer fingerprints than words. Hits are extended to whole windows and compared as text.
 """
 
+import math
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.llm.corpus import covered_positions, document_key, join_documents, lower_ascii, merged_spans, window_starts
-from txrisk.operators.frames import as_rows, let, once
+from txrisk.llm.corpus import (
+    covered_positions,
+    document_key,
+    join_documents,
+    lower_ascii,
+    merged_spans,
+    sliding,
+    window_starts,
+)
+from txrisk.operators.frames import as_rows, once
 from txrisk.operators.skew import lookup
 from txrisk.session import checkpoint
 
@@ -28,26 +39,24 @@ def _span_for(n_words: int, window: int) -> int:
     return window if n_words == window else 2 ** (n_words.bit_length() - 1)
 
 
-def _minima(words: Column, span: Column) -> Column:
-    """The least k-gram hash of each run of ``span`` words. A span of 13 has six 8-grams."""
-    k = F.ceil(span * 3 / 5).cast("int")
-
-    def over_windows(items: Column, width: Column, reduce) -> Column:
-        def slide(all_items: Column, size: Column) -> Column:
-            return F.transform(window_starts(all_items, size), lambda start: reduce(F.slice(all_items, start, size)))
+def _minima(words: Column, span: Column, spans: Collection[int]) -> Column:
+    """The least k-gram hash of each run of ``span`` words, which is one of ``spans``. A span of 13 has six 8-grams."""
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
 
-        return let(items, lambda bound: let(width, lambda size: slide(bound, size)))
+    def winnow(width: int) -> Column:
+        k = math.ceil(width * 3 / 5)
+        return sliding(sliding(hashes, k, F.xxhash64), width - k + 1, F.least)
 
-    grams = over_windows(F.transform(words, lambda word: F.xxhash64(word)), k, F.xxhash64)
-    return over_windows(grams, span - k + 1, F.array_min)
+    return F.coalesce(*(F.when(span == width, winnow(width)) for width in spans))
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Each distinct ``passage`` with its ``length`` in words, once per ``item`` that has it."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), once(_words()).alias("words"))
     length = F.least(F.size("words"), F.lit(window))
-    passages = F.transform(window_starts(F.col("words"), length), lambda at: F.array_join(F.slice("words", at, length), " "))
-    return items.where(length > 0).select("item", length.alias("length"), F.explode(passages).alias("passage")).distinct()
+    starts = items.where(length > 0).withColumn("start", F.explode(window_starts(F.col("words"), length)))
+    passage = F.array_join(F.slice("words", F.col("start"), length), " ")
+    return starts.select("item", length.alias("length"), passage.alias("passage")).distinct()
 
 
 def _bucket_and_bit(fingerprint: Column, n_bits: int) -> tuple[Column, Column]:
@@ -56,24 +65,25 @@ def _bucket_and_bit(fingerprint: Column, n_bits: int) -> tuple[Column, Column]:
     return F.shiftright(fingerprint.bitwiseAND(2**n_bits - 1), 6), bit
 
 
-def _benchmark_fingerprints(windows: DataFrame, window: int, n_bits: int) -> DataFrame:
+def _benchmark_fingerprints(windows: DataFrame, spans: dict[int, int], n_bits: int) -> DataFrame:
     """The fingerprints of all windows, packed into at most 2**(n_bits - 6) rows whatever the benchmark's size."""
-    span = F.lit([_span_for(length, window) for length in range(1, window + 1)])[F.col("length") - 1]
-    fingerprints = windows.select(once(_minima(F.split("passage", " "), span)[0]).alias("fingerprint"))
+    span = F.create_map(*(F.lit(number) for entry in spans.items() for number in entry))[F.col("length")]
+    minima = _minima(F.split("passage", " "), span, set(spans.values()))
+    fingerprints = windows.select(once(minima[0]).alias("fingerprint"))
     bucket, bit = _bucket_and_bit(F.col("fingerprint"), n_bits)
     return fingerprints.groupBy(bucket.alias("bucket")).agg(F.bit_or(bit).alias("bits"))
 
 
-def _candidates(docs: DataFrame, fingerprints: DataFrame, lengths: list[int], window: int, n_bits: int) -> DataFrame:
+def _candidates(docs: DataFrame, fingerprints: DataFrame, spans: dict[int, int], n_bits: int) -> DataFrame:
     """Each ``passage`` at which a fingerprint hit, and a row without one that carries a document's ``n_words``."""
-    spans = sorted({_span_for(length, window) for length in lengths})
-    passes = as_rows({"span": span, "lengths": [n for n in lengths if _span_for(n, window) == span]} for span in spans)
+    widths = sorted(set(spans.values()))
+    passes = as_rows({"span": width, "lengths": [n for n in spans if spans[n] == width]} for width in widths)
     minima = F.col("minima")
     changes = F.filter(window_starts(minima, 1), lambda at: ~minima[at - 1].eqNullSafe(F.get(minima, at - 2)))
     winnowed = (
         docs.select(document_key().alias("key"), once(_words()).alias("words"))
         .select("*", passes)
-        .withColumn("minima", once(_minima(F.col("words"), F.col("span"))))
+        .withColumn("minima", once(_minima(F.col("words"), F.col("span"), widths)))
         .withColumn("changes", once(changes))
         .select("*", F.posexplode_outer("changes").alias("index", "first"))
     )
@@ -100,9 +110,11 @@ def _overlaps(
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     windows = checkpoint(_benchmark_windows(benchmark, window))
-    lengths, n_bytes = windows.agg(F.collect_set("length"), F.sum(F.octet_length("passage") + _ROW_OVERHEAD_BYTES)).first()
-    fingerprints = _benchmark_fingerprints(windows, window, fingerprint_bits)
-    candidates = _candidates(docs, fingerprints, sorted(lengths) or [window], window, fingerprint_bits)
+    row_bytes = F.octet_length("passage") + _ROW_OVERHEAD_BYTES
+    lengths, n_bytes = windows.agg(F.collect_set("length"), F.sum(row_bytes)).first()
+    spans = {length: _span_for(length, window) for length in sorted(lengths) or [window]}
+    fingerprints = _benchmark_fingerprints(windows, spans, fingerprint_bits)
+    candidates = _candidates(docs, fingerprints, spans, fingerprint_bits)
     if (n_bytes or 0) <= broadcast_bytes:
         matches = candidates.join(F.broadcast(windows), "passage", "left")
     else:
