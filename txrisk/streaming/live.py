@@ -14,7 +14,7 @@ from txrisk.operators.alert_files import load_alerts
 from txrisk.operators.messages import parse_transactions
 from txrisk.operators.scoring import DEFAULT_POLICY, Policy
 from txrisk.sources.versioned import Load, VersionedTable
-from txrisk.streaming.runner import Trigger, every, start_batches, state_partitions
+from txrisk.streaming.runner import Trigger, every, start_batches, with_state_partitions
 
 REFRESH_SECONDS = 5
 REFRESH = every(REFRESH_SECONDS)
@@ -38,8 +38,8 @@ def live_report(
     def publish(state: DataFrame, _: Load) -> None:
         VersionedTable(state.sparkSession, table).replace(state)
 
-    with state_partitions(aggregate.sparkSession, partitions):
-        return start_batches(aggregate, publish, name, progress, trigger, mode="complete", cache=False)
+    aggregate = with_state_partitions(aggregate, partitions)
+    return start_batches(aggregate, publish, name, progress, trigger, mode="complete", cache=False)
 
 
 def start_live_figures(alerts: DataFrame, table: str, progress: str, trigger: Trigger = REFRESH) -> StreamingQuery:

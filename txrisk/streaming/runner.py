@@ -1,22 +1,20 @@
 """Starting and supervising streaming queries."""
 
-import threading
+import uuid
 import zlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from txrisk.session import PARTITIONS_SETTING, shuffle_partitions
+from txrisk.session import PARTITIONS_SETTING, shuffle_partitions, side_session
 from txrisk.sources.versioned import Load
 
 Trigger = Mapping[str, Any]
 
 _POLL_SECONDS = 0.25
-_SETTINGS_LOCK = threading.Lock()
 
 
 def every(seconds: float) -> Trigger:
@@ -43,19 +41,19 @@ def start_parquet(stream: DataFrame, name: str, folder: str, progress: str, trig
     return start(stream.writeStream.format("parquet").option("path", folder), name, progress, trigger)
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Queries that first start inside this block keep their state in at most ``limit`` partitions.
+def with_state_partitions(stream: DataFrame, limit: int) -> DataFrame:
+    """The same stream, for a query that on its first start divides its state into at most ``limit`` partitions.
 
-    Otherwise they take the session's shuffle partitions for life, and commit each of them in every batch.
+    Otherwise it takes the session's shuffle partitions for life, and commits each of them in every batch.
     """
-    with _SETTINGS_LOCK:
-        usual = shuffle_partitions(spark)
-        spark.conf.set(PARTITIONS_SETTING, min(usual, limit))
-        try:
-            yield
-        finally:
-            spark.conf.set(PARTITIONS_SETTING, usual)
+    spark, view = stream.sparkSession, f"txrisk_{uuid.uuid4().hex}"
+    session = side_session(spark, {PARTITIONS_SETTING: str(min(shuffle_partitions(spark), limit))})
+    # A global view is the one way to hand a plan to another session.
+    stream.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def start_batches(
