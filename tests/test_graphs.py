@@ -31,7 +31,8 @@ def search(groups, sources):
     return found
 
 
-def test_components_join_up_across_partitions(spark, configure):
+@pytest.mark.parametrize("block_rows", [0, graphs.BLOCK_ROWS])
+def test_components_join_up_across_partitions(spark, configure, block_rows):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "4"})
     rng = random.Random(2)
     chain = [(f"c{n:04d}", f"c{n + 1:04d}") for n in range(400)]
@@ -39,7 +40,8 @@ def test_components_join_up_across_partitions(spark, configure):
     scattered = [(f"r{rng.randrange(300)}", f"q{rng.randrange(300)}") for _ in range(300)]
     edges = chain + star + scattered
     components = defaultdict(set)
-    for node, root in graphs.connected_components(spark.createDataFrame(edges, "a string, b string")).collect():
+    table = spark.createDataFrame(edges, "a string, b string")
+    for node, root in graphs.connected_components(table, block_rows=block_rows).collect():
         components[root].add(node)
     assert sum(map(len, components.values())) == len({node for edge in edges for node in edge})
     assert all(members == set(search(edges, [root])) for root, members in components.items())

@@ -42,25 +42,38 @@ def _collapse_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
     yield pd.DataFrame({"node": nodes.node, "root": roots.node.to_numpy(), "rank": roots["rank"].to_numpy()})
 
 
-def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
+def _ranked(edges: DataFrame, depth: int) -> DataFrame:
+    return edges.select("a", "b", *(F.xxhash64(F.lit(depth), end).alias(f"rank_{end}") for end in "ab"))
+
+
+def _stars(ranked: DataFrame) -> DataFrame:
+    kind = ranked.schema["a"].dataType.simpleString()
+    return checkpoint(ranked.mapInPandas(_collapse_partition, f"node {kind}, root {kind}, rank long"))
+
+
+def connected_components(edges: DataFrame, depth: int = 0, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For the non-null columns ``a`` and ``b``: each ``node`` with a ``root`` that its whole component shares.
 
     Each task collapses the edges it holds into stars. A node that several tasks saw ties their
     roots together, and those ties form a smaller graph that is solved the same way. Roots are
     picked by a fresh hash at each depth, so even a long chain shrinks by a steady factor.
-    Rebalancing bounds a task's share and splits the edges of a hub.
+    Rebalancing bounds a task's share and splits the edges of a hub. Once the ties fit in a block of
+    ``block_rows``, one task finishes them.
     """
-    ranked = edges.select("a", "b", *(F.xxhash64(F.lit(depth), end).alias(f"rank_{end}") for end in "ab"))
-    ranked = ranked.withColumn("anchor", F.least("rank_a", "rank_b")).hint("rebalance", "anchor")
-    kind = edges.schema["a"].dataType.simpleString()
-    stars = checkpoint(ranked.mapInPandas(_collapse_partition, f"node {kind}, root {kind}, rank long"))
+    anchored = _ranked(edges, depth).withColumn("anchor", F.least("rank_a", "rank_b"))
+    stars = _stars(anchored.hint("rebalance", "anchor"))
     roots = stars.groupBy("node").agg(F.min_by("root", F.struct("rank", "root")).alias("root"))
     # A node appears at most once per task, so this join has no hot key.
     ties = stars.join(roots.toDF("node", "a"), "node").selectExpr("a", "root AS b").where("a != b").distinct()
     ties = checkpoint(ties)
-    if ties.isEmpty():
+    n_ties = ties.count()
+    if not n_ties:
         return stars.select("node", "root").distinct()
-    merged = connected_components(ties, depth + 1).toDF("root", "merged")
+    if n_ties <= block_rows:
+        merged = _stars(_ranked(ties, depth + 1).repartition(1)).drop("rank")
+    else:
+        merged = connected_components(ties, depth + 1, block_rows)
+    merged = merged.toDF("root", "merged")
     return checkpoint(lookup(roots, merged, ["root"], ["node"]).selectExpr("node", "coalesce(merged, root) AS root"))
 
 
