@@ -100,7 +100,8 @@ def test_a_fraud_heavy_store_far_down_the_ranking_raises_its_scores(spark, tmp_p
     folders = (str(tmp_path / name) for name in ("model", "scores", "progress"))
     await_outputs(model_scores.start_model_scores(topic.stream(), *folders, UNTIL_DRAINED))
     streamed = model_scores.read_model_scores(spark, str(tmp_path / "scores")).orderBy("offset_no").collect()
-    small, usual = (row.fraud_probability for row in trained.score(history(spark, asked)).orderBy("record_id").collect())
+    scored = trained.score(history(spark, asked)).orderBy("record_id").collect()
+    small, usual = (row.fraud_probability for row in scored)
     assert [row.fraud_probability for row in streamed] == [small, usual] and small > 10 * usual
 
 

@@ -51,7 +51,8 @@ def test_an_interrupted_expiry_is_repeated_without_losing_or_doubling_a_row(spar
     store.load(alert_log(spark, [older]))
     for day in (15, 15, 1):
         store.expire(date(2025, 1, day))
-    assert_same_rows(store.archive.read().select(*ALERT_FIELDS).collect(), [row.values() for row in [older] * 3 + [old]])
+    archived = store.archive.read().select(*ALERT_FIELDS).collect()
+    assert_same_rows(archived, [row.values() for row in (older, older, older, old)])
     totals = store.all_time_totals().selectExpr("place", "day(processed_day)", "n_alerts")
     expected = [("archived", 10, 3), ("archived", 14, 1), ("active", 15, 1), ("active", None, 1)]
     assert_same_rows(totals.collect(), expected)
@@ -61,6 +62,7 @@ def test_spellings_share_the_most_frequent_name(spark):
     decomposed = "Ło\N{COMBINING ACUTE ACCENT}dz\N{COMBINING ACUTE ACCENT}"
     spellings = ["Łódź", "Łódź", " LODZ ", decomposed, "b", "B", "b\t", " ", "\N{COMBINING ACUTE ACCENT}", None]
     rows = history(spark, [*(transaction(store=spelling) for spelling in spellings), critical(store="lodz")])
-    expected = [(spelling, "Łódź", n, 5, 1) for spelling, n in (("Łódź", 2), (" LODZ ", 1), (decomposed, 1), ("lodz", 1))]
+    counts = {"Łódź": 2, " LODZ ": 1, decomposed: 1, "lodz": 1}
+    expected = [(spelling, "Łódź", n, 5, 1) for spelling, n in counts.items()]
     expected += [("b", "B", 1, 2, 0), ("B", "B", 1, 2, 0), ("b\t", "b\t", 1, 1, 0)]
     assert_same_rows(store_directory.store_directory(rows).collect(), expected)

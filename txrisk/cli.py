@@ -72,7 +72,7 @@ def _options() -> dict[str, dict]:
         "batch-limit": {"type": int, "default": None, "help": "most Kafka messages, or files, in one batch"},
         "start-at": {"type": datetime.fromisoformat, "default": None, "help": "skip earlier messages (UTC)"},
         "from-start": {"action": "store_true", "default": False, "help": "on a first start, read the backlog too"},
-        "select": {"action": "store_true", "default": False, "help": "choose the forest's size and depth by validation"},
+        "select": {"action": "store_true", "default": False, "help": "choose size and depth by validation"},
         "before": {"type": date.fromisoformat, "help": "first day of processing that stays active"},
         "first-day": {"type": date.fromisoformat, "default": None, "help": "first day of arrival to run"},
         "last-day": {"type": date.fromisoformat, "default": None, "help": "last day of arrival to run"},

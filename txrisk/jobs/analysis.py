@@ -24,7 +24,8 @@ def _figures(headline: DataFrame, n_files: int, counts: DataFrame, correlations:
     )
     counts = counts.where(F.col("panel").isin(*_DISTRIBUTIONS))
     counts = counts.selectExpr("panel AS section", "item", "double(n_alerts) AS figure")
-    pairs = correlations.where("x < y").selectExpr("'correlation' AS section", "concat(x, '/', y) AS item", "r AS figure")
+    pairs = correlations.where("x < y")
+    pairs = pairs.selectExpr("'correlation' AS section", "concat(x, '/', y) AS item", "r AS figure")
     return union_all([summary, counts, pairs])
 
 

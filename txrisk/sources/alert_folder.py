@@ -146,7 +146,8 @@ def read_alert_files(spark: SparkSession, path: str, piece_bytes: int = PIECE_BY
     _, tasks = np.unique((np.cumsum(costs) - costs) // task_bytes, return_inverse=True)
     listing = pa.table({"file_path": pa.array(list(sizes), pa.string()), "task": tasks.astype(np.int32)})
     names = spark.createDataFrame(listing).repartitionById(int(tasks.max(initial=0)) + 1, "task")
-    return _read_pieces(names.withColumn("is_data_file", _is_data_file() | F.lit(is_single)), system, folder, piece_bytes)
+    names = names.withColumn("is_data_file", _is_data_file() | F.lit(is_single))
+    return _read_pieces(names, system, folder, piece_bytes)
 
 
 def stream_alert_files(spark: SparkSession, folder: str, batch_limit: int | None = None) -> DataFrame:
