@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.llm.corpus import covered_positions, document_key, join_documents, merged_spans, window_starts
+from txrisk.llm.corpus import covered_positions, document_key, join_documents, merged_spans, sliding, window_starts
 from txrisk.operators.frames import let, once, unused_name
 
 _BLANK = " \t\r"
@@ -20,13 +20,14 @@ def _trimmed(line: Column) -> Column:
 def _window_hashes(width: int) -> Column:
     """128 bits for each run of ``width`` lines that are not blank. With 64, a large corpus would have collisions."""
 
-    def digest(window: Column) -> Column:
-        return F.struct(F.xxhash64(window).alias("high"), F.xxhash64(F.lit(1), window).alias("low"))
+    def digest(line: Column) -> Column:
+        return F.struct(F.xxhash64(line).alias("high"), F.xxhash64(F.lit(1), line).alias("low"))
 
-    return let(
-        F.filter(F.transform(_lines(), _trimmed), lambda line: line != ""),
-        lambda lines: F.transform(window_starts(lines, width), lambda start: digest(F.slice(lines, start, width))),
-    )
+    def chain(a: Column, b: Column) -> Column:
+        return F.struct(*(F.xxhash64(a[half], b[half]).alias(half) for half in ("high", "low")))
+
+    lines = F.filter(F.transform(_lines(), _trimmed), lambda line: line != "")
+    return sliding(F.transform(lines, digest), width, chain)
 
 
 def _first_occurrences(docs: DataFrame, width: int) -> DataFrame:
@@ -74,7 +75,8 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     """
     windows, result = unused_name(docs, "windows"), unused_name(docs, "result")
     joined = join_documents(docs, _first_occurrences(docs, width).withColumnRenamed("windows", windows), "left")
-    cleaned = joined.withColumn(result, once(let(_lines(), lambda lines: _without_later_windows(lines, F.col(windows), width))))
+    rewritten = let(_lines(), lambda lines: _without_later_windows(lines, F.col(windows), width))
+    cleaned = joined.withColumn(result, once(rewritten))
     outputs = {name: F.col(result)[name] for name in ("text", "n_removed", "removed_spans")}
     return cleaned.withColumns(outputs).drop(windows, result)
 
