@@ -59,7 +59,8 @@ def test_odd_urls_are_judged_without_a_join_or_shuffle(spark):
     assert not re.search("Join|Exchange|Python", judged._jdf.queryExecution().executedPlan().toString())
 
 
-def test_random_rules_with_ties_and_nulls_agree_with_brute_force(spark):
+@pytest.mark.parametrize("sizing", [{"bits_per_key": 6}, {"max_bytes": 0}])
+def test_random_rules_with_ties_and_nulls_agree_with_brute_force(spark, sizing):
     draw = random.Random(0)
 
     def place() -> tuple[str, str]:
@@ -70,8 +71,9 @@ def test_random_rules_with_ties_and_nulls_agree_with_brute_force(spark):
     rules += [("allow", "c.c.c", "/x"), ("block", "c.c.c", "/x")]
     urls = ["http://{}{}".format(*place()) for _ in range(400)]
     table = spark.createDataFrame([*rules, (None, "a", "/"), ("block", None, "/"), ("allow", "B", None)], RULE_COLUMNS)
-    judged = filter_urls(pages_of(spark, urls), table, default="block", bits_per_key=6)
-    assert bag(judged) == Counter((url, *judge(url, [*rules, ("allow", "b", "")], "block")) for url in urls)
+    judged = filter_urls(with_clashing_columns(pages_of(spark, urls + ODD_URLS)), table, default="block", **sizing)
+    expected = Counter((url, *judge(url, [*rules, ("allow", "b", "")], "block")) for url in urls + ODD_URLS)
+    assert bag(judged, "url", "host", "path", "rule", "verdict") == expected
 
 
 def test_empty_tables(spark):

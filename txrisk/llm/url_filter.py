@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from txrisk.llm.corpus import lower_ascii
 from txrisk.operators.frames import let
+from txrisk.operators.skew import lookup
 from txrisk.session import checkpoint
 
-MAX_CASCADE_BYTES = 64 * 2**20
+MAX_CASCADE_BYTES = 16 * 2**20
 
 # The size of the bitmaps that Spark's bitmap_construct_agg makes.
 _BLOCK_BITS = 32_768
 _URL = r"://([^/?#]*)([^?#]*)"
 
 
+class CascadeTooLarge(ValueError):
+    """The list has too many keys for a cascade that travels in the query plan."""
+
+
 @dataclass(frozen=True)
 class _Level:
     """One Bloom filter. Each ``depth`` hashes differently, so that false positives do not recur."""
@@ -67,7 +72,7 @@ class Cascade:
         while n_keys := encoded.count():
             level = _Level(len(levels), n_keys * bits_per_key, max(1, round(0.69 * bits_per_key)))
             if sum(each.n_bits for each in (*levels, level)) > 8 * max_bytes:
-                raise ValueError(f"The cascade needs more than {max_bytes} bytes; raise max_bytes or split the list.")
+                raise CascadeTooLarge(f"The cascade needs more than max_bytes, which is {max_bytes}.")
             levels.append(level.filled(encoded))
             passing = others.where(levels[-1].may_contain(F.col("key")))
             if len(levels) == 1:
@@ -101,6 +106,18 @@ def _rule_keys(max_labels: int, path_lengths: list[int]) -> Column:
     )
 
 
+def _judge_by_join(parts: DataFrame, rules: DataFrame, keys: Column, default: str) -> DataFrame:
+    """The same verdicts for a list of any size, at the price of shuffling the pages."""
+    place = ["host", "path"]
+    verdicts = rules.groupBy("key").agg(F.max("verdict").alias("verdict"))
+    candidates = checkpoint(parts.select(*place).distinct()).withColumn("key", F.explode(keys))
+    longest = F.max(F.struct(F.length("key"), F.col("key").alias("rule"), "verdict")).alias("longest")
+    fitting = lookup(candidates, verdicts, ["key"], place, "inner").groupBy(*place).agg(longest)
+    decided = fitting.select(*place, "longest.rule", "longest.verdict")
+    judged = lookup(parts.drop("rule", "verdict"), decided, place, [F.struct("*")])
+    return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+
+
 def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", **sizing: int) -> DataFrame:
     """Add ``host``, ``path``, the deciding ``rule`` and the ``verdict`` to rows that have a ``url``.
 
@@ -111,6 +128,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", **si
 
     Judging is a projection, with no join or shuffle. ``pages`` is scanned once beforehand for its
     key universe and must not change in between. ``sizing`` goes to :meth:`Cascade.build`.
+    A list too long for a cascade, by default beyond about five million rules, is joined instead.
 
     Rules without a host or a verdict are ignored, and a null path is empty. Every page keeps its
     row, repeated or not, and its columns, except that the four added names are replaced.
@@ -122,8 +140,11 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", **si
     keys = _rule_keys(labels or 1, sorted(lengths) or [0])
 
     parts = pages.withColumns(split_url(F.col("url")))
-    listed = Cascade.build(rules, parts.select(F.explode(keys).alias("key")), **sizing)
-    blocked = Cascade.build(rules.where(F.col("verdict") == "block"), rules, **sizing)
+    try:
+        listed = Cascade.build(rules, parts.select(F.explode(keys).alias("key")), **sizing)
+        blocked = Cascade.build(rules.where(F.col("verdict") == "block"), rules, **sizing)
+    except CascadeTooLarge:
+        return _judge_by_join(parts, rules, keys, default)
 
     fitting = F.transform(F.filter(keys, listed.contains), lambda key: F.struct(F.length(key), key.alias("rule")))
     rule = F.col("rule")
