@@ -22,6 +22,10 @@ FRAGMENTS = st.sampled_from([*SPACES, "'s", "'", "<", "<|endoftext|>", "a", "The
 TEXTS = st.lists(st.lists(FRAGMENTS | st.just(" ") | st.text(max_size=3), max_size=12).map("".join), max_size=6)
 
 
+def count_entries(spark, cache: Path) -> int:
+    return spark.read.parquet(str(cache), recursiveFileLookup=True).count()
+
+
 @pytest.fixture(scope="module")
 def encoder(tokenizer):
     return tokenizer.encoder()
@@ -52,12 +56,12 @@ def test_counts_equal_the_library_and_a_second_run_encodes_only_new_texts(spark,
 
     first = count_tokens(with_clashing_columns(documents(spark, ODD_DOCUMENTS)), tokenizer, str(tmp_path))
     assert bag(first) == expected(ODD_DOCUMENTS, set())
-    n_entries = spark.read.parquet(str(tmp_path)).count()
+    n_entries = count_entries(spark, tmp_path)
 
     more = [*ODD_DOCUMENTS, *((100 + n, "a text with many copies") for n in range(300))]
     second = count_tokens(documents(spark, more), tokenizer, str(tmp_path))
     assert bag(second) == expected(more, {text or "" for _, text in ODD_DOCUMENTS})
-    assert spark.read.parquet(str(tmp_path)).count() == n_entries + 1
+    assert count_entries(spark, tmp_path) == n_entries + 1
 
 
 def test_tokenizers_share_a_cache_without_mixing_their_counts(spark, tmp_path):
@@ -76,7 +80,7 @@ def test_texts_that_normalise_alike_share_an_entry(spark, tokenizer, library_ids
     docs = documents(spark, [(1, "Shouted WORDS"), (2, "shouted words")])
     counts = count_tokens(docs, tokenizer, str(tmp_path), lambda text: F.lower(valid_text(text)))
     assert bag(counts, "n_tokens") == {(len(library_ids("shouted words")),): 2}
-    assert spark.read.parquet(str(tmp_path)).count() == 1
+    assert count_entries(spark, tmp_path) == 1
 
 
 def test_broken_utf8_and_empty_tables(spark, tokenizer, library_ids, tmp_path):

@@ -1,5 +1,6 @@
 """Token counts through a persistent cache, so that a text is encoded once per tokenizer version."""
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 
 from txrisk.llm.corpus import document_key, join_documents, slices, valid_text
 from txrisk.llm.tokenizer import SLICE_BYTES, Tokenizer
-from txrisk.operators.frames import empty_frame
 from txrisk.operators.skew import lookup
 from txrisk.session import checkpoint, ship_by_value
 from txrisk.sources.folders import Folders
@@ -19,10 +19,10 @@ _ENTRY = "digest binary, n_tokens long"
 
 
 def _stored_counts(spark: SparkSession, folder: str) -> DataFrame:
-    if not Folders(spark).exists(folder):
-        return empty_frame(spark, spark.createDataFrame([], _ENTRY).schema)
-    # A run that was cut short and repeated may have stored an entry twice.
-    return spark.read.schema(_ENTRY).parquet(folder).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+    """Runs that overlap in time may each store the same entry, which is harmless."""
+    Folders(spark).make(folder)
+    entries = spark.read.schema(_ENTRY).option("recursiveFileLookup", True).parquet(folder)
+    return entries.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
 
 
 def _encode_misses(misses: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -43,11 +43,11 @@ def count_tokens(
 
     The folder ``cache`` maps the digests of the tokenizer and of the normalised text to a count.
     One document per missing digest is encoded and its count appended, so a text with a million
-    copies is encoded once, and a later run encodes only what is new. Use one writer at a time.
+    copies is encoded once, and a later run encodes only what is new. Each run adds a folder of its own.
 
     ``normalise`` must not return null. Its result is both digested and encoded, so the cache is
     right for any choice; the default changes no valid text. A null text counts as empty, ids may
-    be null or repeat, other columns are ignored, and an empty table leaves the cache as it is.
+    be null or repeat, other columns are ignored, and an empty table adds nothing to the cache.
     """
     spark, folder = docs.sparkSession, f"{cache.rstrip('/')}/tokenizer={tokenizer.digest}"
     content = normalise(F.col("text"))
@@ -57,11 +57,11 @@ def count_tokens(
 
     distinct = digests.groupBy("digest").agg(F.min("key").alias("key"))
     known = checkpoint(distinct.join(_stored_counts(spark, folder), "digest", "left"))
+    counts = known.dropna(subset="n_tokens").select("digest", "n_tokens", F.lit(True).alias("was_cached"))
     missing = known.where(F.col("n_tokens").isNull()).select("key")
     if not missing.isEmpty():
         misses = join_documents(docs.select("doc_id", "text"), missing, "semi").select(digest, content.alias("text"))
-        _encode_misses(misses, tokenizer).write.mode("append").parquet(folder)
-
-    counts = known.select("digest", F.col("n_tokens").isNotNull().alias("was_cached"))
-    counts = counts.join(_stored_counts(spark, folder), "digest")
+        addition = f"{folder}/{uuid.uuid4().hex}"
+        _encode_misses(misses, tokenizer).write.parquet(addition)
+        counts = counts.unionByName(_stored_counts(spark, addition).withColumn("was_cached", F.lit(False)))
     return lookup(digests, counts, ["digest"], ["key"]).select("key.doc_id", "n_bytes", "n_tokens", "was_cached")
