@@ -64,6 +64,14 @@ def test_a_model_without_labels_knows_nothing_and_too_many_labels_are_refused(sp
         LanguageModel.fit(documents(spark, [("a", "x"), ("b", "y")], LABELLED), max_languages=1)
 
 
+def test_a_frequent_language_is_learned_from_a_sample_and_a_rare_one_whole(spark):
+    rows = [(prose(seed, 20), "aa") for seed in range(400)] + [(prose(0, 20, ALPHABETS["bb"]), "bb")]
+    sampled, whole = (LanguageModel.fit(documents(spark, rows, LABELLED), size) for size in (40, 400))
+    assert sampled.languages == whole.languages and not np.array_equal(sampled.weights, whole.weights)
+    found = identify_languages(documents(spark, rows, LABELLED), sampled)
+    assert bag(found, "lang", "lang_pred") == {("aa", "aa"): 400, ("bb", "bb"): 1}
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark, shop_data):
     truth = {row.doc_id: row.lang for row in queries.read_corpus_table(spark, shop_data).collect()}
     rows = queries.document_languages(spark, shop_data).collect()

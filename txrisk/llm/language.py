@@ -139,22 +139,27 @@ class LanguageModel:
     uses_script: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: DataFrame, max_languages: int = 128) -> "LanguageModel":
-        """Count n-grams over all rows with a ``text`` and a ``lang``; a language without any letter is not learned.
+    def fit(cls, labelled: DataFrame, sample_size: int = 50_000, max_languages: int = 128) -> "LanguageModel":
+        """Count n-grams in rows with a ``text`` and a ``lang``; a language without any letter is not learned.
 
-        The model takes 0.5 MB per language at any corpus size. More than ``max_languages`` are refused.
+        A language with more than ``sample_size`` documents is learned from about that many, picked by a
+        hash of their texts. The model takes 0.5 MB per language, and more than ``max_languages`` are refused.
         """
         rows = labelled.select("lang", valid_text(F.col("text")).alias("text")).dropna(subset="lang")
-        names = sorted(row.lang for row in rows.select("lang").distinct().take(max_languages + 1))
-        if len(names) > max_languages:
+        sizes = dict(rows.groupBy("lang").count().take(max_languages + 1))
+        if len(sizes) > max_languages:
             raise ValueError(f"There are more than {max_languages} labels; clean them or raise max_languages.")
+        names = sorted(sizes)
+        size = F.coalesce(*(F.when(F.col("lang") == name, n) for name, n in sizes.items()), F.lit(1))
+        rows = rows.where(F.pmod(F.xxhash64("text"), size) < sample_size)
         shape = len(names), _NO_GRAM + 1 + _N_SCRIPTS
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             alphabet, counts = _Alphabet(), np.zeros(shape)
             for batch in slices(batches, 2 * _SLICE_BYTES):
                 for name in pc.unique(batch["lang"]).to_pylist():
-                    words, row = _Words(batch["text"].filter(pc.equal(batch["lang"], name)), alphabet), names.index(name)
+                    texts, row = batch["text"].filter(pc.equal(batch["lang"], name)), names.index(name)
+                    words = _Words(texts, alphabet)
                     frequency = np.bincount(words.entry)[words.owner]
                     for buckets in words.grams():
                         counts[row, : _NO_GRAM + 1] += np.bincount(buckets, frequency, _NO_GRAM + 1)
@@ -179,6 +184,11 @@ class LanguageModel:
         uses_script = letters >= _MIN_SCRIPT_SHARE * letters.sum(axis=1, keepdims=True)
         return cls(tuple(names[row] for row in learned), weights, uses_script)
 
+    @property
+    def is_blank(self) -> bool:
+        """Whether there was nothing to learn from."""
+        return not self.uses_script.any()
+
     def _word_scores(self, words: _Words) -> np.ndarray:
         """Each language's score for each word, relative to the best. A script that no language uses says nothing."""
         grams = list(words.grams())
@@ -196,7 +206,8 @@ class LanguageModel:
         path = viterbi(scores, words.per_text, penalty)
 
         known_letters = words.length * self.uses_script.any(axis=0)[words.script]
-        letters = np.bincount(words.text * n_languages + path, known_letters, n_texts * n_languages).reshape(n_texts, -1)
+        letters = np.bincount(words.text * n_languages + path, known_letters, n_texts * n_languages)
+        letters = letters.reshape(n_texts, n_languages)
         winner = letters.argmax(axis=1)
         share = letters.max(axis=1) / np.maximum(1, np.bincount(words.text, words.length, n_texts))
         is_won = path == winner[words.text]
