@@ -30,8 +30,13 @@ def _keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those without letters or without a main language."""
+    """Learn the languages from the labelled documents, and drop those without letters or without a main language.
+
+    If no document is labelled, no language can be told, and only those without letters go.
+    """
     model = LanguageModel.fit(docs)
+    if model.is_blank:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return _keeping_columns(docs, lambda rows: identify_languages(rows, model).where(is_identified()))
 
 
