@@ -39,5 +39,10 @@ def test_each_stage_drops_what_it_should_and_keeps_the_columns(spark, tmp_path):
     assert set(bag(corpus_pipeline.run(spark, data_dir), "doc_id")) == set(bag(docs, "doc_id"))
 
 
+def test_a_corpus_without_labels_keeps_its_documents_with_letters(spark):
+    docs = documents(spark, [(1, "words"), (2, "123"), (3, None)]).withColumn("lang", F.lit(None).cast("string"))
+    assert bag(corpus_pipeline.keep_identified(spark, docs, "")) == {(1, "words", None): 1}
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [])).isEmpty()

@@ -25,7 +25,8 @@ def join_documents(docs: DataFrame, table: DataFrame, how: str) -> DataFrame:
     Hashing the narrow side lets the texts stream through the join without being sorted or spilled.
     """
     key = unused_name(docs, "key")
-    return docs.join(table.withColumnRenamed("key", key).hint("shuffle_hash"), document_key() == F.col(key), how).drop(key)
+    hashed = table.withColumnRenamed("key", key).hint("shuffle_hash")
+    return docs.join(hashed, document_key() == F.col(key), how).drop(key)
 
 
 def lower_ascii(text: Column) -> Column:
@@ -62,7 +63,8 @@ def sliding(items: Column, width: int, combine: Callable[[Column, Column], Colum
 
 def covered_positions(ranges: Column) -> Column:
     """Every position inside any of an array of ``first`` to ``last`` ranges, ascending and once each."""
-    return F.array_sort(F.array_distinct(F.flatten(F.transform(ranges, lambda each: F.sequence(each.first, each.last)))))
+    positions = F.flatten(F.transform(ranges, lambda each: F.sequence(each.first, each.last)))
+    return F.sort_array(F.array_distinct(positions))
 
 
 def merged_spans(positions: Column) -> Column:

@@ -122,7 +122,8 @@ def _overlaps(
 
     end = F.col("start") + F.col("length") - 1
     hit = F.when(F.col("length").isNotNull(), F.struct(F.col("start").alias("first"), end.alias("last")))
-    found = matches.groupBy("key", "n_words").agg(F.collect_set(hit).alias("hits"), F.collect_set("item").alias("items"))
+    gathered = F.collect_set(hit).alias("hits"), F.collect_set("item").alias("items")
+    found = matches.groupBy("key", "n_words").agg(*gathered)
     n_hit = F.size("covered").cast("long")
     return found.withColumn("covered", once(covered_positions(F.col("hits")))).select(
         "key",

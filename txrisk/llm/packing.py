@@ -82,9 +82,10 @@ class Island:
         host_loads, donor_loads = self._loads(host), self._loads(donor)
         improved = np.unique(donor[donor_loads[donor] > host_loads[host]])
         well_filled = improved[donor_loads[improved] >= np.median(donor_loads)]
-        injected = np.isin(donor, self.random.permutation(well_filled)[: self.random.integers(self.search.injected_bins) + 1])
+        n_injected, n_mutated = self.random.integers(self.search.injected_bins, size=2) + 1
+        injected = np.isin(donor, self.random.permutation(well_filled)[:n_injected])
         emptiest = np.argsort(host_loads + self.random.exponential(self.capacity / 50, len(host_loads)))
-        dissolved = np.isin(host, [*host[injected], *emptiest[: self.random.integers(self.search.injected_bins) + 1]])
+        dissolved = np.isin(host, [*host[injected], *emptiest[:n_mutated]])
         return self.best_fit(np.where(injected, len(host_loads) + donor, np.where(dissolved, -1, host)), noise=0.01)
 
     def evolve(self, packings: list[np.ndarray]) -> list[np.ndarray]:
@@ -133,7 +134,8 @@ def _search(pieces: DataFrame, capacity: int, search: Evolution) -> DataFrame:
     n_pools = max(1, -(-pieces.count() // search.pool_pieces))
     # Dealing in order of length gives every pool the same mix, so pools lose almost nothing to one global packing.
     by_length = pieces.repartitionByRange("length", "number").sortWithinPartitions("length", "number")
-    dealt = checkpoint(by_length.withColumn("pool", (F.monotonically_increasing_id() + F.spark_partition_id()) % n_pools))
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    dealt = checkpoint(by_length.withColumn("pool", turn % n_pools))
     members = F.sort_array(F.collect_list(F.struct("length", "number")), asc=False)
     pools = dealt.groupBy("pool").agg(members.alias("members"))
     pools = pools.select("pool", F.col("members.length").alias("lengths"), F.col("members.number").alias("numbers"))
@@ -161,8 +163,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, search: Evolution = Evo
     short = stored.where(is_short)
     places = _search(short.select(F.col(number).alias("number"), length.cast("int")), capacity, search)
     places = checkpoint(places).withColumnRenamed("number", number).hint("shuffle_hash")
-    alone = {"sequence_id": F.col(number), "offset": F.lit(0).cast("long")}
-    rest = stored.where(~is_short).withColumns({name: F.when(length == capacity, value) for name, value in alone.items()})
+    is_full = length == capacity
+    alone = {"sequence_id": F.when(is_full, F.col(number)), "offset": F.when(is_full, 0).cast("long")}
+    rest = stored.where(~is_short).withColumns(alone)
     return short.join(places, number).unionByName(rest).drop(number)
 
 

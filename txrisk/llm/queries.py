@@ -83,7 +83,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of every document, and whether it exceeds 512 tokens. The cache starts empty."""
     cache = scratch_folder(spark, "token-counts")
     counts = count_tokens(read_corpus_table(spark, data_dir), Tokenizer.load(spark, VOCABULARY), cache)
-    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > SHORT_CONTEXT_TOKENS).alias("over_limit"))
+    return counts.drop("was_cached").withColumn("over_limit", F.col("n_tokens") > SHORT_CONTEXT_TOKENS)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as shuffled binary shards, and return where each sequence lies and what it holds."""
     docs, folder = read_corpus_table(spark, data_dir), scratch_folder(spark, "training-shards")
-    return write_training_shards(docs, Tokenizer.load(spark, VOCABULARY), folder, "epoch-0", END_OF_TEXT, CONTEXT_TOKENS)
+    tokenizer = Tokenizer.load(spark, VOCABULARY)
+    return write_training_shards(docs, tokenizer, folder, "epoch-0", END_OF_TEXT, CONTEXT_TOKENS)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

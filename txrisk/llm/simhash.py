@@ -81,7 +81,9 @@ def _lanes(n_nodes: int, radius: int, lane_size: int) -> Column:
     return F.array(*(value + (number << n_bits) for number, value in enumerate(values)))
 
 
-def link_fingerprints(nodes: DataFrame, radius: int, tile_size: int = TILE_SIZE, lane_size: int = LANE_SIZE) -> DataFrame:
+def link_fingerprints(
+    nodes: DataFrame, radius: int, tile_size: int = TILE_SIZE, lane_size: int = LANE_SIZE
+) -> DataFrame:
     """Links ``a``, ``b`` that connect the distinct fingerprints ``node`` exactly as all pairs within ``radius`` do.
 
     A tile holds about ``tile_size`` fingerprints with the same population count. Each flipped bit

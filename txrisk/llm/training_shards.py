@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from txrisk.llm.corpus import binary_values, slices, valid_text, value_bytes
 from txrisk.llm.tokenizer import SLICE_BYTES, Tokenizer, terminated_ids
 from txrisk.operators.frames import once
-from txrisk.session import scratch_folder, ship_by_value
+from txrisk.session import scratch_folder, ship_by_value, side_session
 from txrisk.sources.folders import Folders
 
 ship_by_value(__name__)
@@ -59,10 +59,6 @@ def permute(numbers: np.ndarray, size: int, key: str) -> np.ndarray:
     return slots.astype(np.int64)
 
 
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder)
-
-
 @dataclass(frozen=True)
 class Manifest:
     """What a reader needs to know about a folder of shards."""
@@ -143,18 +139,18 @@ def _assign_slots(staged: DataFrame, manifest: Manifest) -> DataFrame:
 def _write_ranges(slotted: DataFrame, folder: str, manifest: Manifest, shards: range) -> DataFrame:
     """Give the slots of each of the ``shards`` to a task that streams them into its file, and return the index."""
     per_shard = manifest.sequences_per_shard
+    system, base = Folders(slotted.sparkSession).for_executors(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, parts in groupby(filter(len, batches), lambda batch: batch["slot"][0].as_py() // per_shard):
-            system, base = _file_system(folder)
             # Attempts write the same bytes under different names, so a shard appears whole or not at all.
             draft = f"{base}/_draft-{uuid.uuid4().hex}"
             with system.open_output_stream(draft) as file:
                 for batch in parts:
                     data, _ = value_bytes(batch["ids"])
                     file.write(data)
-                    slots = batch["slot"].to_numpy()
-                    place = {"slot": slots, "shard": slots // per_shard, "byte_offset": slots % per_shard * manifest.stride}
+                    numbers, places = np.divmod(batch["slot"].to_numpy(), per_shard)
+                    place = {"slot": batch["slot"], "shard": numbers, "byte_offset": places * manifest.stride}
                     origin = {name: batch[name] for name in ("sequence", "n_tokens", "doc_ids")}
                     checksums = [zlib.crc32(sequence) for sequence in data.reshape(-1, manifest.stride)]
                     yield pa.record_batch({**place, **origin, "ids_crc32": checksums})
@@ -179,8 +175,8 @@ def write_training_shards(
 
     The index has a row per sequence: its ``slot``, ``shard`` and ``byte_offset``, its number before
     the permutation, its ``n_tokens`` without padding, the ``doc_ids`` in it and its ``ids_crc32``.
-    Ids take two bytes if the vocabulary allows, else four. ``folder`` is an absolute path or a URI
-    that both Spark and PyArrow can write to.
+    Ids take two bytes if the vocabulary allows, else four. Executors write the files through
+    PyArrow, which must be able to reach ``folder``.
 
     Texts are encoded once and kept in the shared folder, so a lost executor costs only a retry. Shards
     are written in ``waves``, so the executors' disks hold only that fraction of the tokens at a time.
@@ -196,9 +192,7 @@ def write_training_shards(
     stage = scratch_folder(spark, "sequences")
     cut = _cut_sequences(docs, tokenizer, sequence_length, end_id, dtype)
     cut.write.options(compression="zstd", **{"parquet.block.size": 32 * 2**20}).parquet(stage)
-    writer = spark.newSession()
-    writer.conf.set(_DROP_FINISHED_SHUFFLES, "true")
-    staged = writer.read.schema(_STAGED).parquet(stage)
+    staged = side_session(spark, {_DROP_FINISHED_SHUFFLES: "true"}).read.schema(_STAGED).parquet(stage)
 
     manifest = Manifest(staged.count(), sequence_length, sequences_per_shard, dtype, end_id, key, tokenizer.digest)
     shards = range(max(1, manifest.n_shards))
@@ -216,8 +210,11 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
-    """The sequences in training order from ``first_slot`` on, for a trainer. It needs no Spark session."""
-    system, base = _file_system(folder)
+    """The sequences in training order from ``first_slot`` on, for a trainer that has no Spark session.
+
+    ``folder`` is an absolute path or a URI that PyArrow knows.
+    """
+    system, base = fs.FileSystem.from_uri(folder)
     with system.open_input_stream(f"{base}/manifest.json") as file:
         manifest = Manifest(**json.loads(file.read()))
     per_shard = manifest.sequences_per_shard
