@@ -40,9 +40,9 @@ def clustered(dims: int, threshold: float) -> list[tuple]:
     "dims, join",
     [
         (64, SubspaceJoin()),
-        (64, SubspaceJoin(tile_size=40)),
-        (10, SubspaceJoin(threshold=0.999, block_dims=4, tile_size=24)),
-        (3, SubspaceJoin(threshold=0.8, block_dims=2, tile_size=64)),
+        (64, SubspaceJoin(cell_size=40, tile_size=40)),
+        (10, SubspaceJoin(threshold=0.999, block_dims=4, cell_size=1, tile_size=24)),
+        (3, SubspaceJoin(threshold=0.8, block_dims=2, cell_size=16, tile_size=64)),
     ],
 )
 def test_links_near_the_threshold_agree_with_brute_force(spark, dims, join):

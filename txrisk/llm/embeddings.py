@@ -45,12 +45,14 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
 class SubspaceJoin:
     """The join's settings. Only ``threshold`` affects the result; the others divide the work.
 
-    A vector is shuffled at least once per block, so give long vectors larger ``block_dims``.
+    A vector is shuffled at least once per block, so give long vectors larger ``block_dims``. The grid
+    aims at ``cell_size`` vectors a cell. A task compares at most two tiles of about ``tile_size``.
     """
 
     threshold: float = 0.98
     block_dims: int = 8
-    tile_size: int = 2048
+    cell_size: int = 2048
+    tile_size: int = 8192
     seed: int = 0
 
     def _radius(self, n_blocks: int) -> int:
@@ -70,7 +72,7 @@ class SubspaceJoin:
         """
         n_vectors, n_blocks, _ = codes.shape
         radius, max_axes = self._radius(n_blocks), min(_MAX_AXES, self.block_dims)
-        n_cells = np.maximum(1, np.repeat(group_sizes, n_blocks)[:, None] / self.tile_size)
+        n_cells = np.maximum(1, np.repeat(group_sizes, n_blocks)[:, None] / self.cell_size)
         n_axes = np.minimum(np.ceil(np.log2(n_cells)), max_axes)
         extent = 4 * _SCALE / math.sqrt(codes[0].size)
         narrowest = max(2 * radius + 1, _SCALE // (2 ** (_AXIS_BITS - 1) - 4))
@@ -135,19 +137,19 @@ class SubspaceJoin:
             degree[b] += copies[a] @ found
             row, column = np.nonzero(found)
             forest.link(a[row], b[column])
-        linked, nodes = np.flatnonzero(degree), rows["node"]
-        return pa.table({"node": nodes.take(linked), "degree": degree[linked], "root": nodes.take(forest.roots()[linked])})
+        linked = pa.table({"node": rows["node"], "degree": degree, "root": rows["node"].take(forest.roots())})
+        return linked.filter(degree > 0)
 
 
-def _attach_counts(rows: DataFrame, keys: list[str], tile_size: int) -> DataFrame:
-    """Add the ``count`` of rows with the same keys where they overfill a tile, and else 1."""
-    crowded = checkpoint(rows.groupBy(*keys).count().where(F.col("count") > tile_size))
+def _attach_counts(rows: DataFrame, keys: list[str], limit: int) -> DataFrame:
+    """Add the ``count`` of rows with the same keys where it exceeds ``limit``, and else 1."""
+    crowded = checkpoint(rows.groupBy(*keys).count().where(F.col("count") > limit))
     return sized_lookup(rows, crowded, crowded.count(), keys, ["node"]).fillna({"count": 1})
 
 
 def _linked_nodes(nodes: DataFrame, join: SubspaceJoin) -> DataFrame:
     """Run the range joins. A crowded cell is cut into tiles, and each pair of its tiles is a group of its own."""
-    sized = _attach_counts(nodes.drop("first_id"), ["label", "dims"], join.tile_size)
+    sized = _attach_counts(nodes.drop("first_id"), ["label", "dims"], join.cell_size)
     located = checkpoint(sized.mapInArrow(join.locate, StructType([*sized.schema, *StructType.fromDDL(_LOCATION)])))
     cell = ["label", "dims", "block", "cell"]
     placed = located.select("label", "dims", "node", "copies", "vector", "code", F.inline_outer("cells"))
@@ -179,7 +181,8 @@ def group_near_vectors(embeddings: DataFrame, join: SubspaceJoin = SubspaceJoin(
     """
     vector = F.col("embedding")
     digest = F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(half), "label", vector)) for half in range(2)))
-    rows = embeddings.select("vec_id", "label", vector.alias("vector"), F.when(_is_comparable(vector), digest).alias("node"))
+    node = F.when(_is_comparable(vector), digest).alias("node")
+    rows = embeddings.select("vec_id", "label", vector.alias("vector"), node)
     distinct = rows.dropna(subset="node").groupBy("node", "label", "vector")
     distinct = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     nodes = checkpoint(distinct.withColumn("dims", F.size("vector")))
