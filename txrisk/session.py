@@ -47,6 +47,17 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same table or stream, to be run in a :func:`side_session`."""
+    spark, view = rows.sparkSession, f"txrisk_{uuid.uuid4().hex}"
+    # A global view is the one way to hand a plan to another session.
+    rows.createGlobalTempView(view)
+    try:
+        return side_session(spark, settings).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle; hot groups are split to match."""
     return int(spark.conf.get(PARTITIONS_SETTING))

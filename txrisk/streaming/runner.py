@@ -1,6 +1,5 @@
 """Starting and supervising streaming queries."""
 
-import uuid
 import zlib
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
@@ -9,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from txrisk.session import PARTITIONS_SETTING, shuffle_partitions, side_session
+from txrisk.session import PARTITIONS_SETTING, shuffle_partitions, with_settings
 from txrisk.sources.versioned import Load
 
 Trigger = Mapping[str, Any]
@@ -46,14 +45,7 @@ def with_state_partitions(stream: DataFrame, limit: int) -> DataFrame:
 
     Otherwise it takes the session's shuffle partitions for life, and commits each of them in every batch.
     """
-    spark, view = stream.sparkSession, f"txrisk_{uuid.uuid4().hex}"
-    session = side_session(spark, {PARTITIONS_SETTING: str(min(shuffle_partitions(spark), limit))})
-    # A global view is the one way to hand a plan to another session.
-    stream.createGlobalTempView(view)
-    try:
-        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
+    return with_settings(stream, {PARTITIONS_SETTING: str(min(shuffle_partitions(stream.sparkSession), limit))})
 
 
 def start_batches(
