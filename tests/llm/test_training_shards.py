@@ -26,6 +26,7 @@ def test_the_permutation_depends_on_the_key_and_scatters_neighbours():
 @pytest.mark.parametrize("end_id, width", [(70_000, 4), (60_000, 2)])
 def test_shards_round_trip_and_resume(spark, tokenizer, library_ids, tmp_path, monkeypatch, end_id, width):
     monkeypatch.setattr(shards_module, "SLICE_BYTES", 100)
+    monkeypatch.setattr(shards_module, "_DOCUMENTS_PER_STREAM", 4)
     folder, docs = str(tmp_path / "shards"), with_clashing_columns(documents(spark, ODD_DOCUMENTS))
     index = write_training_shards(docs, tokenizer, folder, "key", end_id, 64, 300).orderBy("slot").collect()
     sequences = list(read_sequences(folder))
@@ -56,9 +57,14 @@ def test_an_empty_table_gives_a_manifest_and_a_folder_is_not_reused(spark, token
         write_training_shards(documents(spark, []), tokenizer, folder, "key", 0)
 
 
-def test_the_query_writes_every_token_and_the_same_bytes_each_time(spark, shop_data, library_ids):
-    docs = queries.read_corpus_table(spark, shop_data).collect()
-    first, second = (queries.training_shards(spark, shop_data).orderBy("slot").collect() for _ in range(2))
+def test_the_query_writes_every_token_and_the_same_bytes_under_any_partitioning(
+    spark, shop_data, library_ids, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(shards_module, "_DOCUMENTS_PER_STREAM", 300)
+    table = queries.read_corpus_table(spark, shop_data)
+    table.repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = table.collect()
+    first, second = (sorted(queries.training_shards(spark, data).collect()) for data in (shop_data, str(tmp_path)))
     assert first == second
     assert sum(row.n_tokens for row in first) == sum(len(library_ids(row.text)) + 1 for row in docs)
     assert {doc_id for row in first for doc_id in row.doc_ids} == {row.doc_id for row in docs}

@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from txrisk.llm.corpus import binary_values, slices, valid_text, value_bytes
 from txrisk.llm.tokenizer import SLICE_BYTES, Tokenizer, terminated_ids
 from txrisk.operators.frames import once
-from txrisk.session import scratch_folder, ship_by_value, side_session
+from txrisk.session import scratch_folder, ship_by_value, with_settings
 from txrisk.sources.folders import Folders
 
 ship_by_value(__name__)
 
 _DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_DOCUMENTS_PER_STREAM = 8192
 _FEISTEL_ROUNDS = 6
 # The finaliser of SplitMix64: the shift and the multiplier of each step.
 _MIXING = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
@@ -85,7 +86,16 @@ def _shard_path(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:06d}.bin"
 
 
-def _cut_sequences(docs: DataFrame, tokenizer: Tokenizer, length: int, end_id: int, dtype: str) -> DataFrame:
+def _deal_documents(docs: DataFrame, key: str) -> DataFrame:
+    """Shuffle the documents into streams, one per partition, in a way that depends only on them and the key."""
+    n_streams = max(1, -(-docs.count() // _DOCUMENTS_PER_STREAM))
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text(F.col("text")).alias("text"))
+    texts = texts.withColumn("order", F.xxhash64(F.lit(key), "doc_id", "text"))
+    streams = texts.repartitionById(n_streams, F.pmod("order", F.lit(n_streams)).cast("int"))
+    return streams.sortWithinPartitions("order", "doc_id").drop("order")
+
+
+def _cut_sequences(streams: DataFrame, tokenizer: Tokenizer, length: int, end_id: int, dtype: str) -> DataFrame:
     """Each task joins its documents into one stream of ids and cuts that into sequences. The last is padded."""
 
     def sequences(ids: np.ndarray, ends: np.ndarray, owners: pa.Array, n_before: int) -> pa.RecordBatch:
@@ -119,7 +129,7 @@ def _cut_sequences(docs: DataFrame, tokenizer: Tokenizer, length: int, end_id: i
         if len(ids):
             yield sequences(ids, ends, owners, n_before)
 
-    return docs.select(F.col("doc_id").cast("long"), valid_text(F.col("text")).alias("text")).mapInArrow(cut, _STAGED)
+    return streams.mapInArrow(cut, _STAGED)
 
 
 def _assign_slots(staged: DataFrame, manifest: Manifest) -> DataFrame:
@@ -130,7 +140,7 @@ def _assign_slots(staged: DataFrame, manifest: Manifest) -> DataFrame:
         return pa.array(permute(numbers.to_numpy(), manifest.n_sequences, manifest.key))
 
     before = F.sum("count").over(Window.orderBy("stream")) - F.col("count")
-    # One row per input partition, which Spark itself already keeps track of in one process.
+    # One short row per task of the previous step, which is less than Spark itself keeps about each.
     offsets = F.broadcast(staged.groupBy("stream").count().select("stream", before.alias("before")))
     numbered = staged.join(offsets, "stream").withColumn("sequence", F.col("before") + F.col("place"))
     return numbered.select(once(slot_of("sequence")).alias("slot"), "sequence", "n_tokens", "doc_ids", "ids")
@@ -180,7 +190,7 @@ def write_training_shards(
 
     Texts are encoded once and kept in the shared folder, so a lost executor costs only a retry. Shards
     are written in ``waves``, so the executors' disks hold only that fraction of the tokens at a time.
-    The same input partitions and key give the same bytes.
+    The same documents and key give the same bytes, however the input is partitioned.
 
     Every row is written, repeated or not, as its ids and ``end_id``; a null text is empty and a null
     id is listed as null. Other columns are ignored. An empty table gives a manifest and no shard.
@@ -190,9 +200,10 @@ def write_training_shards(
         raise FileExistsError(f"{folder} exists; shards are written to a new folder.")
     dtype = "<u2" if max(tokenizer.encoder().vocabulary_size, end_id + 1) <= 2**16 else "<u4"
     stage = scratch_folder(spark, "sequences")
-    cut = _cut_sequences(docs, tokenizer, sequence_length, end_id, dtype)
+    streams = _deal_documents(with_settings(docs.select("doc_id", "text"), {_DROP_FINISHED_SHUFFLES: "true"}), key)
+    cut = _cut_sequences(streams, tokenizer, sequence_length, end_id, dtype)
     cut.write.options(compression="zstd", **{"parquet.block.size": 32 * 2**20}).parquet(stage)
-    staged = side_session(spark, {_DROP_FINISHED_SHUFFLES: "true"}).read.schema(_STAGED).parquet(stage)
+    staged = streams.sparkSession.read.schema(_STAGED).parquet(stage)
 
     manifest = Manifest(staged.count(), sequence_length, sequences_per_shard, dtype, end_id, key, tokenizer.digest)
     shards = range(max(1, manifest.n_shards))
