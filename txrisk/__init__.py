@@ -7,6 +7,7 @@
 ``models``     learned scores and segments
 ``jobs``       batch jobs that read and write folders
 ``plans``      every named query, bound to a folder of Parquet tables
+``llm``        corpus preparation for language models, on which nothing else depends
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -124,10 +124,11 @@ def _list_once(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str, dict
     system, base = folders.for_executors(path)
     if (single := system.get_file_info(base)).is_file:
         return system, base.rpartition("/")[0], {single.base_name: single.size}, True
+    # The log is read first, so that the listing has every file of each batch in it.
+    logged = spark.read.schema("line string").text(path).inputFiles() if folders.has_commit_log(path) else None
     entries = system.get_file_info(fs.FileSelector(base, allow_not_found=True, recursive=True))
     sizes = {entry.path[len(base) + 1 :]: entry.size for entry in entries if entry.is_file}
-    if folders.has_commit_log(path):
-        logged = spark.read.schema("line string").text(path).inputFiles()
+    if logged is not None:
         committed = {unquote(uri).rpartition("/")[2] for uri in logged}
         sizes = {name: size for name, size in sizes.items() if name in committed or "/" in name}
     return system, base, sizes, False

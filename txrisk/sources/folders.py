@@ -43,8 +43,10 @@ class Folders:
         return self.exists(f"{folder}/_spark_metadata")
 
     def make(self, folder: str) -> None:
+        """Create a folder unless something is at that path."""
         system, location = self._locate(folder)
-        system.mkdirs(location)
+        if not system.exists(location):
+            system.mkdirs(location)
 
     def publish(self, draft: str, path: str) -> None:
         """Give a finished draft its name in one step. It never replaces what is there."""
