@@ -6,6 +6,7 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.datasets import NOON, alert, critical, csv_text, history, transaction
 from tests.test_alert_files import write_files
 from txrisk.jobs import analysis, backfill, compaction, dashboard, monitoring, publishing, totals, upsert
+from txrisk.operators.alert_files import capture_folder
 from txrisk.plans.loads_sql import MERGE_DAILY_TOTALS, UPSERT_ALERT_TABLE
 from txrisk.sources.alert_folder import read_alert_files
 from txrisk.sources.tables import read_table
@@ -39,7 +40,7 @@ def test_a_second_monitoring_run_scores_only_its_own_messages(spark, tmp_path):
 
 
 def test_the_dashboard_keeps_the_state_that_it_read(spark, alert_folder, tmp_path):
-    built = dashboard.build_dashboard(read_alert_files(spark, alert_folder))
+    built = dashboard.build_dashboard(capture_folder(read_alert_files(spark, alert_folder)))
     write_files(tmp_path / "alerts", {"part-0.csv": "", "part-9.csv": csv_text([alert(tx_id="later")])})
     panels, timeline, latest = dashboard.publish_dashboard(built, str(tmp_path / "panels"))
     assert {row.item: row.figure for row in panels.where("panel = 'kpi'").collect()} == {
@@ -72,8 +73,7 @@ def test_compacting_twice_changes_nothing_and_spares_the_source(spark, alert_fol
 
     before = source()
     first, second = (
-        compaction.compact_alert_files(read_alert_files(spark, alert_folder, with_unread=True), str(tmp_path / "out"))
-        for _ in range(2)
+        compaction.compact_alert_files(read_alert_files(spark, alert_folder), str(tmp_path / "out")) for _ in range(2)
     )
     assert_same_rows(second.alerts.collect(), first.alerts.collect())
     assert (second.alerts.count(), len(second.alerts.inputFiles())) == (350, 2)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from txrisk.jobs.publishing import describe_messages, start_publishing
 from txrisk.operators.scoring import with_score
-from txrisk.plans import scoring, streams
 from txrisk.schema import TRANSACTION
 from txrisk.sources import synthetic
-from txrisk.sources.tables import read_table
+from txrisk.sources.tables import read_table, stream_table
 from txrisk.sources.topics import FolderTopic
+from txrisk.streaming.runner import UNTIL_DRAINED, await_outputs
 
 DAY = date(2025, 3, 30)
 
@@ -60,11 +60,16 @@ def test_rows_depend_on_the_seed_but_not_on_the_partitioning(spark):
     assert draw(1, 3) == draw(7, 3) != draw(7, 4)
 
 
-def test_the_stand_in_has_the_daily_volume_of_the_history_in_batch_and_stream(spark, shop_data):
-    made_up = scoring.synthetic_transactions(spark, shop_data)
+def test_the_stand_in_has_the_daily_volume_of_the_history_in_batch_and_stream(spark, shop_data, tmp_path):
+    def stand_in(history):
+        return synthetic.draw_transactions(history, F.col("record_id"), F.col("received_at").cast("date"))
+
+    made_up, topic = stand_in(read_table(spark, shop_data, "tx_history")), FolderTopic(str(tmp_path / "topic"))
     real = read_table(spark, shop_data, "tx_history").groupBy(F.expr("string(date(received_at))")).count()
     assert_same_rows(made_up.groupBy(F.substring("timestamp", 1, 10)).count().collect(), real.collect())
-    streamed = streams.stream_synthetic_transactions(spark, shop_data).select(*made_up.columns)
+    arriving = stand_in(stream_table(spark, shop_data, "tx_history"))
+    await_outputs(start_publishing(arriving, topic, str(tmp_path / "progress"), UNTIL_DRAINED))
+    streamed = describe_messages(topic.read(spark)).select(*made_up.columns)
     assert_same_rows(streamed.collect(), made_up.collect())
 
 
