@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 from tests.llm.samples import ODD_DOCUMENTS, bag, documents, with_clashing_columns
@@ -48,6 +49,12 @@ def test_odd_rows_clashing_columns_and_empty_tables(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
 
 
+def test_a_text_is_not_carried_along_with_each_of_its_windows(spark):
+    plan = remove_repeated_lines(documents(spark, []))._jdf.queryExecution().executedPlan().toString()
+    (carried,) = re.findall(r"Generate posexplode\(.*?\), \[([^\]]*)\], false", plan, re.DOTALL)
+    assert "text#" not in carried
+
+
 def test_the_query_agrees_with_brute_force(spark, shop_data):
     expected = brute_force(bag(queries.read_corpus_table(spark, shop_data), "doc_id", "text"))
     assert bag(queries.deduplicated_lines(spark, shop_data), "doc_id", "text", "n_removed") == expected

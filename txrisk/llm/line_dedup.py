@@ -36,7 +36,9 @@ def _first_occurrences(docs: DataFrame, width: int) -> DataFrame:
     Tasks reduce their own windows before the shuffle and nothing is joined on a window, so one that
     is in every document costs no more than a rare one.
     """
-    windows = docs.select(document_key().alias("key"), F.posexplode(_window_hashes(width)).alias("index", "hash"))
+    # Beside the generator, the key would be computed from the whole text again for every window.
+    keyed = docs.select(document_key().alias("key"), "text")
+    windows = keyed.select("key", F.posexplode(_window_hashes(width)).alias("index", "hash"))
     place = F.struct("key", (F.col("index") + 1).alias("window"))
     firsts = windows.groupBy("hash.high", "hash.low").agg(F.min(place).alias("place")).select("place.*")
     return firsts.groupBy("key").agg(F.collect_list("window").alias("windows"))
