@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, BooleanType, MapType, StringType, Struc
 
 from txrisk.functions.numbers import as_column, is_finite
 from txrisk.functions.times import event_time
-from txrisk.operators.frames import let, once
+from txrisk.operators.frames import once
 from txrisk.schema import TRANSACTION, TRANSACTION_FIELDS
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -34,9 +34,9 @@ def _parse_sealed(text: Column, element: StructType | MapType) -> Column:
     return F.from_json(wrapped, ArrayType(element), {"allowSingleQuotes": "false"})
 
 
-def raw_values(text: Column) -> Column:
-    """The top-level values of a valid JSON object as they were written, for :func:`raw_value`."""
-    return F.from_json(F.regexp_replace(text, f"{_JSON_STRING}|{_BARE_TOKEN}", '"$2:$1"'), _RAW_OBJECT)
+def raw_values(text: Column, schema: StructType | MapType = _RAW_OBJECT) -> Column:
+    """The top-level values of a valid JSON object as they were written, under ``:key``. See :func:`raw_value`."""
+    return F.from_json(F.regexp_replace(text, f"{_JSON_STRING}|{_BARE_TOKEN}", '"$2:$1"'), schema)
 
 
 def raw_value(values: Column, key: str) -> Column:
@@ -56,12 +56,17 @@ def _is_doubtful(name: str) -> str:
     return f"({value} IN ('true', 'false') OR {starts})"
 
 
-def _corrected(name: str, raw: Column) -> Column:
-    """A doubtful field, judged by how it was written."""
-    parsed, is_number = F.col(f"_body.{name}"), raw.rlike(r"\A(?:-?\d|NaN:)")
+def _checked(name: str) -> str:
+    """SQL for a parsed field. A doubtful value is judged by how it was written."""
+    parsed, raw = f"_body.{name}", f"_raw.`:{name}`"
+    is_number = rf"{raw} RLIKE r'\A(?:-?\d|NaN:)'"
     if name == "amount":
-        return F.when(is_number, parsed)
-    return F.when(raw.startswith(":"), parsed).when(is_number, F.btrim(raw, F.lit(":")))
+        return f"if(NOT {_is_doubtful(name)} OR {is_number}, {parsed}, NULL)"
+    if name not in _TEXT_FIELDS:
+        return parsed
+    return f"""
+        CASE WHEN _raw IS NULL OR NOT {_is_doubtful(name)} OR startswith({raw}, ':') THEN {parsed}
+             WHEN {is_number} THEN btrim({raw}, ':') END"""
 
 
 def parse_objects(texts: DataFrame, text: Column, keep: Sequence[str] = ()) -> DataFrame:
@@ -69,22 +74,15 @@ def parse_objects(texts: DataFrame, text: Column, keep: Sequence[str] = ()) -> D
     checked = ["amount", *_TEXT_FIELDS]
     element = StructType([*TRANSACTION, StructField(_SEAL, BooleanType())])
     body = F.expr(f"if(size(_parsed) = 2 AND get(_parsed, 1).{_SEAL}, get(_parsed, 0), NULL)")
-    corrections = let(
-        raw_values(F.col("_text")),
-        lambda values: F.struct(*(_corrected(name, raw_value(values, name)).alias(name) for name in checked)),
-    )
-    fields = {name: f"if({_is_doubtful(name)}, _corrected.{name}, _body.{name})" for name in checked}
+    raw = raw_values(F.col("_text"), StructType([StructField(f":{name}", StringType()) for name in checked]))
+    fields = (f"{_checked(name)} AS {name}" for name in TRANSACTION_FIELDS)
     # The generators keep later filters from being pushed below the parse, where each would parse the message again.
     return (
         texts.select(*keep, text.alias("_text"))
         .withColumn("_parsed", once(_parse_sealed(F.col("_text"), element)))
         .withColumn("_body", body)
-        .withColumn("_corrected", once(F.when(F.expr(" OR ".join(map(_is_doubtful, checked))), corrections)))
-        .selectExpr(
-            *keep,
-            *(f"{fields.get(name, f'_body.{name}')} AS {name}" for name in TRANSACTION_FIELDS),
-            "_body IS NOT NULL AS is_object",
-        )
+        .withColumn("_raw", once(F.when(F.expr(" OR ".join(map(_is_doubtful, checked))), raw)))
+        .selectExpr(*keep, *fields, "_body IS NOT NULL AS is_object")
     )
 
 
