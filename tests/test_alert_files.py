@@ -115,6 +115,14 @@ def test_the_strict_reader_takes_data_files_at_any_depth(spark, tmp_path):
     assert alert_csv.read_alerts(spark, str(tmp_path), STORED_ALERT).count() == 2
 
 
+def test_both_readers_take_each_file_of_a_hidden_subfolder_once(spark, tmp_path):
+    places = ["", "_old/", "_old/deeper/", "_old/.more/", "a/.b/", "_day=1/", "_x[1]/"]
+    texts = {f"{place}part-0.csv": csv_text([alert(tx_id=f"in {place}")]) for place in places}
+    folder = write_files(tmp_path, {**texts, "_old/notes.csv": "x"})
+    for read_back in (alert_csv.read_alerts(spark, folder, STORED_ALERT), read_alerts_tolerant(spark, folder)):
+        assert sorted(row.tx_id for row in read_back.collect()) == sorted(f"in {place}" for place in places)
+
+
 def test_the_strict_reader_refuses_another_layout(spark, tmp_path):
     write_files(tmp_path, {"part-0.csv": csv_text([alert()], sorted(ALERT_FIELDS))})
     with pytest.raises(Exception, match="header|FAILED_READ_FILE"):

@@ -5,6 +5,7 @@ escape quotes with a backslash and trim spaces. CSV cannot tell empty text from
 times are kept to the millisecond; everything else survives a round trip.
 """
 
+import re
 from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from txrisk.sources.folders import Folders
 
 DATA_FILE_GLOB = "part-*.csv"
 
+_GLOB_CHARACTER = r"[][{}*?\\]"
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -48,14 +50,22 @@ def csv_stream_writer(alerts: DataFrame, folder: str) -> DataStreamWriter:
     return alerts.writeStream.format("csv").options(**_WRITE_OPTIONS, path=folder)
 
 
+def _hidden_data_folders(folders: Folders, folder: str) -> list[str]:
+    """The subfolders with data files that Spark's listing passes over, as paths that it does not take for patterns."""
+    places = (path.rpartition("/") for path in folders.hidden_entries(folder))
+    parents = {parent for parent, _, name in places if fnmatchcase(name, DATA_FILE_GLOB)}
+    return [re.sub(_GLOB_CHARACTER, r"\\\g<0>", parent) for parent in sorted(parents)]
+
+
 def read_alerts(spark: SparkSession, folder: str, schema: StructType = ALERT) -> DataFrame:
-    """Read back every ``part-*.csv`` below a folder, or one file. In a stream's folder, only committed files count.
+    """Read back every ``part-*.csv`` at any depth, or one file. In a stream's folder, only committed files count.
 
-    A header that differs from ``schema`` is an error, and Spark passes over subfolders whose names
-    start with ``_`` or a dot. For folders that other tools have touched, use
+    A header that differs from ``schema`` is an error. For folders that other tools have touched, use
     :func:`txrisk.sources.alert_folder.read_alerts_tolerant`.
     """
+    folders = Folders(spark)
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    if not Folders(spark).is_file(folder):
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=DATA_FILE_GLOB)
-    return reader.csv(folder)
+    if folders.is_file(folder):
+        return reader.csv(folder)
+    hidden = [] if folders.has_commit_log(folder) else _hidden_data_folders(folders, folder)
+    return reader.options(recursiveFileLookup=True, pathGlobFilter=DATA_FILE_GLOB).csv([folder, *hidden])

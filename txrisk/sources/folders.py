@@ -2,10 +2,13 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class Folders:
     """Hadoop's file system, addressed with plain paths."""
@@ -64,11 +67,25 @@ class Folders:
         system, location = self._locate(folder)
         if not system.exists(location):
             return []
+        names = (path.rpartition("/")[2] for path in self._paths(system.listStatus(location)))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+    def hidden_entries(self, folder: str) -> Iterator[str]:
+        """The paths of all that lies in hidden subfolders, at any depth. Spark's listing passes over these."""
+        depth = 1
+        while True:
+            system, pattern = self._locate(folder + "/*" * (depth + 1))
+            if not (paths := self._paths(system.globStatus(pattern))):
+                return
+            for path in paths:
+                if any(name.startswith(_HIDDEN) for name in path.split("/")[-depth - 1 : -1]):
+                    yield path
+            depth += 1
+
+    def _paths(self, statuses) -> list[str]:
         # The paths are joined in the JVM, because each entry fetched on its own costs a round trip.
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
-        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
-        names = (path.rpartition("/")[2] for path in listing.splitlines())
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        return self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
 
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
