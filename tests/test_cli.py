@@ -94,6 +94,12 @@ def test_streams_fill_their_table(spark, run, folder, n_alerts, tmp_path, name,
     assert not VersionedTable(spark, tmp_path / "table").read().isEmpty()
 
 
+def test_exported_cases_hold_every_alert(spark, run, folder, n_alerts, tmp_path):
+    run("alert-cases", "--drain", alerts=folder / "alerts", output=tmp_path / "table", progress=tmp_path / "progress")
+    run("read-cases", table=tmp_path / "table", save_to=tmp_path / "export")
+    assert sum(row.n_alerts for row in spark.read.parquet(str(tmp_path / "export")).collect()) == n_alerts
+
+
 def test_folder_jobs_keep_every_alert(spark, run, folder, n_alerts, tmp_path, capsys):
     run("audit", alerts=folder / "alerts")
     assert "ok" in capsys.readouterr().out

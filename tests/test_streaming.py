@@ -285,6 +285,17 @@ def test_a_late_alert_bridges_two_cases_across_midnight(spark, alerts, drain, ou
     assert found() == [(at(660), at(750), 4), (at(780.5), at(780.5), 1)]
 
 
+def test_a_batch_of_one_alert_rewrites_no_case_of_its_day(spark, alerts, drain, output):
+    alerts.add(*(alert(user_id=f"u{n}", timestamp=at(0)) for n in range(200)))
+    drain(cases.start_alert_cases, alerts.stream())
+    before = set(VersionedTable(spark, output).read().inputFiles())
+    alerts.add(alert(user_id="u7", timestamp=at(20)))
+    drain(cases.start_alert_cases, alerts.stream())
+    after = set(VersionedTable(spark, output).read().inputFiles())
+    assert before < after and spark.read.parquet(*(after - before)).count() == 1
+    assert sorted(row.n_alerts for row in cases.read_alert_cases(spark, output).collect()) == [1] * 199 + [2]
+
+
 def test_a_notification_stays_open_across_restarts_and_midnight(spark, alerts, drain, output, crash_after_write):
     opening, hour = NOON + timedelta(hours=11, minutes=30), timedelta(hours=1)
     alerts.add(alert(processed_at=opening, amount=1.0), alert(processed_at=NOON - timedelta(days=5), amount=None))

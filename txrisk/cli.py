@@ -338,6 +338,18 @@ def read(spark: SparkSession, args: Namespace) -> None:
     _deliver(VersionedTable(spark, args.table).read(), args)
 
 
+@_command("table", "save-to")
+def read_cases(spark: SparkSession, args: Namespace) -> None:
+    """Show or export the whole cases in the table that alert-cases keeps."""
+    _deliver(cases.read_alert_cases(spark, args.table), args)
+
+
+@_command("table", "save-to")
+def read_bursts(spark: SparkSession, args: Namespace) -> None:
+    """Show or export the spans with three or more users in the table that store-bursts keeps."""
+    _deliver(bursts.read_store_bursts(spark, args.table), args)
+
+
 @_command("table")
 def unused(spark: SparkSession, args: Namespace) -> None:
     """List the files and folders that such a table no longer needs. Nothing is removed."""

@@ -1,8 +1,8 @@
 """Grouping each user's alerts into cases: runs with no pause longer than half an hour.
 
 Spark's session windows need a watermark, which drops late alerts, and put a whole user in one
-task. Here the cases of each event day are the stored state. A batch rewrites only the days that
-it touches, and a late alert that bridges two cases joins them.
+task. Here a batch appends only the pieces of cases that it has seen. Readers join pieces that lie
+close together, so a late alert that bridges two cases makes them one.
 """
 
 from collections.abc import Sequence
@@ -19,10 +19,6 @@ from txrisk.streaming.runner import AT_ONCE, Trigger, start_batches
 CASE_GAP = 30 * MINUTE
 
 
-def _case_table(spark: SparkSession, table: str) -> VersionedTable:
-    return VersionedTable(spark, table, partition_by="event_day")
-
-
 def _combined() -> list[Column]:
     folds = {"case_start": F.min, "case_end": F.max, "n_alerts": F.sum, "max_score": F.max, "total_amount": F.sum}
     return [fold(name).alias(name) for name, fold in folds.items()]
@@ -62,21 +58,25 @@ def join_pieces(pieces: DataFrame, keys: Sequence[str], gap: int = CASE_GAP) ->
     )
 
 
+def _daily_cases(pieces: DataFrame, gap: int) -> DataFrame:
+    return join_pieces(pieces, ["user_id", "event_day"], gap)
+
+
 def start_alert_cases(
     alerts: DataFrame, table: str, progress: str, trigger: Trigger = AT_ONCE, gap: int = CASE_GAP
 ) -> StreamingQuery:
-    """Merge each batch of alerts into the table of cases."""
+    """Add each batch of alerts to the table of pieces, from which :func:`read_alert_cases` gives the cases."""
 
-    def merge(batch: DataFrame, load: Load) -> None:
-        cases = _case_table(batch.sparkSession, table)
-        cases.merge(case_pieces(batch, gap), lambda pieces: join_pieces(pieces, ["user_id", "event_day"], gap), load)
+    def publish(batch: DataFrame, load: Load) -> None:
+        stored = VersionedTable(batch.sparkSession, table)
+        stored.append(case_pieces(batch, gap), load, lambda pieces: _daily_cases(pieces, gap))
 
     needed = alerts.select("user_id", "timestamp", "risk_score", "amount")
-    return start_batches(needed, merge, "alert-cases", progress, trigger)
+    return start_batches(needed, publish, "alert-cases", progress, trigger, cache=False)
 
 
 def read_alert_cases(spark: SparkSession, table: str, gap: int = CASE_GAP) -> DataFrame:
     """All cases, open ones included. Those that run over midnight are put together here."""
-    cases = _case_table(spark, table).read().drop("event_day")
+    cases = _daily_cases(VersionedTable(spark, table).read(), gap).drop("event_day")
     near_midnight = day_of(F.col("case_start") - seconds(gap)) != day_of(F.col("case_end") + seconds(gap))
     return cases.where(~near_midnight).unionByName(join_pieces(cases.where(near_midnight), ["user_id"], gap))
