@@ -50,6 +50,22 @@ def test_links_near_the_threshold_agree_with_brute_force(spark, dims, join):
     assert bag(group_near_vectors(documents(spark, rows, COLUMNS), join)) == brute_force(rows, join.threshold)
 
 
+def test_a_cell_that_a_task_divides_loses_no_link(spark):
+    draw = np.random.default_rng(7)
+    originals = draw.normal(size=(700, 16))
+    vectors = np.vstack([originals, originals + draw.normal(size=originals.shape) * 0.2])
+    rows = [(n, each.tolist(), 0) for n, each in enumerate(vectors)]
+    assert bag(group_near_vectors(documents(spark, rows, COLUMNS))) == brute_force(rows)
+
+
+def test_coordinates_too_large_for_a_code_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr("txrisk.llm.embeddings._BROADCAST_BYTES", 0)
+    join, draw = SubspaceJoin(cell_size=20), np.random.default_rng(3)
+    axes = join._rotation(64).T[draw.integers(4, size=200)] * draw.choice([-1, 1], size=(200, 1))
+    rows = [(n, each.tolist(), 0) for n, each in enumerate(axes + draw.normal(size=axes.shape) * 0.018)]
+    assert bag(group_near_vectors(documents(spark, rows, COLUMNS), join)) == brute_force(rows)
+
+
 def test_odd_vectors_repeated_rows_and_empty_tables(spark):
     vectors, ones = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0]], [1.0, 1.0]
     rows = [(n, vector, 1) for n, vector in enumerate(vectors * 2)]

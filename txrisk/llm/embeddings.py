@@ -2,8 +2,9 @@
 
 Unit vectors with a cosine of at least t lie within a squared distance of 2 - 2t. A rotation keeps
 that distance, and if the coordinates are cut into m equal blocks, one block holds at most 1/m of
-it. So a range join in each low-dimensional block finds every link. Its candidates are verified
-on the original vectors, and a pair counts only in the first block that finds it.
+it. So a range join in each low-dimensional block finds every link, and a pair counts only in the
+first block that finds it. The joins run on codes of one byte a coordinate. Only vectors that have
+a candidate are then fetched, to verify the candidates exactly.
 """
 
 import math
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,13 +25,17 @@ from txrisk.session import checkpoint, parallelism, ship_by_value
 
 ship_by_value(__name__)
 
-# Rotated coordinates are rounded to whole multiples of 1/_SCALE, so that all tasks agree on block distances.
-_SCALE = 2**14
+# Rotated coordinates are rounded to this many steps per standard deviation, so that all tasks agree on
+# distances. Clipping the rare ones that do not fit a byte only brings vectors closer, and loses no link.
+_STEPS = 32
 _MAX_AXES = 8
 _AXIS_BITS = 7
 _ROWS_AT_ONCE = 256
 _VECTORS_AT_ONCE = 2048
+_BROADCAST_BYTES = 16 * 2**20
+_ROW_OVERHEAD_BYTES = 96
 
+_CELL = ["label", "dims", "block", "cell"]
 _LOCATION = "code binary, cells array<struct<block: int, cell: long, home: boolean>>"
 
 
@@ -41,23 +46,50 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Between all rows of two matrices of codes. Whole numbers of this size are exact in double precision."""
+    left, right = left.astype(np.float64), right.astype(np.float64)
+    distances = (-2 * left) @ right.T
+    distances += (left**2).sum(axis=1)[:, None]
+    distances += (right**2).sum(axis=1)
+    return distances
+
+
+def _without_empty(a: np.ndarray, b: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    has_a, has_b = found.any(axis=1), found.any(axis=0)
+    return a[has_a], b[has_b], found[has_a][:, has_b]
+
+
+def _neighbourhoods(points: np.ndarray, a: np.ndarray, b: np.ndarray, radius: int) -> Iterator[tuple]:
+    """Halve the rows ``a`` of ``points`` into small boxes, each with the rows of ``b`` within ``radius`` of it."""
+    inside, others = points[a], points[b]
+    gaps = others - others.clip(inside.min(axis=0), inside.max(axis=0))
+    b = b[(gaps**2).sum(axis=1) <= radius**2]
+    if len(a) <= _ROWS_AT_ONCE:
+        yield a, b
+    elif len(b):
+        for half in np.array_split(a[np.argsort(inside[:, inside.var(axis=0).argmax()])], 2):
+            yield from _neighbourhoods(points, half, b, radius)
+
+
 @dataclass(frozen=True)
 class SubspaceJoin:
     """The join's settings. Only ``threshold`` affects the result; the others divide the work.
 
-    A vector is shuffled at least once per block, so give long vectors larger ``block_dims``. The grid
-    aims at ``cell_size`` vectors a cell. A task compares at most two tiles of about ``tile_size``.
+    A code is shuffled at least once per block, so give long vectors larger ``block_dims``. The grid aims
+    at ``cell_size`` vectors a cell. Large cells copy fewer codes over their borders and cost no more
+    comparisons, as a task divides them further. It holds at most two tiles of about ``tile_size``.
     """
 
     threshold: float = 0.98
     block_dims: int = 8
-    cell_size: int = 2048
-    tile_size: int = 8192
+    cell_size: int = 32_768
+    tile_size: int = 65_536
     seed: int = 0
 
-    def _radius(self, n_blocks: int) -> int:
-        """One block's share of the distance in rounded units, widened by all that rounding can add."""
-        return math.ceil(_SCALE * math.sqrt((2 - 2 * self.threshold) / n_blocks) + math.sqrt(self.block_dims)) + 1
+    def _radius(self, n_coordinates: int) -> int:
+        """The share of the distance that falls to so many coordinates, in steps, plus all that rounding can add."""
+        return math.floor(math.sqrt(n_coordinates) * (_STEPS * math.sqrt(2 - 2 * self.threshold) + 1)) + 1
 
     def _rotation(self, dims: int) -> np.ndarray:
         """Maps into whole blocks, and spreads any structure of the vectors evenly over them."""
@@ -71,12 +103,10 @@ class SubspaceJoin:
         the vector's group needs, but its cells are wider than twice the radius.
         """
         n_vectors, n_blocks, _ = codes.shape
-        radius, max_axes = self._radius(n_blocks), min(_MAX_AXES, self.block_dims)
+        radius, max_axes = self._radius(self.block_dims), min(_MAX_AXES, self.block_dims)
         n_cells = np.maximum(1, np.repeat(group_sizes, n_blocks)[:, None] / self.cell_size)
         n_axes = np.minimum(np.ceil(np.log2(n_cells)), max_axes)
-        extent = 4 * _SCALE / math.sqrt(codes[0].size)
-        narrowest = max(2 * radius + 1, _SCALE // (2 ** (_AXIS_BITS - 1) - 4))
-        width = np.maximum(narrowest, extent / n_cells ** (1 / np.maximum(n_axes, 1))).astype(np.int64)
+        width = np.maximum(2 * radius + 1, 4 * _STEPS / n_cells ** (1 / np.maximum(n_axes, 1))).astype(np.int64)
 
         is_used, unit = np.arange(max_axes) < n_axes, 2 ** (_AXIS_BITS * np.arange(max_axes))
         index, inside = np.divmod(codes.reshape(-1, self.block_dims)[:, :max_axes], width)
@@ -98,40 +128,57 @@ class SubspaceJoin:
         return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(cells, ["block", "cell", "home"]))
 
     def locate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add each vector's rotated ``code`` and its ``cells``."""
+        """Replace each ``vector`` by its rotated ``code`` and its ``cells``."""
         for batch in batches:
             for dims in pc.unique(batch["dims"]).to_pylist():
                 alike, rotation = batch.filter(pc.equal(batch["dims"], dims)), self._rotation(dims)
                 for start in range(0, len(alike), _VECTORS_AT_ONCE):
                     rows = alike.slice(start, _VECTORS_AT_ONCE)
-                    codes = np.rint(_unit_rows(rows["vector"]) @ rotation * _SCALE).astype(np.int16)
+                    rotated = _unit_rows(rows["vector"]) @ rotation * (_STEPS * math.sqrt(rotation.shape[1]))
+                    codes = np.rint(rotated).clip(-127, 127).astype(np.int8)
                     cells = self._cells(codes.reshape(len(rows), -1, self.block_dims), rows["count"].to_numpy())
                     packed = binary_values(codes.ravel(), np.arange(len(rows) + 1) * codes.shape[1])
-                    yield rows.append_column("code", packed).append_column("cells", cells)
+                    yield rows.drop_columns("vector").append_column("code", packed).append_column("cells", cells)
 
-    def verify(self, tiles: pa.Table) -> pa.Table:
-        """For one or two tiles of a cell: each linked ``node`` with its ``degree`` there and a ``root`` it reaches."""
-        rows = tiles.sort_by("part").combine_chunks().to_batches()[0]
+    def _candidates(self, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The range join of one or two tiles of a cell, as rows, other rows and a mask of their candidate pairs."""
         block, parts = rows["block"][0].as_py(), rows["part"].to_numpy()
-        home, copies = rows["home"].to_numpy(zero_copy_only=False), rows["copies"].to_numpy()
-        unit = _unit_rows(rows["vector"])
-        codes = value_bytes(rows["code"])[0].view(np.int16).reshape(len(rows), -1, self.block_dims).astype(np.float64)
-        norms, budget = (codes**2).sum(axis=2), self._radius(codes.shape[1]) ** 2
+        home = rows["home"].to_numpy(zero_copy_only=False)
+        whole = value_bytes(rows["code"])[0].view(np.int8).reshape(len(rows), -1)
+        codes, radius = whole.reshape(len(rows), -1, self.block_dims), self._radius(self.block_dims)
+        left, right = (np.flatnonzero(parts == rows[side][0].as_py()) for side in ("low", "high"))
+        if not len(left):
+            return
+        # Rows are numbered as their turn comes and meet only later ones, so no pair is seen twice.
+        turn, n_seen = np.full(len(rows), len(rows)), 0
+        for box, near in _neighbourhoods(codes[:, block].astype(np.int32), left, right, radius):
+            turn[box] = np.arange(n_seen, n_seen + len(box))
+            near, n_seen = near[turn[near] > n_seen], n_seen + len(box)
+            for start in range(0, len(near), _VECTORS_AT_ONCE):
+                a, b = box, near[start : start + _VECTORS_AT_ONCE]
+                found = _squared_distances(codes[a, block], codes[b, block]) <= radius**2
+                found &= (turn[a, None] < turn[b]) & (home[a, None] | home[b])
+                for earlier in range(block):
+                    a, b, found = _without_empty(a, b, found)
+                    found &= _squared_distances(codes[a, earlier], codes[b, earlier]) > radius**2
+                a, b, found = _without_empty(a, b, found)
+                found &= _squared_distances(whole[a], whole[b]) <= self._radius(whole.shape[1]) ** 2
+                if found.any():
+                    yield _without_empty(a, b, found)
 
-        def in_range(a: np.ndarray, b: np.ndarray, number: int) -> np.ndarray:
-            return (2 * codes[a, number]) @ codes[b, number].T - norms[b, number] >= norms[a, number, None] - budget
+    def screen(self, tiles: pa.Table) -> pa.Table:
+        """The rows of one or two tiles that have a candidate there."""
+        has_candidate = np.zeros(len(tiles), bool)
+        for a, b, _ in self._candidates(tiles.combine_chunks().to_batches()[0]):
+            has_candidate[a] = has_candidate[b] = True
+        return tiles.filter(has_candidate)
 
-        left, right = (np.flatnonzero(parts == rows[side][0].as_py()) for side in ("low", "high"))
+    def verify(self, tiles: pa.Table) -> pa.Table:
+        """For screened tiles with vectors: each linked ``node`` with its ``degree`` there and a ``root`` it reaches."""
+        rows = tiles.combine_chunks().to_batches()[0]
+        unit, copies = _unit_rows(rows["vector"]), rows["copies"].to_numpy()
         degree, forest = np.zeros(len(rows), np.int64), Forest(len(rows))
-        for start in range(0, len(left), _ROWS_AT_ONCE):
-            a = left[start : start + _ROWS_AT_ONCE]
-            b = right[right > a[0]]
-            found = in_range(a, b, block) & (a[:, None] < b) & (home[a, None] | home[b])
-            has_a, has_b = found.any(axis=1), found.any(axis=0)
-            a, b, found = a[has_a], b[has_b], found[has_a][:, has_b]
-            for earlier in range(block):
-                if found.any():
-                    found &= ~in_range(a, b, earlier)
+        for a, b, found in self._candidates(rows):
             found &= unit[a] @ unit[b].T >= self.threshold
             degree[a] += found @ copies[b]
             degree[b] += copies[a] @ found
@@ -147,20 +194,32 @@ def _attach_counts(rows: DataFrame, keys: list[str], limit: int) -> DataFrame:
     return sized_lookup(rows, crowded, crowded.count(), keys, ["node"]).fillna({"count": 1})
 
 
-def _linked_nodes(nodes: DataFrame, join: SubspaceJoin) -> DataFrame:
+def _by_tiles(rows: DataFrame) -> GroupedData:
+    return rows.repartition(parallelism(rows.sparkSession), *_CELL, "low", "high").groupBy(*_CELL, "low", "high")
+
+
+def _screened_nodes(nodes: DataFrame, join: SubspaceJoin) -> DataFrame:
     """Run the range joins. A crowded cell is cut into tiles, and each pair of its tiles is a group of its own."""
-    sized = _attach_counts(nodes.drop("first_id"), ["label", "dims"], join.cell_size)
-    located = checkpoint(sized.mapInArrow(join.locate, StructType([*sized.schema, *StructType.fromDDL(_LOCATION)])))
-    cell = ["label", "dims", "block", "cell"]
-    placed = located.select("label", "dims", "node", "copies", "vector", "code", F.inline_outer("cells"))
-    placed = _attach_counts(placed, cell, join.tile_size)
+    sized = _attach_counts(nodes.select("label", "dims", "node", "vector"), ["label", "dims"], join.cell_size)
+    schema = StructType([*sized.drop("vector").schema, *StructType.fromDDL(_LOCATION)])
+    located = checkpoint(sized.mapInArrow(join.locate, schema))
+    placed = located.select("label", "dims", "node", "code", F.inline_outer("cells"))
+    placed = _attach_counts(placed, _CELL, join.tile_size)
     n_parts = F.ceil(F.col("count") / join.tile_size)
     partners = F.explode(F.sequence(F.lit(0), n_parts - 1))
     paired = placed.withColumn("part", F.pmod(F.xxhash64("node"), n_parts)).withColumn("partner", partners)
     paired = paired.withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
-    paired = paired.drop("count", "partner").repartition(parallelism(nodes.sparkSession), *cell, "low", "high")
-    groups = paired.groupBy(*cell, "low", "high")
-    return groups.applyInArrow(lambda tiles: join.verify(tiles), "node string, degree long, root string")
+    paired = paired.drop("count", "partner")
+    return _by_tiles(paired).applyInArrow(lambda tiles: join.screen(tiles), paired.schema)
+
+
+def _linked_nodes(nodes: DataFrame, join: SubspaceJoin) -> DataFrame:
+    """Bring each vector to the groups in which it has a candidate, and verify those."""
+    screened = checkpoint(_screened_nodes(nodes, join))
+    code_bytes = F.sum(F.length("code") + _ROW_OVERHEAD_BYTES)
+    is_small = (screened.agg(code_bytes).first()[0] or 0) <= _BROADCAST_BYTES
+    fetched = nodes.select("node", "copies", "vector").join(F.broadcast(screened) if is_small else screened, "node")
+    return _by_tiles(fetched).applyInArrow(lambda tiles: join.verify(tiles), "node long, degree long, root long")
 
 
 def _is_comparable(vector: Column) -> Column:
@@ -181,20 +240,20 @@ def group_near_vectors(embeddings: DataFrame, join: SubspaceJoin = SubspaceJoin(
     """
     vector = F.col("embedding")
     digest = F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(half), "label", vector)) for half in range(2)))
-    node = F.when(_is_comparable(vector), digest).alias("node")
-    rows = embeddings.select("vec_id", "label", vector.alias("vector"), node)
-    distinct = rows.dropna(subset="node").groupBy("node", "label", "vector")
+    digest = F.when(_is_comparable(vector), digest).alias("digest")
+    rows = embeddings.select("vec_id", "label", vector.alias("vector"), digest)
+    distinct = rows.dropna(subset="digest").groupBy("digest", "label", "vector")
     distinct = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
-    nodes = checkpoint(distinct.withColumn("dims", F.size("vector")))
+    nodes = checkpoint(distinct.withColumns({"dims": F.size("vector"), "node": F.monotonically_increasing_id()}))
 
     linked = checkpoint(_linked_nodes(nodes, join))
     degrees = linked.groupBy("node").agg(F.sum("degree").alias("degree"))
     n_links = (F.col("copies") - 1 + F.coalesce("degree", F.lit(0))).alias("n_links")
     links = linked.where(F.col("node") != F.col("root")).selectExpr("node AS a", "root AS b")
-    labelled = with_component_id(nodes.select("node", "copies", "first_id"), links).join(degrees, "node", "left")
+    labelled = with_component_id(nodes.select("node", "digest", "copies", "first_id"), links)
+    labelled = labelled.join(degrees, "node", "left").select("digest", n_links, "component_id")
 
-    members = checkpoint(rows.select("vec_id", "node"))
-    found = lookup(members, labelled.select("node", n_links, "component_id"), ["node"], ["vec_id"])
+    found = lookup(checkpoint(rows.select("vec_id", "digest")), labelled, ["digest"], ["vec_id"])
     component = F.coalesce("component_id", "vec_id")
     return found.select(
         "vec_id",
