@@ -69,6 +69,7 @@ def test_coordinates_too_large_for_a_code_lose_no_link(spark, monkeypatch):
 def test_odd_vectors_repeated_rows_and_empty_tables(spark):
     vectors, ones = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0]], [1.0, 1.0]
     rows = [(n, vector, 1) for n, vector in enumerate(vectors * 2)]
+    rows += [(14, [-math.inf, 1.0], 1), (15, [-math.inf, 1.0], 1), (16, [-1.0, 0.0], 1), (17, [-1.0, -0.0], 1)]
     rows += [(20, ones, None), (21, ones, None), (22, ones, 1), (22, ones, 1), (23, ones, 2), (26, [*ones, 0.0], 1)]
     rows += [(None, [1e300, 1e300], 1), (24, [1e-300, 1.1e-300], 1), (25, [-1.0, -1.0], 1), (None, None, None)]
     assert bag(group_near_vectors(with_clashing_columns(documents(spark, rows, COLUMNS)))) == brute_force(rows)

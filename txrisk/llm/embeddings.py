@@ -223,8 +223,9 @@ def _linked_nodes(nodes: DataFrame, join: SubspaceJoin) -> DataFrame:
 
 
 def _is_comparable(vector: Column) -> Column:
-    is_finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
-    return F.col("label").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0)
+    """Stated without lambdas, which Spark interprets. NaN sorts above infinity, and a null makes the search null."""
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    return F.col("label").isNotNull() & ~F.array_contains(vector, math.inf) & (largest > 0) & (largest < math.inf)
 
 
 def group_near_vectors(embeddings: DataFrame, join: SubspaceJoin = SubspaceJoin()) -> DataFrame:
@@ -242,8 +243,10 @@ def group_near_vectors(embeddings: DataFrame, join: SubspaceJoin = SubspaceJoin(
     digest = F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(half), "label", vector)) for half in range(2)))
     digest = F.when(_is_comparable(vector), digest).alias("digest")
     rows = embeddings.select("vec_id", "label", vector.alias("vector"), digest)
-    distinct = rows.dropna(subset="digest").groupBy("digest", "label", "vector")
-    distinct = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+    distinct = rows.dropna(subset="digest").groupBy("digest", "label")
+    distinct = distinct.agg(
+        F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
+    )
     nodes = checkpoint(distinct.withColumns({"dims": F.size("vector"), "node": F.monotonically_increasing_id()}))
 
     linked = checkpoint(_linked_nodes(nodes, join))
