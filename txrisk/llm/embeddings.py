@@ -188,10 +188,12 @@ class SubspaceJoin:
         return linked.filter(degree > 0)
 
 
-def _attach_counts(rows: DataFrame, keys: list[str], limit: int) -> DataFrame:
-    """Add the ``count`` of rows with the same keys where it exceeds ``limit``, and else 1."""
+def _attach_counts(rows: DataFrame, keys: list[str], limit: int) -> tuple[DataFrame, bool]:
+    """Add the ``count`` of rows with the same keys where it exceeds ``limit``, and else 1. Tell if any does."""
     crowded = checkpoint(rows.groupBy(*keys).count().where(F.col("count") > limit))
-    return sized_lookup(rows, crowded, crowded.count(), keys, ["node"]).fillna({"count": 1})
+    if not (n_crowded := crowded.count()):
+        return rows.withColumn("count", F.lit(1).cast("long")), False
+    return sized_lookup(rows, crowded, n_crowded, keys, ["node"]).fillna({"count": 1}), True
 
 
 def _by_tiles(rows: DataFrame) -> GroupedData:
@@ -200,11 +202,16 @@ def _by_tiles(rows: DataFrame) -> GroupedData:
 
 def _screened_nodes(nodes: DataFrame, join: SubspaceJoin) -> DataFrame:
     """Run the range joins. A crowded cell is cut into tiles, and each pair of its tiles is a group of its own."""
-    sized = _attach_counts(nodes.select("label", "dims", "node", "vector"), ["label", "dims"], join.cell_size)
+    vectors = nodes.select("label", "dims", "node", "vector")
+    sized, has_large_group = _attach_counts(vectors, ["label", "dims"], min(join.cell_size, join.tile_size))
     schema = StructType([*sized.drop("vector").schema, *StructType.fromDDL(_LOCATION)])
-    located = checkpoint(sized.mapInArrow(join.locate, schema))
-    placed = located.select("label", "dims", "node", "code", F.inline_outer("cells"))
-    placed = _attach_counts(placed, _CELL, join.tile_size)
+    located = sized.mapInArrow(join.locate, schema)
+    # A cell is no larger than its group, so cells need counting only where a group is large.
+    placed = (checkpoint(located) if has_large_group else located).select(
+        "label", "dims", "node", "code", "count", F.inline_outer("cells")
+    )
+    if has_large_group:
+        placed, _ = _attach_counts(placed.drop("count"), _CELL, join.tile_size)
     n_parts = F.ceil(F.col("count") / join.tile_size)
     partners = F.explode(F.sequence(F.lit(0), n_parts - 1))
     paired = placed.withColumn("part", F.pmod(F.xxhash64("node"), n_parts)).withColumn("partner", partners)
