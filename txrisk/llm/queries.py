@@ -1,11 +1,11 @@
 """The corpus operators with production settings, each a function of ``(spark, data_dir)``.
 
 ``data_dir`` holds the Parquet tables ``documents`` (doc_id, text, lang), ``embeddings`` (vec_id,
-embedding, label), ``pages`` (page_id, url) and ``benchmark`` (item_id, text). Queries that write
-do so in a new folder inside ``spark.checkpoint.dir``.
+embedding, label), ``pages`` (page_id, url), ``benchmark`` (item_id, text) and ``labels`` (doc_id,
+quality). Queries that write do so in a new folder inside ``spark.checkpoint.dir``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.llm.decontamination import find_overlaps
@@ -13,6 +13,7 @@ from txrisk.llm.embeddings import group_near_vectors
 from txrisk.llm.language import LanguageModel, identify_languages
 from txrisk.llm.line_dedup import remove_repeated_lines
 from txrisk.llm.packing import cut_into_pieces, pack_pieces
+from txrisk.llm.quality import QualityModel, attach_labels, measure_documents
 from txrisk.llm.sharding import assign_shards, shard_of
 from txrisk.llm.simhash import group_near_copies
 from txrisk.llm.token_counts import count_tokens
@@ -27,6 +28,7 @@ END_OF_TEXT = 50_256
 CONTEXT_TOKENS = 2048
 SHORT_CONTEXT_TOKENS = 512
 N_SHARDS = 8
+MIN_QUALITY = 0.3
 
 # The crawl's policy, as verdict, host and path.
 URL_RULES = (
@@ -43,6 +45,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _is_held_out(one_in: int, remainder: int) -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % one_in == remainder, F.lit(False))
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Where each piece of ``docs`` goes, with a checksum in place of its ids."""
     pieces = cut_into_pieces(docs, Tokenizer.load(docs.sparkSession, VOCABULARY), CONTEXT_TOKENS)
@@ -57,8 +63,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language and the language spans of every document. A third are held out of training, to judge it by."""
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
-    docs = read_corpus_table(spark, data_dir).select("doc_id", held_out.alias("held_out"), "text", "lang")
+    docs = read_corpus_table(spark, data_dir).select("doc_id", _is_held_out(3, 1).alias("held_out"), "text", "lang")
     model = LanguageModel.fit(docs.where(~F.col("held_out")))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "spans")
 
@@ -123,3 +128,11 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is of good quality. The labels of a fifth are held out, to judge it by."""
+    measured, held_out = measure_documents(read_corpus_table(spark, data_dir)), _is_held_out(5, 0)
+    model = QualityModel.fit(attach_labels(measured, read_corpus_table(spark, data_dir, "labels").where(~held_out)))
+    scored = measured.select("doc_id", held_out.alias("held_out"), model.score(F.col("statistics")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
