@@ -49,7 +49,9 @@ def test_odd_rows_clashing_columns_and_empty_tables(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
 
 
-def test_a_text_is_not_carried_along_with_each_of_its_windows(spark):
+def test_a_text_is_not_carried_along_with_each_of_its_windows(spark, monkeypatch):
+    # A checkpoint would hide the windows from the plan.
+    monkeypatch.setattr("txrisk.llm.corpus.checkpoint", lambda rows: rows)
     plan = remove_repeated_lines(documents(spark, []))._jdf.queryExecution().executedPlan().toString()
     (carried,) = re.findall(r"Generate posexplode\(.*?\), \[([^\]]*)\], false", plan, re.DOTALL)
     assert "text#" not in carried

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_DOCUMENTS, bag, documents, prose, with_clashing_columns
-from txrisk.llm import queries
+from txrisk.llm import queries, token_counts
 from txrisk.llm import tokenizer as tokenizer_module
 from txrisk.llm.corpus import slices, valid_text
 from txrisk.llm.token_counts import count_tokens
@@ -64,6 +64,15 @@ def test_counts_equal_the_library_and_a_second_run_encodes_only_new_texts(spark,
     assert count_entries(spark, tmp_path) == n_entries + 1
 
 
+def test_no_text_is_shuffled_whether_nearly_all_are_new_or_only_one(spark, tokenizer, monkeypatch, tmp_path):
+    encode, seen = token_counts._encode_misses, []
+    monkeypatch.setattr(token_counts, "_encode_misses", lambda rows, model: seen.append(rows) or encode(rows, model))
+    for n_docs in (50, 51):
+        count_tokens(documents(spark, [(n, prose(n // 2, 5)) for n in range(1, n_docs)]), tokenizer, str(tmp_path))
+    assert [misses.count() for misses in seen] == [25, 1]
+    assert not any("hashpartitioning" in misses._jdf.queryExecution().executedPlan().toString() for misses in seen)
+
+
 def test_tokenizers_share_a_cache_without_mixing_their_counts(spark, tmp_path):
     folder, rows = Path(os.environ["TOKENIZER_DIR"]), ODD_DOCUMENTS[:6]
     pieces = sentencepiece.SentencePieceProcessor(model_file=str(folder / "piece_bpe_32k.model"))

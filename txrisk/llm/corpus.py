@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -9,24 +10,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.operators.frames import let, unused_name
-from txrisk.session import ship_by_value
+from txrisk.operators.skew import weigh
+from txrisk.session import checkpoint, ship_by_value
 
 ship_by_value(__name__)
 
+BROADCAST_BYTES = 32 * 2**20
+MAX_BLOOM_WORDS = 2**21
+
+# With three of a word's 64 bits per key, up to one other document in twenty passes the filter too.
+_KEYS_PER_WORD = 8
+_BITS_PER_KEY = 3
+
 
 def document_key() -> Column:
     """Tells documents apart even where ``doc_id`` is null or repeats. Only equal id and text share a key."""
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def _bloom_word_and_mask(key: Column, n_words: int) -> tuple[Column, Column]:
+    digest, one = F.xxhash64(key), F.lit(1).cast("long")
+    places = (F.shiftright(digest, 58 - 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    mask = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
+    return F.pmod(digest, F.lit(n_words)), mask
+
+
+def _split_by_bloom_filter(docs: DataFrame, table: DataFrame, n_words: int) -> tuple[DataFrame, DataFrame]:
+    """The documents whose key may be in ``table``, and those whose key surely is not."""
+    word, mask = _bloom_word_and_mask(F.col("key"), n_words)
+    number, bits = unused_name(docs, "word"), unused_name(docs, "bits")
+    bloom = checkpoint(table.groupBy(word.alias(number)).agg(F.bit_or(mask).alias(bits)))
+    word, mask = _bloom_word_and_mask(document_key(), n_words)
+    may_be_in = (F.col(number) == word) & (F.col(bits).bitwiseAND(mask) == mask)
+    return docs.join(F.broadcast(bloom), may_be_in, "semi"), docs.join(F.broadcast(bloom), may_be_in, "anti")
+
+
 def join_documents(docs: DataFrame, table: DataFrame, how: str) -> DataFrame:
-    """Join ``docs`` to a narrow ``table`` with one row per ``key``, a :func:`document_key`.
+    """A ``left``, ``semi`` or ``anti`` join of ``docs`` to a narrow ``table`` by ``key``, a :func:`document_key`.
 
-    Hashing the narrow side lets the texts stream through the join without being sorted or spilled.
+    Texts that the table does not touch should not be shuffled. So it is stored and weighed, and a small one is
+    broadcast. Of a larger one only a Bloom filter is, and the texts that pass it are shuffled. Only if even
+    that filter would be too large are all. They then stream through a hash join, without being sorted or spilled.
     """
-    key = unused_name(docs, "key")
-    hashed = table.withColumnRenamed("key", key).hint("shuffle_hash")
-    return docs.join(hashed, document_key() == F.col(key), how).drop(key)
+    table, key = checkpoint(table), unused_name(docs, "key")
+    (n_keys, n_bytes), renamed = weigh(table), table.withColumnRenamed("key", key)
+
+    def joined(rows: DataFrame, strategy: str) -> DataFrame:
+        return rows.join(renamed.hint(strategy), document_key() == F.col(key), how).drop(key)
+
+    if n_bytes <= BROADCAST_BYTES:
+        return joined(docs, "broadcast")
+    if n_keys > _KEYS_PER_WORD * MAX_BLOOM_WORDS:
+        return joined(docs, "shuffle_hash")
+    suspects, untouched = _split_by_bloom_filter(docs, table, min(n_keys, MAX_BLOOM_WORDS))
+    touched = joined(suspects, "shuffle_hash")
+    return touched if how == "semi" else touched.unionByName(untouched, allowMissingColumns=True)
 
 
 def lower_ascii(text: Column) -> Column:

@@ -17,38 +17,43 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(_BLANK))
 
 
-def _window_hashes(width: int) -> Column:
-    """128 bits for each run of ``width`` lines that are not blank. With 64, a large corpus would have collisions."""
+def _digest(value: Column) -> Column:
+    """128 bits. With 64, a large corpus would have collisions."""
+    return F.struct(F.xxhash64(value).alias("high"), F.xxhash64(F.lit(1), value).alias("low"))
+
 
-    def digest(line: Column) -> Column:
-        return F.struct(F.xxhash64(line).alias("high"), F.xxhash64(F.lit(1), line).alias("low"))
+def _window_hashes(width: int) -> Column:
+    """A digest of each run of ``width`` lines that are not blank."""
 
     def chain(a: Column, b: Column) -> Column:
         return F.struct(*(F.xxhash64(a[half], b[half]).alias(half) for half in ("high", "low")))
 
     lines = F.filter(F.transform(_lines(), _trimmed), lambda line: line != "")
-    return sliding(F.transform(lines, digest), width, chain)
+    return sliding(F.transform(lines, _digest), width, chain)
 
 
 def _first_occurrences(docs: DataFrame, width: int) -> DataFrame:
-    """For each document ``key``, the numbers of the ``windows`` that occur there for the first time.
+    """For the ``key`` of each document that repeats any window, the numbers of its ``windows`` that repeat none.
 
     Tasks reduce their own windows before the shuffle and nothing is joined on a window, so one that
     is in every document costs no more than a rare one.
     """
     # Beside the generator, the key would be computed from the whole text again for every window.
-    keyed = docs.select(document_key().alias("key"), "text")
-    windows = keyed.select("key", F.posexplode(_window_hashes(width)).alias("index", "hash"))
-    place = F.struct("key", (F.col("index") + 1).alias("window"))
-    firsts = windows.groupBy("hash.high", "hash.low").agg(F.min(place).alias("place")).select("place.*")
-    return firsts.groupBy("key").agg(F.collect_list("window").alias("windows"))
+    keyed = docs.select(document_key().alias("key"), "text").select("key", once(_window_hashes(width)).alias("hashes"))
+    # Window 0 is the document's own and always comes first, so even a document of nothing but repeats is listed.
+    hashes = F.concat(F.array(_digest(F.col("key"))), "hashes")
+    windows = keyed.select("key", F.size("hashes").alias("n_windows"), F.posexplode(hashes).alias("window", "hash"))
+    place = F.min(F.struct("key", "window", "n_windows")).alias("place")
+    firsts = windows.groupBy("hash.high", "hash.low").agg(place).select("place.*")
+    listed = firsts.groupBy("key", "n_windows").agg(F.collect_list("window").alias("windows"))
+    return listed.where(F.size("windows") <= F.col("n_windows")).drop("n_windows")
 
 
 def _without_later_windows(lines: Column, first_windows: Column, width: int) -> Column:
     numbers = F.sequence(F.lit(1), F.size(lines))
 
     def later_ranges(filled: Column) -> Column:
-        later = F.array_except(window_starts(filled, width), F.coalesce(first_windows, F.array()))
+        later = F.array_except(window_starts(filled, width), first_windows)
         return F.transform(later, lambda n: F.struct(filled[n - 1].alias("first"), filled[n + width - 2].alias("last")))
 
     def rewritten(removed: Column) -> Column:
@@ -69,7 +74,7 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     Windows overlap, skip blank lines and ignore white space around a line. Earlier means a smaller
     ``doc_id``, or further up in the same text. Blank lines inside a removed window go with it. The
     result adds ``n_removed`` and ``removed_spans``, the merged ``first`` to ``last`` line numbers
-    from 1, and keeps all rows and all other columns.
+    from 1, and keeps all rows and all other columns. A text of any length is processed whole, in one task.
 
     Null texts and texts with too few lines stay as they are. A null id sorts first, a hash of the
     text decides between equal ids, and rows with the same id and text get the same result. Columns
@@ -78,8 +83,9 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     windows, result = unused_name(docs, "windows"), unused_name(docs, "result")
     joined = join_documents(docs, _first_occurrences(docs, width).withColumnRenamed("windows", windows), "left")
     rewritten = let(_lines(), lambda lines: _without_later_windows(lines, F.col(windows), width))
-    cleaned = joined.withColumn(result, once(rewritten))
-    outputs = {name: F.col(result)[name] for name in ("text", "n_removed", "removed_spans")}
+    cleaned = joined.withColumn(result, once(F.when(F.col(windows).isNotNull(), rewritten)))
+    untouched = {"text": F.col("text"), "n_removed": F.lit(0), "removed_spans": F.array()}
+    outputs = {name: F.coalesce(F.col(result)[name], value) for name, value in untouched.items()}
     return cleaned.withColumns(outputs).drop(windows, result)
 
 

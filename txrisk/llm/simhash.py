@@ -124,7 +124,7 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 3,
 
     Null and blank texts have fingerprint zero and link like any other. Repeated rows repeat in the
     result, a null id is never a component's id unless it has no other, other columns are ignored,
-    and an empty table gives no rows.
+    and an empty table gives no rows. A text of any length is hashed whole.
     """
     grouped = _components(docs, shingle_words, radius, **sizing)
     return grouped.select("key.doc_id", F.col("node").alias("fingerprint"), "component_id")

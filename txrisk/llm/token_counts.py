@@ -47,7 +47,8 @@ def count_tokens(
 
     ``normalise`` must not return null. Its result is both digested and encoded, so the cache is
     right for any choice; the default changes no valid text. A null text counts as empty, ids may
-    be null or repeat, other columns are ignored, and an empty table adds nothing to the cache.
+    be null or repeat, other columns are ignored, and an empty table adds nothing to the cache. A text
+    of any length is encoded whole.
     """
     spark, folder = docs.sparkSession, f"{cache.rstrip('/')}/tokenizer={tokenizer.digest}"
     content = normalise(F.col("text"))
@@ -59,8 +60,11 @@ def count_tokens(
     known = checkpoint(distinct.join(_stored_counts(spark, folder), "digest", "left"))
     counts = known.dropna(subset="n_tokens").select("digest", "n_tokens", F.lit(True).alias("was_cached"))
     missing = known.where(F.col("n_tokens").isNull()).select("key")
-    if not missing.isEmpty():
-        misses = join_documents(docs.select("doc_id", "text"), missing, "semi").select(digest, content.alias("text"))
+    if n_missing := missing.count():
+        # Naming the fewer of the documents to encode and those to skip spares the texts a shuffle in either case.
+        skipped = digests.select("key").distinct().join(missing, "key", "anti")
+        selection = (missing, "semi") if 2 * n_missing <= digests.count() else (skipped, "anti")
+        misses = join_documents(docs.select("doc_id", "text"), *selection).select(digest, content.alias("text"))
         addition = f"{folder}/{uuid.uuid4().hex}"
         _encode_misses(misses, tokenizer).write.parquet(addition)
         counts = counts.unionByName(_stored_counts(spark, addition).withColumn("was_cached", F.lit(False)))
