@@ -1,6 +1,8 @@
+import random
+import re
 import zlib
 from collections import Counter
-from itertools import pairwise, product
+from itertools import combinations, groupby, pairwise, product
 
 import numpy as np
 import pytest
@@ -44,6 +46,39 @@ def test_mixed_texts_are_labelled_span_by_span(spark, model):
     assert [span.lang for span in with_loanword.spans] == ["aa"] and with_loanword.score > 0.99
 
 
+def plain_score(model: LanguageModel, word: str, lang: str) -> float:
+    """A word's score for a language, from its n-grams one by one."""
+    points, totals = [0, *map(ord, word.lower()), 0], Counter()
+    for name in ["aa", "bb"] if word.isascii() else ["cy"]:
+        number = model.languages.index(name)
+        weights = dict(zip(model.buckets[number].tolist(), model.weights[number].tolist()))
+        for start in range(len(points)):
+            digest = 1
+            for point in points[start : start + 4]:
+                digest = (digest ^ digest >> 15 ^ point) * 0x9E3779B1 % 2**32
+                totals[name] += weights.get(digest >> 15, 0)
+    return max(totals[lang] - max(totals.values()), -8) if lang in totals else -1e4
+
+
+def test_words_scores_and_spans_equal_trying_every_labelling(spark, model):
+    draw, penalty = random.Random(3), 2.5
+
+    def word() -> str:
+        letters = draw.choice([*ALPHABETS.values(), "ABCDEFGH"])
+        return prose(draw.randrange(10**6), 1, letters) + draw.choice([" ", ", ", "7", "", "😀"])
+
+    texts = ["".join(word() for _ in range(6)) for _ in range(25)]
+    for row in identify_languages(documents(spark, list(enumerate(texts))), model, penalty).collect():
+        words = list(re.finditer("[a-zA-Z]+|[а-я]+", row.text))
+        scores = [{lang: plain_score(model, found[0], lang) for lang in ALPHABETS} for found in words]
+        totals = {
+            labels: sum(map(dict.get, scores, labels)) - penalty * sum(a != b for a, b in pairwise(labels))
+            for labels in product(ALPHABETS, repeat=len(words))
+        }
+        runs = [list(run) for _, run in groupby(zip(max(totals, key=totals.get), words), lambda pair: pair[0])]
+        assert row.spans == [(run[0][1].start(), run[-1][1].end(), run[0][0]) for run in runs]
+
+
 def test_odd_texts_unknown_scripts_and_empty_tables(spark, model):
     assert model.languages == tuple(ALPHABETS)
     rows = [*ODD_DOCUMENTS, (30, "12 + 3 = 😀"), (31, "αβγ δεζ")]
@@ -57,17 +92,28 @@ def test_odd_texts_unknown_scripts_and_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).isEmpty()
 
 
-def test_a_model_without_labels_knows_nothing_and_too_many_labels_are_refused(spark):
+def test_a_model_without_labels_knows_nothing(spark):
     found = identify_languages(documents(spark, [(1, "words")]), LanguageModel.fit(documents(spark, [], LABELLED)))
     assert bag(found, "lang_pred", "score") == {("und", 0.0): 1}
-    with pytest.raises(ValueError, match="max_languages"):
-        LanguageModel.fit(documents(spark, [("a", "x"), ("b", "y")], LABELLED), max_languages=1)
+
+
+def test_three_hundred_languages_are_learned_within_the_weights_allowed(spark):
+    scripts = "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшщэюя"
+    subsets = [letters for script in scripts for letters in random.Random(0).sample(list(combinations(script, 6)), 150)]
+    alphabets = {f"l{n}": "".join(letters) for n, letters in enumerate(subsets)}
+    known, unseen = (
+        documents(spark, [(prose(seed, n_words, letters), lang) for lang, letters in alphabets.items()], LABELLED)
+        for seed, n_words in ((1, 600), (2, 60))
+    )
+    model = LanguageModel.fit(known, n_weights=2**17)
+    assert set(model.languages) == set(alphabets) and sum(map(len, model.weights)) < 1.1 * 2**17
+    assert bag(identify_languages(unseen, model), "lang", "lang_pred") == {(lang, lang): 1 for lang in alphabets}
 
 
 def test_a_frequent_language_is_learned_from_a_sample_and_a_rare_one_whole(spark):
     rows = [(prose(seed, 20), "aa") for seed in range(400)] + [(prose(0, 20, ALPHABETS["bb"]), "bb")]
     sampled, whole = (LanguageModel.fit(documents(spark, rows, LABELLED), size) for size in (40, 400))
-    assert sampled.languages == whole.languages and not np.array_equal(sampled.weights, whole.weights)
+    assert sampled.languages == whole.languages and not np.array_equal(sampled.weights[0], whole.weights[0])
     found = identify_languages(documents(spark, rows, LABELLED), sampled)
     assert bag(found, "lang", "lang_pred") == {("aa", "aa"): 400, ("bb", "bb"): 1}
 

@@ -4,18 +4,20 @@ A word's script narrows the candidate languages, and naive Bayes over its hashed
 scores them. Viterbi then finds the labelling of all words with the best total, less a penalty per switch.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.llm.corpus import binary_values, slices, valid_text, value_bytes
 from txrisk.operators.frames import once, unused_name
-from txrisk.session import ship_by_value
+from txrisk.operators.skew import sized_lookup
+from txrisk.session import checkpoint, ship_by_value
 
 ship_by_value(__name__)
 
@@ -56,6 +58,9 @@ _BACKGROUND_SHARE = 0.02
 # No single word weighs enough to pay for a switch, unless its script rules a language out.
 _WORD_FLOOR, _RULED_OUT = -8.0, -1e4
 _SLICE_BYTES = 3 * 2**20
+# A task hands over its counts when it holds those of this many languages, half a megabyte each.
+_LANGUAGES_AT_ONCE = 384
+_FEWEST_WEIGHTS = 256
 
 _PREDICTION = "struct<lang: string, score: double, spans: array<struct<start: long, end: long, lang: string>>>"
 
@@ -130,59 +135,80 @@ def viterbi(scores: np.ndarray, per_text: np.ndarray, penalty: float) -> np.ndar
     return path[place]
 
 
+def _count_cells(batches: Iterator[pa.RecordBatch], numbers: dict[str, int]) -> Iterator[pa.RecordBatch]:
+    """The count ``n`` of each ``cell``, an n-gram bucket or a script, for the number of each ``language``."""
+    alphabet, counts = _Alphabet(), defaultdict(lambda: np.zeros(_NO_GRAM + 1 + _N_SCRIPTS, np.uint32))
+
+    def handed_over() -> Iterator[pa.RecordBatch]:
+        while counts:
+            number, row = counts.popitem()
+            cells = np.flatnonzero(row)
+            yield pa.record_batch({"language": np.full(len(cells), number), "cell": cells, "n": row[cells].astype(int)})
+
+    for slice_no, batch in enumerate(slices(batches, 2 * _SLICE_BYTES), start=1):
+        for name in pc.unique(batch["lang"]).to_pylist():
+            words = _Words(batch["text"].filter(pc.equal(batch["lang"], name)), alphabet)
+            frequency = np.tile(np.bincount(words.entry)[words.owner], _ORDERS)
+            grams = np.bincount(np.concatenate(list(words.grams())), frequency, _NO_GRAM + 1)
+            letters = np.bincount(words.script, words.length, _N_SCRIPTS)
+            counts[numbers[name]] += np.append(grams, letters).astype(np.uint32)
+        # Handing over now and then also keeps the counts within their 32 bits.
+        if len(counts) > _LANGUAGES_AT_ONCE or slice_no % 64 == 0:
+            yield from handed_over()
+    yield from handed_over()
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each of the ``languages``: the log-likelihood of each n-gram bucket, and the scripts it is written in."""
+    """For each of the ``languages``: its n-gram ``buckets`` with their ``weights``, and the scripts it is written in.
+
+    A weight is the log-likelihood of a bucket relative to one that the language has never shown.
+    """
 
     languages: tuple[str, ...]
-    weights: np.ndarray
+    buckets: list[np.ndarray]
+    weights: list[np.ndarray]
     uses_script: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: DataFrame, sample_size: int = 50_000, max_languages: int = 128) -> "LanguageModel":
-        """Count n-grams in rows with a ``text`` and a ``lang``; a language without any letter is not learned.
+    def fit(cls, labelled: DataFrame, sample_size: int = 50_000, n_weights: int = 2**21) -> "LanguageModel":
+        """Count n-grams in rows with a ``text`` and a ``lang``, and learn every label that has any letter.
 
         A language with more than ``sample_size`` documents is learned from about that many, picked by a
-        hash of their texts. The model takes 0.5 MB per language, and more than ``max_languages`` are refused.
+        hash of their texts. The languages share ``n_weights`` weights of eight bytes equally, and each
+        spends its share, of at least 256, on its most frequent n-grams. Up to sixteen keep all theirs.
         """
         rows = labelled.select("lang", valid_text(F.col("text")).alias("text")).dropna(subset="lang")
-        sizes = dict(rows.groupBy("lang").count().take(max_languages + 1))
-        if len(sizes) > max_languages:
-            raise ValueError(f"There are more than {max_languages} labels; clean them or raise max_languages.")
-        names = sorted(sizes)
-        size = F.coalesce(*(F.when(F.col("lang") == name, n) for name, n in sizes.items()), F.lit(1))
-        rows = rows.where(F.pmod(F.xxhash64("text"), size) < sample_size)
-        shape = len(names), _NO_GRAM + 1 + _N_SCRIPTS
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            alphabet, counts = _Alphabet(), np.zeros(shape)
-            for batch in slices(batches, 2 * _SLICE_BYTES):
-                for name in pc.unique(batch["lang"]).to_pylist():
-                    texts, row = batch["text"].filter(pc.equal(batch["lang"], name)), names.index(name)
-                    words = _Words(texts, alphabet)
-                    frequency = np.bincount(words.entry)[words.owner]
-                    for buckets in words.grams():
-                        counts[row, : _NO_GRAM + 1] += np.bincount(buckets, frequency, _NO_GRAM + 1)
-                    counts[row, _NO_GRAM + 1 :] += np.bincount(words.script, words.length, _N_SCRIPTS)
-            cells = np.flatnonzero(counts)
-            yield pa.record_batch({"cell": cells, "n": counts.flat[cells].astype(np.int64)})
-
-        totals = rows.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.zeros(shape)
-        counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-        return cls._from_counts(names, counts[:, :_NO_GRAM], counts[:, _NO_GRAM + 1 :])
+        sizes = checkpoint(rows.groupBy("lang").count())
+        names = sorted(name for name, _ in sizes.collect())
+        numbers = {name: number for number, name in enumerate(names)}
+        rows = sized_lookup(rows, sizes, len(names), ["lang"], ["text"], "inner")
+        sample = rows.where(F.pmod(F.xxhash64("text"), F.col("count")) < sample_size).drop("count")
+        counts = sample.mapInArrow(lambda batches: _count_cells(batches, numbers), "language long, cell long, n long")
+
+        is_gram, language = F.col("cell") < _NO_GRAM, Window.partitionBy("language")
+        rank = F.row_number().over(language.orderBy(is_gram, F.desc("n"), "cell"))
+        counts = counts.where(F.col("cell") != _NO_GRAM).groupBy("language", "cell").agg(F.sum("n").alias("n"))
+        counts = counts.withColumns({"rank": rank, "n_grams": F.sum(F.when(is_gram, F.col("n"))).over(language)})
+        kept = counts.where(F.col("rank") <= _N_SCRIPTS + max(_FEWEST_WEIGHTS, n_weights // max(1, len(names))))
+        kept = kept.selectExpr("int(language)", "int(cell)", "n / n_grams AS share").toArrow()
+        ordered = kept.sort_by([("language", "ascending"), ("cell", "ascending")])
+        return cls._from_shares(names, *(column.to_numpy() for column in ordered.columns))
 
     @classmethod
-    def _from_counts(cls, names: list[str], grams: np.ndarray, letters: np.ndarray) -> "LanguageModel":
-        learned = np.flatnonzero(letters.any(axis=1))
+    def _from_shares(cls, names: list[str], rows: np.ndarray, cells: np.ndarray, shares: np.ndarray) -> "LanguageModel":
+        learned, rows = np.unique(rows, return_inverse=True)
         if not len(learned):
-            return cls((UNDETERMINED,), np.zeros((1, _NO_GRAM + 1), np.float32), np.zeros((1, _N_SCRIPTS), bool))
-        shares, letters = grams[learned] / grams[learned].sum(axis=1, keepdims=True), letters[learned]
+            return cls((UNDETERMINED,), [cells], [shares], np.zeros((1, _N_SCRIPTS), bool))
+        is_gram, letters = cells < _NO_GRAM, np.zeros((len(learned), _N_SCRIPTS))
+        letters[rows[~is_gram], cells[~is_gram] - _NO_GRAM - 1] = shares[~is_gram]
+        rows, cells, shares = rows[is_gram], cells[is_gram], shares[is_gram]
         # Smoothing towards the mean of all languages keeps unseen n-grams from favouring those with little text.
-        smoothed = shares + _BACKGROUND_SHARE * (shares.mean(axis=0) + 0.1 / _NO_GRAM)
-        weights = np.pad(np.log(smoothed) / _ORDERS, ((0, 0), (0, 1))).astype(np.float32)
+        unseen = _BACKGROUND_SHARE * (np.bincount(cells, shares, _NO_GRAM) / len(learned) + 0.1 / _NO_GRAM)
+        weights = (np.log1p(shares / unseen[cells]) / _ORDERS).astype(np.float32)
         uses_script = letters >= _MIN_SCRIPT_SHARE * letters.sum(axis=1, keepdims=True)
-        return cls(tuple(names[row] for row in learned), weights, uses_script)
+        starts = np.searchsorted(rows, np.arange(1, len(learned)))
+        return cls(tuple(names[n] for n in learned), np.split(cells, starts), np.split(weights, starts), uses_script)
 
     @property
     def is_blank(self) -> bool:
@@ -191,10 +217,13 @@ class LanguageModel:
 
     def _word_scores(self, words: _Words) -> np.ndarray:
         """Each language's score for each word, relative to the best. A script that no language uses says nothing."""
-        grams = list(words.grams())
-        totals = [np.bincount(words.owner, sum(row[each] for each in grams), words.n_entries) for row in self.weights]
-        is_candidate = self.uses_script[:, words.script]
-        scores = np.where(is_candidate, np.array(totals, np.float32)[:, words.entry], np.float32(-1e30))
+        grams, is_candidate = list(words.grams()), self.uses_script[:, words.script]
+        totals, row = np.zeros((len(self.languages), words.n_entries), np.float32), np.zeros(_NO_GRAM + 1, np.float32)
+        for number in np.flatnonzero(is_candidate.any(axis=1)):
+            row[self.buckets[number]] = self.weights[number]
+            totals[number] = np.bincount(words.owner, sum(row[each] for each in grams), words.n_entries)
+            row[self.buckets[number]] = 0
+        scores = np.where(is_candidate, totals[:, words.entry], np.float32(-1e30))
         scores = np.maximum(scores - scores.max(axis=0), _WORD_FLOOR)
         scores[~is_candidate & is_candidate.any(axis=0)] = _RULED_OUT
         return scores
@@ -234,7 +263,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 
     Null and texts without letters are ``und`` with score 0, as is everything under a model that
     learned nothing. Letters of a script that no language uses add nothing to the score. All rows
-    and other columns are kept, except that columns with the three added names are replaced.
+    and other columns are kept, except that columns with the three added names are replaced. A text
+    of any length is labelled whole, with memory for its words times the languages. No rows give no rows.
     """
     # Only the fields are broadcast, so that executors need not have this package.
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
