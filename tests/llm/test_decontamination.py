@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.samples import ODD_DOCUMENTS, bag, documents, prose, with_clashing_columns
-from txrisk.llm import queries
+from txrisk.llm import decontamination, queries
 from txrisk.llm.decontamination import drop_contaminated, find_overlaps
 
 ITEM_COLUMNS = "item_id long, text string"
@@ -55,6 +55,21 @@ def test_items_of_every_length_over_a_tiny_vocabulary_agree_with_brute_force(spa
     assert overlaps(spark, docs, items, **settings) == brute_force(docs, items)
 
 
+@pytest.mark.parametrize("settings", [{}, {"broadcast_bytes": 0}])
+def test_an_instruction_that_all_items_share_is_matched_once_per_occurrence(spark, monkeypatch, settings):
+    instruction, n_joined = prose(0, 32, "xyz"), []
+    items = [(n, f"{instruction} {prose(n, 2)}") for n in range(2000)]
+    docs = [(n, f"{prose(n, 50, 'klm')} {instruction} {prose(n, 50)}") for n in range(200)]
+
+    def counting(join):
+        return lambda *args: n_joined.append((rows := join(*args)).count()) or rows
+
+    for name in ("lookup", "weighed_lookup"):
+        monkeypatch.setattr(decontamination, name, counting(getattr(decontamination, name)))
+    assert overlaps(spark, docs, items, **settings) == brute_force(docs, items)
+    assert 0 < max(n_joined) < 32 * len(docs)
+
+
 def test_the_share_of_hit_words_decides_and_clean_rows_keep_their_columns(spark):
     leak = prose(0, 13, "xyz")
     docs = [(1, f"{prose(1, 247)} {leak}"), (2, f"{leak} {prose(2, 248)}"), (3, leak.rpartition(" ")[0]), (None, leak)]

@@ -21,7 +21,7 @@ from txrisk.llm.corpus import (
     window_starts,
 )
 from txrisk.operators.frames import as_rows, once
-from txrisk.operators.skew import lookup
+from txrisk.operators.skew import lookup, weighed_lookup
 from txrisk.session import checkpoint
 
 BROADCAST_BYTES = 32 * 2**20
@@ -59,6 +59,21 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return starts.select("item", length.alias("length"), passage.alias("passage")).distinct()
 
 
+def _distinct_passages(windows: DataFrame) -> DataFrame:
+    """One row per ``passage``, with a 128-bit digest of its items that passages of the same ``item_set`` share.
+
+    Items often share an instruction. With a row per item, each of its occurrences would be multiplied by them all.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(f"half_{half}") for half in range(2))
+    return windows.groupBy("passage", "length").agg(F.struct(*halves).alias("item_set"))
+
+
+def _items_of_sets(windows: DataFrame, passages: DataFrame) -> DataFrame:
+    """The ``items`` of each ``item_set``, taken from one of its passages."""
+    examples = passages.groupBy("item_set").agg(F.min("passage").alias("passage"))
+    return examples.join(windows, "passage").groupBy("item_set").agg(F.collect_list("item").alias("items"))
+
+
 def _bucket_and_bit(fingerprint: Column, n_bits: int) -> tuple[Column, Column]:
     """The low ``n_bits`` of a fingerprint, as one of 64 bits in a bucket. Taking minima skews the high bits."""
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), fingerprint.bitwiseAND(63).cast("int"))
@@ -108,31 +123,34 @@ def _overlaps(
     one_in: int = 20,
     fingerprint_bits: int = 26,
     broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
-    windows = checkpoint(_benchmark_windows(benchmark, window))
+) -> tuple[DataFrame, DataFrame]:
+    """The hits of each document with the ``item_sets`` that they come from, and the items of those sets."""
+    windows = _benchmark_windows(benchmark, window)
+    passages = checkpoint(_distinct_passages(windows))
     row_bytes = F.octet_length("passage") + _ROW_OVERHEAD_BYTES
-    lengths, n_bytes = windows.agg(F.collect_set("length"), F.sum(row_bytes)).first()
+    lengths, n_bytes = passages.agg(F.collect_set("length"), F.sum(row_bytes)).first()
     spans = {length: _span_for(length, window) for length in sorted(lengths) or [window]}
-    fingerprints = _benchmark_fingerprints(windows, spans, fingerprint_bits)
+    fingerprints = _benchmark_fingerprints(passages, spans, fingerprint_bits)
     candidates = _candidates(docs, fingerprints, spans, fingerprint_bits)
     if (n_bytes or 0) <= broadcast_bytes:
-        matches = candidates.join(F.broadcast(windows), "passage", "left")
+        matches = candidates.join(F.broadcast(passages), "passage", "left")
     else:
-        matches = lookup(checkpoint(candidates), windows, ["passage"], ["key"])
+        matches = lookup(checkpoint(candidates), passages, ["passage"], ["key"])
 
     end = F.col("start") + F.col("length") - 1
     hit = F.when(F.col("length").isNotNull(), F.struct(F.col("start").alias("first"), end.alias("last")))
-    gathered = F.collect_set(hit).alias("hits"), F.collect_set("item").alias("items")
+    gathered = F.collect_set(hit).alias("hits"), F.collect_set("item_set").alias("item_sets")
     found = matches.groupBy("key", "n_words").agg(*gathered)
     n_hit = F.size("covered").cast("long")
-    return found.withColumn("covered", once(covered_positions(F.col("hits")))).select(
+    judged = found.withColumn("covered", once(covered_positions(F.col("hits")))).select(
         "key",
         "n_words",
         n_hit.alias("n_hit"),
         merged_spans(F.col("covered")).alias("hit_spans"),
-        F.sort_array("items").alias("item_ids"),
+        "item_sets",
         ((n_hit > 0) & (one_in * n_hit >= F.col("n_words"))).alias("contaminated"),
     )
+    return judged, _items_of_sets(windows, passages)
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
@@ -148,11 +166,19 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, **settings: int) -> Dat
 
     Null has no words. Rows with the same id and text, null ids included, are one document. An item
     without an id hits words but is not listed, and a repeated id is listed once. Other columns are
-    ignored, and with an empty benchmark every document is clean.
+    ignored, a text of any length is searched whole, no documents give no rows, and with an empty
+    benchmark every document is clean.
     """
-    return _overlaps(docs, benchmark, **settings).select("key.doc_id", "*").drop("key")
+    judged, item_sets = map(checkpoint, _overlaps(docs, benchmark, **settings))
+    quoted = judged.select("key", F.explode("item_sets").alias("item_set"))
+    items = weighed_lookup(quoted, item_sets, ["item_set"], ["key"], "inner").select("key", F.explode("items"))
+    listed = items.groupBy("key").agg(F.sort_array(F.collect_set("col")).alias("item_ids"))
+    item_ids = F.coalesce("item_ids", F.array()).alias("item_ids")
+    columns = "key.doc_id", "n_words", "n_hit", "hit_spans", item_ids, "contaminated"
+    return judged.join(listed, "key", "left").select(*columns)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`find_overlaps` does not find contaminated."""
-    return join_documents(docs, _overlaps(docs, benchmark, **settings).where("contaminated").select("key"), "anti")
+    judged, _ = _overlaps(docs, benchmark, **settings)
+    return join_documents(docs, judged.where("contaminated").select("key"), "anti")
