@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.samples import bag, documents, smallest_reachable, with_clashing_columns
@@ -50,6 +51,14 @@ def test_links_near_the_threshold_agree_with_brute_force(spark, dims, join):
     assert bag(group_near_vectors(documents(spark, rows, COLUMNS), join)) == brute_force(rows, join.threshold)
 
 
+@pytest.mark.parametrize("dims", [65, 768])
+def test_long_vectors_lose_no_link_and_their_codes_weigh_about_twice_the_floats(spark, dims):
+    rows = clustered(dims, 0.98)
+    assert bag(group_near_vectors(documents(spark, rows, COLUMNS))) == brute_force(rows)
+    (located,) = SubspaceJoin().locate([pa.record_batch({"dims": [dims], "count": [1], "vector": [[1.0] * dims]})])
+    assert len(located["cells"][0]) * len(located["code"][0].as_py()) < 2.25 * 4 * dims
+
+
 def test_a_cell_that_a_task_divides_loses_no_link(spark):
     draw = np.random.default_rng(7)
     originals = draw.normal(size=(700, 16))

@@ -76,13 +76,15 @@ def _neighbourhoods(points: np.ndarray, a: np.ndarray, b: np.ndarray, radius: in
 class SubspaceJoin:
     """The join's settings. Only ``threshold`` affects the result; the others divide the work.
 
-    A code is shuffled at least once per block, so give long vectors larger ``block_dims``. The grid aims
-    at ``cell_size`` vectors a cell. Large cells copy fewer codes over their borders and cost no more
-    comparisons, as a task divides them further. It holds at most two tiles of about ``tile_size``.
+    A code is shuffled at least once per block, so blocks have ``block_dims`` coordinates only while that makes
+    at most ``max_blocks``, and are wider for longer vectors. The grid aims at ``cell_size`` vectors a cell.
+    Large cells copy fewer codes over their borders and cost no more comparisons, as a task divides them
+    further. It holds at most two tiles of about ``tile_size``.
     """
 
     threshold: float = 0.98
     block_dims: int = 8
+    max_blocks: int = 8
     cell_size: int = 32_768
     tile_size: int = 65_536
     seed: int = 0
@@ -91,9 +93,13 @@ class SubspaceJoin:
         """The share of the distance that falls to so many coordinates, in steps, plus all that rounding can add."""
         return math.floor(math.sqrt(n_coordinates) * (_STEPS * math.sqrt(2 - 2 * self.threshold) + 1)) + 1
 
+    def _width(self, dims: int) -> int:
+        """The coordinates in each block of a vector, or of its code."""
+        return max(self.block_dims, -(-dims // self.max_blocks))
+
     def _rotation(self, dims: int) -> np.ndarray:
         """Maps into whole blocks, and spreads any structure of the vectors evenly over them."""
-        padded = -(-dims // self.block_dims) * self.block_dims
+        padded = -(-dims // self._width(dims)) * self._width(dims)
         return np.linalg.qr(np.random.default_rng(self.seed).normal(size=(padded, dims)))[0].T
 
     def _cells(self, codes: np.ndarray, group_sizes: np.ndarray) -> pa.ListArray:
@@ -102,14 +108,14 @@ class SubspaceJoin:
         A pair in range thus meets exactly once, in the lower of its homes. The grid is as fine as
         the vector's group needs, but its cells are wider than twice the radius.
         """
-        n_vectors, n_blocks, _ = codes.shape
-        radius, max_axes = self._radius(self.block_dims), min(_MAX_AXES, self.block_dims)
+        n_vectors, n_blocks, block_dims = codes.shape
+        radius, max_axes = self._radius(block_dims), min(_MAX_AXES, block_dims)
         n_cells = np.maximum(1, np.repeat(group_sizes, n_blocks)[:, None] / self.cell_size)
         n_axes = np.minimum(np.ceil(np.log2(n_cells)), max_axes)
         width = np.maximum(2 * radius + 1, 4 * _STEPS / n_cells ** (1 / np.maximum(n_axes, 1))).astype(np.int64)
 
         is_used, unit = np.arange(max_axes) < n_axes, 2 ** (_AXIS_BITS * np.arange(max_axes))
-        index, inside = np.divmod(codes.reshape(-1, self.block_dims)[:, :max_axes], width)
+        index, inside = np.divmod(codes.reshape(-1, block_dims)[:, :max_axes], width)
         home = ((index + 2 ** (_AXIS_BITS - 1)) * unit * is_used).sum(axis=1)
         gap = np.where(is_used, np.minimum(inside + 1, width - inside), radius + 1)
         step = np.where(inside + 1 < width - inside, -unit, unit)
@@ -136,7 +142,7 @@ class SubspaceJoin:
                     rows = alike.slice(start, _VECTORS_AT_ONCE)
                     rotated = _unit_rows(rows["vector"]) @ rotation * (_STEPS * math.sqrt(rotation.shape[1]))
                     codes = np.rint(rotated).clip(-127, 127).astype(np.int8)
-                    cells = self._cells(codes.reshape(len(rows), -1, self.block_dims), rows["count"].to_numpy())
+                    cells = self._cells(codes.reshape(len(rows), -1, self._width(dims)), rows["count"].to_numpy())
                     packed = binary_values(codes.ravel(), np.arange(len(rows) + 1) * codes.shape[1])
                     yield rows.drop_columns("vector").append_column("code", packed).append_column("cells", cells)
 
@@ -145,7 +151,8 @@ class SubspaceJoin:
         block, parts = rows["block"][0].as_py(), rows["part"].to_numpy()
         home = rows["home"].to_numpy(zero_copy_only=False)
         whole = value_bytes(rows["code"])[0].view(np.int8).reshape(len(rows), -1)
-        codes, radius = whole.reshape(len(rows), -1, self.block_dims), self._radius(self.block_dims)
+        width = self._width(whole.shape[1])
+        codes, radius = whole.reshape(len(rows), -1, width), self._radius(width)
         left, right = (np.flatnonzero(parts == rows[side][0].as_py()) for side in ("low", "high"))
         if not len(left):
             return
