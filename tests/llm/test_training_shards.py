@@ -1,14 +1,34 @@
+import hashlib
 import zlib
 from collections import Counter
 from itertools import islice
 
 import numpy as np
 import pytest
+from pyarrow import fs
 
 from tests.llm.samples import ODD_DOCUMENTS, documents, with_clashing_columns
 from txrisk.llm import queries
 from txrisk.llm import training_shards as shards_module
-from txrisk.llm.training_shards import permute, read_sequences, write_training_shards
+from txrisk.llm.training_shards import count_streams, permute, read_sequences, write_training_shards
+
+
+def scalar_feistel(number: int, size: int, key: str) -> int:
+    half = next(bits for bits in range(1, 33) if 4**bits >= size)
+    keys = hashlib.shake_128(key.encode()).digest(48)
+    left, right = divmod(number, 2**half)
+    for start in range(0, len(keys), 8):
+        mixed = (right + int.from_bytes(keys[start : start + 8], "little")) % 2**64
+        mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB % 2**64
+        left, right = right, left ^ (mixed ^ mixed >> 31) % 2**half
+    slot = left * 2**half + right
+    return slot if slot < size else scalar_feistel(slot, size, key)
+
+
+def test_streams_are_sized_by_bytes():
+    assert [count_streams(n_bytes) for n_bytes in (0, 10**7, 10**9)] == [1, 2, 32]
+    assert 10**14 / count_streams(10**14) == pytest.approx(256 * 2**20, rel=0.01)
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 4, 5, 16, 17, 1000, 4097])
@@ -26,11 +46,12 @@ def test_the_permutation_depends_on_the_key_and_scatters_neighbours():
 @pytest.mark.parametrize("end_id, width", [(70_000, 4), (60_000, 2)])
 def test_shards_round_trip_and_resume(spark, tokenizer, library_ids, tmp_path, monkeypatch, end_id, width):
     monkeypatch.setattr(shards_module, "SLICE_BYTES", 100)
-    monkeypatch.setattr(shards_module, "_DOCUMENTS_PER_STREAM", 4)
+    monkeypatch.setattr(shards_module, "_LEAST_STREAM_BYTES", 45_000)
     folder, docs = str(tmp_path / "shards"), with_clashing_columns(documents(spark, ODD_DOCUMENTS))
     index = write_training_shards(docs, tokenizer, folder, "key", end_id, 64, 300).orderBy("slot").collect()
     sequences = list(read_sequences(folder))
     assert [row.slot for row in index] == list(range(len(sequences)))
+    assert all(row.slot == scalar_feistel(row.sequence, len(index), "key") for row in index)
     assert [row.ids_crc32 for row in index] == [zlib.crc32(ids) for ids in sequences]
     assert all((row.shard, row.byte_offset) == (row.slot // 300, row.slot % 300 * 64 * width) for row in index)
 
@@ -57,10 +78,21 @@ def test_an_empty_table_gives_a_manifest_and_a_folder_is_not_reused(spark, token
         write_training_shards(documents(spark, []), tokenizer, folder, "key", 0)
 
 
+def test_shards_go_to_a_mounted_folder_and_wrong_storage_fails_before_any_text_is_read(
+    spark, tokenizer, library_ids, mounted, tmp_path
+):
+    docs = documents(spark, [(1, "one")])
+    write_training_shards(docs, tokenizer, f"{mounted}/shards", "key", 0, sequence_length=2)
+    assert [ids.tolist() for ids in read_sequences(str(tmp_path / "shards"))] == [[*library_ids("one"), 0]]
+    unreadable, elsewhere = docs.selectExpr("doc_id", "raise_error('read') AS text"), (fs.LocalFileSystem(), tmp_path)
+    with pytest.raises(ValueError, match="is not Spark's"):
+        write_training_shards(unreadable, tokenizer, f"{mounted}/other", "key", 0, storage=elsewhere)
+
+
 def test_the_query_writes_every_token_and_the_same_bytes_under_any_partitioning(
     spark, shop_data, library_ids, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(shards_module, "_DOCUMENTS_PER_STREAM", 300)
+    monkeypatch.setattr(shards_module, "_LEAST_STREAM_BYTES", 500_000)
     table = queries.read_corpus_table(spark, shop_data)
     table.repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
     docs = table.collect()

@@ -23,13 +23,22 @@ from pyspark.sql import functions as F
 from txrisk.llm.corpus import binary_values, slices, valid_text, value_bytes
 from txrisk.llm.tokenizer import SLICE_BYTES, Tokenizer, terminated_ids
 from txrisk.operators.frames import once
-from txrisk.session import scratch_folder, ship_by_value, with_settings
+from txrisk.operators.skew import weighed_lookup
+from txrisk.session import checkpoint, scratch_folder, ship_by_value, snapshot, with_settings
 from txrisk.sources.folders import Folders
 
 ship_by_value(__name__)
 
-_DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_DOCUMENTS_PER_STREAM = 8192
+Storage = tuple[fs.FileSystem, str]
+
+# Finished shuffles are dropped at once, and a task writes to the files of all waves without sorting its rows first.
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+# A corpus is dealt into this many streams, unless that makes their text smaller or larger than these limits.
+_STREAMS, _LEAST_STREAM_BYTES, _MOST_STREAM_BYTES = 32, 4 * 2**20, 256 * 2**20
+_STAGE_LAYOUT = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 16 * 2**20}
 _FEISTEL_ROUNDS = 6
 # The finaliser of SplitMix64: the shift and the multiplier of each step.
 _MIXING = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
@@ -86,10 +95,15 @@ def _shard_path(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:06d}.bin"
 
 
+def count_streams(n_bytes: int) -> int:
+    """Into how many streams a corpus of this size is dealt. A task tokenizes one, so they are sized by bytes."""
+    return max(1, min(_STREAMS, n_bytes // _LEAST_STREAM_BYTES), -(-n_bytes // _MOST_STREAM_BYTES))
+
+
 def _deal_documents(docs: DataFrame, key: str) -> DataFrame:
     """Shuffle the documents into streams, one per partition, in a way that depends only on them and the key."""
-    n_streams = max(1, -(-docs.count() // _DOCUMENTS_PER_STREAM))
     texts = docs.select(F.col("doc_id").cast("long"), valid_text(F.col("text")).alias("text"))
+    n_streams = count_streams(texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0)
     texts = texts.withColumn("order", F.xxhash64(F.lit(key), "doc_id", "text"))
     streams = texts.repartitionById(n_streams, F.pmod("order", F.lit(n_streams)).cast("int"))
     return streams.sortWithinPartitions("order", "doc_id").drop("order")
@@ -140,16 +154,28 @@ def _assign_slots(staged: DataFrame, manifest: Manifest) -> DataFrame:
         return pa.array(permute(numbers.to_numpy(), manifest.n_sequences, manifest.key))
 
     before = F.sum("count").over(Window.orderBy("stream")) - F.col("count")
-    # One short row per task of the previous step, which is less than Spark itself keeps about each.
-    offsets = F.broadcast(staged.groupBy("stream").count().select("stream", before.alias("before")))
-    numbered = staged.join(offsets, "stream").withColumn("sequence", F.col("before") + F.col("place"))
+    offsets = checkpoint(staged.groupBy("stream").count().select("stream", before.alias("before")))
+    numbered = weighed_lookup(staged, offsets, ["stream"], ["place"]).withColumn("sequence", F.expr("before + place"))
     return numbered.select(once(slot_of("sequence")).alias("slot"), "sequence", "n_tokens", "doc_ids", "ids")
 
 
-def _write_ranges(slotted: DataFrame, folder: str, manifest: Manifest, shards: range) -> DataFrame:
-    """Give the slots of each of the ``shards`` to a task that streams them into its file, and return the index."""
-    per_shard = manifest.sequences_per_shard
-    system, base = Folders(slotted.sparkSession).for_executors(folder)
+def _reachable(spark: SparkSession, folder: str, storage: Storage | None) -> Storage:
+    """The new folder as tasks will address it. It is tried at once, and not after the corpus is tokenized."""
+    folders = Folders(spark)
+    if folders.names(folder):
+        raise FileExistsError(f"{folder} is in use; shards are written to a new folder.")
+    folders.make(folder)
+    system, base = storage or folders.for_executors(folder)
+    marker = f"_started-{uuid.uuid4().hex}"
+    system.open_output_stream(f"{base}/{marker}").close()
+    if not folders.exists(f"{folder}/{marker}"):
+        raise ValueError(f"PyArrow's {base} is not Spark's {folder}.")
+    return system, base
+
+
+def _write_ranges(slotted: DataFrame, storage: Storage, manifest: Manifest, n_shards: int) -> DataFrame:
+    """Give each of so many consecutive shards to a task that streams its slots into its file, and return the index."""
+    per_shard, (system, base) = manifest.sequences_per_shard, storage
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, parts in groupby(filter(len, batches), lambda batch: batch["slot"][0].as_py() // per_shard):
@@ -166,8 +192,7 @@ def _write_ranges(slotted: DataFrame, folder: str, manifest: Manifest, shards: r
                     yield pa.record_batch({**place, **origin, "ids_crc32": checksums})
             system.move(draft, _shard_path(base, shard))
 
-    shard = F.expr(f"CAST(slot div {per_shard} AS int)")
-    ranges = slotted.where(shard.between(shards.start, shards.stop - 1)).repartitionById(len(shards), shard)
+    ranges = slotted.repartitionById(n_shards, F.expr(f"CAST(slot div {per_shard} AS int)"))
     return ranges.sortWithinPartitions("slot").mapInArrow(write, _INDEX)
 
 
@@ -180,13 +205,14 @@ def write_training_shards(
     sequence_length: int = 2048,
     sequences_per_shard: int = 8192,
     waves: int = 3,
+    storage: Storage | None = None,
 ) -> DataFrame:
     """Write all documents to the new ``folder`` in the order that ``key`` picks, and return the index.
 
     The index has a row per sequence: its ``slot``, ``shard`` and ``byte_offset``, its number before
     the permutation, its ``n_tokens`` without padding, the ``doc_ids`` in it and its ``ids_crc32``.
     Ids take two bytes if the vocabulary allows, else four. Executors write the files through
-    PyArrow, which must be able to reach ``folder``.
+    PyArrow. Where that needs settings of its own, pass its file system and the folder's path in it as ``storage``.
 
     Texts are encoded once and kept in the shared folder, so a lost executor costs only a retry. Shards
     are written in ``waves``, so the executors' disks hold only that fraction of the tokens at a time.
@@ -194,22 +220,22 @@ def write_training_shards(
 
     Every row is written, repeated or not, as its ids and ``end_id``; a null text is empty and a null
     id is listed as null. Other columns are ignored. An empty table gives a manifest and no shard.
+    A text of any length is encoded whole, and runs through as many sequences as it needs.
     """
     spark, folder = docs.sparkSession, folder.rstrip("/")
-    if Folders(spark).exists(folder):
-        raise FileExistsError(f"{folder} exists; shards are written to a new folder.")
+    storage = _reachable(spark, folder, storage)
     dtype = "<u2" if max(tokenizer.encoder().vocabulary_size, end_id + 1) <= 2**16 else "<u4"
-    stage = scratch_folder(spark, "sequences")
-    streams = _deal_documents(with_settings(docs.select("doc_id", "text"), {_DROP_FINISHED_SHUFFLES: "true"}), key)
-    cut = _cut_sequences(streams, tokenizer, sequence_length, end_id, dtype)
-    cut.write.options(compression="zstd", **{"parquet.block.size": 32 * 2**20}).parquet(stage)
-    staged = streams.sparkSession.read.schema(_STAGED).parquet(stage)
+    streams = _deal_documents(with_settings(docs.select("doc_id", "text"), _SETTINGS), key)
+    staged = snapshot(_cut_sequences(streams, tokenizer, sequence_length, end_id, dtype), "sequences", **_STAGE_LAYOUT)
 
     manifest = Manifest(staged.count(), sequence_length, sequences_per_shard, dtype, end_id, key, tokenizer.digest)
-    shards = range(max(1, manifest.n_shards))
-    per_wave = -(-len(shards) // waves)
-    for first in shards[::per_wave]:
-        index = _write_ranges(_assign_slots(staged, manifest), folder, manifest, shards[first : first + per_wave])
+    n_shards, by_wave = max(1, manifest.n_shards), scratch_folder(spark, "slots")
+    per_wave = -(-n_shards // waves)
+    slotted = _assign_slots(staged, manifest).withColumn("wave", F.expr(f"slot div {per_wave * sequences_per_shard}"))
+    slotted.write.options(**_STAGE_LAYOUT).partitionBy("wave").parquet(by_wave)
+    slotted = staged.sparkSession.read.schema(slotted.schema).parquet(by_wave)
+    for wave, first in enumerate(range(0, n_shards, per_wave)):
+        index = _write_ranges(slotted.where(F.col("wave") == wave), storage, manifest, min(per_wave, n_shards - first))
         index.write.mode("append").parquet(f"{folder}/index")
     Folders(spark).create_text(f"{folder}/manifest.json", json.dumps(asdict(manifest)))
     return read_index(spark, folder)
