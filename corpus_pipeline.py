@@ -2,10 +2,11 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 
+``OUTPUT`` gets one Parquet row per sequence, with its token ids and the documents that it holds.
+
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the Parquet
-tables. All but the last return the rows that they keep, with the columns that they got. Null texts
-and ids, repeated rows and empty tables are treated as the stage's operator says, and further
-columns pass through unchanged, whatever their names.
+tables. All but the last return the rows that they keep, with the columns that they got, whatever their
+names. Every stage takes texts of any length whole, and turns an empty table into an empty one.
 """
 
 import sys
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from txrisk.llm.decontamination import drop_contaminated
 from txrisk.llm.language import LanguageModel, identify_languages, is_identified
 from txrisk.llm.line_dedup import has_nothing_left, remove_repeated_lines
-from txrisk.llm.queries import packing_plan, read_corpus_table
+from txrisk.llm.packing import assemble_sequences
+from txrisk.llm.queries import packed_pieces, read_corpus_table
 from txrisk.llm.simhash import drop_near_copies
 from txrisk.session import open_session, snapshot
 
@@ -32,33 +34,46 @@ def _keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those without letters or without a main language.
 
-    If no document is labelled, no language can be told, and only those without letters go.
+    A null text has no letters, and repeated rows share their fate. If no document is labelled, or there is
+    no ``lang`` column, no language can be told, and only those without letters go.
     """
-    model = LanguageModel.fit(docs)
-    if model.is_blank:
+    if "lang" not in docs.columns or (model := LanguageModel.fit(docs)).is_blank:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     return _keeping_columns(docs, lambda rows: identify_languages(rows, model).where(is_identified()))
 
 
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove later occurrences of any three lines, and drop the documents of which nothing is left."""
+    """Remove later occurrences of any three lines, and drop the documents of which nothing is left.
+
+    Null texts stay, rows with the same id and text are cleaned alike, and ``n_chars`` is counted anew.
+    """
     kept = _keeping_columns(docs, lambda rows: remove_repeated_lines(rows).where(~has_nothing_left()))
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose 3-word SimHash fingerprints are linked within 3 bits."""
+    """Keep the first document of each group whose 3-word SimHash fingerprints are linked within 3 bits.
+
+    Null and blank texts form one group, and rows that share the smallest id of a group all stay.
+    """
     return drop_near_copies(docs, shingle_words=3, radius=3)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which at least one word in twenty belongs to a benchmark passage."""
+    """Drop the documents in which at least one word in twenty belongs to a benchmark passage.
+
+    Null and empty texts are clean, and rows with the same id and text share their fate.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every remaining document in a sequence of at most 2048 tokens."""
-    return packing_plan(docs)
+    """Place every piece of every remaining document in a sequence of at most 2048 tokens.
+
+    Each piece carries its ``ids`` as little-endian 32-bit numbers, because line dedup may have changed the
+    text that they stand for. A null text is one end token, and a repeated row is packed each time.
+    """
+    return packed_pieces(docs, with_ids=True)
 
 
 STAGES = [
@@ -78,6 +93,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Run all stages, and write ``sequence_id``, ``ids``, ``doc_ids`` and ``offsets`` to the new folder ``output``."""
+    assemble_sequences(run(spark, sf_dir)).write.parquet(output)
+
+
 if __name__ == "__main__":
-    data_dir, output = sys.argv[1:]
-    run(open_session("corpus-pipeline"), data_dir).write.parquet(output)
+    write_sequences(open_session("corpus-pipeline"), *sys.argv[1:])

@@ -5,7 +5,7 @@ import numpy as np
 
 from tests.llm.samples import ODD_DOCUMENTS, documents, with_clashing_columns
 from txrisk.llm import queries
-from txrisk.llm.packing import Evolution, Island, assemble_sequences, cut_into_pieces, pack_pieces
+from txrisk.llm.packing import Evolution, Island, _run_epoch, assemble_sequences, cut_into_pieces, pack_pieces
 
 
 def sequences_of(rows, capacity: int) -> dict:
@@ -55,6 +55,32 @@ def test_evolution_beats_best_fit_decreasing_where_that_is_wasteful(spark):
     assert 100 <= n_sequences < best_fit_decreasing(lengths, 1000)
 
 
+def fewest_sequences(lengths: list[int], capacity: int, loads: tuple[int, ...] = ()) -> int:
+    if not lengths:
+        return len(loads)
+    *rest, length = lengths
+    ways = {(*loads[:at], load + length, *loads[at + 1 :]) for at, load in enumerate((*loads, 0))}
+    return min(fewest_sequences(rest, capacity, way) for way in ways if max(way) <= capacity)
+
+
+def test_small_cases_on_which_best_fit_fails_reach_the_exact_optimum():
+    draw = np.random.default_rng(4)
+    cases = (np.sort(draw.integers(15, 55, 8))[::-1] for _ in range(150))
+    hard = [each for each in cases if fewest_sequences(each.tolist(), 100) < best_fit_decreasing(each, 100)]
+    search = Evolution(children=Evolution.epochs * Evolution.children)
+    found = [Island(each, 100, search, draw).evolve([])[0].max() + 1 for each in hard]
+    assert hard and found == [fewest_sequences(each.tolist(), 100) for each in hard]
+
+
+def test_an_islands_best_packing_reaches_the_next_island_and_no_other(spark):
+    # The first island starts with the only way to fill two sequences, and nobody has children.
+    starts = [(0, 0, [0, 1, 0, 1, 1, 0]), (0, 1, [0, 0, 1, 1, 1, 2]), (0, 2, [0, 0, 1, 1, 1, 2])]
+    rows = [(*start, [5, 4, 3, 3, 3, 2]) for start in starts]
+    individuals = spark.createDataFrame(rows, "pool long, island int, packing array<int>, lengths array<int>")
+    evolved = _run_epoch(individuals, 10, Evolution(children=0), epoch=0).collect()
+    assert {row.island for row in evolved if row.n_bins == 2} == {0, 1}
+
+
 def test_a_child_places_every_piece_once_within_capacity():
     draw = np.random.default_rng(2)
     island = Island(np.sort(draw.integers(1, 100, 400))[::-1], 100, Evolution(), draw)
@@ -76,6 +102,8 @@ def test_many_pools_with_a_frequent_length_lose_at_most_a_sequence_each(spark):
 def test_lengths_that_cannot_be_placed_and_empty_tables(spark, tokenizer):
     rows = pack_pieces(spark.createDataFrame([(None,), (0,), (11,), (10,)], "length long"), 10).collect()
     assert {row.length: row.offset for row in rows} == {None: None, 0: None, 11: None, 10: 0}
+    unplaced = pack_pieces(spark.createDataFrame([(1, 11, b"")], "doc_id long, length long, ids binary"), 10)
+    assert assemble_sequences(unplaced).isEmpty()
     assert pack_pieces(cut_into_pieces(documents(spark, []), tokenizer)).isEmpty()
 
 

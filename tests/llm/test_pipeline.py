@@ -1,3 +1,4 @@
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -16,7 +17,7 @@ def data_folder(spark, folder, rows, items) -> str:
     return str(folder)
 
 
-def test_each_stage_drops_what_it_should_and_keeps_the_columns(spark, tmp_path):
+def test_each_stage_drops_what_it_should_and_keeps_the_columns(spark, library_ids, tmp_path):
     leak = prose(99, 30)
     rows = [
         (100, lines(21, 22, 23, 24)),
@@ -36,12 +37,22 @@ def test_each_stage_drops_what_it_should_and_keeps_the_columns(spark, tmp_path):
         assert docs.dtypes == columns
         assert {doc_id for (doc_id,) in bag(docs.where("doc_id BETWEEN 100 AND 199"), "doc_id")} == remaining
     assert bag(docs.where("doc_id = 102"), "text", "n_chars", "score") == {(lines(25), len(lines(25)), "score"): 1}
-    assert set(bag(corpus_pipeline.run(spark, data_dir), "doc_id")) == set(bag(docs, "doc_id"))
+
+    corpus_pipeline.write_sequences(spark, data_dir, str(tmp_path / "sequences"))
+    written = [
+        (doc_id, ids.tolist())
+        for row in spark.read.parquet(str(tmp_path / "sequences")).collect()
+        for doc_id, ids in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))
+    ]
+    cleaned = [(row.doc_id, [*library_ids(row.text), 0]) for row in docs.collect()]
+    pieces = [(doc_id, ids[max(0, end - 2048) : end]) for doc_id, ids in cleaned for end in range(len(ids), 0, -2048)]
+    assert sorted(written, key=repr) == sorted(pieces, key=repr)
 
 
 def test_a_corpus_without_labels_keeps_its_documents_with_letters(spark):
     docs = documents(spark, [(1, "words"), (2, "123"), (3, None)]).withColumn("lang", F.lit(None).cast("string"))
     assert bag(corpus_pipeline.keep_identified(spark, docs, "")) == {(1, "words", None): 1}
+    assert bag(corpus_pipeline.keep_identified(spark, docs.drop("lang"), "")) == {(1, "words"): 1}
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):

@@ -3,6 +3,7 @@ import zlib
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_DOCUMENTS, bag, documents, with_clashing_columns
@@ -63,4 +64,12 @@ def test_the_query_covers_every_document(spark, shop_data):
     rows = queries.document_shards(spark, shop_data).collect()
     assert_gapless(rows)
     assert Counter(row[:3] for row in rows) == Counter((i, len(t) + 1, zlib.crc32(t)) for i, t in texts.items())
-    assert all(row.grown_shard in (row.shard, 8) for row in rows)
+
+    def digest(doc_id: int, seed: int = 42) -> int:
+        return xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), seed)
+
+    filled, slot_seed = Counter(), xxhash.xxh64_intdigest(b"slot", 42)
+    for row in sorted(rows, key=lambda row: digest(row.doc_id, slot_seed) ^ 2**63):
+        shard, grown = (published_jump_hash(digest(row.doc_id), n_shards) for n_shards in (8, 9))
+        assert (row.shard, row.slot, row.grown_shard) == (shard, filled[shard], grown)
+        filled[shard] += 1

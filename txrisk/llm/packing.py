@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from txrisk.llm.corpus import binary_values, slices, valid_text
 from txrisk.llm.tokenizer import SLICE_BYTES, Tokenizer, terminated_ids
 from txrisk.operators.frames import unused_name
-from txrisk.session import checkpoint, parallelism, ship_by_value
+from txrisk.session import checkpoint, parallelism, ship_by_value, snapshot
 
 ship_by_value(__name__)
 
@@ -86,7 +86,9 @@ class Island:
         injected = np.isin(donor, self.random.permutation(well_filled)[:n_injected])
         emptiest = np.argsort(host_loads + self.random.exponential(self.capacity / 50, len(host_loads)))
         dissolved = np.isin(host, [*host[injected], *emptiest[:n_mutated]])
-        return self.best_fit(np.where(injected, len(host_loads) + donor, np.where(dissolved, -1, host)), noise=0.01)
+        # A child that inherits few bins, as in a small pool, would otherwise only repeat best-fit decreasing.
+        noise = 0.01 + dissolved.mean() ** 4
+        return self.best_fit(np.where(injected, len(host_loads) + donor, np.where(dissolved, -1, host)), noise)
 
     def evolve(self, packings: list[np.ndarray]) -> list[np.ndarray]:
         """One epoch, best first. An empty island starts from best-fit decreasing and noisy variants of it."""
@@ -155,10 +157,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, search: Evolution = Evo
     and no pool ends worse than best-fit decreasing. Only lengths travel through the search.
 
     Every row is placed, repeated or not, except that both new columns are null where ``length`` is
-    not between 1 and ``capacity``. Other columns are kept, unless they have one of the two names.
+    not between 1 and ``capacity``. Pieces of equal length are interchangeable, and take their places in
+    the order of the input. Other columns are kept, unless they have one of the two names. No rows give no rows.
     """
     number, length = unused_name(pieces, "number"), F.col("length")
-    stored = checkpoint(pieces.drop("sequence_id", "offset").withColumn(number, F.monotonically_increasing_id()))
+    numbered = pieces.drop("sequence_id", "offset").withColumn(number, F.monotonically_increasing_id())
+    stored = snapshot(numbered, "pieces", **{"parquet.block.size": 16 * 2**20})
     is_short = F.coalesce(length.between(1, capacity - 1), F.lit(False))
     short = stored.where(is_short)
     places = _search(short.select(F.col(number).alias("number"), length.cast("int")), capacity, search)
@@ -174,7 +178,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int = 2048,
 
     A document is its ids followed by ``end_id``, so a null or empty text is one token. Only one
     longer than ``capacity`` is cut, into full pieces after a first that may be shorter. Ids are
-    carried as they are, null or repeated, and other columns are ignored.
+    carried as they are, null or repeated, other columns are ignored, and no rows give no pieces.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,10 +199,13 @@ def cut_into_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int = 2048,
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces that still have their ``ids``: those joined, with each ``doc_id``."""
+    """One row per sequence of packed pieces that still have their ``ids``: those joined, with each ``doc_id``.
+
+    Pieces that were not placed are left out. Null ids are listed as null, and no rows give no sequences.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids)).alias("ids")
-    sequences = packed.groupBy("sequence_id").agg(in_order)
+    sequences = packed.dropna(subset="sequence_id").groupBy("sequence_id").agg(in_order)
     return sequences.select(
         "sequence_id", joined, F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
     )

@@ -49,11 +49,12 @@ def _is_held_out(one_in: int, remainder: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % one_in == remainder, F.lit(False))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of ``docs`` goes, with a checksum in place of its ids."""
+def packed_pieces(docs: DataFrame, with_ids: bool) -> DataFrame:
+    """Where each piece of ``docs`` goes, with a checksum of its token ids and, if wanted, the ``ids`` themselves."""
     pieces = cut_into_pieces(docs, Tokenizer.load(docs.sparkSession, VOCABULARY), CONTEXT_TOKENS)
-    packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
-    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    columns, ids = ["doc_id", "piece", "start", "length", "ids_crc32"], ["ids"] if with_ids else []
+    packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).select(*columns, *ids), CONTEXT_TOKENS)
+    return packed.select(*columns, "sequence_id", "offset", *ids)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence and offset of every piece of every document, in as few 2048-token sequences as were found."""
-    return packing_plan(read_corpus_table(spark, data_dir))
+    return packed_pieces(read_corpus_table(spark, data_dir), with_ids=False)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

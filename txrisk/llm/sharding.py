@@ -79,6 +79,9 @@ def assign_shards(rows: DataFrame, key: str, n_shards: int, order_by: Sequence[s
 
 
 def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 1_000_000) -> None:
-    """Write the result of :func:`assign_shards` to a new folder, as Parquet files of consecutive slots."""
+    """Write the result of :func:`assign_shards` to a new folder, as Parquet files of consecutive slots.
+
+    Every row is written with all its columns. A shard without rows gets no subfolder.
+    """
     files = sharded.repartition("shard", F.floor(F.col("slot") / rows_per_file))
     files.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)

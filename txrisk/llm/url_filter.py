@@ -131,7 +131,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", **si
     A list too long for a cascade, by default beyond about five million rules, is joined instead.
 
     Rules without a host or a verdict are ignored, and a null path is empty. Every page keeps its
-    row, repeated or not, and its columns, except that the four added names are replaced.
+    row, repeated or not, and its columns, except that the four added names are replaced. No pages give no rows.
     """
     path = F.coalesce("path", F.lit(""))
     rules = rules.where((F.length("host") > 0) & F.col("verdict").isin("allow", "block"))
