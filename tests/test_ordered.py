@@ -98,3 +98,16 @@ def test_a_salted_lookup_equals_a_plain_join(spark, rows, how):
     assert_same_rows(lookup(rows, table, ["key"], ["id"], how).collect(), expected)
     for claimed_size in (4, 10**9):
         assert_same_rows(sized_lookup(rows, table, claimed_size, ["key"], ["id"], how).collect(), expected)
+
+
+def test_greatest_rows_keep_a_task_per_split_and_equal_a_full_sort(spark):
+    odd = F.element_at(F.array(*map(F.lit, (None, float("nan"), 1.5, -1.0))), (F.col("id") % 4 + 1).cast("int"))
+    rows = spark.range(6000, numPartitions=60).select((F.col("id") % 7).alias("a"), odd.alias("b"))
+    spark.sparkContext.setJobGroup("greatest", "")
+    found = ordered.greatest_rows(rows, ["b"], 5000, "row_no").collect()
+    spark.sparkContext.setJobGroup("", "")
+    expected = rows.orderBy(F.desc_nulls_last("b"), F.desc("a")).take(5000)
+    assert [repr(row[:]) for row in found] == [repr((n, *row)) for n, row in enumerate(expected, 1)]
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("greatest") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages) == 60

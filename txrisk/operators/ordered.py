@@ -13,9 +13,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
-from txrisk.operators.skew import SALT, Spread, few_tasks, salt_of
-from txrisk.session import checkpoint
+from txrisk.operators.skew import SALT, Spread, salt_of
+from txrisk.session import checkpoint, parallelism
 
 SLICE = "_slice"
 
@@ -237,7 +238,16 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, has_c
     return ordered.join(F.broadcast(starts), "_partition").select(number.alias(name), *columns)
 
 
-def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, name: str) -> DataFrame:
-    """The first ``limit`` rows, numbered from 1. Each task keeps a heap; nothing is fully sorted."""
-    first = few_tasks(rows).orderBy(*order).limit(limit)
-    return first.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
+def greatest_rows(rows: DataFrame, leading: Sequence[str], limit: int, name: str) -> DataFrame:
+    """The first ``limit`` rows, numbered from 1, in descending order of ``leading`` and then all other columns.
+
+    Nulls come last. Each split of the input has a task with a heap of its own, so a lost executor costs
+    only its splits. Spark would send all those heaps to one task. Here they are first merged in as many
+    groups as the cluster has cores, and only one heap per group goes to the last task.
+    """
+    columns = [*leading, *(column for column in rows.columns if column not in leading)]
+    heap = InternalFunction.collect_top_k(F.struct(*columns), limit, False).alias("heap")
+    merger = (F.spark_partition_id() % parallelism(rows.sparkSession)).alias("merger")
+    order = [F.desc_nulls_last(column) for column in columns]
+    first = rows.groupBy(merger).agg(heap).select(F.inline("heap")).orderBy(*order).limit(limit)
+    return first.select(F.row_number().over(Window.orderBy(*order)).alias(name), *rows.columns)

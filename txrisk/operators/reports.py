@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.numbers import clamp, display, finite, is_finite
 from txrisk.functions.times import event_time
 from txrisk.operators.frames import as_rows, union_all
-from txrisk.operators.ordered import exact_quantiles, first_rows, number_rows, quantiles_of_counts
+from txrisk.operators.ordered import exact_quantiles, greatest_rows, number_rows, quantiles_of_counts
 from txrisk.operators.scoring import rule_night
 from txrisk.session import checkpoint
 
@@ -20,6 +20,7 @@ DISPLAY_COLUMNS = (
 TIMELINE_COLUMNS = ("timestamp", "amount", "risk_level", "tx_id", "category", "store")
 PANEL_COLUMNS = ("store", "category", "risk_level")
 NUMERIC_COLUMNS = ("amount", "hour", "risk_score")
+RECENCY = ("processed_at", "timestamp")
 CURRENCY = " PLN"
 
 
@@ -186,8 +187,7 @@ def format_report(alerts: DataFrame) -> DataFrame:
 
 def newest_order(alerts: DataFrame) -> list[Column]:
     """Most recently processed first. A whole batch shares that time, so every column breaks ties."""
-    leading = ["processed_at", "timestamp"]
-    return [F.desc_nulls_last(name) for name in leading + [c for c in alerts.columns if c not in leading]]
+    return [F.desc_nulls_last(name) for name in (*RECENCY, *(c for c in alerts.columns if c not in RECENCY))]
 
 
 def newest_first(alerts: DataFrame) -> DataFrame:
@@ -197,7 +197,7 @@ def newest_first(alerts: DataFrame) -> DataFrame:
 
 def newest(alerts: DataFrame, limit: int) -> DataFrame:
     """The first ``limit`` rows of :func:`newest_first`, without sorting the rest."""
-    return first_rows(alerts, newest_order(alerts), limit, "row_no")
+    return greatest_rows(alerts, RECENCY, limit, "row_no")
 
 
 def display_columns(alerts: DataFrame, columns: Sequence[str] = DISPLAY_COLUMNS) -> DataFrame:
