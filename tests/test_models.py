@@ -1,16 +1,17 @@
 import json
 import math
 from datetime import date
+from itertools import combinations, permutations
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tests.datasets import Inbox, critical, disputes, history, message, transaction
-from txrisk.models import features, forest, isolation, rule_weights, segments
+from txrisk.models import explanation, features, forest, isolation, rule_weights, segments
 from txrisk.models.evaluation import area_under_roc
 from txrisk.operators.labels import with_fraud_label
-from txrisk.operators.scoring import DEFAULT_POLICY, score_transactions
+from txrisk.operators.scoring import DEFAULT_POLICY, Policy, Rule, score_transactions
 from txrisk.plans import learning, scoring, streams
 from txrisk.sources.tables import read_tables
 from txrisk.streaming import model_scores
@@ -42,10 +43,14 @@ def test_area_under_roc_counts_ties_half_and_needs_both_kinds(spark):
     assert dict(areas.collect()) == {"a": pytest.approx(5.5 / 6), "b": None}
 
 
-def test_rule_weights_minimise_the_penalised_loss_over_the_rows(labelled):
-    weights = np.log([row.odds_factor for row in rule_weights.learn_rule_weights(*labelled).collect()])
-    rows = with_fraud_label(score_transactions(labelled[0]), labelled[1]).toPandas()
-    design = np.column_stack([*(rows[rule.name] > 0 for rule in DEFAULT_POLICY.rules), np.ones(len(rows))])
+@pytest.mark.parametrize(("n_further_rules", "local_patterns"), [(0, rule_weights.LOCAL_PATTERNS), (20, 10)])
+def test_rule_weights_minimise_the_penalised_loss_over_the_rows(labelled, n_further_rules, local_patterns):
+    further = (Rule(f"rule_{n}", f"RULE_{n}", f"hour = {n} OR amount > {400 * n}", 1) for n in range(n_further_rules))
+    policy = Policy((*DEFAULT_POLICY.rules, *further))
+    learned = rule_weights.learn_rule_weights(*labelled, policy, local_patterns)
+    weights = np.log([row.odds_factor for row in learned.collect()])
+    rows = with_fraud_label(score_transactions(labelled[0], policy), labelled[1]).toPandas()
+    design = np.column_stack([*(rows[rule.name] > 0 for rule in policy.rules), np.ones(len(rows))])
     gradient = design.T @ (1 / (1 + np.exp(-design @ weights)) - rows.is_fraud) + np.append(weights[:-1], 0)
     assert np.abs(gradient).max() < 1e-3
 
@@ -67,6 +72,35 @@ def test_the_forest_beats_the_rules_on_the_held_out_month_and_says_so(backtest):
     assert json.loads((folder / "auc.json").read_text()) == pytest.approx(measured)
 
 
+def test_effects_equal_the_mean_gain_over_all_orders_of_the_inputs(spark, labelled, backtest):
+    names, model = explanation.EXPLAINED, forest.FraudForest.load(spark, str(backtest[0] / "model"))
+    baseline = explanation.baseline_purchase(labelled[0])
+    odd = [baseline, dict.fromkeys(names), critical(amount=float("nan"), store="unseen", hour=-7)]
+    edges = [critical(amount=limit + step) for limit in (1000.0, 3000.0) for step in (0, 1e-12)]
+    rows = [*odd, *edges, *(row.asDict() for row in labelled[0].select(*names).take(60))]
+    subsets = [frozenset(chosen) for size in range(6) for chosen in combinations(names, size)]
+    mixed = [{name: (row if name in own else baseline)[name] for name in names} for row in rows for own in subsets]
+    scored = model.score(history(spark, mixed)).orderBy("record_id").toPandas().fraud_probability.to_numpy()
+    chances = dict(zip(subsets, scored.reshape(len(rows), -1).T))
+
+    explained = explanation.explain_scores(model, history(spark, rows), baseline).orderBy("record_id").toPandas()
+    assert explained.fraud_probability.tolist() == chances[frozenset(names)].tolist()
+    assert explained.base_probability.tolist() == chances[frozenset()].tolist()
+    for name in names:
+        earlier = [frozenset(order[: order.index(name)]) for order in permutations(names)]
+        gains = np.mean([chances[before | {name}] - chances[before] for before in earlier], axis=0)
+        assert explained[f"{name}_effect"].tolist() == pytest.approx(gains, abs=1e-12)
+        assert explained[f"{name}_effect"][0] == 0
+    assert explained.amount_effect.max() > 0.05
+
+
+def test_the_baseline_takes_the_median_and_the_lowest_of_the_most_frequent_values(spark):
+    fields = zip([1.0, 2.0, 10.0, 20.0, float("nan")], [10, 10, 9, 9, 3], [None, None, None, "b", "a"])
+    rows = [{"amount": amount, "hour": hour, "store": store, "category": ""} for amount, hour, store in fields]
+    expected = {"amount": 6.0, "category": "", "store": "a", "payment_method": None, "hour": 9}
+    assert explanation.baseline_purchase(history(spark, rows)) == expected
+
+
 def test_held_out_labels_and_partitioning_do_not_reach_the_model(labelled, backtest, tmp_path):
     transactions, chargebacks = labelled
     earlier = chargebacks.join(transactions.where("received_at < TIMESTAMP_NTZ'2025-03-01'"), "record_id", "semi")

@@ -1,53 +1,88 @@
 """Learning from chargebacks how much each rule should weigh."""
 
+from collections.abc import Callable, Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.operators.backtests import rule_patterns
 from txrisk.operators.frames import as_rows
 from txrisk.operators.scoring import DEFAULT_POLICY, Policy
+from txrisk.session import checkpoint, ship_by_value
+
+ship_by_value(__name__)
 
 INTERCEPT = "INTERCEPT"
-MAX_RULES = 16
+LOCAL_PATTERNS = 4096
+
+
+def _as_matrix(patterns: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([column.cast(pa.float64()).to_numpy() for column in patterns.columns])
+
+
+def _derivatives(patterns: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The log loss, its gradient and its curvature as one vector, summed over rows of flags, ``n`` and ``n_fraud``."""
+    design, n, n_fraud = np.column_stack([patterns[:, :-2], np.ones(len(patterns))]), *patterns[:, -2:].T
+    margin = design @ weights
+    chance = np.exp(-np.logaddexp(0, -margin))
+    loss, gradient = n @ np.logaddexp(0, margin) - n_fraud @ margin, design.T @ (n * chance - n_fraud)
+    return np.concatenate([[loss], gradient, (design.T * (n * chance * (1 - chance)) @ design).ravel()])
+
+
+def _derivatives_on_executors(patterns: DataFrame, weights: np.ndarray) -> np.ndarray:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = _derivatives(_as_matrix(batch), weights)
+            yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
+
+    sums = patterns.mapInArrow(add_up, "place long, value double").groupBy("place").agg(F.sum("value").alias("value"))
+    return sums.toArrow().sort_by("place")["value"].to_numpy()
 
 
-def fit_logistic(inputs: np.ndarray, n: np.ndarray, n_fraud: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """Ridge logistic regression on grouped rows, by damped Newton steps. The last weight is a free intercept."""
-    design = np.column_stack([inputs, np.ones(len(n))])
-    ridge = np.append(np.full(inputs.shape[1], penalty), 0.0)
+def fit_logistic(derivatives: Callable[[np.ndarray], np.ndarray], size: int, penalty: float = 1.0) -> np.ndarray:
+    """The ``size`` weights of a ridge logistic regression, by damped Newton steps. The last is a free intercept."""
+    ridge = np.append(np.full(size - 1, penalty), 0.0)
 
-    def loss(weights: np.ndarray) -> float:
-        margin = design @ weights
-        return n @ np.logaddexp(0, margin) - n_fraud @ margin + ridge @ weights**2 / 2
+    def loss_and_step(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        (loss,), gradient, curvature = np.split(derivatives(weights), [1, 1 + size])
+        step = np.linalg.solve(curvature.reshape(size, size) + np.diag(ridge + 1e-12), gradient + ridge * weights)
+        return loss + ridge @ weights**2 / 2, step
 
-    weights = np.zeros(design.shape[1])
-    while True:
-        chance = np.exp(-np.logaddexp(0, -design @ weights))
-        gradient = design.T @ (n * chance - n_fraud) + ridge * weights
-        curvature = design.T * (n * chance * (1 - chance)) @ design + np.diag(ridge)
-        step = np.linalg.solve(curvature, gradient)
-        while np.abs(step).max() > 1e-9 and loss(weights - step) >= loss(weights):
-            step /= 2
-        weights -= step
-        if np.abs(step).max() <= 1e-9:
-            return weights
+    weights = np.zeros(size)
+    loss, step = loss_and_step(weights)
+    while np.abs(step).max() > 1e-6:
+        tried_loss, next_step = loss_and_step(weights - step)
+        if tried_loss < loss:
+            weights, loss, step = weights - step, tried_loss, next_step
+        else:
+            step = step / 2
+    return weights - step
 
 
-def learn_rule_weights(transactions: DataFrame, chargebacks: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def learn_rule_weights(
+    transactions: DataFrame,
+    chargebacks: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    local_patterns: int = LOCAL_PATTERNS,
+) -> DataFrame:
     """Each rule's ``odds_factor`` for fraud next to its hand-set points, and the base odds.
 
-    The inputs are flags, so one pass reduces any table to a count per combination of fired
-    rules. Those counts determine the fit exactly, and no iteration reads the data again.
+    The inputs are flags, so one pass reduces any table to a count per combination of fired rules
+    that occurs. Those counts determine the fit exactly, and no iteration reads the data again. Up to
+    ``local_patterns`` of them are fitted on the driver; more stay on the executors, which sum each step.
     """
-    if len(policy.rules) > MAX_RULES:
-        raise ValueError(f"Weights can be learned for at most {MAX_RULES} rules at once.")
-    patterns = rule_patterns(transactions, chargebacks, policy).drop("risk_score")
-    table = np.array(patterns.collect(), dtype=float).reshape(-1, len(policy.rules) + 2)
-    inputs, n, n_fraud = table[:, :-2], table[:, -2], table[:, -1]
+    patterns = checkpoint(rule_patterns(transactions, chargebacks, policy).drop("risk_score"))
+    table = _as_matrix(patterns.limit(local_patterns + 1).toArrow())
+    if len(table) <= local_patterns:
+        (n, n_fraud), derivatives = table[:, -2:].sum(axis=0), partial(_derivatives, table)
+    else:
+        n, n_fraud = patterns.agg(F.sum("n"), F.sum("n_fraud")).first()
+        derivatives = partial(_derivatives_on_executors, patterns)
     terms = [(rule.label, rule.points) for rule in policy.rules] + [(INTERCEPT, None)]
-    has_both_kinds = 0 < n_fraud.sum() < n.sum()
-    factors = np.exp(fit_logistic(inputs, n, n_fraud)).tolist() if has_both_kinds else [None] * len(terms)
+    factors = np.exp(fit_logistic(derivatives, len(terms))).tolist() if 0 < n_fraud < n else [None] * len(terms)
     return transactions.sparkSession.range(1, numPartitions=1).select(
         as_rows(
             {"term": term, "current_points": F.lit(points).cast("int"), "odds_factor": F.lit(factor).cast("double")}

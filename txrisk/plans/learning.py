@@ -5,7 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.models import forest, isolation, rule_weights, segments, selection
+from txrisk.functions.times import wall_time
+from txrisk.models import explanation, forest, isolation, rule_weights, segments, selection
 from txrisk.operators.labels import with_fraud_label
 from txrisk.session import scratch_folder
 from txrisk.sources.tables import read_table, read_tables
@@ -28,6 +29,14 @@ def random_forest_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
+def explain_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each input raised or lowered the forest's probability of each transaction from March 2025 on."""
+    history, chargebacks = read_tables(spark, data_dir, "tx_history", "chargebacks")
+    model = forest.train_forest(history.where(history.received_at < wall_time(BACKTEST_FROM)), chargebacks)
+    explained = with_fraud_label(explanation.explain_later_scores(model, history, BACKTEST_FROM), chargebacks)
+    return explained.select("record_id", "is_fraud", *explanation.EXPLANATION)
+
+
 def forest_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's size and depth chosen by validation on later months, and the inputs that matter."""
     return selection.select_forest(*read_tables(spark, data_dir, "tx_history", "chargebacks"))
