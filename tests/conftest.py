@@ -1,10 +1,15 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import datasets
+from txrisk.schema import STORED_ALERT
 from txrisk.session import open_session
+from txrisk.sources.versioned import VersionedTable
+from txrisk.streaming.runner import UNTIL_DRAINED, await_outputs
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -56,3 +61,73 @@ def awkward_data(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return datasets.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def topic(spark, tmp_path):
+    return datasets.Inbox(spark, tmp_path / "topic")
+
+
+@pytest.fixture
+def alerts(spark, tmp_path):
+    return datasets.Inbox(spark, tmp_path / "alerts", STORED_ALERT)
+
+
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def progress(tmp_path):
+    return str(tmp_path / "progress")
+
+
+@pytest.fixture
+def drain(output, progress):
+    """Run a job over what has arrived, and stop it."""
+    return lambda start_job, *inputs: await_outputs(start_job(*inputs, output, progress, UNTIL_DRAINED))
+
+
+@pytest.fixture
+def crash_after_write(monkeypatch):
+    """Make the next write to a versioned table succeed and the job die before it records its progress."""
+
+    def arm():
+        commit = VersionedTable._commit
+
+        def commit_and_die(*args, **kwargs):
+            monkeypatch.setattr(VersionedTable, "_commit", commit)
+            commit(*args, **kwargs)
+            raise RuntimeError("power cut")
+
+        monkeypatch.setattr(VersionedTable, "_commit", commit_and_die)
+        return pytest.raises(StreamingQueryException, match="power cut")
+
+    return arm
+
+
+@pytest.fixture
+def mounted(configure, tmp_path):
+    """The test's folder under an address that only Spark's own file systems can resolve."""
+    cluster = f"cluster{uuid.uuid4().hex}"
+    configure({f"fs.viewfs.mounttable.{cluster}.link./data": tmp_path.as_uri()})
+    return f"viewfs://{cluster}/data"
+
+
+@pytest.fixture
+def bytes_moved(spark, configure):
+    """Run an action, and tell the bytes that Spark read from files and wrote to files meanwhile."""
+    # Hadoop does not count Parquet's scattered reads unless they are made one by one.
+    configure({"parquet.hadoop.vectored.io.enabled": "false"})
+
+    def totals() -> list[int]:
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return [sum(each.getBytesRead() for each in counters), sum(each.getBytesWritten() for each in counters)]
+
+    def measure(action) -> list[int]:
+        before = totals()
+        action()
+        return [end - start for start, end in zip(before, totals())]
+
+    return measure

@@ -105,7 +105,9 @@ class Inbox:
         folder.mkdir(parents=True)
 
     def add(self, *rows: dict) -> None:
-        pq.write_table(to_arrow(list(rows), self.schema), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        name = f"{len(list(self.folder.iterdir()))}.parquet"
+        pq.write_table(to_arrow(list(rows), self.schema), self.folder / "_draft")
+        (self.folder / "_draft").rename(self.folder / name)
 
     def stream(self) -> DataFrame:
         return self.spark.readStream.schema(self.schema).parquet(str(self.folder))

@@ -3,17 +3,29 @@
 import csv
 import io
 import random
+import tracemalloc
+from itertools import product
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.datasets import HEADER, NOON, ODD_TEXTS, alert, alert_log, csv_text
-from txrisk.operators import alert_files
+from txrisk.jobs.compaction import compact_alert_files
+from txrisk.operators import alert_files, skew
 from txrisk.schema import ALERT_FIELDS, STORED_ALERT
-from txrisk.sources import alert_csv
-from txrisk.sources.alert_folder import archived_files, read_alert_files, read_alerts_tolerant
+from txrisk.sources import alert_csv, csv_pieces
+from txrisk.sources.alert_folder import (
+    archived_files,
+    list_alert_files,
+    read_alert_files,
+    read_alerts_tolerant,
+    restore_files,
+)
+from txrisk.sources.csv_pieces import follow_quotes
 from txrisk.sources.tables import read_table
 
 
@@ -64,17 +76,49 @@ def test_a_single_file_may_have_any_name_and_a_byte_order_mark(spark, tmp_path):
     assert (row.tx_id, row.amount, row.timestamp, row.processed_at) == ("TX1", 4000.0, NOON, NOON)
 
 
-def test_splitting_agrees_with_pythons_csv_reader_on_random_text(spark, tmp_path):
+def random_files(count: int, length: int, header: str = "tx_id,user_id,store\n") -> tuple[dict[str, str], list[tuple]]:
+    """Random texts by file name, and the rows that Python's CSV reader finds in those that are not damaged."""
     rng = random.Random(11)
     pieces = ["a", "ż", " ", ",", ",", '"', '""', '"x,\ny"', "\n", "\n", "\r\n", "\\"]
-    texts = ["tx_id,user_id,store\n" + "".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(5000)]
+    texts = [header + "".join(rng.choices(pieces, k=rng.randrange(length))) for _ in range(count)]
     expected = []
     for place, text in enumerate(texts):
         # A sentinel line is read as a row of its own unless a quote is still open.
-        *rows, last = [row for row in csv.reader(io.StringIO(text + "\nend", newline="")) if row][1:]
-        if last == ["end"] and all(len(row) <= 3 for row in rows):
+        names, *rows, last = [row for row in csv.reader(io.StringIO(text + "\nend", newline="")) if row]
+        if last == ["end"] and all(len(row) <= len(names) for row in rows):
             expected += [(f"part-{place}.csv", *(cell or None for cell in (*row, "", "")[:3])) for row in rows]
-    named = {f"part-{place}.csv": text for place, text in enumerate(texts)}
+    return {f"part-{place}.csv": text for place, text in enumerate(texts)}, expected
+
+
+def test_the_prefix_scan_equals_following_the_quotes_line_by_line():
+    for lines in product(product([False, True], repeat=2), repeat=5):
+        found = follow_quotes(*np.array(lines).T, np.array([False, True]))
+        for state in (0, 1):
+            assert found[state].tolist() == [state := line[state] for line in lines]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0])
+def test_records_and_headers_are_rebuilt_wherever_the_splits_fall(
+    spark, configure, monkeypatch, tmp_path, broadcast_bytes
+):
+    named, expected = random_files(14, 70, header='\n\r\ntx_id,user_id,store,"a long,\n\nheader\n""cell""\n",b,c,d\n')
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    store = csv_pieces.snapshot
+
+    def store_from_tiny_splits(*args, **options):
+        configure({"spark.sql.files.maxPartitionBytes": "19"})
+        stored = store(*args, **options)
+        configure({"spark.sql.files.maxPartitionBytes": "128m"})
+        return stored
+
+    monkeypatch.setattr(csv_pieces, "snapshot", store_from_tiny_splits)
+    files = read_alert_files(spark, write_files(tmp_path, named), piece_bytes=8)
+    assert len(expected) > 20
+    assert_same_rows(alert_files.load_alerts(files).select("file_path", *ALERT_FIELDS[:2], "store").collect(), expected)
+
+
+def test_splitting_agrees_with_pythons_csv_reader_on_random_text(spark, tmp_path):
+    named, expected = random_files(5000, 12)
     whole = archived_files(spark.createDataFrame(list(named.items()), "file_path string, file_text string"))
     for files in (whole, read_alert_files(spark, write_files(tmp_path, named), piece_bytes=1)):
         loaded = alert_files.load_alerts(files).select("file_path", "tx_id", "user_id", "store")
@@ -101,12 +145,13 @@ def test_written_files_are_read_correctly_by_other_tools(spark, tmp_path):
         assert [row.store for row in read_back.orderBy("hour").collect()] == [store or None for store in stores]
 
 
-def test_any_text_survives_the_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [None, 1])
+def test_any_text_survives_the_round_trip(spark, tmp_path, split_bytes):
     rng = random.Random(3)
     pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "\0", "#", "\ufeff", "\u2028", "😀", "null"]
     rows = [alert(hour=n, tx_id="".join(rng.choices(pieces, k=1 + n % 4))) for n in range(2000)] + [{}]
     alert_csv.write_alerts_csv(alert_log(spark, rows), str(tmp_path))
-    read_back = alert_csv.read_alerts(spark, str(tmp_path), STORED_ALERT)
+    read_back = alert_csv.read_alerts(spark, str(tmp_path), STORED_ALERT, split_bytes)
     assert dict(read_back.select("hour", "tx_id").collect()) == {row.get("hour"): row.get("tx_id") for row in rows}
 
 
@@ -123,10 +168,78 @@ def test_both_readers_take_each_file_of_a_hidden_subfolder_once(spark, tmp_path)
         assert sorted(row.tx_id for row in read_back.collect()) == sorted(f"in {place}" for place in places)
 
 
-def test_the_strict_reader_refuses_another_layout(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [None, 1])
+def test_the_strict_reader_refuses_another_layout(spark, tmp_path, split_bytes):
     write_files(tmp_path, {"part-0.csv": csv_text([alert()], sorted(ALERT_FIELDS))})
     with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
-        alert_csv.read_alerts(spark, str(tmp_path), STORED_ALERT).collect()
+        alert_csv.read_alerts(spark, str(tmp_path), STORED_ALERT, split_bytes).collect()
+
+
+def test_the_strict_reader_divides_one_large_file_among_the_cores(spark, configure, tmp_path):
+    configure({"spark.sql.files.openCostInBytes": "100k", "spark.sql.files.minPartitionNum": "8"})
+    text = csv_text([alert(hour=n, store=f'line\n"{n}",\n') for n in range(20_000)])
+    folder = write_files(tmp_path, {"good/part-0.csv": text, "bad/part-0.csv": text + '"'})
+    rows = alert_csv.read_alerts(spark, f"{folder}/good", STORED_ALERT, split_bytes=10**6)
+    found = rows.select("hour", "store", "processed_at", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in found) == [(n, f'line\n"{n}",\n', NOON) for n in range(20_000)]
+    assert np.bincount([row[3] for row in found]).max() < len(found) / 3
+    with pytest.raises(Exception, match="unclosed quote"):
+        alert_csv.read_alerts(spark, f"{folder}/bad", STORED_ALERT, split_bytes=10**6).count()
+
+
+def test_any_storage_that_spark_can_reach_is_written_and_read(spark, mounted, tmp_path):
+    write_files(tmp_path / "alerts", {"_old/part-1.csv": csv_text([alert()] * 50), "part-empty.csv": ""})
+    alert_csv.write_alerts_csv(alert_log(spark, [alert()]).coalesce(1), f"{mounted}/alerts")
+    state = alert_files.capture_folder(read_alert_files(spark, f"{mounted}/alerts", piece_bytes=1000))
+    assert (state.n_files, state.alerts.count()) == (3, 51)
+    assert alert_csv.read_alerts(spark, f"{mounted}/alerts").count() == 51
+
+
+def test_odd_names_edited_files_and_a_foreign_commit_log_hide_nothing(spark, tmp_path):
+    folder = tmp_path / "a+b %20{c}"
+    alert_csv.write_alerts_csv(alert_log(spark, [alert()]).coalesce(1), str(folder))
+    names = [next(folder.glob("part-*")).name, "10:30/part-10:30.csv", "ż #?/part-a+b%41.csv", "day=1/part-\n.csv"]
+    write_files(folder, {"_spark_metadata/0": "v1", **{name: csv_text([alert(tx_id=name)]) for name in names}})
+    found = read_alerts_tolerant(spark, str(folder)).select("file_path", "tx_id")
+    assert_same_rows(found.collect(), zip(names, names))
+
+
+def test_small_files_are_read_in_the_jvm_without_a_shuffle(spark, tmp_path):
+    alerts = read_alerts_tolerant(spark, write_files(tmp_path, {"part-0.csv": csv_text([alert()])}))
+    plan = alerts._jdf.queryExecution().executedPlan().toString()
+    assert "binaryFile" in plan and not any(step in plan for step in ("Exchange", "Arrow", "Python"))
+
+
+def test_files_are_counted_unopened_and_without_their_names_reaching_python(spark, bytes_moved, tmp_path):
+    names = [f"{'_old/' * (n % 2)}part-{n:0200d}.csv" for n in range(4000)]
+    folder, counts = write_files(tmp_path, {"notes.txt": "x", **dict.fromkeys(names, "x"), "part-.csv": ""}), []
+    alert_files.alert_file_count(list_alert_files(spark, f"{folder}/notes.txt")).first()
+    tracemalloc.start()
+    moved = bytes_moved(lambda: counts.extend(alert_files.alert_file_count(list_alert_files(spark, folder)).first()))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (counts, moved) == ([4001], [0, 0])
+    assert peak < sum(map(len, names)) / 2
+
+
+def test_compaction_reads_each_file_once(spark, bytes_moved, tmp_path):
+    text = csv_text([alert()] * 5000)
+    files = read_alert_files(spark, write_files(tmp_path / "alerts", {"part-0.csv": text}))
+    n_read, _ = bytes_moved(lambda: compact_alert_files(files, str(tmp_path / "compacted")))
+    assert len(text) < n_read < 1.5 * len(text)
+
+
+def test_restoring_leaves_present_files_alone_and_stays_inside_the_folder(spark, mounted, tmp_path):
+    def archive(texts: dict[str, str]):
+        return spark.createDataFrame(list(texts.items()), "file_path string, file_text string").coalesce(1)
+
+    folder = tmp_path / "alerts"
+    write_files(folder, {"part-0.csv": "newer"})
+    restore_files(archive({"part-0.csv": "older", "_a/b/part-1.csv": "ż\r\n", "x.gz": ""}), f"{mounted}/alerts")
+    found = {str(path.relative_to(folder)): path.read_bytes().decode() for path in folder.rglob("*") if path.is_file()}
+    assert found == {"part-0.csv": "newer", "_a/b/part-1.csv": "ż\r\n", "x.gz": ""}
+    with pytest.raises(Exception, match="outside the folder"):
+        restore_files(archive({"../part-2.csv": ""}), str(folder))
 
 
 def test_union_aligns_by_name_types_text_and_keeps_repeats(spark):

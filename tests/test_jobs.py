@@ -82,8 +82,8 @@ def test_compacting_twice_changes_nothing_and_spares_the_source(spark, alert_fol
 
 
 def test_compaction_publishes_nothing_if_a_row_goes_missing(spark, alert_folder, tmp_path, monkeypatch):
-    load_alerts = compaction.load_alerts
-    monkeypatch.setattr(compaction, "load_alerts", lambda files: load_alerts(files).where("tx_id != 'TX7'"))
+    parse = compaction.load_with_status
+    monkeypatch.setattr(compaction, "load_with_status", lambda *args: parse(*args).where("NOT tx_id <=> 'TX7'"))
     with pytest.raises(RuntimeError, match="350 readable rows, but 349"):
         compaction.compact_alert_files(read_alert_files(spark, alert_folder), str(tmp_path / "out"))
     assert not (tmp_path / "out" / "alerts" / "versions").exists()

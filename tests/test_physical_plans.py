@@ -55,7 +55,8 @@ def test_row_by_row_queries_neither_shuffle_nor_leave_the_jvm(spark, shop_data,
 def test_a_good_message_is_parsed_once_however_it_is_filtered(spark, shop_data, explain):
     plan = explain(stream_alerts(read_table(spark, shop_data, "tx_messages")))
     assert plan.count("from_json(ArrayType") == 1
-    assert plan.count("from_json") == 2 and re.search(r"CASE WHEN \(+abs\(.* THEN .*from_json\(StructField\(:amount", plan)
+    assert plan.count("from_json") == 2
+    assert re.search(r"CASE WHEN \(+abs\(.* THEN .*from_json\(StructField\(:amount", plan)
     assert columns_read(plan) == {"value"}
 
 

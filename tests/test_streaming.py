@@ -13,9 +13,9 @@ from tests.datasets import NOON, Inbox, alert, alert_log, critical, csv_text, hi
 from tests.test_alert_files import write_files
 from txrisk.jobs import publishing
 from txrisk.operators import reports
-from txrisk.schema import CHARGEBACK, LANDED_TRANSACTION, POSITION_FIELDS, POSITIONED_ALERT, STORED_ALERT
+from txrisk.schema import CHARGEBACK, LANDED_TRANSACTION, POSITION_FIELDS, POSITIONED_ALERT
 from txrisk.session import STREAMING_SETTINGS
-from txrisk.sources.alert_csv import read_alerts, write_alerts_csv
+from txrisk.sources.alert_csv import read_alerts
 from txrisk.sources.alert_folder import read_alerts_tolerant, stream_alert_files
 from txrisk.sources.topics import FolderTopic
 from txrisk.sources.versioned import VersionedTable
@@ -33,50 +33,6 @@ from txrisk.streaming import (
 from txrisk.streaming.runner import AT_ONCE, UNTIL_DRAINED, await_outputs, fan_out, start_batches
 
 
-@pytest.fixture
-def topic(spark, tmp_path):
-    return Inbox(spark, tmp_path / "topic")
-
-
-@pytest.fixture
-def alerts(spark, tmp_path):
-    return Inbox(spark, tmp_path / "alerts", STORED_ALERT)
-
-
-@pytest.fixture
-def output(tmp_path):
-    return str(tmp_path / "output")
-
-
-@pytest.fixture
-def progress(tmp_path):
-    return str(tmp_path / "progress")
-
-
-@pytest.fixture
-def drain(output, progress):
-    """Run a job over what has arrived, and stop it."""
-    return lambda start_job, *inputs: await_outputs(start_job(*inputs, output, progress, UNTIL_DRAINED))
-
-
-@pytest.fixture
-def crash_after_write(monkeypatch):
-    """Make the next write to a versioned table succeed and the job die before it records its progress."""
-
-    def arm():
-        commit = VersionedTable._commit
-
-        def commit_and_die(*args, **kwargs):
-            monkeypatch.setattr(VersionedTable, "_commit", commit)
-            commit(*args, **kwargs)
-            raise RuntimeError("power cut")
-
-        monkeypatch.setattr(VersionedTable, "_commit", commit_and_die)
-        return pytest.raises(StreamingQueryException, match="power cut")
-
-    return arm
-
-
 def at(minutes: float) -> str:
     return (NOON + timedelta(minutes=minutes)).isoformat()
 
@@ -89,15 +45,14 @@ def test_the_scoring_job_prints_fifty_whole_alerts_and_stores_all(spark, topic,
     assert read_alerts(spark, output).count() == 60
 
 
-def test_a_restart_neither_loses_nor_repeats_an_alert(spark, topic, drain, output, tmp_path):
+def test_a_restart_neither_loses_nor_repeats_an_alert(spark, topic, drain, output):
     def run():
         drain(scoring.start_csv_output, scoring.stream_alerts(topic.stream(), keep=POSITION_FIELDS))
         return sorted(row.offset_no for row in read_alerts(spark, output, POSITIONED_ALERT).collect())
 
     topic.add(message(0, critical()))
     assert run() == [0]
-    # A file that a crashed task left behind is not in the commit log, and a finished input is not read again.
-    write_files(tmp_path / "output", {"part-orphan.csv": csv_text([alert()])})
+    # A finished input is not read again.
     (topic.folder / "0.parquet").write_bytes(b"no longer readable")
     topic.add(message(5, critical()))
     assert run() == run() == [0, 5]
@@ -219,16 +174,6 @@ def test_streamed_and_batch_messages_are_all_seen_at_rising_positions(spark, pro
     assert sorted(positions)[:2] == sorted((row.offset_no, row.partition_no) for row in streamed)
 
 
-def test_batch_and_stream_never_hide_each_others_alert_files(spark, topic, drain, output, progress, tmp_path):
-    topic.add(message(0, critical()))
-    drain(scoring.start_csv_output, scoring.stream_alerts(topic.stream()))
-    with pytest.raises(ValueError, match="stream"):
-        write_alerts_csv(alert_log(spark, [alert()]), output)
-    write_alerts_csv(alert_log(spark, [alert()]), str(tmp_path / "batch"))
-    with pytest.raises(ValueError, match="hide"):
-        scoring.start_csv_output(scoring.stream_alerts(topic.stream()), str(tmp_path / "batch"), progress)
-
-
 def test_a_late_message_corrects_its_hour(spark, topic, drain, output):
     topic.add(message(0, transaction(), appended_at=NOON + timedelta(hours=1)), message(1, None))
     drain(live.start_hourly_alert_rate, topic.stream())

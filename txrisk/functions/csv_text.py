@@ -15,12 +15,29 @@ _RECORD = rf'(?:{_QUOTED})?+(?:[^"\r\n]++|(?<=,){_QUOTED}|"|\r(?!\n))*+'
 _CELL = rf"(?:{_QUOTED})?+[^,]*+"
 _CLOSED_CELL = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 
+_PLAIN_INSIDE = r'(?:[^"]|"")*'
+_AFTER_QUOTES = r'(?:[^",][^,]*)?'
+_UP_TO_OPEN_CELL = rf'(?:(?:"{_PLAIN_INSIDE}")?{_AFTER_QUOTES},)*"{_PLAIN_INSIDE}'
+# The same grammar for Arrow's patterns: a line that ends inside quotes if it begins outside, and if it begins inside.
+ENDS_INSIDE_QUOTES = (rf"\A{_UP_TO_OPEN_CELL}\z", rf'\A{_PLAIN_INSIDE}(?:"{_AFTER_QUOTES},{_UP_TO_OPEN_CELL})?\z')
+
 
 def split_records(text: Column) -> Column:
     """The records of a file, header first. Blank lines are left out; quoted line breaks stay."""
     return F.regexp_extract_all(text, F.lit(rf"(?!\r?\n|\z){_RECORD}"), 0)
 
 
+def first_record(text: Column) -> Column:
+    """The first of :func:`split_records`, or null, without looking at the others."""
+    return F.regexp_substr(text, F.lit(rf"(?!\r?\n|\z){_RECORD}"))
+
+
+def most_cells(text: Column | str) -> Column:
+    """The cells of the longest record. Stripping the text to its separators is cheaper than splitting it."""
+    separators = F.regexp_replace(text, rf"(?<![^,\n]){_QUOTED}|[^,\n]++", "")
+    return F.length(F.array_max(F.split(separators, "\n"))) + 1
+
+
 def has_unclosed_quote(records: Column) -> Column:
     """Whether the file ends inside quotes, which only its last record can show."""
     last = F.coalesce(F.try_element_at(records, F.lit(-1)), F.lit(""))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import sum_or_zero
 from txrisk.functions.times import day_of
-from txrisk.operators.alert_files import audit_files, load_alerts
+from txrisk.operators.alert_files import file_status, load_with_status
+from txrisk.session import snapshot
 from txrisk.sources.versioned import VersionedTable
 
 
@@ -20,21 +21,22 @@ def compact_alert_files(files: DataFrame, output: str) -> Compacted:
     """Write the tables ``alerts``, divided by ``processed_day``, and ``skipped_files`` below ``output``.
 
     The new alerts become visible only if the rows read back equal the rows counted in the
-    source, which is never touched. Running again replaces the result with an equal one.
+    source, which is parsed once and never touched. Running again replaces the result with an equal one.
     """
     spark = files.sparkSession
     alerts = VersionedTable(spark, f"{output}/alerts", partition_by="processed_day")
     skipped = VersionedTable(spark, f"{output}/skipped_files")
     source = Observation()
-    audit = audit_files(files).observe(source, F.sum("n_rows").alias("n_rows"))
-    skipped.replace(audit.where("status != 'ok'").select("file_path", "status"))
-    n_read = source.get["n_rows"] or 0
+    parsed = snapshot(load_with_status(files, source), "parsed-files")
+    skipped.replace(parsed.groupBy("file_path").agg(file_status()).where("status != 'ok'"))
+    n_read = source.get.get("n_rows") or 0
 
     def check(written: DataFrame) -> None:
         if (n_written := written.count()) != n_read:
             raise RuntimeError(f"The source holds {n_read} readable rows, but {n_written} were written.")
 
-    alerts.replace(load_alerts(files).withColumn("processed_day", day_of("processed_at")), check=check)
+    readable = parsed.where("status = 'ok'").drop("status")
+    alerts.replace(readable.withColumn("processed_day", day_of("processed_at")), check=check)
     return Compacted(alerts.read(), skipped.read())
 
 

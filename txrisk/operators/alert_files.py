@@ -61,17 +61,21 @@ def _split_files(files: DataFrame) -> DataFrame:
     return records.select("file_path", "is_data_file", F.inline(F.array(cells))).withColumn("status", F.expr(status))
 
 
+def file_status() -> Column:
+    """Aggregate: a file's ``status`` from those of its pieces. Of the others, ``ok`` sorts above ``empty``."""
+    return F.when(F.bool_or(F.col("status") == "damaged"), "damaged").otherwise(F.max("status")).alias("status")
+
+
 def audit_files(files: DataFrame) -> DataFrame:
     """Per file: ``ignored``, ``damaged``, ``empty`` or ``ok``, and what an ``ok`` file holds and lacks."""
     usable = F.col("status") == "ok"
     short_rows = F.expr("size(filter(rows, cells -> size(cells) < size(header)))")
     missing_columns = F.size(F.array_except(F.lit(list(ALERT_FIELDS)), "header"))
-    # The pieces of a file can differ only in being empty or ok, and ok is the greater.
     return (
         _split_files(files)
         .groupBy("file_path")
         .agg(
-            F.max("status").alias("status"),
+            file_status(),
             F.sum(F.when(usable, F.size("rows"))).alias("n_rows"),
             F.sum(F.when(usable, short_rows)).alias("n_short_rows"),
             F.max(F.when(usable, missing_columns)).alias("n_missing_columns"),
@@ -92,20 +96,34 @@ def _cell_text(cell: Column) -> Column:
     return F.when((cell != "") & (cell != '""'), unquote(cell))
 
 
-def load_stored_alerts(files: DataFrame) -> DataFrame:
-    """:func:`load_alerts` with ``timestamp`` left as text, which is how the alert log keeps it."""
-    usable = _split_files(files.where("is_data_file")).where("status = 'ok'")
+def _stored_alerts(pieces: DataFrame, *carried: str) -> DataFrame:
+    """A row per data row of split pieces, and one of nulls for a piece that has none."""
     places = [f"int(array_position(header, '{name}')) - 1 AS {name}" for name in ALERT_FIELDS]
     # One lambda reads all cells. A copy per column would make the generated method too long for the JIT compiler.
     texts = F.transform("rows", lambda cells: F.transform(cells, _cell_text))
     alerts = (
-        usable.selectExpr("file_path", "rows", *places)
-        .select("file_path", *ALERT_FIELDS, F.explode(texts).alias("cells"))
-        .selectExpr("file_path", *(f"get(cells, {name}) AS {name}" for name in ALERT_FIELDS))
+        pieces.selectExpr(*carried, "rows", *places)
+        .select(*carried, *ALERT_FIELDS, F.explode_outer(texts).alias("cells"))
+        .selectExpr(*carried, *(f"get(cells, {name}) AS {name}" for name in ALERT_FIELDS))
     )
     return coerce_numbers(alerts).withColumn("processed_at", processing_time())
 
 
+def load_stored_alerts(files: DataFrame) -> DataFrame:
+    """:func:`load_alerts` with ``timestamp`` left as text, which is how the alert log keeps it."""
+    return _stored_alerts(_split_files(files.where("is_data_file")).where("status = 'ok'"), "file_path")
+
+
+def load_with_status(files: DataFrame, tally: Observation) -> DataFrame:
+    """Alerts and audit from one parse: the alerts with the ``status`` ok, and a row of nulls for every other piece.
+
+    ``tally`` gets ``n_rows``, the data rows as they were counted in the text.
+    """
+    pieces = _split_files(files).withColumn("rows", F.when(F.col("status") == "ok", F.col("rows")))
+    counted = pieces.observe(tally, F.sum(F.array_size("rows")).alias("n_rows"))
+    return coerce_timestamps(_stored_alerts(counted, "status", "file_path"))
+
+
 def load_alerts(files: DataFrame) -> DataFrame:
     """One row per data row of the usable files: ``file_path`` and the twelve typed alert columns.
 

@@ -13,11 +13,13 @@ from txrisk.session import parallelism, shuffle_partitions
 
 SALT = "_salt"
 BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 64 * 2**20
 
 _PARTS_PER_PARTITION = 4
 _ROWS_PER_PART = 2_000_000
 _PROBES_PER_PART = 64
 _MIN_PROBES = 1024
+_ROW_OVERHEAD_BYTES = 48
 
 
 def _group_hash(keys: Sequence[str]) -> Column:
@@ -99,3 +101,19 @@ def sized_lookup(
     if n_table <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup(rows, table, keys, spread_by, how)
+
+
+def weigh(table: DataFrame) -> tuple[int, int]:
+    """The rows of a stored table, and about the bytes that they would take in a broadcast."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    n_rows, n_bytes = table.agg(F.count("*"), F.sum(row_bytes)).first()
+    return n_rows, n_bytes or 0
+
+
+def weighed_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """:func:`lookup` for a stored table whose rows may be wide: it is broadcast if its bytes are few."""
+    if weigh(table)[1] <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table, keys, spread_by, how)

@@ -95,11 +95,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def snapshot(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, for wide rows that several readers prune."""
+def snapshot(rows: DataFrame, purpose: str, **options: object) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet written with ``options``, for wide rows that several readers prune."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -3,69 +3,108 @@
 The files follow RFC 4180, so pandas and spreadsheets read them too: Spark's default would
 escape quotes with a backslash and trim spaces. CSV cannot tell empty text from null, and
 times are kept to the millisecond; everything else survives a round trip.
-"""
 
-import re
-from fnmatch import fnmatchcase
+Files are written as ``.tmp`` drafts and get their names only once their whole write has succeeded.
+So every ``part-*.csv`` is complete, no reader needs a commit log, and any number of streams, batch
+jobs and other tools can share a folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from txrisk.functions.csv_text import split_cells, split_records, unquote
+from txrisk.operators.frames import once
 from txrisk.schema import ALERT
-from txrisk.sources.folders import Folders
+from txrisk.sources.csv_pieces import read_pieces
+from txrisk.sources.file_tree import FILE_SIZE, FileTree, total_bytes
+from txrisk.sources.folders import Folders, Note
+from txrisk.sources.versioned import Load
 
 DATA_FILE_GLOB = "part-*.csv"
 
-_GLOB_CHARACTER = r"[][{}*?\\]"
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
     # Left unset, this is the NUL character, which the reader would then drop from quoted text.
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'",
 }
-# A file with quoted line breaks cannot be split between tasks, so no file may grow large.
-_WRITE_OPTIONS = {**_DIALECT, "maxRecordsPerFile": "500000"}
+# A file with quoted line breaks is costly to split between tasks, so no file may grow large.
+_WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n", "maxRecordsPerFile": "500000", "extension": "tmp"}
+_READ_OPTIONS = {**_DIALECT, "lineSep": "\n", "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+# A file is split if it exceeds one core's share of the folder, kept within these limits.
+_LEAST_SPLIT_BYTES, _MOST_WHOLE_BYTES = 32 * 2**20, 256 * 2**20
+
+
+def _write_draft(alerts: DataFrame, folders: Folders, folder: str) -> str:
+    draft = folders.new_draft(folder)
+    alerts.write.options(**_WRITE_OPTIONS).csv(draft)
+    return draft
+
+
+def _publish_files(folders: Folders, draft: str, folder: str) -> None:
+    """Move the files that are still in a finished draft. Spark has put a random id in their names."""
+    for name in folders.names(draft):
+        folders.publish(f"{draft}/{name}", f"{folder}/{name.removesuffix('.tmp')}.csv")
+    folders.discard(draft)
 
 
 def write_alerts_csv(alerts: DataFrame, folder: str) -> None:
-    """Add alerts to a folder as CSV files, each with a header. A stream's folder would hide them, and is refused."""
-    if Folders(alerts.sparkSession).has_commit_log(folder):
-        raise ValueError(f"A stream writes to {folder}, so readers would not see these files.")
-    alerts.write.mode("append").options(**_WRITE_OPTIONS).csv(folder)
+    """Add alerts to a folder as CSV files, each with a header."""
+    folders = Folders(alerts.sparkSession)
+    _publish_files(folders, _write_draft(alerts, folders, folder), folder)
+
 
+def append_alerts_once(alerts: DataFrame, folder: str, load: Load, commit_log: str) -> None:
+    """Add a stream's batch to a folder exactly once, wherever the job dies.
 
-def csv_stream_writer(alerts: DataFrame, folder: str) -> DataStreamWriter:
-    """The same files for a stream. The sink's commit log makes each row appear exactly once."""
+    The batch is committed by noting its finished draft at ``commit_log``. A replay of a committed batch
+    only moves what is left in that draft, and the draft of an uncommitted one is never looked at again.
+    """
     folders = Folders(alerts.sparkSession)
-    if not folders.has_commit_log(folder) and any(fnmatchcase(name, DATA_FILE_GLOB) for name in folders.names(folder)):
-        raise ValueError(f"{folder} holds alert files that a stream's commit log would hide from readers.")
-    return alerts.writeStream.format("csv").options(**_WRITE_OPTIONS, path=folder)
+    commit = Note(folders, commit_log)
+    if not commit.value or Load(*commit.value["load"]) != load:
+        commit.write({"load": load, "draft": _write_draft(alerts, folders, folder)})
+    _publish_files(folders, commit.value["draft"], folder)
+
 
+def _parse_strictly(pieces: DataFrame, schema: StructType) -> DataFrame:
+    header = F.transform(split_cells(F.get("records", 0)), lambda cell: F.lower(unquote(cell)))
+    problem = F.when(F.col("is_damaged"), " has an unclosed quote or a row longer than its header.").when(
+        header != F.lit([name.lower() for name in schema.names]), " has a header that differs from the schema."
+    )
+    rows = F.expr("slice(records, 2, size(records))")
+    rows = F.when(problem.isNull(), rows).otherwise(F.raise_error(F.concat("file_path", problem)))
+    records = pieces.withColumn("records", once(split_records(F.col("file_text")))).select(F.explode(rows))
+    # An empty cell in front keeps the parser from taking a record's first character for a byte order mark.
+    padded = StructType([StructField("_padding", StringType()), *schema])
+    parsed = F.from_csv(F.concat(F.lit(","), "col"), padded.simpleString(), {**_DIALECT, "mode": "FAILFAST"})
+    return records.select(F.inline(F.array(parsed))).drop("_padding")
 
-def _hidden_data_folders(folders: Folders, folder: str) -> list[str]:
-    """The subfolders with data files that Spark's listing passes over, as paths that it does not take for patterns."""
-    places = (path.rpartition("/") for path in folders.hidden_entries(folder))
-    parents = {parent for parent, _, name in places if fnmatchcase(name, DATA_FILE_GLOB)}
-    return [re.sub(_GLOB_CHARACTER, r"\\\g<0>", parent) for parent in sorted(parents)]
 
+def read_alerts(
+    spark: SparkSession, folder: str, schema: StructType = ALERT, split_bytes: int | None = None
+) -> DataFrame:
+    """Read back every ``part-*.csv`` at any depth, or one file.
 
-def read_alerts(spark: SparkSession, folder: str, schema: StructType = ALERT) -> DataFrame:
-    """Read back every ``part-*.csv`` at any depth, or one file. In a stream's folder, only committed files count.
+    Spark's CSV source gives a file with quoted line breaks to a single task. Files of more than
+    ``split_bytes``, by default those that would keep the others waiting, are divided among all cores.
 
     A header that differs from ``schema`` is an error. For folders that other tools have touched, use
     :func:`txrisk.sources.alert_folder.read_alerts_tolerant`.
     """
-    folders = Folders(spark)
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    if folders.is_file(folder):
-        return reader.csv(folder)
-    hidden = [] if folders.has_commit_log(folder) else _hidden_data_folders(folders, folder)
-    return reader.options(recursiveFileLookup=True, pathGlobFilter=DATA_FILE_GLOB).csv([folder, *hidden])
+    tree = FileTree(spark, folder)
+    rows = tree.scan(spark.read.format("csv").schema(schema).options(**_READ_OPTIONS), DATA_FILE_GLOB)
+    n_bytes = total_bytes(rows)
+    share = n_bytes // spark.sparkContext.defaultParallelism
+    split_bytes = split_bytes or min(max(share, _LEAST_SPLIT_BYTES), _MOST_WHOLE_BYTES)
+    is_large = F.col(FILE_SIZE) > split_bytes
+    if n_bytes <= split_bytes or rows.where(is_large).isEmpty():
+        return rows
+    return rows.where(~is_large).union(_parse_strictly(read_pieces(tree, DATA_FILE_GLOB, is_large), schema))

@@ -1,48 +1,44 @@
 """Alert folders in any state: nested, with mixed layouts, damaged files, huge files and strangers.
 
-The functions here give *pieces*: runs of whole records below their file's header. A small file is
-one piece, so memory never depends on a file's size. :mod:`txrisk.operators.alert_files` turns
-pieces into alerts. Executors open the files through PyArrow, which must be able to reach them.
+Every ``part-*.csv`` at any depth counts, whoever wrote it. The functions here give *pieces*: runs of
+whole records below their file's header. A small file is one piece, and a large one is cut by
+:mod:`txrisk.sources.csv_pieces`, so memory never depends on a file's size. Each file has one piece that
+``is_first``. :mod:`txrisk.operators.alert_files` turns pieces into alerts.
 """
 
-import io
-import re
+import uuid
 from collections.abc import Iterator
-from itertools import pairwise
-from typing import BinaryIO
-from urllib.parse import unquote
+from functools import cache
 
-import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txrisk.operators.alert_files import load_alerts
+from txrisk.operators.frames import empty_frame
+from txrisk.operators.ordered import number_rows
 from txrisk.session import ship_by_value
 from txrisk.sources.alert_csv import DATA_FILE_GLOB
+from txrisk.sources.csv_pieces import PIECE_BYTES, read_pieces
+from txrisk.sources.feeds import Feed, Supply
+from txrisk.sources.file_tree import FILE_SIZE, FileTree
 from txrisk.sources.folders import Folders
+from txrisk.sources.versioned import Load, VersionedTable
 
 ship_by_value(__name__)
 
-PIECE_BYTES = 2**20
+BATCH_FILES = 20_000
 
-_TASK_BYTES = 128 * 2**20
-# Opening a file costs about as much as reading this much of it.
-_OPEN_BYTES = 256 * 2**10
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+_BYTE_ORDER_MARK = "\ufeff"
 _DATA_FILE_PATH = r"(?:\A|/)part-[^/]*\.csv\z"
-_PIECE = "file_path string, is_data_file boolean, is_first boolean, is_damaged boolean, content binary"
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_PIECE = "file_path string, is_damaged boolean, file_text string, is_data_file boolean, is_first boolean"
+_BATCHES = "batches"
 
-# A quote opens only at the start of a cell.
-_OPENING = rb'"(?<![^,\n]")'
-_QUOTED = _OPENING + rb'(?:[^"]++|"")*+"'
-_HEADER = rb"(?:\r?\n)*+((?:" + _QUOTED + rb"|[^\n])*+\n?)"
 
-
-def _is_data_file() -> Column:
-    return F.col("file_path").rlike(_DATA_FILE_PATH)
+def _is_data_file(path: str = "file_path") -> Column:
+    return F.col(path).rlike(_DATA_FILE_PATH)
 
 
 def archived_files(archive: DataFrame) -> DataFrame:
@@ -51,120 +47,124 @@ def archived_files(archive: DataFrame) -> DataFrame:
     return archive.select("file_path", "file_text").withColumns(flags)
 
 
-def _record_bounds(file: BinaryIO, piece_bytes: int) -> list[int] | None:
-    """Offsets between records, about ``piece_bytes`` apart, or None if the file is damaged.
+class _Listing:
+    """The files at an existing path at one moment, with ``file_path`` and ``is_data_file`` in ``files``."""
 
-    Each block is reduced to an outline without quoted text, in which commas and line ends mean what they say.
-    A block that ends inside quotes is followed line by line to the end of its record.
-    """
-    bounds, open_record, header_commas = [file.tell()], b"", None
-    while block := file.read(0 if open_record else piece_bytes) + file.readline():
-        outline = re.sub(_QUOTED, b"q", open_record + block)
-        opening = re.search(_OPENING, outline)
-        lines = outline[: opening.end() if opening else None].split(b"\n")
-        open_record = lines.pop() if opening else b""
-        commas = [line.count(b",") for line in lines if line not in (b"", b"\r")]
-        if commas:
-            header_commas = commas[0] if header_commas is None else header_commas
-            if max(commas) > header_commas:
-                return None
-        if not opening:
-            bounds.append(file.tell())
-    return None if open_record else bounds
-
-
-def _pieces(file: BinaryIO, piece_bytes: int) -> Iterator[bytes | None]:
-    """The pieces of a file, or a single None if it is large and damaged. A large file is judged before it is cut."""
-    start = file.read(piece_bytes + 1)
-    if len(start) <= piece_bytes:
-        yield start.removeprefix(_BYTE_ORDER_MARK)
-        return
-    file.seek(len(_BYTE_ORDER_MARK) if start.startswith(_BYTE_ORDER_MARK) else 0)
-    bounds, header = _record_bounds(file, piece_bytes), b""
-    if bounds is None:
-        yield None
-        return
-    file.seek(bounds[0])
-    for first, end in pairwise(bounds):
-        piece = header + file.read(end - first)
-        header = header or re.match(_HEADER, piece)[1]
-        yield piece
-
-
-def _read_pieces(names: DataFrame, system: fs.FileSystem, folder: str, piece_bytes: int) -> DataFrame:
-    """Open each data file of ``names``. A file that has vanished since the listing counts as empty."""
-
-    def contents(name: str, is_data_file: bool) -> Iterator[bytes | None]:
-        try:
-            file = io.BufferedReader(system.open_input_file(f"{folder}/{name}")) if is_data_file else io.BytesIO()
-        except FileNotFoundError:
-            file = io.BytesIO()
-        with file:
-            yield from _pieces(file, piece_bytes)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, n_bytes = [], 0
-        for listed in (row for batch in batches for row in batch.to_pylist()):
-            for number, piece in enumerate(contents(*listed.values())):
-                rows.append({**listed, "is_first": number == 0, "is_damaged": piece is None, "content": piece or b""})
-                n_bytes += len(piece or b"") + len(listed["file_path"])
-                if n_bytes >= piece_bytes:
-                    yield pa.RecordBatch.from_pylist(rows)
-                    rows, n_bytes = [], 0
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
-
-    pieces = names.select("file_path", "is_data_file").mapInArrow(read, _PIECE)
-    return pieces.withColumn("file_text", F.make_valid_utf8(F.col("content").cast("string"))).drop("content")
-
-
-def _list_once(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str, dict[str, int], bool]:
-    """The file system, the folder, the size of each file by its path below that, and whether ``path`` is a file."""
-    folders = Folders(spark)
-    system, base = folders.for_executors(path)
-    if (single := system.get_file_info(base)).is_file:
-        return system, base.rpartition("/")[0], {single.base_name: single.size}, True
-    # The log is read first, so that the listing has every file of each batch in it.
-    logged = spark.read.schema("line string").text(path).inputFiles() if folders.has_commit_log(path) else None
-    entries = system.get_file_info(fs.FileSelector(base, allow_not_found=True, recursive=True))
-    sizes = {entry.path[len(base) + 1 :]: entry.size for entry in entries if entry.is_file}
-    if logged is not None:
-        committed = {unquote(uri).rpartition("/")[2] for uri in logged}
-        sizes = {name: size for name, size in sizes.items() if name in committed or "/" in name}
-    return system, base, sizes, False
+    def __init__(self, tree: FileTree):
+        scanned = tree.scan(tree.spark.read.format("binaryFile").option("ignoreMissingFiles", True))
+        is_single = F.lit(tree.is_single_file)
+        self.tree, self._contents = tree, scanned.where(is_single | _is_data_file("_metadata.file_name"))
+        self.files = tree.listing(scanned).withColumn("is_data_file", is_single | _is_data_file())
 
+    def ages(self) -> DataFrame:
+        return self._contents.select(self.tree.path_of(), F.col("modificationTime").alias("modified_at"))
 
-def read_alert_files(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The pieces of all files at any depth below a folder, or of a single file of any name.
+    def pieces(self, files: DataFrame, is_wanted: Column, piece_bytes: int) -> DataFrame:
+        """A piece without text for each of ``files``, and the contents that ``is_wanted`` picks from the scan."""
+        is_small, text = F.col(FILE_SIZE) <= piece_bytes, F.make_valid_utf8(F.col("content").cast("string"))
+        text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text).alias("file_text")
+        read = self._contents.where(is_wanted & is_small).select(self.tree.path_of(), F.lit(False), text)
+        if not self._contents.where(is_wanted & ~is_small).isEmpty():
+            read = read.union(read_pieces(self.tree, DATA_FILE_GLOB, is_wanted & ~is_small, piece_bytes, files))
+        firsts = files.select("file_path", F.lit(False), F.lit(""), "is_data_file", F.lit(True))
+        return firsts.union(read.select("*", F.lit(True), F.lit(False))).toDF(*StructType.fromDDL(_PIECE).names)
 
-    The folder is listed once, now, so everything derived from the result sees the same files. Those
-    not named ``part-*.csv`` are reported but never opened. Of the files that a stream writes, only
-    committed ones are seen. A missing path has no files.
-    """
-    system, folder, sizes, is_single = _list_once(spark, path)
-    costs = np.array(list(sizes.values()), np.int64) + _OPEN_BYTES
-    task_bytes = min(_TASK_BYTES, costs.sum() // spark.sparkContext.defaultParallelism + 1)
-    _, tasks = np.unique((np.cumsum(costs) - costs) // task_bytes, return_inverse=True)
-    listing = pa.table({"file_path": pa.array(list(sizes), pa.string()), "task": tasks.astype(np.int32)})
-    names = spark.createDataFrame(listing).repartitionById(int(tasks.max(initial=0)) + 1, "task")
-    names = names.withColumn("is_data_file", _is_data_file() | F.lit(is_single))
-    return _read_pieces(names, system, folder, piece_bytes)
 
+def _no_pieces(spark: SparkSession) -> DataFrame:
+    return empty_frame(spark, StructType.fromDDL(_PIECE))
 
-def stream_alert_files(spark: SparkSession, folder: str, batch_limit: int | None = None) -> DataFrame:
-    """The pieces of the data files below a folder as they land, each file once and at most ``batch_limit`` a batch.
 
-    Spark does the watching, and does not look into subfolders whose names start with ``_`` or a dot.
+def read_alert_files(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The pieces of all files at any depth below a folder, or of a single file, which need not be named ``part-*.csv``.
+
+    The folder is listed now, so everything derived from the result sees the same files. Those that
+    are not data files are reported but never opened, and one that vanishes counts as empty. A missing
+    path has no files.
     """
-    folders = Folders(spark)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(recursiveFileLookup=True, ignoreMissingFiles=True, pathGlobFilter=DATA_FILE_GLOB)
-    landed = (reader.option("maxFilesPerTrigger", batch_limit) if batch_limit else reader).load(folder)
-    name = F.substr("path", F.lit(len(folders.qualified(folder)) + 2)).alias("file_path")
-    names = landed.select(name, F.lit(True).alias("is_data_file"))
-    return _read_pieces(names, *folders.for_executors(folder), PIECE_BYTES)
+    tree = FileTree(spark, path)
+    if not tree.exists:
+        return _no_pieces(spark)
+    listing = _Listing(tree)
+    return listing.pieces(listing.files, F.lit(True), piece_bytes)
+
+
+def list_alert_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path``, ``is_data_file`` and ``is_first`` of all files that :func:`read_alert_files` sees, unopened."""
+    tree = FileTree(spark, path)
+    files = _Listing(tree).files if tree.exists else _no_pieces(spark)
+    return files.selectExpr("file_path", "is_data_file", "true AS is_first")
 
 
 def read_alerts_tolerant(spark: SparkSession, path: str) -> DataFrame:
     """All readable alerts at a path as one typed table, which is empty if there are none."""
     return load_alerts(read_alert_files(spark, path))
+
+
+def _enter_new_files(listing: _Listing, ledger: VersionedTable, batch_limit: int) -> int:
+    """Give each data file that is not yet in the ledger a ``batch``, the oldest first. Return the number of batches."""
+    n_batches, fresh = ledger.last_sequence(_BATCHES) + 1, listing.files.where("is_data_file").select("file_path")
+    if n_batches:
+        fresh = fresh.join(ledger.read(), "file_path", "anti")
+    if not (n_fresh := fresh.count()):
+        return n_batches
+    if n_fresh > batch_limit:
+        fresh = number_rows(fresh.join(listing.ages(), "file_path", "left"), ["modified_at", "file_path"], "rank")
+    else:
+        fresh = fresh.withColumn("rank", F.lit(1)).repartition(1)
+    last = n_batches + (n_fresh - 1) // batch_limit
+    entries = fresh.selectExpr("file_path", f"{n_batches} + (rank - 1) div {batch_limit} AS batch")
+    ledger.append(entries, Load(_BATCHES, last))
+    return last + 1
+
+
+def stream_alert_files(
+    spark: SparkSession, folder: str, batch_limit: int | None = None, piece_bytes: int = PIECE_BYTES
+) -> Feed:
+    """The pieces of the data files below a folder as they land, each file once and at most ``batch_limit`` a batch.
+
+    It sees the same files as :func:`read_alert_files`, however old their dates are, and the folder need not
+    exist yet. New files are found by a join of the listing with a ledger of the known ones, so no process
+    has to remember them all. A file must be complete when it gets its name; later changes are not seen.
+    """
+
+    def look(records: str) -> Supply:
+        tree, ledger = FileTree(spark, folder), VersionedTable(spark, f"{records}/ledger")
+        if not tree.exists:
+            return Supply(0, 1, lambda _: _no_pieces(spark))
+        listing = _Listing(tree)
+
+        def read(offsets: range) -> DataFrame:
+            files = ledger.read().where(F.col("batch") == offsets.start).withColumn("is_data_file", F.lit(True))
+            return listing.pieces(files, tree.is_among(files), piece_bytes)
+
+        return Supply(_enter_new_files(listing, ledger, batch_limit or BATCH_FILES), 1, read)
+
+    return Feed(spark, look)
+
+
+def restore_files(archive: DataFrame, folder: str) -> None:
+    """Write each ``file_text`` of an archived folder to its ``file_path`` below ``folder``.
+
+    A file appears whole or not at all, and one that is already there stays as it is. Spark's writers
+    choose their own names, so tasks write through PyArrow.
+    """
+    folders = Folders(archive.sparkSession)
+    folders.make(folder)
+    system, base = folders.for_executors(folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_folder = cache(system.create_dir)
+        for batch in batches:
+            for path, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):
+                if ".." in path.split("/"):
+                    raise ValueError(f"{path} would lie outside the folder.")
+                if system.get_file_info(f"{base}/{path}").type == fs.FileType.NotFound:
+                    parent = f"{base}/{path}".rpartition("/")[0]
+                    make_folder(parent)
+                    draft = f"{parent}/_draft-{uuid.uuid4().hex}"
+                    with system.open_output_stream(draft, compression=None) as file:
+                        file.write(text.as_buffer())
+                    system.move(draft, f"{base}/{path}")
+            yield batch.select(["file_path"])
+
+    archive.select("file_path", "file_text").mapInArrow(write, "file_path string").count()

@@ -1,13 +1,25 @@
-"""File operations on any storage that Spark can reach, for markers and other small files."""
+"""File operations on any storage that Spark can reach, for folders, markers and other small files."""
 
+import json
 import re
 import uuid
-from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Where the library prepares files that it is about to add to a folder.
+DRAFTS = "_txrisk_drafts"
+
 _HIDDEN = ("_", ".")
+_LISTING_THREADS = 16
+
+
+def _kind_of(error: Py4JJavaError) -> str:
+    return error.java_exception.getClass().getSimpleName()
 
 
 class Folders:
@@ -17,6 +29,7 @@ class Folders:
         self._jvm = spark.sparkContext._jvm
         self._path_class = self._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._drafts: set[str] = set()
 
     def _locate(self, path: str):
         location = self._path_class(path)
@@ -30,15 +43,18 @@ class Folders:
         system, location = self._locate(path)
         return system.isFile(location)
 
-    def qualified(self, path: str) -> str:
-        """The path with its scheme, as Spark's file sources report it."""
+    def absolute(self, path: str) -> str:
+        """The path from the root of its file system, without scheme and host."""
         system, location = self._locate(path)
-        return system.makeQualified(location).toString()
+        return system.makeQualified(location).toUri().getPath().rstrip("/")
 
-    def for_executors(self, path: str) -> tuple[fs.FileSystem, str]:
-        """The same place as a PyArrow file system and a path in it, for tasks that open files themselves."""
-        system, location = self._locate(path)
-        uri = system.makeQualified(location).toUri().toASCIIString()
+    def for_executors(self, folder: str) -> tuple[fs.FileSystem, str]:
+        """An existing folder as a PyArrow file system and a path in it, for tasks that name their own files.
+
+        Mounts are followed to the storage behind them, which PyArrow must be able to reach by itself.
+        """
+        system, location = self._locate(folder)
+        uri = system.resolvePath(location).toUri().toASCIIString()
         return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
 
     def has_commit_log(self, folder: str) -> bool:
@@ -51,12 +67,31 @@ class Folders:
         if not system.exists(location):
             system.mkdirs(location)
 
+    def new_draft(self, folder: str) -> str:
+        """An unused path inside ``folder`` at which readers do not look."""
+        draft = f"{folder}/{DRAFTS}/_{uuid.uuid4().hex}"
+        self._drafts.add(draft)
+        return draft
+
+    def discard(self, draft: str) -> None:
+        """Remove a draft that this object gave out. Any other path is left alone."""
+        if draft in self._drafts:
+            system, location = self._locate(draft)
+            system.delete(location, True)
+
     def publish(self, draft: str, path: str) -> None:
         """Give a finished draft its name in one step. It never replaces what is there."""
         system, location = self._locate(path)
         if system.exists(location) or not system.rename(self._path_class(draft), location):
             raise FileExistsError(f"Another writer has created {path}.")
 
+    def publish_folder(self, draft: str, path: str) -> None:
+        """:meth:`publish` for a folder. A rename that loses a race moves the draft into the winner's folder."""
+        self.make(path.rpartition("/")[0])
+        self.publish(draft, path)
+        if self.exists(f"{path}/{draft.rpartition('/')[2]}"):
+            raise FileExistsError(f"Another writer has created {path}.")
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         system, location = self._locate(path)
@@ -70,22 +105,40 @@ class Folders:
         names = (path.rpartition("/")[2] for path in self._paths(system.listStatus(location)))
         return sorted(name for name in names if not name.startswith(_HIDDEN))
 
-    def hidden_entries(self, folder: str) -> Iterator[str]:
-        """The paths of all that lies in hidden subfolders, at any depth. Spark's listing passes over these."""
-        depth = 1
-        while True:
-            system, pattern = self._locate(folder + "/*" * (depth + 1))
-            if not (paths := self._paths(system.globStatus(pattern))):
-                return
-            for path in paths:
-                if any(name.startswith(_HIDDEN) for name in path.split("/")[-depth - 1 : -1]):
-                    yield path
-            depth += 1
+    def hidden_subfolders(self, folder: str) -> list[str]:
+        """The subfolders at any depth that Spark's listing passes over for their names, except the library's drafts.
+
+        Only folders are walked. Files are sifted out in the JVM, so their names never reach Python.
+        """
+        invoke, scala = self._jvm.java.lang.invoke, self._jvm.scala
+        status = self._jvm.org.apache.hadoop.fs.FileStatus._java_lang_class
+        signature = invoke.MethodType.methodType(self._jvm.java.lang.Boolean.TYPE)
+        method = invoke.MethodHandles.publicLookup().findVirtual(status, "isFile", signature)
+        is_file = invoke.MethodHandleProxies.asInterfaceInstance(scala.Function1._java_lang_class, method)
+        as_sequence, of_statuses = scala.Predef.genericWrapArray, scala.reflect.ClassTag.apply(status)
+
+        def subfolders(parent: str) -> list[str]:
+            system, location = self._locate(parent)
+            try:
+                entries = as_sequence(system.listStatus(location))
+            except Py4JJavaError as error:
+                if _kind_of(error) != "FileNotFoundException":
+                    raise
+                return []
+            paths = self._paths(entries.filterNot(is_file).toArray(of_statuses))
+            return [path for path in paths if not path.endswith(f"/{DRAFTS}")]
+
+        hidden, level = [], subfolders(folder)
+        with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+            while level:
+                hidden += [path for path in level if path.rpartition("/")[2].startswith(_HIDDEN)]
+                level = [path for found in pool.map(subfolders, level) for path in found]
+        return hidden
 
     def _paths(self, statuses) -> list[str]:
         # The paths are joined in the JVM, because each entry fetched on its own costs a round trip.
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
-        return self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
+        return list(filter(None, self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")))
 
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
@@ -95,6 +148,19 @@ class Folders:
         finally:
             stream.close()
 
+    def read_json(self, path: str) -> Any:
+        """The value in a file that is written in place, or None if the file is missing or was cut short."""
+        if not self.exists(path):
+            return None
+        try:
+            text = self.read_text(path)
+        except Py4JJavaError as error:
+            if _kind_of(error) not in ("ChecksumException", "EOFException"):
+                raise
+            return None
+        with suppress(ValueError):
+            return json.loads(text)
+
     def write_text(self, path: str, text: str) -> None:
         """Write a file in place. A reader may find it incomplete."""
         system, location = self._locate(path)
@@ -109,3 +175,19 @@ class Folders:
         draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
         self.write_text(draft, text)
         self.publish(draft, path)
+
+
+class Note:
+    """A small ``value`` that one job keeps rewriting, and finds again after a crash. It starts as None.
+
+    Two files take turns, so a write that is cut short leaves the value before it intact.
+    """
+
+    def __init__(self, folders: Folders, path: str):
+        self._folders, self._path = folders, path
+        saved = (folders.read_json(f"{path}.{turn}.json") or [0, None] for turn in range(2))
+        self._n_writes, self.value = max(saved, key=lambda entry: entry[0])
+
+    def write(self, value: Any) -> None:
+        self._n_writes, self.value = self._n_writes + 1, value
+        self._folders.write_text(f"{self._path}.{self._n_writes % 2}.json", json.dumps([self._n_writes, value]))

@@ -2,10 +2,10 @@
 
 Both give a stream of ``partition_no``, ``offset_no``, ``appended_at`` and ``value``, and both
 take a DataFrame with a binary ``value``. ``batch_limit`` bounds a micro-batch, in messages on Kafka
-and in files in a folder.
+and in files or writes in a folder.
 """
 
-import uuid
+import json
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from urllib.parse import urlsplit
@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from txrisk.functions.times import utc_wall_time
+from txrisk.operators.frames import empty_frame
 from txrisk.schema import MESSAGE
-from txrisk.sources.folders import Folders
+from txrisk.sources.feeds import Feed, Stream, Supply
+from txrisk.sources.folders import Folders, Note
 from txrisk.sources.tables import stream_parquet
 
 DEFAULT_TOPIC = "transactions"
 
 # monotonically_increasing_id keeps a row's index within its task in these low bits.
 _INDEX_BITS = 33
+_WRITES = "writes"
+_WRITES_PER_BATCH = 1000
 
 
 @dataclass(frozen=True)
@@ -63,6 +67,9 @@ class KafkaTopic:
     def read_stream(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.readStream.format("kafka").options(**self.read_options()).load())
 
+    def follow(self, spark: SparkSession, progress: str) -> Stream:
+        return self.read_stream(spark)
+
     def write(self, messages: DataFrame) -> None:
         messages.select("value").write.format("kafka").options(**self.write_options()).save()
 
@@ -84,8 +91,9 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 class FolderTopic:
     """A folder of messages, to which batch jobs and streams add in the same way.
 
-    Each write claims a number and then appears at once, as a subfolder. The number makes its offsets
-    higher than all before, so positions are unique, with a gap between writes.
+    Each write appears at once, as the next numbered subfolder of ``writes``. Its number makes its offsets
+    higher than all before, so positions are unique, with a gap between writes. The numbers are the topic's
+    index: they have no gaps and a hint names the last, so neither writers nor followers list earlier writes.
     """
 
     path: str
@@ -101,25 +109,82 @@ class FolderTopic:
         options = {"ignoreMissingFiles": True, "recursiveFileLookup": True}
         return stream_parquet(spark, self.path, MESSAGE, self.batch_limit, **options)
 
+    def follow(self, spark: SparkSession, progress: str) -> Stream:
+        """The topic by its index, so that a batch costs the same however many writes came before it.
+
+        A folder that other tools fill with Parquet files has no index and is listed on every trigger,
+        as :meth:`read_stream` does. The first start saves in ``progress`` which kind the folder is.
+        """
+        folders = Folders(spark)
+        is_indexed = Note(folders, f"{progress}/topic-is-indexed")
+
+        def has_foreign_files() -> bool:
+            return folders.names(self.path) not in ([], [_WRITES])
+
+        def read(numbers: range) -> DataFrame:
+            paths = list(filter(folders.exists, map(self._write_path, numbers)))
+            reader = spark.read.schema(MESSAGE).option("ignoreMissingFiles", True)
+            return reader.parquet(*paths) if paths else empty_frame(spark, MESSAGE)
+
+        def look(_: str) -> Supply:
+            if has_foreign_files():
+                raise ValueError(f"{self.path} has gained files that were not published to it, and have no offsets.")
+            return Supply(self._n_writes(folders), self.batch_limit or _WRITES_PER_BATCH, read)
+
+        if is_indexed.value is None:
+            is_indexed.write(not has_foreign_files())
+        return Feed(spark, look) if is_indexed.value else self.read_stream(spark)
+
+    def _write_path(self, number: int) -> str:
+        return f"{self.path}/{_WRITES}/{number:010d}"
+
+    def _n_writes(self, folders: Folders) -> int:
+        """The writes so far, expired ones included. They are listed only if the hint is lost."""
+        if hint := folders.read_json(f"{self.path}/_last.json"):
+            count = hint["number"] + 1
+        else:
+            count = max(map(int, folders.names(f"{self.path}/{_WRITES}")), default=-1) + 1
+        while folders.exists(self._write_path(count)):
+            count += 1
+        return count
+
+    def _has_write(self, folders: Folders, name: str) -> bool:
+        """A named write notes the number that it tries for, and carries its name inside."""
+        tried = folders.read_json(f"{self.path}/_names/{name}.json")
+        return bool(tried) and folders.exists(f"{self._write_path(tried['number'])}/_{name}")
+
     def write(self, messages: DataFrame, name: str | None = None) -> None:
-        """Add messages. A write whose ``name`` is already in the topic is a replay, and is skipped."""
-        folders, name = Folders(messages.sparkSession), name or uuid.uuid4().hex
+        """Add messages. A write whose ``name`` is already in the topic is a replay, and is skipped.
+
+        If another writer takes the next number first, the messages are written again with later offsets.
+        """
+        folders = Folders(messages.sparkSession)
         if folders.has_commit_log(self.path):
             raise ValueError(f"A file sink writes to {self.path}, so readers would not see these messages.")
-        if folders.exists(f"{self.path}/{name}"):
+        if name and self._has_write(folders, name):
             return
-        claims = folders.names(f"{self.path}/_claims")
-        number = int(claims[-1]) + 1 if claims else 0
-        folders.create_text(f"{self.path}/_claims/{number:010d}", name)
-        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
         index = F.monotonically_increasing_id().bitwiseAND(2**_INDEX_BITS - 1)
-        messages.select(
-            F.spark_partition_id().cast("bigint").alias("partition_no"),
-            (index + (number << _INDEX_BITS)).alias("offset_no"),
-            utc_wall_time(F.current_timestamp()).alias("appended_at"),
-            "value",
-        ).write.parquet(draft)
-        folders.publish(draft, f"{self.path}/{name}")
+        while True:
+            number, draft = self._n_writes(folders), folders.new_draft(self.path)
+            messages.select(
+                F.spark_partition_id().cast("bigint").alias("partition_no"),
+                (index + (number << _INDEX_BITS)).alias("offset_no"),
+                utc_wall_time(F.current_timestamp()).alias("appended_at"),
+                "value",
+            ).write.parquet(draft)
+            entry = json.dumps({"number": number})
+            if name:
+                folders.write_text(f"{draft}/_{name}", "")
+                folders.write_text(f"{self.path}/_names/{name}.json", entry)
+            try:
+                folders.publish_folder(draft, self._write_path(number))
+            except FileExistsError:
+                folders.discard(draft)
+                if not folders.exists(self._write_path(number)):
+                    raise
+            else:
+                folders.write_text(f"{self.path}/_last.json", entry)
+                return
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """Each micro-batch is added exactly once."""

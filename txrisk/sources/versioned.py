@@ -82,13 +82,16 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 
 
 class VersionedTable:
-    """A table at ``path``, optionally divided by the date or number column ``partition_by``."""
+    """A table at ``path``, optionally divided by the date or number column ``partition_by``.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    ``options`` go to the Parquet writer and reader.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, **options: object):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = partition_by
-        self._folders = Folders(spark)
+        self._options, self._folders = options, Folders(spark)
 
     def exists(self) -> bool:
         return self._current().schema is not None
@@ -97,6 +100,10 @@ class VersionedTable:
         """The names of all loads in the table."""
         return list(self._current().loads)
 
+    def last_sequence(self, name: str) -> int:
+        """The number of the last load of that name, or -1."""
+        return self._current().loads.get(name, -1)
+
     def read(self, partitions: PartitionTest = _everything) -> DataFrame:
         """The current rows. Later writes do not change a DataFrame once it is returned."""
         version = self._current()
@@ -104,6 +111,10 @@ class VersionedTable:
             raise FileNotFoundError(f"No table has been written at {self.path}.")
         return self._scan(StructType.fromJson(version.schema), _chosen(version.folders, partitions))
 
+    def folder_sizes(self) -> dict[str, int]:
+        """The bytes in each current folder of a table without partitions."""
+        return {f"{self.path}/data/{folder}": size for folder, size in self._current().sizes.items()}
+
     def partitions(self) -> set[str | None]:
         """The values of the partition column that have rows."""
         return set(map(_partition_of, self._current().folders))
@@ -199,7 +210,7 @@ class VersionedTable:
         paths = [f"{self.path}/data/{folder}" for folder in folders]
         if not paths:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        reader = self.spark.read.schema(schema).options(**self._options, basePath=f"{self.path}/data")
         return reader.parquet(*paths).select(*schema.fieldNames())
 
     def _commit(
@@ -216,7 +227,7 @@ class VersionedTable:
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
         else:
             writer = rows.write
-        writer.parquet(f"{self.path}/data/{write}")
+        writer.options(**self._options).parquet(f"{self.path}/data/{write}")
         added = self._partitions(write) if self.partition_by else [write]
         if check:
             check(self._scan(rows.schema, added))

@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.functions.times import HOUR, MINUTE, event_time, floor_time, seconds
+from txrisk.sources.feeds import Stream
 from txrisk.sources.versioned import Load, VersionedTable
-from txrisk.streaming.runner import AT_ONCE, Trigger, count_sightings, start_batches
+from txrisk.streaming.runner import AT_ONCE, Trigger, start_batches
 
 _SPAN = ["store", "span_start"]
 
 
-def _add_up(spans: DataFrame) -> DataFrame:
-    """New users add to those known; the count of alerts is a running one, so the larger is the newer."""
-    return spans.groupBy(*_SPAN).agg(F.sum("n_users").alias("n_users"), F.max("n_alerts").alias("n_alerts"))
+def _add_up(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*_SPAN, "user_id").agg(F.sum("n_alerts").alias("n_alerts"))
 
 
 def start_store_bursts(
-    alerts: DataFrame,
+    alerts: Stream,
     table: str,
     progress: str,
     trigger: Trigger = AT_ONCE,
@@ -27,35 +27,27 @@ def start_store_bursts(
     """Keep the exact distinct users and alerts of every store and span. No alert is too late.
 
     A stream cannot count distinct values, and a set of users per span would grow with the
-    attack. So the state has one small row per span and user, and one for the span as a whole.
-    A batch appends only its changes, which readers add up.
+    attack. So a batch appends one small row per span and user that it has seen, and readers count those.
     """
     if length % step:
         raise ValueError("The length of a span must be a multiple of the step.")
-    members = (
-        alerts.select("store", "user_id", floor_time(event_time(), step).alias("last_start"))
-        .dropna(subset=["store", "last_start"])
-        .withColumn("age", F.explode(F.lit(list(range(0, length, step)))))
-        .select(
-            "store",
-            (F.col("last_start") - seconds(F.col("age"))).alias("span_start"),
-            F.explode(F.expr("array_distinct(array(NULL, user_id))")).alias("member"),
+
+    def sightings(rows: DataFrame) -> DataFrame:
+        span_start = (F.col("last_start") - seconds(F.col("age"))).alias("span_start")
+        return (
+            rows.select("store", "user_id", floor_time(event_time(), step).alias("last_start"))
+            .dropna(subset=["store", "last_start"])
+            .withColumn("age", F.explode(F.lit(list(range(0, length, step)))))
+            .select("store", span_start, "user_id", F.lit(1).cast("long").alias("n_alerts"))
         )
-    )
-    changes = count_sightings(members, ["store", "span_start", "member"]).select(
-        "store",
-        "span_start",
-        F.expr("if(member IS NOT NULL AND is_new, 1L, 0L) AS n_users"),
-        F.expr("if(member IS NULL, n, 0L) AS n_alerts"),
-    )
 
-    def publish(changed: DataFrame, load: Load) -> None:
-        VersionedTable(changed.sparkSession, table).append(changed, load, _add_up)
+    def publish(batch: DataFrame, load: Load) -> None:
+        VersionedTable(batch.sparkSession, table).append(batch, load, _add_up)
 
-    return start_batches(changes, publish, "store-bursts", progress, trigger, mode="update")
+    return start_batches(alerts.transform(sightings), publish, "store-bursts", progress, trigger, cache=False)
 
 
 def read_store_bursts(spark: SparkSession, table: str, min_users: int = 3) -> DataFrame:
     """The spans with at least ``min_users`` different users."""
-    spans = _add_up(VersionedTable(spark, table).read())
-    return spans.where(F.col("n_users") >= min_users).select("store", "span_start", "n_users", "n_alerts")
+    counts = F.count_distinct("user_id").alias("n_users"), F.sum("n_alerts").alias("n_alerts")
+    return VersionedTable(spark, table).read().groupBy(*_SPAN).agg(*counts).where(F.col("n_users") >= min_users)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.functions.numbers import finite
 from txrisk.functions.times import MINUTE, day_of, event_time, floor_time, seconds
+from txrisk.sources.feeds import Stream
 from txrisk.sources.versioned import Load, VersionedTable
 from txrisk.streaming.runner import AT_ONCE, Trigger, start_batches
 
@@ -63,7 +64,7 @@ def _daily_cases(pieces: DataFrame, gap: int) -> DataFrame:
 
 
 def start_alert_cases(
-    alerts: DataFrame, table: str, progress: str, trigger: Trigger = AT_ONCE, gap: int = CASE_GAP
+    alerts: Stream, table: str, progress: str, trigger: Trigger = AT_ONCE, gap: int = CASE_GAP
 ) -> StreamingQuery:
     """Add each batch of alerts to the table of pieces, from which :func:`read_alert_cases` gives the cases."""
 
@@ -71,7 +72,7 @@ def start_alert_cases(
         stored = VersionedTable(batch.sparkSession, table)
         stored.append(case_pieces(batch, gap), load, lambda pieces: _daily_cases(pieces, gap))
 
-    needed = alerts.select("user_id", "timestamp", "risk_score", "amount")
+    needed = alerts.transform(lambda rows: rows.select("user_id", "timestamp", "risk_score", "amount"))
     return start_batches(needed, publish, "alert-cases", progress, trigger, cache=False)
 
 

@@ -2,6 +2,7 @@
 
 Each job publishes to a versioned table after every batch, so a reader always sees one complete
 state. None uses a watermark: their state is one row per panel item, and no row is too late.
+:mod:`txrisk.streaming.dashboard` keeps all panels of an alert folder in one job.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from txrisk.operators import reports
 from txrisk.operators.alert_files import load_alerts
 from txrisk.operators.messages import parse_transactions
 from txrisk.operators.scoring import DEFAULT_POLICY, Policy
+from txrisk.sources.feeds import Stream
 from txrisk.sources.versioned import Load, VersionedTable
 from txrisk.streaming.runner import Trigger, every, start_batches, with_state_partitions
 
@@ -54,9 +56,16 @@ def start_live_figures(alerts: DataFrame, table: str, progress: str, trigger: Tr
     return live_report(figures, "live-figures", table, progress, trigger)
 
 
-def start_live_breakdowns(files: DataFrame, table: str, progress: str, trigger: Trigger = REFRESH) -> StreamingQuery:
+def start_live_breakdowns(files: Stream, table: str, progress: str, trigger: Trigger = REFRESH) -> StreamingQuery:
     """Alerts per store, category and level from a stream of alert files, each of which is read once."""
-    return live_report(reports.panel_counts(load_alerts(files)), "live-breakdowns", table, progress, trigger)
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("panel", "item").agg(F.sum("n_alerts").alias("n_alerts"))
+
+    def publish(batch: DataFrame, load: Load) -> None:
+        VersionedTable(batch.sparkSession, table).merge(reports.panel_counts(load_alerts(batch)), add_up, load)
+
+    return start_batches(files, publish, "live-breakdowns", progress, trigger, cache=False)
 
 
 def _keep_newest(batch: DataFrame, table: str, limit: int, load: Load) -> VersionedTable:

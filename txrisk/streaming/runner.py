@@ -1,5 +1,6 @@
 """Starting and supervising streaming queries."""
 
+import re
 import zlib
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txrisk.session import PARTITIONS_SETTING, shuffle_partitions, with_settings
+from txrisk.sources.feeds import Feed, Stream
 from txrisk.sources.versioned import Load
 
 Trigger = Mapping[str, Any]
 
 _POLL_SECONDS = 0.25
+_INTERRUPTIONS = r"java\.[\w.]+\.(?:Interrupted|InterruptedIO|ClosedByInterrupt)Exception"
 
 
 def every(seconds: float) -> Trigger:
@@ -48,8 +51,22 @@ def with_state_partitions(stream: DataFrame, limit: int) -> DataFrame:
     return with_settings(stream, {PARTITIONS_SETTING: str(min(shuffle_partitions(stream.sparkSession), limit))})
 
 
+def _stoppable(action: Callable) -> Callable:
+    """Spark tells a stop from a failure by searching the error's text, and overflows its stack if that is long."""
+
+    def run(*args) -> None:
+        try:
+            action(*args)
+        except Exception as error:
+            if not re.search(_INTERRUPTIONS, str(error)):
+                raise
+            raise InterruptedError("java.lang.InterruptedException") from None
+
+    return run
+
+
 def start_batches(
-    stream: DataFrame,
+    stream: Stream,
     handle: Callable[[DataFrame, Load], None],
     name: str,
     progress: str,
@@ -60,7 +77,8 @@ def start_batches(
     """Hand each micro-batch to ``handle``, with a load that a versioned table accepts only once.
 
     With ``cache`` the batch is computed whole and once, however often or little ``handle`` reads
-    it. A stateful query commits its state only if its batch is read to the end.
+    it. A stateful query commits its state only if its batch is read to the end. A feed is drained
+    on every trigger; if that is to be at once, it is looked at once a second.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -75,7 +93,11 @@ def start_batches(
         finally:
             batch.unpersist()
 
-    return start(stream.writeStream.outputMode(mode).foreachBatch(on_batch), name, progress, trigger)
+    if not isinstance(stream, Feed):
+        return start(stream.writeStream.outputMode(mode).foreachBatch(_stoppable(on_batch)), name, progress, trigger)
+    ticks = stream.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = ticks.writeStream.foreachBatch(_stoppable(lambda *_: stream.drain(f"{progress}/{name}/feed", on_batch)))
+    return start(writer, name, progress, every(1) if trigger == AT_ONCE else trigger)
 
 
 def fan_out(starters: Sequence[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:

@@ -19,28 +19,35 @@ from txrisk.operators.reports import count_by
 from txrisk.operators.scoring import DEFAULT_POLICY, Policy, raise_alerts
 from txrisk.operators.skew import BROADCAST_ROWS
 from txrisk.schema import POSITION_FIELDS
-from txrisk.sources.alert_csv import csv_stream_writer, read_alerts
+from txrisk.sources.alert_csv import append_alerts_once, read_alerts
+from txrisk.sources.feeds import Stream
+from txrisk.sources.folders import Folders
 from txrisk.sources.topics import KafkaTopic, Topic
 from txrisk.sources.versioned import Load, VersionedTable
-from txrisk.streaming.runner import AT_ONCE, Trigger, fan_out, start, start_batches
+from txrisk.streaming.runner import AT_ONCE, Trigger, fan_out, start_batches
 
 CONSOLE_ROWS = 50
 
 _PUSHED_BOUNDS = 64
 
 
-def stream_alerts(messages: DataFrame, policy: Policy = DEFAULT_POLICY, keep: Sequence[str] = ()) -> DataFrame:
+def stream_alerts(messages: Stream, policy: Policy = DEFAULT_POLICY, keep: Sequence[str] = ()) -> Stream:
     """Parse, score and filter. ``keep`` names message columns to carry along, such as the position."""
-    return raise_alerts(parse_transactions(messages, keep), policy, keep)
+    return messages.transform(lambda rows: raise_alerts(parse_transactions(rows, keep), policy, keep))
 
 
-def start_csv_output(alerts: DataFrame, folder: str, progress: str, trigger: Trigger = AT_ONCE) -> StreamingQuery:
-    """Append the alerts to a folder of CSV files. A restart resumes where ``progress`` says."""
-    return start(csv_stream_writer(alerts, folder), "alerts-csv", progress, trigger)
+def start_csv_output(alerts: Stream, folder: str, progress: str, trigger: Trigger = AT_ONCE) -> StreamingQuery:
+    """Append the alerts to a folder of CSV files, whatever it already holds. A restart resumes from ``progress``."""
+
+    def append(batch: DataFrame, load: Load) -> None:
+        append_alerts_once(batch, folder, load, f"{progress}/alerts-csv/committed")
+
+    Folders(alerts.sparkSession).make(folder)
+    return start_batches(alerts, append, "alerts-csv", progress, trigger, cache=False)
 
 
 def start_console_output(
-    alerts: DataFrame, progress: str, trigger: Trigger = AT_ONCE, rows: int = CONSOLE_ROWS, receipts: str | None = None
+    alerts: Stream, progress: str, trigger: Trigger = AT_ONCE, rows: int = CONSOLE_ROWS, receipts: str | None = None
 ) -> StreamingQuery:
     """Print up to ``rows`` untruncated alerts per batch, and count all of them in the table ``receipts``.
 
@@ -62,7 +69,7 @@ def _sum_by_level(counts: DataFrame) -> DataFrame:
 
 
 def start_scoring(
-    messages: DataFrame,
+    messages: Stream,
     alert_folder: str,
     progress: str,
     trigger: Trigger = AT_ONCE,
@@ -106,41 +113,49 @@ def start_positions(topic: DataFrame, start_at: datetime, progress: str) -> Data
     return saved.read()
 
 
-def _with_start(messages: DataFrame, positions: DataFrame) -> DataFrame:
+def _joinable(positions: DataFrame) -> DataFrame:
     positions = positions.withColumnRenamed("partition_no", "known_partition")
-    positions = F.broadcast(positions) if positions.count() <= BROADCAST_ROWS else positions
+    return F.broadcast(positions) if positions.count() <= BROADCAST_ROWS else positions
+
+
+def _with_start(messages: DataFrame, starts: DataFrame) -> DataFrame:
     is_read = F.expr("coalesce(offset_no >= read_from, appended_at >= start_at, true)")
-    return messages.join(positions, F.expr("partition_no <=> known_partition"), "left").withColumn("is_read", is_read)
+    return messages.join(starts, F.expr("partition_no <=> known_partition"), "left").withColumn("is_read", is_read)
 
 
-def skip_backlog(messages: DataFrame, positions: DataFrame) -> DataFrame:
+def skip_backlog(messages: Stream, positions: DataFrame) -> Stream:
     """The messages from each partition's start position on. A partition added later is read whole.
 
     The join decides. The bounds before it are constants, which let the scan pass over the backlog unread.
     """
     partition, offset = map(F.col, POSITION_FIELDS)
-    known = positions.select("partition_no", "read_from").dropna().orderBy(F.desc("read_from"))
-    for number, first in known.take(_PUSHED_BOUNDS):
-        messages = messages.where((partition != number) | (offset >= first) | partition.isNull() | offset.isNull())
-    return _with_start(messages, positions).where("is_read").select(*messages.columns)
+    bounds = positions.select("partition_no", "read_from").dropna().orderBy(F.desc("read_from")).take(_PUSHED_BOUNDS)
+    starts = _joinable(positions)
+
+    def skip(rows: DataFrame) -> DataFrame:
+        for number, first in bounds:
+            rows = rows.where((partition != number) | (offset >= first) | partition.isNull() | offset.isNull())
+        return _with_start(rows, starts).where("is_read").select(*rows.columns)
+
+    return messages.transform(skip)
 
 
 def subscribe(
     spark: SparkSession, topic: Topic, progress: str, start_at: datetime | None = None, from_start: bool = False
-) -> DataFrame:
+) -> Stream:
     """The topic as a stream. A first start skips what came before ``start_at`` (UTC), by default before now."""
     if isinstance(topic, KafkaTopic):
         return replace(topic, start_at=start_at, from_start=from_start).read_stream(spark)
     if from_start:
         start_at = datetime(1970, 1, 1)
     start_at = start_at or datetime.now(timezone.utc).replace(tzinfo=None)
-    return skip_backlog(topic.read_stream(spark), start_positions(topic.read(spark), start_at, progress))
+    return skip_backlog(topic.follow(spark, progress), start_positions(topic.read(spark), start_at, progress))
 
 
 def partition_summary(topic: DataFrame, positions: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per partition: its start, the messages skipped and read, and the alerts that were written."""
     counts = (
-        _with_start(topic, positions)
+        _with_start(topic, _joinable(positions))
         .groupBy("partition_no", "start_offset")
         .agg(F.count_if(~F.col("is_read")).alias("n_skipped"), F.count_if("is_read").alias("n_read"))
     )
