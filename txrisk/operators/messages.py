@@ -77,11 +77,13 @@ def parse_objects(texts: DataFrame, text: Column, keep: Sequence[str] = ()) -> D
     raw = raw_values(F.col("_text"), StructType([StructField(f":{name}", StringType()) for name in checked]))
     fields = (f"{_checked(name)} AS {name}" for name in TRANSACTION_FIELDS)
     # The generators keep later filters from being pushed below the parse, where each would parse the message again.
+    # Spark interprets a generator that holds from_json, so the tests for doubt are kept out of the second.
     return (
         texts.select(*keep, text.alias("_text"))
         .withColumn("_parsed", once(_parse_sealed(F.col("_text"), element)))
         .withColumn("_body", body)
-        .withColumn("_raw", once(F.when(F.expr(" OR ".join(map(_is_doubtful, checked))), raw)))
+        .withColumn("_raw", F.when(F.expr(" OR ".join(map(_is_doubtful, checked))), raw))
+        .withColumn("_raw", once(F.col("_raw")))
         .selectExpr(*keep, *fields, "_body IS NOT NULL AS is_object")
     )
 
