@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from txrisk.functions.times import DAY, seconds
 from txrisk.operators.frames import union_all
 from txrisk.operators.scoring import DEFAULT_POLICY, Policy, alerting
-from txrisk.operators.skew import BROADCAST_ROWS, lookup
+from txrisk.operators.skew import lookup
 from txrisk.session import checkpoint
+from txrisk.sources.keyed import KeyedLog
 from txrisk.sources.versioned import Load, VersionedTable
 from txrisk.streaming.runner import AT_ONCE, Trigger, start_batches
 
@@ -21,19 +22,9 @@ _DISPUTE = ("record_id", "chargeback_id", "reported_at")
 _IS_ALERT, _IS_DISPUTE = "chargeback_id IS NULL", "risk_score IS NULL"
 
 
-def _entries_about(batch: DataFrame, log: VersionedTable) -> DataFrame:
-    """The stored entries about the batch's transactions. Files are sorted by id, so the scan skips other ranges."""
-    ids = batch.select("record_id").distinct()
-    lowest, highest, n_ids = ids.agg(F.min("record_id"), F.max("record_id"), F.count("*")).first()
-    if not n_ids or not log.exists():
-        return batch.limit(0)
-    stored = log.read().where(F.col("record_id").between(lowest, highest))
-    return stored.join(F.broadcast(ids) if n_ids <= BROADCAST_ROWS else ids, "record_id", "semi")
-
-
-def _new_entries(batch: DataFrame, log: VersionedTable, window: int) -> DataFrame:
+def _new_entries(batch: DataFrame, log: KeyedLog, window: int) -> DataFrame:
     """The batch's alerts, its disputes that were not delivered before, and the matches that either completes."""
-    earlier = _entries_about(batch, log).withColumn("is_new", F.lit(False))
+    earlier = (log.fetch(batch) if log.exists() else batch.limit(0)).withColumn("is_new", F.lit(False))
     entries = union_all([earlier, batch.withColumn("is_new", F.lit(True))])
     # Copies of a dispute are combined inside each task, so a flood of them costs one row per task.
     entries = checkpoint(entries.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new")))
@@ -62,8 +53,8 @@ def start_chargeback_match(
     disputes = chargebacks.dropna(subset=["record_id", "chargeback_id"]).select(*_DISPUTE)
 
     def match(batch: DataFrame, load: Load) -> None:
-        log = VersionedTable(batch.sparkSession, table)
-        log.append(_new_entries(batch, log, window), load, lambda rows: rows.sortWithinPartitions("record_id"))
+        log = KeyedLog(batch.sparkSession, table, ["record_id"])
+        log.append(_new_entries(batch, log, window), load)
 
     return start_batches(union_all([alerts, disputes]), match, "chargeback-match", progress, trigger)
 

@@ -1,48 +1,35 @@
 """Alerts with their user's spending history attached as they are raised."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.functions.numbers import finite
 from txrisk.operators.scoring import DEFAULT_POLICY, Policy
-from txrisk.operators.skew import BROADCAST_ROWS, lookup
+from txrisk.operators.skew import lookup
 from txrisk.schema import POSITION_FIELDS
+from txrisk.sources.feeds import Stream
+from txrisk.sources.keyed import KeyedLog
 from txrisk.sources.versioned import Load, VersionedTable
 from txrisk.streaming.runner import AT_ONCE, Trigger, start_batches
 from txrisk.streaming.scoring import stream_alerts
 
-_BUCKETS = 16
 
-
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("user_id"), F.lit(_BUCKETS)).alias("bucket")
-
-
-def _summaries(history: DataFrame, folder: str) -> tuple[VersionedTable, VersionedTable]:
+def _summaries(history: DataFrame, folder: str) -> tuple[KeyedLog, KeyedLog]:
     """A row per user, and a row per user and store. The first start makes both, in one pass over the history."""
-    users, visits = (VersionedTable(history.sparkSession, f"{folder}/{name}", "bucket") for name in ("users", "visits"))
+    users = KeyedLog(history.sparkSession, f"{folder}/users", ["user_id"])
+    visits = KeyedLog(history.sparkSession, f"{folder}/visits", ["user_id", "store"])
     if not users.exists():
-        amount = finite("amount")
+        amount, load = finite("amount"), Load("history")
         counts = F.count("*").alias("n"), F.count(amount).alias("n_amounts"), F.sum(amount).alias("total")
-        visits.replace(history.dropna(subset="user_id").groupBy(_bucket(), "user_id", "store").agg(*counts))
+        visits.append(history.dropna(subset="user_id").groupBy("user_id", "store").agg(*counts), load)
         mean = F.try_divide(F.sum("total"), F.sum("n_amounts")).alias("mean_history_amount")
-        users.replace(visits.read().groupBy("bucket", "user_id").agg(F.sum("n").alias("n_history"), mean))
+        users.append(visits.read().groupBy("user_id").agg(F.sum("n").alias("n_history"), mean), load)
     return users, visits
 
 
-def _rows_for(batch: DataFrame, *tables: VersionedTable) -> list[DataFrame]:
-    """Each table's buckets that the batch touches. A small batch picks its users out of them without a shuffle."""
-    user_ids = batch.select("user_id").distinct()
-    counts = dict(user_ids.groupBy(_bucket().cast("string")).count().collect())
-    touched = [table.read(counts.__contains__).drop("bucket") for table in tables]
-    if sum(counts.values()) > BROADCAST_ROWS:
-        return touched
-    return [rows.join(F.broadcast(user_ids), "user_id", "semi") for rows in touched]
-
-
 def start_history_enrichment(
-    messages: DataFrame,
+    messages: Stream,
     history: DataFrame,
     table: str,
     progress: str,
@@ -52,18 +39,18 @@ def start_history_enrichment(
     """Append each alert with ``n_history``, ``mean_history_amount`` and ``known_store``.
 
     The history is summed up on the first start and kept beside the progress, so neither a batch nor
-    a restart reads the transactions themselves.
+    a restart reads the transactions themselves. A batch looks up only its own users in those sums.
     """
-    summaries = _summaries(history, f"{progress}/history")
+    summaries = _summaries(history, f"{progress}/user-history")
     columns = [*POSITION_FIELDS, "user_id", "risk_score"]
 
     def append(batch: DataFrame, load: Load) -> None:
-        users, visits = _rows_for(batch, *summaries)
+        users, visits = (summary.fetch(batch) for summary in summaries)
         stores = visits.select("user_id", "store", F.lit(True).alias("known_store"))
         enriched = lookup(batch, users, ["user_id"], POSITION_FIELDS)
         enriched = lookup(enriched, stores, ["user_id", "store"], POSITION_FIELDS)
         enriched = enriched.select(*columns, "n_history", "mean_history_amount", "known_store")
         VersionedTable(batch.sparkSession, table).append(enriched.fillna({"n_history": 0, "known_store": False}), load)
 
-    alerts = stream_alerts(messages, policy, POSITION_FIELDS).select(*columns, "store")
+    alerts = stream_alerts(messages, policy, POSITION_FIELDS).transform(lambda rows: rows.select(*columns, "store"))
     return start_batches(alerts, append, "history-enrichment", progress, trigger)

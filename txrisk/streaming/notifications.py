@@ -5,20 +5,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.functions.numbers import finite
-from txrisk.functions.times import HOUR, MICROS, day_of, epoch_micros, from_epoch_micros, seconds
+from txrisk.functions.times import HOUR, MICROS, epoch_micros, from_epoch_micros
+from txrisk.operators.frames import union_all
 from txrisk.operators.throttle import MAX_WALK, throttle
+from txrisk.sources.feeds import Stream
+from txrisk.sources.keyed import KeyedLog
 from txrisk.sources.versioned import Load, VersionedTable
 from txrisk.streaming.runner import AT_ONCE, Trigger, start_batches
 
-_COLUMNS = ("user_id", "notified_at", "n_alerts", "max_amount")
+_KEYS = ["user_id", "period_no"]
 
 
-def _outbox(spark: SparkSession, table: str) -> VersionedTable:
-    return VersionedTable(spark, table, partition_by="notified_day")
+def _add_up(entries: DataFrame) -> DataFrame:
+    totals = F.sum("n_alerts").alias("n_alerts"), F.max("max_amount").alias("max_amount")
+    return entries.groupBy(*_KEYS, "notified_at").agg(*totals)
 
 
 def start_notifications(
-    alerts: DataFrame,
+    alerts: Stream,
     table: str,
     progress: str,
     trigger: Trigger = AT_ONCE,
@@ -27,31 +31,32 @@ def start_notifications(
 ) -> StreamingQuery:
     """Keep the outbox current. Batches must arrive in order of ``processed_at``, as the scoring job's do.
 
-    The outbox is the only state. A batch reads and rewrites just the days on which a
-    notification can still be open, and does so once, so a restart opens nothing twice.
+    The outbox is the only state, and is keyed by user and period. A batch looks up just the notifications
+    of its own users that can still be open, and appends what it adds to those and the ones that it opens.
+    It does so once, so a restart opens nothing twice.
     """
-    critical = (
-        alerts.where(F.col("risk_level") == "CRITICAL")
-        .dropna(subset=["user_id", "processed_at"])
-        .select("user_id", "processed_at", F.lit(1), finite("amount"))
-        .toDF(*_COLUMNS)
-    )
+    micros = period * MICROS
+    period_no = F.expr(f"(at - pmod(at, {micros})) div {micros}")
 
-    def notify(batch: DataFrame, load: Load) -> None:
-        outbox = _outbox(batch.sparkSession, table)
-        (since,) = batch.agg(day_of(F.min("notified_at") - seconds(period)).cast("string")).first()
-
-        def may_be_open(day: str) -> bool:
-            return since is not None and day >= since
+    def critical(rows: DataFrame) -> DataFrame:
+        rows = rows.where(F.col("risk_level") == "CRITICAL").dropna(subset=["user_id", "processed_at"])
+        rows = rows.select("user_id", epoch_micros("processed_at"), F.lit(1), finite("amount"))
+        return rows.toDF("user_id", "at", "n_alerts", "max_amount")
 
-        known = batch.unionByName(outbox.read(may_be_open).select(*_COLUMNS)) if outbox.exists() else batch
-        opened = throttle(known.withColumn("at", epoch_micros("notified_at")), period * MICROS, max_walk)
-        opened = opened.withColumn("notified_at", from_epoch_micros(F.col("at")))
-        outbox.replace(opened.select(*_COLUMNS, day_of("notified_at").alias("notified_day")), may_be_open, load)
+    def notify(batch: DataFrame, load: Load) -> None:
+        outbox = KeyedLog(batch.sparkSession, table, _KEYS)
+        if outbox.exists():
+            earlier = outbox.fetch(batch.withColumn("period_no", F.explode(F.array(period_no - 1, period_no))))
+            # An earlier notification opens again with no alerts, so what it then covers is what the batch adds.
+            reopened = earlier.select("user_id", epoch_micros("notified_at").alias("at"), F.lit(0).alias("n_alerts"))
+            batch = union_all([batch, reopened])
+        added = throttle(batch, micros, max_walk).where("n_alerts > 0")
+        added = added.withColumns({"period_no": period_no, "notified_at": from_epoch_micros(F.col("at"))})
+        outbox.append(added.drop("at"), load, _add_up)
 
-    return start_batches(critical, notify, "notifications", progress, trigger)
+    return start_batches(alerts.transform(critical), notify, "notifications", progress, trigger)
 
 
 def read_notifications(spark: SparkSession, table: str) -> DataFrame:
     """Every notification with the alerts that it has covered so far."""
-    return _outbox(spark, table).read().select(*_COLUMNS)
+    return _add_up(VersionedTable(spark, table).read()).drop("period_no")
