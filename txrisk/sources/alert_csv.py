@@ -9,13 +9,13 @@ So every ``part-*.csv`` is complete, no reader needs a commit log, and any numbe
 jobs and other tools can share a folder.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from txrisk.functions.csv_text import split_cells, split_records, unquote
-from txrisk.operators.frames import once
+from txrisk.functions.csv_text import first_record, split_cells, unquote
 from txrisk.schema import ALERT
+from txrisk.session import scratch_folder
 from txrisk.sources.csv_pieces import read_pieces
 from txrisk.sources.file_tree import FILE_SIZE, FileTree, total_bytes
 from txrisk.sources.folders import Folders, Note
@@ -38,8 +38,9 @@ _DIALECT = {
 # A file with quoted line breaks is costly to split between tasks, so no file may grow large.
 _WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n", "maxRecordsPerFile": "500000", "extension": "tmp"}
 _READ_OPTIONS = {**_DIALECT, "lineSep": "\n", "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
-# A file is split if it exceeds one core's share of the folder, kept within these limits.
-_LEAST_SPLIT_BYTES, _MOST_WHOLE_BYTES = 32 * 2**20, 256 * 2**20
+# Dividing a file takes several times the work of parsing it, so it pays only for one that exceeds a core's share
+# of the folder as many times. The limits keep small files whole, and no task busy for long.
+_DIVISION_COST, _LEAST_SPLIT_BYTES, _MOST_WHOLE_BYTES = 3, 64 * 2**20, 2**30
 
 
 def _write_draft(alerts: DataFrame, folders: Folders, folder: str) -> str:
@@ -74,18 +75,19 @@ def append_alerts_once(alerts: DataFrame, folder: str, load: Load, commit_log: s
     _publish_files(folders, commit.value["draft"], folder)
 
 
-def _parse_strictly(pieces: DataFrame, schema: StructType) -> DataFrame:
-    header = F.transform(split_cells(F.get("records", 0)), lambda cell: F.lower(unquote(cell)))
-    problem = F.when(F.col("is_damaged"), " has an unclosed quote or a row longer than its header.").when(
-        header != F.lit([name.lower() for name in schema.names]), " has a header that differs from the schema."
+def _divided(tree: FileTree, is_large: Column, schema: StructType) -> DataFrame:
+    """The rows of large files. Their records are regrouped into one file per split, for Spark's own parser."""
+    text, header = F.col("file_text"), F.col("header")
+    names = F.transform(split_cells(header), lambda cell: F.lower(unquote(cell)))
+    problem = F.when(F.col("is_damaged"), " has an unclosed quote.").when(
+        names != F.lit([name.lower() for name in schema.names]), " has a header that differs from the schema."
     )
-    rows = F.expr("slice(records, 2, size(records))")
-    rows = F.when(problem.isNull(), rows).otherwise(F.raise_error(F.concat("file_path", problem)))
-    records = pieces.withColumn("records", once(split_records(F.col("file_text")))).select(F.explode(rows))
-    # An empty cell in front keeps the parser from taking a record's first character for a byte order mark.
-    padded = StructType([StructField("_padding", StringType()), *schema])
-    parsed = F.from_csv(F.concat(F.lit(","), "col"), padded.simpleString(), {**_DIALECT, "mode": "FAILFAST"})
-    return records.select(F.inline(F.array(parsed))).drop("_padding")
+    below_header = F.regexp_replace(F.substr(text, F.instr(text, header) + F.length(header)), r"\A\r?\n", "")
+    records = F.when(problem.isNull(), below_header)
+    pieces = read_pieces(tree, DATA_FILE_GLOB, is_large, count_cells=False).withColumn("header", first_record(text))
+    folder = scratch_folder(tree.spark, "csv-splits")
+    pieces.select(records.otherwise(F.raise_error(F.concat("file_path", problem)))).write.text(folder)
+    return tree.spark.read.schema(schema).options(**_READ_OPTIONS).csv(folder, header=False)
 
 
 def read_alerts(
@@ -102,9 +104,9 @@ def read_alerts(
     tree = FileTree(spark, folder)
     rows = tree.scan(spark.read.format("csv").schema(schema).options(**_READ_OPTIONS), DATA_FILE_GLOB)
     n_bytes = total_bytes(rows)
-    share = n_bytes // spark.sparkContext.defaultParallelism
-    split_bytes = split_bytes or min(max(share, _LEAST_SPLIT_BYTES), _MOST_WHOLE_BYTES)
+    break_even = _DIVISION_COST * n_bytes // spark.sparkContext.defaultParallelism
+    split_bytes = split_bytes or min(max(break_even, _LEAST_SPLIT_BYTES), _MOST_WHOLE_BYTES)
     is_large = F.col(FILE_SIZE) > split_bytes
     if n_bytes <= split_bytes or rows.where(is_large).isEmpty():
         return rows
-    return rows.where(~is_large).union(_parse_strictly(read_pieces(tree, DATA_FILE_GLOB, is_large), schema))
+    return rows.where(~is_large).union(_divided(tree, is_large, schema))

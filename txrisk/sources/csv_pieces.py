@@ -83,20 +83,18 @@ def _cut_chunks(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator
             states, n_chunks = is_inside[:, -1], n_chunks + len(chunks)
 
 
-def _measured(runs: DataFrame) -> DataFrame:
+def _measured(runs: DataFrame, count_cells: bool) -> DataFrame:
     """Add what judging a file needs to know of each ``text``, supposing that it is a run of whole records."""
-    return runs.withColumns({"header": first_record(F.col("text")), "n_cells": most_cells(F.col("text"))})
+    n_cells = most_cells("text") if count_cells else F.lit(0)
+    return runs.withColumns({"header": first_record(F.col("text")), "n_cells": n_cells})
 
 
-def _stored_chunks(tree: FileTree, lines: DataFrame, piece_bytes: int) -> DataFrame:
+def _chunks(tree: FileTree, lines: DataFrame, piece_bytes: int) -> DataFrame:
     lines = lines.select(FILE_URI, "_metadata.file_block_start", F.col("value").cast("binary"))
     chunks = lines.toDF("uri", "split", "line").mapInArrow(lambda rows: _cut_chunks(rows, piece_bytes), _CHUNK)
     text = F.make_valid_utf8(F.col("content").cast("string")).alias("text")
     place = F.struct("split", "number").alias("place")
-    chunks = chunks.select(tree.path_of("uri"), "split", place, text, "opens", "closes")
-    # Parquet would gather a hundred rows before it looks at their size, and a reader takes a row group at once.
-    layout = {"parquet.block.row.count.limit": _ROW_GROUP_BYTES // piece_bytes + 1, "compression": "zstd"}
-    return snapshot(_measured(chunks), "csv-chunks", **layout)
+    return chunks.select(tree.path_of("uri"), "split", place, text, "opens", "closes")
 
 
 def _entry_states(chunks: DataFrame) -> DataFrame:
@@ -124,26 +122,33 @@ def _glued(fragments: DataFrame) -> DataFrame:
     record = F.count_if("opens").over(Window.partitionBy("file_path").orderBy("place"))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "").alias("text")
     records = fragments.withColumn("record", record).groupBy("file_path", "record")
-    return _measured(records.agg(F.min("place").alias("place"), text).drop("record"))
+    return records.agg(F.min("place").alias("place"), text).drop("record")
 
 
 def read_pieces(
-    tree: FileTree, name_glob: str, is_wanted: Column, piece_bytes: int = PIECE_BYTES, listed: DataFrame | None = None
+    tree: FileTree,
+    name_glob: str,
+    is_wanted: Column,
+    piece_bytes: int = PIECE_BYTES,
+    listed: DataFrame | None = None,
+    count_cells: bool = True,
 ) -> DataFrame:
     """The files that a filter on their ``_metadata`` picks, as pieces of whole records below their header.
 
-    The columns are ``file_path``, ``is_damaged`` and ``file_text``. A file with an unclosed quote or a row
-    longer than its header is one damaged piece without text. With ``listed``, files that have landed
-    since that listing are left out.
+    The columns are ``file_path``, ``is_damaged`` and ``file_text``. A file with an unclosed quote is one
+    damaged piece without text, and with ``count_cells`` so is one with a row longer than its header. With
+    ``listed``, files that have landed since that listing are left out.
     """
     lines = tree.scan(tree.spark.read.format("text").options(lineSep="\n", ignoreMissingFiles=True), name_glob)
-    chunks = _stored_chunks(tree, lines.where(is_wanted), piece_bytes)
+    # Parquet would gather a hundred rows before it looks at their size, and a reader takes a row group at once.
+    layout = {"parquet.block.row.count.limit": _ROW_GROUP_BYTES // piece_bytes + 1, "compression": "zstd"}
+    chunks = snapshot(_measured(_chunks(tree, lines.where(is_wanted), piece_bytes), count_cells), "chunks", **layout)
     splits = _entry_states(chunks)
     splits = checkpoint(splits if listed is None else splits.join(listed, "file_path", "semi"))
     # An unclosed quote would make the rest of its file one record, so such files go before anything is glued.
     placed = weighed_lookup(chunks, splits.where("NOT is_unclosed"), ["file_path", "split"], ["place"], "inner")
     placed = placed.withColumns({name: F.get(name, F.col("state")) for name in ("opens", "closes")})
-    glued = checkpoint(_glued(placed.where("NOT (opens AND closes)")))
+    glued = checkpoint(_measured(_glued(placed.where("NOT (opens AND closes)")), count_cells))
     runs = placed.where("opens AND closes").select(*glued.columns).union(glued)
 
     first = F.min(F.when(F.col("header").isNotNull(), F.struct("place", "header"))).alias("first")
