@@ -25,12 +25,13 @@ from txrisk.jobs import (
     totals,
     upsert,
 )
-from txrisk.models import forest, selection
-from txrisk.operators.alert_files import audit_files, load_stored_alerts
+from txrisk.models import explanation, forest, selection
+from txrisk.operators.alert_files import alert_file_count, audit_files, load_stored_alerts
 from txrisk.plans import catalog
 from txrisk.session import STREAMING_SETTINGS, open_session
 from txrisk.sources import synthetic
-from txrisk.sources.alert_folder import read_alert_files, stream_alert_files
+from txrisk.sources.alert_folder import list_alert_files, read_alert_files, restore_files, stream_alert_files
+from txrisk.sources.feeds import Stream
 from txrisk.sources.tables import stream_parquet
 from txrisk.sources.topics import DEFAULT_TOPIC, open_topic
 from txrisk.sources.versioned import VersionedTable
@@ -46,7 +47,8 @@ from txrisk.streaming import (
     notifications,
     scoring,
 )
-from txrisk.streaming.runner import UNTIL_DRAINED, Trigger, await_outputs, every, fan_out
+from txrisk.streaming.dashboard import read_live_dashboard, start_live_dashboard
+from txrisk.streaming.runner import UNTIL_DRAINED, Trigger, await_outputs, every
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -62,6 +64,7 @@ def _options() -> dict[str, dict]:
         "alerts": {"help": "folder of alert CSV files", **alert_folder},
         "transactions": {"help": "Parquet table of landed transactions"},
         "chargebacks": {"help": "Parquet table of chargebacks"},
+        "archive": {"help": "Parquet table with the path and the text of each file of an alert folder"},
         "data": {"help": "folder of the Parquet tables"},
         "model": {"help": "folder of a saved model"},
         "output": {"help": "folder to write to"},
@@ -84,6 +87,7 @@ def _options() -> dict[str, dict]:
         "seed": {"type": int, "default": 0, "help": "the same seed gives the same rows"},
         "fraud-ratio": {"type": float, "default": synthetic.DEFAULT_SHOP.fraud_ratio, "help": "share of frauds"},
         "name": {"choices": sorted(catalog()), "metavar": "NAME", "help": "see the command `queries`"},
+        "view": {"choices": dashboard.Dashboard._fields, "default": "panels", "help": "part of the dashboard"},
         "save-to": {"default": None, "help": "write the result here as Parquet instead of printing its head"},
     }
 
@@ -116,12 +120,12 @@ def _arriving_messages(spark: SparkSession, args: Namespace) -> DataFrame:
     return replace(args.topic, batch_limit=args.batch_limit).read_stream(spark)
 
 
-def _arriving_files(spark: SparkSession, args: Namespace) -> DataFrame:
+def _arriving_files(spark: SparkSession, args: Namespace) -> Stream:
     return stream_alert_files(spark, args.alerts, args.batch_limit)
 
 
-def _arriving_alerts(spark: SparkSession, args: Namespace) -> DataFrame:
-    return load_stored_alerts(_arriving_files(spark, args)).drop("file_path")
+def _arriving_alerts(spark: SparkSession, args: Namespace) -> Stream:
+    return _arriving_files(spark, args).transform(load_stored_alerts)
 
 
 def _shop(args: Namespace) -> synthetic.Shop:
@@ -181,16 +185,9 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 @_stream_command("alerts", "output")
 def live_panels(spark: SparkSession, args: Namespace) -> None:
-    """Keep the figures, the breakdowns, the feed and the timeline current, by default every five seconds."""
+    """Keep all dashboard panels current in one table, by default every five seconds."""
     trigger = _trigger(args, live.REFRESH_SECONDS)
-    files, alerts = _arriving_files(spark, args), _arriving_alerts(spark, args)
-    starters = [
-        lambda: live.start_live_figures(alerts, f"{args.output}/figures", args.progress, trigger),
-        lambda: live.start_live_breakdowns(files, f"{args.output}/breakdowns", args.progress, trigger),
-        lambda: live.start_live_feed(alerts, f"{args.output}/feed", args.progress, trigger),
-        lambda: live.start_live_timeline(alerts, f"{args.output}/live-timeline", args.progress, trigger),
-    ]
-    await_outputs(fan_out(starters), trigger)
+    await_outputs(start_live_dashboard(_arriving_files(spark, args), args.output, args.progress, trigger), trigger)
 
 
 @_command("alerts", "output")
@@ -199,6 +196,18 @@ def analyse(spark: SparkSession, args: Namespace) -> None:
     analysis.analyse_alert_folder(spark, args.alerts, args.output).show(100, truncate=False)
 
 
+@_command("alerts")
+def count_files(spark: SparkSession, args: Namespace) -> None:
+    """Count the data files of an alert folder without opening any."""
+    alert_file_count(list_alert_files(spark, args.alerts)).show()
+
+
+@_command("archive", "alerts")
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Write the files of an archived alert folder back. Files that are there already stay as they are."""
+    restore_files(spark.read.schema(schema.ARCHIVED_FILE).parquet(args.archive), args.alerts)
+
+
 @_command("alerts")
 def audit(spark: SparkSession, args: Namespace) -> None:
     """Count the usable, empty, damaged and ignored files of an alert folder."""
@@ -267,6 +276,13 @@ def train(spark: SparkSession, args: Namespace) -> None:
     print(f"Area under the ROC curve: model {areas['model']}, rules {areas['rules']}.")
 
 
+@_command("transactions", "model", "cutoff", "save-to")
+def explain(spark: SparkSession, args: Namespace) -> None:
+    """Tell how far each input moved a saved model's score of each transaction from the cutoff on."""
+    model = forest.FraudForest.load(spark, args.model)
+    _deliver(explanation.explain_later_scores(model, _transactions(spark, args), args.cutoff), args)
+
+
 @_stream_command("topic", "model", "output")
 def apply_model(spark: SparkSession, args: Namespace) -> None:
     """Score the topic with a saved model."""
@@ -295,8 +311,8 @@ def deduplicate(spark: SparkSession, args: Namespace) -> None:
 @_stream_command("topic", "transactions", "output")
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Attach each user's spending history to their alerts."""
-    messages, history = _arriving_messages(spark, args), _transactions(spark, args)
-    _run_stream(enrichment.start_history_enrichment, args, messages, history, args.output)
+    messages = replace(args.topic, batch_limit=args.batch_limit).follow(spark, args.progress)
+    _run_stream(enrichment.start_history_enrichment, args, messages, _transactions(spark, args), args.output)
 
 
 @_stream_command("alerts", "output")
@@ -350,6 +366,18 @@ def read_bursts(spark: SparkSession, args: Namespace) -> None:
     _deliver(bursts.read_store_bursts(spark, args.table), args)
 
 
+@_command("table", "save-to")
+def read_notifications(spark: SparkSession, args: Namespace) -> None:
+    """Show or export the notifications in the outbox that notify keeps."""
+    _deliver(notifications.read_notifications(spark, args.table), args)
+
+
+@_command("table", "view", "save-to")
+def read_panels(spark: SparkSession, args: Namespace) -> None:
+    """Show or export the figures, the timeline or the latest alerts from the table that live-panels keeps."""
+    _deliver(getattr(read_live_dashboard(spark, args.table), args.view), args)
+
+
 @_command("table")
 def unused(spark: SparkSession, args: Namespace) -> None:
     """List the files and folders that such a table no longer needs. Nothing is removed."""

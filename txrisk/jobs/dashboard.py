@@ -14,6 +14,7 @@ from txrisk.sources.versioned import VersionedTable
 
 TIMELINE_POINTS = 300
 LATEST_ROWS = 100
+NEWEST_ROWS = max(TIMELINE_POINTS, LATEST_ROWS)
 
 
 class Dashboard(NamedTuple):
@@ -22,26 +23,34 @@ class Dashboard(NamedTuple):
     latest: DataFrame
 
 
-def panel_figures(alerts: DataFrame) -> DataFrame:
-    """One ``figure`` per ``panel`` and ``item``: the headline figures and the three breakdowns."""
+def as_figures(totals: DataFrame, counts: DataFrame) -> DataFrame:
+    """One ``figure`` per ``panel`` and ``item``, from the one row of headline ``totals`` and the breakdowns."""
     items = {"alerts": "n_alerts", "mean_amount": "mean_amount", "CRITICAL": "n_critical", "HIGH": "n_high"}
     figures = ({"panel": "kpi", "item": item, "figure": F.col(name).cast("double")} for item, name in items.items())
-    totals = alerts.agg(reports.alert_count(), reports.mean_amount(), *reports.severity_counts())
-    breakdowns = reports.panel_counts(alerts).selectExpr("panel", "item", "double(n_alerts) AS figure")
+    breakdowns = counts.selectExpr("panel", "item", "double(n_alerts) AS figure")
     return totals.where("n_alerts > 0").select(as_rows(figures)).unionByName(breakdowns)
 
 
-def build_dashboard(state: FolderState) -> Dashboard:
-    """All panels from one state of the folder."""
-    alerts = state.alerts
-    newest = checkpoint(reports.newest(alerts, max(TIMELINE_POINTS, LATEST_ROWS)))
+def panel_figures(alerts: DataFrame) -> DataFrame:
+    """The headline figures and the three breakdowns."""
+    totals = alerts.agg(reports.alert_count(), reports.mean_amount(), *reports.severity_counts())
+    return as_figures(totals, reports.panel_counts(alerts))
+
+
+def assemble_dashboard(panels: DataFrame, newest: DataFrame) -> Dashboard:
+    """Put the timeline and the table of the numbered ``newest`` alerts beside the figures."""
     return Dashboard(
-        panels=panel_figures(alerts),
+        panels=panels,
         timeline=reports.display_columns(newest.where(F.col("row_no") <= TIMELINE_POINTS), reports.TIMELINE_COLUMNS),
         latest=reports.display_columns(newest.where(F.col("row_no") <= LATEST_ROWS)),
     )
 
 
+def build_dashboard(state: FolderState) -> Dashboard:
+    """All panels from one state of the folder."""
+    return assemble_dashboard(panel_figures(state.alerts), checkpoint(reports.newest(state.alerts, NEWEST_ROWS)))
+
+
 def publish_dashboard(dashboard: Dashboard, output: str) -> Dashboard:
     """Store each panel as a versioned table below ``output``, and return them as stored."""
     spark = dashboard.panels.sparkSession

@@ -19,7 +19,7 @@ from txrisk.operators.reports import median_amount
 from txrisk.operators.scoring import ELECTRONICS, HIGH_AMOUNT, NIGHT_ENDS, RAISED_AMOUNT
 from txrisk.operators.skew import sized_lookup
 from txrisk.schema import TRANSACTION
-from txrisk.session import checkpoint
+from txrisk.session import checkpoint, parallelism
 
 EXPLAINED = ("amount", "category", "store", "payment_method", "hour")
 EXPLANATION = ("fraud_probability", "base_probability", *(f"{name}_effect" for name in EXPLAINED))
@@ -72,6 +72,8 @@ def explain_scores(model: FraudForest, transactions: DataFrame, baseline: dict[s
     """
     rows = _with_kind(model, transactions)
     examples = rows.groupBy("kind").agg(*(F.first(name).alias(name) for name in EXPLAINED))
+    # The kinds are few bytes and much work, so Spark would leave them to one task.
+    examples = examples.repartition(parallelism(rows.sparkSession), "kind")
     mixtures = examples.withColumn("mixture", F.explode(F.sequence(F.lit(0), F.lit(_N_MIXTURES - 1)))).withColumns(
         {
             name: F.when(F.col("mixture").bitwiseAND(1 << place) > 0, F.col(name))

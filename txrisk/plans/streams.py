@@ -8,18 +8,22 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txrisk.functions.times import wall_time
 from txrisk.models.forest import train_forest
+from txrisk.operators.frames import union_all
 from txrisk.schema import POSITION_FIELDS, POSITIONED_ALERT
 from txrisk.session import scratch_folder
 from txrisk.sources.alert_csv import read_alerts
-from txrisk.sources.alert_folder import archived_files
+from txrisk.sources.alert_folder import archived_files, read_alerts_tolerant, restore_files, stream_alert_files
 from txrisk.sources.tables import read_table, read_tables, stream_table
 from txrisk.sources.versioned import VersionedTable
 from txrisk.streaming import (
     bursts,
     cases,
     confirmation,
+    dashboard,
     deduplication,
     enrichment,
     landing,
@@ -32,6 +36,7 @@ from txrisk.streaming.replay import Replay, play
 from txrisk.streaming.runner import UNTIL_DRAINED, await_outputs
 
 FIRST_START = datetime(2025, 4, 8)
+LATER_FILES_FROM = datetime(2024, 9, 16)
 
 _ARRIVAL = {
     "tx_messages": "appended_at",
@@ -67,6 +72,11 @@ def _run(start_job, *replays: Replay) -> str:
     return run.output
 
 
+def _earlier_and_later_files(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    archive, is_later = read_table(spark, data_dir, "alert_files"), F.col("modified_at") >= wall_time(LATER_FILES_FROM)
+    return [archive.where(~is_later), archive.where(is_later)]
+
+
 def stream_alerts_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scoring job on the topic, and return the alerts that it wrote to its CSV folder."""
     run = _Folders.fresh(spark)
@@ -101,6 +111,20 @@ def stream_alerts_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.delivered_alerts(spark, run.output, receipts)
 
 
+def take_over_alert_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score into a folder that already holds alert files and gains more during a stop, and count all by origin."""
+    run, messages = _Folders.fresh(spark), _replay(spark, data_dir, "tx_messages", "value")
+    arrivals = dict(zip(("existing", "copied"), _earlier_and_later_files(spark, data_dir)))
+    for part, files in enumerate(arrivals.values()):
+        restore_files(files, run.output)
+        messages.deliver(part)
+        await_outputs(scoring.start_csv_output(scoring.stream_alerts(messages.stream()), *run, UNTIL_DRAINED))
+    origins = union_all(files.select("file_path", F.lit(name).alias("origin")) for name, files in arrivals.items())
+    counts = read_alerts_tolerant(spark, run.output).groupBy("file_path", "risk_level").count()
+    counts = counts.join(origins, "file_path", "left").fillna({"origin": "stream"})
+    return counts.groupBy("origin", "risk_level").agg(F.sum("count").alias("n_alerts"))
+
+
 def land_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land valid transactions in one table and quarantine the rest, and return both as written."""
     run, messages = _Folders.fresh(spark), stream_table(spark, data_dir, "tx_messages")
@@ -109,6 +133,18 @@ def land_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read_landed(spark, *tables)
 
 
+def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All panels of the live dashboard on a real folder, before and after a stop during which more files land."""
+    run, folder, refreshes = _Folders.fresh(spark), scratch_folder(spark, "alerts"), []
+    for number, files in enumerate(_earlier_and_later_files(spark, data_dir), start=1):
+        restore_files(files, folder)
+        await_outputs(dashboard.start_live_dashboard(stream_alert_files(spark, folder), *run, UNTIL_DRAINED))
+        shown = dashboard.read_live_dashboard(spark, run.output)
+        points = shown.timeline.selectExpr("'timeline' AS panel", "string(row_no) AS item", "amount AS figure")
+        refreshes.append(shown.panels.union(points).select(F.lit(number).alias("refresh_no"), "*"))
+    return union_all(refreshes)
+
+
 def live_alert_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures, kept current as alerts arrive."""
     alerts = _replay(spark, data_dir, "alerts", "amount", "risk_level", deliveries=3)

@@ -5,6 +5,7 @@ from txrisk.plans.shared_sql import (
     ALERT_COLUMNS,
     FIELDS,
     FINITE_AMOUNT,
+    FOLDER_ALERTS,
     FOLDER_PANELS,
     HISTORY,
     NEWEST_FIRST,
@@ -107,3 +108,34 @@ LEFT JOIN (SELECT DISTINCT * FROM chargebacks) c
   ON c.record_id = t.record_id AND reported_at BETWEEN received_at AND received_at + INTERVAL 720 HOURS"""
 
 LIVE_AMOUNT_TIMELINE = reports_sql.AMOUNT_TIMELINE
+
+_DATED_FOLDER_ALERTS = f"""(
+    SELECT loaded.*, modified_at < '2024-09-16' AS is_earlier
+    FROM {FOLDER_ALERTS} loaded JOIN alert_files USING (file_path))"""
+
+TAKE_OVER_ALERT_FOLDER = f"""
+SELECT CASE WHEN is_earlier THEN 'existing' ELSE 'copied' END AS origin, risk_level, count(*) AS n_alerts
+FROM {_DATED_FOLDER_ALERTS} GROUP BY ALL
+UNION ALL SELECT 'stream', risk_level, count(*) FROM {SCORED_MESSAGES} WHERE risk_score >= 3 GROUP BY risk_level"""
+
+LIVE_DASHBOARD = f"""
+WITH seen AS (
+    SELECT *, unnest(CASE WHEN is_earlier THEN [1, 2] ELSE [2] END) AS refresh_no FROM {_DATED_FOLDER_ALERTS})
+SELECT refresh_no, 'kpi' AS panel, unnest(['alerts', 'mean_amount', 'CRITICAL', 'HIGH']) AS item,
+       unnest(figures) AS figure
+FROM (
+    SELECT refresh_no, [count(*), avg(amount), count(*) FILTER (risk_level = 'CRITICAL'),
+                        count(*) FILTER (risk_level = 'HIGH')] AS figures
+    FROM seen GROUP BY refresh_no)
+UNION ALL
+SELECT refresh_no, panel, item, count(*)
+FROM (UNPIVOT (SELECT refresh_no, store, category, risk_level FROM seen)
+      ON store, category, risk_level INTO NAME panel VALUE item)
+GROUP BY ALL
+UNION ALL
+SELECT refresh_no, 'timeline', row_no::VARCHAR, amount
+FROM (
+    SELECT refresh_no, amount, row_number() OVER (
+               PARTITION BY refresh_no ORDER BY processed_at DESC NULLS LAST, amount DESC NULLS LAST) AS row_no
+    FROM seen)
+WHERE row_no <= 300"""
