@@ -22,6 +22,8 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/Warsaw",
+        # As on a cluster, Python workers cannot import the library from the working folder.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
     }
     session = open_session("txrisk-tests", settings)
     session.sparkContext.setLogLevel("OFF")

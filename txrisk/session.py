@@ -104,8 +104,8 @@ def snapshot(rows: DataFrame, purpose: str, **options: object) -> DataFrame:
 
 
 def ship_by_value(module: str) -> None:
-    """Send a module's task functions along with each job, so executors need not have this package."""
-    cloudpickle.register_pickle_by_value(sys.modules[module])
+    """Send a module's task functions, and all of its package that they name, with each job. Executors need no copy."""
+    cloudpickle.register_pickle_by_value(sys.modules[module.partition(".")[0]])
 
 
 def in_parallel(spark: SparkSession, action: Callable, items: Iterable, threads: int = 4) -> list:
