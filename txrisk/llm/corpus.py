@@ -134,3 +134,5 @@ def slices(batches: Iterable[pa.Array | pa.RecordBatch], n_bytes: int) -> Iterat
             starts = np.flatnonzero(np.diff(bounds[:-1] // n_bytes, prepend=-1)).tolist()
             for start, end in zip(starts, [*starts[1:], len(batch)]):
                 yield batch.slice(start, end - start)
+                # Arrow would keep what the slice needed for the life of the worker, through all later jobs.
+                pa.default_memory_pool().release_unused()

@@ -148,8 +148,8 @@ def _count_cells(batches: Iterator[pa.RecordBatch], numbers: dict[str, int]) ->
     for slice_no, batch in enumerate(slices(batches, 2 * _SLICE_BYTES), start=1):
         for name in pc.unique(batch["lang"]).to_pylist():
             words = _Words(batch["text"].filter(pc.equal(batch["lang"], name)), alphabet)
-            frequency = np.tile(np.bincount(words.entry)[words.owner], _ORDERS)
-            grams = np.bincount(np.concatenate(list(words.grams())), frequency, _NO_GRAM + 1)
+            frequency = np.bincount(words.entry)[words.owner]
+            grams = sum(np.bincount(buckets, frequency, _NO_GRAM + 1) for buckets in words.grams())
             letters = np.bincount(words.script, words.length, _N_SCRIPTS)
             counts[numbers[name]] += np.append(grams, letters).astype(np.uint32)
         # Handing over now and then also keeps the counts within their 32 bits.
