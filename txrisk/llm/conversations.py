@@ -25,7 +25,7 @@ from txrisk.llm.audit_paths import MODULUS, Front, Move, advance, start_at
 from txrisk.llm.corpus import valid_text
 from txrisk.operators.ordered import number_rows
 from txrisk.operators.skew import lookup, sized_lookup
-from txrisk.session import checkpoint, ship_by_value
+from txrisk.session import checkpoint, parallelism, ship_by_value
 
 ship_by_value(__name__)
 
@@ -192,26 +192,28 @@ def _short_edits(turns: DataFrame) -> DataFrame:
     return steps.select("conv_id", F.col("step").cast("long"), "done", *fields, *_structure(row, previous))
 
 
-def _numbered(turns: DataFrame) -> DataFrame:
-    """Number the rows in order, without gathering a conversation, and find each row's fault."""
-    stored = number_rows(checkpoint(turns), ["conv_id", "turn", "role", "text"], "number", has_copies=True)
-    said = stored.withColumn("said", F.struct("conv_id", "role", F.sha2("text", 256).alias("digest")))
-    firsts = said.groupBy("said").agg(F.min("number").alias("first"))
-    marked = lookup(said, firsts, ["said"], ["number"], "inner")
-    return checkpoint(marked.select(*stored.columns, _fault(F.col("number") > F.col("first"))))
+def _without_texts(numbered: DataFrame) -> DataFrame:
+    """Replace each row's text by its ``fault``, without gathering a conversation or the repeats of a text."""
+    said = F.struct("conv_id", F.sha2("role", 256).alias("role"), F.sha2("text", 256).alias("text")).alias("said")
+    faults = F.array(_fault(F.lit(False)), _fault(F.lit(True))).alias("faults")
+    initial = F.left("role", F.lit(1)).alias("role")
+    rows = checkpoint(numbered.select("conv_id", "number", "turn", initial, said, faults))
+    marked = lookup(rows, rows.groupBy("said").agg(F.min("number").alias("first")), ["said"], ["number"], "inner")
+    return marked.withColumn("fault", F.get("faults", (F.col("number") > F.col("first")).cast("int")))
 
 
 def _long_edits(turns: DataFrame, segment_rows: int) -> DataFrame:
     """The edits of conversations of any size. Only outlines are gathered, and one short row per segment."""
-    rows = _numbered(turns)
-    brief = F.struct("number", "turn", F.left("role", F.lit(1)).alias("role"), "fault")
-    segments = rows.groupBy("conv_id", F.expr(f"number div {segment_rows}"))
+    rows = number_rows(checkpoint(turns), ["conv_id", "turn", "role", "text"], "number", has_copies=True)
+    brief = F.struct("number", "turn", "role", "fault")
+    segments = _without_texts(rows).groupBy("conv_id", F.expr(f"number div {segment_rows}"))
     segments = segments.agg(F.min("number").alias("segment"), F.sort_array(F.collect_list(brief)).alias("rows"))
     in_order, last_row = Window.partitionBy("conv_id").orderBy("segment"), F.element_at("rows", -1)
     borders = segments.select("conv_id", "segment", last_row.alias("last_row")).select(
         "segment", F.lag("last_row").over(in_order).alias("before"), F.lead("segment").over(in_order).alias("next")
     )
-    solved = segments.join(borders, "segment").withColumn("outline", _outline(F.col("rows")))
+    solved = segments.repartition(parallelism(rows.sparkSession), "segment").join(borders, "segment")
+    solved = solved.withColumn("outline", _outline(F.col("rows")))
     solved = solved.withColumn("ways", _crossings(F.col("outline"), F.col("next").isNull()))
     solved = checkpoint(solved.select("conv_id", "segment", "before", "rows", "outline", "ways"))
 
@@ -228,7 +230,8 @@ def _long_edits(turns: DataFrame, segment_rows: int) -> DataFrame:
     # A row brings at most two insertions, so tripled row numbers leave room for all steps of a segment.
     step = (3 * F.col("segment") + F.col("index")).alias("step")
     steps = solved.join(chosen, "segment").select("*", done)
-    steps = checkpoint(steps.select("conv_id", step, "done", row.number.alias("number"), *_structure(row, previous)))
+    fields = (row[name].alias(name) for name in ("number", "fault"))
+    steps = checkpoint(steps.select("conv_id", step, "done", *fields, *_structure(row, previous)))
     inserted = steps.where(F.col("number").isNull())
     return steps.join(rows.drop("conv_id"), "number").unionByName(inserted, allowMissingColumns=True).drop("number")
 
