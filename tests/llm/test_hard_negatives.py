@@ -90,8 +90,8 @@ def test_triples_equal_brute_force_with_odd_rows_and_a_flood_of_ties(spark, layo
 
 
 def test_zone_maps_are_tight_and_spare_most_blocks(spark):
-    layout = Layout(block_rows=16, batch_values=40)
-    index = Index.build(spark.createDataFrame(random_vectors(8000), EMBEDDING), F.col("vec_id") % 50 == 0, 256, layout)
+    embeddings = spark.createDataFrame(random_vectors(8000), EMBEDDING)
+    index = Index.build(embeddings, F.col("vec_id") % 50 == 0, 5, 256, Layout(block_rows=16, batch_values=40))
     blocks = index.blocks.collect()
     for block in blocks:
         codes = np.array([member.code for member in block.members])

@@ -27,7 +27,8 @@ _NOTHING, _UNBOUNDED = -(2**63), 2**63 - 1
 _SHELVES_PER_PLAN = 64
 _SCORES_AT_ONCE = 2**18
 
-_READ = "batch int, shelf int, block int"
+_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
+_PLACE = "shelf int, block int"
 _FOUND = "anchor long, window int, vec_id long, score long"
 
 
@@ -41,8 +42,8 @@ class Layout:
     """
 
     block_rows: int = 512
-    shelf_values: int = 2**23
-    batch_values: int = 2**20
+    shelf_values: int = 2**25
+    batch_values: int = 2**21
     curve_axes: int = 15
 
 
@@ -132,6 +133,25 @@ class _Search(_Windows):
         return pa.table({**owners, "vec_id": self.best_ids[where], "score": self.best_scores[where]})
 
 
+def _anchors_at_home(blocks: DataFrame, n_positives: int) -> DataFrame:
+    """The anchors of each block, with the ``floor`` that so many of their label reach within that block alone."""
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            members = pa.RecordBatch.from_struct_array(block["members"].flatten())
+            anchors = members.filter(members["is_anchor"])
+            is_alike, is_self = (np.equal.outer(anchors[name], members[name]) for name in ("label", "vec_id"))
+            scores = inner_products(as_matrix(anchors["code"]), as_matrix(members["code"]))
+            scores = np.where(is_alike & ~is_self, scores, -_UNBOUNDED)
+            floors = np.sort(np.pad(scores, ((0, 0), (0, n_positives)), constant_values=-_UNBOUNDED))[:, -n_positives]
+            place = {name: pa.repeat(block[name][0], len(anchors)) for name in ("shelf", "block")}
+            yield pa.record_batch({**place, "floor": floors, "row": anchors.to_struct_array()})
+
+    member = blocks.schema["members"].dataType.elementType.simpleString()
+    anchors = blocks.select("shelf", "block", "members").mapInArrow(extract, f"{_PLACE}, floor long, row {member}")
+    return anchors.select("shelf", "block", "floor", "row.vec_id", "row.label", "row.code")
+
+
 @dataclass(frozen=True)
 class Index:
     """The stored ``blocks``, and the ``anchors`` among them in batches of neighbours on the curve."""
@@ -142,20 +162,22 @@ class Index:
     n_batches: int
 
     @classmethod
-    def build(cls, embeddings: DataFrame, is_anchor: Column, scale: int, layout: Layout) -> "Index":
+    def build(cls, embeddings: DataFrame, is_anchor: Column, n_positives: int, scale: int, layout: Layout) -> "Index":
         vectors = snapshot(_quantise(embeddings, is_anchor, scale), "codes")
-        size = F.size("code") + 1
-        totals = vectors.agg(F.count("*"), F.sum(size), F.sum(F.when(F.col("is_anchor"), size))).first()
-        n_rows, n_values, n_anchor_values = (total or 1 for total in totals)
+        size, extreme = F.size("code") + 1, F.greatest(F.array_max("code"), -F.array_min("code"))
+        totals = vectors.agg(F.count("*"), F.sum(size), F.sum(F.when(F.col("is_anchor"), size)), F.max(extreme))
+        n_rows, n_values, n_anchor_values, largest = (total or 1 for total in totals.first())
+        narrowest = next(kind for kind, bits in _INTEGER_BITS.items() if largest.bit_length() < bits)
+        vectors = vectors.withColumn("code", F.col("code").cast(f"array<{narrowest}>"))
         n_batches = math.ceil(n_anchor_values / layout.batch_values)
         to_fill_cores = min(parallelism(vectors.sparkSession) // n_batches, n_rows // layout.block_rows)
         n_shelves = max(math.ceil(n_values / layout.shelf_values), to_fill_cores)
         blocks = write_blocks(vectors, n_shelves, layout.block_rows, layout.curve_axes)
 
-        anchors = blocks.select("shelf", "block", F.inline("members")).where("is_anchor").drop("is_anchor")
+        anchors = checkpoint(_anchors_at_home(blocks, n_positives))
         numbers = {"batch": F.spark_partition_id(), "anchor": F.monotonically_increasing_id()}
         anchors = anchors.repartitionByRange(n_batches, "shelf", "block", "vec_id").withColumns(numbers)
-        return cls(blocks, checkpoint(anchors), n_shelves, n_batches)
+        return cls(blocks, checkpoint(anchors.drop("shelf", "block")), n_shelves, n_batches)
 
     def plan_reads(self, windows: DataFrame) -> DataFrame:
         """The blocks that each batch of anchors with ``floors`` and ``ceilings`` must read, by zone maps alone."""
@@ -166,7 +188,7 @@ class Index:
         zones = self.blocks.drop("members").withColumn("plan", F.expr(f"int(shelf div {_SHELVES_PER_PLAN})"))
         windows = windows.withColumn("plan", each_of(math.ceil(self.n_shelves / _SHELVES_PER_PLAN)))
         pairs = _side_by_side(windows, zones.withColumn("batch", each_of(self.n_batches)), "batch", "plan")
-        return checkpoint(pairs.applyInArrow(_needed_blocks, _READ))
+        return checkpoint(pairs.applyInArrow(_needed_blocks, f"batch int, {_PLACE}"))
 
     def search(self, windows: DataFrame, reads: DataFrame, count: int, same_label: bool) -> DataFrame:
         """The first ``count`` rows of each ``anchor`` and ``window`` in the planned blocks, with a ``rank``."""
@@ -177,7 +199,7 @@ class Index:
                 best.visit(block)
             return best.found()
 
-        visitors = windows.drop("shelf", "block").join(reads.select("batch", "shelf").distinct(), "batch")
+        visitors = windows.join(reads.select("batch", "shelf").distinct(), "batch")
         pairs = _side_by_side(visitors, self.blocks.join(reads, ["shelf", "block"]), "batch", "shelf")
         rank = F.row_number().over(Window.partitionBy("anchor", "window").orderBy(F.desc("score"), "vec_id"))
         return pairs.applyInArrow(search_shelf, _FOUND).withColumn("rank", rank).where(F.col("rank") <= count)
@@ -191,22 +213,8 @@ def _side_by_side(left: DataFrame, right: DataFrame, *keys: str):
 
 
 def _positives(index: Index, count: int) -> DataFrame:
-    """Each anchor with its ``positives``. Its neighbours in its own block give the floor that the others must reach."""
-
-    def floors_at_home(anchors: pa.Table, blocks: pa.Table) -> pa.Table:
-        numbers, floors = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for block in _each_block(blocks):
-            if len(own := anchors.filter(pc.equal(anchors["block"], block["block"][0]))):
-                best = _Search(own, count, same_label=True)
-                best.visit(block)
-                numbers.append(best.numbers)
-                floors.append(best.floors[:, 0])
-        return pa.table({"anchor": np.concatenate(numbers), "floor": np.concatenate(floors)})
-
-    limits = {"floors": F.array(F.lit(-_UNBOUNDED)), "ceilings": F.array(F.lit(_UNBOUNDED))}
-    anchors = index.anchors.withColumns(limits)
-    floors = _side_by_side(anchors, index.blocks, "shelf").applyInArrow(floors_at_home, "anchor long, floor long")
-    windows = checkpoint(anchors.join(floors, "anchor").withColumn("floors", F.array("floor")).drop("floor"))
+    """Each anchor with its ``positives``, which must reach the floor that its own block has set."""
+    windows = index.anchors.withColumns({"floors": F.array("floor"), "ceilings": F.array(F.lit(_UNBOUNDED))})
     found = index.search(windows, index.plan_reads(windows), count, same_label=True)
     positives = F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("positives")
     return checkpoint(index.anchors.join(found.groupBy("anchor").agg(positives), "anchor"))
@@ -237,7 +245,7 @@ def mine_hard_negatives(
     vector is so large that a score might not fit 64 bits. A shorter vector is continued with zeros.
     Repeated rows count each time, other columns are ignored, and an empty table gives no rows.
     """
-    index = Index.build(embeddings, is_anchor, scale, layout)
+    index = Index.build(embeddings, is_anchor, n_positives, scale, layout)
 
     def ends(rounded, percent: int) -> Column:
         return F.transform("positives.score", lambda score: rounded(score.cast("decimal(19)") * percent / 100))

@@ -22,9 +22,7 @@ _KEY_BITS = 63
 _MAX_AXIS_BITS = 16
 # Doubles hold all whole numbers below this, so sums that stay below it are exact.
 _EXACT_DOUBLES = 2.0**53
-_BLOCK = """
-    shelf int, block int, low array<long>, high array<long>,
-    members array<struct<vec_id: long, label: long, is_anchor: boolean, code: array<long>>>"""
+_ZONE_MAP = "shelf int, block int, low array<long>, high array<long>"
 
 
 def as_matrix(codes: pa.ListArray) -> np.ndarray:
@@ -130,4 +128,5 @@ def write_blocks(vectors: DataFrame, n_shelves: int, block_rows: int, curve_axes
 
     placed = vectors.select("vec_id", "label", "is_anchor", "code", place("code").alias("place"))
     ordered = placed.repartitionByRange(n_shelves, "place", "vec_id").sortWithinPartitions("place", "vec_id")
-    return snapshot(ordered.drop("place").mapInArrow(pack, _BLOCK), "vector-blocks")
+    schema = f"{_ZONE_MAP}, members array<{ordered.drop('place').schema.simpleString()}>"
+    return snapshot(ordered.drop("place").mapInArrow(pack, schema), "blocks", **{"parquet.block.size": 8 * 2**20})
