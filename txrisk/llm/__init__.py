@@ -5,10 +5,13 @@
 ``simhash``          group near copies of documents
 ``embeddings``       group near copies of vectors
 ``decontamination``  find benchmark passages in documents
+``quality``          score documents with a classifier learned from labels
+``conversations``    repair the turn structure of conversations
+``hard_negatives``   mine training triples from labelled vectors
 ``url_filter``       allow or block pages by host and path rules
 ``token_counts``     count tokens through a persistent cache
 ``packing``          pack documents into as few fixed-size sequences as possible
 ``training_shards``  write token ids as shuffled binary files
 ``sharding``         assign rows to shards that can grow in number
-``queries``          each of these, bound to a folder of Parquet tables
+``queries``          the operators with production settings, bound to a folder of Parquet tables
 """
