@@ -33,12 +33,18 @@ def n_alerts(spark, run, folder):
 
 def test_generated_transactions_reach_the_stored_and_the_live_dashboard(spark, run, folder, n_alerts, tmp_path):
     run("refresh", alerts=folder / "alerts", output=tmp_path)
-    run("live-panels", "--drain", alerts=folder / "alerts", output=tmp_path, progress=tmp_path / "progress")
+    run("live-panels", "--drain", alerts=folder / "alerts", output=tmp_path / "live", progress=tmp_path / "progress")
+    for view in ("panels", "timeline", "latest"):
+        run("read-panels", table=tmp_path / "live", view=view, save_to=tmp_path / "export" / view)
+        for rows in (VersionedTable(spark, tmp_path / view).read(), spark.read.parquet(f"{tmp_path}/export/{view}")):
+            assert n_alerts == (rows.where("item = 'alerts'").first().figure if view == "panels" else rows.count())
     assert 25 < n_alerts < 75
-    assert VersionedTable(spark, tmp_path / "panels").read().where("item = 'alerts'").first().figure == n_alerts
-    assert VersionedTable(spark, tmp_path / "figures").read().first().n_alerts == n_alerts
-    assert VersionedTable(spark, tmp_path / "feed").read().count() == n_alerts
-    assert VersionedTable(spark, tmp_path / "live-timeline").read().count() == n_alerts
+
+
+def test_an_archived_folder_is_restored_and_its_files_are_counted(run, awkward_data, tmp_path, capsys):
+    run("restore", archive=table_path(awkward_data, "alert_files"), alerts=tmp_path)
+    run("count-files", alerts=tmp_path)
+    assert f" {sum(path.is_file() for path in tmp_path.rglob('part-*.csv'))}|" in capsys.readouterr().out
 
 
 def test_a_first_run_skips_the_backlog_and_the_next_reports_what_followed(spark, run, folder, n_alerts, tmp_path):
@@ -62,6 +68,8 @@ def test_published_messages_keep_their_positions_through_a_selected_model_and_en
     run("enrich", "--drain", transactions=history, output=tmp_path / "enriched", **stream)
     results = spark.read.parquet(str(tmp_path / "scores")), VersionedTable(spark, tmp_path / "enriched").read()
     assert [rows.select("partition_no", "offset_no").dropna().distinct().count() for rows in results] == [500, n_alerts]
+    run("explain", transactions=history, model=tmp_path / "model", cutoff="2025-03-31", save_to=tmp_path / "why")
+    assert not spark.read.parquet(str(tmp_path / "why")).where("amount_effect > 0.05").isEmpty()
 
 
 def test_stored_alerts_expire_and_the_other_table_jobs_run(spark, run, folder, n_alerts, shop_data, tmp_path):

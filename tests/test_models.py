@@ -94,6 +94,13 @@ def test_effects_equal_the_mean_gain_over_all_orders_of_the_inputs(spark, labell
     assert explained.amount_effect.max() > 0.05
 
 
+def test_explained_probabilities_rank_fraud_better_than_the_amount_limit_and_effects_add_up(spark, shop_data, labelled):
+    flags = labelled[0].selectExpr("record_id", "(amount > 3000) <=> true AS is_high")
+    rows = learning.explain_model_scores(spark, shop_data).join(flags, "record_id").toPandas()
+    assert auc(rows.fraud_probability, rows.is_fraud) > auc(rows.is_high, rows.is_fraud)
+    assert np.allclose(rows.filter(like="_effect").sum(axis=1), rows.fraud_probability - rows.base_probability)
+
+
 def test_the_baseline_takes_the_median_and_the_lowest_of_the_most_frequent_values(spark):
     fields = zip([1.0, 2.0, 10.0, 20.0, float("nan")], [10, 10, 9, 9, 3], [None, None, None, "b", "a"])
     rows = [{"amount": amount, "hour": hour, "store": store, "category": ""} for amount, hour, store in fields]

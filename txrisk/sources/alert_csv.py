@@ -52,7 +52,9 @@ def _write_draft(alerts: DataFrame, folders: Folders, folder: str) -> str:
 def _publish_files(folders: Folders, draft: str, folder: str) -> None:
     """Move the files that are still in a finished draft. Spark has put a random id in their names."""
     for name in folders.names(draft):
-        folders.publish(f"{draft}/{name}", f"{folder}/{name.removesuffix('.tmp')}.csv")
+        # An object store moves a file by copying it, so after a crash it can be in both places.
+        if not folders.exists(path := f"{folder}/{name.removesuffix('.tmp')}.csv"):
+            folders.publish(f"{draft}/{name}", path)
     folders.discard(draft)
 
 
@@ -82,12 +84,15 @@ def _divided(tree: FileTree, is_large: Column, schema: StructType) -> DataFrame:
     problem = F.when(F.col("is_damaged"), " has an unclosed quote.").when(
         names != F.lit([name.lower() for name in schema.names]), " has a header that differs from the schema."
     )
-    below_header = F.regexp_replace(F.substr(text, F.instr(text, header) + F.length(header)), r"\A\r?\n", "")
-    records = F.when(problem.isNull(), below_header)
+    below_header = F.regexp_replace(F.substr(text, F.instr(text, header) + F.length(header)), r"\A\r?\n", "\n")
+    # Spark numbers a task's rows from a multiple of 2**33, so only the first piece of each new file keeps its header.
+    kept_header = F.when(F.monotonically_increasing_id() % 2**33 == 0, header).otherwise("")
+    records = F.when(problem.isNull(), F.concat(kept_header, below_header))
     pieces = read_pieces(tree, DATA_FILE_GLOB, is_large, count_cells=False).withColumn("header", first_record(text))
     folder = scratch_folder(tree.spark, "csv-splits")
-    pieces.select(records.otherwise(F.raise_error(F.concat("file_path", problem)))).write.text(folder)
-    return tree.spark.read.schema(schema).options(**_READ_OPTIONS).csv(folder, header=False)
+    checked = pieces.select(records.otherwise(F.raise_error(F.concat("file_path", problem))))
+    checked.write.option("maxRecordsPerFile", 0).text(folder)
+    return tree.spark.read.schema(schema).options(**_READ_OPTIONS).csv(folder)
 
 
 def read_alerts(

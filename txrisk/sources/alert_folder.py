@@ -78,8 +78,8 @@ def read_alert_files(spark: SparkSession, path: str, piece_bytes: int = PIECE_BY
     """The pieces of all files at any depth below a folder, or of a single file, which need not be named ``part-*.csv``.
 
     The folder is listed now, so everything derived from the result sees the same files. Those that
-    are not data files are reported but never opened, and one that vanishes counts as empty. A missing
-    path has no files.
+    are not data files are reported but never opened. Large files are read now too, and a small one that
+    vanishes later counts as empty. A missing path has no files.
     """
     tree = FileTree(spark, path)
     if not tree.exists:

@@ -139,7 +139,8 @@ def read_pieces(
     damaged piece without text, and with ``count_cells`` so is one with a row longer than its header. With
     ``listed``, files that have landed since that listing are left out.
     """
-    lines = tree.scan(tree.spark.read.format("text").options(lineSep="\n", ignoreMissingFiles=True), name_glob)
+    # A file that vanishes while it is read is an error, because its remaining splits would be misread.
+    lines = tree.scan(tree.spark.read.format("text").option("lineSep", "\n"), name_glob)
     # Parquet would gather a hundred rows before it looks at their size, and a reader takes a row group at once.
     layout = {"parquet.block.row.count.limit": _ROW_GROUP_BYTES // piece_bytes + 1, "compression": "zstd"}
     chunks = snapshot(_measured(_chunks(tree, lines.where(is_wanted), piece_bytes), count_cells), "chunks", **layout)
