@@ -27,7 +27,7 @@ def scalar_feistel(number: int, size: int, key: str) -> int:
 
 
 def test_streams_are_sized_by_bytes():
-    assert [count_streams(n_bytes) for n_bytes in (0, 10**7, 10**9)] == [1, 2, 32]
+    assert [count_streams(n_bytes) for n_bytes in (0, 2 * 10**7, 10**9)] == [1, 2, 32]
     assert 10**14 / count_streams(10**14) == pytest.approx(256 * 2**20, rel=0.01)
 
 

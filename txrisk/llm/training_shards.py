@@ -24,21 +24,17 @@ from txrisk.llm.corpus import binary_values, slices, valid_text, value_bytes
 from txrisk.llm.tokenizer import SLICE_BYTES, Tokenizer, terminated_ids
 from txrisk.operators.frames import once
 from txrisk.operators.skew import weighed_lookup
-from txrisk.session import checkpoint, scratch_folder, ship_by_value, snapshot, with_settings
+from txrisk.session import checkpoint, ship_by_value, snapshot, with_settings
 from txrisk.sources.folders import Folders
 
 ship_by_value(__name__)
 
 Storage = tuple[fs.FileSystem, str]
 
-# Finished shuffles are dropped at once, and a task writes to the files of all waves without sorting its rows first.
-_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
-}
+_DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A corpus is dealt into this many streams, unless that makes their text smaller or larger than these limits.
-_STREAMS, _LEAST_STREAM_BYTES, _MOST_STREAM_BYTES = 32, 4 * 2**20, 256 * 2**20
-_STAGE_LAYOUT = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 16 * 2**20}
+_STREAMS, _LEAST_STREAM_BYTES, _MOST_STREAM_BYTES = 32, 8 * 2**20, 256 * 2**20
+_STAGE_LAYOUT = {"compression": "zstd", "parquet.block.size": 32 * 2**20}
 _FEISTEL_ROUNDS = 6
 # The finaliser of SplitMix64: the shift and the multiplier of each step.
 _MIXING = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
@@ -173,8 +169,8 @@ def _reachable(spark: SparkSession, folder: str, storage: Storage | None) -> Sto
     return system, base
 
 
-def _write_ranges(slotted: DataFrame, storage: Storage, manifest: Manifest, n_shards: int) -> DataFrame:
-    """Give each of so many consecutive shards to a task that streams its slots into its file, and return the index."""
+def _write_ranges(slotted: DataFrame, storage: Storage, manifest: Manifest, shards: range) -> DataFrame:
+    """Give the slots of each of the ``shards`` to a task that streams them into its file, and return the index."""
     per_shard, (system, base) = manifest.sequences_per_shard, storage
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +188,8 @@ def _write_ranges(slotted: DataFrame, storage: Storage, manifest: Manifest, n_sh
                     yield pa.record_batch({**place, **origin, "ids_crc32": checksums})
             system.move(draft, _shard_path(base, shard))
 
-    ranges = slotted.repartitionById(n_shards, F.expr(f"CAST(slot div {per_shard} AS int)"))
+    shard = F.expr(f"CAST(slot div {per_shard} AS int)")
+    ranges = slotted.where(shard.between(shards.start, shards.stop - 1)).repartitionById(len(shards), shard)
     return ranges.sortWithinPartitions("slot").mapInArrow(write, _INDEX)
 
 
@@ -225,17 +222,15 @@ def write_training_shards(
     spark, folder = docs.sparkSession, folder.rstrip("/")
     storage = _reachable(spark, folder, storage)
     dtype = "<u2" if max(tokenizer.encoder().vocabulary_size, end_id + 1) <= 2**16 else "<u4"
-    streams = _deal_documents(with_settings(docs.select("doc_id", "text"), _SETTINGS), key)
+    streams = _deal_documents(with_settings(docs.select("doc_id", "text"), {_DROP_FINISHED_SHUFFLES: "true"}), key)
     staged = snapshot(_cut_sequences(streams, tokenizer, sequence_length, end_id, dtype), "sequences", **_STAGE_LAYOUT)
 
     manifest = Manifest(staged.count(), sequence_length, sequences_per_shard, dtype, end_id, key, tokenizer.digest)
-    n_shards, by_wave = max(1, manifest.n_shards), scratch_folder(spark, "slots")
-    per_wave = -(-n_shards // waves)
-    slotted = _assign_slots(staged, manifest).withColumn("wave", F.expr(f"slot div {per_wave * sequences_per_shard}"))
-    slotted.write.options(**_STAGE_LAYOUT).partitionBy("wave").parquet(by_wave)
-    slotted = staged.sparkSession.read.schema(slotted.schema).parquet(by_wave)
-    for wave, first in enumerate(range(0, n_shards, per_wave)):
-        index = _write_ranges(slotted.where(F.col("wave") == wave), storage, manifest, min(per_wave, n_shards - first))
+    slotted, shards = _assign_slots(staged, manifest), range(max(1, manifest.n_shards))
+    per_wave = -(-len(shards) // waves)
+    # Each wave scans the stored sequences again. A second copy, divided by wave, would take more room than it saves.
+    for first in shards[::per_wave]:
+        index = _write_ranges(slotted, storage, manifest, shards[first : first + per_wave])
         index.write.mode("append").parquet(f"{folder}/index")
     Folders(spark).create_text(f"{folder}/manifest.json", json.dumps(asdict(manifest)))
     return read_index(spark, folder)
