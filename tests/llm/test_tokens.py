@@ -1,5 +1,6 @@
 import os
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -37,6 +38,11 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, library_ids,
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == [library_ids(text) for text in texts]
 
 
+def test_every_short_mix_of_letters_marks_and_gaps_is_cut_where_the_library_cuts_it(encoder, library_ids):
+    texts = list(map("".join, product(["l", "s", "'", ".", "|", "1", " ", "\n", "<|endoftext|>"], repeat=5)))
+    assert encoder.encode(pa.array(texts)).to_pylist() == [library_ids(text) for text in texts]
+
+
 def test_a_full_memo_is_started_afresh(tokenizer, library_ids, monkeypatch):
     monkeypatch.setattr(tokenizer_module, "_MEMO_WORDS", 50)
     encoder = tokenizer.encoder()

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import os
+import string
 from dataclasses import dataclass
 from importlib.metadata import version
 from itertools import chain, pairwise
@@ -24,7 +25,7 @@ SLICE_BYTES = 6 * 2**20
 
 _MEMO_WORDS = 1_000_000
 _WORDS_PER_CALL = 2048
-_SPACE = 0x20
+_SPACE, _LINE_FEED = b" \n"
 # First bytes of UTF-8 characters that are never white space. C2 and E1 to E3 also start Unicode's spaces.
 _VISIBLE_LEADS = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
 
@@ -61,9 +62,9 @@ class _WholeTexts:
 class _DistinctWords(_WholeTexts):
     """Gives the same ids as encoding whole texts, but shows the library each word only once.
 
-    Byte-level BPE always starts a new token at a space that stands before a visible character, and
-    what lies on one side does not affect the other. So texts are cut there into words, and the
-    ids of a bounded number of words are remembered.
+    Byte-level BPE always starts a new token at a space or line feed that stands before a visible character,
+    and at punctuation that follows a letter. What lies on one side does not affect the other. So texts are
+    cut there into words, and the ids of a bounded number of words are remembered.
     """
 
     def __init__(self, content: bytes):
@@ -75,15 +76,18 @@ class _DistinctWords(_WholeTexts):
         self._opens_word = np.isin(np.arange(256), _VISIBLE_LEADS)
         # An added token ends the run of white space before it, which changes how that run is split.
         self._opens_word[[token[0] for token in added.values()]] = False
+        self._is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+        # Punctuation that occurs in an added token might belong to one, which must stay whole.
+        self._closes_word = np.isin(np.arange(256), list(set(string.punctuation.encode()).difference(*added.values())))
         self._forget()
 
     def _forget(self) -> None:
         self._words, self._word_ids = pa.array([], pa.binary()), _as_lists([])
 
     def _word_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Which bytes are a space before a visible character of the same text."""
-        starts = np.zeros(len(data) + 1, bool)
-        starts[: len(data) - 1][: len(data)] = (data[:-1] == _SPACE) & self._opens_word[data[1:]]
+        """Which bytes are a space or line feed before a visible character of the same text."""
+        starts, is_gap = np.zeros(len(data) + 1, bool), (data == _SPACE) | (data == _LINE_FEED)
+        starts[: len(data) - 1][: len(data)] = is_gap[:-1] & self._opens_word[data[1:]]
         starts[bounds - 1] = False
         return starts
 
@@ -101,6 +105,8 @@ class _DistinctWords(_WholeTexts):
             self._forget()
         data, bounds = value_bytes(texts)
         starts = self._word_starts(data, bounds)
+        marks = np.flatnonzero(self._closes_word[data])
+        starts[marks[self._is_letter[data[marks - 1]]]] = True
         starts[bounds] = True
         edges, n_known = np.flatnonzero(starts), len(self._words)
         # Entries are numbered by first appearance, so known words keep their places and new ones follow.
@@ -122,7 +128,7 @@ def _encodes_words_apart(config: dict) -> bool:
         and set(tokenizers.pre_tokenizers.ByteLevel.alphabet()) <= set(model["vocab"])
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+            set(" \n") & set(token["content"]) or token["lstrip"] or token["rstrip"] or token["single_word"]
             for token in config.get("added_tokens", ())
         )
     )
