@@ -88,6 +88,20 @@ def test_only_the_needed_columns_are_read(spark, shop_data, explain, monkeypatch
     assert columns_read(explain(PLANS[name](spark, shop_data))) == columns
 
 
+@pytest.mark.parametrize(
+    ("name", "columns"),
+    [
+        ("approx_amount_quantiles", {"category", "amount"}),
+        ("approx_alerted_users", {"user_id", "processed_at"}),
+        ("frequent_alert_users", {"user_id"}),
+    ],
+)
+def test_sketches_keep_a_task_per_split_and_are_merged_in_two_levels(spark, shop_data, explain, name, columns):
+    plan = explain(PLANS[name](spark, shop_data))
+    assert "Coalesce" not in operators(plan) and operators(plan).count("Exchange") >= 2
+    assert columns_read(plan) == columns
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, shop_data, explain):
     assert "TakeOrderedAndProject" in operators(explain(PLANS["latest_alerts"](spark, shop_data)))
     assert operators(explain(PLANS["top_alerts_per_store"](spark, shop_data))).count("WindowGroupLimit") == 2

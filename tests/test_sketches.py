@@ -28,6 +28,13 @@ def test_quantiles_are_real_amounts_close_to_their_rank(table):
         assert first - (0.001 * n + 1) <= percentile / 100 * n <= last + (0.001 * n + 1)
 
 
+def test_quantiles_hold_when_the_sketches_of_many_splits_overflow(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(1, 10**6 + 1, numPartitions=20).selectExpr("'hot' AS category", "double(id) AS amount")
+    found = {row.percentile: row.amount for row in sketches.approx_amount_quantiles(rows).collect()}
+    assert found == pytest.approx({50: 500_000, 90: 900_000, 99: 990_000}, abs=1000)
+
+
 def test_distinct_users_per_day_and_week(table):
     rows = table("alerts").select("user_id", "processed_at").toPandas().dropna()
     days = rows.processed_at.dt.date
@@ -51,9 +58,10 @@ def test_frequent_users(table):
     assert_frequent_users(sketches.frequent_alert_users(table("alerts")).collect(), counts)
 
 
-def test_frequent_users_among_far_more_users_than_the_sketch_tracks(spark):
+def test_frequent_users_among_far_more_users_than_the_sketch_tracks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     user = "CASE WHEN id % 200 = 0 THEN 'just in' WHEN id % 260 = 1 THEN 'just out' ELSE string(id) END AS user_id"
-    alerts = spark.range(200_000).selectExpr(user)
+    alerts = spark.range(200_000, numPartitions=20).selectExpr(user)
     assert_frequent_users(sketches.frequent_alert_users(alerts).collect(), alerts.toPandas().user_id.value_counts())
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.internal import InternalFunction
 
-from txrisk.operators.skew import SALT, Spread, salt_of
-from txrisk.session import checkpoint, parallelism
+from txrisk.operators.skew import SALT, Spread, merger_of, salt_of
+from txrisk.session import checkpoint
 
 SLICE = "_slice"
 
@@ -247,7 +247,6 @@ def greatest_rows(rows: DataFrame, leading: Sequence[str], limit: int, name: str
     """
     columns = [*leading, *(column for column in rows.columns if column not in leading)]
     heap = InternalFunction.collect_top_k(F.struct(*columns), limit, False).alias("heap")
-    merger = (F.spark_partition_id() % parallelism(rows.sparkSession)).alias("merger")
     order = [F.desc_nulls_last(column) for column in columns]
-    first = rows.groupBy(merger).agg(heap).select(F.inline("heap")).orderBy(*order).limit(limit)
+    first = rows.groupBy(merger_of(rows)).agg(heap).select(F.inline("heap")).orderBy(*order).limit(limit)
     return first.select(F.row_number().over(Window.orderBy(*order)).alias(name), *rows.columns)

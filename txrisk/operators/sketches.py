@@ -1,4 +1,4 @@
-"""Approximate figures from mergeable sketches: one pass, and only sketches are shuffled."""
+"""Approximate figures from mergeable sketches: one pass, after which only sketches are merged, in two levels."""
 
 from collections.abc import Sequence
 
@@ -7,20 +7,25 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import is_finite
 from txrisk.functions.times import day_of
-from txrisk.operators.skew import few_tasks
+from txrisk.operators.skew import merger_of
 
 
 def approx_amount_quantiles(
     transactions: DataFrame, percentiles: Sequence[int] = (50, 90, 99), accuracy: int = 10_000
 ) -> DataFrame:
-    """Percentiles of each category's amounts. Each is a real amount, off by about n/``accuracy`` ranks at most."""
+    """Percentiles of each category's amounts, by a KLL sketch. Each is a real amount.
+
+    Up to ``accuracy`` amounts, which may be 65,535 at most, they are exact. Beyond that the sketch draws at
+    random, and in 99 runs of 100 they are off by less than 3n/``accuracy`` ranks.
+    """
+    ranks = F.lit([percentile / 100 for percentile in percentiles])
     return (
-        few_tasks(transactions.where(is_finite("amount") & F.col("category").isNotNull()))
+        transactions.where(is_finite("amount") & F.col("category").isNotNull())
+        .groupBy("category", merger_of(transactions))
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_double("amount", accuracy).alias("sketch"))
         .groupBy("category")
-        .agg(
-            F.count("*").alias("n_amounts"),
-            F.percentile_approx("amount", [percentile / 100 for percentile in percentiles], accuracy).alias("amounts"),
-        )
+        .agg(F.sum("n").alias("n_amounts"), F.kll_merge_agg_double("sketch", accuracy).alias("sketch"))
+        .withColumn("amounts", F.kll_sketch_get_quantile_double("sketch", ranks))
         .select("category", "n_amounts", F.posexplode("amounts").alias("place", "amount"))
         .select("category", F.get(F.lit(list(percentiles)), "place").alias("percentile"), "n_amounts", "amount")
     )
@@ -32,10 +37,12 @@ def approx_alerted_users(alerts: DataFrame, days: int = 7, precision: int = 15)
     A week is the union of its daily sketches. The default precision has a standard error of 0.6%.
     """
     daily = (
-        few_tasks(alerts.dropna(subset=["user_id", "processed_at"]))
-        .groupBy(day_of("processed_at").alias("processed_day"))
+        alerts.dropna(subset=["user_id", "processed_at"])
+        .groupBy(day_of("processed_at").alias("processed_day"), merger_of(alerts))
         # The sketch ignores empty text, which is a user id like any other, so it is given hashes.
         .agg(F.count("*").alias("n_alerts"), F.hll_sketch_agg(F.xxhash64("user_id"), precision).alias("users"))
+        .groupBy("processed_day")
+        .agg(F.sum("n_alerts").alias("n_alerts"), F.hll_union_agg("users").alias("users"))
     )
     handed_on = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     return (
@@ -59,9 +66,14 @@ def frequent_alert_users(alerts: DataFrame, share: float = 0.005, tracked: int =
     if cut <= 0:
         raise ValueError(f"A sketch of {tracked} users cannot resolve a share of {share}.")
     candidates = min(tracked, int(2 / cut))
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates})")
     return (
-        few_tasks(alerts.where(F.col("user_id").isNotNull()))
-        .agg(F.expr(f"approx_top_k(user_id, {candidates}, {tracked}) AS leaders"), F.count("*").alias("n_total"))
+        alerts.where(F.col("user_id").isNotNull())
+        .groupBy(merger_of(alerts))
+        .agg(F.expr(f"approx_top_k_accumulate(user_id, {tracked}) AS sketch"), F.count("*").alias("n"))
+        # Under a constant key no alerts give no group, where a plain aggregate would have no sketch to combine.
+        .groupBy(F.lit(True))
+        .agg(leaders.alias("leaders"), F.sum("n").alias("n_total"))
         .select(F.inline("leaders").alias("user_id", "est_alerts"), "n_total")
         .where(F.col("est_alerts") >= F.col("n_total") * cut)
     )

@@ -67,12 +67,13 @@ class Spread:
         return rows.where(~self.is_large()), rows.where(self.is_large())
 
 
-def few_tasks(rows: DataFrame) -> DataFrame:
-    """Let each task read many splits, for work in which every task hands one summary to a single merger.
+def merger_of(rows: DataFrame) -> Column:
+    """A further grouping key, under which the summaries of all splits are merged in two levels and not by one task.
 
-    The summaries to merge then grow with the cluster and not with the data.
+    Each split keeps its own task, so a lost executor costs only its splits. The second level gets
+    one summary per core, however large the data.
     """
-    return rows.coalesce(parallelism(rows.sparkSession))
+    return (F.spark_partition_id() % parallelism(rows.sparkSession)).alias("merger")
 
 
 def salt_of(rows: DataFrame, spread_by: Sequence[Column | str]) -> Column:
