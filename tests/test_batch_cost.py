@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.datasets import NOON, Inbox, alert, critical, frame, message
 from txrisk.functions.times import wall_time
-from txrisk.schema import CHARGEBACK, LANDED_TRANSACTION, MESSAGE, STORED_ALERT
+from txrisk.schema import CHARGEBACK, LANDED_TRANSACTION, MESSAGE, STORED_ALERT, TRANSACTION_FIELDS
 from txrisk.sources.alert_csv import read_alerts
 from txrisk.sources.folders import Folders
 from txrisk.sources.keyed import KeyedLog
 from txrisk.sources.topics import FolderTopic
 from txrisk.sources.versioned import VersionedTable
-from txrisk.streaming import confirmation, enrichment, notifications, scoring
+from txrisk.streaming import confirmation, deduplication, enrichment, notifications, scoring
 from txrisk.streaming.runner import UNTIL_DRAINED, await_outputs
 
 BATCH = range(0, 200_000, 2000)
@@ -61,7 +61,18 @@ def notifying(spark, folder: Path, n_rows: int, settings: tuple):
     yield notifications.read_notifications(spark, settings[0]).where("n_alerts = 2")
 
 
-@pytest.mark.parametrize("job", [enriching, confirming, notifying])
+def deduplicating(spark, folder: Path, n_rows: int, settings: tuple):
+    topic, fields = Inbox(spark, folder / "topic"), {name: F.lit(value) for name, value in critical().items()}
+    raised = past(spark, n_rows).withColumns({**fields, "user_id": F.col("user_id"), "risk_score": F.lit(6)})
+    KeyedLog(spark, settings[0], TRANSACTION_FIELDS).append(raised.select(*TRANSACTION_FIELDS, "risk_score"))
+    yield lambda: deduplication.start_deduplicated_alerts(topic.stream(), *settings)
+    topic.add(*(message(n, critical(user_id=f"u{n}" if n % 4000 else f"v{n}")) for n in BATCH))
+    yield
+    users = [f"u{n}" if n % 4000 else f"v{n}" for n in BATCH]
+    yield deduplication.read_deduplicated_alerts(spark, settings[0]).where(F.col("user_id").isin(users))
+
+
+@pytest.mark.parametrize("job", [enriching, confirming, notifying, deduplicating])
 def test_a_hundred_rows_read_only_their_own_pages_of_ten_times_the_history(spark, bytes_moved, tmp_path, job):
     def cost(n_rows: int) -> list[int]:
         """A job yields its starter once the history is there, then again once the batch is, and last its result."""
@@ -92,6 +103,7 @@ def test_lookups_and_scans_fetch_the_same_rows(spark, configure, monkeypatch, tm
     expected = [n for n in range(6000) if n % 3 == 0 or n % 1000 < 600 and n % 1000 != 7]
     assert sorted(row.id for row in log.fetch(wanted.union(wanted), max_lookups).collect()) == expected
     assert log.fetch(wanted.limit(0), max_lookups).isEmpty()
+    assert sorted(row.key for row in log.without_known(wanted, max_lookups).collect()) == list(range(-5, 0))
 
 
 def test_writing_to_and_following_a_topic_cost_the_same_after_ten_writes_and_ten_thousand(spark, monkeypatch, tmp_path):

@@ -185,7 +185,7 @@ def stream_store_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_deduplicated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert once, even if its message is sent again days later or after a restart."""
     messages = _replay(spark, data_dir, "tx_messages", "value")
-    return VersionedTable(spark, _run(deduplication.start_deduplicated_alerts, messages)).read()
+    return deduplication.read_deduplicated_alerts(spark, _run(deduplication.start_deduplicated_alerts, messages))
 
 
 def stream_alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:

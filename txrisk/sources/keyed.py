@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.operators.frames import union_all
+from txrisk.operators.frames import union_all, unused_name
 from txrisk.sources.folders import Folders
 from txrisk.sources.versioned import Load, VersionedTable
 
@@ -77,12 +77,31 @@ class KeyedLog:
 
         For more than ``max_lookups`` keys, or so many that they would touch every page, the table is scanned.
         """
-        keys, sizes = wanted.select(*self.keys).distinct(), self._table.folder_sizes()
+        keys = wanted.select(*self.keys).distinct()
+        if (pages := self._pages_of(keys, max_lookups)) is not None:
+            return pages.join(F.broadcast(keys), self.keys, "semi").drop(_HASH)
+        return self.read().join(keys, self.keys, "semi")
+
+    def without_known(self, rows: DataFrame, max_lookups: int = MAX_LOOKUPS) -> DataFrame:
+        """Those of ``rows`` whose key is not stored yet. They are read up to three times. Here null equals null.
+
+        The table is read as by :meth:`fetch`. A hash only finds the candidates; the keys themselves decide.
+        """
+        if not self.exists():
+            return rows
+        keys, key, known = rows.select(*self.keys).distinct(), F.struct(*self.keys), unused_name(rows, "known")
+        if (candidates := self._pages_of(keys, max_lookups)) is None:
+            candidates = self._table.read().join(keys.select(F.xxhash64(*self.keys).alias(_HASH)), _HASH, "semi")
+        return rows.join(candidates.select(key.alias(known)), key == F.col(known), "anti")
+
+    def _pages_of(self, keys: DataFrame, max_lookups: int) -> DataFrame | None:
+        """The rows with the hash of any of the distinct ``keys``, or None if a scan would be cheaper."""
+        sizes = self._table.folder_sizes()
         if affordable := min(max_lookups, sum(sizes.values()) // _BYTES_PER_LOOKUP):
             hashes = sorted(value for (value,) in keys.select(F.xxhash64(*self.keys)).take(affordable + 1))
             if len(hashes) <= affordable:
-                return self._look_up(sizes, hashes).join(F.broadcast(keys), self.keys, "semi").drop(_HASH)
-        return self.read().join(keys, self.keys, "semi")
+                return self._look_up(sizes, hashes)
+        return None
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         no_rows = self._table.read(lambda _: False)

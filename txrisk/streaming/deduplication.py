@@ -1,28 +1,38 @@
 """Raising each alert once, however often and however late its message is sent again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.operators.messages import parse_transactions
 from txrisk.operators.scoring import DEFAULT_POLICY, Policy, alerting
 from txrisk.schema import TRANSACTION_FIELDS
-from txrisk.sources.versioned import Load, VersionedTable
-from txrisk.streaming.runner import AT_ONCE, Trigger, count_sightings, start_batches
+from txrisk.session import checkpoint
+from txrisk.sources.feeds import Stream
+from txrisk.sources.keyed import KeyedLog
+from txrisk.sources.versioned import Load
+from txrisk.streaming.runner import AT_ONCE, Trigger, start_batches
 
 
 def start_deduplicated_alerts(
-    messages: DataFrame, table: str, progress: str, trigger: Trigger = AT_ONCE, policy: Policy = DEFAULT_POLICY
+    messages: Stream, table: str, progress: str, trigger: Trigger = AT_ONCE, policy: Policy = DEFAULT_POLICY
 ) -> StreamingQuery:
     """Append each distinct alert to ``table`` once. Alerts are the same if all eight fields are.
 
-    Copies may lie any time apart, so the state keeps a row per alert raised. Only alerts enter
-    it, because scoring comes first.
+    Copies may lie any time apart, so a state store could never forget an alert. The table itself is the
+    job's memory instead, and a batch looks up only its own alerts there. So the job can be resized, or
+    read its topic again with new progress, and still repeats nothing.
     """
-    columns = [*TRANSACTION_FIELDS, "risk_score"]
-    sightings = count_sightings(alerting(parse_transactions(messages), policy), columns)
 
-    def append(changed: DataFrame, load: Load) -> None:
-        VersionedTable(changed.sparkSession, table).append(changed, load)
+    def score(rows: DataFrame) -> DataFrame:
+        return alerting(parse_transactions(rows), policy).select(*TRANSACTION_FIELDS, "risk_score")
 
-    first_seen = sightings.where("is_new").select(*columns)
-    return start_batches(first_seen, append, "deduplicated-alerts", progress, trigger, mode="update")
+    def append(alerts: DataFrame, load: Load) -> None:
+        raised = KeyedLog(alerts.sparkSession, table, TRANSACTION_FIELDS)
+        raised.append(checkpoint(raised.without_known(alerts.distinct())), load)
+
+    return start_batches(messages.transform(score), append, "deduplicated-alerts", progress, trigger)
+
+
+def read_deduplicated_alerts(spark: SparkSession, table: str) -> DataFrame:
+    """The eight fields and the score of every alert raised so far."""
+    return KeyedLog(spark, table, TRANSACTION_FIELDS).read()
