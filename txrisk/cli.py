@@ -116,8 +116,8 @@ def _transactions(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(schema.LANDED_TRANSACTION).parquet(args.transactions)
 
 
-def _arriving_messages(spark: SparkSession, args: Namespace) -> DataFrame:
-    return replace(args.topic, batch_limit=args.batch_limit).read_stream(spark)
+def _arriving_messages(spark: SparkSession, args: Namespace) -> Stream:
+    return replace(args.topic, batch_limit=args.batch_limit).follow(spark, args.progress)
 
 
 def _arriving_files(spark: SparkSession, args: Namespace) -> Stream:
@@ -311,7 +311,7 @@ def deduplicate(spark: SparkSession, args: Namespace) -> None:
 @_stream_command("topic", "transactions", "output")
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Attach each user's spending history to their alerts."""
-    messages = replace(args.topic, batch_limit=args.batch_limit).follow(spark, args.progress)
+    messages = _arriving_messages(spark, args)
     _run_stream(enrichment.start_history_enrichment, args, messages, _transactions(spark, args), args.output)
 
 
@@ -354,6 +354,12 @@ def read(spark: SparkSession, args: Namespace) -> None:
     _deliver(VersionedTable(spark, args.table).read(), args)
 
 
+@_command("table", "save-to")
+def read_deduplicated(spark: SparkSession, args: Namespace) -> None:
+    """Show or export the distinct alerts in the table that deduplicate keeps."""
+    _deliver(deduplication.read_deduplicated_alerts(spark, args.table), args)
+
+
 @_command("table", "save-to")
 def read_cases(spark: SparkSession, args: Namespace) -> None:
     """Show or export the whole cases in the table that alert-cases keeps."""

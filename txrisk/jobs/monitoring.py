@@ -24,10 +24,10 @@ def run_monitoring(transactions: DataFrame, folder: str, policy: Policy = DEFAUL
     Another run in the same folder publishes its transactions too and scores only those.
     """
     spark = transactions.sparkSession
-    topic, alert_folder = FolderTopic(f"{folder}/topic"), f"{folder}/alerts"
+    topic, alert_folder, progress = FolderTopic(f"{folder}/topic"), f"{folder}/alerts", f"{folder}/progress"
     publish_transactions(transactions, topic)
-    alerts = stream_alerts(topic.read_stream(spark), policy)
-    await_outputs(start_csv_output(alerts, alert_folder, f"{folder}/progress", UNTIL_DRAINED))
+    alerts = stream_alerts(topic.follow(spark, progress), policy)
+    await_outputs(start_csv_output(alerts, alert_folder, progress, UNTIL_DRAINED))
     figures = reports.alert_count(), reports.mean_amount(), reports.max_amount()
     return read_alerts(spark, alert_folder).groupBy("store", "risk_level").agg(*figures)
 

@@ -16,9 +16,9 @@ from pyspark.sql.types import StructType
 from txrisk.functions.csv_text import first_record, split_cells, unquote
 from txrisk.schema import ALERT
 from txrisk.session import scratch_folder
+from txrisk.sources.appends import Appender
 from txrisk.sources.csv_pieces import read_pieces
 from txrisk.sources.file_tree import FILE_SIZE, FileTree, total_bytes
-from txrisk.sources.folders import Folders, Note
 from txrisk.sources.versioned import Load
 
 DATA_FILE_GLOB = "part-*.csv"
@@ -42,39 +42,20 @@ _READ_OPTIONS = {**_DIALECT, "lineSep": "\n", "multiLine": "true", "enforceSchem
 # of the folder as many times. The limits keep small files whole, and no task busy for long.
 _DIVISION_COST, _LEAST_SPLIT_BYTES, _MOST_WHOLE_BYTES = 3, 64 * 2**20, 2**30
 
-
-def _write_draft(alerts: DataFrame, folders: Folders, folder: str) -> str:
-    draft = folders.new_draft(folder)
-    alerts.write.options(**_WRITE_OPTIONS).csv(draft)
-    return draft
-
-
-def _publish_files(folders: Folders, draft: str, folder: str) -> None:
-    """Move the files that are still in a finished draft. Spark has put a random id in their names."""
-    for name in folders.names(draft):
-        # An object store moves a file by copying it, so after a crash it can be in both places.
-        if not folders.exists(path := f"{folder}/{name.removesuffix('.tmp')}.csv"):
-            folders.publish(f"{draft}/{name}", path)
-    folders.discard(draft)
+_CSV_FILES = Appender(
+    lambda alerts, draft: alerts.write.options(**_WRITE_OPTIONS).csv(draft),
+    lambda name: f"{name.removesuffix('.tmp')}.csv",
+)
 
 
 def write_alerts_csv(alerts: DataFrame, folder: str) -> None:
     """Add alerts to a folder as CSV files, each with a header."""
-    folders = Folders(alerts.sparkSession)
-    _publish_files(folders, _write_draft(alerts, folders, folder), folder)
+    _CSV_FILES.append(alerts, folder)
 
 
 def append_alerts_once(alerts: DataFrame, folder: str, load: Load, commit_log: str) -> None:
-    """Add a stream's batch to a folder exactly once, wherever the job dies.
-
-    The batch is committed by noting its finished draft at ``commit_log``. A replay of a committed batch
-    only moves what is left in that draft, and the draft of an uncommitted one is never looked at again.
-    """
-    folders = Folders(alerts.sparkSession)
-    commit = Note(folders, commit_log)
-    if not commit.value or Load(*commit.value["load"]) != load:
-        commit.write({"load": load, "draft": _write_draft(alerts, folders, folder)})
-    _publish_files(folders, commit.value["draft"], folder)
+    """Add a stream's batch to a folder as CSV files, exactly once. ``commit_log`` belongs to that one stream."""
+    _CSV_FILES.append_once(alerts, folder, load, commit_log)
 
 
 def _divided(tree: FileTree, is_large: Column, schema: StructType) -> DataFrame:

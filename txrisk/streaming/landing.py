@@ -5,34 +5,37 @@ Each has its own progress and commit log, so every message lands in exactly one
 whichever query is ahead when the job dies.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from txrisk.operators.frames import once, union_all
 from txrisk.operators.messages import first_problem, parse_transactions
 from txrisk.schema import ACCEPTED_MESSAGE, MESSAGE, POSITION_FIELDS, QUARANTINED_MESSAGE, TRANSACTION_FIELDS
+from txrisk.sources.feeds import Stream
 from txrisk.streaming.runner import AT_ONCE, Trigger, fan_out, start_parquet
 
 
-def _judged(messages: DataFrame) -> DataFrame:
-    return parse_transactions(messages, MESSAGE.fieldNames()).withColumn("problem", once(first_problem()))
+def _judged(messages: DataFrame, is_wanted: Column, table: StructType) -> DataFrame:
+    judged = parse_transactions(messages, MESSAGE.fieldNames()).withColumn("problem", once(first_problem()))
+    return judged.where(is_wanted).select(*table.fieldNames())
 
 
-def start_accepted(messages: DataFrame, folder: str, progress: str, trigger: Trigger = AT_ONCE) -> StreamingQuery:
+def start_accepted(messages: Stream, folder: str, progress: str, trigger: Trigger = AT_ONCE) -> StreamingQuery:
     """Append the valid transactions, each with its position and time of arrival."""
-    valid = _judged(messages).where(F.col("problem").isNull()).select(*ACCEPTED_MESSAGE.fieldNames())
+    valid = messages.transform(lambda rows: _judged(rows, F.col("problem").isNull(), ACCEPTED_MESSAGE))
     return start_parquet(valid, "accepted", folder, progress, trigger)
 
 
-def start_quarantine(messages: DataFrame, folder: str, progress: str, trigger: Trigger = AT_ONCE) -> StreamingQuery:
+def start_quarantine(messages: Stream, folder: str, progress: str, trigger: Trigger = AT_ONCE) -> StreamingQuery:
     """Append all other messages, with their raw ``value`` and their ``problem``."""
-    invalid = _judged(messages).where(F.col("problem").isNotNull()).select(*QUARANTINED_MESSAGE.fieldNames())
+    invalid = messages.transform(lambda rows: _judged(rows, F.col("problem").isNotNull(), QUARANTINED_MESSAGE))
     return start_parquet(invalid, "quarantine", folder, progress, trigger)
 
 
 def start_landing(
-    messages: DataFrame, accepted: str, quarantine: str, progress: str, trigger: Trigger = AT_ONCE
+    messages: Stream, accepted: str, quarantine: str, progress: str, trigger: Trigger = AT_ONCE
 ) -> list[StreamingQuery]:
     """Start both outputs."""
     return fan_out(

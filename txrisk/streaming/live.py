@@ -14,7 +14,7 @@ from txrisk.operators import reports
 from txrisk.operators.alert_files import load_alerts
 from txrisk.operators.messages import parse_transactions
 from txrisk.operators.scoring import DEFAULT_POLICY, Policy
-from txrisk.sources.feeds import Stream
+from txrisk.sources.feeds import Feed, Stream
 from txrisk.sources.versioned import Load, VersionedTable
 from txrisk.streaming.runner import Trigger, every, start_batches, with_state_partitions
 
@@ -99,7 +99,7 @@ def start_live_timeline(
 
 
 def start_hourly_alert_rate(
-    messages: DataFrame,
+    messages: Stream,
     table: str,
     progress: str,
     trigger: Trigger = REFRESH,
@@ -108,17 +108,32 @@ def start_hourly_alert_rate(
 ) -> StreamingQuery:
     """Messages, alerts and latecomers per event hour. A late message updates its hour's row.
 
-    Messages without an event time share the null hour.
+    Messages without an event time share the null hour. A feed has no state store, so the counts of each
+    of its batches are added to the published ones.
     """
-    hours = (
-        parse_transactions(messages, ["appended_at"])
-        .withColumn("event_time", event_time())
-        .groupBy(floor_time("event_time", HOUR).alias("hour_start"))
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.count_if(policy.is_alert()).alias("n_alerts"),
-            F.count_if(F.col("appended_at") > F.col("event_time") + seconds(late_after)).alias("n_late"),
+
+    def with_rate(hours: DataFrame) -> DataFrame:
+        return hours.selectExpr("hour_start", "n_messages", "n_alerts", "n_alerts / n_messages AS alert_rate", "n_late")
+
+    def count(rows: DataFrame) -> DataFrame:
+        return with_rate(
+            parse_transactions(rows, ["appended_at"])
+            .withColumn("event_time", event_time())
+            .groupBy(floor_time("event_time", HOUR).alias("hour_start"))
+            .agg(
+                F.count("*").alias("n_messages"),
+                F.count_if(policy.is_alert()).alias("n_alerts"),
+                F.count_if(F.col("appended_at") > F.col("event_time") + seconds(late_after)).alias("n_late"),
+            )
         )
-        .selectExpr("hour_start", "n_messages", "n_alerts", "n_alerts / n_messages AS alert_rate", "n_late")
-    )
-    return live_report(hours, "hourly-alert-rate", table, progress, trigger)
+
+    def add_up(hours: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("n_messages", "n_alerts", "n_late"))
+        return with_rate(hours.groupBy("hour_start").agg(*sums))
+
+    def publish(batch: DataFrame, load: Load) -> None:
+        VersionedTable(batch.sparkSession, table).merge(count(batch), add_up, load)
+
+    if isinstance(messages, Feed):
+        return start_batches(messages, publish, "hourly-alert-rate", progress, trigger, cache=False)
+    return live_report(count(messages), "hourly-alert-rate", table, progress, trigger)

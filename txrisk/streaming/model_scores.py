@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txrisk.models.forest import FraudForest
 from txrisk.operators.messages import parse_transactions
 from txrisk.schema import POSITION_FIELDS
+from txrisk.sources.feeds import Stream
 from txrisk.sources.folders import Folders
 from txrisk.streaming.runner import AT_ONCE, Trigger, start_parquet
 
@@ -13,7 +14,7 @@ _SCORE_SCHEMA = "partition_no bigint, offset_no bigint, fraud_probability double
 
 
 def start_model_scores(
-    messages: DataFrame, model: str, folder: str, progress: str, trigger: Trigger = AT_ONCE
+    messages: Stream, model: str, folder: str, progress: str, trigger: Trigger = AT_ONCE
 ) -> StreamingQuery:
     """Append every message's ``fraud_probability`` to a Parquet folder, exactly once.
 
@@ -25,8 +26,11 @@ def start_model_scores(
     if not folders.exists(pin):
         folders.create_text(pin, model)
     forest = FraudForest.load(messages.sparkSession, folders.read_text(pin))
-    scores = forest.score(parse_transactions(messages, POSITION_FIELDS)).select(*POSITION_FIELDS, "fraud_probability")
-    return start_parquet(scores, "model-scores", folder, progress, trigger)
+
+    def score(rows: DataFrame) -> DataFrame:
+        return forest.score(parse_transactions(rows, POSITION_FIELDS)).select(*POSITION_FIELDS, "fraud_probability")
+
+    return start_parquet(messages.transform(score), "model-scores", folder, progress, trigger)
 
 
 def read_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,12 +5,13 @@ import zlib
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txrisk.session import PARTITIONS_SETTING, shuffle_partitions, with_settings
+from txrisk.sources.appends import PARQUET_FILES
 from txrisk.sources.feeds import Feed, Stream
+from txrisk.sources.folders import Folders
 from txrisk.sources.versioned import Load
 
 Trigger = Mapping[str, Any]
@@ -38,9 +39,19 @@ def start(writer: DataStreamWriter, name: str, progress: str, trigger: Trigger)
     return writer.option("checkpointLocation", folder).trigger(**trigger).start()
 
 
-def start_parquet(stream: DataFrame, name: str, folder: str, progress: str, trigger: Trigger) -> StreamingQuery:
-    """Append a stream to a Parquet folder. The sink's commit log makes each row appear exactly once."""
-    return start(stream.writeStream.format("parquet").option("path", folder), name, progress, trigger)
+def start_parquet(stream: Stream, name: str, folder: str, progress: str, trigger: Trigger) -> StreamingQuery:
+    """Append a stream to a Parquet folder, each row exactly once: by Spark's file sink, or for a feed by drafts."""
+    if not isinstance(stream, Feed):
+        return start(stream.writeStream.format("parquet").option("path", folder), name, progress, trigger)
+
+    def append(batch: DataFrame, load: Load) -> None:
+        PARQUET_FILES.append_once(batch, folder, load, f"{progress}/{name}/committed")
+
+    folders = Folders(stream.sparkSession)
+    if folders.has_commit_log(folder):
+        raise ValueError(f"A file sink writes to {folder}, so readers would not see these rows.")
+    folders.make(folder)
+    return start_batches(stream, append, name, progress, trigger, cache=False)
 
 
 def with_state_partitions(stream: DataFrame, limit: int) -> DataFrame:
@@ -132,16 +143,3 @@ def await_outputs(queries: StreamingQuery | Sequence[StreamingQuery], trigger: T
     finally:
         for query in queries:
             query.stop()
-
-
-def count_sightings(stream: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """In update mode, each key of a batch with ``n``, its rows so far, and ``is_new``.
-
-    It does the work of ``dropDuplicates``, but as an aggregate, so a flood of copies is combined
-    inside each task before the shuffle. A key is new while all its rows come from one batch.
-    """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )

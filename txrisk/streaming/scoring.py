@@ -95,6 +95,10 @@ def delivered_alerts(spark: SparkSession, alert_folder: str, receipts: str) -> D
     return union_all(rows.select(F.lit(sink).alias("sink"), "*") for sink, rows in counts.items())
 
 
+def _saved_positions(spark: SparkSession, progress: str) -> VersionedTable:
+    return VersionedTable(spark, f"{progress}/start-positions")
+
+
 def start_positions(topic: DataFrame, start_at: datetime, progress: str) -> DataFrame:
     """Where each partition of a folder topic starts, worked out on the first start and then saved.
 
@@ -102,7 +106,7 @@ def start_positions(topic: DataFrame, start_at: datetime, progress: str) -> Data
     yet, ``read_from`` lies just past the backlog. Messages without a position go by their time.
     On Kafka, use ``KafkaTopic.start_at``.
     """
-    saved = VersionedTable(topic.sparkSession, f"{progress}/start-positions")
+    saved = _saved_positions(topic.sparkSession, progress)
     if not saved.exists():
         is_fresh = F.col("appended_at") >= wall_time(start_at)
         start_offset = F.min(F.when(is_fresh, F.col("offset_no")))
@@ -149,7 +153,10 @@ def subscribe(
     if from_start:
         start_at = datetime(1970, 1, 1)
     start_at = start_at or datetime.now(timezone.utc).replace(tzinfo=None)
-    return skip_backlog(topic.follow(spark, progress), start_positions(topic.read(spark), start_at, progress))
+    saved = _saved_positions(spark, progress)
+    # Reading the topic lists all its writes, which a restart has no need of.
+    positions = saved.read() if saved.exists() else start_positions(topic.read(spark), start_at, progress)
+    return skip_backlog(topic.follow(spark, progress), positions)
 
 
 def partition_summary(topic: DataFrame, positions: DataFrame, alerts: DataFrame) -> DataFrame:
