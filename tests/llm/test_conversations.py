@@ -135,6 +135,15 @@ def test_summaries_equal_a_plain_search_however_conversations_are_cut(spark, lim
     assert {row[0]: row[1:] for row in repairs.summaries.collect()} == plain_summaries(turns)
 
 
+def test_summaries_equal_a_plain_search_when_segments_are_joined_over_several_levels(spark, monkeypatch):
+    monkeypatch.setattr("txrisk.llm.conversations._PARTS_PER_JOIN", 6)
+    # Turns of a single role can be repaired in very many equally cheap ways.
+    ties = [(-99, turn, "user", f"{turn}.") for turn in range(61)]
+    turns = random_turns(2, [3, 5, 40, 150]) + ties + ODD_TURNS
+    repairs = repair_conversations(spark.createDataFrame(turns, TURN), segment_rows=2)
+    assert {row[0]: row[1:] for row in repairs.summaries.collect()} == plain_summaries(turns)
+
+
 def test_a_repair_by_hand(spark):
     turns = [
         (1, 0, "system", "Be kind."),

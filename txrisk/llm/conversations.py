@@ -5,12 +5,13 @@ turn. A dynamic programme over the four states of that grammar finds the cheapes
 equally cheap ones the audit that sorts first; :mod:`txrisk.llm.audit_paths` keeps its paths.
 
 A long conversation is cut into segments. Each segment is solved for every state in which it might be
-entered, the same programme then runs over those summaries, and each segment keeps the audit that won.
+entered. The same programme joins runs of those summaries, level by level, until one is left for the
+conversation, and its best way is handed down the tree to the segments.
 """
 
 import hashlib
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
@@ -52,6 +53,8 @@ _BLANK = " \t\n\x0b\x0c\r"
 
 _STEP = "struct<edit: string, row: int, role: string>"
 _CROSSING = "struct<source: int, target: int, cost: long, rank: int, audit: string>"
+_JOINED_CROSSING = "struct<source: int, target: int, cost: long, rank: int, picks: array<int>>"
+_PARTS_PER_JOIN = 1024
 _COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 _LARGEST_COUNT = 2**63 - 1
 _SUMMARIES_AT_ONCE = 4096
@@ -143,18 +146,63 @@ def _crossings(outline: Column, is_last: Column) -> Column:
     return solve(outline, is_last)
 
 
-def _choose_crossings(segments: pa.Table) -> pa.Table:
-    """The cheapest path through the segments of one conversation, in which an audit's rank stands for the audit."""
-    segments = segments.sort_by("segment")
-    moves = [[Move(*way.values()) for way in ways] for ways in segments["moves"].to_pylist()]
-    front = start_at(_START)
-    for ways in moves:
-        front = advance(front, ways)
-    state, chosen = _START, []
-    for ways, rank in zip(moves, min(front.values()).audit.symbols()):
-        chosen.append([(way.source, way.symbol) for way in ways].index((state, rank)))
-        state = ways[chosen[-1]].target
-    return segments.select(["segment"]).append_column("chosen", pa.array(chosen, pa.int32()))
+def _join_crossings(parts: list[list[dict]]) -> list[dict]:
+    """The crossings of consecutive parts taken together, each with the index of the one that it ``picks`` in each.
+
+    An audit's rank stands for the audit, so the result is as short as that of a single segment.
+    """
+    stages, joined = [[Move(*way.values()) for way in ways] for ways in parts], []
+    for source in _STATES:
+        front = reduce(advance, stages, start_at(source))
+        for rank, (target, path) in enumerate(sorted(front.items(), key=lambda end: end[1].audit)):
+            state, picks = source, []
+            for moves, symbol in zip(stages, path.audit.symbols()):
+                picks.append([(move.source, move.symbol) for move in moves].index((state, symbol)))
+                state = moves[picks[-1]].target
+            joined.append({"source": source, "target": target, "cost": path.cost, "rank": rank, "picks": picks})
+    return joined
+
+
+def _moves_of(ways: str) -> Column:
+    return F.transform(ways, lambda way: way.dropFields("audit", "picks")).alias("moves")
+
+
+def _choose_crossings(parts: DataFrame, part_rows: int, n_rows: int) -> DataFrame:
+    """Which of its ``moves`` is ``chosen`` for each ``segment`` by the best repair of its conversation.
+
+    The parts were cut at multiples of ``part_rows`` among rows numbered up to ``n_rows``. A task joins
+    a bounded number of them, so the levels grow with the logarithm of the rows.
+    """
+    if part_rows > n_rows:
+        trials = F.transform("moves", lambda way, at: F.struct(way.source != _START, way.cost, way.rank, at.name("at")))
+        return parts.select("segment", F.array_min(trials).at.alias("chosen"))
+
+    @F.arrow_udf(f"array<{_JOINED_CROSSING}>")
+    def join(runs: pa.Array) -> pa.Array:
+        return pa.array([_join_crossings(run.as_py()) for run in runs])
+
+    run_rows = part_rows * _PARTS_PER_JOIN
+    members = F.sort_array(F.collect_list(F.struct("segment", "moves"))).alias("members")
+    runs = parts.groupBy("conv_id", F.expr(f"segment div {run_rows}")).agg(F.min("segment").alias("segment"), members)
+    ways, segments = join("members.moves").alias("ways"), F.col("members.segment").alias("segments")
+    runs = checkpoint(runs.select("conv_id", "segment", segments, ways))
+    chosen = _choose_crossings(runs.select("conv_id", "segment", _moves_of("ways")), run_rows, n_rows)
+    picks = F.arrays_zip("segments", F.get("ways", F.col("chosen")).picks)
+    return runs.join(chosen, "segment").select(F.inline(picks).alias("segment", "chosen"))
+
+
+def _borders(segments: DataFrame) -> DataFrame:
+    """For each ``segment``, its conversation's row ``before`` it and the ``next`` segment, found by row number."""
+
+    def border(number: Column) -> Column:
+        return F.struct("conv_id", number.alias("number"))
+
+    row = F.element_at("rows", -1)
+    spans = segments.select("segment", row, border(F.col("segment")), border(row.number + 1))
+    earlier = spans.toDF("segment", "before", "unused", "start").select("start", "before")
+    later = spans.toDF("next", "row", "end", "unused").select("end", "next")
+    spans = spans.toDF("segment", "row", "start", "end")
+    return spans.join(earlier, "start", "left").join(later, "end", "left").select("segment", "before", "next")
 
 
 def _fault(is_repeat: Column) -> Column:
@@ -203,22 +251,19 @@ def _without_texts(numbered: DataFrame) -> DataFrame:
 
 
 def _long_edits(turns: DataFrame, segment_rows: int) -> DataFrame:
-    """The edits of conversations of any size. Only outlines are gathered, and one short row per segment."""
-    rows = number_rows(checkpoint(turns), ["conv_id", "turn", "role", "text"], "number", has_copies=True)
+    """The edits of conversations of any size. No group is larger than a segment's outline or a run of summaries."""
+    turns = checkpoint(turns)
+    rows = number_rows(turns, ["conv_id", "turn", "role", "text"], "number", has_copies=True)
     brief = F.struct("number", "turn", "role", "fault")
     segments = _without_texts(rows).groupBy("conv_id", F.expr(f"number div {segment_rows}"))
     segments = segments.agg(F.min("number").alias("segment"), F.sort_array(F.collect_list(brief)).alias("rows"))
-    in_order, last_row = Window.partitionBy("conv_id").orderBy("segment"), F.element_at("rows", -1)
-    borders = segments.select("conv_id", "segment", last_row.alias("last_row")).select(
-        "segment", F.lag("last_row").over(in_order).alias("before"), F.lead("segment").over(in_order).alias("next")
-    )
-    solved = segments.repartition(parallelism(rows.sparkSession), "segment").join(borders, "segment")
+    segments = checkpoint(segments)
+    solved = segments.repartition(parallelism(rows.sparkSession), "segment").join(_borders(segments), "segment")
     solved = solved.withColumn("outline", _outline(F.col("rows")))
     solved = solved.withColumn("ways", _crossings(F.col("outline"), F.col("next").isNull()))
     solved = checkpoint(solved.select("conv_id", "segment", "before", "rows", "outline", "ways"))
 
-    moves = solved.select("conv_id", "segment", F.transform("ways", lambda way: way.dropFields("audit")).alias("moves"))
-    chosen = moves.groupBy("conv_id").applyInArrow(_choose_crossings, "segment long, chosen int")
+    chosen = _choose_crossings(solved.select("conv_id", "segment", _moves_of("ways")), segment_rows, turns.count())
     way = F.get("ways", F.col("chosen"))
 
     @F.arrow_udf(f"array<{_STEP}>")
