@@ -11,6 +11,7 @@ from tests.llm.samples import CLASHING, ODD_DOCUMENTS, bag, documents, prose, wi
 from txrisk.llm import quality
 from txrisk.llm.quality import STATISTICS, FourierMap, QualityModel
 from txrisk.llm.queries import quality_scores, read_corpus_table
+from txrisk.streaming.runner import UNTIL_DRAINED, await_outputs, start_parquet
 
 SPOILERS = [str.upper, lambda text: text.replace(" ", "### "), lambda text: (text.split()[0] + " ") * 80]
 
@@ -101,6 +102,25 @@ def test_unseen_spoilt_texts_score_low_and_sound_ones_high(spark, model):
     assert all((row.score >= 0.3) == (row.doc_id > 0) for row in scored)
 
 
+def test_a_saved_model_scores_a_stream_as_the_fitted_one_scores_the_table(spark, model, mounted, tmp_path):
+    docs = documents(spark, [(n, SPOILERS[0](prose(n, 60)) if n % 2 else prose(n, 60)) for n in range(6)])
+    docs.write.parquet(f"{tmp_path}/in")
+    model.save(spark, f"{mounted}/model.json")
+    arriving = spark.readStream.schema(docs.schema).parquet(f"{tmp_path}/in")
+    scored = quality.score_quality(arriving, QualityModel.load(spark, f"{mounted}/model.json"))
+    await_outputs(start_parquet(scored, "quality", f"{tmp_path}/out", f"{tmp_path}/progress", UNTIL_DRAINED))
+    assert bag(spark.read.parquet(f"{tmp_path}/out")) == bag(quality.score_quality(docs, model))
+
+
+def test_a_saved_model_is_neither_replaced_nor_applied_to_other_statistics(spark, model, monkeypatch, tmp_path):
+    model.save(spark, path := f"{tmp_path}/model.json")
+    with pytest.raises(FileExistsError):
+        model.save(spark, path)
+    monkeypatch.setattr(quality, "STATISTICS", STATISTICS[::-1])
+    with pytest.raises(ValueError, match="other document statistics"):
+        QualityModel.load(spark, path)
+
+
 def test_odd_rows_and_clashing_columns_all_get_a_score(spark, model):
     docs = with_clashing_columns(documents(spark, ODD_DOCUMENTS))
     scored = quality.score_quality(docs, model)

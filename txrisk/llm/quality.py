@@ -6,22 +6,24 @@ documents are learned from in one pass. The sums are kept per fold, which gives
 and scores for an isotonic calibration that the model has not been fitted to, without a second fit.
 """
 
+import json
 import math
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.llm.corpus import valid_text
 from txrisk.operators.frames import once
 from txrisk.operators.skew import lookup
 from txrisk.session import ship_by_value, snapshot
+from txrisk.sources.folders import Folders
 
 ship_by_value(__name__)
 
@@ -243,6 +245,20 @@ class QualityModel:
         calibration = pool_adjacent_violators(*np.array(sorted(levels), float).T)
         return cls(features, solve_ridge(moments.sum(axis=0), penalty), *calibration)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new JSON file, so that later crawls and streams are scored without the labels."""
+        content = {"statistics": STATISTICS, **asdict(self)}
+        Folders(spark).create_text(path, json.dumps(content, default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """A saved model, which gives the very same scores. One that was fitted to other statistics is refused."""
+        content = json.loads(Folders(spark).read_text(path))
+        if tuple(content.pop("statistics")) != STATISTICS:
+            raise ValueError(f"The model at {path} was fitted to other document statistics. Fit it again.")
+        features = FourierMap(**{name: np.array(values) for name, values in content.pop("features").items()})
+        return cls(features, **{name: np.array(values) for name, values in content.items()})
+
     def score(self, statistics: Column) -> Column:
         """The chance, from 0 to 1, that a document with these statistics is good. Equal statistics score alike."""
 
