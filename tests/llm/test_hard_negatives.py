@@ -101,6 +101,16 @@ def test_zone_maps_are_tight_and_spare_most_blocks(spark):
     assert 0 < index.plan_reads(index.anchors.withColumns(close_by)).count() < 0.3 * len(blocks) * index.n_batches
 
 
+def test_stretches_of_the_curve_that_no_window_reaches_are_not_read(spark, bytes_moved):
+    embeddings = spark.createDataFrame(random_vectors(60_000), EMBEDDING)
+    index = Index.build(embeddings, F.col("vec_id") == 0, 5, 256, Layout(block_rows=256, shelf_values=15_000))
+    close_by = {"floors": F.array(F.lit(64_000)), "ceilings": F.array(F.lit(66_000))}
+    reads = index.plan_reads(index.anchors.withColumns(close_by))
+    scanned = index.scan(reads)
+    assert set() < set(bag(reads, "shelf", "block")) <= set(bag(scanned, "shelf", "block"))
+    assert bytes_moved(scanned.toArrow)[0] < 0.5 * bytes_moved(index.blocks.toArrow)[0]
+
+
 @pytest.mark.parametrize("rows", [[], ODD_VECTORS[:6], [(1, 0, [1.0]), (2, 1, [0.5])], [(0, 0, [])]])
 def test_no_usable_row_or_anchor_gives_no_triple(spark, rows):
     triples = mine_hard_negatives(spark.createDataFrame(rows, EMBEDDING), F.col("vec_id") % 10 == 0)

@@ -9,6 +9,8 @@ window rises as good rows are found, which rules out more blocks. The result is
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ ship_by_value(__name__)
 _MAX_SQUARED_LENGTH = 9e18
 _NOTHING, _UNBOUNDED = -(2**63), 2**63 - 1
 _SHELVES_PER_PLAN = 64
+_PUSHED_STRETCHES = 32
 _SCORES_AT_ONCE = 2**18
 
 _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
@@ -190,6 +193,13 @@ class Index:
         pairs = _side_by_side(windows, zones.withColumn("batch", each_of(self.n_batches)), "batch", "plan")
         return checkpoint(pairs.applyInArrow(_needed_blocks, f"batch int, {_PLACE}"))
 
+    def scan(self, reads: DataFrame) -> DataFrame:
+        """The blocks in a few stretches of the curve that cover ``reads``. Parquet passes over the rest unread."""
+        limits = (fold(name) for name in ("shelf", "block") for fold in (F.min, F.max))
+        stretches = reads.groupBy(F.expr(f"shelf * {_PUSHED_STRETCHES}L div {self.n_shelves}")).agg(*limits).collect()
+        is_inside = (F.col("shelf").between(*ends[:2]) & F.col("block").between(*ends[2:]) for _, *ends in stretches)
+        return self.blocks.where(reduce(or_, is_inside, F.lit(False)))
+
     def search(self, windows: DataFrame, reads: DataFrame, count: int, same_label: bool) -> DataFrame:
         """The first ``count`` rows of each ``anchor`` and ``window`` in the planned blocks, with a ``rank``."""
 
@@ -200,7 +210,7 @@ class Index:
             return best.found()
 
         visitors = windows.join(reads.select("batch", "shelf").distinct(), "batch")
-        pairs = _side_by_side(visitors, self.blocks.join(reads, ["shelf", "block"]), "batch", "shelf")
+        pairs = _side_by_side(visitors, self.scan(reads).join(reads, ["shelf", "block"]), "batch", "shelf")
         rank = F.row_number().over(Window.partitionBy("anchor", "window").orderBy(F.desc("score"), "vec_id"))
         return pairs.applyInArrow(search_shelf, _FOUND).withColumn("rank", rank).where(F.col("rank") <= count)
 
