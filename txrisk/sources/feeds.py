@@ -15,11 +15,15 @@ from txrisk.sources.folders import Folders, Note
 
 
 class Supply(NamedTuple):
-    """What a feed holds at one moment: the offsets below ``end``, to ``read`` at most ``step`` at a time."""
+    """What a feed holds at one moment: the offsets below ``end``, to ``read`` at most ``step`` at a time.
+
+    A consumer without a saved position begins at ``first``.
+    """
 
     end: int
     step: int
     read: Callable[[range], DataFrame]
+    first: int = 0
 
 
 @dataclass(frozen=True)
@@ -44,7 +48,7 @@ class Feed:
         comes again with the same rows, and a finished one is never read again.
         """
         position, supply = Note(Folders(self.sparkSession), f"{folder}/position"), self.look(folder)
-        start, end = position.value or (0, 0)
+        start, end = position.value or (supply.first, supply.first)
         while start < supply.end:
             if start == end:
                 end = min(supply.end, start + supply.step)

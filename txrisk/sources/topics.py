@@ -6,6 +6,7 @@ and in files or writes in a folder.
 """
 
 import json
+from bisect import bisect_left
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from urllib.parse import urlsplit
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from txrisk.functions.times import utc_wall_time
+from txrisk.functions.times import utc_wall_time, wall_time
 from txrisk.operators.frames import empty_frame
 from txrisk.schema import MESSAGE
 from txrisk.sources.feeds import Feed, Stream, Supply
@@ -27,6 +28,12 @@ DEFAULT_TOPIC = "transactions"
 _INDEX_BITS = 33
 _WRITES = "writes"
 _WRITES_PER_BATCH = 1000
+_TIME_MARK = "_appended_at.json"
+
+
+def utc_now() -> datetime:
+    """The present time as topics keep it: in UTC, without a zone."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
 @dataclass(frozen=True)
@@ -94,6 +101,7 @@ class FolderTopic:
     Each write appears at once, as the next numbered subfolder of ``writes``. Its number makes its offsets
     higher than all before, so positions are unique, with a gap between writes. The numbers are the topic's
     index: they have no gaps and a hint names the last, so neither writers nor followers list earlier writes.
+    A write is marked with its time, which is never before that of the last, so a time is found by bisection.
     """
 
     path: str
@@ -109,17 +117,28 @@ class FolderTopic:
         options = {"ignoreMissingFiles": True, "recursiveFileLookup": True}
         return stream_parquet(spark, self.path, MESSAGE, self.batch_limit, **options)
 
-    def follow(self, spark: SparkSession, progress: str) -> Stream:
+    def is_indexed(self, spark: SparkSession, progress: str) -> bool:
+        """Whether the folder held only published writes when the job with this ``progress`` first started."""
+        folders = Folders(spark)
+        saved = Note(folders, f"{progress}/topic-is-indexed")
+        if saved.value is None:
+            saved.write(not self._has_foreign_files(folders))
+        return saved.value
+
+    def follow(self, spark: SparkSession, progress: str, start_at: datetime | None = None) -> Stream:
         """The topic by its index, so that a batch costs the same however many writes came before it.
 
-        A folder that other tools fill with Parquet files has no index and is listed on every trigger,
-        as :meth:`read_stream` does. The first start saves in ``progress`` which kind the folder is.
+        The writes before ``start_at`` (UTC) are neither listed nor read. The first start saves that time in
+        ``progress``, and later ones keep to it. A folder that other tools fill with Parquet files has no
+        index: it is read whole and listed on every trigger, as :meth:`read_stream` does.
         """
+        if not self.is_indexed(spark, progress):
+            return self.read_stream(spark)
         folders = Folders(spark)
-        is_indexed = Note(folders, f"{progress}/topic-is-indexed")
-
-        def has_foreign_files() -> bool:
-            return folders.names(self.path) not in ([], [_WRITES])
+        start = Note(folders, f"{progress}/topic-start")
+        if start.value is None:
+            start.write([self._seek(folders, start_at), start_at.isoformat()] if start_at else [0, None])
+        first, since = start.value
 
         def read(numbers: range) -> DataFrame:
             paths = list(filter(folders.exists, map(self._write_path, numbers)))
@@ -127,13 +146,36 @@ class FolderTopic:
             return reader.parquet(*paths) if paths else empty_frame(spark, MESSAGE)
 
         def look(_: str) -> Supply:
-            if has_foreign_files():
+            if self._has_foreign_files(folders):
                 raise ValueError(f"{self.path} has gained files that were not published to it, and have no offsets.")
-            return Supply(self._n_writes(folders), self.batch_limit or _WRITES_PER_BATCH, read)
+            return Supply(self._n_writes(folders), self.batch_limit or _WRITES_PER_BATCH, read, first)
+
+        def fresh(messages: DataFrame) -> DataFrame:
+            return messages.where(F.col("appended_at") >= wall_time(datetime.fromisoformat(since)))
+
+        return Feed(spark, look, (fresh,) if since else ())
+
+    def _has_foreign_files(self, folders: Folders) -> bool:
+        return folders.names(self.path) not in ([], [_WRITES])
+
+    def _time_of(self, folders: Folders, number: int) -> datetime | None:
+        mark = folders.read_json(f"{self._write_path(number)}/{_TIME_MARK}")
+        return mark and datetime.fromisoformat(mark)
+
+    def _seek(self, folders: Folders, moment: datetime) -> int:
+        """A number below which all writes are older than ``moment``.
+
+        Steps that double from the newest write enclose it, so the cost does not depend on the backlog.
+        A write that has expired or has no mark proves nothing, and can only make the number lower.
+        """
+
+        def may_be_fresh(number: int) -> bool:
+            return (self._time_of(folders, number) or moment) >= moment
 
-        if is_indexed.value is None:
-            is_indexed.write(not has_foreign_files())
-        return Feed(spark, look) if is_indexed.value else self.read_stream(spark)
+        end, step = self._n_writes(folders), 1
+        while step <= end and may_be_fresh(end - step):
+            end, step = end - step, 2 * step
+        return bisect_left(range(end), True, max(end - step + 1, 0), key=may_be_fresh)
 
     def _write_path(self, number: int) -> str:
         return f"{self.path}/{_WRITES}/{number:010d}"
@@ -166,12 +208,15 @@ class FolderTopic:
         index = F.monotonically_increasing_id().bitwiseAND(2**_INDEX_BITS - 1)
         while True:
             number, draft = self._n_writes(folders), folders.new_draft(self.path)
+            # Writers' clocks may differ.
+            appended_at = max(utc_now(), self._time_of(folders, number - 1) or datetime.min)
             messages.select(
                 F.spark_partition_id().cast("bigint").alias("partition_no"),
                 (index + (number << _INDEX_BITS)).alias("offset_no"),
-                utc_wall_time(F.current_timestamp()).alias("appended_at"),
+                wall_time(appended_at).alias("appended_at"),
                 "value",
             ).write.parquet(draft)
+            folders.write_text(f"{draft}/{_TIME_MARK}", json.dumps(appended_at.isoformat()))
             entry = json.dumps({"number": number})
             if name:
                 folders.write_text(f"{draft}/_{name}", "")

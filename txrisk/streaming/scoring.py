@@ -6,7 +6,7 @@ The two outputs are separate queries. The folder gets every alert exactly once,
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from txrisk.schema import POSITION_FIELDS
 from txrisk.sources.alert_csv import append_alerts_once, read_alerts
 from txrisk.sources.feeds import Stream
 from txrisk.sources.folders import Folders
-from txrisk.sources.topics import KafkaTopic, Topic
+from txrisk.sources.topics import KafkaTopic, Topic, utc_now
 from txrisk.sources.versioned import Load, VersionedTable
 from txrisk.streaming.runner import AT_ONCE, Trigger, fan_out, start_batches
 
@@ -147,13 +147,18 @@ def skip_backlog(messages: Stream, positions: DataFrame) -> Stream:
 def subscribe(
     spark: SparkSession, topic: Topic, progress: str, start_at: datetime | None = None, from_start: bool = False
 ) -> Stream:
-    """The topic as a stream. A first start skips what came before ``start_at`` (UTC), by default before now."""
+    """The topic as a stream. A first start skips what came before ``start_at`` (UTC), by default before now.
+
+    Kafka and a published folder find that place in their index. Any other folder is searched for it, once.
+    """
     if isinstance(topic, KafkaTopic):
         return replace(topic, start_at=start_at, from_start=from_start).read_stream(spark)
     if from_start:
         start_at = datetime(1970, 1, 1)
-    start_at = start_at or datetime.now(timezone.utc).replace(tzinfo=None)
+    start_at = start_at or utc_now()
     saved = _saved_positions(spark, progress)
+    if not saved.exists() and topic.is_indexed(spark, progress):
+        return topic.follow(spark, progress, start_at)
     # Reading the topic lists all its writes, which a restart has no need of.
     positions = saved.read() if saved.exists() else start_positions(topic.read(spark), start_at, progress)
     return skip_backlog(topic.follow(spark, progress), positions)
