@@ -101,6 +101,26 @@ def test_zone_maps_are_tight_and_spare_most_blocks(spark):
     assert 0 < index.plan_reads(index.anchors.withColumns(close_by)).count() < 0.3 * len(blocks) * index.n_batches
 
 
+def test_rare_labels_read_only_the_blocks_that_hold_them_in_any_dimension(spark):
+    rows = [(vec_id, vec_id // 3, vector) for vec_id, _, vector in random_vectors(1500, 64)]
+    embeddings, is_anchor, layout = spark.createDataFrame(rows, EMBEDDING), F.col("vec_id") % 300 == 0, Layout(16)
+    index = Index.build(embeddings, is_anchor, 5, 256, layout)
+    any_score = index.anchors.withColumns({"floors": F.array("floor"), "ceilings": F.array(F.lit(2**62))})
+    blocks, wanted = index.blocks.collect(), {label for vec_id, label, _ in rows if vec_id % 300 == 0}
+    holding = {(block.shelf, block.block) for block in blocks if wanted & {row.label for row in block.members}}
+    assert set(bag(index.plan_reads(any_score, same_label=True), "shelf", "block")) == holding
+    assert len(holding) < len(blocks) / 6
+    assert bag(mine_hard_negatives(embeddings, is_anchor, layout=layout)) == brute_force(rows, 300) != Counter()
+
+
+def test_blocks_with_nothing_but_the_anchors_label_are_not_searched_for_negatives(spark):
+    rows = [(vec_id, int(vec_id % 100 == 1), vector) for vec_id, _, vector in random_vectors(800)]
+    index = Index.build(spark.createDataFrame(rows, EMBEDDING), F.col("vec_id") == 0, 5, 256, Layout(16))
+    any_score = index.anchors.withColumns({"floors": F.array(F.lit(-(2**62))), "ceilings": F.array(F.lit(2**62))})
+    mixed = index.blocks.where(F.array_contains("members.label", 1))
+    assert bag(index.plan_reads(any_score), "shelf", "block") == bag(mixed, "shelf", "block")
+
+
 def test_stretches_of_the_curve_that_no_window_reaches_are_not_read(spark, bytes_moved):
     embeddings = spark.createDataFrame(random_vectors(60_000), EMBEDDING)
     index = Index.build(embeddings, F.col("vec_id") == 0, 5, 256, Layout(block_rows=256, shelf_values=15_000))

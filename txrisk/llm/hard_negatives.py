@@ -2,8 +2,8 @@
 
 Both searches, for positives and for negatives, ask for the best rows whose score with an anchor lies
 in a *window*. The zone maps of :mod:`txrisk.llm.vector_blocks` bound the scores of each block, and only
-blocks whose bounds reach into a window are sent to that anchor's task. There the lower end of each
-window rises as good rows are found, which rules out more blocks. The result is exact.
+blocks whose bounds reach into a window, and that hold a wanted label, are sent to that anchor's task. There
+the lower end of each window rises as good rows are found, which rules out more blocks. The result is exact.
 """
 
 import math
@@ -68,37 +68,37 @@ def _quantise(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame
 
 
 class _Windows:
-    """A batch of anchors, each with the ``floors`` and ``ceilings`` of its windows. Missing windows are empty."""
+    """A batch of anchors, each with the ``floors`` and ``ceilings`` of its windows. Missing windows are empty.
 
-    def __init__(self, anchors: pa.Table):
-        rows = anchors.combine_chunks().to_batches()[0]
+    An anchor looks among the rows with the ``same_label``, or else among all others.
+    """
+
+    def __init__(self, anchors: pa.Table, same_label: bool):
+        rows, self.same_label = anchors.combine_chunks().to_batches()[0], same_label
         self.numbers, self.ids, self.labels = (rows[name].to_numpy() for name in ("anchor", "vec_id", "label"))
         self.codes, self.floors, self.ceilings = (as_matrix(rows[name]) for name in ("code", "floors", "ceilings"))
         self.floors[np.arange(self.floors.shape[1]) >= rows["floors"].value_lengths().to_numpy()[:, None]] = 1
 
     def reaching(self, block: pa.RecordBatch) -> np.ndarray:
-        """The anchors with a window that the block's zone map cannot rule out."""
-        least, most = score_bounds(self.codes, as_matrix(block["low"]), as_matrix(block["high"]))
-        may_hold = (self.floors <= self.ceilings) & (self.floors <= most) & (least <= self.ceilings)
-        return np.flatnonzero(may_hold.any(axis=1))
+        """The anchors with a window that the block's labels and zone map cannot rule out."""
+        present = block["labels"].flatten().to_numpy()
+        has_own = np.isin(self.labels, present)
+        rows = np.flatnonzero(has_own if self.same_label else ~has_own | (len(present) > 1))
+        least, most = score_bounds(self.codes[rows], as_matrix(block["low"]), as_matrix(block["high"]))
+        floors, ceilings = self.floors[rows], self.ceilings[rows]
+        return rows[((floors <= ceilings) & (floors <= most) & (least <= ceilings)).any(axis=1)]
 
 
 def _each_block(blocks: pa.Table) -> Iterator[pa.RecordBatch]:
     return (batch.slice(row, 1) for batch in blocks.to_batches() for row in range(len(batch)))
 
 
-def _needed_blocks(anchors: pa.Table, zones: pa.Table) -> pa.Table:
-    windows = _Windows(anchors) if len(anchors) else None
-    is_needed = [windows is not None and len(windows.reaching(block)) > 0 for block in _each_block(zones)]
-    return zones.select(["batch", "shelf", "block"]).filter(pa.array(is_needed, pa.bool_()))
-
-
 class _Search(_Windows):
-    """The best ``count`` rows of each window so far, among those of the anchor's label or among the others."""
+    """The best ``count`` rows of each window so far."""
 
     def __init__(self, anchors: pa.Table, count: int, same_label: bool):
-        super().__init__(anchors)
-        self.count, self.same_label = count, same_label
+        super().__init__(anchors, same_label)
+        self.count = count
         self.best_scores = np.full((*self.floors.shape, count), _NOTHING)
         self.best_ids = np.zeros_like(self.best_scores)
 
@@ -182,16 +182,21 @@ class Index:
         anchors = anchors.repartitionByRange(n_batches, "shelf", "block", "vec_id").withColumns(numbers)
         return cls(blocks, checkpoint(anchors.drop("shelf", "block")), n_shelves, n_batches)
 
-    def plan_reads(self, windows: DataFrame) -> DataFrame:
+    def plan_reads(self, windows: DataFrame, same_label: bool = False) -> DataFrame:
         """The blocks that each batch of anchors with ``floors`` and ``ceilings`` must read, by zone maps alone."""
 
         def each_of(count: int) -> Column:
             return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
+        def needed_blocks(anchors: pa.Table, zones: pa.Table) -> pa.Table:
+            batch = _Windows(anchors, same_label) if len(anchors) else None
+            is_needed = [batch is not None and len(batch.reaching(block)) > 0 for block in _each_block(zones)]
+            return zones.select(["batch", "shelf", "block"]).filter(pa.array(is_needed, pa.bool_()))
+
         zones = self.blocks.drop("members").withColumn("plan", F.expr(f"int(shelf div {_SHELVES_PER_PLAN})"))
         windows = windows.withColumn("plan", each_of(math.ceil(self.n_shelves / _SHELVES_PER_PLAN)))
         pairs = _side_by_side(windows, zones.withColumn("batch", each_of(self.n_batches)), "batch", "plan")
-        return checkpoint(pairs.applyInArrow(_needed_blocks, f"batch int, {_PLACE}"))
+        return checkpoint(pairs.applyInArrow(needed_blocks, f"batch int, {_PLACE}"))
 
     def scan(self, reads: DataFrame) -> DataFrame:
         """The blocks in a few stretches of the curve that cover ``reads``. Parquet passes over the rest unread."""
@@ -200,7 +205,7 @@ class Index:
         is_inside = (F.col("shelf").between(*ends[:2]) & F.col("block").between(*ends[2:]) for _, *ends in stretches)
         return self.blocks.where(reduce(or_, is_inside, F.lit(False)))
 
-    def search(self, windows: DataFrame, reads: DataFrame, count: int, same_label: bool) -> DataFrame:
+    def search(self, windows: DataFrame, count: int, same_label: bool) -> DataFrame:
         """The first ``count`` rows of each ``anchor`` and ``window`` in the planned blocks, with a ``rank``."""
 
         def search_shelf(anchors: pa.Table, blocks: pa.Table) -> pa.Table:
@@ -209,6 +214,7 @@ class Index:
                 best.visit(block)
             return best.found()
 
+        reads = self.plan_reads(windows, same_label)
         visitors = windows.join(reads.select("batch", "shelf").distinct(), "batch")
         pairs = _side_by_side(visitors, self.scan(reads).join(reads, ["shelf", "block"]), "batch", "shelf")
         rank = F.row_number().over(Window.partitionBy("anchor", "window").orderBy(F.desc("score"), "vec_id"))
@@ -225,7 +231,7 @@ def _side_by_side(left: DataFrame, right: DataFrame, *keys: str):
 def _positives(index: Index, count: int) -> DataFrame:
     """Each anchor with its ``positives``, which must reach the floor that its own block has set."""
     windows = index.anchors.withColumns({"floors": F.array("floor"), "ceilings": F.array(F.lit(_UNBOUNDED))})
-    found = index.search(windows, index.plan_reads(windows), count, same_label=True)
+    found = index.search(windows, count, same_label=True)
     positives = F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("positives")
     return checkpoint(index.anchors.join(found.groupBy("anchor").agg(positives), "anchor"))
 
@@ -263,7 +269,7 @@ def mine_hard_negatives(
     floors, ceilings = (ends(*end).cast("array<long>") for end in zip((F.ceil, F.floor), percent_range))
     anchors = _positives(index, n_positives)
     windows = anchors.withColumns({"floors": floors, "ceilings": ceilings}).drop("positives")
-    negatives = index.search(windows, index.plan_reads(windows), n_negatives, same_label=False)
+    negatives = index.search(windows, n_negatives, same_label=False)
     positive = F.posexplode("positives").alias("window", "positive")
     pairs = anchors.select("anchor", F.col("vec_id").alias("anchor_id"), positive)
     return pairs.join(negatives, ["anchor", "window"]).selectExpr(

@@ -22,7 +22,7 @@ _KEY_BITS = 63
 _MAX_AXIS_BITS = 16
 # Doubles hold all whole numbers below this, so sums that stay below it are exact.
 _EXACT_DOUBLES = 2.0**53
-_ZONE_MAP = "shelf int, block int, low array<long>, high array<long>"
+_ZONE_MAP = "shelf int, block int, low array<long>, high array<long>, labels array<long>"
 
 
 def as_matrix(codes: pa.ListArray) -> np.ndarray:
@@ -107,8 +107,9 @@ def write_blocks(vectors: DataFrame, n_shelves: int, block_rows: int, curve_axes
     """Store rows of ``vec_id``, ``label``, ``is_anchor`` and ``code`` as one Parquet row per block.
 
     A ``shelf`` is a stretch of the curve, and its blocks are numbered from 0. The zone maps ``low`` and
-    ``high`` are columns of their own, so they are read without the ``members``. Ids break ties on the
-    curve, which spreads a flood of equal vectors over many shelves. ``vectors`` are read three times.
+    ``high`` and the distinct ``labels`` are columns of their own, so they are read without the ``members``.
+    Ids break ties on the curve, which spreads a flood of equal vectors over many shelves. ``vectors`` are
+    read three times.
     """
     curve = Curve.fit(vectors, curve_axes)
 
@@ -120,7 +121,8 @@ def write_blocks(vectors: DataFrame, n_shelves: int, block_rows: int, curve_axes
         for number, rows in enumerate(_cut_blocks(batches, block_rows)):
             matrix, members = as_matrix(rows["code"]), rows.sort_by("vec_id").to_struct_array()
             numbers = {"shelf": TaskContext.get().partitionId(), "block": number}
-            lists = {"low": pa.array(matrix.min(axis=0)), "high": pa.array(matrix.max(axis=0)), "members": members}
+            box = {"low": pa.array(matrix.min(axis=0)), "high": pa.array(matrix.max(axis=0))}
+            lists = {**box, "labels": rows["label"].unique(), "members": members}
             yield pa.record_batch(
                 {name: pa.array([value], pa.int32()) for name, value in numbers.items()}
                 | {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
