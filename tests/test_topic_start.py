@@ -87,6 +87,21 @@ def test_a_restart_keeps_the_first_start_even_if_nothing_was_read(publish, score
     assert score(topic, from_start=True) == ["on time"]
 
 
+def test_a_batch_read_from_a_time_opens_only_the_writes_since(spark, publish, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    for minute in (1, 3, 3):
+        publish(topic, "any", minute)
+    for minute, expected in ((0, [1, 3, 3]), (3, [3, 3]), (4, [])):
+        messages = topic.read(spark, at(minute))
+        assert sorted(row.appended_at for row in messages.collect()) == list(map(at, expected))
+        assert len({Path(file).parent for file in messages.inputFiles()}) == len(expected)
+
+
+def test_a_folder_without_an_index_is_read_by_the_times_of_its_messages(spark, topic):
+    topic.add(*({**message(n, b"any"), "appended_at": time} for n, time in enumerate((at(0), at(5), None))))
+    assert sorted(row.offset_no for row in FolderTopic(str(topic.folder)).read(spark, at(5)).collect()) == [1, 2]
+
+
 def test_a_writer_with_a_slow_clock_hides_no_earlier_write(publish, score, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     for tx_id, minute in (("backlog", 0), ("fresh", 9), ("slow clock", 1)):

@@ -240,10 +240,11 @@ def merge_totals(spark: SparkSession, args: Namespace) -> None:
     print("Loaded." if is_new else "This increment was loaded before.")
 
 
-@_command("topic", "output")
+@_command("topic", "output", "start-at")
 def recover(spark: SparkSession, args: Namespace) -> None:
     """Add the alerts that mistyped amounts and hours had hidden to a table."""
-    recovery.recover_missed_alerts(args.topic.read(spark), args.output).groupBy("is_recovered").count().show()
+    messages = args.topic.read(spark, args.start_at)
+    recovery.recover_missed_alerts(messages, args.output).groupBy("is_recovered").count().show()
 
 
 @_command("alerts", "output")

@@ -36,6 +36,20 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def _kafka_start(moment: datetime | None) -> dict[str, object]:
+    if moment is None:
+        return {}
+    millis = round(moment.replace(tzinfo=timezone.utc).timestamp() * 1000)
+    return {"startingTimestamp": millis, "startingOffsetsByTimestampStrategy": "latest"}
+
+
+def _since(messages: DataFrame, moment: datetime | None) -> DataFrame:
+    """A message without a time is not known to be older, and stays."""
+    if moment is None:
+        return messages
+    return messages.where((F.col("appended_at") >= wall_time(moment)) | F.col("appended_at").isNull())
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. Spark needs its ``spark-sql-kafka-0-10`` package to reach it."""
@@ -50,13 +64,10 @@ class KafkaTopic:
     def read_options(self) -> dict[str, str]:
         """A first start skips the backlog, up to ``start_at`` (UTC) if given. Lost offsets do not stop the job."""
         start = {"startingOffsets": "earliest" if self.from_start else "latest"}
-        if self.start_at:
-            millis = round(self.start_at.replace(tzinfo=timezone.utc).timestamp() * 1000)
-            start = {"startingTimestamp": millis, "startingOffsetsByTimestampStrategy": "latest"}
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            **start,
+            **(_kafka_start(self.start_at) or start),
             "failOnDataLoss": "false",
             "maxOffsetsPerTrigger": self.batch_limit,
             "minPartitions": self.min_partitions,
@@ -66,10 +77,10 @@ class KafkaTopic:
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All messages that the topic still holds."""
+    def read(self, spark: SparkSession, start_at: datetime | None = None) -> DataFrame:
+        """All messages that the topic still holds, or those from ``start_at`` (UTC) on."""
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "failOnDataLoss": "false"}
-        return from_kafka_records(spark.read.format("kafka").options(**options).load())
+        return from_kafka_records(spark.read.format("kafka").options(**options, **_kafka_start(start_at)).load())
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.readStream.format("kafka").options(**self.read_options()).load())
@@ -107,9 +118,13 @@ class FolderTopic:
     path: str
     batch_limit: int | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        Folders(spark).make(self.path)
-        return spark.read.schema(MESSAGE).option("recursiveFileLookup", True).parquet(self.path)
+    def read(self, spark: SparkSession, start_at: datetime | None = None) -> DataFrame:
+        """All messages, or those from ``start_at`` (UTC) on. Earlier published writes are then not even listed."""
+        folders = Folders(spark)
+        folders.make(self.path)
+        if start_at and not self._has_foreign_files(folders) and (first := self._seek(folders, start_at)):
+            return _since(self._read_writes(spark, folders, range(first, self._n_writes(folders))), start_at)
+        return _since(spark.read.schema(MESSAGE).option("recursiveFileLookup", True).parquet(self.path), start_at)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """As on Kafka, messages that expire before they are read do not stop the job."""
@@ -141,19 +156,19 @@ class FolderTopic:
         first, since = start.value
 
         def read(numbers: range) -> DataFrame:
-            paths = list(filter(folders.exists, map(self._write_path, numbers)))
-            reader = spark.read.schema(MESSAGE).option("ignoreMissingFiles", True)
-            return reader.parquet(*paths) if paths else empty_frame(spark, MESSAGE)
+            return _since(self._read_writes(spark, folders, numbers), since and datetime.fromisoformat(since))
 
         def look(_: str) -> Supply:
             if self._has_foreign_files(folders):
                 raise ValueError(f"{self.path} has gained files that were not published to it, and have no offsets.")
             return Supply(self._n_writes(folders), self.batch_limit or _WRITES_PER_BATCH, read, first)
 
-        def fresh(messages: DataFrame) -> DataFrame:
-            return messages.where(F.col("appended_at") >= wall_time(datetime.fromisoformat(since)))
+        return Feed(spark, look)
 
-        return Feed(spark, look, (fresh,) if since else ())
+    def _read_writes(self, spark: SparkSession, folders: Folders, numbers: range) -> DataFrame:
+        paths = list(filter(folders.exists, map(self._write_path, numbers)))
+        reader = spark.read.schema(MESSAGE).option("ignoreMissingFiles", True)
+        return reader.parquet(*paths) if paths else empty_frame(spark, MESSAGE)
 
     def _has_foreign_files(self, folders: Folders) -> bool:
         return folders.names(self.path) not in ([], [_WRITES])
