@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -43,7 +44,12 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     inherited = session.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
         if inherited.get(key) != value:
-            session.conf.set(key, value)
+            try:
+                session.conf.set(key, value)
+            except AnalysisException:
+                # Opening a running session again leaves start-up settings in it, which Spark lets no one set.
+                if key in settings:
+                    raise
     return session
 
 
