@@ -8,7 +8,7 @@ whole records below their file's header. A small file is one piece, and a large
 
 import uuid
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txrisk.operators.alert_files import load_alerts
-from txrisk.operators.frames import empty_frame
+from txrisk.operators.frames import empty_frame, once
 from txrisk.operators.ordered import number_rows
 from txrisk.session import ship_by_value
 from txrisk.sources.alert_csv import DATA_FILE_GLOB
 from txrisk.sources.csv_pieces import PIECE_BYTES, read_pieces
 from txrisk.sources.feeds import Feed, Supply
-from txrisk.sources.file_tree import FILE_SIZE, FileTree
+from txrisk.sources.file_tree import FILE_SIZE, ChosenFiles, FileTree, small_file_session
 from txrisk.sources.folders import Folders
 from txrisk.sources.versioned import Load, VersionedTable
 
@@ -51,21 +51,26 @@ class _Listing:
     """The files at an existing path at one moment, with ``file_path`` and ``is_data_file`` in ``files``."""
 
     def __init__(self, tree: FileTree):
-        scanned = tree.scan(tree.spark.read.format("binaryFile").option("ignoreMissingFiles", True))
-        is_single = F.lit(tree.is_single_file)
-        self.tree, self._contents = tree, scanned.where(is_single | _is_data_file("_metadata.file_name"))
-        self.files = tree.listing(scanned).withColumn("is_data_file", is_single | _is_data_file())
+        self.tree, self._is_single = tree, F.lit(tree.is_single_file)
+        self._scanned = tree.scan(tree.spark.read.format("binaryFile").option("ignoreMissingFiles", True))
+        self._contents = self._scanned.where(self._is_single | _is_data_file("_metadata.file_name"))
+
+    @cached_property
+    def files(self) -> DataFrame:
+        return self.tree.listing(self._scanned).withColumn("is_data_file", self._is_single | _is_data_file())
 
     def ages(self) -> DataFrame:
-        return self._contents.select(self.tree.path_of(), F.col("modificationTime").alias("modified_at"))
+        # A filter that reached the scan, such as a join's test for null, would be run by the driver on every file.
+        path = once(self.tree.path_of()).alias("file_path")
+        return self._scanned.select(path, F.col("modificationTime").alias("modified_at"))
 
-    def pieces(self, files: DataFrame, is_wanted: Column, piece_bytes: int) -> DataFrame:
-        """A piece without text for each of ``files``, and the contents that ``is_wanted`` picks from the scan."""
+    def pieces(self, files: DataFrame, piece_bytes: int) -> DataFrame:
+        """A piece without text for each of ``files``, and the contents of the listed data files."""
         is_small, text = F.col(FILE_SIZE) <= piece_bytes, F.make_valid_utf8(F.col("content").cast("string"))
         text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text).alias("file_text")
-        read = self._contents.where(is_wanted & is_small).select(self.tree.path_of(), F.lit(False), text)
-        if not self._contents.where(is_wanted & ~is_small).isEmpty():
-            read = read.union(read_pieces(self.tree, DATA_FILE_GLOB, is_wanted & ~is_small, piece_bytes, files))
+        read = self._contents.where(is_small).select(self.tree.path_of(), F.lit(False), text)
+        if not self._contents.where(~is_small).isEmpty():
+            read = read.union(read_pieces(self.tree, DATA_FILE_GLOB, ~is_small, piece_bytes, files))
         firsts = files.select("file_path", F.lit(False), F.lit(""), "is_data_file", F.lit(True))
         return firsts.union(read.select("*", F.lit(True), F.lit(False))).toDF(*StructType.fromDDL(_PIECE).names)
 
@@ -85,7 +90,7 @@ def read_alert_files(spark: SparkSession, path: str, piece_bytes: int = PIECE_BY
     if not tree.exists:
         return _no_pieces(spark)
     listing = _Listing(tree)
-    return listing.pieces(listing.files, F.lit(True), piece_bytes)
+    return listing.pieces(listing.files, piece_bytes)
 
 
 def list_alert_files(spark: SparkSession, path: str) -> DataFrame:
@@ -125,19 +130,20 @@ def stream_alert_files(
     It sees the same files as :func:`read_alert_files`, however old their dates are, and the folder need not
     exist yet. New files are found by a join of the listing with a ledger of the known ones, so no process
     has to remember them all. A file must be complete when it gets its name; later changes are not seen.
+    The folder is listed once a trigger, and a batch touches only its own files.
     """
+    session = small_file_session(spark)
 
     def look(records: str) -> Supply:
-        tree, ledger = FileTree(spark, folder), VersionedTable(spark, f"{records}/ledger")
+        tree, ledger = FileTree(session, folder), VersionedTable(session, f"{records}/ledger")
         if not tree.exists:
             return Supply(0, 1, lambda _: _no_pieces(spark))
-        listing = _Listing(tree)
 
         def read(offsets: range) -> DataFrame:
             files = ledger.read().where(F.col("batch") == offsets.start).withColumn("is_data_file", F.lit(True))
-            return listing.pieces(files, tree.is_among(files), piece_bytes)
+            return _Listing(ChosenFiles(session, folder, files)).pieces(files, piece_bytes)
 
-        return Supply(_enter_new_files(listing, ledger, batch_limit or BATCH_FILES), 1, read)
+        return Supply(_enter_new_files(_Listing(tree), ledger, batch_limit or BATCH_FILES), 1, read)
 
     return Feed(spark, look)
 

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.session import side_session
 from txrisk.sources.folders import Folders
 
 FILE_SIZE = "_metadata.file_size"
@@ -18,6 +19,7 @@ FILE_URI = "_metadata.file_path"
 
 _GLOB_CHARACTER = r"[][{}*?\\]"
 _NAMES_PER_TASK = 100_000
+_LEAST_LISTING_TASKS = 16
 _OPTIONS = {
     "recursiveFileLookup": "true",
     # On a local disk, Hadoop would reject a file that another tool has edited, or that has a colon in its name.
@@ -26,6 +28,18 @@ _OPTIONS = {
 }
 
 
+def small_file_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` whose tasks look up and read small files by the hundred, and not a few each."""
+    n_tasks = max(spark.sparkContext.defaultParallelism, _LEAST_LISTING_TASKS)
+    settings = {
+        "spark.sql.files.openCostInBytes": "16k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_tasks),
+        # No scan is listed twice, so this cache would only fill the driver's memory.
+        "spark.sql.hive.filesourcePartitionFileCacheSize": "0",
+    }
+    return side_session(spark, settings)
+
+
 class FileTree:
     """A folder with everything in it, or a single file."""
 
@@ -34,11 +48,19 @@ class FileTree:
         self.exists, self.is_single_file = self._folders.exists(path), self._folders.is_file(path)
         top = self._folders.absolute(path)
         self._top = top.rpartition("/")[0] if self.is_single_file else top
-        self._roots = [path] if self.is_single_file else [path, *self._folders.hidden_subfolders(path)]
+        self._roots = self._find_roots(path)
+
+    def _find_roots(self, path: str) -> list[str]:
+        return [path] if self.is_single_file else [path, *self._folders.hidden_subfolders(path)]
+
+    def _configured(self, reader: DataFrameReader, name_glob: str) -> DataFrameReader:
+        reader = reader.options(**_OPTIONS)
+        # The driver matches every name several times over, even against a pattern that fits them all.
+        return reader if self.is_single_file or name_glob == "*" else reader.option("pathGlobFilter", name_glob)
 
     def scan(self, reader: DataFrameReader, name_glob: str = "*") -> DataFrame:
         """List the files now, and read those of a folder whose names match. Many subfolders are listed by tasks."""
-        reader = reader.options(**_OPTIONS, pathGlobFilter="*" if self.is_single_file else name_glob)
+        reader = self._configured(reader, name_glob)
         while True:
             try:
                 return reader.load([re.sub(_GLOB_CHARACTER, r"\\\g<0>", root) for root in self._roots])
@@ -66,10 +88,35 @@ class FileTree:
         names = DataFrame(session.createDataset(dealt, jvm.org.apache.spark.sql.Encoders.STRING()).toDF(), self.spark)
         return names.select(self.path_of("value"))
 
-    def is_among(self, files: DataFrame) -> Column:
-        """A filter by which a scan opens only the given ``file_path`` values, which must be a bounded number."""
-        texts = getattr(files.select("file_path")._jdf, "as")(self.spark._jvm.org.apache.spark.sql.Encoders.STRING())
-        return Column(self.path_of()._jc.isInCollection(texts.collectAsList()))
+
+class ChosenFiles(FileTree):
+    """The files of a tree that have the given ``file_path`` values, which must be a bounded number.
+
+    They are looked up by name, so a scan costs the same however many other files lie beside them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, files: DataFrame):
+        self._names = [name for (name,) in files.select("file_path").collect()]
+        super().__init__(spark, path)
+
+    def _find_roots(self, path: str) -> list[str]:
+        folder = re.sub(r"[^/]+/*\Z", "", path) if self.is_single_file else f"{path.removesuffix('/')}/"
+        return [folder + name for name in self._names]
+
+    def scan(self, reader: DataFrameReader, name_glob: str = "*") -> DataFrame:
+        """Look the files up now, and read those that are still there."""
+        # Names are no patterns. Escaping them would not do, as Hadoop cannot match a name that holds a colon.
+        reader = self._configured(reader, name_glob).option("__globPaths__", False)
+        while True:
+            # The paths are split in the JVM, because each entry of a list costs a round trip.
+            paths = self.spark._jvm.org.apache.commons.lang3.StringUtils.split("\0".join(self._roots), "\0")
+            try:
+                return DataFrame(reader._jreader.load(paths), self.spark)
+            except AnalysisException:
+                present = list(filter(self._folders.exists, self._roots))
+                if len(present) == len(self._roots):
+                    raise
+                self._roots = present
 
 
 def total_bytes(scanned: DataFrame) -> int:
