@@ -19,18 +19,23 @@ from pyspark.sql.types import StructType
 from txrisk.operators.alert_files import load_alerts
 from txrisk.operators.frames import empty_frame, once
 from txrisk.operators.ordered import number_rows
-from txrisk.session import ship_by_value
+from txrisk.session import checkpoint, ship_by_value
 from txrisk.sources.alert_csv import DATA_FILE_GLOB
 from txrisk.sources.csv_pieces import PIECE_BYTES, read_pieces
 from txrisk.sources.feeds import Feed, Supply
 from txrisk.sources.file_tree import FILE_SIZE, ChosenFiles, FileTree, small_file_session
 from txrisk.sources.folders import Folders
+from txrisk.sources.task_files import TaskFiles
 from txrisk.sources.versioned import Load, VersionedTable
 
 ship_by_value(__name__)
 
 BATCH_FILES = 20_000
 
+# Beyond this many files, planning a scan on the driver takes longer than starting tasks that open them by name.
+_PLANNED_FILES = 2_000
+# The driver still holds the names of a batch's large files, so batches grow with the cluster only so far.
+_MOST_BATCH_SHARES = 16
 _BYTE_ORDER_MARK = "\ufeff"
 _DATA_FILE_PATH = r"(?:\A|/)part-[^/]*\.csv\z"
 _PIECE = "file_path string, is_damaged boolean, file_text string, is_data_file boolean, is_first boolean"
@@ -47,6 +52,11 @@ def archived_files(archive: DataFrame) -> DataFrame:
     return archive.select("file_path", "file_text").withColumns(flags)
 
 
+def _file_text() -> Column:
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text).alias("file_text")
+
+
 class _Listing:
     """The files at an existing path at one moment, with ``file_path`` and ``is_data_file`` in ``files``."""
 
@@ -66,13 +76,16 @@ class _Listing:
 
     def pieces(self, files: DataFrame, piece_bytes: int) -> DataFrame:
         """A piece without text for each of ``files``, and the contents of the listed data files."""
-        is_small, text = F.col(FILE_SIZE) <= piece_bytes, F.make_valid_utf8(F.col("content").cast("string"))
-        text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text).alias("file_text")
-        read = self._contents.where(is_small).select(self.tree.path_of(), F.lit(False), text)
+        is_small = F.col(FILE_SIZE) <= piece_bytes
+        read = self._contents.where(is_small).select(self.tree.path_of(), F.lit(False), _file_text())
         if not self._contents.where(~is_small).isEmpty():
             read = read.union(read_pieces(self.tree, DATA_FILE_GLOB, ~is_small, piece_bytes, files))
-        firsts = files.select("file_path", F.lit(False), F.lit(""), "is_data_file", F.lit(True))
-        return firsts.union(read.select("*", F.lit(True), F.lit(False))).toDF(*StructType.fromDDL(_PIECE).names)
+        return _with_firsts(files, read)
+
+
+def _with_firsts(files: DataFrame, read: DataFrame) -> DataFrame:
+    firsts = files.select("file_path", F.lit(False), F.lit(""), "is_data_file", F.lit(True))
+    return firsts.union(read.select("*", F.lit(True), F.lit(False))).toDF(*StructType.fromDDL(_PIECE).names)
 
 
 def _no_pieces(spark: SparkSession) -> DataFrame:
@@ -105,7 +118,22 @@ def read_alerts_tolerant(spark: SparkSession, path: str) -> DataFrame:
     return load_alerts(read_alert_files(spark, path))
 
 
-def _enter_new_files(listing: _Listing, ledger: VersionedTable, batch_limit: int) -> int:
+def _batch_pieces(folder: str, files: DataFrame, by_name: TaskFiles | None, piece_bytes: int) -> DataFrame:
+    """The pieces of a batch. If it has many files, Spark scans only the large ones and those that tasks cannot find."""
+
+    def scanned(chosen: DataFrame) -> DataFrame:
+        return _Listing(ChosenFiles(chosen.sparkSession, folder, chosen)).pieces(chosen, piece_bytes)
+
+    if by_name is None or files.count() <= _PLANNED_FILES:
+        return scanned(files)
+    files = checkpoint(by_name.statuses(files)).withColumn("is_data_file", F.lit(True))
+    is_small = F.coalesce(F.col("size") <= piece_bytes, F.lit(False))
+    small, others = files.where(is_small), files.where(~is_small)
+    pieces = _with_firsts(small, by_name.contents(small).select("file_path", F.lit(False), _file_text()))
+    return pieces if others.isEmpty() else pieces.union(scanned(others))
+
+
+def _enter_new_files(listing: _Listing, by_name: TaskFiles | None, ledger: VersionedTable, batch_limit: int) -> int:
     """Give each data file that is not yet in the ledger a ``batch``, the oldest first. Return the number of batches."""
     n_batches, fresh = ledger.last_sequence(_BATCHES) + 1, listing.files.where("is_data_file").select("file_path")
     if n_batches:
@@ -113,7 +141,11 @@ def _enter_new_files(listing: _Listing, ledger: VersionedTable, batch_limit: int
     if not (n_fresh := fresh.count()):
         return n_batches
     if n_fresh > batch_limit:
-        fresh = number_rows(fresh.join(listing.ages(), "file_path", "left"), ["modified_at", "file_path"], "rank")
+        if by_name is None or n_fresh <= _PLANNED_FILES:
+            aged = fresh.join(listing.ages(), "file_path", "left")
+        else:
+            aged = checkpoint(by_name.statuses(fresh))
+        fresh = number_rows(aged, ["modified_at", "file_path"], "rank")
     else:
         fresh = fresh.withColumn("rank", F.lit(1)).repartition(1)
     last = n_batches + (n_fresh - 1) // batch_limit
@@ -131,6 +163,9 @@ def stream_alert_files(
     exist yet. New files are found by a join of the listing with a ledger of the known ones, so no process
     has to remember them all. A file must be complete when it gets its name; later changes are not seen.
     The folder is listed once a trigger, and a batch touches only its own files.
+
+    The cluster waits while a batch is planned and published. So where tasks can open the files by name, a
+    batch has by default up to ``BATCH_FILES`` for each core, and elsewhere that many in all.
     """
     session = small_file_session(spark)
 
@@ -138,12 +173,14 @@ def stream_alert_files(
         tree, ledger = FileTree(session, folder), VersionedTable(session, f"{records}/ledger")
         if not tree.exists:
             return Supply(0, 1, lambda _: _no_pieces(spark))
+        by_name = None if tree.is_single_file else TaskFiles.reach(session, folder)
+        n_shares = min(spark.sparkContext.defaultParallelism, _MOST_BATCH_SHARES) if by_name else 1
 
         def read(offsets: range) -> DataFrame:
             files = ledger.read().where(F.col("batch") == offsets.start).withColumn("is_data_file", F.lit(True))
-            return _Listing(ChosenFiles(session, folder, files)).pieces(files, piece_bytes)
+            return _batch_pieces(folder, files, by_name, piece_bytes)
 
-        return Supply(_enter_new_files(_Listing(tree), ledger, batch_limit or BATCH_FILES), 1, read)
+        return Supply(_enter_new_files(_Listing(tree), by_name, ledger, batch_limit or n_shares * BATCH_FILES), 1, read)
 
     return Feed(spark, look)
 
