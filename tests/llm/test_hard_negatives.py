@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import bag, with_clashing_columns
+from txrisk.llm import hard_negatives
 from txrisk.llm.hard_negatives import Index, Layout, mine_hard_negatives
 from txrisk.llm.vector_blocks import hilbert_index, inner_products, score_bounds
 
@@ -89,6 +90,25 @@ def test_triples_equal_brute_force_with_odd_rows_and_a_flood_of_ties(spark, layo
     assert max(triple[-1] for triple in expected) > 2**53
 
 
+def test_a_plan_too_long_to_broadcast_gives_the_same_triples(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(hard_negatives, "BROADCAST_ROWS", 10)
+    rows = random_vectors(300) + ODD_VECTORS
+    triples = mine_hard_negatives(spark.createDataFrame(rows, EMBEDDING), F.col("vec_id") % 10 == 0, layout=Layout(16))
+    assert "Broadcast" not in triples._jdf.queryExecution().executedPlan().toString()
+    assert bag(triples) == brute_force(rows, 10)
+
+
+def test_a_short_plan_takes_one_task_and_the_blocks_meet_it_without_a_shuffle(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    index = Index.build(spark.createDataFrame(random_vectors(300), EMBEDDING), F.col("vec_id") < 9, 5, 256, Layout(16))
+    any_score = index.anchors.withColumns({"floors": F.array("floor"), "ceilings": F.array(F.lit(2**62))})
+    assert index.blocks.count() <= index.max_blocks
+    assert index.plan_reads(any_score).rdd.getNumPartitions() == 1
+    plan = index.search(any_score, 5, same_label=True)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(shelf" not in plan
+
+
 def test_zone_maps_are_tight_and_spare_most_blocks(spark):
     embeddings = spark.createDataFrame(random_vectors(8000), EMBEDDING)
     index = Index.build(embeddings, F.col("vec_id") % 50 == 0, 5, 256, Layout(block_rows=16, batch_values=40))

@@ -1,5 +1,7 @@
 import math
 import random
+import re
+from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -21,6 +23,39 @@ def test_a_burst_spans_midnight_and_includes_both_ends(spark, bystanders):
     assert_same_rows(found.collect(), [(4, 5, 900.0), (5, 5, 4.0), (6, 5, 5.0)])
 
 
+def test_a_busy_user_who_is_spread_over_time_costs_no_further_shuffle(spark):
+    times = [NOON + timedelta(days=day, minutes=minute) for day in range(100) for minute in range(5)]
+    found = behaviour.velocity_rule(history(spark, [transaction(timestamp=at.isoformat()) for at in times]))
+    assert len(re.findall(r"\bExchange\b", found._jdf.queryExecution().executedPlan().toString())) == 1
+    assert sorted(row.record_id for row in found.collect()) == list(range(4, 500, 5))
+
+
+@pytest.mark.parametrize("span", [600, 30_000])
+def test_bursts_match_a_plain_count_in_crowded_blocks_beside_them_and_with_odd_rows(spark, span):
+    rng = random.Random(3)
+    # Noon begins a block. Each user's rows crowd one side of that border, or both, or neither.
+    seconds = {"before": (300, 6), "after": (6, 300), "both": (200, 200), "": (6, 6), None: (6, 6)}
+    visits = [
+        (rng.choice([None, *range(50)]), user, NOON + timedelta(seconds=start + 10 * rng.randrange(70)), amount)
+        for user, counts in seconds.items()
+        for start, count in zip((-700, 0), counts)
+        for amount in rng.choices([None, math.nan, math.inf, -1.0, *map(float, range(9))], k=count)
+    ]
+    visits += visits[::7]
+    rows = [(record_id, user, at.isoformat(), amount) for record_id, user, at, amount in visits]
+    rows += [(99, "both", text, 1e6) for text in (None, "", "2025-02-30T12:00:00")]
+    expected = []
+    for record_id, user, at, _ in visits:
+        recent = [row[3] for row in visits if row[1] == user and 0 <= (at - row[2]).total_seconds() <= span]
+        if user is not None and len(recent) >= 5:
+            amounts = [amount for amount in recent if amount is not None and math.isfinite(amount)]
+            expected.append((record_id, user, at, len(recent), max(amounts, default=None)))
+    transactions = spark.createDataFrame(rows, "record_id long, user_id string, timestamp string, amount double")
+    found = behaviour.velocity_rule(transactions, span=span)
+    assert "Join" in found._jdf.queryExecution().executedPlan().toString()
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+
+
 def test_a_history_of_equal_amounts_makes_nothing_unusual(spark):
     amounts = [0.1] * 7 + [9.0, 9000.0]
     rows = [transaction(amount=amount, received_at=NOON + timedelta(seconds=n)) for n, amount in enumerate(amounts)]

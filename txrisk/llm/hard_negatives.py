@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.llm.vector_blocks import as_matrix, inner_products, score_bounds, write_blocks
+from txrisk.operators.skew import BROADCAST_ROWS
 from txrisk.session import checkpoint, parallelism, ship_by_value, snapshot
 
 ship_by_value(__name__)
@@ -93,6 +94,16 @@ def _each_block(blocks: pa.Table) -> Iterator[pa.RecordBatch]:
     return (batch.slice(row, 1) for batch in blocks.to_batches() for row in range(len(batch)))
 
 
+def _highest(scores: np.ndarray, count: int) -> np.ndarray:
+    """Marks the ``count`` highest scores of each row. Of those that tie for the last place, the leftmost are taken."""
+    last = np.partition(scores, -count, axis=1)[:, [-count]]
+    is_better, is_tied = scores > last, scores == last
+    n_open = count - is_better.sum(axis=1, keepdims=True)
+    too_many = is_tied.sum(axis=1) > n_open[:, 0]
+    is_tied[too_many] &= is_tied[too_many].cumsum(axis=1) <= n_open[too_many]
+    return is_better | is_tied
+
+
 class _Search(_Windows):
     """The best ``count`` rows of each window so far."""
 
@@ -111,24 +122,32 @@ class _Search(_Windows):
         for rows in np.array_split(reaching, math.ceil(len(reaching) * len(ids) / _SCORES_AT_ONCE)):
             is_alike = self.labels[rows, None] == labels
             is_wanted = is_alike & (self.ids[rows, None] != ids) if self.same_label else ~is_alike
-            scores = np.where(is_wanted, inner_products(self.codes[rows], codes), _NOTHING)
+            scores = inner_products(self.codes[rows], codes)
             for window in range(self.floors.shape[1]):
                 is_inside = (scores >= self.floors[rows, window, None]) & (scores <= self.ceilings[rows, window, None])
-                if (has_hit := is_inside.any(axis=1)).any():
-                    self._admit(rows[has_hit], window, np.where(is_inside[has_hit], scores[has_hit], _NOTHING), ids)
+                anchors, columns = self._hits(scores, is_inside & is_wanted)
+                if len(anchors):
+                    self._admit(rows[anchors], window, scores[anchors, columns], ids[columns])
+
+    def _hits(self, scores: np.ndarray, is_hit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and columns of the hits. They are few once the floors have risen, and until then are thinned.
+
+        Members are in the order of their ids, so thinning gives ties to the smaller id.
+        """
+        if np.count_nonzero(is_hit) > self.count * len(scores):
+            is_hit = is_hit & _highest(np.where(is_hit, scores, _NOTHING), self.count)
+        return np.divmod(np.flatnonzero(is_hit), scores.shape[1])
 
     def _admit(self, rows: np.ndarray, window: int, scores: np.ndarray, ids: np.ndarray) -> None:
-        """Members are in the order of their ids, so of those that tie for the last place the leftmost are taken."""
-        count = min(self.count, len(ids))
-        last = np.partition(scores, -count, axis=1)[:, -count, None]
-        is_better, is_tied = scores > last, scores == last
-        is_taken = is_better | is_tied & (is_tied.cumsum(axis=1) <= count - is_better.sum(axis=1, keepdims=True))
-        scores = np.hstack([self.best_scores[rows, window], scores[is_taken].reshape(-1, count)])
-        ids = np.hstack([self.best_ids[rows, window], ids[np.nonzero(is_taken)[1]].reshape(-1, count)])
-        order = np.lexsort((ids, ~scores))[:, : self.count]
-        self.best_scores[rows, window] = np.take_along_axis(scores, order, axis=1)
-        self.best_ids[rows, window] = np.take_along_axis(ids, order, axis=1)
-        self.floors[rows, window] = np.maximum(self.floors[rows, window], self.best_scores[rows, window, -1])
+        """Merge single hits, each for the anchor in ``rows``, with the best that these anchors have so far."""
+        owners = np.unique(rows)
+        rows = np.append(owners.repeat(self.count), rows)
+        scores = np.append(self.best_scores[owners, window], scores)
+        ids = np.append(self.best_ids[owners, window], ids)
+        order = np.lexsort((ids, ~scores, rows))
+        best = order[np.searchsorted(rows[order], owners)[:, None] + np.arange(self.count)]
+        self.best_scores[owners, window], self.best_ids[owners, window] = scores[best], ids[best]
+        self.floors[owners, window] = np.maximum(self.floors[owners, window], scores[best[:, -1]])
 
     def found(self) -> pa.Table:
         rows, windows, _ = where = np.nonzero(self.best_scores != _NOTHING)
@@ -157,18 +176,21 @@ def _anchors_at_home(blocks: DataFrame, n_positives: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Index:
-    """The stored ``blocks``, and the ``anchors`` among them in batches of neighbours on the curve."""
+    """The stored ``blocks``, at most ``max_blocks``, and their ``anchors`` in batches of neighbours on the curve."""
 
     blocks: DataFrame
     anchors: DataFrame
     n_shelves: int
     n_batches: int
+    max_blocks: int
 
     @classmethod
     def build(cls, embeddings: DataFrame, is_anchor: Column, n_positives: int, scale: int, layout: Layout) -> "Index":
-        vectors = snapshot(_quantise(embeddings, is_anchor, scale), "codes")
-        size, extreme = F.size("code") + 1, F.greatest(F.array_max("code"), -F.array_min("code"))
-        totals = vectors.agg(F.count("*"), F.sum(size), F.sum(F.when(F.col("is_anchor"), size)), F.max(extreme))
+        # Stored beside the codes, so that the totals are taken without reading those.
+        measures = {"size": F.size("code") + 1, "extreme": F.greatest(F.array_max("code"), -F.array_min("code"))}
+        vectors = snapshot(_quantise(embeddings, is_anchor, scale).withColumns(measures), "codes")
+        anchor_size = F.when(F.col("is_anchor"), F.col("size"))
+        totals = vectors.agg(F.count("*"), F.sum("size"), F.sum(anchor_size), F.max("extreme"))
         n_rows, n_values, n_anchor_values, largest = (total or 1 for total in totals.first())
         narrowest = next(kind for kind, bits in _INTEGER_BITS.items() if largest.bit_length() < bits)
         vectors = vectors.withColumn("code", F.col("code").cast(f"array<{narrowest}>"))
@@ -180,7 +202,8 @@ class Index:
         anchors = checkpoint(_anchors_at_home(blocks, n_positives))
         numbers = {"batch": F.spark_partition_id(), "anchor": F.monotonically_increasing_id()}
         anchors = anchors.repartitionByRange(n_batches, "shelf", "block", "vec_id").withColumns(numbers)
-        return cls(blocks, checkpoint(anchors.drop("shelf", "block")), n_shelves, n_batches)
+        max_blocks = n_rows // layout.block_rows + n_shelves
+        return cls(blocks, checkpoint(anchors.drop("shelf", "block")), n_shelves, n_batches, max_blocks)
 
     def plan_reads(self, windows: DataFrame, same_label: bool = False) -> DataFrame:
         """The blocks that each batch of anchors with ``floors`` and ``ceilings`` must read, by zone maps alone."""
@@ -194,8 +217,10 @@ class Index:
             return zones.select(["batch", "shelf", "block"]).filter(pa.array(is_needed, pa.bool_()))
 
         zones = self.blocks.drop("members").withColumn("plan", F.expr(f"int(shelf div {_SHELVES_PER_PLAN})"))
-        windows = windows.withColumn("plan", each_of(math.ceil(self.n_shelves / _SHELVES_PER_PLAN)))
-        pairs = _side_by_side(windows, zones.withColumn("batch", each_of(self.n_batches)), "batch", "plan")
+        n_plans = math.ceil(self.n_shelves / _SHELVES_PER_PLAN)
+        windows = windows.withColumn("plan", each_of(n_plans))
+        zones = zones.withColumn("batch", each_of(self.n_batches))
+        pairs = _side_by_side(windows, zones, ["batch", "plan"], self.n_batches * n_plans)
         return checkpoint(pairs.applyInArrow(needed_blocks, f"batch int, {_PLACE}"))
 
     def scan(self, reads: DataFrame) -> DataFrame:
@@ -215,15 +240,19 @@ class Index:
             return best.found()
 
         reads = self.plan_reads(windows, same_label)
-        visitors = windows.join(reads.select("batch", "shelf").distinct(), "batch")
-        pairs = _side_by_side(visitors, self.scan(reads).join(reads, ["shelf", "block"]), "batch", "shelf")
+        blocks, shelves = self.scan(reads), reads.select("batch", "shelf").distinct()
+        # Spark cannot tell that a plan is short, and would shuffle all blocks once more only to join them to it.
+        if self.n_batches * self.max_blocks <= BROADCAST_ROWS:
+            reads, shelves = F.broadcast(reads), F.broadcast(shelves)
+        visitors, blocks = windows.join(shelves, "batch"), blocks.join(reads, ["shelf", "block"])
+        pairs = _side_by_side(visitors, blocks, ["batch", "shelf"], self.n_batches * self.n_shelves)
         rank = F.row_number().over(Window.partitionBy("anchor", "window").orderBy(F.desc("score"), "vec_id"))
         return pairs.applyInArrow(search_shelf, _FOUND).withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def _side_by_side(left: DataFrame, right: DataFrame, *keys: str):
-    """Both tables grouped alike, over all cores: these groups are few bytes and much work."""
-    n_tasks = parallelism(left.sparkSession)
+def _side_by_side(left: DataFrame, right: DataFrame, keys: list[str], n_groups: int):
+    """Both tables grouped alike, over as many cores as the groups can fill: they are few bytes and much work."""
+    n_tasks = min(parallelism(left.sparkSession), n_groups)
     left, right = (rows.toDF(*rows.columns).repartition(n_tasks, *keys).groupBy(*keys) for rows in (left, right))
     return left.cogroup(right)
 
@@ -233,7 +262,7 @@ def _positives(index: Index, count: int) -> DataFrame:
     windows = index.anchors.withColumns({"floors": F.array("floor"), "ceilings": F.array(F.lit(_UNBOUNDED))})
     found = index.search(windows, count, same_label=True)
     positives = F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("positives")
-    return checkpoint(index.anchors.join(found.groupBy("anchor").agg(positives), "anchor"))
+    return index.anchors.join(found.groupBy("anchor").agg(positives), "anchor")
 
 
 def mine_hard_negatives(
@@ -254,7 +283,7 @@ def mine_hard_negatives(
     that scores below zero has none. The columns are ``anchor_id``, ``positive_id``, ``rank``,
     ``negative_id``, ``positive_score`` and ``negative_score``.
 
-    Every anchor is searched against all rows. Nothing is broadcast by hand or gathered by label, so
+    Every anchor is searched against all rows. No vector is broadcast by hand or gathered by label, so
     neither the number of anchors nor a label or vector that holds most rows is a limit.
 
     A row takes no part if its id, label, vector or a component is null, a component is not finite, or the
@@ -267,9 +296,8 @@ def mine_hard_negatives(
         return F.transform("positives.score", lambda score: rounded(score.cast("decimal(19)") * percent / 100))
 
     floors, ceilings = (ends(*end).cast("array<long>") for end in zip((F.ceil, F.floor), percent_range))
-    anchors = _positives(index, n_positives)
-    windows = anchors.withColumns({"floors": floors, "ceilings": ceilings}).drop("positives")
-    negatives = index.search(windows, n_negatives, same_label=False)
+    anchors = checkpoint(_positives(index, n_positives).withColumns({"floors": floors, "ceilings": ceilings}))
+    negatives = index.search(anchors.drop("positives"), n_negatives, same_label=False)
     positive = F.posexplode("positives").alias("window", "positive")
     pairs = anchors.select("anchor", F.col("vec_id").alias("anchor_id"), positive)
     return pairs.join(negatives, ["anchor", "window"]).selectExpr(

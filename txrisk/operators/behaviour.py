@@ -3,7 +3,7 @@
 No user is exempt, not even the guest account, so nothing here uses a window over a whole user.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import finite, is_finite
@@ -37,37 +37,40 @@ def _with_second(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("second", once(epoch_seconds(event_time()))).where(F.col("second").isNotNull())
 
 
-def _bursts(rows: DataFrame, min_count: int, span: int) -> DataFrame:
-    """Slide a window over rows of ``user_id``, ``second``, ``n`` and ``largest``, and keep the full ones.
+def _block_of(second: Column, span: int) -> Column:
+    """Time is cut into blocks of a few hours, so that no window runs over a whole user."""
+    return F.floor(second / max(6 * HOUR, span))
 
-    The window runs within blocks of a few hours, each of which borrows the end of the one before.
+
+def _bursts(rows: DataFrame, n: Column, min_count: int, span: int) -> DataFrame:
+    """Slide a window over rows of ``user_id``, ``block``, ``second`` and ``largest``, and keep the full ones.
+
+    Each row stands for ``n`` transactions. Rows that a block has borrowed are counted but not returned.
     """
-    length = max(6 * HOUR, span)
-    own_block, next_block = f"floor(second / {length})", f"floor((second + {span}) / {length})"
     recent = Window.partitionBy("user_id", "block").orderBy("second").rangeBetween(-span, 0)
-    return (
-        rows.withColumn("block", F.explode(F.expr(f"sequence({own_block}, {next_block})")))
-        .withColumns({"n_recent": F.sum("n").over(recent), "max_recent_amount": F.max("largest").over(recent)})
-        .where(f"block = {own_block} AND n_recent >= {min_count}")
-        .drop("block", "n", "largest")
-    )
+    counted = rows.withColumns({"n_recent": F.sum(n).over(recent), "max_recent_amount": F.max("largest").over(recent)})
+    is_own = F.col("block") == _block_of(F.col("second"), span)
+    return counted.where(is_own & (F.col("n_recent") >= min_count)).drop("largest")
 
 
 def velocity_rule(transactions: DataFrame, min_count: int = 5, span: int = 10 * MINUTE) -> DataFrame:
     """Transactions that are at least the ``min_count``-th of their user within ``span`` seconds.
 
-    Most users need one shuffle. The rows of a very busy one are first counted per second, so a
-    task never holds more of them than a block has seconds.
+    The window runs within a user's blocks of time, each of which borrows the end of the one before. That
+    takes one shuffle, and spreads even a very busy user over many tasks. Only a block that is itself too
+    large for a task is first counted per second, so that its window holds no more rows than it has seconds.
     """
     timed = _with_second(_with_user(transactions))
-    timeline = checkpoint(timed.select("record_id", "user_id", "second", finite("amount").alias("largest")))
-    quiet, busy = Spread.of(timeline, ["user_id"]).split(timeline.withColumn("n", F.lit(1)))
-    moment = ["user_id", "second"]
-    per_second = busy.groupBy(*moment).agg(F.sum("n").alias("n"), F.max("largest").alias("largest"))
-    busy = lookup(busy.drop("n", "largest"), _bursts(per_second, min_count, span), moment, ["record_id"], "inner")
+    timeline = checkpoint(timed.select("user_id", "record_id", finite("amount").alias("largest"), "second"))
+    blocks = F.sequence(_block_of(F.col("second"), span), _block_of(F.col("second") + span, span))
+    timeline = timeline.withColumn("block", F.explode(blocks))
+    usual, crowded = Spread.of(timeline, ["user_id", "block"]).split(timeline)
+    moment = ["user_id", "block", "second"]
+    per_second = crowded.groupBy(*moment).agg(F.count("*").alias("n"), F.max("largest").alias("largest"))
+    full_seconds = _bursts(per_second, F.col("n"), min_count, span).drop("n")
     return (
-        _bursts(quiet, min_count, span)
-        .unionByName(busy)
+        _bursts(usual, F.lit(1), min_count, span)
+        .unionByName(lookup(crowded.drop("largest"), full_seconds, moment, ["record_id"], "inner"))
         .withColumn("event_time", from_epoch_micros(F.col("second") * MICROS))
         .select("record_id", "user_id", "event_time", "n_recent", "max_recent_amount")
     )
