@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,21 @@ def brute_force(rows: list[tuple], one_in: int) -> Counter:
     return triples
 
 
+def search_line(windows: list[list[tuple]], blocks: list[list[tuple]]) -> Counter:
+    """The best three of each anchor's windows, among blocks of ids and scores: every anchor is the vector [1]."""
+    anchors = [
+        {"anchor": n, "vec_id": -1, "label": 0, "code": [1], "floors": floors, "ceilings": ceilings}
+        for n, (floors, ceilings) in enumerate(zip(*own) for own in windows)
+    ]
+    search = hard_negatives._Search(pa.Table.from_pylist(anchors), 3, same_label=False)
+    for block in blocks:
+        members = [{"vec_id": vec_id, "label": 1, "code": [score]} for vec_id, score in sorted(block)]
+        scores = [score for _, score in block]
+        zone_map = {"low": [min(scores)], "high": [max(scores)], "labels": [1]}
+        search.visit(pa.RecordBatch.from_pylist([{**zone_map, "members": members}]))
+    return Counter(tuple(row.values()) for row in search.found().to_pylist())
+
+
 @pytest.mark.parametrize(("dims", "bits"), [(1, 5), (2, 4), (3, 3), (5, 2), (8, 1)])
 def test_the_curve_visits_every_cell_once_and_steps_only_to_neighbours(dims, bits):
     cells = np.array(list(product(range(2**bits), repeat=dims)))
@@ -81,6 +97,36 @@ def test_bounds_are_the_scores_of_the_extreme_corners_and_products_are_exact(siz
     assert most - least == pytest.approx(np.ptp(scores, axis=1), rel=1e-6)
 
 
+@pytest.mark.parametrize(
+    ("size", "kind"), [(2**12 - 1, np.float32), (2**12 + 1, np.float64), (2**26 + 1, np.float64), (2**27 + 1, np.int64)]
+)
+def test_products_use_the_narrowest_type_that_cannot_round(size, kind):
+    scores = inner_products(np.array([[size]]), np.array([[-size]]))
+    assert scores.dtype == kind and int(scores[0, 0]) == -size * size
+
+
+def test_a_block_is_thinned_once_for_all_windows(monkeypatch):
+    thinned, highest = [], hard_negatives._highest
+    monkeypatch.setattr(hard_negatives, "_highest", lambda scores, n: thinned.append(scores.size) or highest(scores, n))
+    found = search_line([[(0, ceiling) for ceiling in range(490, 495)]], [[(n, n) for n in range(500)]])
+    assert found == Counter((0, window, 490 + window - n, 490 + window - n) for window in range(5) for n in range(3))
+    assert thinned == [500]
+
+
+@pytest.mark.parametrize("base", [0, -50, 2**24 - 20, -(2**24) - 20, 2**53 - 20])
+def test_windows_keep_their_best_with_ties_and_repeated_ids_across_blocks_and_at_the_limits_of_floats(base):
+    draw = np.random.default_rng(7)
+    blocks = [(draw.integers(0, (60, top), (40, 2)) + (0, base)).tolist() for top in (5, 19, 40, 19, 40, 2)]
+    # Anchors have one to five windows. Some of those are empty, and some reach beyond all scores.
+    windows = [(draw.integers(-5, 45, (1 + n % 5, 2)) + base).tolist() for n in range(60)]
+    expected = Counter()
+    for anchor, own in enumerate(windows):
+        for window, (floor, ceiling) in enumerate(own):
+            inside = [(-score, vec_id) for block in blocks for vec_id, score in block if floor <= score <= ceiling]
+            expected.update((anchor, window, vec_id, -score) for score, vec_id in sorted(inside)[:3])
+    assert search_line(windows, blocks) == expected != Counter()
+
+
 @pytest.mark.parametrize("layout", [Layout(), SMALL])
 def test_triples_equal_brute_force_with_odd_rows_and_a_flood_of_ties(spark, layout):
     rows = random_vectors(600) + [(n, n % 2, [0.5, 0.5, 0.25]) for n in range(1000, 1300)] + ODD_VECTORS

Hard negatives: shortlist a block's scores once for all windows

Symptom: mine_hard_negatives spent most of its search, the part that grows with anchors times rows, on bookkeeping around the matrix product.
Evidence: each of an anchor's five windows compared and thinned the whole score matrix as longs, and every merge sorted on three keys; the search for negatives was the costliest stage.
Fix: keep scores in the narrowest exact type, shortlist them once for all windows, and merge by selection, sorting only on ties. The triples are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 264 -> 239 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 1270 -> 558 s, shuffle 1.55 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.62 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 371 -> 371 MB; with hot keys, at 0.6 GB of input CPU 250 -> 183 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 103 -> 105 MB.

@@ -104,6 +104,16 @@ def _highest(scores: np.ndarray, count: int) -> np.ndarray:
     return is_better | is_tied
 
 
+def _marked_columns(is_marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows that have a mark, a matrix with the marked columns of each in order, and which of its cells are used."""
+    rows, columns = np.divmod(np.flatnonzero(is_marked), is_marked.shape[1])
+    rows, counts = np.unique(rows, return_counts=True)
+    is_used = np.arange(counts.max(initial=0)) < counts[:, None]
+    matrix = np.zeros(is_used.shape, np.int64)
+    matrix[is_used] = columns
+    return rows, matrix, is_used
+
+
 class _Search(_Windows):
     """The best ``count`` rows of each window so far."""
 
@@ -123,31 +133,48 @@ class _Search(_Windows):
             is_alike = self.labels[rows, None] == labels
             is_wanted = is_alike & (self.ids[rows, None] != ids) if self.same_label else ~is_alike
             scores = inner_products(self.codes[rows], codes)
+            owners, columns, is_listed = _marked_columns(self._shortlist(rows, scores, is_wanted))
+            rows, scores = rows[owners], scores[owners[:, None], columns].astype(np.int64)
             for window in range(self.floors.shape[1]):
                 is_inside = (scores >= self.floors[rows, window, None]) & (scores <= self.ceilings[rows, window, None])
-                anchors, columns = self._hits(scores, is_inside & is_wanted)
-                if len(anchors):
-                    self._admit(rows[anchors], window, scores[anchors, columns], ids[columns])
+                is_hit = is_inside & is_listed
+                if (has_hit := is_hit.any(axis=1)).any():
+                    hits = np.where(is_hit, scores, _NOTHING)[has_hit]
+                    self._admit(rows[has_hit], window, hits, ids[columns[has_hit]])
+
+    def _shortlist(self, rows: np.ndarray, scores: np.ndarray, is_wanted: np.ndarray) -> np.ndarray:
+        """Marks the scores that any window of their anchor might take, so that the rest are looked at only once.
+
+        A score under all ceilings can be among the best of a window only if it is among the best of such scores.
+        Rounding a limit to the type of the scores changes no comparison, as they lie where that type is exact.
+        """
+        floors, ceilings = self.floors[rows], self.ceilings[rows]
+        of_open = {"axis": 1, "keepdims": True, "where": floors <= ceilings}
+        is_near = is_wanted & (scores >= floors.min(initial=_UNBOUNDED, **of_open).astype(scores.dtype))
+        is_under_all = scores <= ceilings.min(initial=_UNBOUNDED, **of_open).astype(scores.dtype)
+        is_under_any = scores <= ceilings.max(initial=_NOTHING, **of_open).astype(scores.dtype)
+        return self._hits(scores, is_near & is_under_all) | (is_near & is_under_any & ~is_under_all)
 
-    def _hits(self, scores: np.ndarray, is_hit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and columns of the hits. They are few once the floors have risen, and until then are thinned.
+    def _hits(self, scores: np.ndarray, is_hit: np.ndarray) -> np.ndarray:
+        """Marks the hits worth keeping. They are few once the floors have risen, and until then are thinned.
 
         Members are in the order of their ids, so thinning gives ties to the smaller id.
         """
         if np.count_nonzero(is_hit) > self.count * len(scores):
-            is_hit = is_hit & _highest(np.where(is_hit, scores, _NOTHING), self.count)
-        return np.divmod(np.flatnonzero(is_hit), scores.shape[1])
+            return is_hit & _highest(np.where(is_hit, scores, _NOTHING), self.count)
+        return is_hit
 
     def _admit(self, rows: np.ndarray, window: int, scores: np.ndarray, ids: np.ndarray) -> None:
-        """Merge single hits, each for the anchor in ``rows``, with the best that these anchors have so far."""
-        owners = np.unique(rows)
-        rows = np.append(owners.repeat(self.count), rows)
-        scores = np.append(self.best_scores[owners, window], scores)
-        ids = np.append(self.best_ids[owners, window], ids)
-        order = np.lexsort((ids, ~scores, rows))
-        best = order[np.searchsorted(rows[order], owners)[:, None] + np.arange(self.count)]
-        self.best_scores[owners, window], self.best_ids[owners, window] = scores[best], ids[best]
-        self.floors[owners, window] = np.maximum(self.floors[owners, window], scores[best[:, -1]])
+        """Merge a row of hits for each anchor in ``rows`` with its best so far, which are kept in no order."""
+        scores = np.hstack([self.best_scores[rows, window], scores])
+        ids = np.hstack([self.best_ids[rows, window], ids])
+        best = np.argpartition(scores, -self.count, axis=1)[:, -self.count :]
+        last = np.take_along_axis(scores, best[:, :1], axis=1)
+        is_tied = np.count_nonzero(scores >= last, axis=1) > self.count
+        best[is_tied] = np.lexsort((ids[is_tied], ~scores[is_tied]))[:, : self.count]
+        self.best_scores[rows, window] = np.take_along_axis(scores, best, axis=1)
+        self.best_ids[rows, window] = np.take_along_axis(ids, best, axis=1)
+        self.floors[rows, window] = np.maximum(self.floors[rows, window], last[:, 0])
 
     def found(self) -> pa.Table:
         rows, windows, _ = where = np.nonzero(self.best_scores != _NOTHING)
@@ -164,7 +191,7 @@ def _anchors_at_home(blocks: DataFrame, n_positives: int) -> DataFrame:
             anchors = members.filter(members["is_anchor"])
             is_alike, is_self = (np.equal.outer(anchors[name], members[name]) for name in ("label", "vec_id"))
             scores = inner_products(as_matrix(anchors["code"]), as_matrix(members["code"]))
-            scores = np.where(is_alike & ~is_self, scores, -_UNBOUNDED)
+            scores = np.where(is_alike & ~is_self, scores.astype(np.int64), -_UNBOUNDED)
             floors = np.sort(np.pad(scores, ((0, 0), (0, n_positives)), constant_values=-_UNBOUNDED))[:, -n_positives]
             place = {name: pa.repeat(block[name][0], len(anchors)) for name in ("shelf", "block")}
             yield pa.record_batch({**place, "floor": floors, "row": anchors.to_struct_array()})

@@ -20,8 +20,8 @@ ship_by_value(__name__)
 
 _KEY_BITS = 63
 _MAX_AXIS_BITS = 16
-# Doubles hold all whole numbers below this, so sums that stay below it are exact.
-_EXACT_DOUBLES = 2.0**53
+# Each type holds all whole numbers below its limit, so sums that stay below it are exact.
+_EXACT_BELOW = {np.float32: 2.0**24, np.float64: 2.0**53}
 _ZONE_MAP = "shelf int, block int, low array<long>, high array<long>, labels array<long>"
 
 
@@ -34,11 +34,13 @@ def as_matrix(codes: pa.ListArray) -> np.ndarray:
 
 
 def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Between all rows of two matrices, exactly. Floating point is far faster, and is used where it cannot round."""
+    """Between all rows of two matrices, exactly: in the narrowest floats that cannot round, or else in slow longs."""
     dims = min(left.shape[1], right.shape[1])
     left, right = left[:, :dims], right[:, :dims]
-    if dims * float(np.abs(left).max(initial=0)) * float(np.abs(right).max(initial=0)) < _EXACT_DOUBLES:
-        return (left.astype(np.float64) @ right.astype(np.float64).T).astype(np.int64)
+    largest = dims * float(np.abs(left).max(initial=0)) * float(np.abs(right).max(initial=0))
+    for kind, limit in _EXACT_BELOW.items():
+        if largest < limit:
+            return left.astype(kind) @ right.astype(kind).T
     return left @ right.T
 
 
