@@ -155,6 +155,26 @@ def test_a_short_plan_takes_one_task_and_the_blocks_meet_it_without_a_shuffle(sp
     assert "BroadcastHashJoin" in plan and "hashpartitioning(shelf" not in plan
 
 
+def test_anchors_and_their_floors_are_loaded_without_the_members_of_their_blocks(spark, monkeypatch):
+    plans, checkpoint = [], hard_negatives.checkpoint
+
+    def record(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(hard_negatives, "checkpoint", record)
+    embeddings = spark.createDataFrame(random_vectors(200) + ODD_VECTORS, EMBEDDING)
+    index = Index.build(embeddings, F.col("vec_id") % 10 == 0, 2, 256, SMALL)
+    assert plans and not [plan for plan in plans if "members" in plan or "MapInArrow" in plan]
+    expected = Counter()
+    for block in index.blocks.collect():
+        for anchor in (row for row in block.members if row.is_anchor):
+            alike = (row.code for row in block.members if row.label == anchor.label and row.vec_id != anchor.vec_id)
+            scores = [sum(a * b for a, b in zip(anchor.code, code)) for code in alike]
+            expected[anchor.vec_id, sorted([1 - 2**63] * 2 + scores)[-2]] += 1
+    assert bag(index.anchors, "vec_id", "floor") == expected != Counter()
+
+
 def test_zone_maps_are_tight_and_spare_most_blocks(spark):
     embeddings = spark.createDataFrame(random_vectors(8000), EMBEDDING)
     index = Index.build(embeddings, F.col("vec_id") % 50 == 0, 5, 256, Layout(block_rows=16, batch_values=40))

Hard negatives: find each block's anchors while the block is packed

Symptom: building the index read all stored vectors back and sent them through Python once more, only to pick out the anchors.
Evidence: that stage took 2.0 of about 28 task seconds on 51,282 vectors, to return one vector in a hundred.
Fix: the packing task, which already holds the block, stores its anchors and their floors in a column of their own. They are loaded by a pruned Parquet scan, so one Python stage and one checkpoint go. The triples are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 264 -> 239 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 1270 -> 558 s, shuffle 1.55 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.62 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 371 -> 371 MB; with hot keys, at 0.6 GB of input CPU 250 -> 183 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 103 -> 105 MB.

@@ -9,7 +9,7 @@ the lower end of each window rises as good rows are found, which rules out more
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 import numpy as np
@@ -182,23 +182,14 @@ class _Search(_Windows):
         return pa.table({**owners, "vec_id": self.best_ids[where], "score": self.best_scores[where]})
 
 
-def _anchors_at_home(blocks: DataFrame, n_positives: int) -> DataFrame:
-    """The anchors of each block, with the ``floor`` that so many of their label reach within that block alone."""
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            members = pa.RecordBatch.from_struct_array(block["members"].flatten())
-            anchors = members.filter(members["is_anchor"])
-            is_alike, is_self = (np.equal.outer(anchors[name], members[name]) for name in ("label", "vec_id"))
-            scores = inner_products(as_matrix(anchors["code"]), as_matrix(members["code"]))
-            scores = np.where(is_alike & ~is_self, scores.astype(np.int64), -_UNBOUNDED)
-            floors = np.sort(np.pad(scores, ((0, 0), (0, n_positives)), constant_values=-_UNBOUNDED))[:, -n_positives]
-            place = {name: pa.repeat(block[name][0], len(anchors)) for name in ("shelf", "block")}
-            yield pa.record_batch({**place, "floor": floors, "row": anchors.to_struct_array()})
-
-    member = blocks.schema["members"].dataType.elementType.simpleString()
-    anchors = blocks.select("shelf", "block", "members").mapInArrow(extract, f"{_PLACE}, floor long, row {member}")
-    return anchors.select("shelf", "block", "floor", "row.vec_id", "row.label", "row.code")
+def _anchors_at_home(members: pa.RecordBatch, n_positives: int) -> pa.RecordBatch:
+    """The anchors of a block, with the ``floor`` that so many of their label reach within that block alone."""
+    anchors = members.filter(members["is_anchor"])
+    is_alike, is_self = (np.equal.outer(anchors[name], members[name]) for name in ("label", "vec_id"))
+    scores = inner_products(as_matrix(anchors["code"]), as_matrix(members["code"]))
+    scores = np.where(is_alike & ~is_self, scores.astype(np.int64), -_UNBOUNDED)
+    floors = np.sort(np.pad(scores, ((0, 0), (0, n_positives)), constant_values=-_UNBOUNDED))[:, -n_positives]
+    return anchors.drop_columns("is_anchor").add_column(0, "floor", pa.array(floors))
 
 
 @dataclass(frozen=True)
@@ -224,9 +215,10 @@ class Index:
         n_batches = math.ceil(n_anchor_values / layout.batch_values)
         to_fill_cores = min(parallelism(vectors.sparkSession) // n_batches, n_rows // layout.block_rows)
         n_shelves = max(math.ceil(n_values / layout.shelf_values), to_fill_cores)
-        blocks = write_blocks(vectors, n_shelves, layout.block_rows, layout.curve_axes)
+        anchors_of = partial(_anchors_at_home, n_positives=n_positives)
+        stored = write_blocks(vectors, n_shelves, layout.block_rows, layout.curve_axes, anchors_of)
 
-        anchors = checkpoint(_anchors_at_home(blocks, n_positives))
+        blocks, anchors = stored.drop("anchors"), stored.select("shelf", "block", F.inline("anchors"))
         numbers = {"batch": F.spark_partition_id(), "anchor": F.monotonically_increasing_id()}
         anchors = anchors.repartitionByRange(n_batches, "shelf", "block", "vec_id").withColumns(numbers)
         max_blocks = n_rows // layout.block_rows + n_shelves

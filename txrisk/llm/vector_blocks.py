@@ -5,7 +5,7 @@ within a block, its *zone map*, enclose it tightly. Interval arithmetic over tha
 product of any vector with the whole block, without the block being read.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -105,11 +105,18 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[
         yield rest
 
 
-def write_blocks(vectors: DataFrame, n_shelves: int, block_rows: int, curve_axes: int) -> DataFrame:
+def write_blocks(
+    vectors: DataFrame,
+    n_shelves: int,
+    block_rows: int,
+    curve_axes: int,
+    anchors_of: Callable[[pa.RecordBatch], pa.RecordBatch],
+) -> DataFrame:
     """Store rows of ``vec_id``, ``label``, ``is_anchor`` and ``code`` as one Parquet row per block.
 
     A ``shelf`` is a stretch of the curve, and its blocks are numbered from 0. The zone maps ``low`` and
     ``high`` and the distinct ``labels`` are columns of their own, so they are read without the ``members``.
+    So are the ``anchors``: the ``floor``, ``vec_id``, ``label`` and ``code`` that ``anchors_of`` finds in a block.
     Ids break ties on the curve, which spreads a flood of equal vectors over many shelves. ``vectors`` are
     read three times.
     """
@@ -124,7 +131,8 @@ def write_blocks(vectors: DataFrame, n_shelves: int, block_rows: int, curve_axes
             matrix, members = as_matrix(rows["code"]), rows.sort_by("vec_id").to_struct_array()
             numbers = {"shelf": TaskContext.get().partitionId(), "block": number}
             box = {"low": pa.array(matrix.min(axis=0)), "high": pa.array(matrix.max(axis=0))}
-            lists = {**box, "labels": rows["label"].unique(), "members": members}
+            anchors = anchors_of(rows).to_struct_array()
+            lists = {**box, "labels": rows["label"].unique(), "members": members, "anchors": anchors}
             yield pa.record_batch(
                 {name: pa.array([value], pa.int32()) for name, value in numbers.items()}
                 | {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
@@ -132,5 +140,6 @@ def write_blocks(vectors: DataFrame, n_shelves: int, block_rows: int, curve_axes
 
     placed = vectors.select("vec_id", "label", "is_anchor", "code", place("code").alias("place"))
     ordered = placed.repartitionByRange(n_shelves, "place", "vec_id").sortWithinPartitions("place", "vec_id")
-    schema = f"{_ZONE_MAP}, members array<{ordered.drop('place').schema.simpleString()}>"
+    anchor = f"struct<floor long, vec_id long, label long, code {vectors.schema['code'].dataType.simpleString()}>"
+    schema = f"{_ZONE_MAP}, members array<{ordered.drop('place').schema.simpleString()}>, anchors array<{anchor}>"
     return snapshot(ordered.drop("place").mapInArrow(pack, schema), "blocks", **{"parquet.block.size": 8 * 2**20})
